@@ -6,14 +6,21 @@ set bad lines aside needs to see those faults, so these expressions give null fo
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from cohortwatch.functions.sql import literal
-from cohortwatch.functions.times import parse_iso_time
+from cohortwatch.functions.times import ISO_TIME
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 WELL_QUOTED_LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
-INTEGER = r"\A-?[0-9]++\z"
-BOOLEAN = r"\A(?i:true|false)\z"
+VALUE_PATTERNS = {
+    "int": r"\A-?[0-9]++\z",
+    "bigint": r"\A-?[0-9]++\z",
+    "double": r"\A-?[0-9]++(\.[0-9]++)?([eE][-+]?[0-9]++)?\z",
+    "boolean": r"\A(?i:true|false)\z",
+    "timestamp_ntz": ISO_TIME,
+}
 
 
 def split_fields(line: str) -> str:
@@ -38,7 +45,10 @@ def typed_value(text: str, data_type: str) -> str:
     """Text as a value of the given type; null if it doesn't fit exactly."""
     if data_type == "string":
         return text
-    if data_type == "timestamp_ntz":
-        return parse_iso_time(text)
-    pattern = {"int": INTEGER, "bigint": INTEGER, "boolean": BOOLEAN}[data_type]
-    return f"IF({text} RLIKE {literal(pattern)}, try_cast({text} AS {data_type}), NULL)"
+    return f"IF({text} RLIKE {literal(VALUE_PATTERNS[data_type])}, try_cast({text} AS {data_type}), NULL)"
+
+
+def narrowest_type(text: str, candidates: Iterable[str]) -> str:
+    """The name of the first candidate type that a text fits, or else 'string'; null for null."""
+    fitting = " ".join(f"WHEN {typed_value(text, name)} IS NOT NULL THEN '{name}'" for name in candidates)
+    return f"CASE WHEN {text} IS NULL THEN NULL {fitting} ELSE 'string' END"

@@ -37,7 +37,7 @@ def dropout_prediction(roster: DataFrame, logs: Logs, cutoff: date | str, out_di
     """For each student active before the cutoff, the `risk` that they have no event from then on.
 
     A logistic regression learns it from earlier events and sign-up answers. The model goes to
-    `<out_dir>/model`, which must not exist yet, and its held-out AUC to `<out_dir>/quality`.
+    `<out_dir>/model` and its held-out AUC to `<out_dir>/quality`.
     """
     students = _with_activity(roster, logs, cutoff).where("n_events > 0")
     examples = materialize(students.selectExpr("id", FOLD, "n_events", "NOT returned AS dropped", *_named(ACTIVITY_FEATURES)), "dropouts")
@@ -60,7 +60,7 @@ def final_score_forecast(
     """For every student, the item points at the cutoff and in the end, and a `forecast` of the latter.
 
     A linear regression learns it from earlier events and sign-up answers. The model goes to
-    `<out_dir>/model`, which must not exist yet, and its held-out error to `<out_dir>/quality`.
+    `<out_dir>/model` and its held-out error to `<out_dir>/quality`.
     """
     students = _with_points(roster, logs, cutoff, programme)
     examples = materialize(students.selectExpr("id", FOLD, "points_now", "points_final", *_named(SCORE_FEATURES)), "points")

@@ -23,7 +23,7 @@ def exact_percentiles(values: DataFrame, group: str, value: str, percents: Seque
     """
     extents = values.groupBy(group).agg(*exprs("count(*)", f"min({value})", f"max({value})"))
     groups = collect_at_most(extents, MAX_GROUPS, "groups")
-    bits = max((max(-low, high).bit_length() + 1 for _, _, low, high in groups), default=1)
+    bits = max((max(~low, high).bit_length() + 1 for _, _, low, high in groups), default=1)
     shifts = range((bits - 1) // DIGIT_BITS * DIGIT_BITS, -1, -DIGIT_BITS)
 
     schema = f"{group} {dict(values.dtypes)[group]}, percent int, position bigint, found bigint"

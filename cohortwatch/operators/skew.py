@@ -40,7 +40,9 @@ def frequent_values(rows: DataFrame, column: str, top: int) -> DataFrame:
         .selectExpr(column, f"pmod(spark_partition_id(), {SKETCH_MERGERS}) AS merger")
         .groupBy("merger")
         .agg(*exprs(f"approx_top_k_accumulate({column}, {counters}) AS sketch", "count(*) AS total_rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total_rows) AS total_rows")
+        # Without a grouping key, Spark's combiner fails on a task that has no sketches.
+        .groupBy(F.lit("all"))
+        .agg(*exprs(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(total_rows) AS total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {top})) AS ({column}, n_rows)", "total_rows")
     )
 

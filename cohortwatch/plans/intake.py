@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import ROSTER_TYPES, TRACKS
-from cohortwatch.functions.csv_fields import field_text, split_fields, typed_value
+from cohortwatch.functions.csv_fields import field_text, narrowest_type, split_fields
 from cohortwatch.functions.sql import exprs
 from cohortwatch.functions.times import parse_cutoff
 from cohortwatch.operators.logs import Logs
@@ -26,8 +26,8 @@ ROSTER_FAMILY = "estudiantes"
 LOG_FAMILIES = tuple(track.log_name for track in TRACKS)
 FAMILY_TYPES = {ROSTER_FAMILY: ROSTER_TYPES, **{track.log_name: track.log_types for track in TRACKS}}
 
-# The classes that type inference tells apart, besides null and string, with the type that each must fit.
-VALUE_CLASSES = {"bigint": "bigint", "boolean": "boolean", "timestamp": "timestamp_ntz"}
+# The types that inference tells apart from text, each with the name of its class in the report.
+VALUE_CLASSES = {"bigint": "bigint", "boolean": "boolean", "timestamp_ntz": "timestamp"}
 
 
 @dataclass(frozen=True)
@@ -94,31 +94,33 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     key = file_key(lines)
     files = materialize(headers(lines), "headers")
-    columns = files.selectExpr(key, "substring_index(archivo, '_', 1) AS family", "posexplode(names) AS (place, column_name)")
-    counts = _class_counts(lines, files.selectExpr(key, "header", "size(names) AS width"), key)
-
-    classes = ("null", *VALUE_CLASSES, "string")
-    filled = " + ".join(f"n_{name}" for name in classes[1:])
-    shared = " ".join(f"WHEN n_{name} > 0 AND n_{name} = {filled} THEN '{name}'" for name in VALUE_CLASSES)
+    counts = _type_counts(lines, files.selectExpr(key, "header", "size(names) AS width"), key)
+    classes = VALUE_CLASSES | {"string": "string"}
+    filled = " + ".join(f"n_{name}" for name in classes.values())
+    shared = " ".join(f"WHEN n_{name} > 0 AND n_{name} = {filled} THEN '{name}'" for name in VALUE_CLASSES.values())
+    figures = exprs(
+        f"count(DISTINCT {key}) AS n_files",
+        "sum(IF(data_type IS NULL, coalesce(n, 0), 0)) AS n_null",
+        *(f"sum(IF(data_type = '{data_type}', n, 0)) AS n_{name}" for data_type, name in classes.items()),
+    )
     return (
-        columns.where("column_name IS NOT NULL")
+        files.selectExpr(key, "substring_index(archivo, '_', 1) AS family", "posexplode(names) AS (place, column_name)")
+        .where("column_name IS NOT NULL")
         .join(counts, [key, "place"], "left")
         .groupBy("family", "column_name")
-        .agg(*exprs(f"count(DISTINCT {key}) AS n_files", *(f"sum(IF(class = '{name}', n, 0)) AS n_{name}" for name in classes)))
+        .agg(*figures)
         .selectExpr("*", f"CASE {shared} ELSE 'string' END AS inferred_type")
     )
 
 
-def _class_counts(lines: DataFrame, layouts: DataFrame, key: str) -> DataFrame:
-    """The number `n` of fields per file, `place` in the line and `class`."""
-    fitting = " ".join(f"WHEN {typed_value('text', kind)} IS NOT NULL THEN '{name}'" for name, kind in VALUE_CLASSES.items())
+def _type_counts(lines: DataFrame, layouts: DataFrame, key: str) -> DataFrame:
+    """The number `n` of fields per file, `place` in the line and `data_type`."""
     return (
         lookup_join(lines, layouts, [key], "inner")
         .where("texto <> header")
         .selectExpr(key, "width", f"{split_fields('texto')} AS fields")
         .selectExpr(key, "posexplode(IF(size(fields) = width, fields, NULL)) AS (place, field)")
         .selectExpr(key, "place", f"{field_text('field')} AS text")
-        .selectExpr(key, "place", f"CASE WHEN text IS NULL THEN 'null' {fitting} ELSE 'string' END AS class")
-        .groupBy(key, "place", "class")
+        .groupBy(key, "place", *exprs(f"{narrowest_type('text', VALUE_CLASSES)} AS data_type"))
         .agg(*exprs("count(*) AS n"))
     )

@@ -11,14 +11,16 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
 
+from cohortwatch.functions.csv_fields import narrowest_type
 from cohortwatch.functions.sql import quoted
 from cohortwatch.functions.times import format_iso_time
 from cohortwatch.operators.columns import cast_columns, flatten_lists, with_exprs
 from cohortwatch.sources.folders import literal_path, replacing
 
-DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp_ntz")
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
@@ -29,13 +31,16 @@ def write_csv(table: DataFrame, folder: str) -> None:
     writer.csv(folder, nullValue="", emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = True
+) -> DataFrame:
     """Read a CSV file or folder, giving columns their `types` by header name. The rest stay text.
 
     With `multiline`, fields may hold line breaks but a file is read by one task. Turn it off for
     large single files, which Spark can then split.
     """
-    return cast_columns(_reader(spark, multiline).csv(literal_path(path)), types or {})
+    header = _reader(spark, multiline=False).csv(literal_path(path)).schema
+    return cast_columns(_reader(spark, multiline).schema(header).csv(literal_path(path)), types or {})
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -44,13 +49,20 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
 
 
 def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file or folder with the types that all its values suggest. Times get no zone."""
-    inferred = _reader(spark, multiline).csv(literal_path(path), inferSchema=True).schema
-    fields = [
-        StructField(field.name, TimestampNTZType()) if field.dataType == TimestampType() else field
-        for field in inferred
-    ]
-    return _reader(spark, multiline).schema(StructType(fields)).csv(literal_path(path))
+    """Read a CSV file or folder, giving each column the type that all its values fit.
+
+    Spark's `inferSchema` would put times in the session's zone, and make an id column 32 or 64
+    bits wide depending on the file.
+    """
+    text = read_csv(spark, path, multiline=multiline)
+    classes = text.selectExpr(*(f"collect_set({narrowest_type(quoted(name), INFERRED_TYPES)})" for name in text.columns))
+    return cast_columns(text, {name: _common_type(set(found)) for name, found in zip(text.columns, classes.first())})
+
+
+def _common_type(found: set[str]) -> str:
+    if found == {"bigint", "double"}:
+        return "double"
+    return found.pop() if len(found) == 1 else "string"
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:

@@ -8,8 +8,9 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# What Spark leaves in an output folder, whether the write finished or was stopped.
-OUTPUT_TRACES = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
+# All that Spark puts in the folder of a table or a model, whether the write finished or was stopped.
+TABLE_CONTENTS = "{_SUCCESS,_temporary,.spark-staging-*,.*.crc,part-*,*=*}"
+MODEL_CONTENTS = "{metadata,data}"
 
 
 def safe_name(label: str) -> str:
@@ -48,17 +49,21 @@ def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in _glob(spark, folder, "*/_SUCCESS")]
 
 
-def replacing(table: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in `folder`, finished or not.
+def replaceable(spark: SparkSession, folder: str, contents: str = TABLE_CONTENTS) -> str:
+    """Return `folder` if it is unused or holds only the `contents` of an earlier output, finished or not.
 
-    A file, or a folder that holds something other than Spark output, is refused: a mistyped path
-    should not cost anyone their data.
+    A file, or a folder that holds something else, is refused: a mistyped path should not cost
+    anyone their data.
     """
-    spark = table.sparkSession
     file_system, location = _locate(spark, folder)
-    occupied = file_system.exists(location) and len(file_system.listStatus(location)) > 0
-    if occupied and not _glob(spark, folder, OUTPUT_TRACES):
+    if file_system.exists(location) and len(file_system.listStatus(location)) > len(_glob(spark, folder, contents)):
         raise FileExistsError(f"{folder} holds something other than an earlier output")
+    return folder
+
+
+def replacing(table: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output in `folder`, if that is `replaceable`."""
+    replaceable(table.sparkSession, folder)
     return table.write.mode("overwrite")
 
 
