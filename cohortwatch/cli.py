@@ -113,7 +113,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
 
     listing = "\n".join(f"  {name}: {job.__doc__}" for name, job in JOBS.items()).replace("%", "%%")
-    sub = command("run", run, epilog=f"jobs of %(prog)s:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    sub = command("run", run, formatter_class=argparse.RawDescriptionHelpFormatter)
+    sub.epilog = f"jobs of %(prog)s:\n{listing}"
     sub.add_argument("job", choices=JOBS, metavar="JOB")
     sub.add_argument("data_dir")
     sub.add_argument("--out-dir", help="where the job keeps what it stores")

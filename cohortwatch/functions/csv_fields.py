@@ -51,4 +51,6 @@ def typed_value(text: str, data_type: str) -> str:
 def narrowest_type(text: str, candidates: Iterable[str]) -> str:
     """The name of the first candidate type that a text fits, or else 'string'; null for null."""
     fitting = " ".join(f"WHEN {typed_value(text, name)} IS NOT NULL THEN '{name}'" for name in candidates)
-    return f"CASE WHEN {text} IS NULL THEN NULL {fitting} ELSE 'string' END"
+    # Only `true` and `false` start with a letter, so most text needs no pattern at all.
+    is_prose = f"{text} >= 'A' AND octet_length({text}) > 5"
+    return f"CASE WHEN {text} IS NULL THEN NULL WHEN {is_prose} THEN 'string' {fitting} ELSE 'string' END"

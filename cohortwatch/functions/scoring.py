@@ -12,6 +12,7 @@ from cohortwatch.course import (
     Programme,
     Track,
 )
+from cohortwatch.functions.sql import count_true
 
 
 def cell_is_done(track: Track, cell: str) -> str:
@@ -21,8 +22,7 @@ def cell_is_done(track: Track, cell: str) -> str:
 
 def done_cells(track: Track, programme: Programme) -> str:
     """How many of a row's cells of a track are done."""
-    flags = [f"CAST({cell_is_done(track, cell)} AS INT)" for cell in programme.item_names(track)]
-    return f"({' + '.join(flags) or 0})"
+    return count_true(cell_is_done(track, cell) for cell in programme.item_names(track))
 
 
 def pending_items(track: Track, programme: Programme) -> str:

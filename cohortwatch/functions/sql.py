@@ -46,6 +46,17 @@ def is_among(column: str, values: Sequence) -> str:
     return f"{column} IN ({listed(values)})" if values else "false"
 
 
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of the conditions hold on a row."""
+    return f"({' + '.join(f'IF({condition}, 1, 0)' for condition in conditions) or 0})"
+
+
+def looked_up(key: str, values: Mapping, default: str = "NULL") -> str:
+    """The constant that a short mapping has for a column's value."""
+    cases = " ".join(f"WHEN {literal(known)} THEN {literal(value)}" for known, value in values.items())
+    return f"CASE {key} {cases} ELSE {default} END" if values else default
+
+
 def numbers_to(last: int) -> str:
     """The array 1..last, empty below 1 (where `sequence` would count down)."""
     return f"sequence(1, {last})" if last >= 1 else "CAST(array() AS ARRAY<INT>)"

@@ -7,7 +7,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.jobs import estimates, files, live, modelling, monitoring, participation, progress, quality, steps, upkeep
+from cohortwatch.jobs import (
+    estimates,
+    files,
+    live,
+    modelling,
+    monitoring,
+    participation,
+    progress,
+    quality,
+    steps,
+    upkeep,
+)
 
 MODULES = (monitoring, files, participation, quality, upkeep, progress, live, estimates, modelling, steps)
 

@@ -31,4 +31,5 @@ def whole_points(table: DataFrame, *columns: str, data_type: str = "bigint") ->
 def base_overview(base: DataFrame) -> DataFrame:
     """A monitoring base without personal data and cells: counts, activity, score and pending items."""
     counts, pending = [track.count_column for track in TRACKS], [track.pending_column for track in TRACKS]
-    return flatten_lists(base.selectExpr("id", *counts, "primera_actividad", "ultima_actividad", "complecion_min", *pending))
+    figures = [*counts, "primera_actividad", "ultima_actividad", "complecion_min", *pending]
+    return flatten_lists(base.selectExpr("id", *figures))

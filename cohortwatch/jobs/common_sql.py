@@ -4,6 +4,7 @@ These statements favour the plain way to say a result, with grids and windows, o
 jobs compute it. That is what makes them an independent check.
 """
 
+KINDS = ("sesion", "trabajo")
 ATTENDED = "('EN VIVO', 'GRABACIÓN')"
 EARLY_REVIEW = "TIMESTAMP '2024-02-20'"
 MID_COURSE = "TIMESTAMP '2024-03-04'"
@@ -24,7 +25,8 @@ def scheduled(item: str) -> str:
 def iso_time(text: str) -> str:
     """Text as a time if it is a real ISO time."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    is_iso = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {is_iso} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def iso_text(moment: str) -> str:
@@ -114,12 +116,12 @@ def summaries(events: str, sessions: str, assignments: str, counted: str = "true
 
 def highest_items(events: str = EVENTS) -> tuple[str, ...]:
     """The highest session and assignment numbers, at least 0."""
-    return tuple(f"(SELECT greatest(max(item_num), 0) FROM {events} WHERE kind = '{kind}')" for kind in ("sesion", "trabajo"))
+    return tuple(f"(SELECT greatest(max(item_num), 0) FROM {events} WHERE kind = '{kind}')" for kind in KINDS)
 
 
 def distinct_item_counts(events: str) -> tuple[str, ...]:
     """The numbers of distinct sessions and assignments."""
-    return tuple(f"(SELECT count(DISTINCT item_num) FROM {events} WHERE kind = '{kind}')" for kind in ("sesion", "trabajo"))
+    return tuple(f"(SELECT count(DISTINCT item_num) FROM {events} WHERE kind = '{kind}')" for kind in KINDS)
 
 
 def paired_labels(events: str) -> str:

@@ -15,7 +15,8 @@ from cohortwatch.sources.csv_files import read_export, write_csv
 from cohortwatch.sources.scenarios import resolve_scenarios
 from cohortwatch.sources.tables import CourseTables
 
-EXPORTED_ROW = "folder string, evento_id string, estudiante_id bigint, item_num int, value_text string, time_text string"
+EXPORTED_ROW = """folder string, evento_id string, estudiante_id bigint, item_num int,
+                  value_text string, time_text string"""
 
 
 def roster_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +31,8 @@ def event_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lines = CourseTables(spark, data_dir).uploaded_lines()
     loaded = ingest(lines, out_dir or fresh_folder(spark, "event-intake"), LOG_FAMILIES)
     outcomes = union_all(
-        loaded[track.log_name].lines.selectExpr("*", f"'{track.kind}' AS kind", f"{track.item_column} AS item_num") for track in TRACKS
+        loaded[track.log_name].lines.selectExpr("*", f"'{track.kind}' AS kind", f"{track.item_column} AS item_num")
+        for track in TRACKS
     )
     event = ["evento_id", "estudiante_id", "item_num", "tipo_asistencia", "entregado", "timestamp AS event_time"]
     return outcomes.selectExpr("archivo", "linea", "kind", "accepted", *event)
@@ -74,7 +76,8 @@ def scenario_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_log_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the dense legacy logs in the sparse layout, and return the migrated events."""
-    migration = migrate_dense_logs(CourseTables(spark, data_dir).stage_logs(), out_dir or fresh_folder(spark, "migration"))
+    dense = CourseTables(spark, data_dir).stage_logs()
+    migration = migrate_dense_logs(dense, out_dir or fresh_folder(spark, "migration"))
     return migration.logs.stacked().selectExpr(
         "escenario", "kind", "evento_id", "estudiante_id", "item_num", "tipo_asistencia", "timestamp AS event_time"
     )

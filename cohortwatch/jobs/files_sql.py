@@ -24,8 +24,9 @@ def _typed(text: str, data_type: str) -> str:
 
 def _parsed(family: str, **types: str) -> str:
     texts = ", ".join(f"l.fields[list_position(h.fields, '{name}')] AS text_{name}" for name in types)
-    fit = " AND ".join(f"(text_{name} IS NULL OR {_typed(f'text_{name}', kind)} IS NOT NULL)" for name, kind in types.items())
-    values = ", ".join(f"CASE WHEN accepted THEN {_typed(f'text_{name}', kind)} END AS {name}" for name, kind in types.items())
+    typed = {name: _typed(f"text_{name}", kind) for name, kind in types.items()}
+    fit = " AND ".join(f"(text_{name} IS NULL OR {value} IS NOT NULL)" for name, value in typed.items())
+    values = ", ".join(f"CASE WHEN accepted THEN {value} END AS {name}" for name, value in typed.items())
     return f"""(
         SELECT archivo, linea, coalesce(well_formed AND {fit}, false) AS accepted, {values}
         FROM (

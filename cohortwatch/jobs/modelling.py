@@ -7,7 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.jobs.common import MID_COURSE, SESSIONS_HELD_BY_MID_COURSE, roster_and_logs, whole_points
-from cohortwatch.models import anomalies, calibration, outcomes, recommendation, segments, topics, transitions, weighting
+from cohortwatch.models import (
+    anomalies,
+    calibration,
+    outcomes,
+    recommendation,
+    segments,
+    topics,
+    transitions,
+    weighting,
+)
 from cohortwatch.runtime import fresh_folder
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.tables import CourseTables
@@ -35,13 +44,17 @@ def attendance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.attendance_forecast(tables.roster(), tables.sessions(), MID_COURSE, SESSIONS_HELD_BY_MID_COURSE)
 
 
-def dropout_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE) -> DataFrame:
+def dropout_prediction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE
+) -> DataFrame:
     """Save a dropout model with its held-out quality, and return each active student's risk."""
     out_dir = out_dir or fresh_folder(spark, "dropout")
     return outcomes.dropout_prediction(*roster_and_logs(spark, data_dir), cutoff, out_dir).predictions
 
 
-def final_score_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE) -> DataFrame:
+def final_score_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE
+) -> DataFrame:
     """Save a model of final points with its held-out error, and return each student's forecast."""
     out_dir = out_dir or fresh_folder(spark, "final-score")
     forecast = outcomes.final_score_forecast(*roster_and_logs(spark, data_dir), cutoff, out_dir)
@@ -55,7 +68,9 @@ def engagement_segments(spark: SparkSession, data_dir: str, out_dir: str | None
     return found.students
 
 
-def pending_item_recommendation(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE) -> DataFrame:
+def pending_item_recommendation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE
+) -> DataFrame:
     """Save item rankings with their held-out hit share, and return each student's three likeliest pending items."""
     out_dir = out_dir or fresh_folder(spark, "recommendations")
     return recommendation.pending_item_recommendation(*roster_and_logs(spark, data_dir), cutoff, out_dir).predictions

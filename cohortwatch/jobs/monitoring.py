@@ -45,22 +45,30 @@ PREVIEW_FIGURES = {
 }
 
 
-def monitoring_base(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str | None = None) -> DataFrame:
+def monitoring_base(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str | None = None
+) -> DataFrame:
     """Store the wide monitoring base, sized by the logs, and return it with its cells packed as text."""
     base = build_monitoring_base(*roster_and_logs(spark, data_dir), cutoff)
     return compact_base(write_table(base, out_dir or fresh_folder(spark, "base")))
 
 
-def monitoring_base_cutoff(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = EARLY_REVIEW) -> DataFrame:
+def monitoring_base_cutoff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = EARLY_REVIEW
+) -> DataFrame:
     """The monitoring base as it stood when the cutoff day began, sized by what had happened by then."""
     return monitoring_base(spark, data_dir, out_dir, cutoff)
 
 
 def monitoring_base_fixed_totals(
-    spark: SparkSession, data_dir: str, sessions: int = STANDARD_PROGRAMME.sessions, assignments: int = STANDARD_PROGRAMME.assignments
+    spark: SparkSession,
+    data_dir: str,
+    sessions: int = STANDARD_PROGRAMME.sessions,
+    assignments: int = STANDARD_PROGRAMME.assignments,
 ) -> DataFrame:
     """The wide monitoring base against a declared programme size."""
-    return flatten_lists(build_monitoring_base(*roster_and_logs(spark, data_dir), sessions=sessions, assignments=assignments))
+    roster, logs = roster_and_logs(spark, data_dir)
+    return flatten_lists(build_monitoring_base(roster, logs, sessions=sessions, assignments=assignments))
 
 
 def monitoring_base_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +80,16 @@ def monitoring_base_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitoring_by_scenario(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each scenario's wide base, and return their rates, scores and pending items together."""
     tables = CourseTables(spark, data_dir)
-    bases = store_scenario_bases(tables.roster(), resolve_scenarios(tables), out_dir or fresh_folder(spark, "scenario-bases"))
+    out_dir = out_dir or fresh_folder(spark, "scenario-bases")
+    bases = store_scenario_bases(tables.roster(), resolve_scenarios(tables), out_dir)
     figures = [base.selectExpr(f"{literal(label)} AS escenario", *SCENARIO_FIGURES) for label, base in bases.items()]
     no_scenario = literal_table(spark, [], schema_of({"escenario": "string"} | SCENARIO_FIGURES))
     return flatten_lists(union_all([no_scenario, *figures]))
 
 
-def monitoring_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str | None = EARLY_REVIEW) -> DataFrame:
+def monitoring_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str | None = EARLY_REVIEW
+) -> DataFrame:
     """Export each scenario's base as CSV as of the cutoff, and report what was written."""
     return export_monitoring_bases(CourseTables(spark, data_dir), out_dir or fresh_folder(spark, "export"), cutoff)
 
@@ -92,9 +103,17 @@ def monitoring_base_from_csv(spark: SparkSession, data_dir: str, out_dir: str |
     """Go from the teaching sites' uploaded files to an exported base, and return its main figures."""
     lines = CourseTables(spark, data_dir).uploaded_lines()
     out_dir = out_dir or fresh_folder(spark, "uploads")
-    base = build_base_from_uploads(lines, out_dir, sessions=STANDARD_PROGRAMME.sessions, assignments=STANDARD_PROGRAMME.assignments)
+    sessions, assignments = STANDARD_PROGRAMME.totals.values()
+    base = build_base_from_uploads(lines, out_dir, sessions=sessions, assignments=assignments)
     return compact_base(base).selectExpr(
-        "id", "name", "celdas_sesion", "celdas_trabajo", "sesiones_asistidas", "trabajos_entregados", "ultima_actividad", "complecion_min"
+        "id",
+        "name",
+        "celdas_sesion",
+        "celdas_trabajo",
+        "sesiones_asistidas",
+        "trabajos_entregados",
+        "ultima_actividad",
+        "complecion_min",
     )
 
 

@@ -81,7 +81,8 @@ BASE_OVERVIEW = f"""
            sesiones_no_vistas, trabajos_no_avalados
     FROM ({_compact_base(EVENTS, "10", "10")})"""
 
-EXPORTED_BASE_PREVIEW = f"SELECT * EXCLUDE (primera_actividad, trabajos_no_avalados) FROM ({BASE_OVERVIEW}) ORDER BY id LIMIT 5"
+EXPORTED_BASE_PREVIEW = f"""
+    SELECT * EXCLUDE (primera_actividad, trabajos_no_avalados) FROM ({BASE_OVERVIEW}) ORDER BY id LIMIT 5"""
 
 _STAGE_TOTALS = f"""(
     SELECT escenario, count(DISTINCT item_num) FILTER (kind = 'sesion') AS n,

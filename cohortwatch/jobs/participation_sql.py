@@ -68,7 +68,8 @@ EXPECTED_PARTICIPATION = f"""
 
 EXPECTED_PARTICIPATION_BY_STAGE = f"""
     SELECT escenario, kind, item_num, count(*) AS n_rows, count(*) FILTER (positive) AS cnt, cnt / n_rows AS observed,
-           least(if(kind = 'sesion', [0.80, 0.65, 0.55, 0.45, 0.32, 0.30, 0.30, 0.28], [0.60, 0.40, 0.32, 0.30])[item_num]
+           least(CASE kind WHEN 'sesion' THEN [0.80, 0.65, 0.55, 0.45, 0.32, 0.30, 0.30, 0.28][item_num]
+                           ELSE [0.60, 0.40, 0.32, 0.30][item_num] END
                  * CASE escenario WHEN 'momento_2_optimista' THEN 1.3 WHEN 'momento_2_pesimista' THEN 0.7 ELSE 1 END,
                  1)::DOUBLE AS target,
            observed / target AS attainment
@@ -103,7 +104,8 @@ ASSIGNMENT_SLOTS = f"""
     SELECT DISTINCT evento_id, escenario, estudiante_id, trabajo_num, entregado, spread_session, paired_session,
            {_attended("spread_session")} AS attended_spread, {_attended("paired_session")} AS attended_paired
     FROM trabajos_momento t
-    LEFT JOIN (VALUES (1, 1, 2), (2, 3, 4), (3, 5, 6), (4, 8, 8)) v(n, spread_session, paired_session) ON n = trabajo_num"""
+    LEFT JOIN (VALUES (1, 1, 2), (2, 3, 4), (3, 5, 6), (4, 8, 8)) v(n, spread_session, paired_session)
+           ON n = trabajo_num"""
 
 SUBMISSION_LAST_SESSION = f"""
     SELECT t.evento_id, t.estudiante_id, trabajo_num, s.evento_id AS session_event, sesion_num, tipo_asistencia,

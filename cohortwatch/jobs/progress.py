@@ -34,7 +34,8 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's score in every other scenario against their score in the base scenario."""
     tables = CourseTables(spark, data_dir)
-    return whole_points(scores.scenario_comparison(tables.roster(), tables.scenario_logs()), "base_score", "scenario_score")
+    compared = scores.scenario_comparison(tables.roster(), tables.scenario_logs())
+    return whole_points(compared, "base_score", "scenario_score")
 
 
 def attendance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ AT_RISK_STUDENTS = f"""
 
 SCORE_RANKING = f"""
     SELECT id, score, rank() OVER (ORDER BY score DESC) AS score_rank,
-           dense_rank() OVER (ORDER BY score DESC) AS score_level, cume_dist() OVER (ORDER BY score) AS share_at_or_below
+           dense_rank() OVER (ORDER BY score DESC) AS score_level,
+           cume_dist() OVER (ORDER BY score) AS share_at_or_below
     FROM {scores()} WHERE score IS NOT NULL"""
 
 SCORE_DISTRIBUTION = f"""
@@ -78,7 +79,8 @@ ATTENDANCE_STREAKS = f"""
 def session_moves(events: str = EVENTS) -> str:
     """Every roster student's state at each session and at the next."""
     return f"""(
-        SELECT item_num AS sesion_num, state AS from_state, lead(state) OVER (PARTITION BY id ORDER BY item_num) AS to_state
+        SELECT item_num AS sesion_num, state AS from_state,
+               lead(state) OVER (PARTITION BY id ORDER BY item_num) AS to_state
         FROM {cells(events)} WHERE kind = 'sesion' QUALIFY to_state IS NOT NULL)"""
 
 

@@ -18,13 +18,15 @@ CONSECUTIVE_STAGES = STAGE_LABELS[:3]
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, types, nulls and distinct values of the roster and both logs."""
     tables = CourseTables(spark, data_dir)
-    return union_all(quality.profile_table(tables.table(name), name) for name in ("estudiantes", "sesiones", "trabajos"))
+    names = ("estudiantes", "sesiones", "trabajos")
+    return union_all(quality.profile_table(tables.table(name), name) for name in names)
 
 
 def programme_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programme's size as every log and label suggests it, with the gaps in its item numbers."""
     tables = CourseTables(spark, data_dir)
-    return quality.programme_sizes({"": tables.logs(), "_escenario": tables.scenario_logs(), "_momento": tables.stage_logs()})
+    pairs = {"": tables.logs(), "_escenario": tables.scenario_logs(), "_momento": tables.stage_logs()}
+    return quality.programme_sizes(pairs)
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ STAGE_RECONCILIATION = f"""
     )
     SELECT from_label, to_label, a.kind, a.estudiante_id, a.item_num,
            CASE WHEN b.kind IS NULL THEN 'vanished' WHEN b.positive THEN 'gained' ELSE 'lost' END AS outcome
-    FROM (VALUES ('momento_0_inicio', 'momento_1_medio'), ('momento_1_medio', 'momento_2_final')) v(from_label, to_label)
+    FROM (VALUES ('momento_0_inicio', 'momento_1_medio'),
+                 ('momento_1_medio', 'momento_2_final')) v(from_label, to_label)
     JOIN cell a ON a.escenario = from_label
     LEFT JOIN cell b ON b.escenario = to_label AND b.kind = a.kind AND b.estudiante_id = a.estudiante_id
                         AND b.item_num = a.item_num

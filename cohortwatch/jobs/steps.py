@@ -6,7 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.course import ASSIGNMENTS, LEGACY_PROGRAMME, PERSONAL_COLUMNS, SESSIONS, STANDARD_PROGRAMME, TRACKS, Track
+from cohortwatch.course import (
+    ASSIGNMENTS,
+    LEGACY_PROGRAMME,
+    PERSONAL_COLUMNS,
+    SESSIONS,
+    STANDARD_PROGRAMME,
+    TRACKS,
+    Track,
+)
 from cohortwatch.functions.scoring import cell_is_done, done_cells, share_done
 from cohortwatch.functions.sql import exprs, literal
 from cohortwatch.functions.times import format_iso_time, parse_iso_time
@@ -54,6 +62,10 @@ def _dense_summary(log: DataFrame, track: Track) -> DataFrame:
     return summarise_log(log, track, total, dense=True)
 
 
+def _pending_rows(base: DataFrame, track: Track) -> DataFrame:
+    return base.selectExpr("id", f"posexplode({track.pending_column}) AS (place, item_name)")
+
+
 def _final_stage(spark: SparkSession, data_dir: str) -> Logs:
     return _dense_logs(spark, data_dir).where(f"escenario = {literal(FINAL_STAGE)}")
 
@@ -91,7 +103,8 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attendance row's time as an export writes it."""
-    return CourseTables(spark, data_dir).sessions().selectExpr("evento_id", f"{format_iso_time('timestamp')} AS time_text")
+    sessions = CourseTables(spark, data_dir).sessions()
+    return sessions.selectExpr("evento_id", f"{format_iso_time('timestamp')} AS time_text")
 
 
 def cutoff_filter(spark: SparkSession, data_dir: str, cutoff: date | str = EARLY_REVIEW) -> DataFrame:
@@ -208,6 +221,12 @@ def percent_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_students(_logs(spark, data_dir)).select("estudiante_id", *(track.rate_column for track in TRACKS))
 
 
+def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's earliest and latest time over both logs."""
+    summaries = summarise_students(_logs(spark, data_dir), STANDARD_PROGRAMME)
+    return summaries.select("estudiante_id", "primera_actividad", "ultima_actividad")
+
+
 def roster_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every roster student with their summaries, which are null for the inactive."""
     roster, logs = roster_and_logs(spark, data_dir)
@@ -224,7 +243,8 @@ def order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of a student's cells counts as done."""
-    flags = [f"{cell_is_done(track, cell)} AS {cell}" for track in TRACKS for cell in STANDARD_PROGRAMME.item_names(track)]
+    cells = [(track, cell) for track in TRACKS for cell in STANDARD_PROGRAMME.item_names(track)]
+    flags = [f"{cell_is_done(track, cell)} AS {cell}" for track, cell in cells]
     return _standard_base(spark, data_dir).selectExpr("id", *flags)
 
 
@@ -244,12 +264,12 @@ def completion_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student and session that they have not seen."""
-    return _standard_base(spark, data_dir).selectExpr("id", f"posexplode({SESSIONS.pending_column}) AS (place, item_name)")
+    return _pending_rows(_standard_base(spark, data_dir), SESSIONS)
 
 
 def pending_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student and assignment that they have not delivered."""
-    return _standard_base(spark, data_dir).selectExpr("id", f"posexplode({ASSIGNMENTS.pending_column}) AS (place, item_name)")
+    return _pending_rows(_standard_base(spark, data_dir), ASSIGNMENTS)
 
 
 def join_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ CSV_SINK = "SELECT * FROM sesiones"
 DROP_BY_PREFIX = "SELECT * EXCLUDE (pregunta_1, pregunta_2, pregunta_3) FROM estudiantes"
 SELECT_RENAME = f"SELECT {_LOG_COLUMNS} FROM {EVENTS}"
 NORMALIZE_TYPES = f"SELECT {_LOG_COLUMNS} FROM {STAGE_EVENTS}"
-PARSE_TIMESTAMP = f"SELECT evento_id, timestamp AS time_text, {iso_time('timestamp')} AS event_time FROM sesiones_momento"
+PARSE_TIMESTAMP = f"""
+    SELECT evento_id, timestamp AS time_text, {iso_time("timestamp")} AS event_time FROM sesiones_momento"""
 FORMAT_TIMESTAMP = f"SELECT evento_id, {iso_text('timestamp')} AS time_text FROM sesiones"
 CUTOFF_FILTER = f"SELECT {_LOG_COLUMNS} FROM {_EARLY}"
 POSITIVE_EVENTS = f"SELECT {_LOG_COLUMNS} FROM {EVENTS} WHERE positive"
@@ -77,6 +78,7 @@ SESSION_SUMMARY_DENSE = _summary("sesion", dense=True)
 ASSIGNMENT_SUMMARY_DENSE = _summary("trabajo", dense=True)
 MERGE_SUMMARIES = f"SELECT * FROM {summaries(_EARLY, *highest_items(_EARLY))}"
 PERCENT_OF_TOTAL = f"SELECT estudiante_id, pct_asistencia, pct_entrega FROM ({STUDENT_SUMMARY})"
+ACTIVITY_SPAN = f"SELECT estudiante_id, primera_actividad, ultima_actividad FROM ({STUDENT_SUMMARY})"
 ROSTER_ENRICH = f"""
     SELECT * EXCLUDE (estudiante_id)
     FROM ({DROP_BY_PREFIX}) LEFT JOIN {summaries(EVENTS, "10", "10")} ON estudiante_id = id"""
@@ -87,14 +89,16 @@ ORDER_COLUMNS = f"""
 
 _FLAGS = [f"bool_or(done AND item_name = '{kind}_{n}') AS {kind}_{n}" for kind in _FIGURES for n in range(1, 11)]
 COMPLETION_FLAGS = f"SELECT id, {', '.join(_FLAGS)} FROM {cells()} GROUP BY id"
-COMPLETION_RATIO = f"SELECT id, done_sessions / 10 AS ratio_sesion, done_assignments / 10 AS ratio_trabajo FROM {scores()}"
+COMPLETION_RATIO = f"""
+    SELECT id, done_sessions / 10 AS ratio_sesion, done_assignments / 10 AS ratio_trabajo FROM {scores()}"""
 COMPLETION_SCORE = f"SELECT id, score::DOUBLE AS complecion_min FROM {scores()}"
 PENDING_SESSIONS = _pending("sesion")
 PENDING_ASSIGNMENTS = _pending("trabajo")
 JOIN_LIST = f"SELECT id, sesiones_no_vistas, trabajos_no_avalados FROM ({BASE_OVERVIEW})"
 
 ATTENDANCE_BY_SESSION = f"SELECT item_num AS sesion_num, cnt, pct FROM ({PARTICIPATION_REPORT}) WHERE kind = 'sesion'"
-DELIVERY_BY_ASSIGNMENT = f"SELECT item_num AS trabajo_num, cnt, pct FROM ({PARTICIPATION_REPORT}) WHERE kind = 'trabajo'"
+DELIVERY_BY_ASSIGNMENT = f"""
+    SELECT item_num AS trabajo_num, cnt, pct FROM ({PARTICIPATION_REPORT}) WHERE kind = 'trabajo'"""
 SORT_BY_ITEM = f"""
     SELECT kind, item_num, count(*) AS n_rows, count(*) FILTER (positive) AS cnt
     FROM {EVENTS} WHERE item_num IS NOT NULL GROUP BY ALL ORDER BY kind, item_num"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS
+from cohortwatch.functions.sql import looked_up
 from cohortwatch.jobs.common import base_overview, roster_and_logs, whole_points
+from cohortwatch.operators.columns import arrange_columns
 from cohortwatch.plans import snapshots
 from cohortwatch.plans.arrivals import monthly_batches
 from cohortwatch.plans.event_store import EventStore
@@ -50,19 +52,20 @@ def survey_flags_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Set a stored roster's survey flags from the submissions, and return each student's flags and what changed."""
     tables = CourseTables(spark, data_dir)
     roster = StoredRoster(spark, out_dir or fresh_folder(spark, "roster")).start_from(tables.roster())
-    return roster.merge_surveys(tables.survey_submissions()).selectExpr("id", *SURVEY_FLAGS, "inicial_at", "final_at", "changed")
+    merged = roster.merge_surveys(tables.survey_submissions())
+    return merged.selectExpr("id", *SURVEY_FLAGS, "inicial_at", "final_at", "changed")
 
 
 def weekly_monitoring_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every student's progress on each Monday of the course, and return the stored snapshots."""
     weekly = snapshots.weekly_snapshots(*roster_and_logs(spark, data_dir))
-    return whole_points(snapshots.store_snapshots(weekly, out_dir or fresh_folder(spark, "snapshots")), "score", "score_change")
+    stored = snapshots.store_snapshots(weekly, out_dir or fresh_folder(spark, "snapshots"))
+    return whole_points(stored, "score", "score_change")
 
 
 def progress_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the logs cut to 20%, 50% and 100% of the programme, and return each account's activity per stage."""
     stages = snapshots.write_stages(CourseTables(spark, data_dir).logs(), out_dir or fresh_folder(spark, "stages"))
-    limits = " ".join(f"WHEN {stage} THEN {snapshots.stage_limit(stage, STANDARD_PROGRAMME.sessions)}" for stage in stages)
-    return snapshots.stage_activity(stages).selectExpr(
-        "momento", "estudiante_id", f"CASE momento {limits} END AS item_limit", "* EXCEPT (momento, estudiante_id)"
-    )
+    limits = {stage: snapshots.stage_limit(stage, STANDARD_PROGRAMME.sessions) for stage in stages}
+    activity = snapshots.stage_activity(stages).selectExpr("*", f"{looked_up('momento', limits)} AS item_limit")
+    return arrange_columns(activity, ["momento", "estudiante_id", "item_limit"])

@@ -35,7 +35,9 @@ def account_signals(logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> Da
     """
     check_fits(max(programme.totals.values()))
     scheduled = per_kind(lambda track: scheduled_time(track, "item_num", programme))
-    implausible = f"{clock_faults(programme)['future_time']} OR timestamp < {scheduled} - {literal(programme.allowance + EARLY_GRACE)}"
+    too_early = f"timestamp < {scheduled} - {literal(programme.allowance + EARLY_GRACE)}"
+    implausible = f"{too_early} OR {clock_faults(programme)['future_time']}"
+    slot = time_slot("timestamp", BURST_SLOT)
     touched = [
         f"bit_or(IF(kind = '{track.kind}' AND item_num BETWEEN 1 AND {total}, {only('item_num')}, 0L)) AS {track.kind}"
         for track, total in programme.totals.items()
@@ -43,7 +45,7 @@ def account_signals(logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> Da
     slots = (
         logs.stacked()
         .where("estudiante_id IS NOT NULL")
-        .selectExpr("kind", "evento_id", "estudiante_id", "item_num", f"{time_slot('timestamp', BURST_SLOT)} AS slot", f"{implausible} AS odd")
+        .selectExpr("kind", "evento_id", "estudiante_id", "item_num", f"{slot} AS slot", f"{implausible} AS odd")
         .distinct()
         .groupBy("estudiante_id", "slot")
         .agg(*exprs("count(*) AS n", "count_if(odd) AS n_odd", *touched))

@@ -10,7 +10,7 @@ from cohortwatch.functions.itemsets import has
 from cohortwatch.functions.sql import exprs
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.progress import DONE_SETS, all_done, with_progress
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import count_matrix, literal_table
 
 DECAY_RANGE = (0.1, 20.0)
 # Neighbouring decays then differ by 0.05%, and no decay's curve is 0.0001 away from the nearest tried.
@@ -82,11 +82,12 @@ def item_difficulty(roster: DataFrame, logs: Logs, programme: Programme = STANDA
     done = all_done(programme)
     per_item = [f"count_if({has(done, place)})" for place in range(1, len(names) + 1)]
     levels = with_progress(roster.select("id"), logs, programme).groupBy(*exprs(f"bit_count({done})"))
-    table = np.array(sorted(levels.agg(*exprs("count(*)", *per_item)).collect()), dtype=np.int64).reshape(-1, len(names) + 2)
+    table = count_matrix(levels.agg(*exprs("count(*)", *per_item)))
 
     n_done = table[:, 2:].sum(axis=0)
     odds = np.exp(_fit_difficulties(levels=table[:, 0], students=table[:, 1], n_done=n_done))
-    return literal_table(roster.sparkSession, zip(names, n_done.tolist(), odds.tolist()), "item_name string, n_done bigint, odds_against double")
+    items = zip(names, n_done.tolist(), odds.tolist())
+    return literal_table(roster.sparkSession, items, "item_name string, n_done bigint, odds_against double")
 
 
 def _fit_difficulties(levels: np.ndarray, students: np.ndarray, n_done: np.ndarray) -> np.ndarray:

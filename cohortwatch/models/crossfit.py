@@ -43,9 +43,11 @@ def cross_fit(examples: DataFrame, features: Sequence[str], outcome: str, family
     are alike become one weighted row, and the fits iterate over those rather than over the roster.
     """
     spark = examples.sparkSession
-    alike = examples.groupBy("fold", *features).agg(*exprs(f"avg(DOUBLE({outcome})) AS label", "DOUBLE(count(*)) AS weight"))
+    pooled = exprs(f"avg(DOUBLE({outcome})) AS label", "DOUBLE(count(*)) AS weight")
+    alike = examples.groupBy("fold", *features).agg(*pooled)
     # Two faint prior observations keep every fit defined, even on a fold with no students or one outcome.
-    prior = literal_table(spark, [(-1, *[0] * len(features), label, PRIOR_WEIGHT) for label in (0.0, 1.0)], alike.schema)
+    faint = [(-1, *[0] * len(features), label, PRIOR_WEIGHT) for label in (0.0, 1.0)]
+    prior = literal_table(spark, faint, alike.schema)
     training = _with_vector(materialize(alike.unionByName(prior), "training"), features)
 
     def fit(left_out: int | None) -> str:

@@ -12,7 +12,7 @@ from cohortwatch.functions.sql import exprs, literal
 from cohortwatch.functions.times import parse_cutoff, whole_days_between
 from cohortwatch.models.crossfit import FOLD, HeldOut, cross_fit, predict, report_quality
 from cohortwatch.operators.logs import Logs, timed_before
-from cohortwatch.operators.progress import with_views
+from cohortwatch.operators.progress import view_columns, with_views
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
 from cohortwatch.runtime import materialize
 
@@ -26,7 +26,7 @@ ACTIVITY_FEATURES = {
     "x_answer_3": "IF(pregunta_3 BETWEEN 1 AND 5, pregunta_3 - 3, 0)",
     "x_first_survey": "INT(encuesta_inicial <=> 1)",
 }
-SCORE_FEATURES = ACTIVITY_FEATURES | {f"x_done_{track.kind}": f"bit_count(now_{track.kind})" for track in TRACKS}
+SCORE_FEATURES = ACTIVITY_FEATURES | {f"x_{done}": f"bit_count({done})" for done in view_columns("now")}
 
 MAX_POINTS = sum(track.points for track in TRACKS)
 FORECAST = f"least(greatest(prediction, points_now), {MAX_POINTS}D) AS forecast"
@@ -40,10 +40,10 @@ def dropout_prediction(roster: DataFrame, logs: Logs, cutoff: date | str, out_di
     `<out_dir>/model` and its held-out AUC to `<out_dir>/quality`.
     """
     students = _with_activity(roster, logs, cutoff).where("n_events > 0")
-    examples = materialize(students.selectExpr("id", FOLD, "n_events", "NOT returned AS dropped", *_named(ACTIVITY_FEATURES)), "dropouts")
-    predictions = cross_fit(examples, list(ACTIVITY_FEATURES), "INT(dropped)", "binomial", f"{out_dir}/model").selectExpr(
-        "id", "n_events", "dropped", "prediction AS risk"
-    )
+    columns = ["id", FOLD, "n_events", "NOT returned AS dropped", *_named(ACTIVITY_FEATURES)]
+    examples = materialize(students.selectExpr(*columns), "dropouts")
+    fitted = cross_fit(examples, list(ACTIVITY_FEATURES), "dropped", "binomial", f"{out_dir}/model")
+    predictions = fitted.selectExpr("id", "n_events", "dropped", "prediction AS risk")
     return HeldOut(predictions, report_quality(_ranking_quality(predictions), f"{out_dir}/quality"))
 
 
@@ -63,10 +63,10 @@ def final_score_forecast(
     `<out_dir>/model` and its held-out error to `<out_dir>/quality`.
     """
     students = _with_points(roster, logs, cutoff, programme)
-    examples = materialize(students.selectExpr("id", FOLD, "points_now", "points_final", *_named(SCORE_FEATURES)), "points")
-    predictions = cross_fit(examples, list(SCORE_FEATURES), "points_final", "gaussian", f"{out_dir}/model").selectExpr(
-        "id", "points_now", "points_final", FORECAST
-    )
+    columns = ["id", FOLD, "points_now", "points_final", *_named(SCORE_FEATURES)]
+    examples = materialize(students.selectExpr(*columns), "points")
+    fitted = cross_fit(examples, list(SCORE_FEATURES), "points_final", "gaussian", f"{out_dir}/model")
+    predictions = fitted.selectExpr("id", "points_now", "points_final", FORECAST)
     figures = predictions.selectExpr(
         "count(*) AS n_students",
         "sqrt(avg(pow(forecast - points_final, 2))) AS rmse",
@@ -80,7 +80,8 @@ def score_final_points(
     roster: DataFrame, logs: Logs, cutoff: date | str, model_dir: str, programme: Programme = STANDARD_PROGRAMME
 ) -> DataFrame:
     """The `forecast` for a later intake's students, from a model that `final_score_forecast` saved."""
-    examples = _with_points(roster, logs.before(cutoff), cutoff, programme).selectExpr("id", "points_now", *_named(SCORE_FEATURES))
+    students = _with_points(roster, logs.before(cutoff), cutoff, programme)
+    examples = students.selectExpr("id", "points_now", *_named(SCORE_FEATURES))
     return predict(examples, list(SCORE_FEATURES), model_dir).selectExpr("id", "points_now", FORECAST)
 
 
@@ -93,7 +94,9 @@ def _with_activity(roster: DataFrame, logs: Logs, cutoff: date | str) -> DataFra
     early = timed_before(cutoff)
     age = whole_days_between("timestamp", literal(parse_cutoff(cutoff)))
     # Later events only have to exist, so a student's all fold into one row.
-    events = logs.activity().selectExpr("estudiante_id", "kind", f"IF({early}, evento_id, NULL) AS event", f"IF({early}, {age}, NULL) AS age")
+    events = logs.activity().selectExpr(
+        "estudiante_id", "kind", f"IF({early}, evento_id, NULL) AS event", f"IF({early}, {age}, NULL) AS age"
+    )
     counts = {"n_events": "age IS NOT NULL", "n_last_fortnight": "age < 14", "n_last_week": "age < 7"}
     measures = [
         *(Measure(name, "sum", f"IF({condition}, 1L, 0L)") for name, condition in counts.items()),
@@ -105,15 +108,20 @@ def _with_activity(roster: DataFrame, logs: Logs, cutoff: date | str) -> DataFra
 
 def _with_points(roster: DataFrame, logs: Logs, cutoff: date | str, programme: Programme) -> DataFrame:
     views = {"now": timed_before(cutoff), "final": "true"}
-    points = [f"{earned_points(*(f'bit_count({view}_{track.kind})' for track in TRACKS), programme)} AS points_{view}" for view in views]
-    return with_views(_with_activity(roster, logs.before(cutoff), cutoff), logs, programme, views).selectExpr("*", *points)
+
+    def points(view: str) -> str:
+        done = [f"bit_count({itemset})" for itemset in view_columns(view)]
+        return f"{earned_points(*done, programme)} AS points_{view}"
+
+    students = _with_activity(roster, logs.before(cutoff), cutoff)
+    return with_views(students, logs, programme, views).selectExpr("*", *map(points, views))
 
 
 def _ranking_quality(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve, from a fine histogram of the risks, and how well they are calibrated."""
     return (
         predictions.groupBy(*exprs(f"floor(risk * {RISK_BINS}) AS bin"))
-        .agg(*exprs("DOUBLE(count_if(dropped)) AS gone", "DOUBLE(count_if(NOT dropped)) AS stayed", "sum(risk) AS risk"))
+        .agg(*exprs("sum(DOUBLE(dropped)) AS gone", "sum(DOUBLE(NOT dropped)) AS stayed", "sum(risk) AS risk"))
         .selectExpr("*", "sum(stayed) OVER (ORDER BY bin) - stayed / 2 AS outranked")
         .selectExpr(
             "BIGINT(coalesce(sum(gone + stayed), 0)) AS n_students",

@@ -12,7 +12,7 @@ from cohortwatch.functions.itemsets import has
 from cohortwatch.functions.sql import exprs, listed, numbers_to
 from cohortwatch.models.crossfit import FOLD, HeldOut, report_quality
 from cohortwatch.operators.logs import Logs, timed_before
-from cohortwatch.operators.progress import all_done, with_views
+from cohortwatch.operators.progress import all_done, view_columns, with_views
 from cohortwatch.runtime import materialize
 from cohortwatch.sources.folders import write_table
 
@@ -22,7 +22,12 @@ PROFILE = [f"level_{track.kind}" for track in TRACKS]
 
 
 def pending_item_recommendation(
-    roster: DataFrame, logs: Logs, cutoff: date | str, out_dir: str, programme: Programme = STANDARD_PROGRAMME, picks: int = 3
+    roster: DataFrame,
+    logs: Logs,
+    cutoff: date | str,
+    out_dir: str,
+    programme: Programme = STANDARD_PROGRAMME,
+    picks: int = 3,
 ) -> HeldOut:
     """For each student, the best `picks` items that were pending at the cutoff.
 
@@ -31,18 +36,21 @@ def pending_item_recommendation(
     `<out_dir>/rankings` and the share of picks that were completed to `<out_dir>/quality`.
     """
     views = {"now": timed_before(cutoff), "final": "true"}
-    now, final = (all_done(programme, *(f"{view}_{track.kind}" for track in TRACKS)) for view in views)
-    levels = [f"INT((bit_count(now_{track.kind}) + 1) DIV 2) AS {level}" for track, level in zip(TRACKS, PROFILE)]
+    now, final = (all_done(programme, *view_columns(view)) for view in views)
+    levels = [f"INT((bit_count({done}) + 1) DIV 2) AS {level}" for done, level in zip(view_columns("now"), PROFILE)]
     students = materialize(
-        with_views(roster.select("id"), logs, programme, views).selectExpr("id", FOLD, *levels, f"~{now} AS pending", f"{final} & ~{now} AS completed"),
+        with_views(roster.select("id"), logs, programme, views).selectExpr(
+            "id", FOLD, *levels, f"~{now} AS pending", f"{final} & ~{now} AS completed"
+        ),
         "pending-items",
     )
 
     names = programme.item_names()
     rankings = write_table(_rankings(students, len(names)), f"{out_dir}/rankings")
+    best_pending = f"slice(filter(ranking, item -> {has('pending', 'item')}), 1, {picks})"
     # There is one ranking per fold and profile, and the programme bounds the profiles.
     chosen = students.join(F.broadcast(rankings), ["fold", *PROFILE]).selectExpr(
-        "id", "completed", f"posexplode(slice(filter(ranking, item -> {has('pending', 'item')}), 1, {picks})) AS (place, item)"
+        "id", "completed", f"posexplode({best_pending}) AS (place, item)"
     )
     figures = chosen.selectExpr("count(*) AS n_picks", f"avg(INT({has('completed', 'item')})) AS hit_share")
     return HeldOut(

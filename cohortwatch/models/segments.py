@@ -16,7 +16,7 @@ from cohortwatch.course import STANDARD_PROGRAMME, Programme
 from cohortwatch.functions.sql import exprs
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.progress import with_progress
-from cohortwatch.runtime import literal_table, materialize
+from cohortwatch.runtime import count_matrix, literal_table, materialize
 
 COORDINATES = {"n_live": "live", "n_recorded": "recorded", "n_delivered": "delivered"}
 
@@ -28,14 +28,17 @@ class Segmentation(NamedTuple):
     centres: DataFrame
 
 
-def engagement_segments(roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME, segments: int = 4) -> Segmentation:
+def engagement_segments(
+    roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME, segments: int = 4
+) -> Segmentation:
     """Cluster the roster. It starts from equal bands of total items done, and can only improve on them."""
     counts = [f"bit_count({itemset}) AS {name}" for name, itemset in COORDINATES.items()]
     students = materialize(with_progress(roster.select("id"), logs, programme).selectExpr("id", *counts), "points")
-    table = np.array(sorted(students.groupBy(*COORDINATES).count().collect()), dtype=np.int64).reshape(-1, len(COORDINATES) + 1)
+    table = count_matrix(students.groupBy(*COORDINATES).count())
 
     points, weights = table[:, :-1], table[:, -1]
-    bands = np.minimum(points.sum(axis=1) * segments // max(programme.sessions + programme.assignments, 1), segments - 1)
+    n_items = max(programme.sessions + programme.assignments, 1)
+    bands = np.minimum(points.sum(axis=1) * segments // n_items, segments - 1)
     labelled = literal_table(
         roster.sparkSession,
         np.column_stack([table, weighted_k_means(points, weights, bands, segments)]).tolist(),

@@ -28,7 +28,11 @@ NO_TOPIC = 0
 
 
 def answer_topics(
-    roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME, topics: int = 6, max_share: float = MAX_ANSWER_SHARE
+    roster: DataFrame,
+    logs: Logs,
+    programme: Programme = STANDARD_PROGRAMME,
+    topics: int = 6,
+    max_share: float = MAX_ANSWER_SHARE,
 ) -> DataFrame:
     """Per theme of `pregunta_2`: its most used words, its students, and their mean completion.
 
@@ -36,7 +40,8 @@ def answer_topics(
     topic's mean score minus the whole roster's.
     """
     assigned = assign_topics(roster, topics, max_share)
-    students = with_score(roster.select("id", *SURVEY_FLAGS), logs, programme).join(assigned.select("id", "topic"), "id", "left")
+    scored = with_score(roster.select("id", *SURVEY_FLAGS), logs, programme)
+    students = scored.join(assigned.select("id", "topic"), "id", "left")
     figures = exprs(
         "count(*) AS n_students",
         "avg(done_sessions) AS mean_sessions",
@@ -58,7 +63,9 @@ def answer_topics(
     )
 
 
-def assign_topics(roster: DataFrame, topics: int, max_share: float = MAX_ANSWER_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_topics(
+    roster: DataFrame, topics: int, max_share: float = MAX_ANSWER_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The `id`, telling `words` and `topic` (from 1) of every student whose answer has such words.
 
     Short answers on one theme often share no word. So their word vectors are first projected on the
@@ -67,7 +74,8 @@ def assign_topics(roster: DataFrame, topics: int, max_share: float = MAX_ANSWER_
     """
     answers = materialize(roster.selectExpr("id", f"{_words('pregunta_2')} AS words"), "answers")
     vocabulary = _vocabulary(answers, max_share)
-    kept = answers.selectExpr("id", f"filter(words, word -> {is_among('word', vocabulary)}) AS words").where("size(words) > 0")
+    telling = f"filter(words, word -> {is_among('word', vocabulary)})"
+    kept = answers.selectExpr("id", f"{telling} AS words").where("size(words) > 0")
     if len(vocabulary) < 2 or topics < 2:
         return kept.selectExpr("*", "1 AS topic")
 
@@ -87,7 +95,8 @@ def _words(text: str) -> str:
 
 
 def _vocabulary(answers: DataFrame, max_share: float) -> list[str]:
-    stop_words = [word.translate(str.maketrans(ACCENTED, PLAIN)) for word in StopWordsRemover.loadDefaultStopWords("spanish")]
+    unaccent = str.maketrans(ACCENTED, PLAIN)
+    stop_words = [word.translate(unaccent) for word in StopWordsRemover.loadDefaultStopWords("spanish")]
     most = max(MIN_ANSWERS, max_share * answers.where("size(words) > 0").count())
     usage = answers.selectExpr("explode(words) AS word").groupBy("word").agg(*exprs("count(*) AS n"))
     telling = usage.where(f"n BETWEEN {MIN_ANSWERS} AND {most} AND NOT {is_among('word', stop_words)}")

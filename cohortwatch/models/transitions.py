@@ -38,4 +38,5 @@ def attendance_forecast(
     for session in range(held + 1, programme.sessions + 1):
         students = students @ chances
         forecast += [(session, state, expected) for state, expected in zip(STATES, students.tolist())]
-    return literal_table(roster.sparkSession, forecast, "sesion_num int, session_state string, expected_students double")
+    schema = "sesion_num int, session_state string, expected_students double"
+    return literal_table(roster.sparkSession, forecast, schema)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortwatch.functions.sql import exprs
-from cohortwatch.operators.skew import lookup_join
+from cohortwatch.operators.columns import with_exprs
+from cohortwatch.operators.skew import fits_broadcast, lookup_join
 from cohortwatch.runtime import materialize
 
 
@@ -22,22 +23,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component's nodes. No step gathers a neighbourhood or a component in one task.
     """
     edges = _simplified(edges)
-    merges = []
+    merges, small = [], False
     while not edges.isEmpty():
         picks = materialize(_picks(edges, seed=len(merges)), "component-picks")
-        edges = _simplified(relabel(relabel(edges, "a", picks), "b", picks))
-        merges.append(picks)
-
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
-    for picks in reversed(merges):
-        labels = materialize(relabel(picks, "component", labels), "component-labels")
+        # The graph only shrinks, so once its nodes fit a broadcast they always will.
+        small = small or fits_broadcast(picks)
+        edges = _simplified(relabel(relabel(edges, "a", picks, small), "b", picks, small))
+        merges.append((picks, small))
+
+    labels, small = merges.pop() if merges else (edges.toDF("node", "component"), True)
+    for picks, picks_are_small in reversed(merges):
+        labels = materialize(relabel(picks, "component", labels, small), "component-labels")
+        small = picks_are_small
     return labels
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, labels: DataFrame, small: bool | None = None) -> DataFrame:
     """Replace the nodes in a column by their `component` in `labels`; unlisted nodes stay."""
-    joined = lookup_join(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column])
-    return joined.selectExpr(*(f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns))
+    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+    joined = lookup_join(rows, lookup, [column], small=small)
+    return with_exprs(joined, {column: f"coalesce(_label, {column})"}).selectExpr(*rows.columns)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

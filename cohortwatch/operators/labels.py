@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from cohortwatch.functions.sql import exprs, is_among, literal
+from cohortwatch.operators.columns import with_each_of
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs
+from cohortwatch.operators.tallies import attach_to_roster
 from cohortwatch.runtime import collect_at_most
 
 MAX_LABELS = 10_000
@@ -13,11 +17,34 @@ MAX_LABELS = 10_000
 
 def paired_labels(logs: Logs) -> list[str]:
     """The labels that occur in both logs."""
-    labels = logs.stacked().groupBy("escenario").agg(*exprs(f"bool_or({IS_SESSION}) AND bool_or({IS_SUBMISSION}) AS paired"))
-    return sorted(row.escenario for row in collect_at_most(labels.where("paired"), MAX_LABELS, "labels"))
+    in_both = exprs(f"bool_or({IS_SESSION}) AND bool_or({IS_SUBMISSION}) AS paired")
+    labels = logs.stacked().groupBy("escenario").agg(*in_both).where("paired")
+    return sorted(row.escenario for row in collect_at_most(labels, MAX_LABELS, "labels"))
 
 
 def split_by_label(logs: Logs, labels: Iterable[str]) -> dict[str, Logs]:
     """The pair of logs of each wanted label that has rows in both."""
     wanted = logs.where(is_among("escenario", list(labels)))
     return {label: logs.where(f"escenario = {literal(label)}") for label in paired_labels(wanted)}
+
+
+def attach_per_label(roster: DataFrame, labels: Iterable[str], *tables: DataFrame) -> DataFrame:
+    """One row per roster row and label, left-joined to tables with one row per `estudiante_id` and label.
+
+    A student's few labels are gathered before the join and spread out after it, so the roster is
+    shuffled once rather than once per label.
+    """
+    entry = "struct(escenario, struct(* EXCEPT (estudiante_id, escenario))) AS entry"
+    names = [f"_by_label_{number}" for number in range(len(tables))]
+    gathered = [
+        table.selectExpr("estudiante_id", entry)
+        .groupBy("estudiante_id")
+        .agg(*exprs(f"map_from_entries(collect_list(entry)) AS {name}"))
+        for table, name in zip(tables, names)
+    ]
+    kept = f"* EXCEPT ({', '.join(names)})"
+    return (
+        with_each_of(attach_to_roster(roster, *gathered), zip(labels), "escenario string")
+        .selectExpr(kept, *(f"try_element_at({name}, escenario) AS {name}" for name in names))
+        .selectExpr(kept, *(f"{name}.*" for name in names))
+    )

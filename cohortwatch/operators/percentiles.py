@@ -27,7 +27,9 @@ def exact_percentiles(values: DataFrame, group: str, value: str, percents: Seque
     shifts = range((bits - 1) // DIGIT_BITS * DIGIT_BITS, -1, -DIGIT_BITS)
 
     schema = f"{group} {dict(values.dtypes)[group]}, percent int, position bigint, found bigint"
-    wanted = [(key, percent, max(-(-size * percent // 100), 1), 0) for key, size, _, _ in groups for percent in percents]
+    wanted = [
+        (key, percent, max((size * percent + 99) // 100, 1), 0) for key, size, _, _ in groups for percent in percents
+    ]
     targets = literal_table(values.sparkSession, wanted, schema)
     for shift in shifts:
         found = "0L" if shift == shifts[0] else f"shiftright({value}, {shift + DIGIT_BITS})"

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import ASSIGNMENTS, LIVE, RECORDED, SESSIONS, Programme, Track
+from cohortwatch.course import ASSIGNMENTS, LIVE, RECORDED, SESSIONS, TRACKS, Programme, Track
 from cohortwatch.functions.itemsets import check_fits, only, set_of
 from cohortwatch.functions.scoring import completion_score
 from cohortwatch.functions.sql import exprs, listed
@@ -86,8 +86,13 @@ def with_score(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame
     return with_progress(roster, logs, programme).selectExpr("*", f"{score} AS score")
 
 
+def view_columns(view: str) -> list[str]:
+    """The columns that hold a view's done sessions and done assignments."""
+    return [f"{view}_{track.kind}" for track in TRACKS]
+
+
 def with_views(roster: DataFrame, logs: Logs, programme: Programme, views: Mapping[str, str]) -> DataFrame:
-    """The roster with the done items `<view>_<kind>` of several views of the logs, all from one pass.
+    """The roster with the `view_columns` of several views of the logs, all from one pass.
 
     A view is a condition on log rows, and is judged on its own rows alone.
     """

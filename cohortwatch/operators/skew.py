@@ -79,17 +79,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table of texts and fixed-width values is small enough for every executor."""
     if any(data_type.startswith(("array", "map", "struct")) for _, data_type in table.dtypes):
         return False
-    texts = [name for name, data_type in table.dtypes if data_type in ("string", "binary")]
-    row_bytes = [f"{8 * (len(table.columns) + 1)}L", *(f"coalesce(octet_length({quoted(name)}), 0)" for name in texts)]
-    size = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
+    texts = [quoted(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    row_bytes = [f"{8 * (len(table.columns) + 1)}L", *(f"coalesce(octet_length({text}), 0)" for text in texts)]
+    ((size,),) = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
     return size <= _setting(table.sparkSession, BROADCAST_BYTES)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
+) -> DataFrame:
     """Join skewed `rows` to a lookup: by broadcast if it measures small, otherwise salted.
 
     Measuring reads the lookup once more, so it should be a stored table or a projection of one.
+    A caller that has the answer of `fits_broadcast` already can pass it as `small`.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, heavy_keys(rows, on[0]))

@@ -10,10 +10,19 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import ANSWER_COLUMNS, PERSONAL_COLUMNS, SURVEY_FLAGS, TRACKS, Programme, Track
-from cohortwatch.functions.sql import exprs, literal, quoted
-from cohortwatch.operators.columns import arrange_columns, require_columns, with_each_of
-from cohortwatch.operators.labels import MAX_LABELS
+from cohortwatch.course import (
+    ANSWER_COLUMNS,
+    ASSIGNMENTS,
+    PERSONAL_COLUMNS,
+    SESSIONS,
+    SURVEY_FLAGS,
+    TRACKS,
+    Programme,
+    Track,
+)
+from cohortwatch.functions.sql import exprs, looked_up, quoted
+from cohortwatch.operators.columns import arrange_columns, require_columns
+from cohortwatch.operators.labels import MAX_LABELS, attach_per_label
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import detail_columns
 from cohortwatch.operators.sizes import occurring_items
@@ -42,14 +51,11 @@ def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> D
     students = _detail_roster(roster)
     logs = logs.typed()
     items = {track: programme.items(track) for track in TRACKS}
-    totals = {track: f"_total_{track.kind}" for track in TRACKS}
-    label_schema = ", ".join(["escenario string", *(f"{name} bigint" for name in totals.values())])
-
-    tallied = with_each_of(students, _distinct_totals(logs), label_schema)
-    for log, track in logs.by_track():
-        by_label = tally(log, _measures(track, items[track]), by=["escenario"])
-        tallied = tallied.join(by_label.withColumnRenamed("estudiante_id", "id"), ["id", "escenario"], "left")
-    return _finish(tallied, ["escenario", *students.columns], items, totals)
+    counts = _distinct_item_counts(logs)
+    labels = sorted(counts[SESSIONS].keys() & counts[ASSIGNMENTS].keys())
+    totals = {track: looked_up("escenario", counts[track], default="0") for track in TRACKS}
+    tallies = logs.map(lambda log, track: tally(log, _measures(track, items[track]), by=["escenario"]))
+    return _finish(attach_per_label(students, labels, *tallies), ["escenario", *students.columns], items, totals)
 
 
 def _detail_roster(roster: DataFrame) -> DataFrame:
@@ -61,12 +67,11 @@ def _measures(track: Track, items: Sequence[int]) -> list[Measure]:
     return [*first_entries(track, items), *summary_measures(track, dense=True)]
 
 
-def _distinct_totals(logs: Logs) -> list:
-    """Each label that both logs have, with its number of distinct sessions and assignments."""
-    items = logs.stacked().select("escenario", "kind", "item_num").distinct()
-    counts = [f"sum(IF(kind = {literal(track.kind)}, INT(item_num IS NOT NULL), NULL))" for track in TRACKS]
-    totals = collect_at_most(items.groupBy("escenario").agg(*exprs(*counts)), MAX_LABELS, "labels")
-    return [row for row in totals if None not in tuple(row)]
+def _distinct_item_counts(logs: Logs) -> dict[Track, dict[str, int]]:
+    """For each log, the number of distinct items under each of its labels."""
+    counts = logs.stacked().groupBy("kind", "escenario").agg(*exprs("count(DISTINCT item_num)"))
+    found = collect_at_most(counts, MAX_LABELS, "labelled logs")
+    return {track: {label: count for kind, label, count in found if kind == track.kind} for track in TRACKS}
 
 
 def _finish(

@@ -8,11 +8,10 @@ from cohortwatch.course import STANDARD_PROGRAMME, Programme
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.rules import STUDENT_FAULTS, content_faults, roster_marks
 from cohortwatch.operators.skew import lookup_join
-from cohortwatch.sources.stores import AppendTable, BatchName
+from cohortwatch.sources.stores import BatchName, EventTable
 
 SCHEMA = """kind string, evento_id string, estudiante_id bigint, item_num int, tipo_asistencia string,
-            event_time timestamp_ntz, recibido timestamp_ntz, verdict string, received_on date"""
-EVENT_KEY = ["kind", "evento_id"]
+            event_time timestamp_ntz, recibido timestamp_ntz, verdict string"""
 
 
 class EventStore:
@@ -23,22 +22,22 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, programme: Programme = STANDARD_PROGRAMME):
-        self._table = AppendTable(spark, folder, SCHEMA)
+        self._table = EventTable(spark, folder, SCHEMA)
         self._programme = programme
 
     def merge(self, batch: BatchName, logs: Logs, roster: DataFrame) -> None:
         """Judge a batch's events and store those that are new. A finished batch is skipped."""
         if self._table.has_batch(batch):
             return
-        arrived = logs.typed().stacked()
-        new = self._judged(arrived, roster).distinct()
-        if not self._table.is_new:
-            new = new.join(self._stored_around(arrived), EVENT_KEY, "left_anti")
-        self._table.append(batch, new, quarantine_if="verdict <> 'ok'")
+        faults = STUDENT_FAULTS | content_faults(self._programme)
+        verdict = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+        marked = lookup_join(logs.typed().stacked(), roster_marks(roster), ["estudiante_id"])
+        judged = marked.selectExpr("*", "timestamp AS event_time", f"CASE {verdict} ELSE 'ok' END AS verdict")
+        self._table.append(batch, judged, quarantine_if="verdict <> 'ok'")
 
     def read(self) -> DataFrame:
         """All events, clean or not."""
-        return self._table.read().drop("received_on")
+        return self._table.read()
 
     def clean(self) -> DataFrame:
         """The events that are fit for use."""
@@ -47,23 +46,3 @@ class EventStore:
     def quarantine(self) -> DataFrame:
         """The rejected events, with their verdict."""
         return self.read().where("verdict <> 'ok'")
-
-    def _judged(self, arrived: DataFrame, roster: DataFrame) -> DataFrame:
-        faults = STUDENT_FAULTS | content_faults(self._programme)
-        verdict = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
-        return lookup_join(arrived, roster_marks(roster), ["estudiante_id"]).selectExpr(
-            *EVENT_KEY,
-            "estudiante_id",
-            "item_num",
-            "tipo_asistencia",
-            "timestamp AS event_time",
-            "recibido",
-            f"CASE {verdict} ELSE 'ok' END AS verdict",
-            "CAST(recibido AS DATE) AS received_on",
-        )
-
-    def _stored_around(self, arrived: DataFrame) -> DataFrame:
-        """The stored events that a batch could repeat. Copies share `recibido`, so other days aren't read."""
-        first, last = arrived.selectExpr("CAST(min(recibido) AS DATE)", "CAST(max(recibido) AS DATE)").first()
-        days = "false" if first is None else f"received_on BETWEEN DATE '{first}' AND DATE '{last}'"
-        return self._table.read().where(f"{days} OR received_on IS NULL").select(*EVENT_KEY)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -41,7 +42,8 @@ def export_monitoring_bases(
     suffix = "" if cutoff is None else f"_{parse_cutoff(cutoff)}"
     roster = course.roster()
     pairs = resolve_scenarios(course, labels).logs
-    return _export_each(course.spark, labels, pairs, lambda logs: build_monitoring_base(roster, logs, cutoff), out_dir, suffix)
+    build = partial(build_monitoring_base, roster, cutoff=cutoff)
+    return _export_each(course.spark, labels, pairs, build, out_dir, suffix)
 
 
 def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str] = STAGE_LABELS) -> DataFrame:
@@ -51,7 +53,7 @@ def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str]
     for label in labels:
         if label not in pairs:
             logger.warning("Stage %s is skipped: it has no complete pair of logs", label)
-    return _export_each(course.spark, labels, pairs, lambda logs: build_detail_base(roster, logs), out_dir)
+    return _export_each(course.spark, labels, pairs, partial(build_detail_base, roster), out_dir)
 
 
 def store_scenario_bases(roster: DataFrame, scenarios: Scenarios, out_dir: str) -> dict[str, DataFrame]:
@@ -110,6 +112,7 @@ def _export_each(
         name = f"bm_{safe_name(label)}{suffix}"
         base = build(pairs[label])
         figures = export_base(base, f"{out_dir}/{name}")
-        return (label, name, figures["n_rows"], len(base.columns), figures["mean_pct_asistencia"], figures["mean_pct_entrega"])
+        means = figures["mean_pct_asistencia"], figures["mean_pct_entrega"]
+        return (label, name, figures["n_rows"], len(base.columns), *means)
 
     return literal_table(spark, in_parallel(spark, export, dict.fromkeys(labels)), REPORT_SCHEMA)

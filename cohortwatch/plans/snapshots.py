@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.course import ASSIGNMENTS, SESSIONS, STANDARD_PROGRAMME, SURVEY_FLAGS, TRACKS, Programme, Track
 from cohortwatch.functions.scoring import completion_score
-from cohortwatch.functions.sql import exprs, literal
+from cohortwatch.functions.sql import count_true, exprs, literal
+from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, timed_before, union_all
 from cohortwatch.operators.progress import completion_measures, completion_times
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
@@ -37,45 +38,45 @@ def weekly_snapshots(
     All snapshots come from one pass, which notes when each item became done. The programme's first
     Monday has no change. `cutoffs` defaults to `weekly_cutoffs`.
     """
-    first_monday, *_ = mondays = weekly_cutoffs(programme)
+    mondays = weekly_cutoffs(programme)
     cutoffs = sorted(set(cutoffs or mondays))
-
-    def measures(track: Track) -> list[Measure]:
-        latest = [Measure(f"_last_{track.kind}_{day:%Y%m%d}", "max", f"IF({timed_before(day)}, timestamp, NULL)") for day in cutoffs]
-        return [*completion_measures(track, programme), *latest]
+    tallies = [
+        tally(log, [*completion_measures(track, programme), *(_latest_before(track, day) for day in cutoffs)])
+        for log, track in logs.before(cutoffs[-1]).by_track()
+    ]
+    tallied = attach_to_roster(roster.select("id", *SURVEY_FLAGS), *tallies)
+    times = [time for track in TRACKS for time in completion_times(track, programme)]
+    students = with_exprs(tallied, dict(zip(programme.item_names(), times)))
 
     def done_by(moment: str) -> list[str]:
-        return [f"size(filter(_times_{track.kind}, done_at -> done_at < {moment}))" for track in TRACKS]
+        return [count_true(f"{done_at} < {moment}" for done_at in programme.item_names(track)) for track in TRACKS]
+
+    def as_of(day: date) -> str:
+        return f"struct({literal(day)}, greatest({', '.join(_latest_before(track, day).name for track in TRACKS)}))"
 
-    tallies = logs.before(cutoffs[-1]).map(lambda log, track: tally(log, measures(track)))
-    per_cutoff = [
-        f"struct({literal(day)}, greatest({', '.join(f'_last_{track.kind}_{day:%Y%m%d}' for track in TRACKS)}))" for day in cutoffs
-    ]
     done_sessions, done_assignments = done_by("moment")
-    score_before = completion_score(*done_by(f"moment - {literal(WEEK)}"), programme)
+    score_before = completion_score(*done_by("week_before"), programme)
     return (
-        attach_to_roster(roster.select("id", *SURVEY_FLAGS), *tallies)
-        .selectExpr(
-            "id",
-            *SURVEY_FLAGS,
-            *(f"array({', '.join(completion_times(track, programme))}) AS _times_{track.kind}" for track in TRACKS),
-            f"array({', '.join(per_cutoff)}) AS _cutoffs",
-        )
-        .selectExpr("*", "inline(_cutoffs) AS (moment, ultima_actividad)")
+        students.selectExpr("*", f"inline(array({', '.join(map(as_of, cutoffs))})) AS (moment, ultima_actividad)")
         .selectExpr("*", f"{done_sessions} AS done_sessions", f"{done_assignments} AS done_assignments")
         .selectExpr("*", f"{completion_score('done_sessions', 'done_assignments', programme)} AS score")
+        .selectExpr("*", f"moment - {literal(WEEK)} AS week_before")
         .selectExpr(
             "id",
             "CAST(moment AS DATE) AS cutoff",
             "done_sessions",
             "done_assignments",
             "score",
-            f"IF(moment > {literal(first_monday)}, score - {score_before}, NULL) AS score_change",
+            f"IF(moment > {literal(mondays[0])}, score - {score_before}, NULL) AS score_change",
             "ultima_actividad",
         )
     )
 
 
+def _latest_before(track: Track, day: date) -> Measure:
+    return Measure(f"_last_{track.kind}_{day:%Y%m%d}", "max", f"IF({timed_before(day)}, timestamp, NULL)")
+
+
 def store_snapshots(snapshots: DataFrame, folder: str) -> DataFrame:
     """Store one partition per cutoff, replacing only the cutoffs given. Returns all stored snapshots."""
     replacing(snapshots, folder).option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(folder)
@@ -91,7 +92,8 @@ def stage_limit(stage: int, total: int) -> int:
 
 def cut_to_stage(logs: Logs, stage: int, programme: Programme = STANDARD_PROGRAMME) -> Logs:
     """The rows whose item number is within a stage's share of the programme."""
-    return logs.map(lambda log, track: log.where(f"{track.item_column} <= {stage_limit(stage, programme.total(track))}"))
+    limits = {track: stage_limit(stage, total) for track, total in programme.totals.items()}
+    return logs.map(lambda log, track: log.where(f"{track.item_column} <= {limits[track]}"))
 
 
 def write_stages(

@@ -54,15 +54,13 @@ class StoredBase:
     def read(self) -> DataFrame:
         """The base, as `build_monitoring_base` would give it over all rows applied so far."""
         stored = self._rows(self._stored_tallies(), "full") if self._table.is_new else self._table.read()
-        return stored.where("_on_roster").drop("_on_roster", *self._measure_names())
-
-    def _measure_names(self) -> list[str]:
-        return [measure.name for measure in self._measures]
+        return stored.where("_on_roster").drop("_on_roster", "_tally")
 
     def _stored_tallies(self, students: DataFrame | None = None) -> DataFrame:
         matching = None if students is None else students.selectExpr("estudiante_id AS id")
-        return self._table.read(matching).selectExpr("id AS estudiante_id", *self._measure_names())
+        return self._table.read(matching).selectExpr("id AS estudiante_id", "_tally.*")
 
     def _rows(self, tallies: DataFrame, how: str) -> DataFrame:
-        tallied = tallies.withColumnRenamed("estudiante_id", "id").join(self._students, "id", how)
-        return finish_base(tallied, [*self._students.columns, *self._measure_names()], self._programme)
+        packed = tallies.selectExpr("estudiante_id AS id", "struct(* EXCEPT (estudiante_id)) AS _tally")
+        tallied = packed.join(self._students, "id", how).selectExpr("*", "_tally.*")
+        return finish_base(tallied, [*self._students.columns, "_tally"], self._programme)

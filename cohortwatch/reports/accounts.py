@@ -28,9 +28,13 @@ def linked_accounts(roster: DataFrame, assignments: DataFrame, programme: Progra
 
     placed = accounts.selectExpr("id", "delivered", "coalesce(email_owner, username_owner) AS node")
     linked = relabel(placed.where("node IS NOT NULL"), "node", components)
-    figures = exprs("min(id) AS group_id", "count(*) AS group_size", "bit_count(bit_or(delivered)) AS group_assignments")
+    figures = exprs(
+        "min(id) AS group_id", "count(*) AS group_size", "bit_count(bit_or(delivered)) AS group_assignments"
+    )
     groups = materialize(linked.groupBy("node").agg(*figures), "account-groups")
-    alone = placed.where("node IS NULL").selectExpr("id", "id AS group_id", "1L AS group_size", "bit_count(delivered) AS group_assignments")
+    alone = placed.where("node IS NULL").selectExpr(
+        "id", "id AS group_id", "1L AS group_size", "bit_count(delivered) AS group_assignments"
+    )
     return union_all([alone, lookup_join(linked, groups, ["node"]).select(*alone.columns)])
 
 
@@ -39,7 +43,8 @@ def _with_shared_handles(roster: DataFrame) -> DataFrame:
     accounts = roster.selectExpr("id", *(f"nullif(lower(trim({handle})), '') AS {handle}" for handle in HANDLES))
 
     def owners(handle: str) -> DataFrame:
-        users = accounts.where(f"{handle} IS NOT NULL").groupBy(handle).agg(*exprs(f"min(id) AS {handle}_owner", "count(*) AS n"))
+        figures = exprs(f"min(id) AS {handle}_owner", "count(*) AS n")
+        users = accounts.where(f"{handle} IS NOT NULL").groupBy(handle).agg(*figures)
         return materialize(users.where("n > 1").drop("n"), f"shared-{handle}")
 
     for handle, shared in zip(HANDLES, in_parallel(roster.sparkSession, owners, HANDLES)):

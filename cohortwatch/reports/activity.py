@@ -49,7 +49,13 @@ def rolling_active_students(logs: Logs) -> DataFrame:
     return (
         stretches.selectExpr("*", "explode(sequence(0, length - 1)) AS ahead")
         .groupBy(*exprs("date_add(day, ahead) AS activity_date"))
-        .agg(*exprs("sum(IF(ahead = 0, n, 0)) AS active_1d", "sum(n) AS active_7d", "sum(IF(ahead = 0 AND is_first, n, 0)) AS n_new"))
+        .agg(
+            *exprs(
+                "sum(IF(ahead = 0, n, 0)) AS active_1d",
+                "sum(n) AS active_7d",
+                "sum(IF(ahead = 0 AND is_first, n, 0)) AS n_new",
+            )
+        )
         .where("active_1d > 0")
         .selectExpr("*", "sum(n_new) OVER (ORDER BY activity_date) AS n_so_far")
     )
@@ -57,7 +63,11 @@ def rolling_active_students(logs: Logs) -> DataFrame:
 
 def activity_heatmap(logs: Logs) -> DataFrame:
     """Distinct events and accounts per weekday (1 is Monday) and hour, for live, recorded and submitted work."""
-    cell = exprs("coalesce(tipo_asistencia, kind) AS channel", "weekday(timestamp) + 1 AS day_of_week", "hour(timestamp) AS hour_of_day")
+    cell = exprs(
+        "coalesce(tipo_asistencia, kind) AS channel",
+        "weekday(timestamp) + 1 AS day_of_week",
+        "hour(timestamp) AS hour_of_day",
+    )
     return (
         logs.stacked()
         .where(f"timestamp IS NOT NULL AND ({IS_SUBMISSION} OR {IS_VALID})")

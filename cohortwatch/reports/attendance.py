@@ -32,12 +32,19 @@ def attendance_streaks(roster: DataFrame, sessions: DataFrame, programme: Progra
     )
 
 
-def attendance_transitions(roster: DataFrame, sessions: DataFrame, programme: Programme = STANDARD_PROGRAMME) -> DataFrame:
+def attendance_transitions(
+    roster: DataFrame, sessions: DataFrame, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
     """How many students go from each state at a session to each state at the next, and as a share of the first."""
     return (
         with_attendance(roster.select("id"), sessions, programme)
         .selectExpr("live", "recorded", f"explode({numbers_to(programme.sessions - 1)}) AS sesion_num")
-        .groupBy("sesion_num", *exprs(f"{session_state('sesion_num')} AS from_state", f"{session_state('sesion_num + 1')} AS to_state"))
+        .selectExpr(
+            "sesion_num",
+            f"{session_state('sesion_num')} AS from_state",
+            f"{session_state('sesion_num + 1')} AS to_state",
+        )
+        .groupBy("sesion_num", "from_state", "to_state")
         .agg(*exprs("count(*) AS n_students"))
         .selectExpr("*", "n_students / sum(n_students) OVER (PARTITION BY sesion_num, from_state) AS to_share")
     )

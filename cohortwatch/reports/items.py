@@ -25,7 +25,11 @@ def retention_funnel(roster: DataFrame, logs: Logs, programme: Programme = STAND
     `step_rate` is the share of those unbroken until the item before who are still unbroken.
     """
     offsets = dict(zip(TRACKS, (0, programme.sessions)))
-    items = [(track.kind, item, offsets[track], programme.total(track)) for track in TRACKS for item in programme.items(track)]
+    items = [
+        (track.kind, item, offsets[track], programme.total(track))
+        for track in TRACKS
+        for item in programme.items(track)
+    ]
     so_far = f"(own & {up_to('item_num')})"
     groups = {
         "n_done": has("own", "item_num"),

@@ -104,7 +104,9 @@ def unknown_students(roster: DataFrame, logs: Logs, surveys: DataFrame, forms: D
     `has_form` marks those that have sent a form, and so may only be waiting for enrolment.
     """
     sources = {"session_rows": logs.sessions, "assignment_rows": logs.assignments, "survey_rows": surveys}
-    rows = union_all(table.selectExpr("estudiante_id", "timestamp", f"'{name}' AS source") for name, table in sources.items())
+    rows = union_all(
+        table.selectExpr("estudiante_id", "timestamp", f"'{name}' AS source") for name, table in sources.items()
+    )
     return (
         rows.where("estudiante_id IS NOT NULL")
         .groupBy("estudiante_id")
@@ -150,7 +152,8 @@ def reconcile_stages(dense: Logs, labels: Sequence[str]) -> DataFrame:
     """
     positive = {label: f"bool_or(IF(escenario = {literal(label)}, {IS_POSITIVE}, NULL))" for label in labels}
     steps = [
-        f"struct({literal(old)} AS from_label, {literal(new)} AS to_label, {positive[old]} AS was, {positive[new]} AS became)"
+        f"struct({literal(old)} AS from_label, {literal(new)} AS to_label, "
+        f"{positive[old]} AS was, {positive[new]} AS became)"
         for old, new in pairwise(labels)
     ]
     outcome = "CASE WHEN became IS NULL THEN 'vanished' WHEN became THEN 'gained' ELSE 'lost' END"

@@ -7,14 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, TRACKS, Programme
+from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
 from cohortwatch.functions.itemsets import count_only_in
 from cohortwatch.functions.scoring import completion_score
-from cohortwatch.functions.sql import exprs, literal
-from cohortwatch.operators.columns import with_each_of
-from cohortwatch.operators.labels import paired_labels
+from cohortwatch.functions.sql import exprs, is_among
+from cohortwatch.operators.labels import attach_per_label, paired_labels
 from cohortwatch.operators.logs import Logs, timed_before
-from cohortwatch.operators.progress import done_items, item_sets, with_score, with_views
+from cohortwatch.operators.progress import done_items, item_sets, view_columns, with_score, with_views
 from cohortwatch.operators.skew import lookup_join
 from cohortwatch.operators.tallies import attach_to_roster
 from cohortwatch.runtime import materialize
@@ -46,8 +45,8 @@ def score_distribution(
 ) -> DataFrame:
     """How many students score in each band, and how many items they have done on average."""
     bands = _scored(roster, logs, programme).groupBy(*exprs(f"floor(score / {band_width}) * {band_width} AS band"))
-    figures = exprs("count(*) AS n_students", "avg(done_sessions) AS mean_sessions", "avg(done_assignments) AS mean_assignments")
-    return bands.agg(*figures).selectExpr(
+    means = ["avg(done_sessions) AS mean_sessions", "avg(done_assignments) AS mean_assignments"]
+    return bands.agg(*exprs("count(*) AS n_students", *means)).selectExpr(
         "band",
         "n_students",
         "sum(n_students) OVER (ORDER BY band DESC) AS n_at_or_above",
@@ -80,17 +79,16 @@ def scenario_comparison(
     Only labels that both logs have are compared, all against the same programme.
     """
     labels = paired_labels(logs)
-    others = [(label,) for label in labels if label != baseline and baseline in labels]
-    is_baseline = f"escenario = {literal(baseline)}"
+    others = [label for label in labels if label != baseline] if baseline in labels else []
 
-    def sets(view: str, condition: str, by: Sequence[str] = ()) -> Logs:
-        return logs.where(condition).map(
-            lambda log, track: item_sets(log, track, programme, by, **{f"{view}_{track.kind}": done_items(track, programme)})
-        )
+    def sets(view: str, wanted: Sequence[str], by: Sequence[str] = ()) -> list[DataFrame]:
+        return [
+            item_sets(log, track, programme, by, **{f"{view}_{track.kind}": done_items(track, programme)})
+            for log, track in logs.where(is_among("escenario", wanted)).by_track()
+        ]
 
-    students = with_each_of(attach_to_roster(roster.select("id", *SURVEY_FLAGS), *sets("base", is_baseline)), others, "escenario string")
-    for per_label in sets("scenario", f"NOT ({is_baseline})", ["escenario"]):
-        students = students.join(per_label.withColumnRenamed("estudiante_id", "id"), ["id", "escenario"], "left")
+    students = attach_to_roster(roster.select("id", *SURVEY_FLAGS), *sets("base", [baseline]))
+    students = attach_per_label(students, others, *sets("scenario", others, by=["escenario"]))
     compared = _compare_views(students, ["base", "scenario"], programme)
     return compared.select("escenario", "id", "base_score", "scenario_score", "items_gained", "items_lost")
 
@@ -100,11 +98,8 @@ def _scored(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
 
 
 def _compare_views(students: DataFrame, views: Sequence[str], programme: Programme) -> DataFrame:
-    """Add `<view>_score` for two views, and the items gained and lost from the first to the second.
-
-    Each view's done items are in the columns `<view>_<kind>`.
-    """
-    old, new = ([f"coalesce({view}_{track.kind}, 0L)" for track in TRACKS] for view in views)
+    """Add `<view>_score` for two views, and the items gained and lost from the first to the second."""
+    old, new = ([f"coalesce({done}, 0L)" for done in view_columns(view)] for view in views)
     scores = [completion_score(*(f"bit_count({done})" for done in sets), programme) for sets in (old, new)]
     return students.selectExpr(
         "*",

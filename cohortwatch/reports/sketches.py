@@ -35,19 +35,23 @@ def active_students_from_sketches(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("day", "sketch", periods)
         .groupBy("grain", "period")
-        .agg(*exprs("coalesce(period, min(day)) AS period_start", "hll_sketch_estimate(hll_union_agg(sketch)) AS n_students"))
-        .drop("period")
+        .agg(*exprs("min(day) AS first_day", "hll_sketch_estimate(hll_union_agg(sketch)) AS n_students"))
+        .selectExpr("grain", "coalesce(period, first_day) AS period_start", "n_students")
     )
 
 
 def receipt_delay_quantiles(logs: Logs) -> DataFrame:
     """Per log and day of the events, estimated quantiles of how many microseconds they took to arrive."""
     shares = listed(percent / 100 for percent in DELAY_PERCENTS)
-    estimates = [f"least(greatest(found[{place}], low), high) AS p{percent}_micros" for place, percent in enumerate(DELAY_PERCENTS)]
+    estimates = [
+        f"least(greatest(found[{place}], low), high) AS p{percent}_micros"
+        for place, percent in enumerate(DELAY_PERCENTS)
+    ]
+    delay = micros_between("timestamp", "recibido")
     return (
         logs.stacked()
         .where("timestamp IS NOT NULL")
-        .selectExpr("kind", "CAST(timestamp AS DATE) AS event_date", f"{micros_between('timestamp', 'recibido')} AS delay")
+        .selectExpr("kind", "CAST(timestamp AS DATE) AS event_date", f"{delay} AS delay")
         .groupBy("kind", "event_date")
         .agg(
             *exprs("count(*) AS n_rows", "min(delay) AS low", "max(delay) AS high"),

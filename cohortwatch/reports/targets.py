@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cohortwatch.course import ASSIGNMENTS, SESSIONS, STANDARD_PROGRAMME, TRACKS, Programme, Track
 from cohortwatch.functions.draws import DEFAULT_SEED, uniform
 from cohortwatch.functions.rates import decay_curve
-from cohortwatch.functions.sql import listed
+from cohortwatch.functions.sql import listed, looked_up
 from cohortwatch.operators.columns import with_each_of
 from cohortwatch.operators.logs import Logs, per_kind
 from cohortwatch.reports.participation import item_counts
@@ -51,8 +51,8 @@ def expected_participation(
     )
     return (
         with_each_of(counted, plans.items(), "escenario string, factor double")
-        .selectExpr("escenario", "kind", "item_num", "cnt", f"try_divide(cnt, {roster.count()}) AS observed", f"{TARGET} AS target")
-        .selectExpr("*", ATTAINMENT)
+        .selectExpr("*", f"try_divide(cnt, {roster.count()}) AS observed", f"{TARGET} AS target")
+        .selectExpr("escenario", "kind", "item_num", "cnt", "observed", "target", ATTAINMENT)
     )
 
 
@@ -64,10 +64,9 @@ def expected_participation_by_stage(
     Dense logs list absences too, so no roster is needed. A label without a factor has the factor 1.
     """
     rate = per_kind(lambda track: f"IF(item_num > 0, try_element_at(array({listed(rates[track])}), item_num), NULL)")
-    factor = f"try_element_at(CAST(map({listed(part for pair in factors.items() for part in pair)}) AS MAP<STRING, DOUBLE>), escenario)"
     return (
         item_counts(dense, by=["escenario"])
-        .selectExpr("*", f"{rate} AS rate", f"coalesce({factor}, 1D) AS factor")
+        .selectExpr("*", f"{rate} AS rate", f"{looked_up('escenario', factors, default='1D')} AS factor")
         .where("rate IS NOT NULL")
         .selectExpr("escenario", "kind", "item_num", "n_rows", "cnt", "cnt / n_rows AS observed", f"{TARGET} AS target")
         .selectExpr("*", ATTAINMENT)
@@ -81,7 +80,6 @@ def sample_by_item(
 
     Unlike with `sampleBy`, an event's fate depends only on its id and the seed.
     """
-    item = track.item_column
-    rates = f"array({', '.join(planned_rate(track, str(number), programme) for number in programme.items(track))})"
-    drawn = f"{uniform('evento_id', 'sample', seed)} < get({rates}, greatest({item}, 1) - 1)"
-    return log.selectExpr(*track.log_types).where(f"{item} BETWEEN 1 AND {programme.total(track)} AND {drawn}").distinct()
+    rates = " ".join(f"WHEN {item} THEN {planned_rate(track, str(item), programme)}" for item in programme.items(track))
+    drawn = f"{uniform('evento_id', 'sample', seed)} < CASE {track.item_column} {rates} END"
+    return log.selectExpr(*track.log_types).where(drawn).distinct()

@@ -31,7 +31,8 @@ def schedule_adherence(sessions: DataFrame, programme: Programme = STANDARD_PROG
         sessions.select("evento_id", "estudiante_id", "sesion_num", "timestamp")
         .distinct()
         .selectExpr("*", f"{scheduled_time(SESSIONS, 'sesion_num', programme)} AS scheduled_at")
-        .selectExpr("*", f"nvl2(scheduled_at, {opens}, NULL) AS window_start", f"nvl2(scheduled_at, {closes}, NULL) AS window_end")
+        .selectExpr("*", f"IF(scheduled_at IS NULL, NULL, {opens}) AS window_start")
+        .selectExpr("*", f"IF(scheduled_at IS NULL, NULL, {closes}) AS window_end")
         .selectExpr(
             "* EXCEPT (timestamp)",
             f"{micros_between('scheduled_at', 'timestamp')} AS offset_micros",

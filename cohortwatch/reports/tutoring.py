@@ -22,17 +22,15 @@ def pending_reminders(
     roster: DataFrame, logs: Logs, cutoff: date | str, programme: Programme = STANDARD_PROGRAMME
 ) -> DataFrame:
     """One row per student and item that was scheduled before the cutoff and not done by then."""
-    schedule = {
-        track.item_name(item): scheduled_time(track, str(item), programme) for track in TRACKS for item in programme.items(track)
-    }
-    items = [
-        f"struct({place} AS place, '{name}' AS item_name, {time} AS scheduled_at)"
-        for place, (name, time) in enumerate(schedule.items(), start=1)
-    ]
-    due = " | ".join(f"IF({timed_before(cutoff, time)}, {set_of([place])}, 0L)" for place, time in enumerate(schedule.values(), start=1))
+    schedule = [scheduled_time(track, str(item), programme) for track in TRACKS for item in programme.items(track)]
+    items, due = [], []
+    for place, (name, time) in enumerate(zip(programme.item_names(), schedule), start=1):
+        items.append(f"struct({place} AS place, '{name}' AS item_name, {time} AS scheduled_at)")
+        due.append(f"IF({timed_before(cutoff, time)}, {set_of([place])}, 0L)")
     return (
         with_progress(roster.select("id", "name", "email"), logs.before(cutoff), programme)
-        .selectExpr("id", "name", "email", f"({due}) & ~{all_done(programme)} AS pending", f"inline(array({', '.join(items)}))")
+        .selectExpr("id", "name", "email", f"({' | '.join(due)}) & ~{all_done(programme)} AS pending")
+        .selectExpr("*", f"inline(array({', '.join(items)}))")
         .where(has("pending", "place"))
         .selectExpr(
             "id",
@@ -49,7 +47,8 @@ def pending_reminders(
 def at_risk_students(roster: DataFrame, logs: Logs, cutoff: date | str, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
     """The students who had not started by the cutoff, or had been `quiet` for that long, with their last event."""
     now = literal(parse_cutoff(cutoff))
-    latest = tally(logs.before(cutoff).stacked(), [Measure("latest", "max", "struct(timestamp, kind, evento_id, item_num)")])
+    latest_row = Measure("latest", "max", "struct(timestamp, kind, evento_id, item_num)")
+    latest = tally(logs.before(cutoff).stacked(), [latest_row])
     return (
         attach_to_roster(roster.select("id", "name", "email"), latest)
         .where(f"latest IS NULL OR latest.timestamp < {now} - {literal(quiet)}")

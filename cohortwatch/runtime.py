@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
+MAX_MATRIX_ROWS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,3 +75,9 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     if len(found) > limit:
         raise ValueError(f"Expected at most {limit} {what}, but there are more")
     return found
+
+
+def count_matrix(counts: DataFrame) -> np.ndarray:
+    """Collect a table of integers whose size the programme bounds, as a matrix with sorted rows."""
+    found = collect_at_most(counts, MAX_MATRIX_ROWS, "rows of counts")
+    return np.array(sorted(found), dtype=np.int64).reshape(-1, len(counts.columns))

@@ -55,7 +55,8 @@ def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFra
     bits wide depending on the file.
     """
     text = read_csv(spark, path, multiline=multiline)
-    classes = text.selectExpr(*(f"collect_set({narrowest_type(quoted(name), INFERRED_TYPES)})" for name in text.columns))
+    narrowest = [narrowest_type(quoted(name), INFERRED_TYPES) for name in text.columns]
+    classes = text.selectExpr(*(f"collect_set({data_type})" for data_type in narrowest))
     return cast_columns(text, {name: _common_type(set(found)) for name, found in zip(text.columns, classes.first())})
 
 

@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         "size(names) AS _width",
         *(f"CAST(array_position(names, {literal(name)}) AS INT) - 1 AS _at_{name}" for name in types),
     )
-    complete = layouts.where(" AND ".join(f"_at_{name} >= 0" for name in types))
+    complete = materialize(layouts.where(" AND ".join(f"_at_{name} >= 0" for name in types)), "headers")
     misfits = " ".join(f"WHEN _text_{name} IS NOT NULL AND {name} IS NULL THEN 'bad_{name}'" for name in types)
     fault = f"""CASE WHEN texto IS NULL OR texto = '' THEN 'blank_line'
                      WHEN _width IS NULL THEN 'bad_header'

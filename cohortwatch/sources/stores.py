@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from cohortwatch.functions.sql import quoted
+from cohortwatch.functions.sql import is_among, quoted
+from cohortwatch.functions.times import time_slot
 from cohortwatch.operators.logs import union_all
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import collect_at_most, literal_table
 from cohortwatch.sources.folders import finished_outputs, literal_path, safe_name, section
 
 BatchName = str | int
 
 MAX_CHANGE_SETS = 16
+MAX_HOURS = 100 * 366 * 24
 
 
 class _Version(NamedTuple):
@@ -97,6 +100,33 @@ class AppendTable(_BatchFolders):
         return self._scan(self._versions if batch is None else self._versions_of(batch), self.schema)
 
 
+class EventTable(AppendTable):
+    """A table that takes each event once, however far apart its copies arrive.
+
+    Rows with one `kind` and `evento_id` must be copies, and so share their time of receipt. Each
+    event is stored with that hour, and a batch reads only the stored events of its own hours.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        super().__init__(spark, folder, f"{schema}, _hour bigint")
+
+    def append(self, batch: BatchName, rows: DataFrame, quarantine_if: str | None = None) -> None:
+        """Add the events among `rows` that the table lacks. The rows need a column `recibido`."""
+        if self.has_batch(batch):
+            return
+        hour = f"coalesce({time_slot('recibido', timedelta(hours=1))}, -1) AS _hour"
+        arrived = rows.selectExpr(*self._columns()[:-1], hour)
+        new = arrived.distinct()
+        if not self.is_new:
+            hours = [row[0] for row in collect_at_most(arrived.select("_hour").distinct(), MAX_HOURS, "hours")]
+            new = new.join(super().read().where(is_among("_hour", hours)), ["kind", "evento_id"], "left_anti")
+        super().append(batch, new, quarantine_if)
+
+    def read(self, batch: BatchName | None = None) -> DataFrame:
+        """The events of all committed batches, or those that one batch was the first to bring."""
+        return super().read(batch).drop("_hour")
+
+
 class KeyedTable(_BatchFolders):
     """A table with one row per non-null key, in which each batch inserts, updates and deletes rows.
 

@@ -12,10 +12,9 @@ from cohortwatch.operators.logs import IS_POSITIVE, IS_SESSION, IS_SUBMISSION, L
 from cohortwatch.operators.rules import roster_marks
 from cohortwatch.operators.skew import lookup_join
 from cohortwatch.operators.tallies import roster_ids
-from cohortwatch.sources.stores import AppendTable, KeyedTable
-from cohortwatch.streaming.job import BATCH_TIME, IS_NEW_GROUP, StreamJob, first_sightings
+from cohortwatch.sources.stores import EventTable, KeyedTable
+from cohortwatch.streaming.job import StreamJob
 
-EVENT_KEY = ("kind", "evento_id")
 ITEM_KEY = ("kind", "item_num")
 WINDOW_COUNTS = {
     "n_sessions": IS_SESSION,
@@ -28,16 +27,17 @@ WINDOW_COUNTS = {
 class EventFeed(StreamJob[Logs]):
     """Both streams as one stored feed that holds each event once, with the student's username."""
 
+    stateful = False
+
     def __init__(self, folder: str, roster: DataFrame):
         super().__init__(roster.sparkSession, folder)
         self._students = roster_marks(roster, "username")
         schema = """kind string, evento_id string, estudiante_id bigint, item_num int, event_time timestamp_ntz,
                     recibido timestamp_ntz, on_roster boolean, username string"""
-        self._table = AppendTable(self.spark, f"{folder}/feed", schema)
+        self._table = EventTable(self.spark, f"{folder}/feed", schema)
 
     def changes(self, source: Logs) -> DataFrame:
-        events = source.stacked().selectExpr(*EVENT_KEY, "estudiante_id", "item_num", "timestamp AS event_time", "recibido")
-        return first_sightings(events, EVENT_KEY)
+        return source.stacked().withColumnRenamed("timestamp", "event_time").drop("tipo_asistencia", "entregado")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._table.append(batch, lookup_join(rows, self._students, ["estudiante_id"]).fillna({"on_roster": False}))
@@ -61,12 +61,15 @@ class ParticipationBoard(StreamJob[Logs]):
 
     def changes(self, source: Logs) -> DataFrame:
         per_student = [*ITEM_KEY, "estudiante_id"]
+        # In a stream, `current_timestamp` is the micro-batch's own time, which a replay repeats. So a
+        # group is new in a micro-batch exactly when all its rows carry the same one.
+        is_new = "min(batch_time) = max(batch_time) AS is_new"
         return (
             source.stacked()
             .where(f"item_num IS NOT NULL AND {IS_POSITIVE}")
-            .selectExpr(*per_student, BATCH_TIME)
+            .selectExpr(*per_student, "current_timestamp() AS batch_time")
             .groupingSets([ITEM_KEY, per_student], *per_student)
-            .agg(*exprs("grouping(estudiante_id) = 1 AS is_total", "count(*) AS cnt", f"{IS_NEW_GROUP} AS is_new"))
+            .agg(*exprs("grouping(estudiante_id) = 1 AS is_total", "count(*) AS cnt", is_new))
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -89,20 +92,26 @@ class SlidingActivity(StreamJob[Logs]):
     Each new event is added to the stored windows that it lies in, however old they are.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"):
         super().__init__(spark, folder)
         self._window = F.window("timestamp", length, slide)
+        event = "kind string, evento_id string, tipo_asistencia string, timestamp timestamp_ntz"
+        self._seen = EventTable(spark, f"{folder}/events", event)
         schema = ", ".join(["window_start timestamp_ntz", *(f"{name} bigint" for name in WINDOW_COUNTS)])
         self._table = KeyedTable(spark, f"{folder}/windows", schema, key=["window_start"])
 
     def changes(self, source: Logs) -> DataFrame:
-        marks = [f"{condition} AS {name}" for name, condition in WINDOW_COUNTS.items()]
-        return first_sightings(source.stacked().where("timestamp IS NOT NULL").selectExpr(*EVENT_KEY, "timestamp", *marks), EVENT_KEY)
+        timed = source.stacked().where("timestamp IS NOT NULL")
+        return timed.select("kind", "evento_id", "tipo_asistencia", "timestamp", "recibido")
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        self._seen.append(batch, rows)
         added = (
-            rows.groupBy(self._window)
-            .agg(*exprs(*(f"count_if({name}) AS {name}" for name in WINDOW_COUNTS)))
+            self._seen.read(batch)
+            .groupBy(self._window)
+            .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in WINDOW_COUNTS.items())))
             .selectExpr("window.start AS window_start", *WINDOW_COUNTS, "true AS revised")
         )
         sums = exprs(*(f"sum({name}) AS {name}" for name in WINDOW_COUNTS), "bool_or(revised) AS revised")

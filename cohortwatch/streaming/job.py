@@ -1,21 +1,20 @@
 """What the streaming jobs share: how they start, resume, and store each micro-batch exactly once.
 
 Events can arrive weeks late and must still count, so no job uses a watermark. State therefore
-lasts for the whole course, and is kept on disk in RocksDB rather than on the heap.
+lasts for the whole course, on disk in RocksDB, and holds only aggregates per student and item.
+What grows with the events themselves, such as which of them have been seen, is in stored tables.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.functions.sql import exprs
-
 Source = TypeVar("Source")
 
 # Used unless the session has its own values.
@@ -27,21 +26,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# In a stream, `current_timestamp` is the micro-batch's own time, which a replay repeats. So a group
-# is new in a micro-batch exactly when all its rows carry the same one.
-BATCH_TIME = "current_timestamp() AS _batch_time"
-IS_NEW_GROUP = "min(_batch_time) = max(_batch_time)"
-
-
-def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row once, in the micro-batch where it first occurs. Rows with one key must be copies.
-
-    `dropDuplicates` would shuffle every copy to one task. An aggregation folds them before the shuffle.
-    """
-    values = [f"min({name}) AS {name}" for name in stream.columns if name not in key]
-    groups = stream.selectExpr("*", BATCH_TIME).groupBy(*key).agg(*exprs(*values, f"{IS_NEW_GROUP} AS _is_new"))
-    return groups.where("_is_new").drop("_is_new")
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -88,9 +72,13 @@ class StreamJob(ABC, Generic[Source]):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        # State partitions are fixed at the first start and never coalesced, so they default to one per core.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _session_defaults(self.spark, STATE_SETTINGS | partitions if self.stateful else {}):
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        # By default, each file of a micro-batch would be looked up by a task of its own.
+        defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        if self.stateful:
+            # State partitions are fixed at the first start and never coalesced.
+            defaults |= STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+        with _session_defaults(self.spark, defaults):
             return writer.start()
 
     def catch_up(self, source: Source) -> DataFrame:

@@ -33,7 +33,8 @@ class CsvLanding(StreamJob[str]):
         self._bytes_per_batch = bytes_per_batch
         self._ledger = AppendTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
         self._lines = {
-            track: AppendTable(spark, f"{folder}/{track.log_name}", schema_of(track.log_types | LINE_TYPES)) for track in TRACKS
+            track: AppendTable(spark, f"{folder}/{track.log_name}", schema_of(track.log_types | LINE_TYPES))
+            for track in TRACKS
         }
 
     def changes(self, source: str) -> DataFrame:
@@ -67,7 +68,8 @@ class CsvLanding(StreamJob[str]):
 
     def logs(self) -> Logs:
         """The typed logs of all accepted lines."""
-        return Logs(*(table.read().where("accepted").selectExpr(*track.log_types) for track, table in self._lines.items()))
+        lines = Logs(*(table.read() for table in self._lines.values()))
+        return lines.where("accepted").map(lambda log, track: log.selectExpr(*track.log_types))
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, with their place, text and fault."""

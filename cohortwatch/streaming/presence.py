@@ -14,8 +14,8 @@ from cohortwatch.functions.sql import literal
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_all
 from cohortwatch.operators.spans import merge_spans, slot_spans
 from cohortwatch.operators.tallies import roster_ids
-from cohortwatch.sources.stores import KeyedTable
-from cohortwatch.streaming.job import StreamJob, cached, first_sightings
+from cohortwatch.sources.stores import EventTable, KeyedTable
+from cohortwatch.streaming.job import StreamJob, cached
 
 VISIT_SILENCE = timedelta(minutes=30)
 ALERT_SILENCE = timedelta(hours=168)
@@ -27,18 +27,24 @@ SPAN_KEY = ("estudiante_id", "span_start")
 class StudyVisits(StreamJob[Logs]):
     """Each account's distinct events, grouped into visits that a longer silence separates."""
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, silence: timedelta = VISIT_SILENCE):
         super().__init__(spark, folder)
         self._silence = silence
-        self._visits = KeyedTable(spark, f"{folder}/visits", f"{SPAN_SCHEMA}, n_sessions bigint, n_submissions bigint", SPAN_KEY)
+        event = "kind string, evento_id string, estudiante_id bigint, timestamp timestamp_ntz"
+        self._seen = EventTable(spark, f"{folder}/events", event)
+        visit = f"{SPAN_SCHEMA}, n_sessions bigint, n_submissions bigint"
+        self._visits = KeyedTable(spark, f"{folder}/visits", visit, SPAN_KEY)
 
     def changes(self, source: Logs) -> DataFrame:
-        events = source.activity().select("kind", "evento_id", "estudiante_id", "timestamp")
-        return first_sightings(events, ["kind", "evento_id"]).drop("evento_id")
+        return source.activity().select("kind", "evento_id", "estudiante_id", "timestamp", "recibido")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = slot_spans(rows, self._silence, {"n_sessions": IS_SESSION, "n_submissions": IS_SUBMISSION})
-        _add_spans(self._visits, batch, arrived, _students_in(rows), self._silence)
+        self._seen.append(batch, rows)
+        events = self._seen.read(batch)
+        arrived = slot_spans(events, self._silence, {"n_sessions": IS_SESSION, "n_submissions": IS_SUBMISSION})
+        _add_spans(self._visits, batch, arrived, _students_in(events), self._silence)
 
     def read(self) -> DataFrame:
         return self._visits.read().withColumnsRenamed({"span_start": "visit_start", "span_end": "visit_end"})

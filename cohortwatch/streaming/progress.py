@@ -50,7 +50,11 @@ class ScoreMilestones(StreamJob[Logs]):
     """
 
     def __init__(
-        self, folder: str, roster: DataFrame, programme: Programme = STANDARD_PROGRAMME, milestones: Sequence[int] = MILESTONES
+        self,
+        folder: str,
+        roster: DataFrame,
+        programme: Programme = STANDARD_PROGRAMME,
+        milestones: Sequence[int] = MILESTONES,
     ):
         super().__init__(roster.sparkSession, folder)
         self._students = roster_ids(roster)
@@ -82,8 +86,13 @@ class ScoreMilestones(StreamJob[Logs]):
 
     def _running_points(self, tallies: DataFrame) -> DataFrame:
         """A row per student and done item with their `points` by then, and one with 0 that lists everyone."""
-        items = [f"struct('{track.kind}' AS kind, {time} AS done_at)" for track in TRACKS for time in completion_times(track, self._programme)]
-        so_far = [f"count_if({kind}) OVER (PARTITION BY estudiante_id ORDER BY done_at)" for kind in (IS_SESSION, IS_SUBMISSION)]
+        items = [
+            f"struct('{track.kind}' AS kind, {time} AS done_at)"
+            for track in TRACKS
+            for time in completion_times(track, self._programme)
+        ]
+        by_then = "OVER (PARTITION BY estudiante_id ORDER BY done_at)"
+        so_far = [f"count_if({kind}) {by_then}" for kind in (IS_SESSION, IS_SUBMISSION)]
         return (
             tallies.selectExpr("estudiante_id", f"inline(array(NULL, {', '.join(items)}))")
             .where("done_at IS NOT NULL OR kind IS NULL")
@@ -99,12 +108,17 @@ class AttendanceToSubmission(StreamJob[Logs]):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, programme: Programme = STANDARD_PROGRAMME, prompt: timedelta = PROMPT_WITHIN
+        self,
+        spark: SparkSession,
+        folder: str,
+        programme: Programme = STANDARD_PROGRAMME,
+        prompt: timedelta = PROMPT_WITHIN,
     ):
         super().__init__(spark, folder)
         self._programme = programme
         self._prompt = prompt
-        schema = "estudiante_id bigint, item_num int, attended_at timestamp_ntz, submitted_at timestamp_ntz, outcome string"
+        schema = """estudiante_id bigint, item_num int, attended_at timestamp_ntz, submitted_at timestamp_ntz,
+                    outcome string"""
         self._table = KeyedTable(spark, f"{folder}/matches", schema, key=["estudiante_id", "item_num"])
 
     def changes(self, source: Logs) -> DataFrame:

@@ -45,10 +45,20 @@ ANCHORS = [
 ]
 OFFSETS = [timedelta(0), timedelta(minutes=30), timedelta(hours=48), timedelta(hours=168)]
 NUDGES = [timedelta(microseconds=count) for count in (0, 0, -1, 1, 250_000)]
-UNREADABLE_TIMES = ["", "ayer", "2024-02-30T10:00:00", "2024-02-05 09:00:00", "2024-02-05T24:00:00", "2024-02-05T09:00:00Z"]
+UNREADABLE_TIMES = [
+    "",
+    "ayer",
+    "2024-02-30T10:00:00",
+    "2024-02-05 09:00:00",
+    "2024-02-05T24:00:00",
+    "2024-02-05T09:00:00Z",
+]
 BAD_FIELDS = ['"open', 'a"b', '"a"b', " 7", "+7", "7.0", "9" * 20, "2147483648", "sí", "TRUE", '""', "", "x,y"]
 
-SPARSE_LABELS = {"sesion": ["base", "optimista", "intensivo", "ordenado"], "trabajo": ["base", "optimista", "intensivo", "pesimista"]}
+SPARSE_LABELS = {
+    "sesion": ["base", "optimista", "intensivo", "ordenado"],
+    "trabajo": ["base", "optimista", "intensivo", "pesimista"],
+}
 DENSE_LABELS = ["momento_0_inicio", "momento_1_medio", "momento_2_final", "momento_2_pesimista", "", "it's/odd"]
 
 
@@ -128,8 +138,8 @@ class _Maker(Random):
         types |= {"baja": "boolean", "enviado": "timestamp_ntz"}
         names = [None, "", "  ", " Ána María ", "Éder", "de la O-Ñu", "🙂x", "\tTab"]
         rows = [
-            (number, self.student(), *self.choices(names, k=2), *self.answers(), self.choice([True, False, False, None]))
-            + (self.maybe(self.choice(ANCHORS[:3])),)
+            (number, self.student(), *self.choices(names, k=2), *self.answers())
+            + (self.choice([True, False, False, None]), self.maybe(self.choice(ANCHORS[:3])))
             for number in self.sample(range(1000), 70)
         ]
         return types, rows
@@ -137,7 +147,8 @@ class _Maker(Random):
     def uploads(self) -> list:
         families = {"estudiantes": (ROSTER_TYPES, lambda: self.enrolled(self.student()))}
         families |= {track.log_name: (track.log_types, lambda track=track: self.event(track, 10)) for track in TRACKS}
-        lines = [("notas.csv", 1, "a,b"), ("notas.csv", 2, "1,true"), ("sesionesX.csv", 1, "a"), ("sesionesX.csv", 2, "")]
+        lines = [("notas.csv", 1, "a,b"), ("notas.csv", 2, "1,true")]
+        lines += [("sesionesX.csv", 1, "a"), ("sesionesX.csv", 2, "")]
         for family, (types, make_row) in families.items():
             names = list(types)
             headers = [names, names[::-1], [*names, "literal"], [*names, names[1]], ["", *names], names[1:]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -119,7 +120,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 def test_a_base_from_folders_goes_by_file_order(spark, tmp_path):
     files = {
         "north/estudiantes_a.csv": [ROSTER_HEADER, "1,Ana,,,TRUE,,,1,0", "1,Ana bis,,,,,,1,1", ",Nadie,,,,,,0,0"],
-        "north/sesiones_a.csv": [SESSION_HEADER, "x,1,1,GRABACIÓN,2024-03-01T00:00:00", "y,1,1,EN VIVO,", "z,,2,EN VIVO,"],
+        "north/sesiones_a.csv": [
+            SESSION_HEADER,
+            "x,1,1,GRABACIÓN,2024-03-01T00:00:00",
+            "y,1,1,EN VIVO,2024-02-01T00:00:00",
+            "z,,2,EN VIVO,",
+        ],
         "south/sesiones_b.csv": ["timestamp,sesion_num,tipo_asistencia,estudiante_id,evento_id", ",1,EN VIVO,1,w"],
         "south/estudiantes_a.csv": [",".join(reversed(ROSTER_HEADER.split(","))), "0,0,,,,,,Luis,2"],
     }
@@ -130,7 +136,8 @@ def test_a_base_from_folders_goes_by_file_order(spark, tmp_path):
     lines = read_lines(spark, [str(tmp_path / "north"), str(tmp_path / "south")])
     build_base_from_uploads(lines, str(tmp_path / "out"))
     exported = {row["name"]: row for part in Path(tmp_path / "out" / "bm").glob("*.csv") for row in read_dicts(part)}
-    assert {name: (row["sesion_1"], row["sesiones_asistidas"], row["complecion-min"]) for name, row in exported.items()} == {
+    figures = itemgetter("sesion_1", "sesiones_asistidas", "complecion-min")
+    assert {name: figures(row) for name, row in exported.items()} == {
         "Ana": (RECORDED, "3", "25.0"),
         "Ana bis": (RECORDED, "3", "30.0"),
         "Nadie": ("SIN ASISTENCIA", "", "0.0"),

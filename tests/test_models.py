@@ -122,7 +122,8 @@ def test_recommendations_are_pending_and_as_good_as_the_most_completed_items(spa
     pending = ~done_matrix(data_dir, EARLY_EVENTS)
     hits = done_matrix(data_dir) & pending
     picks = rows(modelling.pending_item_recommendation(spark, data_dir, str(tmp_path)))
-    expected_places = [(student, pick) for student, n in pending.sum(axis=1).items() for pick in range(1, min(n, 3) + 1)]
+    allowed = pending.sum(axis=1).clip(upper=3)
+    expected_places = [(student, pick) for student, count in allowed.items() for pick in range(1, count + 1)]
     assert [row[:2] for row in picks] == expected_places
     assert len({(student, item) for student, _, item in picks}) == len(picks)
     assert all(pending.at[student, item] for student, _, item in picks)

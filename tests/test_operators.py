@@ -71,10 +71,12 @@ def test_the_as_of_join_matches_brute_force(spark, heavy):
         return [(number, draw.choice([1, 1, 1, 2, 3, None]), draw.choice(times)) for number in range(size)]
 
     probes, facts = table(300), table(80)
-    expected = [
-        (number, max(((t, n) for n, k, t in facts if key and time and t and k == key and t <= time), default=(0, None))[1])
-        for number, key, time in probes
-    ]
+
+    def latest_fact(key, time) -> int | None:
+        earlier = [(t, n) for n, k, t in facts if None not in (key, time, t) and k == key and t <= time]
+        return max(earlier)[1] if earlier else None
+
+    expected = [(number, latest_fact(key, time)) for number, key, time in probes]
     tables = [literal_table(spark, part, "number int, key int, time timestamp_ntz") for part in (probes, facts)]
     matched = latest_at_or_before(*tables, key="key", time="time", payload=["number"], heavy=heavy)
     assert rows(matched.selectExpr("number", "match.number AS fact")) == expected
