@@ -1,8 +1,8 @@
 """Ready-made jobs over a course folder of Parquet tables, with the course's standard settings.
 
-Every job takes `(spark, data_dir)` and returns a DataFrame. One that also stores something takes an
-`out_dir`, which defaults to a new folder under `spark.checkpoint.dir`; given the same `out_dir`
-again, it replaces its output or resumes from it.
+Every job takes `(spark, data_dir)` and returns a DataFrame. One that also stores something does so in
+a subfolder of its `out_dir`, which defaults to a new folder under `spark.checkpoint.dir`. Given the
+same `out_dir` again, it replaces its output or resumes from it.
 
 Beside each module, `<module>_sql` states the same results in DuckDB SQL, which the tests compare with.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwatch.course import TRACKS
 from cohortwatch.operators.columns import cast_columns, flatten_lists
 from cohortwatch.operators.logs import Logs
+from cohortwatch.runtime import fresh_folder
 from cohortwatch.sources.tables import CourseTables
 
 # The dates on which the course reviews its students' progress.
@@ -23,6 +24,11 @@ def roster_and_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Logs
     return tables.roster(), tables.logs()
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job keeps one output: under its name in `out_dir`, or else in a new shared folder."""
+    return f"{out_dir or fresh_folder(spark, 'output')}/{name}"
+
+
 def whole_points(table: DataFrame, *columns: str, data_type: str = "bigint") -> DataFrame:
     """Scores as integers, which they are in the standard programme: items are worth 4 and 5 points."""
     return cast_columns(table, dict.fromkeys(columns, data_type))

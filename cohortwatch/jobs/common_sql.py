@@ -119,11 +119,6 @@ def highest_items(events: str = EVENTS) -> tuple[str, ...]:
     return tuple(f"(SELECT greatest(max(item_num), 0) FROM {events} WHERE kind = '{kind}')" for kind in KINDS)
 
 
-def distinct_item_counts(events: str) -> tuple[str, ...]:
-    """The numbers of distinct sessions and assignments."""
-    return tuple(f"(SELECT count(DISTINCT item_num) FROM {events} WHERE kind = '{kind}')" for kind in KINDS)
-
-
 def paired_labels(events: str) -> str:
     """The labels that both logs have."""
     return f"(SELECT escenario FROM {events} GROUP BY escenario HAVING count(DISTINCT kind) = 2)"

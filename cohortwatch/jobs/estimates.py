@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwatch.jobs.common import output_folder
 from cohortwatch.reports import sketches
-from cohortwatch.runtime import fresh_folder
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.tables import CourseTables
 
@@ -13,7 +13,7 @@ from cohortwatch.sources.tables import CourseTables
 def approx_active_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch per day, and estimate from those the active accounts per day, per week and overall."""
     daily = sketches.daily_student_sketches(CourseTables(spark, data_dir).logs())
-    return sketches.active_students_from_sketches(write_table(daily, out_dir or fresh_folder(spark, "daily-sketches")))
+    return sketches.active_students_from_sketches(write_table(daily, output_folder(spark, out_dir, "daily-sketches")))
 
 
 def approx_receipt_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

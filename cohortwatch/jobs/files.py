@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import TRACKS
 from cohortwatch.functions.sql import literal, schema_of
+from cohortwatch.jobs.common import output_folder
 from cohortwatch.operators.logs import union_all
 from cohortwatch.plans.exports import export_labelled_logs
 from cohortwatch.plans.intake import LOG_FAMILIES, ROSTER_FAMILY, infer_column_types, ingest
 from cohortwatch.plans.migration import migrate_dense_logs
-from cohortwatch.runtime import fresh_folder, literal_table
+from cohortwatch.runtime import literal_table
 from cohortwatch.sources.csv_files import read_export, write_csv
 from cohortwatch.sources.scenarios import resolve_scenarios
 from cohortwatch.sources.tables import CourseTables
@@ -22,14 +23,14 @@ EXPORTED_ROW = """folder string, evento_id string, estudiante_id bigint, item_nu
 def roster_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the uploaded roster files into a typed table and a quarantine, and return each line's outcome."""
     lines = CourseTables(spark, data_dir).uploaded_lines()
-    roster = ingest(lines, out_dir or fresh_folder(spark, "roster-intake"), [ROSTER_FAMILY])[ROSTER_FAMILY]
+    roster = ingest(lines, output_folder(spark, out_dir, "roster-intake"), [ROSTER_FAMILY])[ROSTER_FAMILY]
     return roster.lines.selectExpr("archivo", "linea", "accepted", *roster.types)
 
 
 def event_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the uploaded event files into typed logs and a quarantine, and return each line's outcome."""
     lines = CourseTables(spark, data_dir).uploaded_lines()
-    loaded = ingest(lines, out_dir or fresh_folder(spark, "event-intake"), LOG_FAMILIES)
+    loaded = ingest(lines, output_folder(spark, out_dir, "event-intake"), LOG_FAMILIES)
     outcomes = union_all(
         loaded[track.log_name].lines.selectExpr("*", f"'{track.kind}' AS kind", f"{track.item_column} AS item_num")
         for track in TRACKS
@@ -45,19 +46,19 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the roster as CSV, and return what the files hold."""
-    roster, folder = CourseTables(spark, data_dir).roster(), out_dir or fresh_folder(spark, "roster-csv")
+    roster, folder = CourseTables(spark, data_dir).roster(), output_folder(spark, out_dir, "roster-csv")
     write_csv(roster, folder)
     return read_export(spark, folder, roster.schema)
 
 
 def scenario_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each scenario's logs as CSV folders, and return what they hold, with values and times as text."""
-    out_dir = out_dir or fresh_folder(spark, "scenario-logs")
+    folder = output_folder(spark, out_dir, "scenario-logs")
     exported = [literal_table(spark, [], EXPORTED_ROW)]
-    for name, track in export_labelled_logs(CourseTables(spark, data_dir).scenario_logs(), out_dir).items():
+    for name, track in export_labelled_logs(CourseTables(spark, data_dir).scenario_logs(), folder).items():
         schema = schema_of(track.log_types | {track.value_column: "string", "timestamp": "string"})
         exported.append(
-            read_export(spark, f"{out_dir}/{name}", schema).selectExpr(
+            read_export(spark, f"{folder}/{name}", schema).selectExpr(
                 f"{literal(name)} AS folder",
                 "nullif(evento_id, '') AS evento_id",
                 "estudiante_id",
@@ -77,7 +78,7 @@ def scenario_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_log_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the dense legacy logs in the sparse layout, and return the migrated events."""
     dense = CourseTables(spark, data_dir).stage_logs()
-    migration = migrate_dense_logs(dense, out_dir or fresh_folder(spark, "migration"))
+    migration = migrate_dense_logs(dense, output_folder(spark, out_dir, "migration"))
     return migration.logs.stacked().selectExpr(
         "escenario", "kind", "evento_id", "estudiante_id", "item_num", "tipo_asistencia", "timestamp AS event_time"
     )

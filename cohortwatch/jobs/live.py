@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.jobs.common import base_overview, whole_points
-from cohortwatch.runtime import fresh_folder
+from cohortwatch.jobs.common import base_overview, output_folder, whole_points
 from cohortwatch.sources.tables import CourseTables
 from cohortwatch.streaming.feeds import EventFeed, ParticipationBoard, SlidingActivity
 from cohortwatch.streaming.presence import InactivityAlerts, StudyVisits
@@ -15,48 +14,51 @@ from cohortwatch.streaming.progress import AttendanceToSubmission, LiveBase, Sco
 def stream_monitoring_base(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main figures of the monitoring base, kept live."""
     tables = CourseTables(spark, data_dir)
-    job = LiveBase(out_dir or fresh_folder(spark, "live-base"), tables.roster())
+    job = LiveBase(output_folder(spark, out_dir, "live-base"), tables.roster())
     return base_overview(job.catch_up(tables.log_streams()))
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One feed that holds each event once, enriched from the roster."""
     tables = CourseTables(spark, data_dir)
-    return EventFeed(out_dir or fresh_folder(spark, "feed"), tables.roster()).catch_up(tables.log_streams())
+    job = EventFeed(output_folder(spark, out_dir, "feed"), tables.roster())
+    return job.catch_up(tables.log_streams())
 
 
 def stream_item_participation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The participation board: rows, percentage and distinct students per item."""
     tables = CourseTables(spark, data_dir)
-    return ParticipationBoard(out_dir or fresh_folder(spark, "board"), tables.roster()).catch_up(tables.log_streams())
+    job = ParticipationBoard(output_folder(spark, out_dir, "board"), tables.roster())
+    return job.catch_up(tables.log_streams())
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attendance and submissions in 24-hour windows that start every six hours."""
-    job = SlidingActivity(spark, out_dir or fresh_folder(spark, "windows"))
+    job = SlidingActivity(spark, output_folder(spark, out_dir, "windows"))
     return job.catch_up(CourseTables(spark, data_dir).log_streams())
 
 
 def stream_study_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each account's study visits, separated by more than half an hour of silence."""
-    job = StudyVisits(spark, out_dir or fresh_folder(spark, "visits"))
+    job = StudyVisits(spark, output_folder(spark, out_dir, "visits"))
     return job.catch_up(CourseTables(spark, data_dir).log_streams())
 
 
 def stream_attendance_to_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Who followed each session with its assignment, and how soon."""
-    job = AttendanceToSubmission(spark, out_dir or fresh_folder(spark, "matches"))
+    job = AttendanceToSubmission(spark, output_folder(spark, out_dir, "matches"))
     return job.catch_up(CourseTables(spark, data_dir).log_streams())
 
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Open and closed alerts for students who fell silent for over a week."""
     tables = CourseTables(spark, data_dir)
-    return InactivityAlerts(out_dir or fresh_folder(spark, "alerts"), tables.roster()).catch_up(tables.log_streams())
+    job = InactivityAlerts(output_folder(spark, out_dir, "alerts"), tables.roster())
+    return job.catch_up(tables.log_streams())
 
 
 def stream_score_milestones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """When each student's earned points first reached 25, 50 and 75."""
     tables = CourseTables(spark, data_dir)
-    job = ScoreMilestones(out_dir or fresh_folder(spark, "milestones"), tables.roster())
+    job = ScoreMilestones(output_folder(spark, out_dir, "milestones"), tables.roster())
     return whole_points(job.catch_up(tables.log_streams()), "points", data_type="int")

@@ -6,7 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.jobs.common import MID_COURSE, SESSIONS_HELD_BY_MID_COURSE, roster_and_logs, whole_points
+from cohortwatch.jobs.common import (
+    MID_COURSE,
+    SESSIONS_HELD_BY_MID_COURSE,
+    output_folder,
+    roster_and_logs,
+    whole_points,
+)
 from cohortwatch.models import (
     anomalies,
     calibration,
@@ -17,7 +23,6 @@ from cohortwatch.models import (
     transitions,
     weighting,
 )
-from cohortwatch.runtime import fresh_folder
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.tables import CourseTables
 
@@ -48,23 +53,23 @@ def dropout_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE
 ) -> DataFrame:
     """Save a dropout model with its held-out quality, and return each active student's risk."""
-    out_dir = out_dir or fresh_folder(spark, "dropout")
-    return outcomes.dropout_prediction(*roster_and_logs(spark, data_dir), cutoff, out_dir).predictions
+    folder = output_folder(spark, out_dir, "dropout")
+    return outcomes.dropout_prediction(*roster_and_logs(spark, data_dir), cutoff, folder).predictions
 
 
 def final_score_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE
 ) -> DataFrame:
     """Save a model of final points with its held-out error, and return each student's forecast."""
-    out_dir = out_dir or fresh_folder(spark, "final-score")
-    forecast = outcomes.final_score_forecast(*roster_and_logs(spark, data_dir), cutoff, out_dir)
+    folder = output_folder(spark, out_dir, "final-score")
+    forecast = outcomes.final_score_forecast(*roster_and_logs(spark, data_dir), cutoff, folder)
     return whole_points(forecast.predictions, "points_now", "points_final", data_type="int")
 
 
 def engagement_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the centres and sizes of four kinds of engagement, and return each student's kind."""
     found = segments.engagement_segments(*roster_and_logs(spark, data_dir))
-    write_table(found.centres, out_dir or fresh_folder(spark, "segments"))
+    write_table(found.centres, output_folder(spark, out_dir, "segments"))
     return found.students
 
 
@@ -72,8 +77,8 @@ def pending_item_recommendation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE
 ) -> DataFrame:
     """Save item rankings with their held-out hit share, and return each student's three likeliest pending items."""
-    out_dir = out_dir or fresh_folder(spark, "recommendations")
-    return recommendation.pending_item_recommendation(*roster_and_logs(spark, data_dir), cutoff, out_dir).predictions
+    folder = output_folder(spark, out_dir, "recommendations")
+    return recommendation.pending_item_recommendation(*roster_and_logs(spark, data_dir), cutoff, folder).predictions
 
 
 def answer_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import LEGACY_PROGRAMME, STANDARD_PROGRAMME
 from cohortwatch.functions.sql import literal, schema_of
-from cohortwatch.jobs.common import EARLY_REVIEW, roster_and_logs
+from cohortwatch.jobs.common import EARLY_REVIEW, output_folder, roster_and_logs
 from cohortwatch.operators.columns import cast_columns, flatten_lists
 from cohortwatch.operators.logs import union_all
 from cohortwatch.plans.detail import build_detail_bases
@@ -22,7 +22,7 @@ from cohortwatch.plans.exports import (
 from cohortwatch.plans.intake import build_base_from_uploads
 from cohortwatch.plans.monitoring import build_monitoring_base, compact_base
 from cohortwatch.reports.quality import preview
-from cohortwatch.runtime import fresh_folder, literal_table
+from cohortwatch.runtime import literal_table
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.scenarios import resolve_scenarios
 from cohortwatch.sources.tables import CourseTables
@@ -50,7 +50,7 @@ def monitoring_base(
 ) -> DataFrame:
     """Store the wide monitoring base, sized by the logs, and return it with its cells packed as text."""
     base = build_monitoring_base(*roster_and_logs(spark, data_dir), cutoff)
-    return compact_base(write_table(base, out_dir or fresh_folder(spark, "base")))
+    return compact_base(write_table(base, output_folder(spark, out_dir, "base")))
 
 
 def monitoring_base_cutoff(
@@ -80,8 +80,8 @@ def monitoring_base_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitoring_by_scenario(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each scenario's wide base, and return their rates, scores and pending items together."""
     tables = CourseTables(spark, data_dir)
-    out_dir = out_dir or fresh_folder(spark, "scenario-bases")
-    bases = store_scenario_bases(tables.roster(), resolve_scenarios(tables), out_dir)
+    folder = output_folder(spark, out_dir, "scenario-bases")
+    bases = store_scenario_bases(tables.roster(), resolve_scenarios(tables), folder)
     figures = [base.selectExpr(f"{literal(label)} AS escenario", *SCENARIO_FIGURES) for label, base in bases.items()]
     no_scenario = literal_table(spark, [], schema_of({"escenario": "string"} | SCENARIO_FIGURES))
     return flatten_lists(union_all([no_scenario, *figures]))
@@ -91,20 +91,20 @@ def monitoring_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str | None = EARLY_REVIEW
 ) -> DataFrame:
     """Export each scenario's base as CSV as of the cutoff, and report what was written."""
-    return export_monitoring_bases(CourseTables(spark, data_dir), out_dir or fresh_folder(spark, "export"), cutoff)
+    return export_monitoring_bases(CourseTables(spark, data_dir), output_folder(spark, out_dir, "export"), cutoff)
 
 
 def monitoring_detail_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each legacy stage's detailed base as CSV, and report what was written."""
-    return export_detail_bases(CourseTables(spark, data_dir), out_dir or fresh_folder(spark, "detail-export"))
+    return export_detail_bases(CourseTables(spark, data_dir), output_folder(spark, out_dir, "detail-export"))
 
 
 def monitoring_base_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from the teaching sites' uploaded files to an exported base, and return its main figures."""
     lines = CourseTables(spark, data_dir).uploaded_lines()
-    out_dir = out_dir or fresh_folder(spark, "uploads")
+    folder = output_folder(spark, out_dir, "uploads")
     sessions, assignments = STANDARD_PROGRAMME.totals.values()
-    base = build_base_from_uploads(lines, out_dir, sessions=sessions, assignments=assignments)
+    base = build_base_from_uploads(lines, folder, sessions=sessions, assignments=assignments)
     return compact_base(base).selectExpr(
         "id",
         "name",
@@ -119,6 +119,6 @@ def monitoring_base_from_csv(spark: SparkSession, data_dir: str, out_dir: str |
 
 def exported_base_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the base as CSV, open it as a recipient would, and show its first five students."""
-    folder = out_dir or fresh_folder(spark, "base-csv")
+    folder = output_folder(spark, out_dir, "base-csv")
     export_base(monitoring_base_fixed_totals(spark, data_dir), folder)
     return preview(cast_columns(open_exported_base(spark, folder).selectExpr(*PREVIEW_FIGURES), PREVIEW_FIGURES))

@@ -16,23 +16,22 @@ from cohortwatch.course import (
     Track,
 )
 from cohortwatch.functions.scoring import cell_is_done, done_cells, share_done
-from cohortwatch.functions.sql import exprs, literal
+from cohortwatch.functions.sql import exprs, looked_up
 from cohortwatch.functions.times import format_iso_time, parse_iso_time
-from cohortwatch.jobs.common import EARLY_REVIEW, roster_and_logs
+from cohortwatch.jobs.common import EARLY_REVIEW, output_folder, roster_and_logs
 from cohortwatch.operators import grids, sizes
 from cohortwatch.operators.columns import arrange_columns, flatten_lists
+from cohortwatch.operators.labels import distinct_totals
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_all
 from cohortwatch.operators.pivots import pivot_cells, pivot_details
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summarise_log, summarise_students
 from cohortwatch.operators.tallies import attach_to_roster
 from cohortwatch.plans.monitoring import base_roster, build_monitoring_base
 from cohortwatch.reports import participation, quality
-from cohortwatch.runtime import fresh_folder
 from cohortwatch.sources.csv_files import read_export, write_csv
-from cohortwatch.sources.scenarios import legacy_label
 from cohortwatch.sources.tables import CourseTables
 
-FINAL_STAGE = legacy_label("base")
+PER_STAGE = ("escenario",)
 YEAR_START = date(2024, 1, 1)
 
 
@@ -57,17 +56,17 @@ def _sparse_summary(spark: SparkSession, data_dir: str, track: Track) -> DataFra
     return summarise_log(log, track, sizes.highest_item(log, track).first().total)
 
 
-def _dense_summary(log: DataFrame, track: Track) -> DataFrame:
-    (total,) = log.selectExpr(f"count(DISTINCT {track.item_column})").first()
-    return summarise_log(log, track, total, dense=True)
+def _dense_summary(logs: Logs, track: Track) -> DataFrame:
+    total = looked_up("escenario", distinct_totals(logs)[track], default="0")
+    return summarise_log(logs.of(track), track, total, dense=True, by=PER_STAGE)
 
 
-def _pending_rows(base: DataFrame, track: Track) -> DataFrame:
-    return base.selectExpr("id", f"posexplode({track.pending_column}) AS (place, item_name)")
+def _detail_cells(logs: Logs, track: Track) -> DataFrame:
+    return pivot_details(logs.of(track), track, LEGACY_PROGRAMME.items(track), by=PER_STAGE)
 
 
-def _final_stage(spark: SparkSession, data_dir: str) -> Logs:
-    return _dense_logs(spark, data_dir).where(f"escenario = {literal(FINAL_STAGE)}")
+def _pending_rows(base: DataFrame, track: Track) -> DataFrame:
+    return base.selectExpr("id", f"posexplode({track.pending_column}) AS (place, item_name)")
 
 
 # Preparing the inputs
@@ -75,7 +74,7 @@ def _final_stage(spark: SparkSession, data_dir: str) -> Logs:
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the attendance log as CSV, and return what the files hold."""
-    log, folder = CourseTables(spark, data_dir).sessions(), out_dir or fresh_folder(spark, "log-csv")
+    log, folder = CourseTables(spark, data_dir).sessions(), output_folder(spark, out_dir, "log-csv")
     write_csv(log, folder)
     return read_export(spark, folder, log.schema)
 
@@ -126,13 +125,14 @@ def totals_by_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that occur in the legacy logs, in order."""
-    return sizes.distinct_items(_dense_logs(spark, data_dir)).orderBy("kind", "item_num")
+    """The items that occur in each legacy stage, in order."""
+    return sizes.distinct_items(_dense_logs(spark, data_dir), PER_STAGE).orderBy(*PER_STAGE, "kind", "item_num")
 
 
 def totals_by_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each legacy log's number of distinct items, by which a detailed base is sized."""
-    return sizes.distinct_items(_dense_logs(spark, data_dir)).groupBy("kind").agg(*exprs("count(*) AS total"))
+    """Each legacy stage's numbers of distinct items, by which its detailed base is sized."""
+    items = sizes.distinct_items(_dense_logs(spark, data_dir), PER_STAGE)
+    return items.groupBy(*PER_STAGE, "kind").agg(*exprs("count(*) AS total"))
 
 
 # Cells
@@ -179,13 +179,13 @@ def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_sessions_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A status and a time per session of the last legacy stage."""
-    return pivot_details(_final_stage(spark, data_dir).sessions, SESSIONS, LEGACY_PROGRAMME.items(SESSIONS))
+    """A status and a time per session of each legacy stage."""
+    return _detail_cells(_dense_logs(spark, data_dir), SESSIONS)
 
 
 def pivot_assignments_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A flag and a time per assignment of the last legacy stage."""
-    return pivot_details(_final_stage(spark, data_dir).assignments, ASSIGNMENTS, LEGACY_PROGRAMME.items(ASSIGNMENTS))
+    """A flag and a time per assignment of each legacy stage."""
+    return _detail_cells(_dense_logs(spark, data_dir), ASSIGNMENTS)
 
 
 # Summaries
@@ -202,13 +202,13 @@ def assignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_summary_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session summary of the last legacy stage, where absences don't count."""
-    return _dense_summary(_final_stage(spark, data_dir).sessions, SESSIONS)
+    """The session summary of each legacy stage, where absences don't count."""
+    return _dense_summary(_dense_logs(spark, data_dir), SESSIONS)
 
 
 def assignment_summary_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assignment summary of the last legacy stage, where undelivered rows don't count."""
-    return _dense_summary(_final_stage(spark, data_dir).assignments, ASSIGNMENTS)
+    """The assignment summary of each legacy stage, where undelivered rows don't count."""
+    return _dense_summary(_dense_logs(spark, data_dir), ASSIGNMENTS)
 
 
 def merge_summaries(spark: SparkSession, data_dir: str, cutoff: date | str = EARLY_REVIEW) -> DataFrame:

@@ -5,7 +5,6 @@ from cohortwatch.jobs.common_sql import (
     EVENTS,
     STAGE_EVENTS,
     cells,
-    distinct_item_counts,
     events_before,
     highest_items,
     iso_text,
@@ -18,23 +17,29 @@ from cohortwatch.jobs.participation_sql import PARTICIPATION_REPORT, STUDENT_SUM
 
 _LOG_COLUMNS = "* EXCLUDE (positive, valid)"
 _EARLY = events_before(EARLY_REVIEW)
-_FINAL_STAGE = f"(SELECT * FROM {STAGE_EVENTS} WHERE escenario = 'momento_2_final')"
 _FIGURES = {
     "sesion": "sesiones_asistidas, sesiones_en_vivo, sesiones_grabacion, pct_asistencia",
     "trabajo": "trabajos_entregados, pct_entrega",
 }
 
 
-def _summary(kind: str, dense: bool) -> str:
-    events = f"(SELECT * FROM {_FINAL_STAGE if dense else EVENTS} WHERE kind = '{kind}')"
-    totals = distinct_item_counts(events) if dense else highest_items(events)
-    per_student = summaries(events, *totals, counted="positive" if dense else "true")
+def _summary(kind: str) -> str:
+    events = f"(SELECT * FROM {EVENTS} WHERE kind = '{kind}')"
+    per_student = summaries(events, *highest_items(events))
     return f"SELECT estudiante_id, {_FIGURES[kind]}, primera_actividad, ultima_actividad FROM {per_student}"
 
 
+def _dense_summary(kind: str) -> str:
+    events = f"(SELECT * FROM {STAGE_EVENTS} WHERE kind = '{kind}' AND escenario = stage)"
+    return f"""SELECT stage AS escenario, estudiante_id, {_FIGURES[kind]}, primera_actividad, ultima_actividad
+               FROM (SELECT escenario AS stage, count(DISTINCT item_num) AS total
+                     FROM {STAGE_EVENTS} WHERE kind = '{kind}' GROUP BY escenario),
+               LATERAL {summaries(events, "total", "total", counted="positive")}"""
+
+
 def _details(kind: str, total: int) -> str:
-    return f"""SELECT estudiante_id, {detail_cells(kind, total)} FROM {_FINAL_STAGE}
-               WHERE kind = '{kind}' AND estudiante_id IS NOT NULL GROUP BY estudiante_id"""
+    return f"""SELECT escenario, estudiante_id, {detail_cells(kind, total)} FROM {STAGE_EVENTS}
+               WHERE kind = '{kind}' AND estudiante_id IS NOT NULL GROUP BY escenario, estudiante_id"""
 
 
 def _pending(kind: str) -> str:
@@ -53,8 +58,8 @@ CUTOFF_FILTER = f"SELECT {_LOG_COLUMNS} FROM {_EARLY}"
 POSITIVE_EVENTS = f"SELECT {_LOG_COLUMNS} FROM {EVENTS} WHERE positive"
 
 TOTALS_BY_MAX = "SELECT 'sesion' AS kind, {} AS total UNION ALL SELECT 'trabajo', {}".format(*highest_items())
-DISTINCT_ITEMS = f"SELECT DISTINCT kind, item_num FROM {STAGE_EVENTS} WHERE item_num IS NOT NULL"
-TOTALS_BY_DISTINCT = f"SELECT kind, count(*) AS total FROM ({DISTINCT_ITEMS}) GROUP BY kind"
+DISTINCT_ITEMS = f"SELECT DISTINCT escenario, kind, item_num FROM {STAGE_EVENTS} WHERE item_num IS NOT NULL"
+TOTALS_BY_DISTINCT = f"SELECT escenario, kind, count(*) AS total FROM ({DISTINCT_ITEMS}) GROUP BY ALL"
 
 ROSTER_ITEM_GRID = "SELECT id AS estudiante_id, n::INT AS sesion_num FROM estudiantes, range(1, 11) r(n)"
 DENSIFY_SESSIONS = f"""
@@ -72,10 +77,10 @@ DEFAULT_COLUMNS = wide_base(events_before("TIMESTAMP '2024-01-01'"))
 PIVOT_SESSIONS_DETAIL = _details("sesion", 8)
 PIVOT_ASSIGNMENTS_DETAIL = _details("trabajo", 4)
 
-SESSION_SUMMARY = _summary("sesion", dense=False)
-ASSIGNMENT_SUMMARY = _summary("trabajo", dense=False)
-SESSION_SUMMARY_DENSE = _summary("sesion", dense=True)
-ASSIGNMENT_SUMMARY_DENSE = _summary("trabajo", dense=True)
+SESSION_SUMMARY = _summary("sesion")
+ASSIGNMENT_SUMMARY = _summary("trabajo")
+SESSION_SUMMARY_DENSE = _dense_summary("sesion")
+ASSIGNMENT_SUMMARY_DENSE = _dense_summary("trabajo")
 MERGE_SUMMARIES = f"SELECT * FROM {summaries(_EARLY, *highest_items(_EARLY))}"
 PERCENT_OF_TOTAL = f"SELECT estudiante_id, pct_asistencia, pct_entrega FROM ({STUDENT_SUMMARY})"
 ACTIVITY_SPAN = f"SELECT estudiante_id, primera_actividad, ultima_actividad FROM ({STUDENT_SUMMARY})"

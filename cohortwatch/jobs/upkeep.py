@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS
 from cohortwatch.functions.sql import looked_up
-from cohortwatch.jobs.common import base_overview, roster_and_logs, whole_points
+from cohortwatch.jobs.common import base_overview, output_folder, roster_and_logs, whole_points
 from cohortwatch.operators.columns import arrange_columns
 from cohortwatch.plans import snapshots
 from cohortwatch.plans.arrivals import monthly_batches
 from cohortwatch.plans.event_store import EventStore
 from cohortwatch.plans.roster import StoredRoster, derive_handles
 from cohortwatch.plans.stored_base import StoredBase
-from cohortwatch.runtime import fresh_folder
 from cohortwatch.sources.tables import CourseTables
 
 
 def event_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each month's arrivals into the clean event table or its quarantine, and return both."""
     roster, logs = roster_and_logs(spark, data_dir)
-    store = EventStore(spark, out_dir or fresh_folder(spark, "events"))
+    store = EventStore(spark, output_folder(spark, out_dir, "events"))
     for month, batch in monthly_batches(logs).items():
         store.merge(month, batch, roster)
     return store.read()
@@ -29,7 +28,7 @@ def event_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def monitoring_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold each month's arrivals into the stored monitoring base, and return its main figures."""
     roster, logs = roster_and_logs(spark, data_dir)
-    base = StoredBase(out_dir or fresh_folder(spark, "stored-base"), roster)
+    base = StoredBase(output_folder(spark, out_dir, "stored-base"), roster)
     for month, batch in monthly_batches(logs).items():
         base.apply_batch(month, batch)
     return base_overview(base.read())
@@ -43,7 +42,7 @@ def account_handles(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the sign-up, correction and withdrawal forms to a stored roster, and return it."""
     tables = CourseTables(spark, data_dir)
-    roster = StoredRoster(spark, out_dir or fresh_folder(spark, "roster")).start_from(tables.roster())
+    roster = StoredRoster(spark, output_folder(spark, out_dir, "roster")).start_from(tables.roster())
     roster.apply_forms(tables.forms())
     return roster.read()
 
@@ -51,7 +50,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def survey_flags_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set a stored roster's survey flags from the submissions, and return each student's flags and what changed."""
     tables = CourseTables(spark, data_dir)
-    roster = StoredRoster(spark, out_dir or fresh_folder(spark, "roster")).start_from(tables.roster())
+    roster = StoredRoster(spark, output_folder(spark, out_dir, "roster")).start_from(tables.roster())
     merged = roster.merge_surveys(tables.survey_submissions())
     return merged.selectExpr("id", *SURVEY_FLAGS, "inicial_at", "final_at", "changed")
 
@@ -59,13 +58,13 @@ def survey_flags_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
 def weekly_monitoring_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every student's progress on each Monday of the course, and return the stored snapshots."""
     weekly = snapshots.weekly_snapshots(*roster_and_logs(spark, data_dir))
-    stored = snapshots.store_snapshots(weekly, out_dir or fresh_folder(spark, "snapshots"))
+    stored = snapshots.store_snapshots(weekly, output_folder(spark, out_dir, "snapshots"))
     return whole_points(stored, "score", "score_change")
 
 
 def progress_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the logs cut to 20%, 50% and 100% of the programme, and return each account's activity per stage."""
-    stages = snapshots.write_stages(CourseTables(spark, data_dir).logs(), out_dir or fresh_folder(spark, "stages"))
+    stages = snapshots.write_stages(CourseTables(spark, data_dir).logs(), output_folder(spark, out_dir, "stages"))
     limits = {stage: snapshots.stage_limit(stage, STANDARD_PROGRAMME.sessions) for stage in stages}
     activity = snapshots.stage_activity(stages).selectExpr("*", f"{looked_up('momento', limits)} AS item_limit")
     return arrange_columns(activity, ["momento", "estudiante_id", "item_limit"])

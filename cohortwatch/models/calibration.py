@@ -5,71 +5,61 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
+from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme, Track
 from cohortwatch.functions.itemsets import has
 from cohortwatch.functions.sql import exprs
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.progress import DONE_SETS, all_done, with_progress
 from cohortwatch.runtime import count_matrix, literal_table
 
-DECAY_RANGE = (0.1, 20.0)
-# Neighbouring decays then differ by 0.05%, and no decay's curve is 0.0001 away from the nearest tried.
-DECAY_STEPS = 10_000
+# The decays that are tried. Neighbours differ by 0.05%, so any curve is within 0.0001 of a tried one.
+DECAYS = np.geomspace(0.1, 20.0, 10_001)
+CURVE_SCHEMA = """kind string, pregunta_3 int, n_students bigint, start_rate double, end_rate double,
+                  decay double, rmse double"""
 
 NEWTON_STEPS = 200
 NEWTON_TOLERANCE = 1e-12
 
 
 def participation_decay_fit(roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> DataFrame:
-    """Per track and sign-up answer 1..5, the decaying curve that fits the items' done rates best.
+    """Per track and sign-up answer 1..5, the decaying curve that fits the items' done rates best."""
 
-    For a given decay the curve is linear in its start and end rates, whose best values have a closed
-    form. So only the decay is searched, over a fine grid, which cannot get stuck in a local optimum.
-    """
-    group = ["kind", "pregunta_3", "n_students"]
-    low, high = DECAY_RANGE
-    # A rate y is fitted by start * s + end * e, where s is what is left of the start and e = 1 - s.
-    products = [f"sum({pair[0]} * {pair[1]}) AS {pair}" for pair in ("ss", "se", "ee", "sy", "ey", "yy")]
-    squared_error = "yy - 2 * (a * sy + b * ey) + a * a * ss + 2 * a * b * se + b * b * ee"
-    return (
-        _done_rates(roster.where("pregunta_3 BETWEEN 1 AND 5"), logs, programme)
-        .selectExpr("*", f"explode(sequence(0, {DECAY_STEPS})) AS step")
-        .selectExpr("*", f"least({low}D * pow({high / low}D, step / {DECAY_STEPS}), {high}D) AS decay")
-        .selectExpr(*group, "decay", "y", "exp(-decay * elapsed) AS s", "-expm1(-decay * elapsed) AS e")
-        .groupBy(*group, "decay")
-        .agg(*exprs("count(*) AS n_items", *products))
-        .selectExpr("*", f"inline({_candidate_rates()})")
-        .selectExpr("*", f"sqrt(greatest({squared_error}, 0) / n_items) AS rmse")
-        .groupBy(*group)
-        .agg(*exprs("min(struct(rmse, decay, a, b)) AS best"))
-        .selectExpr(*group, "best.a AS start_rate", "best.b AS end_rate", "best.decay", "best.rmse")
-    )
-
-
-def _done_rates(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
-    """Per answer and item, the share `y` of students who did it, and the share of its track `elapsed` by then."""
-    rates = [
-        f"struct('{track.kind}' AS kind, {item - 1} / {max(programme.total(track) - 1, 1)} AS elapsed, "
-        f"avg(INT({has(DONE_SETS[track], item)})) AS y)"
+    def done_rates(track: Track) -> str:
+        shares = [f"avg(INT({has(DONE_SETS[track], item)}))" for item in programme.items(track)]
+        return f"array({', '.join(shares)}) AS {track.kind}"
+
+    answered = roster.where("pregunta_3 BETWEEN 1 AND 5").select("id", "pregunta_3")
+    figures = exprs("count(*) AS n_students", *map(done_rates, TRACKS))
+    curves = [
+        (track.kind, answer.pregunta_3, answer.n_students, *fit_decay_curve(np.array(answer[track.kind])))
+        for answer in with_progress(answered, logs, programme).groupBy("pregunta_3").agg(*figures).collect()
         for track in TRACKS
-        for item in programme.items(track)
     ]
-    return (
-        with_progress(roster.select("id", "pregunta_3"), logs, programme)
-        .groupBy("pregunta_3")
-        .agg(*exprs("count(*) AS n_students", f"array({', '.join(rates)}) AS rates"))
-        .selectExpr("pregunta_3", "n_students", "inline(rates)")
-    )
-
-
-def _candidate_rates() -> str:
-    """The pairs (a, b) that can be best within the unit square: the free optimum, and the best on each side."""
-    determinant = "(ss * ee - se * se)"
-    pairs = [(f"try_divide(sy * ee - ey * se, {determinant})", f"try_divide(ey * ss - sy * se, {determinant})")]
-    for edge in ("0D", "1D"):
-        pairs += [(edge, f"try_divide(ey - {edge} * se, ee)"), (f"try_divide(sy - {edge} * se, ss)", edge)]
-    clamped = [f"struct(least(greatest({a}, 0D), 1D) AS a, least(greatest({b}, 0D), 1D) AS b)" for a, b in pairs]
-    return f"array({', '.join(clamped)})"
+    return literal_table(roster.sparkSession, sorted(curves), CURVE_SCHEMA)
+
+
+def fit_decay_curve(rates: np.ndarray) -> tuple[float, float, float, float]:
+    """The start rate, end rate, decay and error of the best curve whose two rates lie in [0, 1].
+
+    For a given decay the curve is linear in the two rates, so the best pair is either the free
+    least-squares solution or the best point on a side of the unit square. Trying those for every
+    decay of a fine grid cannot get stuck in a local optimum.
+    """
+    left = np.exp(-DECAYS[:, None] * np.linspace(0, 1, len(rates)))
+    gone = 1 - left
+
+    def best_factor(shape: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        return (shape * wanted).sum(axis=1) / np.maximum((shape**2).sum(axis=1), np.finfo(float).tiny)
+
+    candidates = [(np.linalg.pinv(np.stack([left, gone], axis=-1)) @ rates).T]
+    for side in (0.0, 1.0):
+        fixed = np.full(len(DECAYS), side)
+        candidates += [(fixed, best_factor(gone, rates - side * left)), (best_factor(left, rates - side * gone), fixed)]
+    starts, ends = np.clip(candidates, 0, 1).transpose(1, 0, 2)
+
+    errors = np.sqrt(((starts[..., None] * left + ends[..., None] * gone - rates) ** 2).mean(axis=-1))
+    best = np.unravel_index(errors.argmin(), errors.shape)
+    return float(starts[best]), float(ends[best]), float(DECAYS[best[1]]), float(errors[best])
 
 
 def item_difficulty(roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.sql import exprs, literal
 from cohortwatch.runtime import in_parallel, literal_table, materialize
-from cohortwatch.sources.folders import MODEL_CONTENTS, replaceable, write_table
+from cohortwatch.sources.folders import MODEL_CONTENTS, replacing, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +54,8 @@ def cross_fit(examples: DataFrame, features: Sequence[str], outcome: str, family
         estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-4)
         model = estimator.fit(training if left_out is None else training.where(f"fold <> {left_out}"))
         if left_out is None:
-            model.write().overwrite().save(replaceable(spark, model_dir, MODEL_CONTENTS))
+            with replacing(spark, model_dir, MODEL_CONTENTS) as path:
+                model.save(path)
         terms = [f"{literal(weight)} * {name}" for weight, name in zip(model.coefficients.toArray().tolist(), features)]
         return " + ".join([literal(model.intercept), *terms])
 

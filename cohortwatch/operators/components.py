@@ -33,9 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels, small = merges.pop() if merges else (edges.toDF("node", "component"), True)
     for picks, picks_are_small in reversed(merges):
-        labels = materialize(relabel(picks, "component", labels, small), "component-labels")
-        small = picks_are_small
-    return labels
+        labels, small = relabel(picks, "component", labels, small), picks_are_small
+    return materialize(labels, "components") if merges else labels
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame, small: bool | None = None) -> DataFrame:

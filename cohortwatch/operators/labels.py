@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from cohortwatch.course import TRACKS, Track
 from cohortwatch.functions.sql import exprs, is_among, literal
 from cohortwatch.operators.columns import with_each_of
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs
@@ -22,6 +23,13 @@ def paired_labels(logs: Logs) -> list[str]:
     return sorted(row.escenario for row in collect_at_most(labels, MAX_LABELS, "labels"))
 
 
+def distinct_totals(logs: Logs) -> dict[Track, dict[str, int]]:
+    """For each log, the number of distinct items under each of its labels."""
+    counts = logs.stacked().groupBy("kind", "escenario").agg(*exprs("count(DISTINCT item_num)"))
+    found = collect_at_most(counts, MAX_LABELS, "labelled logs")
+    return {track: {label: count for kind, label, count in found if kind == track.kind} for track in TRACKS}
+
+
 def split_by_label(logs: Logs, labels: Iterable[str]) -> dict[str, Logs]:
     """The pair of logs of each wanted label that has rows in both."""
     wanted = logs.where(is_among("escenario", list(labels)))

@@ -52,6 +52,10 @@ class Logs(NamedTuple):
     sessions: DataFrame
     assignments: DataFrame
 
+    def of(self, track: Track) -> DataFrame:
+        """The log of one track."""
+        return self.sessions if track == SESSIONS else self.assignments
+
     def by_track(self) -> list[tuple[DataFrame, Track]]:
         """Each log with the description of its items."""
         return list(zip(self, TRACKS))

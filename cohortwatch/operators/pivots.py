@@ -50,7 +50,7 @@ def pivot_cells(roster: DataFrame, log: DataFrame, track: Track, programme: Prog
     return tallied.selectExpr("id", *(f"{cell} AS {name}" for name, cell in cell_columns(track, programme).items()))
 
 
-def pivot_details(log: DataFrame, track: Track, items: Sequence[int]) -> DataFrame:
-    """One row per account of a dense log, with the value and time of its first row for each item."""
+def pivot_details(log: DataFrame, track: Track, items: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """The value and time of the first row for each item, per account of a dense log and per `by` columns."""
     columns = [f"{value} AS {quoted(name)}" for name, value in detail_columns(track, items).items()]
-    return tally(log, first_entries(track, items)).selectExpr("estudiante_id", *columns)
+    return tally(log, first_entries(track, items), by).selectExpr(*by, "estudiante_id", *columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import TRACKS, Programme, Track
@@ -17,9 +19,9 @@ def highest_item(log: DataFrame, track: Track) -> DataFrame:
     return log.selectExpr(f"'{track.kind}' AS kind", f"greatest(max({track.item_column}), 0) AS total")
 
 
-def distinct_items(logs: Logs) -> DataFrame:
-    """The `kind` and `item_num` of every item that occurs."""
-    return logs.stacked().where("item_num IS NOT NULL").select("kind", "item_num").distinct()
+def distinct_items(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
+    """The `kind` and `item_num` of every item that occurs, per `by` columns if given."""
+    return logs.stacked().where("item_num IS NOT NULL").select(*by, "kind", "item_num").distinct()
 
 
 def infer_programme(logs: Logs, sessions: int | None = None, assignments: int | None = None) -> Programme:

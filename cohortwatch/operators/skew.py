@@ -86,13 +86,26 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", small: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    small: bool | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed `rows` to a lookup: by broadcast if it measures small, otherwise salted.
 
-    Measuring reads the lookup once more, so it should be a stored table or a projection of one.
-    A caller that has the answer of `fits_broadcast` already can pass it as `small`.
+    Args:
+        rows: The large side, which may be skewed on the first column of `on`.
+        lookup: The other side. It is read once more to measure it, so it should be cheap to read.
+        on: The columns to join on.
+        how: As for `salted_join`.
+        small: The answer of `fits_broadcast(lookup)`, if the caller has it already.
+        origin: A table that `rows` derive from, if it is cheaper to search for heavy keys.
     """
-    if fits_broadcast(lookup) if small is None else small:
+    if small is None:
+        small = fits_broadcast(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, heavy_keys(rows, on[0]))
+    return salted_join(rows, lookup, on, how, heavy_keys(rows if origin is None else origin, on[0]))

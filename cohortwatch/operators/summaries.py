@@ -6,7 +6,7 @@ above 100. A student without rows in a log has null, not 0, for that log's count
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -54,9 +54,11 @@ def summary_columns(totals: Mapping[Track, str | int]) -> dict[str, str]:
     }
 
 
-def summarise_log(log: DataFrame, track: Track, total: int, dense: bool = False) -> DataFrame:
-    """One log's summary per account that occurs in it."""
-    return _finish(tally(log, summary_measures(track, dense)), summary_columns({track: total}))
+def summarise_log(
+    log: DataFrame, track: Track, total: str | int, dense: bool = False, by: Sequence[str] = ()
+) -> DataFrame:
+    """One log's summary per account that occurs in it, and per `by` columns, on which `total` may depend."""
+    return _finish(tally(log, summary_measures(track, dense), by), summary_columns({track: total}), by)
 
 
 def summarise_students(logs: Logs, programme: Programme | None = None) -> DataFrame:
@@ -66,5 +68,5 @@ def summarise_students(logs: Logs, programme: Programme | None = None) -> DataFr
     return _finish(sessions.join(assignments, "estudiante_id", "full"), columns)
 
 
-def _finish(tallied: DataFrame, columns: dict[str, str]) -> DataFrame:
-    return tallied.selectExpr("estudiante_id", *(f"{value} AS {name}" for name, value in columns.items()))
+def _finish(tallied: DataFrame, columns: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+    return tallied.selectExpr(*by, "estudiante_id", *(f"{value} AS {name}" for name, value in columns.items()))

@@ -12,7 +12,10 @@ MAX_MONTHS = 1200
 
 
 def monthly_batches(logs: Logs) -> dict[str, Logs]:
-    """One pair of logs per calendar month of `recibido`, named `YYYY-MM`, oldest first."""
+    """One pair of logs per calendar month of `recibido`, named `YYYY-MM`, oldest first.
+
+    Stored tables know a batch by its name, so apply a month only once all its rows are there.
+    """
     months = logs.stacked().selectExpr("trunc(CAST(recibido AS DATE), 'MONTH') AS month").distinct()
     batches = {}
     for (month,) in sorted(collect_at_most(months, MAX_MONTHS, "months of arrival")):

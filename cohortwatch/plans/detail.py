@@ -20,15 +20,14 @@ from cohortwatch.course import (
     Programme,
     Track,
 )
-from cohortwatch.functions.sql import exprs, looked_up, quoted
+from cohortwatch.functions.sql import looked_up, quoted
 from cohortwatch.operators.columns import arrange_columns, require_columns
-from cohortwatch.operators.labels import MAX_LABELS, attach_per_label
+from cohortwatch.operators.labels import attach_per_label, distinct_totals
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import detail_columns
 from cohortwatch.operators.sizes import occurring_items
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summary_columns, summary_measures
 from cohortwatch.operators.tallies import Measure, attach_to_roster, first_entries, tally
-from cohortwatch.runtime import collect_at_most
 
 SUMMARY_COLUMNS = (*COUNTS_AND_RATES, "primera_actividad", "ultima_actividad")
 
@@ -51,7 +50,7 @@ def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> D
     students = _detail_roster(roster)
     logs = logs.typed()
     items = {track: programme.items(track) for track in TRACKS}
-    counts = _distinct_item_counts(logs)
+    counts = distinct_totals(logs)
     labels = sorted(counts[SESSIONS].keys() & counts[ASSIGNMENTS].keys())
     totals = {track: looked_up("escenario", counts[track], default="0") for track in TRACKS}
     tallies = logs.map(lambda log, track: tally(log, _measures(track, items[track]), by=["escenario"]))
@@ -67,13 +66,6 @@ def _measures(track: Track, items: Sequence[int]) -> list[Measure]:
     return [*first_entries(track, items), *summary_measures(track, dense=True)]
 
 
-def _distinct_item_counts(logs: Logs) -> dict[Track, dict[str, int]]:
-    """For each log, the number of distinct items under each of its labels."""
-    counts = logs.stacked().groupBy("kind", "escenario").agg(*exprs("count(DISTINCT item_num)"))
-    found = collect_at_most(counts, MAX_LABELS, "labelled logs")
-    return {track: {label: count for kind, label, count in found if kind == track.kind} for track in TRACKS}
-
-
 def _finish(
     tallied: DataFrame, keep: Sequence[str], items: Mapping[Track, Sequence[int]], totals: Mapping[Track, str | int]
 ) -> DataFrame:

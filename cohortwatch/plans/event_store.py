@@ -31,7 +31,8 @@ class EventStore:
             return
         faults = STUDENT_FAULTS | content_faults(self._programme)
         verdict = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
-        marked = lookup_join(logs.typed().stacked(), roster_marks(roster), ["estudiante_id"])
+        arrived = logs.typed().stacked()
+        marked = lookup_join(self._table.unseen(arrived), roster_marks(roster), ["estudiante_id"], origin=arrived)
         judged = marked.selectExpr("*", "timestamp AS event_time", f"CASE {verdict} ELSE 'ok' END AS verdict")
         self._table.append(batch, judged, quarantine_if="verdict <> 'ok'")
 

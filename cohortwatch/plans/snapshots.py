@@ -16,7 +16,7 @@ from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, timed_be
 from cohortwatch.operators.progress import completion_measures, completion_times
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
 from cohortwatch.runtime import in_parallel
-from cohortwatch.sources.folders import literal_path, replacing, write_table
+from cohortwatch.sources.folders import write_partitions, write_table
 
 WEEK = timedelta(days=7)
 
@@ -79,8 +79,7 @@ def _latest_before(track: Track, day: date) -> Measure:
 
 def store_snapshots(snapshots: DataFrame, folder: str) -> DataFrame:
     """Store one partition per cutoff, replacing only the cutoffs given. Returns all stored snapshots."""
-    replacing(snapshots, folder).option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(folder)
-    return snapshots.sparkSession.read.schema(snapshots.schema).parquet(literal_path(folder)).select(*snapshots.columns)
+    return write_partitions(snapshots, folder, "cutoff").selectExpr(*snapshots.columns)
 
 
 def stage_limit(stage: int, total: int) -> int:

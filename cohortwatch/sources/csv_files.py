@@ -27,8 +27,9 @@ def write_csv(table: DataFrame, folder: str) -> None:
     """Write a table as CSV in place of an earlier output. Lists are joined by comma and space."""
     times = [name for name, data_type in table.dtypes if data_type == "timestamp_ntz"]
     as_text = with_exprs(flatten_lists(table), {name: format_iso_time(quoted(name)) for name in times})
-    writer = replacing(as_text, folder).options(**DIALECT)
-    writer.csv(folder, nullValue="", emptyValue='""', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer = as_text.write.options(**DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    with replacing(table.sparkSession, folder) as path:
+        writer.csv(path, nullValue="", emptyValue='""')
 
 
 def read_csv(

@@ -1,21 +1,30 @@
-"""Looking at folders on any file system that Spark can read, and replacing job output safely."""
+"""Output folders on any file system that Spark can reach, and how a rerun replaces them.
+
+Spark's overwrite mode deletes the old output before the new one exists. Here the new output is
+written beside the old and takes its place only when it is complete, so a stopped run costs nothing.
+The old output is kept, in a sibling folder that Spark's readers skip.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import quote
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # All that Spark puts in the folder of a table or a model, whether the write finished or was stopped.
-TABLE_CONTENTS = "{_SUCCESS,_temporary,.spark-staging-*,.*.crc,part-*,*=*}"
+TABLE_CONTENTS = "{_*,.*.crc,part-*,*=*}"
 MODEL_CONTENTS = "{metadata,data}"
 
+STAGING = "_staging"
+EARLIER = "_earlier"
+
 
 def safe_name(label: str) -> str:
-    """A label as part of a folder name. It is percent-encoded, so it cannot lead to another folder."""
-    return quote(label, safe="")
+    """A label as part of a folder name. Characters that could lead elsewhere are percent-encoded."""
+    return re.sub(r"[\x00-\x1f%/:\\]", lambda found: f"%{ord(found[0]):02X}", label)
 
 
 def literal_path(path: str) -> str:
@@ -28,16 +37,6 @@ def section(quarantine_if: str) -> str:
     return f"IF({quarantine_if}, 'quarantine', 'clean') AS section"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    return file_system.globStatus(location) or ()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = _locate(spark, path)
@@ -49,25 +48,74 @@ def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in _glob(spark, folder, "*/_SUCCESS")]
 
 
-def replaceable(spark: SparkSession, folder: str, contents: str = TABLE_CONTENTS) -> str:
-    """Return `folder` if it is unused or holds only the `contents` of an earlier output, finished or not.
+@contextmanager
+def replacing(spark: SparkSession, folder: str, contents: str = TABLE_CONTENTS) -> Iterator[str]:
+    """Yield an unused path to write to. When the block ends, what was written is in `folder`.
 
-    A file, or a folder that holds something else, is refused: a mistyped path should not cost
-    anyone their data.
+    A file, or a folder that holds more than the `contents` of an earlier output, is refused: its
+    path is probably mistyped.
     """
     file_system, location = _locate(spark, folder)
-    if file_system.exists(location) and len(file_system.listStatus(location)) > len(_glob(spark, folder, contents)):
+    if not file_system.exists(location):
+        yield folder
+        return
+    if len(file_system.listStatus(location)) > len(_glob(spark, folder, contents)):
         raise FileExistsError(f"{folder} holds something other than an earlier output")
-    return folder
-
-
-def replacing(table: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces the earlier output in `folder`, if that is `replaceable`."""
-    replaceable(table.sparkSession, folder)
-    return table.write.mode("overwrite")
+    staged = _beside(spark, folder, STAGING)
+    yield staged
+    _put_in_place(spark, staged, folder)
 
 
 def write_table(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    replacing(table, folder).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(folder)
+    with replacing(table.sparkSession, folder) as path:
+        table.write.partitionBy(*partition_by).parquet(path)
+    return _stored(table, folder)
+
+
+def write_partitions(table: DataFrame, folder: str, column: str) -> DataFrame:
+    """Replace those partitions of a Parquet table that `table` has rows for, and return the whole table."""
+    spark = table.sparkSession
+    if not exists(spark, folder):
+        return write_table(table, folder, [column])
+    staged = _beside(spark, f"{folder}/{column}", STAGING)
+    table.write.partitionBy(column).parquet(staged)
+    for partition in _glob(spark, staged, f"{column}=*"):
+        name = partition.getPath().getName()
+        _put_in_place(spark, f"{staged}/{name}", f"{folder}/{name}")
+    return _stored(table, folder)
+
+
+def _stored(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(literal_path(folder))
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
+def _beside(spark: SparkSession, folder: str, shelf: str) -> str:
+    """An unused path named after a folder, in the subfolder `shelf` of its parent."""
+    file_system, location = _locate(spark, folder)
+    parent = file_system.makeQualified(location).getParent().toString()
+    return f"{parent}/{shelf}/{location.getName()}-{uuid.uuid4().hex[:12]}"
+
+
+def _put_in_place(spark: SparkSession, staged: str, folder: str) -> None:
+    if exists(spark, folder):
+        _rename(spark, folder, _beside(spark, folder, EARLIER))
+    _rename(spark, staged, folder)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if not (file_system.mkdirs(destination.getParent()) and file_system.rename(origin, destination)):
+        raise OSError(f"Could not rename {source} to {target}")

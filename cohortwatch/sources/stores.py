@@ -25,6 +25,7 @@ BatchName = str | int
 
 MAX_CHANGE_SETS = 16
 MAX_HOURS = 100 * 366 * 24
+HOUR_OF_RECEIPT = f"coalesce({time_slot('recibido', timedelta(hours=1))}, -1) AS _hour"
 
 
 class _Version(NamedTuple):
@@ -110,17 +111,18 @@ class EventTable(AppendTable):
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         super().__init__(spark, folder, f"{schema}, _hour bigint")
 
+    def unseen(self, arrived: DataFrame) -> DataFrame:
+        """One copy of each event that the table lacks."""
+        events = arrived.distinct()
+        if self.is_new:
+            return events
+        hours = collect_at_most(arrived.selectExpr(HOUR_OF_RECEIPT).distinct(), MAX_HOURS, "hours of receipt")
+        stored = super().read().where(is_among("_hour", [hour for (hour,) in hours]))
+        return events.join(stored, ["kind", "evento_id"], "left_anti")
+
     def append(self, batch: BatchName, rows: DataFrame, quarantine_if: str | None = None) -> None:
-        """Add the events among `rows` that the table lacks. The rows need a column `recibido`."""
-        if self.has_batch(batch):
-            return
-        hour = f"coalesce({time_slot('recibido', timedelta(hours=1))}, -1) AS _hour"
-        arrived = rows.selectExpr(*self._columns()[:-1], hour)
-        new = arrived.distinct()
-        if not self.is_new:
-            hours = [row[0] for row in collect_at_most(arrived.select("_hour").distinct(), MAX_HOURS, "hours")]
-            new = new.join(super().read().where(is_among("_hour", hours)), ["kind", "evento_id"], "left_anti")
-        super().append(batch, new, quarantine_if)
+        """Add events that `unseen` returned, with their `recibido` and any columns added since."""
+        super().append(batch, rows.selectExpr("*", HOUR_OF_RECEIPT), quarantine_if)
 
     def read(self, batch: BatchName | None = None) -> DataFrame:
         """The events of all committed batches, or those that one batch was the first to bring."""

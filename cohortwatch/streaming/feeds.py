@@ -40,7 +40,8 @@ class EventFeed(StreamJob[Logs]):
         return source.stacked().withColumnRenamed("timestamp", "event_time").drop("tipo_asistencia", "entregado")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._table.append(batch, lookup_join(rows, self._students, ["estudiante_id"]).fillna({"on_roster": False}))
+        enriched = lookup_join(self._table.unseen(rows), self._students, ["estudiante_id"], origin=rows)
+        self._table.append(batch, enriched.fillna({"on_roster": False}))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -107,7 +108,7 @@ class SlidingActivity(StreamJob[Logs]):
         return timed.select("kind", "evento_id", "tipo_asistencia", "timestamp", "recibido")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._seen.append(batch, rows)
+        self._seen.append(batch, self._seen.unseen(rows))
         added = (
             self._seen.read(batch)
             .groupBy(self._window)

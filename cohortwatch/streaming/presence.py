@@ -41,7 +41,7 @@ class StudyVisits(StreamJob[Logs]):
         return source.activity().select("kind", "evento_id", "estudiante_id", "timestamp", "recibido")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._seen.append(batch, rows)
+        self._seen.append(batch, self._seen.unseen(rows))
         events = self._seen.read(batch)
         arrived = slot_spans(events, self._silence, {"n_sessions": IS_SESSION, "n_submissions": IS_SUBMISSION})
         _add_spans(self._visits, batch, arrived, _students_in(events), self._silence)

@@ -65,6 +65,12 @@ def test_an_export_replaces_earlier_output_but_nothing_else(spark, tmp_path):
     write_csv(spark.range(50), str(tmp_path / "out"))
     write_csv(spark.range(2), str(tmp_path / "out"))
     assert rows(read_export(spark, str(tmp_path / "out"), "id bigint")) == [(0,), (1,)]
+    (earlier,) = (tmp_path / "_earlier").iterdir()
+    assert read_export(spark, str(earlier), "id bigint").count() == 50
+
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(spark.range(9).where("assert_true(id < 8, 'stopped') IS NULL"), str(tmp_path / "out"))
+    assert rows(read_export(spark, str(tmp_path / "out"), "id bigint")) == [(0,), (1,)]
 
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):

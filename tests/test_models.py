@@ -132,7 +132,7 @@ def test_recommendations_are_pending_and_as_good_as_the_most_completed_items(spa
     chosen = pending[popular] & (pending[popular].cumsum(axis=1) <= 3)
     share = np.mean([hits.at[student, item] for student, _, item in picks])
     assert share >= (hits[popular] & chosen).sum().sum() / chosen.sum().sum() - 0.01
-    assert spark.read.parquet(f"{tmp_path}/quality").first().hit_share == pytest.approx(share)
+    assert spark.read.parquet(f"{tmp_path}/recommendations/quality").first().hit_share == pytest.approx(share)
 
 
 def test_segments_are_a_local_optimum_that_beats_bands(spark, data_dir, tmp_path):
@@ -147,7 +147,7 @@ def test_segments_are_a_local_optimum_that_beats_bands(spark, data_dir, tmp_path
     nearest = ((points.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert len(centres) == 4 and (nearest == found.segment).all()
     assert cost(found.segment) < cost((points.sum(axis=1) // 5).clip(upper=3))
-    saved = np.array(rows(spark.read.parquet(str(tmp_path))))
+    saved = np.array(rows(spark.read.parquet(f"{tmp_path}/segments")))
     assert np.allclose(saved[:, 1:4], centres) and saved[:, 4].tolist() == found.groupby("segment").size().tolist()
 
 
