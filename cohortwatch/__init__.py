@@ -9,7 +9,7 @@ from cohortwatch.operators.logs import Logs
 from cohortwatch.plans.detail import build_detail_base
 from cohortwatch.plans.exports import export_detail_bases, export_monitoring_bases
 from cohortwatch.plans.monitoring import build_monitoring_base
-from cohortwatch.sources.tables import CourseFiles, CourseTables, open_course
+from cohortwatch.sources.tables import CourseFiles, CourseTables, open_course, read_logs_csv, read_roster_csv
 
 __all__ = [
     "ASSIGNMENTS",
@@ -25,4 +25,6 @@ __all__ = [
     "export_detail_bases",
     "export_monitoring_bases",
     "open_course",
+    "read_logs_csv",
+    "read_roster_csv",
 ]

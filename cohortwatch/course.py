@@ -129,6 +129,11 @@ class Programme:
         """The number of items of each track."""
         return {SESSIONS: self.sessions, ASSIGNMENTS: self.assignments}
 
+    @property
+    def all_items(self) -> dict[Track, range]:
+        """The item numbers of each track."""
+        return {track: self.items(track) for track in TRACKS}
+
     def total(self, track: Track) -> int:
         """The number of items of a track."""
         return self.totals[track]

@@ -12,7 +12,6 @@ from cohortwatch.course import (
     Programme,
     Track,
 )
-from cohortwatch.functions.sql import count_true
 
 
 def cell_is_done(track: Track, cell: str) -> str:
@@ -20,20 +19,20 @@ def cell_is_done(track: Track, cell: str) -> str:
     return f"({cell} IN ('{LIVE}', '{RECORDED}'))" if track == SESSIONS else f"({cell} = 1)"
 
 
-def done_cells(track: Track, programme: Programme) -> str:
-    """How many of a row's cells of a track are done."""
-    return count_true(cell_is_done(track, cell) for cell in programme.item_names(track))
-
-
 def pending_items(track: Track, programme: Programme) -> str:
     """The names of a row's undone cells of a track, as a list in item order."""
     names = [f"IF({cell_is_done(track, cell)}, '', '{cell}')" for cell in programme.item_names(track)]
     return f"array_remove(CAST(array({', '.join(names)}) AS ARRAY<STRING>), '')"
 
 
+def done_cells(track: Track, programme: Programme) -> str:
+    """How many of a base row's cells of a track are done: those that its pending list lacks."""
+    return f"{programme.total(track)} - size({track.pending_column})"
+
+
 def share_done(done: str, total: int, scale: int = 1) -> str:
     """`scale` × done / total; 0 for a track without items."""
-    return f"({scale}D * {done} / {total})" if total else "0D"
+    return f"({scale}D * ({done}) / {total})" if total else "0D"
 
 
 def earned_points(done_sessions: str, done_assignments: str, programme: Programme) -> str:

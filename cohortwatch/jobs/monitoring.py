@@ -50,7 +50,8 @@ def monitoring_base(
 ) -> DataFrame:
     """Store the wide monitoring base, sized by the logs, and return it with its cells packed as text."""
     base = build_monitoring_base(*roster_and_logs(spark, data_dir), cutoff)
-    return compact_base(write_table(base, output_folder(spark, out_dir, "base")))
+    name = "base" if cutoff is None else f"base_{cutoff}"
+    return compact_base(write_table(base, output_folder(spark, out_dir, name)))
 
 
 def monitoring_base_cutoff(

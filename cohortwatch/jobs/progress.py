@@ -10,6 +10,8 @@ from cohortwatch.jobs.common import MID_COURSE, roster_and_logs, whole_points
 from cohortwatch.reports import activity, attendance, items, scores, tutoring
 from cohortwatch.sources.tables import CourseTables
 
+DEFAULT_PASS_MARK = 70
+
 
 def pending_reminders(spark: SparkSession, data_dir: str, cutoff: date | str = MID_COURSE) -> DataFrame:
     """Every item that is due but pending for a student, with their contact details."""
@@ -21,6 +23,13 @@ def at_risk_students(spark: SparkSession, data_dir: str, cutoff: date | str = MI
     return tutoring.at_risk_students(*roster_and_logs(spark, data_dir), cutoff)
 
 
+def completion_outlook(
+    spark: SparkSession, data_dir: str, cutoff: date | str = MID_COURSE, pass_mark: float = DEFAULT_PASS_MARK
+) -> DataFrame:
+    """Whether each student has passed, can pass by keeping up, or must also catch up on overdue items."""
+    return tutoring.completion_outlook(*roster_and_logs(spark, data_dir), cutoff, pass_mark)
+
+
 def score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster ranked by completion score, with percentiles."""
     return whole_points(scores.score_ranking(*roster_and_logs(spark, data_dir)), "score")

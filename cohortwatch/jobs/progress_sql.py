@@ -30,6 +30,17 @@ AT_RISK_STUDENTS = f"""
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, kind DESC, evento_id DESC) = 1
             AND (timestamp IS NULL OR timestamp < TIMESTAMP '2024-02-19')"""
 
+COMPLETION_OUTLOOK = f"""
+    SELECT id, score::DOUBLE AS score, (score + upcoming)::DOUBLE AS score_if_keeping_up,
+           (score - points + 90)::DOUBLE AS score_if_catching_up,
+           CASE WHEN score_if_catching_up < 70 THEN 'out_of_reach' WHEN score_if_keeping_up < 70 THEN 'catch_up'
+                WHEN score < 70 THEN 'keep_up' ELSE 'passed' END AS outlook
+    FROM {scores(events_before(MID_COURSE))} JOIN (
+        SELECT id, sum(if(done OR {scheduled("item_num")} < {MID_COURSE}, 0, if(kind = 'sesion', 4, 5))) AS upcoming
+        FROM {cells(events_before(MID_COURSE))} GROUP BY id
+    ) USING (id)
+    WHERE score IS NOT NULL"""
+
 SCORE_RANKING = f"""
     SELECT id, score, rank() OVER (ORDER BY score DESC) AS score_rank,
            dense_rank() OVER (ORDER BY score DESC) AS score_level,

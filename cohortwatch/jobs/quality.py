@@ -45,6 +45,16 @@ def repeated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_cells(CourseTables(spark, data_dir).logs())
 
 
+def rate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students whose rates are raised by repeated, invalid or stray rows, with the share of each cause."""
+    return quality.rate_inflation(*roster_and_logs(spark, data_dir))
+
+
+def misspelt_status_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students who lose sessions to a misspelt status, with their score as logged and if repaired."""
+    return scores.misspelt_status_impact(*roster_and_logs(spark, data_dir))
+
+
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that a later legacy export revised or lost."""
     return quality.reconcile_stages(CourseTables(spark, data_dir).stage_logs(), CONSECUTIVE_STAGES)

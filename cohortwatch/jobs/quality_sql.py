@@ -82,6 +82,24 @@ REPEATED_CELLS = f"""
     WHERE estudiante_id IS NOT NULL AND item_num IS NOT NULL
     GROUP BY ALL HAVING count(*) > 1"""
 
+RATE_INFLATION = f"""
+    SELECT estudiante_id, kind, count(*) AS n_rows, count(DISTINCT item_num) FILTER (inside AND valid) AS n_items,
+           count(*) FILTER (inside AND NOT valid) AS n_invalid, count(*) FILTER (inside IS NOT TRUE) AS n_outside,
+           count(*) FILTER (inside AND valid) - n_items AS n_repeats,
+           10::DOUBLE * n_rows AS pct_by_rows, 10::DOUBLE * n_items AS pct_by_items
+    FROM (SELECT *, item_num BETWEEN 1 AND 10 AS inside FROM {EVENTS}) JOIN estudiantes ON id = estudiante_id
+    GROUP BY estudiante_id, kind HAVING n_rows > n_items"""
+
+_REPAIRED = f"""(
+    SELECT * REPLACE (
+        valid OR upper(strip_accents(trim(tipo_asistencia, ' '))) IN ('EN VIVO', 'GRABACION') AS valid)
+    FROM {EVENTS})"""
+
+MISSPELT_STATUS_IMPACT = f"""
+    SELECT id, (r.done_sessions - l.done_sessions)::INT AS sessions_lost, l.score::DOUBLE AS score,
+           r.score::DOUBLE AS score_if_repaired
+    FROM {scores()} l JOIN {scores(_REPAIRED)} r USING (id) WHERE sessions_lost > 0"""
+
 STAGE_RECONCILIATION = f"""
     WITH cell AS (
         SELECT escenario, kind, estudiante_id, item_num, bool_or(positive) AS positive

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
 from cohortwatch.functions.draws import DEFAULT_SEED
 from cohortwatch.functions.sql import exprs, is_among, literal
+from cohortwatch.functions.text import ACCENTED, PLAIN, folded
 from cohortwatch.operators.columns import LIST_SEPARATOR
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.progress import with_score
-from cohortwatch.runtime import materialize
+from cohortwatch.runtime import in_parallel, materialize
 
-ACCENTED, PLAIN = "áéíóúüñ", "aeiouun"
 WORD = r"\p{L}{3,}+"
-COMBINING_MARKS = r"\p{M}++"
 
 # A word tells themes apart if several answers use it, but not so many that it is a turn of phrase.
 MIN_ANSWERS = 2
@@ -24,6 +23,8 @@ MAX_ANSWER_SHARE = 0.125
 MAX_VOCABULARY = 1000
 WORDS_PER_TOPIC = 8
 
+# A single start of k-means can settle on splitting one theme and merging two others.
+K_MEANS_STARTS = 3
 NO_TOPIC = 0
 
 
@@ -77,21 +78,22 @@ def assign_topics(
     telling = f"filter(words, word -> {is_among('word', vocabulary)})"
     kept = answers.selectExpr("id", f"{telling} AS words").where("size(words) > 0")
     if len(vocabulary) < 2 or topics < 2:
-        return kept.selectExpr("*", "1 AS topic")
+        return materialize(kept.selectExpr("*", "1 AS topic"), "single-topic")
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(kept))
     projection = PCA(k=min(topics, len(vocabulary)) - 1, inputCol="unit", outputCol="projected").fit(vectors)
     directions = Normalizer(inputCol="projected", outputCol="features").transform(projection.transform(vectors))
     points = materialize(directions.select("id", "words", "features"), "answer-vectors")
-    clusters = KMeans(k=topics, seed=seed).fit(points)
+    starts = range(seed, seed + K_MEANS_STARTS)
+    fits = in_parallel(roster.sparkSession, lambda start: KMeans(k=topics, seed=start).fit(points), starts)
+    clusters = min(fits, key=lambda fit: fit.summary.trainingCost)
     return clusters.transform(points).selectExpr("id", "words", "prediction + 1 AS topic")
 
 
 def _words(text: str) -> str:
-    """The distinct words of a whole text, in lower case and without accents, composed or not."""
-    plain = f"translate(regexp_replace(lower({text}), {literal(COMBINING_MARKS)}, ''), '{ACCENTED}', '{PLAIN}')"
-    return f"array_distinct(regexp_extract_all({plain}, {literal(WORD)}, 0))"
+    """The distinct folded words of a whole text."""
+    return f"array_distinct(regexp_extract_all({folded(text)}, {literal(WORD)}, 0))"
 
 
 def _vocabulary(answers: DataFrame, max_share: float) -> list[str]:

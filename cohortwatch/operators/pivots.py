@@ -23,16 +23,24 @@ from cohortwatch.operators.tallies import (
 )
 
 
-def cell_measures(track: Track, programme: Programme, order: Sequence[str] = TIME_ORDER) -> list[Measure]:
+def cell_measures(track: Track, items: Iterable[int], order: Sequence[str] = TIME_ORDER) -> list[Measure]:
     """What to tally for the cells of a sparse log: a session's first row, or any row of an assignment."""
-    items = programme.items(track)
     return first_entries(track, items, order) if track == SESSIONS else presence_flags(track, items)
 
 
-def cell_columns(track: Track, programme: Programme) -> dict[str, str]:
-    """The cells as SQL over their measures: a status that defaults to absent, or a 0/1 byte."""
-    template = f"coalesce({{}}.value, '{ABSENT}')" if track == SESSIONS else "IF({}, 1Y, 0Y)"
-    return {track.item_name(item): template.format(cell_measure(track, item)) for item in programme.items(track)}
+def cell_columns(tallied: DataFrame, track: Track, programme: Programme) -> list[str]:
+    """The named cells, as SQL over their measures: a status that defaults to absent, or a 0/1 byte.
+
+    An item that was not tallied has the default for everyone.
+    """
+    measures = set(tallied.columns)
+
+    def cell(measure: str) -> str:
+        if track == SESSIONS:
+            return f"coalesce({measure}.value, '{ABSENT}')" if measure in measures else f"'{ABSENT}'"
+        return f"IF({measure}, 1Y, 0Y)" if measure in measures else "0Y"
+
+    return [f"{cell(cell_measure(track, item))} AS {track.item_name(item)}" for item in programme.items(track)]
 
 
 def detail_columns(track: Track, items: Iterable[int]) -> dict[str, str]:
@@ -46,8 +54,8 @@ def detail_columns(track: Track, items: Iterable[int]) -> dict[str, str]:
 
 def pivot_cells(roster: DataFrame, log: DataFrame, track: Track, programme: Programme) -> DataFrame:
     """One row per roster id with a cell for each of the programme's items of a track."""
-    tallied = attach_to_roster(roster.select("id"), tally(log, cell_measures(track, programme)))
-    return tallied.selectExpr("id", *(f"{cell} AS {name}" for name, cell in cell_columns(track, programme).items()))
+    tallied = attach_to_roster(roster.select("id"), tally(log, cell_measures(track, programme.items(track))))
+    return tallied.selectExpr("id", *cell_columns(tallied, track, programme))
 
 
 def pivot_details(log: DataFrame, track: Track, items: Sequence[int], by: Sequence[str] = ()) -> DataFrame:

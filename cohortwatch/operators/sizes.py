@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from cohortwatch.runtime import collect_at_most
 
 # Every item becomes a column, so one mistyped item number must not decide the width of a table.
 MAX_INFERRED_ITEMS = 1000
+WIDE_PROGRAMME = 40
 
 
 def highest_item(log: DataFrame, track: Track) -> DataFrame:
@@ -42,3 +43,12 @@ def occurring_items(logs: Logs) -> dict[Track, list[int]]:
     """The item numbers that occur in each log, in ascending order."""
     found = collect_at_most(distinct_items(logs), len(TRACKS) * MAX_INFERRED_ITEMS, "distinct items")
     return {track: sorted(item for kind, item in found if kind == track.kind) for track in TRACKS}
+
+
+def items_worth_tallying(logs: Logs, programme: Programme) -> Mapping[Track, Sequence[int]]:
+    """The programme's items; of a very wide one, which a stray number may have made, only those that occur."""
+    if max(programme.totals.values()) <= WIDE_PROGRAMME:
+        return programme.all_items
+    return occurring_items(
+        logs.map(lambda log, track: log.where(f"{track.item_column} BETWEEN 1 AND {programme.total(track)}"))
+    )

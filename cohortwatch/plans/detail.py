@@ -49,7 +49,7 @@ def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> D
     """
     students = _detail_roster(roster)
     logs = logs.typed()
-    items = {track: programme.items(track) for track in TRACKS}
+    items = programme.all_items
     counts = distinct_totals(logs)
     labels = sorted(counts[SESSIONS].keys() & counts[ASSIGNMENTS].keys())
     totals = {track: looked_up("escenario", counts[track], default="0") for track in TRACKS}

@@ -13,7 +13,7 @@ from cohortwatch.functions.csv_fields import field_text, narrowest_type, split_f
 from cohortwatch.functions.sql import exprs
 from cohortwatch.functions.times import parse_cutoff
 from cohortwatch.operators.logs import Logs
-from cohortwatch.operators.sizes import infer_programme
+from cohortwatch.operators.sizes import infer_programme, items_worth_tallying
 from cohortwatch.operators.skew import heavy_keys, lookup_join, salted_join
 from cohortwatch.operators.tallies import FILE_ORDER, tally_together
 from cohortwatch.plans.exports import export_base
@@ -79,7 +79,8 @@ def build_base_from_uploads(
     logs = Logs(*(loaded[family].accepted() for family in LOG_FAMILIES)).before(cutoff)
     programme = infer_programme(logs, sessions, assignments)
 
-    tallies = tally_together(logs, base_measures(programme, FILE_ORDER)).withColumnRenamed("estudiante_id", "id")
+    measures = base_measures(items_worth_tallying(logs, programme), FILE_ORDER)
+    tallies = tally_together(logs, measures).withColumnRenamed("estudiante_id", "id")
     tallied = salted_join(students, tallies, ["id"], "left", heavy_keys(students, "id"))
     base = write_table(finish_base(tallied, students.columns, programme), f"{out_dir}/base")
     export_base(base, f"{out_dir}/bm")

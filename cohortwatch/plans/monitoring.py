@@ -7,7 +7,7 @@ the roster on the key they already share, and everything else is a projection.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from cohortwatch.functions.sql import quoted
 from cohortwatch.operators.columns import arrange_columns, drop_prefixed, flatten_lists, require_columns
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import cell_columns, cell_measures
-from cohortwatch.operators.sizes import infer_programme
+from cohortwatch.operators.sizes import infer_programme, items_worth_tallying
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summary_columns, summary_measures
 from cohortwatch.operators.tallies import TIME_ORDER, Measure, attach_to_roster, tally
 
@@ -64,7 +64,7 @@ def build_monitoring_base(
     students = base_roster(roster)
     logs = logs.typed().before(cutoff)
     programme = infer_programme(logs, sessions, assignments)
-    measures = base_measures(programme, order)
+    measures = base_measures(items_worth_tallying(logs, programme), order)
     tallies = logs.map(lambda log, track: tally(log, measures[track]))
     return finish_base(attach_to_roster(students, *tallies), students.columns, programme)
 
@@ -78,9 +78,11 @@ def base_roster(roster: DataFrame) -> DataFrame:
     return arrange_columns(drop_prefixed(roster, ANSWER_PREFIX), PERSONAL_COLUMNS)
 
 
-def base_measures(programme: Programme, order: Sequence[str] = TIME_ORDER) -> dict[Track, list[Measure]]:
+def base_measures(
+    items: Mapping[Track, Sequence[int]], order: Sequence[str] = TIME_ORDER
+) -> dict[Track, list[Measure]]:
     """All that a base needs tallied from each log."""
-    return {track: [*cell_measures(track, programme, order), *summary_measures(track)] for track in TRACKS}
+    return {track: [*cell_measures(track, items[track], order), *summary_measures(track)] for track in TRACKS}
 
 
 def finish_base(tallied: DataFrame, keep: Sequence[str], programme: Programme) -> DataFrame:
@@ -88,14 +90,13 @@ def finish_base(tallied: DataFrame, keep: Sequence[str], programme: Programme) -
     summaries = summary_columns(programme.totals)
     with_cells = tallied.selectExpr(
         *map(quoted, keep),
-        *(f"{cell} AS {name}" for track in TRACKS for name, cell in cell_columns(track, programme).items()),
+        *(cell for track in TRACKS for cell in cell_columns(tallied, track, programme)),
         *(f"{summaries[name]} AS {name}" for name in SUMMARY_COLUMNS),
     )
-    return with_cells.selectExpr(
-        "*",
-        f"{completion_score(*(done_cells(track, programme) for track in TRACKS), programme)} AS complecion_min",
-        *(f"{pending_items(track, programme)} AS {track.pending_column}" for track in TRACKS),
-    )
+    pending = [f"{pending_items(track, programme)} AS {track.pending_column}" for track in TRACKS]
+    score = completion_score(*(done_cells(track, programme) for track in TRACKS), programme)
+    scored = with_cells.selectExpr("*", *pending).selectExpr("*", f"{score} AS complecion_min")
+    return arrange_columns(scored, first=(), last=CLOSING_COLUMNS)
 
 
 def compact_base(base: DataFrame) -> DataFrame:

@@ -99,11 +99,11 @@ def write_stages(
     logs: Logs, out_dir: str, programme: Programme = STANDARD_PROGRAMME, stages: Sequence[int] = tuple(STAGE_PERCENT)
 ) -> dict[int, Logs]:
     """Write each stage's cut logs to `<out_dir>/momento_<stage>/<log>`, and return them as stored."""
-    cuts = {stage: dict(zip(TRACKS, cut_to_stage(logs, stage, programme))) for stage in stages}
+    cuts = {stage: cut_to_stage(logs, stage, programme) for stage in stages}
 
     def write(part: tuple[int, Track]) -> DataFrame:
         stage, track = part
-        return write_table(cuts[stage][track], f"{out_dir}/momento_{stage}/{track.log_name}")
+        return write_table(cuts[stage].of(track), f"{out_dir}/momento_{stage}/{track.log_name}")
 
     parts = list(product(cuts, TRACKS))
     stored = dict(zip(parts, in_parallel(logs.sessions.sparkSession, write, parts)))

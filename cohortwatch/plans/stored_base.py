@@ -24,7 +24,7 @@ class StoredBase:
         spark = roster.sparkSession
         self._students = base_roster(roster).selectExpr("*", "true AS _on_roster")
         self._programme = programme
-        self._measures_by_track = base_measures(programme)
+        self._measures_by_track = base_measures(programme.all_items)
         self._measures = [measure for group in self._measures_by_track.values() for measure in group]
         no_events = Logs(*(literal_table(spark, [], schema_of(track.log_types)) for track in TRACKS))
         self._table = KeyedTable(spark, folder, self._rows(self.tally(no_events), "full").schema, key=["id"])

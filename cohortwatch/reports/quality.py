@@ -8,9 +8,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
+from cohortwatch.functions.itemsets import check_fits, only
+from cohortwatch.functions.rates import percent
 from cohortwatch.functions.sql import exprs, listed, literal, quoted
 from cohortwatch.operators.columns import flatten_lists
-from cohortwatch.operators.logs import IS_POSITIVE, Logs, union_all
+from cohortwatch.operators.logs import IS_POSITIVE, IS_VALID, Logs, per_kind, union_all
 from cohortwatch.operators.rules import STUDENT_FAULTS, clock_faults, content_faults, roster_marks
 from cohortwatch.operators.tallies import TIME_ORDER, roster_ids
 
@@ -144,6 +146,37 @@ def repeated_cells(logs: Logs) -> DataFrame:
     )
 
 
+def rate_inflation(roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> DataFrame:
+    """The roster students whose rate in a base is higher than their valid rows justify, and why.
+
+    A base's rate counts all `n_rows`. They divide into `n_items` distinct items with a valid row,
+    `n_repeats` further valid rows for those items, `n_invalid` rows with another value, and
+    `n_outside` rows that name no item of the programme.
+    """
+    check_fits(max(programme.totals.values()))
+    total = per_kind(programme.total)
+    outside = content_faults(programme)["bad_item"]
+    counts = exprs(
+        "count(*) AS n_rows",
+        f"BIGINT(bit_count(bit_or(IF({outside} OR NOT {IS_VALID}, 0L, {only('item_num')})))) AS n_items",
+        f"count_if(NOT ({outside} OR {IS_VALID})) AS n_invalid",
+        f"count_if({outside}) AS n_outside",
+    )
+    return (
+        logs.stacked()
+        .groupBy("estudiante_id", "kind")
+        .agg(*counts)
+        .where("n_rows > n_items")
+        .join(roster_ids(roster), "estudiante_id")
+        .selectExpr(
+            "*",
+            "n_rows - n_items - n_invalid - n_outside AS n_repeats",
+            f"{percent('n_rows', total)} AS pct_by_rows",
+            f"{percent('n_items', total)} AS pct_by_items",
+        )
+    )
+
+
 def reconcile_stages(dense: Logs, labels: Sequence[str]) -> DataFrame:
     """The cells that changed from each dense export in `labels` to the next.
 

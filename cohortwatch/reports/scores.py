@@ -7,13 +7,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
+from cohortwatch.course import LIVE, RECORDED, SESSIONS, STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
 from cohortwatch.functions.itemsets import count_only_in
 from cohortwatch.functions.scoring import completion_score
-from cohortwatch.functions.sql import exprs, is_among
+from cohortwatch.functions.sql import exprs, is_among, literal
+from cohortwatch.functions.text import folded
+from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.labels import attach_per_label, paired_labels
 from cohortwatch.operators.logs import Logs, timed_before
-from cohortwatch.operators.progress import done_items, item_sets, view_columns, with_score, with_views
+from cohortwatch.operators.progress import (
+    done_items,
+    item_sets,
+    sessions_first_marked,
+    view_columns,
+    with_deliveries,
+    with_score,
+    with_views,
+)
 from cohortwatch.operators.skew import lookup_join
 from cohortwatch.operators.tallies import attach_to_roster
 from cohortwatch.runtime import materialize
@@ -71,6 +81,30 @@ def late_event_restatement(
     )
 
 
+def misspelt_status_impact(roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> DataFrame:
+    """The students who lose sessions only because a status differs in case, accents or outer spaces.
+
+    `score` is what the base gives them, and `score_if_repaired` what correcting the log would.
+    """
+    meant = ", ".join(folded(literal(status)) for status in (LIVE, RECORDED))
+    spelling = f"""CASE WHEN {SESSIONS.valid} THEN 'exact'
+                        WHEN {folded("trim(tipo_asistencia)")} IN ({meant}) THEN 'misspelt' END"""
+    sets = item_sets(
+        with_exprs(logs.sessions, {"tipo_asistencia": spelling}),
+        SESSIONS,
+        programme,
+        exact=sessions_first_marked(["exact"], programme),
+        misspelt=sessions_first_marked(["misspelt"], programme),
+    )
+    affected = attach_to_roster(roster.select("id", *SURVEY_FLAGS), sets).where("misspelt <> 0")
+    return with_deliveries(affected, logs.assignments, programme).selectExpr(
+        "id",
+        "bit_count(misspelt) AS sessions_lost",
+        f"{completion_score('bit_count(exact)', 'bit_count(delivered)', programme)} AS score",
+        f"{completion_score('bit_count(exact | misspelt)', 'bit_count(delivered)', programme)} AS score_if_repaired",
+    )
+
+
 def scenario_comparison(
     roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME, baseline: str = "base"
 ) -> DataFrame:

@@ -6,13 +6,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
+from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, TRACKS, Programme, Track
 from cohortwatch.functions.calendar import scheduled_time
-from cohortwatch.functions.itemsets import has, set_of
+from cohortwatch.functions.itemsets import count_only_in, has, set_of
+from cohortwatch.functions.scoring import completion_score
 from cohortwatch.functions.sql import literal
 from cohortwatch.functions.times import parse_cutoff, whole_days_between
 from cohortwatch.operators.logs import Logs, timed_before
-from cohortwatch.operators.progress import all_done, with_progress
+from cohortwatch.operators.progress import DONE_SETS, all_done, with_progress, with_score
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
 
 QUIET_PERIOD = timedelta(weeks=2)
@@ -22,14 +23,14 @@ def pending_reminders(
     roster: DataFrame, logs: Logs, cutoff: date | str, programme: Programme = STANDARD_PROGRAMME
 ) -> DataFrame:
     """One row per student and item that was scheduled before the cutoff and not done by then."""
-    schedule = [scheduled_time(track, str(item), programme) for track in TRACKS for item in programme.items(track)]
-    items, due = [], []
-    for place, (name, time) in enumerate(zip(programme.item_names(), schedule), start=1):
-        items.append(f"struct({place} AS place, '{name}' AS item_name, {time} AS scheduled_at)")
-        due.append(f"IF({timed_before(cutoff, time)}, {set_of([place])}, 0L)")
+    items = [
+        f"struct({place} AS place, '{name}' AS item_name, {time} AS scheduled_at)"
+        for place, (name, time) in enumerate(zip(programme.item_names(), _schedule(programme, *TRACKS)), start=1)
+    ]
+    due = _due_by(cutoff, _schedule(programme, *TRACKS))
     return (
         with_progress(roster.select("id", "name", "email"), logs.before(cutoff), programme)
-        .selectExpr("id", "name", "email", f"({' | '.join(due)}) & ~{all_done(programme)} AS pending")
+        .selectExpr("id", "name", "email", f"{due} & ~{all_done(programme)} AS pending")
         .selectExpr("*", f"inline(array({', '.join(items)}))")
         .where(has("pending", "place"))
         .selectExpr(
@@ -63,3 +64,43 @@ def at_risk_students(roster: DataFrame, logs: Logs, cutoff: date | str, quiet: t
             "latest.item_num AS last_item_num",
         )
     )
+
+
+def completion_outlook(
+    roster: DataFrame, logs: Logs, cutoff: date | str, pass_mark: float, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
+    """Whether each scored student can still reach the pass mark, and whether that takes catching up.
+
+    `score_if_keeping_up` adds every item that is not due yet, and `score_if_catching_up` the overdue
+    ones too. Surveys count as they stand. `outlook` names the first of the three scores that passes:
+    `passed`, `keep_up` or `catch_up`, or else `out_of_reach`.
+    """
+    kept_up = [
+        f"{programme.total(track)} - {count_only_in(_due_by(cutoff, _schedule(programme, track)), DONE_SETS[track])}"
+        for track in TRACKS
+    ]
+    outlook = f"""CASE WHEN score >= {pass_mark} THEN 'passed'
+                       WHEN score_if_keeping_up >= {pass_mark} THEN 'keep_up'
+                       WHEN score_if_catching_up >= {pass_mark} THEN 'catch_up'
+                       ELSE 'out_of_reach' END"""
+    return (
+        with_score(roster.select("id", *SURVEY_FLAGS).dropna(), logs.before(cutoff), programme)
+        .selectExpr(
+            "id",
+            "score",
+            f"{completion_score(*kept_up, programme)} AS score_if_keeping_up",
+            f"{completion_score(*map(str, programme.totals.values()), programme)} AS score_if_catching_up",
+        )
+        .selectExpr("*", f"{outlook} AS outlook")
+    )
+
+
+def _schedule(programme: Programme, *tracks: Track) -> list[str]:
+    """The scheduled time of each item of the tracks, in programme order."""
+    return [scheduled_time(track, str(item), programme) for track in tracks for item in programme.items(track)]
+
+
+def _due_by(cutoff: date | str, schedule: list[str]) -> str:
+    """The set of a schedule's items that come before the cutoff."""
+    members = [f"IF({timed_before(cutoff, time)}, {set_of([place])}, 0L)" for place, time in enumerate(schedule, 1)]
+    return f"({' | '.join(members) or '0L'})"

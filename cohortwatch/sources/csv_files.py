@@ -41,7 +41,9 @@ def read_csv(
     large single files, which Spark can then split.
     """
     header = _reader(spark, multiline=False).csv(literal_path(path)).schema
-    return cast_columns(_reader(spark, multiline).schema(header).csv(literal_path(path)), types or {})
+    text = _reader(spark, multiline).schema(header).csv(literal_path(path))
+    wanted = {name: kind for name, kind in (types or {}).items() if name in header.names and kind != "string"}
+    return with_exprs(text, {name: f"CAST(nullif({quoted(name)}, '') AS {kind})" for name, kind in wanted.items()})
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -43,9 +43,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders whose write Spark has committed."""
-    return [marker.getPath().getParent().getName() for marker in _glob(spark, folder, "*/_SUCCESS")]
+def finished_outputs(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of the matching subfolders whose write Spark has committed."""
+    return [marker.getPath().getParent().getName() for marker in _glob(spark, folder, f"{pattern}/_SUCCESS")]
 
 
 @contextmanager

@@ -24,6 +24,8 @@ from cohortwatch.sources.folders import finished_outputs, literal_path, safe_nam
 BatchName = str | int
 
 MAX_CHANGE_SETS = 16
+CHANGE_MARKS = (StructField("_deleted", BooleanType()), StructField("_version", IntegerType()))
+
 MAX_HOURS = 100 * 366 * 24
 HOUR_OF_RECEIPT = f"coalesce({time_slot('recibido', timedelta(hours=1))}, -1) AS _hour"
 
@@ -38,38 +40,47 @@ class _Version(NamedTuple):
 
 
 class _BatchFolders:
-    """The committed batches in a folder. A new object sees what other writers have committed since."""
+    """The committed batches in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._versions = sorted(self._describe(name) for name in finished_outputs(spark, folder))
+        self._known = sorted(map(self._describe, finished_outputs(spark, folder)))
 
     @property
     def is_new(self) -> bool:
         """Whether no batch has been committed yet."""
-        return not self._versions
+        return not (self._known or self._versions())
 
     def has_batch(self, batch: BatchName) -> bool:
         """Whether a batch of this name has been committed."""
         return bool(self._versions_of(batch))
 
+    def _versions(self) -> list[_Version]:
+        """All committed versions. Numbers have no gaps, so only the next one has to be looked for."""
+        versions = self._known
+        while newer := finished_outputs(self.spark, self.folder, f"{len(versions) + 1:08d}-*"):
+            versions = [*versions, *map(self._describe, newer)]
+        self._known = versions
+        return versions
+
     def _versions_of(self, batch: BatchName) -> list[_Version]:
         name = safe_name(str(batch))
-        return [version for version in self._versions if version.batch == name]
+        return [version for version in self._versions() if version.batch == name]
 
     def _describe(self, name: str) -> _Version:
         number, role, _, batch = name.split("-", 3)
         return _Version(int(number), role, batch, f"{self.folder}/{name}")
 
     def _next_number(self) -> int:
-        return self._versions[-1].number + 1 if self._versions else 1
+        return len(self._versions()) + 1
 
     def _commit(self, batch: BatchName, role: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        version = self._describe(f"{self._next_number():08d}-{role}-{uuid.uuid4().hex[:8]}-{safe_name(str(batch))}")
-        rows.write.partitionBy(*partition_by).parquet(version.path)
-        self._versions.append(version)
+        name = f"{self._next_number():08d}-{role}-{uuid.uuid4().hex[:8]}-{safe_name(str(batch))}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+        if not self.has_batch(batch):
+            raise RuntimeError(f"{self.folder} needs an output committer that leaves _SUCCESS markers")
 
     def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
         if not versions:
@@ -98,7 +109,7 @@ class AppendTable(_BatchFolders):
 
     def read(self, batch: BatchName | None = None) -> DataFrame:
         """The rows of all committed batches, or of one."""
-        return self._scan(self._versions if batch is None else self._versions_of(batch), self.schema)
+        return self._scan(self._versions() if batch is None else self._versions_of(batch), self.schema)
 
 
 class EventTable(AppendTable):
@@ -142,7 +153,7 @@ class KeyedTable(_BatchFolders):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, which holds some key columns, only those that it lists."""
-        return self._overlay(self._changes(), matching)
+        return self._overlay(matching=matching)
 
     def replace(self, batch: BatchName, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless that batch is there already."""
@@ -166,13 +177,9 @@ class KeyedTable(_BatchFolders):
 
     def _current(self) -> list[_Version]:
         """The last full copy and the change sets after it."""
-        starts = [index for index, version in enumerate(self._versions) if version.role == "full"]
-        return self._versions[starts[-1] :] if starts else []
-
-    def _changes(self) -> list[DataFrame]:
-        marks = [StructField("_deleted", BooleanType()), StructField("_version", IntegerType())]
-        change_sets = self._current()[1:]
-        return [self._scan(change_sets, StructType([*self.schema, *marks]))] if change_sets else []
+        versions = self._versions()
+        starts = [index for index, version in enumerate(versions) if version.role == "full"]
+        return versions[starts[-1] :] if starts else []
 
     def _apply(self, batch: BatchName, changes: DataFrame) -> None:
         if self.has_batch(batch):
@@ -181,15 +188,21 @@ class KeyedTable(_BatchFolders):
         if self.is_new:
             self.replace(batch, changes.where("NOT _deleted"))
         elif len(self._current()) > MAX_CHANGE_SETS:
-            self.replace(batch, self._overlay([*self._changes(), numbered]))
+            self.replace(batch, self._overlay(numbered))
         else:
             self._commit(batch, "changes", numbered)
 
-    def _overlay(self, change_sets: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
+    def _overlay(self, *unstored: DataFrame, matching: DataFrame | None = None) -> DataFrame:
+        """The last full copy with the stored change sets, and any `unstored` ones, laid over it."""
+
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        rows = wanted(self._scan(self._current()[:1], self.schema))
+        current = self._current()
+        rows = wanted(self._scan(current[:1], self.schema))
+        change_sets = list(unstored)
+        if current[1:]:
+            change_sets.append(self._scan(current[1:], StructType([*self.schema, *CHANGE_MARKS])))
         if change_sets:
             changes = wanted(union_all(change_sets))
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"

@@ -11,11 +11,29 @@ from cohortwatch.course import ASSIGNMENTS, ROSTER_TYPES, SESSIONS, TRACKS, Trac
 from cohortwatch.operators.labels import split_by_label
 from cohortwatch.operators.logs import Logs
 from cohortwatch.sources.csv_files import read_csv
-from cohortwatch.sources.folders import exists, literal_path
+from cohortwatch.sources.folders import exists, literal_path, safe_name
 
 BYTES_PER_MICRO_BATCH = 64 * 1024**3
 
 
+def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A roster from a well-formed CSV file or folder; columns beyond the known ones stay text."""
+    return read_csv(spark, path, ROSTER_TYPES)
+
+
+def read_logs_csv(spark: SparkSession, sessions_path: str, assignments_path: str, legacy: bool = False) -> Logs:
+    """A pair of logs from well-formed CSV files or folders.
+
+    An unreadable time fails the job, except in `legacy` logs, where it becomes null.
+    """
+
+    def read(path: str, track: Track) -> DataFrame:
+        types = track.log_types | ({"timestamp": "string"} if legacy else {})
+        return read_csv(spark, path, types, multiline=False)
+
+    return Logs(read(sessions_path, SESSIONS), read(assignments_path, ASSIGNMENTS)).typed()
+
+
 @dataclass(frozen=True)
 class CourseTables:
     """A folder of Parquet tables, each a file or folder named `<table>.parquet`."""
@@ -96,23 +114,20 @@ class CourseFiles:
     folder: str
 
     def roster(self) -> DataFrame:
-        """One row per student; columns beyond the known ones stay text."""
-        return read_csv(self.spark, self._find("estudiantes") or f"{self.folder}/estudiantes.csv", ROSTER_TYPES)
+        """One row per student, with a unique `id`."""
+        return read_roster_csv(self.spark, self._find("estudiantes") or f"{self.folder}/estudiantes.csv")
 
     def sparse_pairs(self, labels: Iterable[str]) -> dict[str, Logs]:
         """The sparse logs of those labels that have both files."""
-        return self._pairs(labels, time_type="timestamp_ntz")
+        return self._pairs(labels, legacy=False)
 
     def dense_pairs(self, labels: Iterable[str]) -> dict[str, Logs]:
         """The dense logs of those labels that have both files; unreadable times are null."""
-        return self._pairs(labels, time_type="string")
-
-    def _pairs(self, labels: Iterable[str], time_type: str) -> dict[str, Logs]:
-        def read(path: str, track: Track) -> DataFrame:
-            return read_csv(self.spark, path, track.log_types | {"timestamp": time_type}, multiline=False)
+        return self._pairs(labels, legacy=True)
 
-        paths = {label: [self._find(f"{track.log_name}_{label}") for track in TRACKS] for label in labels}
-        return {label: Logs(*map(read, pair, TRACKS)).typed() for label, pair in paths.items() if all(pair)}
+    def _pairs(self, labels: Iterable[str], legacy: bool) -> dict[str, Logs]:
+        paths = {label: [self._find(f"{track.log_name}_{safe_name(label)}") for track in TRACKS] for label in labels}
+        return {label: read_logs_csv(self.spark, *pair, legacy) for label, pair in paths.items() if all(pair)}
 
     def _find(self, name: str) -> str | None:
         candidates = (f"{self.folder}/{name}.csv", f"{self.folder}/{name}")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.courses import write_course
+from tests.support import AS_IF_HUGE
 
 # Clocks in this zone skip an hour during the course, which exposes any time that passes through it.
 ZONE_WITH_DAYLIGHT_SAVING = "America/New_York"
@@ -31,22 +32,17 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for large data: nothing fits a broadcast, and a few rows make a key heavy."""
-    settings = {
-        "spark.cohortwatch.broadcastBytes": "-1",
-        "spark.cohortwatch.heavyKeyRows": "12",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+    """Take the paths meant for large data."""
+    for name, value in AS_IF_HUGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_HUGE:
         spark.conf.unset(name)
 
 

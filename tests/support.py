@@ -16,6 +16,13 @@ from cohortwatch.functions.sql import schema_of
 from cohortwatch.operators.logs import Logs
 from cohortwatch.runtime import literal_table
 
+# Settings under which nothing fits a broadcast, and a few rows make a key heavy.
+AS_IF_HUGE = {
+    "spark.cohortwatch.broadcastBytes": "-1",
+    "spark.cohortwatch.heavyKeyRows": "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def scale_dir(scale: str) -> str:
     """The folder of the shared tables at one scale."""

@@ -26,7 +26,7 @@ FILES = {
         "2,Sofía Núñez,snúñez333,snúñez333@example.com,false,Texto.,3,1,0",
     ],
     "sesiones_base": [SESSIONS, "a,1,1,EN VIVO,2024-02-05T09:00:00", "b,1,2,GRABACIÓN,2024-02-20T10:30:00.250000"],
-    "trabajos_base": [ASSIGNMENTS, "c,2,1,true,2024-02-07T12:00:00"],
+    "trabajos_base": [ASSIGNMENTS, '"c","2","1","","2024-02-07T12:00:00"'],
     "sesiones_optimista": [SESSIONS, "d,1,9,EN VIVO,2024-02-05T09:00:00"],
     "sesiones_momento_2_optimista": [
         f"{SESSIONS},literal",

@@ -1,7 +1,11 @@
-"""Every job whose result SQL can state gives the same names, types and rows as that SQL."""
+"""Every job whose result SQL can state gives the same names, types and rows as that SQL.
+
+On the odd course, jobs also take the paths meant for large data.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,7 +13,7 @@ import pytest
 
 from cohortwatch.jobs import steps
 from cohortwatch.jobs.catalogue import JOBS
-from tests.support import assert_matches_sql, scale_dir
+from tests.support import AS_IF_HUGE, assert_matches_sql, scale_dir
 
 
 def stated_result(name: str) -> str | None:
@@ -36,25 +40,33 @@ SENSITIVE_TO_NO_DATA = [
     "stream_inactivity_alerts",
     "attendance_forecast",
 ]
+CASES = [
+    *(("shared", name) for name in STATED),
+    *(("odd", name) for name in WHOLE_JOBS),
+    *(("empty", name) for name in SENSITIVE_TO_NO_DATA),
+]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(JOBS[name](spark, data_dir), stated_result(name), data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_shared_tables(spark, name):
-    check(spark, name, scale_dir("sf0.001"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_course, empty_course):
+    """The selected cases, running a few at a time in sessions of their own. Small jobs mostly wait for planning."""
+    folders = {"shared": scale_dir("sf0.001"), "odd": odd_course, "empty": empty_course}
 
+    def compare(course: str, name: str) -> None:
+        session = spark.newSession()
+        for setting, value in (AS_IF_HUGE if course == "odd" else {}).items():
+            session.conf.set(setting, value)
+        assert_matches_sql(JOBS[name](session, folders[course]), stated_result(name), folders[course])
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_odd_rows_without_broadcasts(spark, odd_course, as_if_huge, name):
-    check(spark, name, odd_course)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["course"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_NO_DATA)
-def test_on_empty_tables(spark, empty_course, name):
-    check(spark, name, empty_course)
+@pytest.mark.parametrize(("course", "name"), CASES)
+def test_job_matches_its_sql(comparisons, course, name):
+    comparisons[course, name].result()
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ import pytest
 
 from cohortwatch import Logs, build_detail_base, build_monitoring_base
 from cohortwatch.course import ABSENT, LIVE, RECORDED
+from cohortwatch.operators.sizes import MAX_INFERRED_ITEMS
 from cohortwatch.plans.monitoring import CLOSING_COLUMNS, compact_base
 from cohortwatch.reports.participation import cohort_means, participation_report
 from tests.support import at, column, make_logs, make_roster, rows
@@ -108,6 +109,13 @@ def test_pending_items_keep_numeric_order_and_ties_round_up(spark):
     assert student.pct_asistencia == 6.3
 
 
+def test_the_widest_programme_that_is_inferred(spark):
+    logs = make_logs(spark, [("s", 1, MAX_INFERRED_ITEMS, LIVE, "02-05")])
+    student = compact_base(build_monitoring_base(make_roster(spark, [1]), logs)).first()
+    assert student.celdas_sesion.split(", ") == [ABSENT] * (MAX_INFERRED_ITEMS - 1) + [LIVE]
+    assert student.complecion_min == pytest.approx(5 + 40 / MAX_INFERRED_ITEMS)
+
+
 def test_extra_roster_columns_follow_the_personal_ones(roster, logs):
     base = build_monitoring_base(roster.selectExpr("'Mérida' AS `sede. local`", "* EXCEPT (email)"), logs)
     assert base.columns[:5] == ["id", "name", "username", "sede. local", "encuesta_inicial"]

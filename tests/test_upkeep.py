@@ -43,6 +43,9 @@ def test_a_keyed_table_inserts_updates_and_deletes(spark, tmp_path):
     assert rows(reopened.read()) == [(1, "a"), (2, None), (3, "back")]
     assert rows(reopened.read(matching=table(spark, (3, ""), (4, "")).select("key"))) == [(3, "back")]
 
+    reopened.upsert(4, table(spark, (1, "seen by every reader")))
+    assert rows(keyed.read())[0] == (1, "seen by every reader")
+
 
 def test_change_sets_are_folded_into_a_full_copy(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "MAX_CHANGE_SETS", 2)
