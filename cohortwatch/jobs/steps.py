@@ -32,7 +32,6 @@ from cohortwatch.sources.csv_files import read_export, write_csv
 from cohortwatch.sources.tables import CourseTables
 
 PER_STAGE = ("escenario",)
-YEAR_START = date(2024, 1, 1)
 
 
 def _logs(spark: SparkSession, data_dir: str) -> Logs:
@@ -174,8 +173,9 @@ def pivot_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blank base that a course starts from: as of the start of its year, when the logs are empty."""
-    return flatten_lists(_standard_base(spark, data_dir, YEAR_START))
+    """The base rows of the students who are in neither log: default cells and null summaries."""
+    in_neither = " AND ".join(f"{track.count_column} IS NULL" for track in TRACKS)
+    return flatten_lists(_standard_base(spark, data_dir).where(in_neither))
 
 
 def pivot_sessions_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ DENSIFY_ASSIGNMENTS = f"""
     FROM ({ROSTER_ITEM_GRID}) g(estudiante_id, trabajo_num) LEFT JOIN trabajos USING (estudiante_id, trabajo_num)"""
 PIVOT_SESSIONS = f"SELECT id, COLUMNS('^sesion_') FROM ({wide_base(EVENTS)})"
 PIVOT_ASSIGNMENTS = f"SELECT id, COLUMNS('^trabajo_') FROM ({wide_base(EVENTS)})"
-DEFAULT_COLUMNS = wide_base(events_before("TIMESTAMP '2024-01-01'"))
+DEFAULT_COLUMNS = f"SELECT * FROM ({wide_base(EVENTS)}) ANTI JOIN {EVENTS} ON estudiante_id = id"
 PIVOT_SESSIONS_DETAIL = _details("sesion", 8)
 PIVOT_ASSIGNMENTS_DETAIL = _details("trabajo", 4)
 

@@ -42,7 +42,7 @@ def account_handles(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the sign-up, correction and withdrawal forms to a stored roster, and return it."""
     tables = CourseTables(spark, data_dir)
-    roster = StoredRoster(spark, output_folder(spark, out_dir, "roster")).start_from(tables.roster())
+    roster = StoredRoster(output_folder(spark, out_dir, "roster"), tables.roster())
     roster.apply_forms(tables.forms())
     return roster.read()
 
@@ -50,7 +50,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def survey_flags_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set a stored roster's survey flags from the submissions, and return each student's flags and what changed."""
     tables = CourseTables(spark, data_dir)
-    roster = StoredRoster(spark, output_folder(spark, out_dir, "roster")).start_from(tables.roster())
+    roster = StoredRoster(output_folder(spark, out_dir, "roster"), tables.roster())
     merged = roster.merge_surveys(tables.survey_submissions())
     return merged.selectExpr("id", *SURVEY_FLAGS, "inicial_at", "final_at", "changed")
 

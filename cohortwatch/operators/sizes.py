@@ -25,15 +25,17 @@ def distinct_items(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
     return logs.stacked().where("item_num IS NOT NULL").select(*by, "kind", "item_num").distinct()
 
 
-def infer_programme(logs: Logs, sessions: int | None = None, assignments: int | None = None) -> Programme:
+def infer_programme(
+    logs: Logs, sessions: int | None = None, assignments: int | None = None, limit: int | None = MAX_INFERRED_ITEMS
+) -> Programme:
     """A programme whose undeclared totals are the highest item numbers in the logs.
 
-    No job runs if both totals are declared.
+    A number above `limit` is refused. No job runs if both totals are declared.
     """
     totals = {track.kind: total for track, total in zip(TRACKS, (sessions, assignments))}
     unknown = [highest_item(log, track) for log, track in logs.by_track() if totals[track.kind] is None]
     for kind, total in union_all(unknown).collect() if unknown else ():
-        if total > MAX_INFERRED_ITEMS:
+        if limit is not None and total > limit:
             raise ValueError(f"The logs name {kind} {total}; clean them or declare the programme's size")
         totals[kind] = total
     return Programme(*totals.values())

@@ -64,7 +64,7 @@ def summarise_log(
 def summarise_students(logs: Logs, programme: Programme | None = None) -> DataFrame:
     """Both logs' summary per account that occurs in either; the programme is inferred unless given."""
     sessions, assignments = logs.map(lambda log, track: tally(log, summary_measures(track)))
-    columns = summary_columns((programme or infer_programme(logs)).totals)
+    columns = summary_columns((programme or infer_programme(logs, limit=None)).totals)
     return _finish(sessions.join(assignments, "estudiante_id", "full"), columns)
 
 

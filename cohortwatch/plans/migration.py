@@ -39,9 +39,10 @@ def migrate_dense_logs(dense: Logs, out_dir: str) -> Migration:
             .selectExpr(*track.log_types, "escenario")
         )
         stored = write_table(sparse, f"{out_dir}/{track.log_name}", ["escenario"])
-        logger.info("%s: %d times were unreadable and are now null", track.log_name, figures.get["unreadable"])
+        count = figures.get["unreadable"]
+        logger.log(logging.WARNING if count else logging.INFO, "%s had %d unreadable times", track.log_name, count)
         # Spark reads the folder of an empty label back as null.
-        return stored.fillna({"escenario": ""}), figures.get["unreadable"]
+        return stored.fillna({"escenario": ""}), count
 
     logs, unreadable = zip(*in_parallel(dense.sessions.sparkSession, migrate, dense.by_track()))
     return Migration(Logs(*logs), {track.log_name: count for track, count in zip(TRACKS, unreadable)})

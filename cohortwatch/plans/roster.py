@@ -5,11 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cohortwatch.course import ANSWER_COLUMNS, ROSTER_TYPES, SURVEY_FLAGS
 from cohortwatch.functions.draws import DEFAULT_SEED, integer_between
-from cohortwatch.functions.sql import exprs, listed, schema_of
+from cohortwatch.functions.sql import exprs, listed
 from cohortwatch.operators.columns import cast_columns, require_columns, with_exprs
 from cohortwatch.operators.tallies import attach_to_roster
 from cohortwatch.sources.stores import KeyedTable
@@ -74,21 +74,18 @@ class StoredRoster:
     forgetting it. So batches of forms give the same roster in any order and however often they come.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = schema_of(ROSTER_TYPES | {"_form_rank": FORM_RANK_TYPE, "_withdrawn": "boolean"})
-        self._table = KeyedTable(spark, folder, schema, key=["id"])
-
-    def start_from(self, roster: DataFrame) -> StoredRoster:
-        """Store a first copy of the roster, unless one is stored already."""
-        require_columns(roster, ROSTER_TYPES, "roster")
+    def __init__(self, folder: str, initial: DataFrame):
+        """Open the roster in `folder`. If there is none yet, it starts as a copy of `initial`."""
+        require_columns(initial, ROSTER_TYPES, "roster")
+        marks = [f"CAST(NULL AS {FORM_RANK_TYPE}) AS _form_rank", "false AS _withdrawn"]
+        first_copy = cast_columns(initial, ROSTER_TYPES).selectExpr("*", *marks)
+        self._table = KeyedTable(initial.sparkSession, folder, first_copy.schema, key=["id"])
         if self._table.is_new:
-            marks = [f"CAST(NULL AS {FORM_RANK_TYPE}) AS _form_rank", "false AS _withdrawn"]
-            self._table.replace("start", cast_columns(roster, ROSTER_TYPES).selectExpr("*", *marks))
-        return self
+            self._table.replace("start", first_copy)
 
     def read(self) -> DataFrame:
         """The current roster."""
-        return self._table.read().where("NOT _withdrawn").selectExpr(*ROSTER_TYPES)
+        return self._table.read().where("NOT _withdrawn").drop("_form_rank", "_withdrawn")
 
     def apply_forms(self, forms: DataFrame) -> None:
         """Enrol, correct or withdraw each student as their latest form says.

@@ -6,10 +6,12 @@ number of those sets, so the work per item doesn't grow with the roster.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
-from cohortwatch.functions.itemsets import has, only, up_to
+from cohortwatch.functions.itemsets import has, only, set_of, up_to
 from cohortwatch.functions.sql import exprs, listed, numbers_to
 from cohortwatch.operators.columns import LIST_SEPARATOR, with_each_of
 from cohortwatch.operators.logs import Logs
@@ -30,6 +32,7 @@ def retention_funnel(roster: DataFrame, logs: Logs, programme: Programme = STAND
         for track in TRACKS
         for item in programme.items(track)
     ]
+    # `own` is the part of a pattern that belongs to the item's track.
     so_far = f"(own & {up_to('item_num')})"
     groups = {
         "n_done": has("own", "item_num"),
@@ -53,10 +56,12 @@ def item_correlation(roster: DataFrame, logs: Logs, programme: Programme = STAND
     The counts are summed as a matrix with one row per item, so no student is turned into pairs.
     """
     names = programme.item_names()
-    columns = [
-        f"struct({b} AS b, {_students(has('done', b))} AS n_b, {_students(f'did_a AND {has('done', b)}')} AS n_both)"
-        for b in range(1, len(names) + 1)
-    ]
+
+    def matrix_column(b: int) -> str:
+        did_b = has("done", b)
+        return f"struct({b} AS b, {_students(did_b)} AS n_b, {_students(f'did_a AND {did_b}')} AS n_both)"
+
+    columns = [matrix_column(b) for b in range(1, len(names) + 1)]
     covariance = "DOUBLE(n) * n_both - DOUBLE(n_a) * n_b"
     spread = "sqrt(DOUBLE(n_a) * (n - n_a) * n_b * (n - n_b))"
     return (
@@ -91,11 +96,12 @@ def frequent_pending_sets(
     sets = materialize(engaged.selectExpr(f"{up_to(len(names))} & ~done AS items", "n_students"), "pending-patterns")
     n_engaged = sets.selectExpr("coalesce(sum(n_students), 0)").first()[0]
 
-    for skip in range(0, len(names), ITEMS_PER_PASS):
+    for first in range(1, len(names) + 1, ITEMS_PER_PASS):
+        handled = range(first, min(first + ITEMS_PER_PASS, len(names) + 1))
+        choices = [set_of(choice) for size in range(len(handled) + 1) for choice in combinations(handled, size)]
         sets = (
-            sets.selectExpr("*", f"explode(sequence(0L, {2**ITEMS_PER_PASS - 1}L)) AS choice")
-            .selectExpr("*", f"shiftleft(choice, {skip}) AS dropped")
-            .where("(items & dropped) = dropped AND bit_count(dropped) = bit_count(choice)")
+            sets.selectExpr("*", f"explode(array({', '.join(choices)})) AS dropped")
+            .where("(items & dropped) = dropped")
             .groupBy(*exprs("items - dropped AS items"))
             .agg(*exprs("sum(n_students) AS n_students"))
         )

@@ -72,20 +72,21 @@ class StreamJob(ABC, Generic[Source]):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        # By default, each file of a micro-batch would be looked up by a task of its own.
-        defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        if self.stateful:
-            # State partitions are fixed at the first start and never coalesced.
-            defaults |= STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
-        with _session_defaults(self.spark, defaults):
+        # State partitions are fixed at the first start and never coalesced, so they default to one per core.
+        defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": self._cores()}
+        with _session_defaults(self.spark, defaults if self.stateful else {}):
             return writer.start()
 
     def catch_up(self, source: Source) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(source).awaitTermination()
+        # A backlog can hold thousands of files, and by default each is looked up by a task of its own.
+        with _session_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self._cores()}):
+            self.start(source).awaitTermination()
         return self.read()
 
+    def _cores(self) -> str:
+        return str(self.spark.sparkContext.defaultParallelism)
+
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         if not self.stateful:
             self.store(rows, batch)
@@ -98,7 +99,7 @@ class StreamJob(ABC, Generic[Source]):
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a stream copies the session's settings when it starts."""
+    """Fill in unset settings until the block ends. A stream that starts inside it keeps a copy."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.driver.memory", "2g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import ASSIGNMENTS, ROSTER_TYPES, SESSIONS, Track
 from cohortwatch.functions.sql import schema_of
+from cohortwatch.jobs.catalogue import JOBS
 from cohortwatch.operators.logs import Logs
 from cohortwatch.runtime import literal_table
 
@@ -29,6 +32,12 @@ def scale_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def stated_result(job: str) -> str | None:
+    """The SQL that states a ready-made job's result, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a course folder."""
     connection = duckdb.connect(config={"threads": 2})

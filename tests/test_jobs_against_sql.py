@@ -6,20 +6,12 @@ On the odd course, jobs also take the paths meant for large data.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from cohortwatch.jobs import steps
 from cohortwatch.jobs.catalogue import JOBS
-from tests.support import AS_IF_HUGE, assert_matches_sql, scale_dir
-
-
-def stated_result(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
+from tests.support import AS_IF_HUGE, assert_matches_sql, scale_dir, stated_result
 
 STATED = [name for name in JOBS if stated_result(name)]
 WHOLE_JOBS = [name for name in STATED if JOBS[name].__module__ != steps.__name__]

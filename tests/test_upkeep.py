@@ -110,8 +110,8 @@ def test_forms_give_one_roster_in_any_order_and_after_a_stop(spark, odd_course,
     tables = CourseTables(spark, odd_course)
     forms = tables.forms()
     with pytest.raises(Exception, match="stopped"):
-        StoredRoster(spark, str(tmp_path)).start_from(tables.roster()).apply_forms(failing(forms))
-    stored = StoredRoster(spark, str(tmp_path))
+        StoredRoster(str(tmp_path), tables.roster()).apply_forms(failing(forms))
+    stored = StoredRoster(str(tmp_path), tables.roster().limit(0))
     assert rows(stored.read()) == rows(tables.roster())
 
     for batch in ("solicitud_id >= 500", "solicitud_id < 500", "solicitud_id >= 500"):
@@ -121,11 +121,12 @@ def test_forms_give_one_roster_in_any_order_and_after_a_stop(spark, odd_course,
 
 def test_merging_surveys_touches_only_flags_and_only_once(spark, odd_course, tmp_path):
     tables = CourseTables(spark, odd_course)
-    stored = StoredRoster(spark, str(tmp_path)).start_from(tables.roster())
+    roster = tables.roster().selectExpr("'Mérida' AS sede", "*")
+    stored = StoredRoster(str(tmp_path), roster)
     report = stored.merge_surveys(tables.survey_submissions())
     merged = rows(stored.read())
-    assert merged == rows(report.select(*stored.read().columns)) != rows(tables.roster())
-    assert [row[:-2] for row in merged] == [row[:-2] for row in rows(tables.roster())]
+    assert merged == rows(report.select(*stored.read().columns)) != rows(roster)
+    assert [row[:-2] for row in merged] == [row[:-2] for row in rows(roster)]
 
     assert stored.merge_surveys(tables.survey_submissions()).where("changed").isEmpty()
     assert rows(stored.read()) == merged
