@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 
@@ -10,12 +11,16 @@ from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
 from cohortwatch.functions.draws import DEFAULT_SEED
 from cohortwatch.functions.sql import exprs, is_among, literal
 from cohortwatch.functions.text import ACCENTED, PLAIN, folded
-from cohortwatch.operators.columns import LIST_SEPARATOR
+from cohortwatch.operators.columns import LIST_SEPARATOR, with_exprs
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.progress import with_score
 from cohortwatch.runtime import in_parallel, materialize
 
 WORD = r"\p{L}{3,}+"
+HAS_WORDS = "size(words) > 0"
+
+# Answers with the same words are learned from once, and a pasted text weighs no more than this share.
+MAX_COPY_SHARE = 0.01
 
 # A word tells themes apart if several answers use it, but not so many that it is a turn of phrase.
 MIN_ANSWERS = 2
@@ -67,40 +72,59 @@ def answer_topics(
 def assign_topics(
     roster: DataFrame, topics: int, max_share: float = MAX_ANSWER_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The `id`, telling `words` and `topic` (from 1) of every student whose answer has such words.
+    """The `id`, telling `words` and `topic` (from 1) of every student whose answer has such words."""
+    answers = materialize(roster.selectExpr("id", f"{_words('pregunta_2')} AS words"), "answers").where(HAS_WORDS)
+    most_weight = max(MIN_ANSWERS, int(MAX_COPY_SHARE * answers.count()))
+    weighted = answers.groupBy("words").agg(*exprs(f"least(count(*), {most_weight}D) AS weight"))
+    wordings = materialize(weighted, "wordings")
+
+    vocabulary = _vocabulary(wordings, max_share)
+    telling = _only_words_in(answers, vocabulary)
+    if len(vocabulary) < 2 or topics < 2:
+        clustered = telling.selectExpr("*", "0 AS prediction")
+    else:
+        clustered = _fit_topics(_only_words_in(wordings, vocabulary), vocabulary, topics, seed).transform(telling)
+    return materialize(clustered.selectExpr("id", "words", "prediction + 1 AS topic"), "topics")
+
+
+def _fit_topics(wordings: DataFrame, vocabulary: list[str], topics: int, seed: int) -> PipelineModel:
+    """A model that predicts a cluster from `words`.
 
     Short answers on one theme often share no word. So their word vectors are first projected on the
     leading principal components, where words that occur together point the same way, and k-means
     then groups the directions.
     """
-    answers = materialize(roster.selectExpr("id", f"{_words('pregunta_2')} AS words"), "answers")
-    vocabulary = _vocabulary(answers, max_share)
-    telling = f"filter(words, word -> {is_among('word', vocabulary)})"
-    kept = answers.selectExpr("id", f"{telling} AS words").where("size(words) > 0")
-    if len(vocabulary) < 2 or topics < 2:
-        return materialize(kept.selectExpr("*", "1 AS topic"), "single-topic")
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
+        Normalizer(inputCol="counts", outputCol="unit"),
+    ]
+    projection = PCA(k=min(topics, len(vocabulary)) - 1, inputCol="unit", outputCol="projected")
+    stages.append(projection.fit(PipelineModel(stages).transform(wordings)))
+    stages.append(Normalizer(inputCol="projected", outputCol="features"))
+    points = PipelineModel(stages).transform(wordings)
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=topics, weightCol="weight", seed=seed + start).fit(points)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(kept))
-    projection = PCA(k=min(topics, len(vocabulary)) - 1, inputCol="unit", outputCol="projected").fit(vectors)
-    directions = Normalizer(inputCol="projected", outputCol="features").transform(projection.transform(vectors))
-    points = materialize(directions.select("id", "words", "features"), "answer-vectors")
-    starts = range(seed, seed + K_MEANS_STARTS)
-    fits = in_parallel(roster.sparkSession, lambda start: KMeans(k=topics, seed=start).fit(points), starts)
-    clusters = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return clusters.transform(points).selectExpr("id", "words", "prediction + 1 AS topic")
+    fits = in_parallel(wordings.sparkSession, fit, range(K_MEANS_STARTS))
+    return PipelineModel([*stages, min(fits, key=lambda clusters: clusters.summary.trainingCost)])
 
 
 def _words(text: str) -> str:
-    """The distinct folded words of a whole text."""
-    return f"array_distinct(regexp_extract_all({folded(text)}, {literal(WORD)}, 0))"
+    """The distinct folded words of a whole text, in alphabetical order."""
+    return f"sort_array(array_distinct(regexp_extract_all({folded(text)}, {literal(WORD)}, 0)))"
+
+
+def _only_words_in(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    return with_exprs(texts, {"words": f"filter(words, word -> {is_among('word', vocabulary)})"}).where(HAS_WORDS)
 
 
-def _vocabulary(answers: DataFrame, max_share: float) -> list[str]:
+def _vocabulary(wordings: DataFrame, max_share: float) -> list[str]:
     unaccent = str.maketrans(ACCENTED, PLAIN)
     stop_words = [word.translate(unaccent) for word in StopWordsRemover.loadDefaultStopWords("spanish")]
-    most = max(MIN_ANSWERS, max_share * answers.where("size(words) > 0").count())
-    usage = answers.selectExpr("explode(words) AS word").groupBy("word").agg(*exprs("count(*) AS n"))
+    (total,) = wordings.selectExpr("coalesce(sum(weight), 0)").first()
+    most = max(MIN_ANSWERS, max_share * total)
+    usage = wordings.selectExpr("explode(words) AS word", "weight").groupBy("word").agg(*exprs("sum(weight) AS n"))
     telling = usage.where(f"n BETWEEN {MIN_ANSWERS} AND {most} AND NOT {is_among('word', stop_words)}")
     return [row.word for row in telling.orderBy(*exprs("-n", "word")).limit(MAX_VOCABULARY).collect()]
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import numpy as np
@@ -22,6 +23,11 @@ MAX_PARALLEL_ACTIONS = 8
 MAX_MATRIX_ROWS = 200_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as the cluster names it in `spark.checkpoint.dir`.
 
@@ -31,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortwatch-"))
     return context.getCheckpointDir()
@@ -53,6 +59,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

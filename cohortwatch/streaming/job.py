@@ -15,6 +15,8 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortwatch.runtime import is_local, session_settings
+
 Source = TypeVar("Source")
 
 # Used unless the session has its own values.
@@ -25,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A backlog can hold thousands of files, and Spark would look each one up in a task of its own.
+BACKLOG_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
 
 @contextmanager
@@ -72,20 +76,25 @@ class StreamJob(ABC, Generic[Source]):
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        # State partitions are fixed at the first start and never coalesced, so they default to one per core.
-        defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": self._cores()}
-        with _session_defaults(self.spark, defaults if self.stateful else {}):
+        # A stream keeps a copy of the settings that it starts with.
+        with session_settings(self.spark, self._state_settings() if self.stateful else {}):
             return writer.start()
 
     def catch_up(self, source: Source) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        # A backlog can hold thousands of files, and by default each is looked up by a task of its own.
-        with _session_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self._cores()}):
+        with session_settings(self.spark, self._unless_set(BACKLOG_SETTINGS)):
             self.start(source).awaitTermination()
         return self.read()
 
-    def _cores(self) -> str:
-        return str(self.spark.sparkContext.defaultParallelism)
+    def _unless_set(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+
+    def _state_settings(self) -> dict[str, str]:
+        settings = self._unless_set(STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and on one machine more than one per core only add commits.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         if not self.stateful:
@@ -95,16 +104,3 @@ class StreamJob(ABC, Generic[Source]):
             # State is committed by computing every partition, even if `store` then skips a replayed batch.
             rows.count()
             self.store(rows, batch)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings until the block ends. A stream that starts inside it keeps a copy."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

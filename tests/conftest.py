@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortwatch.runtime import session_settings
 from tests.courses import write_course
 from tests.support import AS_IF_HUGE
 
@@ -40,11 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Take the paths meant for large data."""
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_HUGE:
-        spark.conf.unset(name)
+    with session_settings(spark, AS_IF_HUGE):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from cohortwatch.course import LIVE, RECORDED, SESSIONS
 from cohortwatch.plans.intake import build_base_from_uploads, ingest
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import literal_table, session_settings
 from cohortwatch.sources.csv_files import infer_csv, read_csv, read_export, write_csv
 from cohortwatch.sources.csv_lines import parse_lines, read_lines
 from tests.support import at, rows
@@ -114,11 +114,8 @@ def test_the_intake_stores_a_typed_table_and_a_quarantine(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "sesiones_año+1.csv").write_text("".join(f"line {number}\r\n" for number in range(1, 3001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = read_lines(spark, [str(tmp_path)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [("sesiones_año+1.csv", number, f"line {number}") for number in range(1, 3001)]
     assert rows(lines.select("archivo", "linea", "texto")) == expected
 

@@ -173,6 +173,14 @@ def test_topics_recover_planted_themes_from_whole_texts(spark):
     assert {topic for _, topic in assigned} == {1, 2, 3}
 
 
+def test_a_pasted_answer_keeps_its_theme(spark, data_dir):
+    roster = CourseTables(spark, data_dir).roster().select("id", "pregunta_2")
+    pasted = spark.range(-700, 0).selectExpr("id", "'Pienso impulsar mi taller en el mercado.' AS pregunta_2")
+    assigned = topics.assign_topics(roster.unionByName(pasted), 6)
+    assert assigned.where("id < 0").count() == 700
+    assert assigned.where("id < 0 OR array_contains(words, 'negocio')").select("topic").distinct().count() == 1
+
+
 def test_topics_cover_the_roster_and_differ_in_completion(spark, data_dir):
     found = modelling.answer_topics(spark, data_dir).toArrow().to_pandas().set_index("topic").sort_index()
     assert found.n_students.sum() == len(done_matrix(data_dir))

@@ -14,7 +14,7 @@ from cohortwatch.operators.components import connected_components
 from cohortwatch.operators.percentiles import exact_percentiles
 from cohortwatch.operators.skew import fits_broadcast, frequent_values, heavy_keys, lookup_join
 from cohortwatch.operators.spans import merge_spans, slot_spans
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import literal_table, session_settings
 from tests.support import rows
 
 START = datetime(2024, 3, 10)
@@ -52,12 +52,9 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, as_if_huge,
 
 
 def test_a_salted_join_spreads_heavy_and_null_keys(spark, skewed, as_if_huge):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(skewed, spark.range(5000).selectExpr("id AS key", "-id AS value"), ["key"])
         placed = rows(joined.selectExpr("spark_partition_id()", "key", "value"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     for heavy in (7, None):
         assert max(Counter(task for task, key, _ in placed if key == heavy).values()) < 30_000 / 2
 
