@@ -21,8 +21,9 @@ def cell_is_done(track: Track, cell: str) -> str:
 
 def pending_items(track: Track, programme: Programme) -> str:
     """The names of a row's undone cells of a track, as a list in item order."""
-    names = [f"IF({cell_is_done(track, cell)}, '', '{cell}')" for cell in programme.item_names(track)]
-    return f"array_remove(CAST(array({', '.join(names)}) AS ARRAY<STRING>), '')"
+    names = [f"IF({cell_is_done(track, cell)}, NULL, '{cell}')" for cell in programme.item_names(track)]
+    # `array_compact` also has the effect of `sql.unfused`, which a base's wide projection needs.
+    return f"array_compact(CAST(array({', '.join(names)}) AS ARRAY<STRING>))"
 
 
 def done_cells(track: Track, programme: Programme) -> str:

@@ -62,6 +62,16 @@ def numbers_to(last: int) -> str:
     return f"sequence(1, {last})" if last >= 1 else "CAST(array() AS ARRAY<INT>)"
 
 
+def unfused(expression: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Spark then generates the projection as many small methods. Dozens of computed columns fused with
+    the joins before them make one huge method, which the JVM is slow to compile. Any function that
+    takes a lambda has this effect.
+    """
+    return f"transform(array({expression}), same -> same)[0]"
+
+
 def schema_of(types: Mapping[str, str]) -> str:
     """Column names and types as a schema."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())

@@ -21,7 +21,7 @@ from cohortwatch.plans.exports import (
 )
 from cohortwatch.plans.intake import build_base_from_uploads
 from cohortwatch.plans.monitoring import build_monitoring_base, compact_base
-from cohortwatch.reports.quality import preview
+from cohortwatch.reports.quality import describe_columns, preview
 from cohortwatch.runtime import literal_table
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.scenarios import resolve_scenarios
@@ -119,7 +119,9 @@ def monitoring_base_from_csv(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def exported_base_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the base as CSV, open it as a recipient would, and show its first five students."""
-    folder = output_folder(spark, out_dir, "base-csv")
-    export_base(monitoring_base_fixed_totals(spark, data_dir), folder)
-    return preview(cast_columns(open_exported_base(spark, folder).selectExpr(*PREVIEW_FIGURES), PREVIEW_FIGURES))
+    """Export the base as CSV, open it as a recipient would, store its schema and show its first five students."""
+    folder = output_folder(spark, out_dir, "preview")
+    export_base(monitoring_base_fixed_totals(spark, data_dir), f"{folder}/bm")
+    exported = open_exported_base(spark, f"{folder}/bm")
+    write_table(describe_columns(exported), f"{folder}/schema")
+    return preview(cast_columns(exported.selectExpr(*PREVIEW_FIGURES), PREVIEW_FIGURES))

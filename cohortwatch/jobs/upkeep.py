@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS
 from cohortwatch.functions.sql import looked_up
+from cohortwatch.functions.times import parse_cutoff
 from cohortwatch.jobs.common import base_overview, output_folder, roster_and_logs, whole_points
 from cohortwatch.operators.columns import arrange_columns
 from cohortwatch.plans import snapshots
@@ -55,9 +58,12 @@ def survey_flags_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merged.selectExpr("id", *SURVEY_FLAGS, "inicial_at", "final_at", "changed")
 
 
-def weekly_monitoring_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every student's progress on each Monday of the course, and return the stored snapshots."""
-    weekly = snapshots.weekly_snapshots(*roster_and_logs(spark, data_dir))
+def weekly_monitoring_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str | None = None
+) -> DataFrame:
+    """Store every student's progress on each Monday of the course, or redo one cutoff, and return all snapshots."""
+    cutoffs = None if cutoff is None else [parse_cutoff(cutoff)]
+    weekly = snapshots.weekly_snapshots(*roster_and_logs(spark, data_dir), cutoffs=cutoffs)
     stored = snapshots.store_snapshots(weekly, output_folder(spark, out_dir, "snapshots"))
     return whole_points(stored, "score", "score_change")
 

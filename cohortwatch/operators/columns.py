@@ -54,7 +54,5 @@ def arrange_columns(table: DataFrame, first: Sequence[str], last: Sequence[str]
 def flatten_lists(table: DataFrame) -> DataFrame:
     """Turn every list column into text separated by comma and space; an empty list gives ''."""
     lists = [name for name, data_type in table.dtypes if data_type.startswith("array")]
-    separator = literal(LIST_SEPARATOR)
-    return with_exprs(
-        table, {name: f"array_join(CAST({quoted(name)} AS ARRAY<STRING>), {separator})" for name in lists}
-    )
+    texts = {name: f"transform({quoted(name)}, item -> CAST(item AS STRING))" for name in lists}
+    return with_exprs(table, {name: f"array_join({items}, {literal(LIST_SEPARATOR)})" for name, items in texts.items()})

@@ -20,7 +20,7 @@ from cohortwatch.course import (
     Programme,
     Track,
 )
-from cohortwatch.functions.sql import looked_up, quoted
+from cohortwatch.functions.sql import looked_up, quoted, unfused
 from cohortwatch.operators.columns import arrange_columns, require_columns
 from cohortwatch.operators.labels import attach_per_label, distinct_totals
 from cohortwatch.operators.logs import Logs
@@ -71,6 +71,7 @@ def _finish(
 ) -> DataFrame:
     cells = {name: cell for track in TRACKS for name, cell in detail_columns(track, items[track]).items()}
     summaries = summary_columns(totals)
+    summaries["ultima_actividad"] = unfused(summaries["ultima_actividad"])
     return tallied.selectExpr(
         *map(quoted, keep),
         *(f"{cell} AS {quoted(name)}" for name, cell in cells.items()),

@@ -15,6 +15,7 @@ from cohortwatch.operators.columns import flatten_lists
 from cohortwatch.operators.logs import IS_POSITIVE, IS_VALID, Logs, per_kind, union_all
 from cohortwatch.operators.rules import STUDENT_FAULTS, clock_faults, content_faults, roster_marks
 from cohortwatch.operators.tallies import TIME_ORDER, roster_ids
+from cohortwatch.runtime import literal_table
 
 CELL = ("kind", "estudiante_id", "item_num")
 NAMES_A_CELL = "estudiante_id IS NOT NULL AND item_num IS NOT NULL"
@@ -32,6 +33,12 @@ def profile_table(table: DataFrame, name: str) -> DataFrame:
     return one_row.selectExpr(f"{literal(name)} AS table_name", "inline(columns)")
 
 
+def describe_columns(table: DataFrame) -> DataFrame:
+    """A table's column names and types, in order. Unlike `profile_table`, this reads no rows."""
+    columns = [(place, name, data_type) for place, (name, data_type) in enumerate(table.dtypes, start=1)]
+    return literal_table(table.sparkSession, columns, "ordinal int, column_name string, data_type string")
+
+
 def preview(base: DataFrame, rows: int = 5) -> DataFrame:
     """The students with the lowest ids, for a first look at a base."""
     return base.orderBy("id").limit(rows)
