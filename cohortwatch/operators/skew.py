@@ -7,11 +7,13 @@ such as a log in which a shared classroom account has a third of the events.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.sql import exprs, is_among, quoted
+from cohortwatch.runtime import measured
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.cohortwatch.broadcastBytes", 32 * 1024 * 1024)
@@ -75,13 +77,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _total_bytes(table: DataFrame) -> str:
+    """An aggregate for a table's size in memory. A nested value counts four bytes per character of its text."""
+    sizes = [f"{8 * (len(table.columns) + 1)}L"]
+    for name, data_type in table.dtypes:
+        if data_type in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif data_type.startswith(("array", "map", "struct")):
+            sizes.append(f"4L * coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)")
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of texts and fixed-width values is small enough for every executor."""
-    if any(data_type.startswith(("array", "map", "struct")) for _, data_type in table.dtypes):
-        return False
-    texts = [quoted(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]
-    row_bytes = [f"{8 * (len(table.columns) + 1)}L", *(f"coalesce(octet_length({text}), 0)" for text in texts)]
-    ((size,),) = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").collect()
+    """Measure whether a table is small enough for every executor."""
+    ((size,),) = table.selectExpr(_total_bytes(table)).collect()
     return size <= _setting(table.sparkSession, BROADCAST_BYTES)
 
 
@@ -109,3 +118,26 @@ def lookup_join(
     if small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, heavy_keys(rows if origin is None else origin, on[0]))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table whose size was measured as it was written, so that joins to it need no further scan."""
+
+    rows: DataFrame
+    count: int
+    small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, purpose: str) -> Lookup:
+        """Compute `rows` into the shared folder."""
+        stored, size = measured(rows, purpose, rows_written="count(*)", bytes_written=_total_bytes(rows))
+        return cls(stored, size["rows_written"], size["bytes_written"] <= _setting(rows.sparkSession, BROADCAST_BYTES))
+
+    def onto(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Join to `rows`, which may be skewed on `key`, as `lookup_join` does."""
+        return lookup_join(rows, self.rows, [key], how, small=self.small)
+
+    def select(self, *columns: str) -> Lookup:
+        """Some of the columns, perhaps under other names."""
+        return Lookup(self.rows.selectExpr(*columns), self.count, self.small)

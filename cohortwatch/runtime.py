@@ -7,21 +7,28 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortwatch.sources.folders import literal_path, locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 MAX_MATRIX_ROWS = 200_000
 
+# The tables written inside the innermost `temporary_steps` block, by folder.
+_open_steps: ContextVar[dict[str, DataFrame]] = ContextVar("open_steps")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
@@ -56,7 +63,40 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, f"steps/{purpose}")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(literal_path(folder))
+    _open_steps.get({})[folder] = table
+    return table
+
+
+def measured(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict]:
+    """As `materialize`, with the values of some aggregates that are taken during the write."""
+    observation = Observation()
+    figures = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *figures), purpose), observation.get
+
+
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that `materialize` writes inside the block, once the block ends.
+
+    Yields a function that spares one of those tables and returns it. That table then belongs to the
+    enclosing block, if there is one.
+    """
+    enclosing, steps = _open_steps.get({}), {}
+
+    def keep(table: DataFrame) -> DataFrame:
+        (folder,) = (folder for folder, step in steps.items() if step is table)
+        enclosing[folder] = steps.pop(folder)
+        return table
+
+    token = _open_steps.set(steps)
+    try:
+        yield keep
+    finally:
+        _open_steps.reset(token)
+        for folder, step in steps.items():
+            file_system, location = locate(step.sparkSession, folder)
+            file_system.delete(location, True)
 
 
 @contextmanager
@@ -80,7 +120,7 @@ def in_parallel(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -37,9 +37,15 @@ def section(quarantine_if: str) -> str:
     return f"IF({quarantine_if}, 'quarantine', 'clean') AS section"
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path on it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -55,7 +61,7 @@ def replacing(spark: SparkSession, folder: str, contents: str = TABLE_CONTENTS)
     A file, or a folder that holds more than the `contents` of an earlier output, is refused: its
     path is probably mistyped.
     """
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         yield folder
         return
@@ -90,20 +96,14 @@ def _stored(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(literal_path(folder))
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path on it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{literal_path(folder)}/{pattern}")
     return file_system.globStatus(location) or ()
 
 
 def _beside(spark: SparkSession, folder: str, shelf: str) -> str:
     """An unused path named after a folder, in the subfolder `shelf` of its parent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     parent = file_system.makeQualified(location).getParent().toString()
     return f"{parent}/{shelf}/{location.getName()}-{uuid.uuid4().hex[:12]}"
 
@@ -115,7 +115,7 @@ def _put_in_place(spark: SparkSession, staged: str, folder: str) -> None:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     if not (file_system.mkdirs(destination.getParent()) and file_system.rename(origin, destination)):
         raise OSError(f"Could not rename {source} to {target}")
