@@ -100,6 +100,7 @@ class TreeEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks, self._base = ranks, max(ranks.values()) + 2
+        self._tokens, self._token_ids = pa.array(list(ranks)), pa.array(list(ranks.values()))
         self._lengths = np.zeros(self._base, np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -120,9 +121,14 @@ class TreeEncoder:
         starts_word[spaces] = np.array([byte not in SPACE_ENDINGS for byte in range(256)])[raw.values[spaces - 1]]
         words, in_texts = distinct_parts(raw, starts_word)
 
-        pieces = bytes_of(pa.array(list(chain.from_iterable(map(self._matches, words.to_pandas()))), pa.string()))
-        ids = np.empty(len(pieces.values), np.int32)
-        self._reduce(pieces.values, ids, pieces.offsets[:-1], pieces.offsets[1:])
+        matches = chain.from_iterable(map(self._matches, words.to_numpy(zero_copy_only=False)))
+        matches = pa.array(list(matches), pa.binary())
+        # A match that is a token as a whole is taken as it is, whether or not merging would lead to it.
+        pieces = bytes_of(matches)
+        whole = self._token_ids.take(pc.index_in(matches, self._tokens)).fill_null(NO_TOKEN).to_numpy()
+        ids, low, high = np.full(len(pieces.values), NO_TOKEN, np.int32), pieces.offsets[:-1], pieces.offsets[1:]
+        ids[low] = whole
+        self._reduce(pieces.values, ids, low[whole == NO_TOKEN], high[whole == NO_TOKEN])
 
         of_words = Ragged(ids, bytes_of(words).offsets).where(ids != NO_TOKEN)
         places = ranges(of_words.offsets[in_texts.values], of_words.lengths[in_texts.values])

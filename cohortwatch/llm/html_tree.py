@@ -37,7 +37,7 @@ IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (TABLE_PARTS, {"table", "template"})),
 }
 
-# Deeper elements become siblings, as in browsers. Their text is kept.
+# Deeper elements are flattened, as in browsers. Their text is kept.
 MAX_DEPTH = 128
 
 MARKUP = re.compile(
@@ -60,12 +60,15 @@ class Element:
 
 def build_tree(html: str) -> Element:
     """Parse any text as a page. Elements that are not displayed are left out with all that they hold."""
-    tokens = list(_tokens(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")))
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    tokens = list(_tokens(html))
     sheet = _style_sheet("\n".join(text for closing, tag, _, text in tokens if tag == "style" and not closing))
     builder = _Builder(sheet)
     for closing, tag, attributes, text in tokens:
-        if tag and tag not in ("html", "head", "body", "colgroup"):
-            builder.end(tag) if closing else builder.start(tag, attributes)
+        if closing:
+            builder.end(tag)
+        elif tag and tag not in ("html", "head", "body", "colgroup"):
+            builder.start(tag, attributes)
         if text:
             builder.attach(text)
     return builder.open[0]
@@ -89,7 +92,7 @@ def _tokens(html: str) -> Iterator[tuple[bool, str, str, str]]:
 
 def _unescaped(text: str) -> str:
     # Python refuses to read a number of thousands of digits, which is no character anyway.
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", text) if "&#" in text else text)
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text) if "&#" in text else text)
 
 
 def _style_sheet(css: str) -> dict[str, dict[str, str]]:
@@ -129,9 +132,10 @@ class _Builder:
 
         element = self._element(tag, markup)
         holds_content = tag not in VOID and not (markup.endswith("/") and self._is_foreign(tag))
-        if holds_content and len(self.open) >= MAX_DEPTH:
-            self.open.pop()
-        if element.style.get("display") != "none":
+        shown = element.style.get("display") != "none"
+        if holds_content and len(self.open) >= (MAX_DEPTH if shown else 2 * MAX_DEPTH):
+            return self.attach(Element("div", {}, {}) if tag in BLOCKS or tag in TABLE_PARTS else "")
+        if shown:
             self.attach(element)
         if holds_content:
             self.open.append(element)

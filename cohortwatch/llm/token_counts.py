@@ -57,22 +57,24 @@ class PieceCounter:
     def __init__(self, model: bytes):
         reader = SentencePieceProcessor(model_proto=model)
         ids = list(range(len(reader)))
-        special = np.any([kind(ids) for kind in (reader.is_control, reader.is_unknown, reader.is_unused, reader.is_byte)], 0)
-        ordinary = np.flatnonzero(~special).tolist()
+        special = [kind(ids) for kind in (reader.is_control, reader.is_unknown, reader.is_unused, reader.is_byte)]
+        ordinary = np.flatnonzero(~np.any(special, axis=0)).tolist()
         pieces, scores = reader.id_to_piece(ordinary), reader.get_score(ordinary)
 
         self._normalize, self._has_bytes = reader.normalize, any(reader.is_byte(ids))
-        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self._matcher = ahocorasick.Automaton()
-        for number, piece in enumerate(pieces):
-            self._matcher.add_word(piece, number)
-        self._matcher.make_automaton()
+        self._spans_words = SPACE not in pieces or any(SPACE in piece.lstrip(SPACE) for piece in pieces)
 
         # Two pieces are added: any unknown character, and a filler that never wins.
         self._unknown, self._filler = len(pieces), len(pieces) + 1
         self._lengths = np.array([*map(len, pieces), 1, 1])
         self._scores = np.array([*scores, min(scores) - UNKNOWN_PENALTY, -np.inf])
 
+        # The automaton tries a node's branches in the order of their making, so the word separator goes first.
+        self._matcher = ahocorasick.Automaton()
+        for number, piece in [(self._filler, " "), *enumerate(pieces)]:
+            self._matcher.add_word(piece, number)
+        self._matcher.make_automaton()
+
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of pieces and score."""
         words, in_texts = self._words(texts)
