@@ -1,7 +1,8 @@
 """Classes of texts whose sets are similar, found without listing the pairs of a large group.
 
-A `Method` turns a text into a set, names the buckets in which similar sets must meet, and screens
-pairs by small sketches. The search is the same for every method:
+A `Method` turns a text into a set, names the buckets in which similar sets must meet, and may screen
+pairs by small sketches. Pairs are also held against two exact bounds on their similarity, from their
+sizes and from their parity bitmaps. The search is the same for every method:
 
 1. Exact copies become one node, and buckets with the same members become one bucket.
 2. Buckets are cut into tiles. Tiles propose only a spanning forest of their most promising pairs, so
@@ -25,7 +26,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwatch.functions.sql import exprs
-from cohortwatch.llm.arrays import Ragged, distinct_texts, even_cuts, numpy_columns, overlaps, ranges, small_batches
+from cohortwatch.llm.arrays import (
+    Ragged,
+    bytes_of,
+    distinct_texts,
+    even_cuts,
+    numpy_columns,
+    overlaps,
+    ranges,
+    small_batches,
+)
+from cohortwatch.llm.bitmaps import overlap_bounds, parity_bitmaps
 from cohortwatch.llm.corpus import TEXT_KEY, shuffle_partitions, texts
 from cohortwatch.llm.graphs import component_labels, spanning_forest
 from cohortwatch.operators.skew import Lookup, lookup_join
@@ -34,12 +45,14 @@ from cohortwatch.runtime import materialize, measured
 TILE = 256
 ROWS_PER_TASK = 20_000
 PAIRS_AT_ONCE = 200_000
+MEMBER = ("node", "size", "sketch", "bitmap")
 
 
 class Method(Protocol):
     """A way to find sets whose Jaccard similarity reaches `threshold`."""
 
     threshold: float
+    bitmap_bits: int
 
     def sets(self, texts: pa.Array) -> Ragged:
         """Each text's sorted set."""
@@ -47,8 +60,8 @@ class Method(Protocol):
     def index(self, sets: Ragged) -> tuple[Ragged, Ragged]:
         """Each set's buckets and its sketch."""
 
-    def screen(self, sketches: pa.Array, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """How promising each pair is; 0 rules it out."""
+    def screen(self, sketches: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair may be a link."""
 
 
 def reaches(shared: np.ndarray, total: np.ndarray, threshold: float) -> np.ndarray:
@@ -64,10 +77,10 @@ def similarity_classes(docs: DataFrame, method: Method) -> DataFrame:
     equal rows can lead the same class. A row with an empty set is a class of its own.
     """
     keyed = texts(docs, f"{TEXT_KEY} AS node")
-    schema = "doc_id long, node long, size long, buckets array<long>, sketch binary"
+    schema = "doc_id long, node long, size long, buckets array<long>, sketch binary, bitmap binary"
     sketched = materialize(keyed.mapInArrow(lambda batches: _sketch(batches, method), schema), "sketches")
     distinct = sketched.where("size > 0").groupBy("node")
-    same_for_copies = (f"first({name}) AS {name}" for name in ("size", "buckets", "sketch"))
+    same_for_copies = (f"first({name}) AS {name}" for name in ("size", "buckets", "sketch", "bitmap"))
     nodes = materialize(distinct.agg(*exprs("min(doc_id) AS doc_id", "count(*) AS copies", *same_for_copies)), "nodes")
     members, n_members = _bucket_members(nodes)
 
@@ -96,6 +109,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.Re
         sets = method.sets(batch["text"])
         buckets, sketches = method.index(sets)
         found = {"size": sets.lengths, "buckets": buckets.to_lists(), "sketch": sketches.to_binary()}
+        found["bitmap"] = parity_bitmaps(sets, method.bitmap_bits).to_binary()
         yield pa.record_batch({"doc_id": batch["doc_id"], "node": batch["node"]} | found)
 
 
@@ -111,7 +125,7 @@ def _bucket_members(nodes: DataFrame) -> tuple[DataFrame, int]:
         .agg(*exprs("min(bucket) AS bucket"))
     )
     shared = Lookup.of(buckets.select("bucket", "members"), "buckets").onto(postings, "bucket", "inner")
-    members, figures = measured(shared.join(nodes.select("node", "size", "sketch"), "node"), "members", n="count(*)")
+    members, figures = measured(shared.join(nodes.select(*MEMBER), "node"), "members", n="count(*)")
     return members, figures["n"]
 
 
@@ -122,7 +136,7 @@ def _labelled(rows: DataFrame, labels: Lookup) -> DataFrame:
 def _first_tiles(members: DataFrame) -> DataFrame:
     """Every member in one tile of its bucket."""
     tile = f"xxhash64(bucket, pmod(xxhash64(node, bucket), ceil(members / {TILE})))"
-    return members.selectExpr(f"{tile} AS tile", "0 AS side", "node AS label", "node", "size", "sketch")
+    return members.selectExpr(f"{tile} AS tile", "0 AS side", "node AS label", *MEMBER)
 
 
 def _remaining_tiles(members: DataFrame, labels: Lookup) -> tuple[DataFrame, int]:
@@ -158,7 +172,8 @@ def _remaining_tiles(members: DataFrame, labels: Lookup) -> tuple[DataFrame, int
         .selectExpr(
             "xxhash64(bucket, least(chunk, other), greatest(chunk, other)) AS tile",
             "CAST(sign(chunk - other) AS INT) AS side",
-            *("label", "node", "size", "sketch"),
+            "label",
+            *MEMBER,
         )
     )
     return tiles, n_rows
@@ -175,17 +190,18 @@ def _candidates(tiles: DataFrame, n_rows: int, method: Method, forest: bool) ->
 def _screen_tiles(rows: pa.Table, method: Method, forest: bool) -> pa.Table:
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending"), ("node", "ascending")])
     tile, side, label, node, size = numpy_columns(rows, "tile", "side", "label", "node", "size")
-    sketches = rows["sketch"].combine_chunks()
+    sketches, bitmaps = rows["sketch"].combine_chunks(), bytes_of(rows["bitmap"].combine_chunks())
     nodes, place = np.unique(node, return_inverse=True)
 
     ends, promise = np.empty((2, 0), np.int64), np.empty(0)
     for left, right in _tile_pairs(tile, side):
         smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
         possible = (label[left] != label[right]) & reaches(smaller, larger, method.threshold)
-        left, right = left[possible], right[possible]
-        screened = method.screen(sketches, size, left, right)
-        ends = np.hstack((ends, place[np.stack((left, right))[:, screened > 0]]))
-        promise = np.append(promise, screened[screened > 0])
+        pairs = np.stack((left, right))[:, possible]
+        pairs = pairs[:, method.screen(sketches, *pairs)]
+        shared, union = overlap_bounds(bitmaps, size, *pairs)
+        surviving = reaches(shared, union, method.threshold)
+        ends, promise = np.hstack((ends, place[pairs[:, surviving]])), np.append(promise, (shared / union)[surviving])
         if forest:
             best = spanning_forest(len(nodes), *ends, promise)
             ends, promise = ends[:, best], promise[best]

@@ -32,6 +32,8 @@ class BayesianMinHash:
     pruning. More similar pairs are lost far more rarely, and a false link is never made.
     """
 
+    bitmap_bits = 8
+
     def __init__(self, threshold: float = 0.8, shingle_words: int = 5, miss: float = 1e-6):
         if not (0 < threshold < 1 and 0 < miss < 1 and shingle_words >= 1):
             raise ValueError("threshold and miss must lie between 0 and 1, and a shingle needs a word")
@@ -57,17 +59,15 @@ class BayesianMinHash:
         signatures = mixed(minima.astype(np.uint64)).astype(np.uint8).ravel()
         return Ragged.of_lengths(bands.ravel(), filled * self.bands), Ragged.of_lengths(signatures, filled * HASHES)
 
-    def screen(self, sketches: pa.Array, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The estimated similarity of each pair, or 0 once a batch has made a link implausible."""
-        batches = bytes_of(sketches).values.reshape(len(sizes), -1, BATCH)
+    def screen(self, sketches: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair is still a plausible link after every batch of its signatures."""
+        batches = bytes_of(sketches).values.reshape(len(sketches), -1, BATCH)
         alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
         for batch, fewest in enumerate(self.fewest_matches):
             equal = batches[left[alive], batch] == batches[right[alive], batch]
             matches = matches + np.bitwise_count(equal.view(np.uint64)).sum(axis=1, dtype=np.int64)
             alive, matches = alive[matches >= fewest], matches[matches >= fewest]
-        estimates = np.zeros(len(left))
-        estimates[alive] = (matches + 1) / (HASHES + 2)
-        return estimates
+        return np.bincount(alive, minlength=len(left)) > 0
 
 
 def _banding(threshold: float, miss: float) -> tuple[int, int]:

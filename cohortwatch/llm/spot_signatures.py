@@ -25,7 +25,6 @@ from xxhash import xxh3_128_hexdigest
 from cohortwatch.functions.sql import quoted
 from cohortwatch.llm.arrays import (
     Ragged,
-    bytes_of,
     chained,
     distinct_texts,
     hashed_words,
@@ -36,7 +35,7 @@ from cohortwatch.llm.arrays import (
     small_batches,
 )
 from cohortwatch.llm.corpus import texts, workspace
-from cohortwatch.llm.linking import reaches, similarity_classes
+from cohortwatch.llm.linking import similarity_classes
 
 # Articles, auxiliaries and other very common words of English, German, French and Spanish.
 ANCHORS = tuple(
@@ -54,7 +53,6 @@ MIN_DENSITY = 0.05
 # The most frequent signatures are ranked, and the rest count as equally rare. This affects only speed.
 RANKED_SIGNATURES = 250_000
 COUNTING_BYTES = 32 << 20
-BITMAP_BYTES_AT_ONCE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -108,41 +106,30 @@ class _Matcher:
     spots: SpotSigs
     threshold: float
     frequencies: Broadcast
+    bitmap_bits: int = 2
 
     def sets(self, texts: pa.Array) -> Ragged:
         return self.spots.sets(texts)
 
     def index(self, sets: Ragged) -> tuple[Ragged, Ragged]:
-        """Buckets by length partition and rare signature, and a parity bitmap of each set.
+        """Buckets by length partition and rare signature. There are no sketches.
 
         Similar sets share one of the rarest `size - threshold * size + 1` signatures of each. Partitions
         double in length, and a set also visits the lower ones that can hold a partner.
         """
         frequency = Ragged(_ranks(sets.values, *self.frequencies.value), sets.offsets)
-        buckets, bitmaps = [], []
+        buckets = []
         for row, size in enumerate(sets.lengths.tolist()):
             shortest = math.ceil(self.threshold * size - 1e-6)
             rarest = sets[row][np.argsort(frequency[row], kind="stable")[: size - shortest + 1]]
             partitions = np.arange(shortest.bit_length(), size.bit_length() + 1, dtype=np.uint64)
             buckets.append((partitions[:, None] + rarest).ravel())
-            bits = max(256, 1 << size.bit_length())
-            bitmaps.append(np.packbits(np.bincount((sets[row] % bits).astype(np.int64), minlength=bits) & 1))
-        return tuple(Ragged.of_lengths(np.concatenate(rows), list(map(len, rows))) for rows in (buckets, bitmaps))
-
-    def screen(self, sketches: pa.Array, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """An upper bound on each pair's similarity: every differing bit is a signature that only one set has."""
-        bitmaps = bytes_of(sketches)
-        widths = np.minimum(bitmaps.lengths[left], bitmaps.lengths[right])
-        differing = np.zeros(len(left), np.int64)
-        for width in np.unique(widths):
-            pairs = np.flatnonzero(widths == width)
-            for some in np.array_split(pairs, math.ceil(len(pairs) * width / BITMAP_BYTES_AT_ONCE)):
-                rows, (one, other) = np.unique(np.stack((left[some], right[some])), return_inverse=True)
-                folded = np.stack([np.bitwise_xor.reduce(bitmaps[row].reshape(-1, width)) for row in rows])
-                differing[some] = np.bitwise_count((folded[one] ^ folded[other]).view(np.uint64)).sum(axis=1)
-        shared = (sizes[left] + sizes[right] - differing) // 2
-        union = sizes[left] + sizes[right] - shared
-        return np.where(reaches(shared, union, self.threshold), shared / union, 0)
+        no_sketches = Ragged(np.empty(0, np.uint8), np.zeros_like(sets.offsets))
+        return Ragged.of_lengths(np.concatenate(buckets), list(map(len, buckets))), no_sketches
+
+    def screen(self, sketches: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Only the exact bounds prune, so no link is ever lost."""
+        return np.ones(len(left), bool)
 
 
 def fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:

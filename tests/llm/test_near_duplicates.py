@@ -8,6 +8,8 @@ import pyarrow as pa
 import pytest
 
 from cohortwatch.llm import graphs, jobs, jobs_sql, linking
+from cohortwatch.llm.arrays import overlaps
+from cohortwatch.llm.bitmaps import overlap_bounds, parity_bitmaps
 from cohortwatch.llm.minhash import BATCH, BayesianMinHash, drop_near_duplicates, near_duplicates
 from cohortwatch.runtime import literal_table
 from tests.llm.corpora import (
@@ -84,14 +86,19 @@ def test_a_pair_at_the_threshold_is_lost_no_more_often_than_chosen(threshold):
     assert unbanded + pruned <= 1e-4
 
 
-def test_screening_estimates_similar_pairs_and_prunes_distant_ones():
+def test_screening_keeps_similar_pairs_and_prunes_distant_ones():
     method, original = BayesianMinHash(0.85), prose(1, 400)
-    texts = [original, *(edited(original, seed, 5 if seed < 50 else 35) for seed in range(100))]
-    sets = method.sets(pa.array(texts))
-    estimates = method.screen(method.index(sets)[1].to_binary(), sets.lengths, np.zeros(100, int), np.arange(1, 101))
-    exact = [len(shingle_set(original) & other) / len(shingle_set(original) | other) for other in map(shingle_set, texts)]
-    assert estimates[:50] == pytest.approx(exact[1:51], abs=0.06)
-    assert not estimates[50:].any()
+    sets = method.sets(pa.array([original, *(edited(original, seed, 6 if seed < 50 else 35) for seed in range(100))]))
+    plausible = method.screen(method.index(sets)[1].to_binary(), np.zeros(100, int), np.arange(1, 101))
+    assert plausible.tolist() == [True] * 50 + [False] * 50
+
+
+def test_bitmaps_of_any_widths_never_understate_an_overlap():
+    texts = [edited(prose(1, size), seed, seed) for size in (10, 128, 140, 900) for seed in range(8)]
+    sets, (left, right) = BayesianMinHash().sets(pa.array(texts)), np.triu_indices(len(texts))
+    bound, _ = overlap_bounds(parity_bitmaps(sets, 8), sets.lengths, left, right)
+    shared, union = overlaps(sets, left, right)
+    assert (bound >= shared).all() and (bound <= 1.02 * shared)[shared > 0.8 * union].all()
 
 
 def test_components_that_span_tasks(spark, monkeypatch):
