@@ -187,11 +187,15 @@ def _table(table: Element, inherited: _Inherited) -> list[str]:
     """Captions, then the rows with the head first and the foot last."""
     lines = [line for part in _elements(table, {"caption"}) for line in _lines(part, inherited.within(part))]
     rows = []
-    for part in sorted(_elements(table, ROW_GROUPS | {"tr"}), key=lambda part: (part.tag != "thead", part.tag == "tfoot")):
+    parts = _elements(table, ROW_GROUPS | {"tr"})
+    for part in sorted(parts, key=lambda part: (part.tag != "thead", part.tag == "tfoot")):
         of_part = inherited.within(part)
         rows += [(row, of_part.within(row)) for row in ([part] if part.tag == "tr" else _elements(part, {"tr"}))]
-    grid = _placed_cells(rows)
+    return lines + _aligned(_placed_cells(rows))
 
+
+def _aligned(grid: list[list[_Cell]]) -> list[str]:
+    """The rows' lines, padded into columns. A spanning cell widens its last column if it must."""
     cells = [cell for row in grid for cell in row if cell.lines]
     widths = [0] * max((cell.past for cell in cells), default=0)
     for cell in sorted(cells, key=lambda cell: cell.past - cell.first):
@@ -199,6 +203,7 @@ def _table(table: Element, inherited: _Inherited) -> list[str]:
         widths[cell.past - 1] += max(0, needed - sum(widths[cell.first : cell.past]))
     edges = list(accumulate(widths, initial=0))
 
+    lines = []
     for row in grid:
         parts, used = defaultdict(list), defaultdict(int)
         for cell in row:

@@ -122,7 +122,7 @@ def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             useful="filter(every, (s, i) -> NOT s.learned OR s.end > reach[i])",
             in_order="sort_array(transform(useful, s -> struct(s.start, s.kind, s.end, s.learned)))",
         )
-        found = parsed.select("key", "seeds").join(learned, "key", "left").where("size(seeds) > 0 OR size(additions) > 0")
+        found = parsed.join(learned, "key", "left").where("size(seeds) > 0 OR size(additions) > 0")
         return result(found.selectExpr("key", f"{spans} AS spans"), "personal-spans")
 
 
@@ -156,7 +156,8 @@ def _mentions() -> str:
         f"IF(value RLIKE {ruled_on}, NULL, xxhash64('shape', {shape}))",
     )
     mention = let(
-        f"struct(m.start AS start, m.end AS end, xxhash64(value) AS instance, CASE {' '.join(is_seed)} END AS seed_kind, "
+        "struct(m.start AS start, m.end AS end, xxhash64(value) AS instance, "
+        f"CASE {' '.join(is_seed)} END AS seed_kind, "
         f"array_compact(array({', '.join(patterns)})) AS patterns)",
         value="m.value",
         lead_in=f"right(m.before, {CONTEXT_CHARS})",
@@ -192,7 +193,7 @@ def _confident(edges: DataFrame, bootstrap: Bootstrap) -> Lookup:
         .agg(*exprs(support, "count(*) AS instances"))
         .groupBy("pattern")
         .agg(*exprs("max(struct(support, kind)) AS best", "sum(instances) AS instances"))
-        .selectExpr("pattern", "best.kind", f"best.support / (instances + {literal(float(bootstrap.doubt))}) AS confidence")
+        .selectExpr("pattern", "best.kind", f"best.support / (instances + {bootstrap.doubt}D) AS confidence")
     )
     accepted = scored.where(f"kind IS NOT NULL AND confidence >= {literal(bootstrap.confidence)}")
     return Lookup.of(accepted, "accepted-patterns")

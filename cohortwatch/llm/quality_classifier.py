@@ -160,7 +160,8 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sample(described: DataFrame, labels: DataFrame, limit: int) -> pa.Table:
     """The features and verdicts of at most `limit` labelled documents, those with the lowest keys."""
     usable = described.where("has_words AND doc_id IS NOT NULL").select("doc_id", "key", "features")
-    labelled, figures = measured(usable.dropDuplicates(["key"]).join(verdicts(labels), "doc_id"), "labelled", n="count(*)")
+    labelled = usable.dropDuplicates(["key"]).join(verdicts(labels), "doc_id")
+    labelled, figures = measured(labelled, "labelled", n="count(*)")
     if figures["n"] > 2 * limit:
         # Keys are uniform, so this spares the final merge all but about twice the rows that it needs.
         labelled = labelled.where(f"key < {int(2**64 * 2 * limit / figures['n']) - 2**63}")
@@ -185,5 +186,6 @@ def _fit(sample: pa.Table) -> tuple[str, float]:
         if np.abs(step).max() < 1e-8:
             break
     slopes = weights[1:] / scale
-    terms = [literal(weights[0] - slopes @ centre), *(f"{literal(slope)} * features[{i}]" for i, slope in enumerate(slopes))]
+    terms = [f"{literal(slope)} * features[{place}]" for place, slope in enumerate(slopes)]
+    terms.append(literal(weights[0] - slopes @ centre))
     return " + ".join(terms), float(np.log(good.mean() / (1 - good.mean())))

@@ -22,8 +22,7 @@ from cohortwatch.llm.corpus import TEXT_KEY, WORD, let, texts, verdicts, workspa
 from cohortwatch.operators.skew import Lookup
 from cohortwatch.runtime import materialize
 
-MIN_WORDS = 20
-MAX_REPEAT_PERCENT = 30
+FAILS_BASE_RULES = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 WINDOW_WORDS = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -34,6 +33,8 @@ RULES = {
     "repeated_passages": ("n_repeat_words / greatest(n_words, 1)", 0.12),
     "long_words": ("word_chars / greatest(n_words, 1)", 10.0),
 }
+SEVERITIES = {name: f"{signal} / {limit}D" for name, (signal, limit) in RULES.items()}
+
 # Rung r has the leniency 2 ** (r / RUNGS_PER_DOUBLING).
 STRICTEST_RUNG, LOOSEST_RUNG, RUNGS_PER_DOUBLING = -8, 24, 4
 
@@ -73,7 +74,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, control: RiskControl
     with workspace(docs.sparkSession) as result:
         measures = materialize(_measures(docs, control), "text-measures")
         strata, cutoffs = _certified(measures, labels, control)
-        broken = (f"IF({_rung(f'({signal}) / {limit}D')} > rung, '{name}', NULL)" for name, (signal, limit) in RULES.items())
+        broken = (f"IF({_rung(severity)} > rung, '{name}', NULL)" for name, severity in SEVERITIES.items())
         judged = cutoffs.select("pool", "rung").onto(_pooled(measures, strata), "pool")
         judged = judged.selectExpr("*", f"array_compact(array({', '.join(broken)})) AS broken_rules")
         verdict = "NOT base_failed AND size(broken_rules) = 0 AS kept"
@@ -112,7 +113,7 @@ def _measures(docs: DataFrame, control: RiskControl) -> DataFrame:
     return (
         texts(docs, f"{TEXT_KEY} AS text_key", f"{stratum} AS stratum", f"xxhash64({stratum}) AS stratum_key")
         .selectExpr("doc_id", "text_key", "stratum", "stratum_key", f"inline(array({measured}))")
-        .selectExpr("*", f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed")
+        .selectExpr("*", f"{FAILS_BASE_RULES} AS base_failed")
     )
 
 
@@ -146,7 +147,7 @@ def _pooled(rows: DataFrame, strata: Lookup) -> DataFrame:
 
 def _certified(measures: DataFrame, labels: DataFrame, control: RiskControl) -> tuple[Lookup, Lookup]:
     """The strata that are tested alone, and the chosen `rung` of each `pool` that has one."""
-    severity = f"greatest({', '.join(f'({signal}) / {limit}D' for signal, limit in RULES.values())})"
+    severity = f"greatest({', '.join(SEVERITIES.values())})"
     passing = measures.where("NOT base_failed").selectExpr(
         "doc_id", "text_key", "stratum", "stratum_key", f"{_rung(severity)} AS needs"
     )
@@ -177,7 +178,8 @@ def _certified(measures: DataFrame, labels: DataFrame, control: RiskControl) ->
         .where(f"false_rejections < n_good * {literal(control.risk)}")
         .selectExpr("*", f"{binomial_tail('false_rejections', 'n_good', control.risk)} AS p_value")
     )
-    fewest_errors = "min_by(struct(rung, n_good, false_rejections, missed, p_value), struct(false_rejections + missed, -rung))"
+    evidence = "struct(rung, n_good, false_rejections, missed, p_value)"
+    fewest_errors = f"min_by({evidence}, struct(false_rejections + missed, -rung))"
     chosen = tested.where(f"p_value <= {literal(control.doubt / (strata.count + 1))}").groupBy("pool")
     return strata, Lookup.of(chosen.agg(*exprs(f"{fewest_errors} AS best")).select("pool", "best.*"), "rungs")
 

@@ -20,7 +20,8 @@ def running(values: str, combine: str) -> str:
 
     def scan(numbers: str, first: str) -> str:
         step = let(combine, x="element_at(scanned, -1)")
-        return f"aggregate({numbers}, CAST(array({first}) AS ARRAY<INT>), (scanned, y) -> concat(scanned, array({step})))"
+        start = f"CAST(array({first}) AS ARRAY<INT>)"
+        return f"aggregate({numbers}, {start}, (scanned, y) -> concat(scanned, array({step})))"
 
     within = f"slice({scan('block', 'carried[b]')}, 1, {BLOCK})"
     return let(

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from cohortwatch.llm.arrays import even_cuts, hashed_words, shingles
 from tests.llm.corpora import lowered_words
 
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "A", "é", "É", "\0", " ", "\n", "\xa0", "b" * 15]), max_size=30).map("".join))
+FRAGMENTS = st.sampled_from(["a", "A", "é", "É", "\0", " ", "\n", "\xa0", "b" * 15])
+TEXTS = st.lists(st.lists(FRAGMENTS, max_size=30).map("".join))
 
 
 @given(TEXTS, st.integers(1, 5))

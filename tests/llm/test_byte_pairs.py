@@ -74,7 +74,8 @@ def test_every_kind_of_white_space_and_boundary(encoders, texts):
 )
 @settings(deadline=None, database=None, max_examples=200)
 def test_vocabularies_in_which_a_seam_changes_distant_tokens(tokens, texts):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)])}
+    vocabulary = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
     texts = [*texts, *tokens, "b" + "ab" * 70, "b" + "a" * 140]
     assert TreeEncoder(ranks).encode(pa.array(texts)).to_pylist() == list(map(library(ranks), texts))
 

@@ -24,7 +24,9 @@ LAYOUTS = {
     "<ol start=9><li>a<li hidden>x<li>b<li value=20>c</ol>": "9. a\n10. b\n20. c",
     "<ol reversed><li>a<li>b</ol>": "2. a\n1. b",
     "<dl><dt>term<dd>sense<dt>next</dl><blockquote>said</blockquote>": "term\n  sense\nnext\n\n  said",
-    "<table><tr><th>Name<th>N<tr><td>Al<td align=right>7<tr><td>Beatriz<td>120": "Name     N\nAl         7\nBeatriz  120",
+    "<table><tr><th>Name<th>N<tr><td>Al<td align=right>7<tr><td>Beatriz<td>120": (
+        "Name     N\nAl         7\nBeatriz  120"
+    ),
     "<table><td rowspan=2>a<td>bb<td>c<tr><td>d<td>e<tr><td colspan=2>wide one<td>f": (
         "a  bb     c\n   d      e\nwide one  f"
     ),

@@ -32,7 +32,12 @@ RULES = {
 
 
 def seeds(text):
-    found = [(kind, *m.span()) for kind, (rule, test) in RULES.items() for m in re.finditer(rule, text or "") if test(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (rule, passes) in RULES.items()
+        for match in re.finditer(rule, text or "")
+        if passes(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 

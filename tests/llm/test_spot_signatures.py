@@ -47,7 +47,8 @@ def test_the_pruned_search_finds_every_link_across_length_partitions(spark, monk
     monkeypatch.setattr(linking, "TILE", 8)
     draw, banner = random.Random(1), prose(0, 30)
     originals = [f"{banner} {prose(size, size)}" for size in (20, 70, 75, 170, 180, 380, 390, 1600)]
-    copies = [edited(text[: int(len(text) * draw.uniform(0.55, 1))], seed, 3) for text in originals for seed in range(16)]
+    shortened = [text[: int(len(text) * draw.uniform(0.55, 1))] for text in originals for _ in range(16)]
+    copies = [edited(text, seed, 3) for seed, text in enumerate(shortened)]
     texts = [*ODD_TEXTS * 2, *originals, *copies]
     found = records(similar_documents(with_clashes(documents(spark, texts))))
     sets = list(map(signatures, texts))
