@@ -1,47 +1,33 @@
-"""Sets of items packed into a bigint, with item n in bit n - 1.
-
-A student's progress then takes a few bytes, and students with equal progress fold into one row
-before any report looks at single items.
-"""
+"""Sets of items as ascending arrays of their numbers, for a programme of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from cohortwatch.course import ABSENT, LIVE, RECORDED
 
-MAX_ITEMS = 62
-
-
-def check_fits(total: int) -> None:
-    """Refuse a number of items that one bigint cannot hold."""
-    if total > MAX_ITEMS:
-        raise ValueError(f"Progress reports handle up to {MAX_ITEMS} items, not {total}")
-
-
-def set_of(items: Iterable[int]) -> str:
-    """The constant set of the given item numbers."""
-    return f"{sum(1 << (item - 1) for item in items)}L"
+NO_ITEMS = "CAST(array() AS ARRAY<INT>)"
 
 
-def only(item: str | int) -> str:
-    """The set that holds one item."""
-    return f"shiftleft(1L, {item} - 1)"
+def set_where(items: Iterable[int], belongs: Callable[[int], str]) -> str:
+    """The set of the items that meet their condition, which may be an aggregate."""
+    members = ", ".join(f"IF({belongs(item)}, {item}, 0)" for item in items)
+    return f"array_remove(array({members}), 0)" if members else NO_ITEMS
 
 
-def up_to(item: str | int) -> str:
-    """The set of the items from 1 to `item`; empty for 0."""
-    return f"(shiftleft(1L, {item}) - 1)"
+def or_empty(itemset: str) -> str:
+    """A set, or the empty one for null."""
+    return f"coalesce({itemset}, {NO_ITEMS})"
 
 
 def has(itemset: str, item: str | int) -> str:
     """Whether a set holds an item."""
-    return f"(({itemset} & {only(item)}) <> 0)"
+    return f"array_contains({itemset}, {item})"
 
 
 def count_only_in(itemset: str, other: str) -> str:
     """How many items of `itemset` are not in `other`."""
-    return f"bit_count({itemset} & ~{other})"
+    return f"size(array_except({itemset}, {other}))"
 
 
 def session_state(session: str | int) -> str:

@@ -48,7 +48,8 @@ def is_among(column: str, values: Sequence) -> str:
 
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold on a row."""
-    return f"({' + '.join(f'IF({condition}, 1, 0)' for condition in conditions) or 0})"
+    flags = ", ".join(["false", *(f"({condition}) IS TRUE" for condition in conditions)])
+    return f"size(array_remove(array({flags}), false))"
 
 
 def looked_up(key: str, values: Mapping, default: str = "NULL") -> str:

@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from cohortwatch.functions.sql import MICROSECOND, literal
 
 ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+PLAIN_TIME = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?)?\z"
 
 
 def parse_cutoff(cutoff: date | str) -> date:
@@ -28,6 +29,12 @@ def parse_iso_time(text: str) -> str:
     return f"IF({text} RLIKE {literal(ISO_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
+def parse_time(text: str) -> str:
+    """A `YYYY-MM-DD` with an optional time after a `T` or a space. Empty text gives null, and other text fails."""
+    parsed = f"IF({text} RLIKE {literal(PLAIN_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return f"IF({text} <> '', coalesce({parsed}, raise_error(concat('Unreadable time: ', {text}))), NULL)"
+
+
 def format_iso_time(moment: str) -> str:
     """ISO text with six decimals, or with none on a whole second."""
     text = f"replace(CAST({moment} AS STRING), ' ', 'T')"

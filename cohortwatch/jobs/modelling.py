@@ -23,6 +23,8 @@ from cohortwatch.models import (
     transitions,
     weighting,
 )
+from cohortwatch.plans.intake import uploaded_course
+from cohortwatch.runtime import in_parallel, temporary_steps
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.tables import CourseTables
 
@@ -66,6 +68,19 @@ def final_score_forecast(
     return whole_points(forecast.predictions, "points_now", "points_final", data_type="int")
 
 
+def later_intake_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date | str = MID_COURSE
+) -> DataFrame:
+    """Save the course's dropout and score models, and judge them on the uploaded intake that they never saw."""
+    folder = output_folder(spark, out_dir, "later-intake")
+    with temporary_steps():
+        in_parallel(spark, lambda fit: fit(spark, data_dir, folder, cutoff), (dropout_prediction, final_score_forecast))
+        intake = uploaded_course(CourseTables(spark, data_dir).uploaded_lines(), f"{folder}/uploads")
+        models = f"{folder}/dropout/model", f"{folder}/final-score/model"
+        judged = outcomes.judge_on_intake(*intake, cutoff, *models, folder)
+    return whole_points(judged.predictions, "points_now", "points_final", data_type="int")
+
+
 def engagement_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the centres and sizes of four kinds of engagement, and return each student's kind."""
     found = segments.engagement_segments(*roster_and_logs(spark, data_dir))

@@ -165,3 +165,13 @@ MONITORING_BASE_FROM_CSV = f"""
     SELECT id, name, celdas_sesion, celdas_trabajo, sesiones_asistidas, trabajos_entregados, ultima_actividad,
            points + 5 * encuesta_inicial::DOUBLE + 5 * encuesta_final::DOUBLE AS complecion_min
     FROM roster JOIN lists USING (archivo, linea) LEFT JOIN totals ON estudiante_id = id"""
+
+EXPORTED_BASE_REIMPORT = f"""
+    SELECT escenario, id, kind, item_num, nullif(coalesce(tipo_asistencia, entregado::VARCHAR), '') AS value_text,
+           timestamp AS event_time, n_items
+    FROM {STAGE_EVENTS} JOIN estudiantes ON id = estudiante_id JOIN {paired_labels(STAGE_EVENTS)} USING (escenario)
+    JOIN (SELECT escenario, kind, count(DISTINCT item_num)::INT AS n_items FROM {STAGE_EVENTS} GROUP BY ALL)
+        USING (escenario, kind)
+    WHERE item_num IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY escenario, id, kind, item_num ORDER BY timestamp NULLS LAST, evento_id) = 1
+            AND (value_text IS NOT NULL OR timestamp IS NOT NULL)"""

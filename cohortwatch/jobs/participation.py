@@ -21,7 +21,7 @@ def participation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def participation_report_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participation report of every scenario and legacy stage."""
     tables = CourseTables(spark, data_dir)
-    pooled = Logs(*map(union_all, zip(tables.scenario_logs(), tables.stage_logs().typed())))
+    pooled = Logs(*map(union_all, zip(tables.scenario_logs(), tables.stage_logs().typed(legacy=True))))
     return participation.participation_report(tables.roster(), pooled, by=["escenario"])
 
 

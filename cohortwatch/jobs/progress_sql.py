@@ -31,13 +31,17 @@ AT_RISK_STUDENTS = f"""
             AND (timestamp IS NULL OR timestamp < TIMESTAMP '2024-02-19')"""
 
 COMPLETION_OUTLOOK = f"""
-    SELECT id, score::DOUBLE AS score, (score + upcoming)::DOUBLE AS score_if_keeping_up,
-           (score - points + 90)::DOUBLE AS score_if_catching_up,
+    SELECT id, score::DOUBLE AS score, (score + survey + upcoming)::DOUBLE AS score_if_keeping_up,
+           (score + survey + untouched)::DOUBLE AS score_if_catching_up,
            CASE WHEN score_if_catching_up < 70 THEN 'out_of_reach' WHEN score_if_keeping_up < 70 THEN 'catch_up'
                 WHEN score < 70 THEN 'keep_up' ELSE 'passed' END AS outlook
-    FROM {scores(events_before(MID_COURSE))} JOIN (
-        SELECT id, sum(if(done OR {scheduled("item_num")} < {MID_COURSE}, 0, if(kind = 'sesion', 4, 5))) AS upcoming
-        FROM {cells(events_before(MID_COURSE))} GROUP BY id
+    FROM {scores(events_before(MID_COURSE))}
+    JOIN (SELECT id, if(encuesta_final = 0, 5, 0) AS survey FROM estudiantes) USING (id)
+    JOIN (
+        SELECT id, sum(worth) AS untouched, sum(if({scheduled("item_num")} < {MID_COURSE}, 0, worth)) AS upcoming
+        FROM (SELECT *, if(first_at IS NULL, if(kind = 'sesion', 4, 5), 0) AS worth
+              FROM {cells(events_before(MID_COURSE))})
+        GROUP BY id
     ) USING (id)
     WHERE score IS NOT NULL"""
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import (
     ASSIGNMENTS,
-    LEGACY_PROGRAMME,
     PERSONAL_COLUMNS,
     SESSIONS,
     STANDARD_PROGRAMME,
@@ -39,7 +38,7 @@ def _logs(spark: SparkSession, data_dir: str) -> Logs:
 
 
 def _dense_logs(spark: SparkSession, data_dir: str) -> Logs:
-    return CourseTables(spark, data_dir).stage_logs().typed()
+    return CourseTables(spark, data_dir).stage_logs().typed(legacy=True)
 
 
 def _standard_base(spark: SparkSession, data_dir: str, cutoff: date | None = None) -> DataFrame:
@@ -61,7 +60,7 @@ def _dense_summary(logs: Logs, track: Track) -> DataFrame:
 
 
 def _detail_cells(logs: Logs, track: Track) -> DataFrame:
-    return pivot_details(logs.of(track), track, LEGACY_PROGRAMME.items(track), by=PER_STAGE)
+    return pivot_details(logs.of(track), track, sizes.occurring_items(logs)[track], by=PER_STAGE)
 
 
 def _pending_rows(base: DataFrame, track: Track) -> DataFrame:
@@ -160,16 +159,16 @@ def densify_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.delivery_grid(tables.roster(), tables.assignments(), STANDARD_PROGRAMME.assignments)
 
 
-def pivot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One status column per session."""
-    tables = CourseTables(spark, data_dir)
-    return pivot_cells(tables.roster(), tables.sessions(), SESSIONS, STANDARD_PROGRAMME)
+def pivot_sessions(spark: SparkSession, data_dir: str, sessions: int | None = None) -> DataFrame:
+    """One status column per session, up to the highest in the log unless their number is declared."""
+    roster, logs = roster_and_logs(spark, data_dir)
+    return pivot_cells(roster, logs.sessions, SESSIONS, *sizes.size_base(logs, sessions, 0))
 
 
-def pivot_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One 0/1 column per assignment."""
-    tables = CourseTables(spark, data_dir)
-    return pivot_cells(tables.roster(), tables.assignments(), ASSIGNMENTS, STANDARD_PROGRAMME)
+def pivot_assignments(spark: SparkSession, data_dir: str, assignments: int | None = None) -> DataFrame:
+    """One 0/1 column per assignment, up to the highest in the log unless their number is declared."""
+    roster, logs = roster_and_logs(spark, data_dir)
+    return pivot_cells(roster, logs.assignments, ASSIGNMENTS, *sizes.size_base(logs, 0, assignments))
 
 
 def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:

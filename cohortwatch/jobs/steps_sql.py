@@ -12,7 +12,7 @@ from cohortwatch.jobs.common_sql import (
     scores,
     summaries,
 )
-from cohortwatch.jobs.monitoring_sql import BASE_OVERVIEW, MONITORING_BASE, detail_cells, wide_base
+from cohortwatch.jobs.monitoring_sql import BASE_OVERVIEW, MONITORING_BASE, wide_base
 from cohortwatch.jobs.participation_sql import PARTICIPATION_REPORT, STUDENT_SUMMARY
 
 _LOG_COLUMNS = "* EXCLUDE (positive, valid)"
@@ -37,9 +37,26 @@ def _dense_summary(kind: str) -> str:
                LATERAL {summaries(events, "total", "total", counted="positive")}"""
 
 
-def _details(kind: str, total: int) -> str:
-    return f"""SELECT escenario, estudiante_id, {detail_cells(kind, total)} FROM {STAGE_EVENTS}
-               WHERE kind = '{kind}' AND estudiante_id IS NOT NULL GROUP BY escenario, estudiante_id"""
+def _sortable_name(kind: str) -> str:
+    """An item's name behind a prefix that puts a pivot's columns in item order."""
+    return f"(item_num + 5000000000) || ':{kind}_' || item_num"
+
+
+def _pivot(kind: str, cell: str) -> str:
+    items = f"""(SELECT '{kind}' AS kind, unnest(range(1, max(item_num) + 1)) AS item_num
+                 FROM {EVENTS} e WHERE e.kind = '{kind}')"""
+    long = f"SELECT id, {_sortable_name(kind)} AS item, {cell} AS cell FROM {cells(items=items)}"
+    return rf"SELECT id, COLUMNS('^\d+:(.*)') AS '\1' FROM (PIVOT ({long}) ON item USING first(cell) GROUP BY id)"
+
+
+def _details(kind: str, value: str, suffix: str) -> str:
+    long = f"SELECT *, {_sortable_name(kind)} AS item FROM {STAGE_EVENTS} WHERE kind = '{kind}'"
+    first_rows = f"""{long} QUALIFY row_number() OVER (
+        PARTITION BY escenario, estudiante_id, item_num ORDER BY timestamp NULLS LAST, evento_id) = 1"""
+    return rf"""SELECT escenario, estudiante_id, COLUMNS('^\d+:(.*)') AS '\1'
+                FROM (PIVOT ({first_rows}) ON item USING max({value}) AS {suffix}, max(timestamp) AS timestamp
+                      GROUP BY escenario, estudiante_id)
+                WHERE estudiante_id IS NOT NULL"""
 
 
 def _pending(kind: str) -> str:
@@ -71,11 +88,11 @@ FILL_DEFAULTS = f"""
 DENSIFY_ASSIGNMENTS = f"""
     SELECT estudiante_id, trabajo_num, (evento_id IS NOT NULL)::TINYINT AS entregado, evento_id
     FROM ({ROSTER_ITEM_GRID}) g(estudiante_id, trabajo_num) LEFT JOIN trabajos USING (estudiante_id, trabajo_num)"""
-PIVOT_SESSIONS = f"SELECT id, COLUMNS('^sesion_') FROM ({wide_base(EVENTS)})"
-PIVOT_ASSIGNMENTS = f"SELECT id, COLUMNS('^trabajo_') FROM ({wide_base(EVENTS)})"
+PIVOT_SESSIONS = _pivot("sesion", "status")
+PIVOT_ASSIGNMENTS = _pivot("trabajo", "done::TINYINT")
 DEFAULT_COLUMNS = f"SELECT * FROM ({wide_base(EVENTS)}) ANTI JOIN {EVENTS} ON estudiante_id = id"
-PIVOT_SESSIONS_DETAIL = _details("sesion", 8)
-PIVOT_ASSIGNMENTS_DETAIL = _details("trabajo", 4)
+PIVOT_SESSIONS_DETAIL = _details("sesion", "tipo_asistencia", "tipo")
+PIVOT_ASSIGNMENTS_DETAIL = _details("trabajo", "entregado", "entregado")
 
 SESSION_SUMMARY = _summary("sesion")
 ASSIGNMENT_SUMMARY = _summary("trabajo")

@@ -10,12 +10,15 @@ from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS
 from cohortwatch.functions.sql import looked_up
 from cohortwatch.functions.times import parse_cutoff
 from cohortwatch.jobs.common import base_overview, output_folder, roster_and_logs, whole_points
-from cohortwatch.operators.columns import arrange_columns
-from cohortwatch.plans import snapshots
-from cohortwatch.plans.arrivals import monthly_batches
+from cohortwatch.operators.columns import arrange_columns, flatten_lists
+from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
+from cohortwatch.plans import ledger, snapshots
+from cohortwatch.plans.arrivals import Journal
+from cohortwatch.plans.closeout import close_course
 from cohortwatch.plans.event_store import EventStore
-from cohortwatch.plans.roster import StoredRoster, derive_handles
+from cohortwatch.plans.roster import StoredRoster, derive_handles, with_survey_flags
 from cohortwatch.plans.stored_base import StoredBase
+from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.tables import CourseTables
 
 
@@ -23,17 +26,17 @@ def event_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge each month's arrivals into the clean event table or its quarantine, and return both."""
     roster, logs = roster_and_logs(spark, data_dir)
     store = EventStore(spark, output_folder(spark, out_dir, "events"))
-    for month, batch in monthly_batches(logs).items():
-        store.merge(month, batch, roster)
+    store.catch_up(logs, roster)
     return store.read()
 
 
 def monitoring_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold each month's arrivals into the stored monitoring base, and return its main figures."""
     roster, logs = roster_and_logs(spark, data_dir)
-    base = StoredBase(output_folder(spark, out_dir, "stored-base"), roster)
-    for month, batch in monthly_batches(logs).items():
-        base.apply_batch(month, batch)
+    folder = output_folder(spark, out_dir, "stored-base")
+    journal, base = Journal(spark, f"{folder}/journal"), StoredBase(f"{folder}/base", roster)
+    journal.record(logs)
+    base.catch_up(journal)
     return base_overview(base.read())
 
 
@@ -54,7 +57,9 @@ def survey_flags_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Set a stored roster's survey flags from the submissions, and return each student's flags and what changed."""
     tables = CourseTables(spark, data_dir)
     roster = StoredRoster(output_folder(spark, out_dir, "roster"), tables.roster())
-    merged = roster.merge_surveys(tables.survey_submissions())
+    roster.merge_surveys(tables.survey_submissions())
+    # `changed` compares with the given roster, so a rerun reports the same although it stores nothing new.
+    merged = with_survey_flags(tables.roster(), tables.survey_submissions())
     return merged.selectExpr("id", *SURVEY_FLAGS, "inicial_at", "final_at", "changed")
 
 
@@ -74,3 +79,29 @@ def progress_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
     limits = {stage: snapshots.stage_limit(stage, STANDARD_PROGRAMME.sessions) for stage in stages}
     activity = snapshots.stage_activity(stages).selectExpr("*", f"{looked_up('momento', limits)} AS item_limit")
     return arrange_columns(activity, ["momento", "estudiante_id", "item_limit"])
+
+
+def credit_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store when each item was credited or revoked, so that tutors can explain any change in a score."""
+    changes = ledger.credit_ledger(*roster_and_logs(spark, data_dir))
+    changes = whole_points(changes, "points_change", "points_after", data_type="int")
+    return write_table(changes, output_folder(spark, out_dir, "ledger"))
+
+
+def course_closeout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the final base from the updated roster and clean logs, and return it with the rows set aside."""
+    tables = CourseTables(spark, data_dir)
+    folder = output_folder(spark, out_dir, "closeout")
+    closed = close_course(tables.roster(), tables.forms(), tables.survey_submissions(), tables.logs(), folder)
+    set_aside = tally(closed.quarantine, [Measure("n_set_aside", "sum", "n_rows")])
+    figures = attach_to_roster(closed.base, set_aside).selectExpr(
+        "id",
+        *SURVEY_FLAGS,
+        "sesiones_asistidas",
+        "trabajos_entregados",
+        "coalesce(n_set_aside, 0) AS n_set_aside",
+        "ultima_actividad",
+        "complecion_min",
+        "concat(sesiones_no_vistas, trabajos_no_avalados) AS pending_items",
+    )
+    return flatten_lists(figures)

@@ -1,6 +1,6 @@
 """The results of `jobs.upkeep` in DuckDB SQL."""
 
-from cohortwatch.jobs.common_sql import EVENTS, events_before, scores, uniform
+from cohortwatch.jobs.common_sql import EVENTS, STANDARD_ITEMS, events_before, scores, uniform
 from cohortwatch.jobs.monitoring_sql import BASE_OVERVIEW
 
 EVENT_STORE_MERGE = f"""
@@ -67,3 +67,46 @@ PROGRESS_SNAPSHOT = f"""
            count(*) FILTER (kind = 'trabajo') AS assignment_rows, max(timestamp) AS ultima_actividad
     FROM {EVENTS} JOIN (VALUES (0, 2), (1, 5), (2, 10)) v(momento, item_limit) ON item_num <= item_limit
     WHERE estudiante_id IS NOT NULL GROUP BY ALL"""
+
+CREDIT_LEDGER = f"""
+    WITH counted AS (
+        SELECT DISTINCT id, kind || '_' || item_num AS item_name, kind, evento_id, timestamp, recibido, valid
+        FROM {EVENTS} JOIN estudiantes ON id = estudiante_id WHERE item_num BETWEEN 1 AND 10
+    ), states AS (
+        SELECT id, item_name, known_from, kind, evento_id, kind = 'trabajo' OR valid AS done
+        FROM (SELECT DISTINCT id, item_name, recibido AS known_from FROM counted) JOIN counted USING (id, item_name)
+        WHERE recibido <= known_from
+        QUALIFY row_number() OVER (PARTITION BY id, item_name, known_from ORDER BY timestamp NULLS LAST, evento_id) = 1
+    )
+    SELECT id, item_name, known_from,
+           lead(known_from) OVER (PARTITION BY id, item_name ORDER BY known_from) AS known_to, evento_id,
+           if(kind = 'trabajo', 5, if(done, 4, -4)) AS points_change,
+           (sum(points_change) OVER (PARTITION BY id ORDER BY known_from))::INT AS points_after
+    FROM (SELECT * FROM states
+          QUALIFY done <> lag(done, 1, false) OVER (PARTITION BY id, item_name ORDER BY known_from))"""
+
+COURSE_CLOSEOUT = f"""
+    WITH final_roster AS (
+        SELECT id, if(bool_or(encuesta = 'inicial'), 1, r.encuesta_inicial) AS encuesta_inicial,
+               if(bool_or(encuesta = 'final'), 1, r.encuesta_final) AS encuesta_final
+        FROM ({ROSTER_UPSERT}) r LEFT JOIN encuestas ON estudiante_id = id
+        GROUP BY id, r.encuesta_inicial, r.encuesta_final
+    ), judged AS (
+        SELECT *, estudiante_id AS id, valid AND item_num BETWEEN 1 AND 10 AND timestamp IS NOT NULL AS ok FROM {EVENTS}
+    ), activity AS (
+        SELECT id, nullif(count(DISTINCT evento_id) FILTER (ok AND kind = 'sesion'), 0) AS sesiones_asistidas,
+               nullif(count(DISTINCT evento_id) FILTER (ok AND kind = 'trabajo'), 0) AS trabajos_entregados,
+               count(*) - count(DISTINCT (kind, evento_id)) FILTER (ok) AS others,
+               max(timestamp) FILTER (ok) AS ultima_actividad
+        FROM judged GROUP BY id
+    ), pending AS (
+        SELECT id, sum(if(kind = 'sesion', 4, 5)) AS missed,
+               string_agg(kind || '_' || item_num, ', ' ORDER BY kind, item_num) AS names
+        FROM (SELECT * FROM final_roster CROSS JOIN {STANDARD_ITEMS})
+        ANTI JOIN (SELECT * FROM judged WHERE ok) USING (id, kind, item_num) GROUP BY id
+    )
+    SELECT id, encuesta_inicial, encuesta_final, sesiones_asistidas, trabajos_entregados,
+           coalesce(others, 0) AS n_set_aside, ultima_actividad,
+           (90 - coalesce(missed, 0) + 5 * encuesta_inicial + 5 * encuesta_final)::DOUBLE AS complecion_min,
+           coalesce(names, '') AS pending_items
+    FROM final_roster LEFT JOIN activity USING (id) LEFT JOIN pending USING (id)"""

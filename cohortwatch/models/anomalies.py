@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
 from cohortwatch.functions.calendar import scheduled_time
-from cohortwatch.functions.itemsets import check_fits, only
-from cohortwatch.functions.sql import exprs, literal
+from cohortwatch.functions.sql import count_true, exprs, literal
 from cohortwatch.functions.times import time_slot
 from cohortwatch.operators.columns import LIST_SEPARATOR
 from cohortwatch.operators.logs import Logs, per_kind
@@ -33,14 +32,14 @@ def account_signals(logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> Da
     most in one ten-minute slot, and `implausible_events` are dated after their receipt or well
     before their item.
     """
-    check_fits(max(programme.totals.values()))
     scheduled = per_kind(lambda track: scheduled_time(track, "item_num", programme))
     too_early = f"timestamp < {scheduled} - {literal(programme.allowance + EARLY_GRACE)}"
     implausible = f"{too_early} OR {clock_faults(programme)['future_time']}"
     slot = time_slot("timestamp", BURST_SLOT)
     touched = [
-        f"bit_or(IF(kind = '{track.kind}' AND item_num BETWEEN 1 AND {total}, {only('item_num')}, 0L)) AS {track.kind}"
-        for track, total in programme.totals.items()
+        f"bool_or(kind = '{track.kind}' AND item_num = {item}) AS {track.item_name(item)}"
+        for track in TRACKS
+        for item in programme.items(track)
     ]
     slots = (
         logs.stacked()
@@ -50,7 +49,7 @@ def account_signals(logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> Da
         .groupBy("estudiante_id", "slot")
         .agg(*exprs("count(*) AS n", "count_if(odd) AS n_odd", *touched))
     )
-    n_items = " + ".join(f"bit_count(bit_or({track.kind}))" for track in TRACKS)
+    n_items = count_true(programme.item_names())
     return slots.groupBy("estudiante_id").agg(
         *exprs(
             "sum(n) AS n_events",

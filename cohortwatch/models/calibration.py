@@ -9,7 +9,7 @@ from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme, Track
 from cohortwatch.functions.itemsets import has
 from cohortwatch.functions.sql import exprs
 from cohortwatch.operators.logs import Logs
-from cohortwatch.operators.progress import DONE_SETS, all_done, with_progress
+from cohortwatch.operators.progress import DONE_SETS, with_progress
 from cohortwatch.runtime import count_matrix, literal_table
 
 # The decays that are tried. Neighbours differ by 0.05%, so any curve is within 0.0001 of a tried one.
@@ -69,9 +69,8 @@ def item_difficulty(roster: DataFrame, logs: Logs, programme: Programme = STANDA
     did equally many items get the same commitment, so counts per number done and item are all it needs.
     """
     names = programme.item_names()
-    done = all_done(programme)
-    per_item = [f"count_if({has(done, place)})" for place in range(1, len(names) + 1)]
-    levels = with_progress(roster.select("id"), logs, programme).groupBy(*exprs(f"bit_count({done})"))
+    per_item = [f"count_if({has(DONE_SETS[track], item)})" for track in TRACKS for item in programme.items(track)]
+    levels = with_progress(roster.select("id"), logs, programme).groupBy(*exprs("done_sessions + done_assignments"))
     table = count_matrix(levels.agg(*exprs("count(*)", *per_item)))
 
     n_done = table[:, 2:].sum(axis=0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,46 +17,74 @@ from cohortwatch.operators.progress import view_columns, with_views
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
 from cohortwatch.runtime import materialize
 
-# Features are capped, so that a shared account with thousands of events doesn't steer a fit.
-ACTIVITY_FEATURES = {
-    "x_events": "log1p(least(n_events, 40))",
-    "x_last_fortnight": "log1p(least(n_last_fortnight, 20))",
-    "x_last_week": "log1p(least(n_last_week, 10))",
-    "x_idle_weeks": "least(idle_days DIV 7, 4)",
-    "x_answer_1": "INT(pregunta_1 IS TRUE)",
-    "x_answer_3": "IF(pregunta_3 BETWEEN 1 AND 5, pregunta_3 - 3, 0)",
-    "x_first_survey": "INT(encuesta_inicial <=> 1)",
-}
-SCORE_FEATURES = ACTIVITY_FEATURES | {f"x_{done}": f"bit_count({done})" for done in view_columns("now")}
-
 MAX_POINTS = sum(track.points for track in TRACKS)
 FORECAST = f"least(greatest(prediction, points_now), {MAX_POINTS}D) AS forecast"
 RISK_BINS = 10_000
 
 
-def dropout_prediction(roster: DataFrame, logs: Logs, cutoff: date | str, out_dir: str) -> HeldOut:
+@dataclass(frozen=True)
+class Features:
+    """The values at which the models' counts level off, so that a shared account doesn't steer a fit.
+
+    Score a later intake with the same ones that the model was fitted with.
+    """
+
+    events: int = 40
+    last_fortnight: int = 20
+    last_week: int = 10
+    idle_weeks: int = 4
+
+    @property
+    def of_activity(self) -> dict[str, str]:
+        """What the dropout model learns from."""
+        return {
+            "x_events": f"log1p(least(n_events, {self.events}))",
+            "x_last_fortnight": f"log1p(least(n_last_fortnight, {self.last_fortnight}))",
+            "x_last_week": f"log1p(least(n_last_week, {self.last_week}))",
+            "x_idle_weeks": f"least(idle_days DIV 7, {self.idle_weeks})",
+            "x_answer_1": "INT(pregunta_1 IS TRUE)",
+            "x_answer_3": "IF(pregunta_3 BETWEEN 1 AND 5, pregunta_3 - 3, 0)",
+            "x_first_survey": "INT(encuesta_inicial <=> 1)",
+        }
+
+    @property
+    def of_progress(self) -> dict[str, str]:
+        """What the score model learns from."""
+        return self.of_activity | {f"x_{done}": f"size({done})" for done in view_columns("now")}
+
+
+def dropout_prediction(
+    roster: DataFrame, logs: Logs, cutoff: date | str, out_dir: str, features: Features = Features()
+) -> HeldOut:
     """For each student active before the cutoff, the `risk` that they have no event from then on.
 
     A logistic regression learns it from earlier events and sign-up answers. The model goes to
     `<out_dir>/model` and its held-out AUC to `<out_dir>/quality`.
     """
     students = _with_activity(roster, logs, cutoff).where("n_events > 0")
-    columns = ["id", FOLD, "n_events", "NOT returned AS dropped", *_named(ACTIVITY_FEATURES)]
+    columns = ["id", FOLD, "n_events", "NOT returned AS dropped", *_named(features.of_activity)]
     examples = materialize(students.selectExpr(*columns), "dropouts")
-    fitted = cross_fit(examples, list(ACTIVITY_FEATURES), "dropped", "binomial", f"{out_dir}/model")
+    fitted = cross_fit(examples, list(features.of_activity), "dropped", "binomial", f"{out_dir}/model")
     predictions = fitted.selectExpr("id", "n_events", "dropped", "prediction AS risk")
     return HeldOut(predictions, report_quality(_ranking_quality(predictions), f"{out_dir}/quality"))
 
 
-def score_dropout_risk(roster: DataFrame, logs: Logs, cutoff: date | str, model_dir: str) -> DataFrame:
+def score_dropout_risk(
+    roster: DataFrame, logs: Logs, cutoff: date | str, model_dir: str, features: Features = Features()
+) -> DataFrame:
     """The `risk` of a later intake's active students, from a model that `dropout_prediction` saved."""
     students = _with_activity(roster, logs.before(cutoff), cutoff).where("n_events > 0")
-    examples = students.selectExpr("id", "n_events", *_named(ACTIVITY_FEATURES))
-    return predict(examples, list(ACTIVITY_FEATURES), model_dir).selectExpr("id", "n_events", "prediction AS risk")
+    examples = students.selectExpr("id", "n_events", *_named(features.of_activity))
+    return predict(examples, list(features.of_activity), model_dir).selectExpr("id", "n_events", "prediction AS risk")
 
 
 def final_score_forecast(
-    roster: DataFrame, logs: Logs, cutoff: date | str, out_dir: str, programme: Programme = STANDARD_PROGRAMME
+    roster: DataFrame,
+    logs: Logs,
+    cutoff: date | str,
+    out_dir: str,
+    programme: Programme = STANDARD_PROGRAMME,
+    features: Features = Features(),
 ) -> HeldOut:
     """For every student, the item points at the cutoff and in the end, and a `forecast` of the latter.
 
@@ -63,26 +92,49 @@ def final_score_forecast(
     `<out_dir>/model` and its held-out error to `<out_dir>/quality`.
     """
     students = _with_points(roster, logs, cutoff, programme)
-    columns = ["id", FOLD, "points_now", "points_final", *_named(SCORE_FEATURES)]
+    columns = ["id", FOLD, "points_now", "points_final", *_named(features.of_progress)]
     examples = materialize(students.selectExpr(*columns), "points")
-    fitted = cross_fit(examples, list(SCORE_FEATURES), "points_final", "gaussian", f"{out_dir}/model")
+    fitted = cross_fit(examples, list(features.of_progress), "points_final", "gaussian", f"{out_dir}/model")
     predictions = fitted.selectExpr("id", "points_now", "points_final", FORECAST)
-    figures = predictions.selectExpr(
-        "count(*) AS n_students",
-        "sqrt(avg(pow(forecast - points_final, 2))) AS rmse",
-        f"sqrt(avg(pow(least(2 * points_now, {MAX_POINTS}) - points_final, 2))) AS rmse_of_doubling",
-        "stddev_pop(points_final) AS rmse_of_mean",
-    )
-    return HeldOut(predictions, report_quality(figures, f"{out_dir}/quality"))
+    return HeldOut(predictions, report_quality(_forecast_quality(predictions), f"{out_dir}/quality"))
 
 
 def score_final_points(
-    roster: DataFrame, logs: Logs, cutoff: date | str, model_dir: str, programme: Programme = STANDARD_PROGRAMME
+    roster: DataFrame,
+    logs: Logs,
+    cutoff: date | str,
+    model_dir: str,
+    programme: Programme = STANDARD_PROGRAMME,
+    features: Features = Features(),
 ) -> DataFrame:
     """The `forecast` for a later intake's students, from a model that `final_score_forecast` saved."""
     students = _with_points(roster, logs.before(cutoff), cutoff, programme)
-    examples = students.selectExpr("id", "points_now", *_named(SCORE_FEATURES))
-    return predict(examples, list(SCORE_FEATURES), model_dir).selectExpr("id", "points_now", FORECAST)
+    examples = students.selectExpr("id", "points_now", *_named(features.of_progress))
+    return predict(examples, list(features.of_progress), model_dir).selectExpr("id", "points_now", FORECAST)
+
+
+def judge_on_intake(
+    roster: DataFrame, logs: Logs, cutoff: date | str, dropout_model: str, score_model: str, out_dir: str
+) -> HeldOut:
+    """Score a finished intake as of the cutoff with both saved models, and hold that against how it ended.
+
+    `dropped` and `risk` are null for a student without events before the cutoff. The scores go to
+    `<out_dir>/scores`, and the models' quality to `dropout-quality` and `forecast-quality` beside it.
+    """
+    early, views = timed_before(cutoff), {"final": "true"}
+    points = earned_points(*(f"size({done})" for done in view_columns("final")), STANDARD_PROGRAMME)
+    spans = tally(logs.activity(), [Measure("started", "max", early), Measure("stopped", "min", early)])
+    scores = (
+        with_views(attach_to_roster(roster.select("id"), spans), logs, STANDARD_PROGRAMME, views)
+        .join(score_final_points(roster, logs, cutoff, score_model), "id")
+        .join(score_dropout_risk(roster, logs, cutoff, dropout_model), "id", "left")
+        .selectExpr(
+            "id", "points_now", f"{points} AS points_final", "IF(started, stopped, NULL) AS dropped", "risk", "forecast"
+        )
+    )
+    scores = write_table(scores, f"{out_dir}/scores")
+    ranking = report_quality(_ranking_quality(scores.where("risk IS NOT NULL")), f"{out_dir}/dropout-quality")
+    return HeldOut(scores, ranking | report_quality(_forecast_quality(scores), f"{out_dir}/forecast-quality"))
 
 
 def _named(features: dict[str, str]) -> list[str]:
@@ -110,13 +162,22 @@ def _with_points(roster: DataFrame, logs: Logs, cutoff: date | str, programme: P
     views = {"now": timed_before(cutoff), "final": "true"}
 
     def points(view: str) -> str:
-        done = [f"bit_count({itemset})" for itemset in view_columns(view)]
+        done = [f"size({itemset})" for itemset in view_columns(view)]
         return f"{earned_points(*done, programme)} AS points_{view}"
 
     students = _with_activity(roster, logs.before(cutoff), cutoff)
     return with_views(students, logs, programme, views).selectExpr("*", *map(points, views))
 
 
+def _forecast_quality(predictions: DataFrame) -> DataFrame:
+    return predictions.selectExpr(
+        "count(*) AS n_students",
+        "sqrt(avg(pow(forecast - points_final, 2))) AS rmse",
+        f"sqrt(avg(pow(least(2 * points_now, {MAX_POINTS}) - points_final, 2))) AS rmse_of_doubling",
+        "stddev_pop(points_final) AS rmse_of_mean",
+    )
+
+
 def _ranking_quality(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve, from a fine histogram of the risks, and how well they are calibrated."""
     return (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
 from cohortwatch.functions.itemsets import has
@@ -13,6 +12,7 @@ from cohortwatch.functions.sql import exprs, listed, numbers_to
 from cohortwatch.models.crossfit import FOLD, HeldOut, report_quality
 from cohortwatch.operators.logs import Logs, timed_before
 from cohortwatch.operators.progress import all_done, view_columns, with_views
+from cohortwatch.operators.skew import lookup_join
 from cohortwatch.runtime import materialize
 from cohortwatch.sources.folders import write_table
 
@@ -37,19 +37,19 @@ def pending_item_recommendation(
     """
     views = {"now": timed_before(cutoff), "final": "true"}
     now, final = (all_done(programme, *view_columns(view)) for view in views)
-    levels = [f"INT((bit_count({done}) + 1) DIV 2) AS {level}" for done, level in zip(view_columns("now"), PROFILE)]
+    levels = [f"INT((size({done}) + 1) DIV 2) AS {level}" for done, level in zip(view_columns("now"), PROFILE)]
+    names = programme.item_names()
+    pending = f"array_except({numbers_to(len(names))}, {now})"
     students = materialize(
         with_views(roster.select("id"), logs, programme, views).selectExpr(
-            "id", FOLD, *levels, f"~{now} AS pending", f"{final} & ~{now} AS completed"
+            "id", FOLD, *levels, f"{pending} AS pending", f"array_except({final}, {now}) AS completed"
         ),
         "pending-items",
     )
 
-    names = programme.item_names()
     rankings = write_table(_rankings(students, len(names)), f"{out_dir}/rankings")
     best_pending = f"slice(filter(ranking, item -> {has('pending', 'item')}), 1, {picks})"
-    # There is one ranking per fold and profile, and the programme bounds the profiles.
-    chosen = students.join(F.broadcast(rankings), ["fold", *PROFILE]).selectExpr(
+    chosen = lookup_join(students, rankings, ["fold", *PROFILE], "inner").selectExpr(
         "id", "completed", f"posexplode({best_pending}) AS (place, item)"
     )
     figures = chosen.selectExpr("count(*) AS n_picks", f"avg(INT({has('completed', 'item')})) AS hit_share")

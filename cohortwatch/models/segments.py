@@ -32,7 +32,7 @@ def engagement_segments(
     roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME, segments: int = 4
 ) -> Segmentation:
     """Cluster the roster. It starts from equal bands of total items done, and can only improve on them."""
-    counts = [f"bit_count({itemset}) AS {name}" for name, itemset in COORDINATES.items()]
+    counts = [f"size({itemset}) AS {name}" for name, itemset in COORDINATES.items()]
     students = materialize(with_progress(roster.select("id"), logs, programme).selectExpr("id", *counts), "points")
     table = count_matrix(students.groupBy(*COORDINATES).count())
 

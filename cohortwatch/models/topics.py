@@ -1,51 +1,51 @@
-"""Themes in the free-text sign-up answers, and how the students behind each theme fare."""
+"""Themes in the free-text sign-up answers, and how the students behind each theme fare.
+
+Every word of every answer counts, weighted by TF-IDF. Short answers on one theme often share no word,
+so answers are first projected on the leading singular vectors of the word matrix, where words that occur
+together point the same way, and k-means then groups the directions. The vectors are a table with a row
+per word, found by subspace iteration, so the vocabulary may have any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
 from cohortwatch.functions.draws import DEFAULT_SEED
-from cohortwatch.functions.sql import exprs, is_among, literal
-from cohortwatch.functions.text import ACCENTED, PLAIN, folded
-from cohortwatch.operators.columns import LIST_SEPARATOR, with_exprs
+from cohortwatch.functions.sql import exprs, listed, literal
+from cohortwatch.functions.text import folded
+from cohortwatch.operators.columns import LIST_SEPARATOR
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.progress import with_score
-from cohortwatch.runtime import in_parallel, materialize
-
-WORD = r"\p{L}{3,}+"
-HAS_WORDS = "size(words) > 0"
+from cohortwatch.operators.skew import Lookup, lookup_join
+from cohortwatch.runtime import in_parallel, materialize, measured, temporary_steps
 
-# Answers with the same words are learned from once, and a pasted text weighs no more than this share.
-MAX_COPY_SHARE = 0.01
-
-# A word tells themes apart if several answers use it, but not so many that it is a turn of phrase.
-MIN_ANSWERS = 2
-MAX_ANSWER_SHARE = 0.125
-MAX_VOCABULARY = 1000
+WORD = r"\p{L}++"
 WORDS_PER_TOPIC = 8
 
+# Following a few more vectors than there are topics makes the leading ones settle in few passes.
+SPARE_VECTORS = 4
+PASSES = 10
+
 # A single start of k-means can settle on splitting one theme and merging two others.
 K_MEANS_STARTS = 3
 NO_TOPIC = 0
 
 
 def answer_topics(
-    roster: DataFrame,
-    logs: Logs,
-    programme: Programme = STANDARD_PROGRAMME,
-    topics: int = 6,
-    max_share: float = MAX_ANSWER_SHARE,
+    roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME, topics: int = 6
 ) -> DataFrame:
-    """Per theme of `pregunta_2`: its most used words, its students, and their mean completion.
+    """Per theme of `pregunta_2`: its most telling words, its students, and their mean completion.
 
-    Topic 0 holds the students whose answer is missing or has no telling word. `score_gap` is a
-    topic's mean score minus the whole roster's.
+    Topic 0 holds the students whose answer is missing or has no word. `score_gap` is a topic's mean
+    score minus the whole roster's.
     """
-    assigned = assign_topics(roster, topics, max_share)
+    assigned = assign_topics(roster, topics)
     scored = with_score(roster.select("id", *SURVEY_FLAGS), logs, programme)
     students = scored.join(assigned.select("id", "topic"), "id", "left")
     figures = exprs(
@@ -69,67 +69,85 @@ def answer_topics(
     )
 
 
-def assign_topics(
-    roster: DataFrame, topics: int, max_share: float = MAX_ANSWER_SHARE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The `id`, telling `words` and `topic` (from 1) of every student whose answer has such words."""
-    answers = materialize(roster.selectExpr("id", f"{_words('pregunta_2')} AS words"), "answers").where(HAS_WORDS)
-    most_weight = max(MIN_ANSWERS, int(MAX_COPY_SHARE * answers.count()))
-    weighted = answers.groupBy("words").agg(*exprs(f"least(count(*), {most_weight}D) AS weight"))
-    wordings = materialize(weighted, "wordings")
-
-    vocabulary = _vocabulary(wordings, max_share)
-    telling = _only_words_in(answers, vocabulary)
-    if len(vocabulary) < 2 or topics < 2:
-        clustered = telling.selectExpr("*", "0 AS prediction")
-    else:
-        clustered = _fit_topics(_only_words_in(wordings, vocabulary), vocabulary, topics, seed).transform(telling)
-    return materialize(clustered.selectExpr("id", "words", "prediction + 1 AS topic"), "topics")
-
-
-def _fit_topics(wordings: DataFrame, vocabulary: list[str], topics: int, seed: int) -> PipelineModel:
-    """A model that predicts a cluster from `words`.
-
-    Short answers on one theme often share no word. So their word vectors are first projected on the
-    leading principal components, where words that occur together point the same way, and k-means
-    then groups the directions.
+def assign_topics(roster: DataFrame, topics: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The `id`, distinct `words` and `topic` (from 1) of every student whose answer has a word."""
+    words = f"sort_array(array_distinct(regexp_extract_all({folded('pregunta_2')}, {literal(WORD)}, 0)))"
+    with temporary_steps() as keep:
+        answers = materialize(roster.selectExpr("id", f"{words} AS words"), "answers").where("size(words) > 0")
+        answers = answers.selectExpr("*", "xxhash64(words) AS wording")
+        matrix, found = measured(_word_matrix(answers), "word-matrix", entries="count(*)")
+        if found["entries"] and topics > 1:
+            answers = Lookup.of(_clusters(matrix, topics, seed), "clusters").onto(answers, "wording")
+        else:
+            answers = answers.selectExpr("*", "0 AS prediction")
+        return keep(materialize(answers.selectExpr("id", "words", "prediction + 1 AS topic"), "topics"))
+
+
+def _word_matrix(answers: DataFrame) -> DataFrame:
+    """The TF-IDF `value` of each `word` in each distinct `wording`.
+
+    A wording's `weight` is the logarithm of its copies, so a pasted text is no theme of its own. Its
+    squared values add up to that weight.
     """
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-        Normalizer(inputCol="counts", outputCol="unit"),
-    ]
-    projection = PCA(k=min(topics, len(vocabulary)) - 1, inputCol="unit", outputCol="projected")
-    stages.append(projection.fit(PipelineModel(stages).transform(wordings)))
-    stages.append(Normalizer(inputCol="projected", outputCol="features"))
-    points = PipelineModel(stages).transform(wordings)
+    wordings = answers.groupBy("wording", "words").agg(*exprs("1 + ln(count(*)) AS weight"))
+    wordings, total = measured(wordings, "wordings", weight="coalesce(sum(weight), 0)")
+    uses = wordings.selectExpr("wording", "weight", "explode(words) AS word")
+    rarity = uses.groupBy("word").agg(*exprs(f"ln({literal(1 + total['weight'])} / sum(weight)) AS idf"))
+    return (
+        Lookup.of(rarity, "word-rarity")
+        .onto(uses, "word")
+        .selectExpr("* EXCEPT (idf)", "idf * sqrt(weight / sum(idf * idf) OVER (PARTITION BY wording)) AS value")
+    )
 
-    def fit(start: int) -> KMeansModel:
-        return KMeans(k=topics, weightCol="weight", seed=seed + start).fit(points)
 
-    fits = in_parallel(wordings.sparkSession, fit, range(K_MEANS_STARTS))
-    return PipelineModel([*stages, min(fits, key=lambda clusters: clusters.summary.trainingCost)])
+def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Each `wording` with its cluster, as `prediction`."""
+    axes = range(topics + SPARE_VECTORS)
+    start = f"transform(array({listed(axes)}), axis -> xxhash64({seed}, axis, word) / {2**63}D) AS vector"
+    first = Lookup.of(matrix.select("word").distinct().selectExpr("word", start), "word-vectors")
 
+    def each_axis(expression: str, used: range = axes) -> str:
+        return f"array({', '.join(expression.format(axis) for axis in used)})"
+
+    vectors, gram = first.rows, ", ".join(each_axis(f"sum(vector[{row}] * vector[{{}}])") for row in axes)
+    for _ in range(PASSES):
+        product = (
+            lookup_join(matrix, vectors, ["word"], small=first.small)
+            .selectExpr("word", "value", f"{each_axis('sum(value * vector[{}]) OVER (PARTITION BY wording)')} AS point")
+            .groupBy("word")
+            .agg(*exprs(f"{each_axis('sum(value * point[{}])')} AS vector"))
+        )
+        product, found = measured(product, "word-vectors", gram=f"array({gram})")
+        vectors = product.selectExpr("word", f"{_orthonormal('vector', np.array(found['gram']))} AS vector")
 
-def _words(text: str) -> str:
-    """The distinct folded words of a whole text, in alphabetical order."""
-    return f"sort_array(array_distinct(regexp_extract_all({folded(text)}, {literal(WORD)}, 0)))"
+    projected = array_to_vector(F.expr(each_axis("sum(value * vector[{}])", range(topics)))).alias("projected")
+    points = lookup_join(matrix, vectors, ["word"], small=first.small).groupBy("wording", "weight").agg(projected)
+    points = materialize(Normalizer(inputCol="projected", outputCol="features").transform(points), "wording-points")
 
+    def fit(attempt: int) -> KMeansModel:
+        return KMeans(k=topics, weightCol="weight", seed=seed + attempt).fit(points)
 
-def _only_words_in(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return with_exprs(texts, {"words": f"filter(words, word -> {is_among('word', vocabulary)})"}).where(HAS_WORDS)
+    fits = in_parallel(matrix.sparkSession, fit, range(K_MEANS_STARTS))
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).select("wording", "prediction")
 
 
-def _vocabulary(wordings: DataFrame, max_share: float) -> list[str]:
-    unaccent = str.maketrans(ACCENTED, PLAIN)
-    stop_words = [word.translate(unaccent) for word in StopWordsRemover.loadDefaultStopWords("spanish")]
-    (total,) = wordings.selectExpr("coalesce(sum(weight), 0)").first()
-    most = max(MIN_ANSWERS, max_share * total)
-    usage = wordings.selectExpr("explode(words) AS word", "weight").groupBy("word").agg(*exprs("sum(weight) AS n"))
-    telling = usage.where(f"n BETWEEN {MIN_ANSWERS} AND {most} AND NOT {is_among('word', stop_words)}")
-    return [row.word for row in telling.orderBy(*exprs("-n", "word")).limit(MAX_VOCABULARY).collect()]
+def _orthonormal(vector: str, gram: np.ndarray) -> str:
+    """A word's coordinates on orthonormal axes, strongest first, given the Gram matrix of the present ones."""
+    strengths, directions = np.linalg.eigh(gram)
+    rotation = (directions / np.sqrt(np.maximum(strengths, 1e-12 * strengths[-1]))).T[::-1]
+    rows = ", ".join(f"array({listed(row)})" for row in rotation)
+    coordinate = f"aggregate(zip_with(axis, {vector}, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+    return f"transform(array({rows}), axis -> {coordinate})"
 
 
 def _top_words(assigned: DataFrame) -> DataFrame:
+    """Each topic's words that are both much used in it and little used outside it."""
     usage = assigned.selectExpr("topic", "explode(words) AS word").groupBy("topic", "word").agg(*exprs("count(*) AS n"))
-    best = f"slice(sort_array(collect_list(struct(-n, word))).word, 1, {WORDS_PER_TOPIC})"
-    return usage.groupBy("topic").agg(*exprs(f"array_join({best}, '{LIST_SEPARATOR}') AS top_words"))
+    best = f"array_join(sort_array(collect_list(struct(place, word))).word, '{LIST_SEPARATOR}') AS top_words"
+    return (
+        usage.selectExpr("*", "sqrt(n) * pow(n / sum(n) OVER (PARTITION BY word), 2) AS telling")
+        .selectExpr("*", "row_number() OVER (PARTITION BY topic ORDER BY telling DESC, word) AS place")
+        .where(f"place <= {WORDS_PER_TOPIC}")
+        .groupBy("topic")
+        .agg(*exprs(best))
+    )

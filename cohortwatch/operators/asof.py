@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.sql import exprs, is_among
 from cohortwatch.functions.times import time_slot
 from cohortwatch.operators.logs import union_all
+from cohortwatch.operators.skew import heavy_keys, salted_join
 
 SLOT_WIDTH = timedelta(minutes=5)
 
@@ -24,22 +25,29 @@ def latest_at_or_before(
 
     Probes and facts are sorted into one timeline per key, so no pairs are formed. The timelines of
     the `heavy` keys are cut into slots that different tasks sort, and each slot starts from the
-    last fact of the slots before it.
+    last fact of the slots before it. Their probes are matched once per distinct time and joined back
+    with salt, because reset clocks can put any number of them on one instant.
     """
     placed = f"{key} IS NOT NULL AND {time} IS NOT NULL"
     is_heavy = is_among(key, heavy)
     slot = f"IF({is_heavy}, {time_slot(time, SLOT_WIDTH)}, 0) AS _slot"
-    asking = probes.where(placed).selectExpr("*", slot, "true AS _asks")
+    asking = probes.where(f"{placed} AND NOT ({is_heavy})").selectExpr("*", slot, "true AS _asks")
     telling = facts.where(placed).selectExpr(key, time, slot, f"struct({time}, {', '.join(payload)}) AS match")
 
-    parts = [asking, telling.where(f"NOT ({is_heavy})")]
+    parts = [_matched(asking, telling.where(f"NOT ({is_heavy})"), key=key, time=time), probes.where(f"NOT ({placed})")]
     if heavy:
+        crowd = probes.where(f"{placed} AND {is_heavy}").selectExpr("*", f"xxhash64({key}, {time}) AS _moment")
+        moments = crowd.selectExpr("_moment", key, time, slot, "true AS _asks").distinct()
         busy = telling.where(is_heavy).groupBy(key, "_slot", time).agg(*exprs("max(match) AS match"))
-        parts += [busy, _carried_into_slots(busy, asking.where(is_heavy), key)]
+        answers = _matched(moments, busy, _carried_into_slots(busy, moments, key), key=key, time=time)
+        answered = salted_join(crowd, answers, ["_moment", key, time], "inner", heavy_keys(crowd, "_moment"))
+        parts.append(answered.drop("_moment"))
+    return union_all(parts)
 
+
+def _matched(*parts: DataFrame, key: str, time: str) -> DataFrame:
     so_far = Window.partitionBy(key, "_slot").orderBy(time, "_asks").rowsBetween(Window.unboundedPreceding, 0)
-    matched = union_all(parts).withColumn("match", F.max("match").over(so_far)).where("_asks")
-    return union_all([matched.drop("_slot", "_asks"), probes.where(f"NOT ({placed})")])
+    return union_all(parts).withColumn("match", F.max("match").over(so_far)).where("_asks").drop("_slot", "_asks")
 
 
 def _carried_into_slots(facts: DataFrame, probes: DataFrame, key: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.functions.sql import exprs
 from cohortwatch.operators.columns import with_exprs
-from cohortwatch.operators.skew import fits_broadcast, lookup_join
-from cohortwatch.runtime import materialize
+from cohortwatch.operators.skew import Lookup, lookup_join
+from cohortwatch.runtime import materialize, temporary_steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,19 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns each `node` that has an edge to another, with its `component`, which is one of the
     component's nodes. No step gathers a neighbourhood or a component in one task.
     """
-    edges = _simplified(edges)
-    merges, small = [], False
-    while not edges.isEmpty():
-        picks = materialize(_picks(edges, seed=len(merges)), "component-picks")
-        # The graph only shrinks, so once its nodes fit a broadcast they always will.
-        small = small or fits_broadcast(picks)
-        edges = _simplified(relabel(relabel(edges, "a", picks, small), "b", picks, small))
-        merges.append((picks, small))
+    with temporary_steps() as keep:
+        remaining, merges = _simplified(edges), []
+        while remaining.count:
+            picks = Lookup.of(_picks(remaining.rows, seed=len(merges)), "component-picks")
+            half_merged = relabel(remaining.rows, "a", picks.rows, picks.small)
+            remaining = _simplified(relabel(half_merged, "b", picks.rows, picks.small))
+            merges.append(picks)
 
-    labels, small = merges.pop() if merges else (edges.toDF("node", "component"), True)
-    for picks, picks_are_small in reversed(merges):
-        labels, small = relabel(picks, "component", labels, small), picks_are_small
-    return materialize(labels, "components") if merges else labels
+        labels, small = remaining.rows.toDF("node", "component").limit(0), True
+        for picks in reversed(merges):
+            labels, small = relabel(picks.rows, "component", labels, small), picks.small
+        return keep(materialize(labels, "components"))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame, small: bool | None = None) -> DataFrame:
@@ -44,10 +43,10 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame, small: bool | None
     return with_exprs(joined, {column: f"coalesce(_label, {column})"}).selectExpr(*rows.columns)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> Lookup:
     """The edges without loops and repeats, stored so that lineage doesn't grow with the passes."""
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "component-edges")
+    return Lookup.of(ordered.distinct(), "component-edges")
 
 
 def _picks(edges: DataFrame, seed: int) -> DataFrame:

@@ -2,20 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import TRACKS, Track
-from cohortwatch.functions.sql import exprs, is_among, literal
+from cohortwatch.functions.sql import exprs, is_among, literal, looked_up
 from cohortwatch.operators.columns import with_each_of
-from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs
-from cohortwatch.operators.tallies import attach_to_roster
-from cohortwatch.runtime import collect_at_most
+from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_all
+from cohortwatch.operators.sizes import Items
+from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
+from cohortwatch.runtime import collect_at_most, in_parallel, materialize
 
 MAX_LABELS = 10_000
 
 
+class LabelledLogs(Mapping[str, Logs]):
+    """Pairs of logs by label, which can also be read all at once.
+
+    Each of the `parts` is a pair of logs with an `escenario` column that holds only these labels.
+    """
+
+    def __init__(self, labels: Iterable[str], parts: Iterable[Logs]):
+        self._labels, self.parts = dict.fromkeys(labels), list(parts)
+
+    @property
+    def pooled(self) -> Logs:
+        """The rows of all labels, of which there must be at least one."""
+        return Logs(*map(union_all, zip(*self.parts)))
+
+    def __getitem__(self, label: str) -> Logs:
+        if label not in self._labels:
+            raise KeyError(label)
+        return self.pooled.where(f"escenario = {literal(label)}")
+
+    def __contains__(self, label: object) -> bool:
+        return label in self._labels
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._labels)
+
+    def __len__(self) -> int:
+        return len(self._labels)
+
+
 def paired_labels(logs: Logs) -> list[str]:
     """The labels that occur in both logs."""
     in_both = exprs(f"bool_or({IS_SESSION}) AND bool_or({IS_SUBMISSION}) AS paired")
@@ -30,10 +60,31 @@ def distinct_totals(logs: Logs) -> dict[Track, dict[str, int]]:
     return {track: {label: count for kind, label, count in found if kind == track.kind} for track in TRACKS}
 
 
-def split_by_label(logs: Logs, labels: Iterable[str]) -> dict[str, Logs]:
+def split_by_label(logs: Logs, labels: Iterable[str]) -> LabelledLogs:
     """The pair of logs of each wanted label that has rows in both."""
-    wanted = logs.where(is_among("escenario", list(labels)))
-    return {label: logs.where(f"escenario = {literal(label)}") for label in paired_labels(wanted)}
+    paired = paired_labels(logs.where(is_among("escenario", list(labels))))
+    return LabelledLogs(paired, [logs.where(is_among("escenario", paired))])
+
+
+def store_by_label(rows: DataFrame, labels: Iterable[str], purpose: str) -> dict[str, DataFrame]:
+    """Compute `rows` once, into a partition per label, so that each label's table reads only its own files."""
+    numbers = {label: number for number, label in enumerate(labels)}
+    numbered = rows.selectExpr("* EXCEPT (escenario)", f"{looked_up('escenario', numbers, '-1')} AS label_number")
+    stored = materialize(numbered, purpose, ["label_number"])
+    return {label: stored.where(f"label_number = {number}").drop("label_number") for label, number in numbers.items()}
+
+
+def tally_labels(
+    logs: Logs, items: Mapping[str, Items], measures: Callable[[Items], Mapping[Track, Sequence[Measure]]]
+) -> dict[str, list[DataFrame]]:
+    """Each label's two tallies, with the measures for all labels' `items`, from one pass over each log."""
+    every = measures({track: sorted({item for own in items.values() for item in own[track]}) for track in TRACKS})
+
+    def stored(track: Track) -> dict[str, DataFrame]:
+        return store_by_label(tally(logs.of(track), every[track], by=["escenario"]), items, "tallies")
+
+    tallies = in_parallel(logs.sessions.sparkSession, stored, TRACKS)
+    return {label: [of_track[label] for of_track in tallies] for label in items}
 
 
 def attach_per_label(roster: DataFrame, labels: Iterable[str], *tables: DataFrame) -> DataFrame:

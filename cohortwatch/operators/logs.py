@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.course import ASSIGNMENTS, SESSIONS, TRACKS, Track
 from cohortwatch.functions.sql import literal
-from cohortwatch.functions.times import parse_cutoff, parse_iso_time
+from cohortwatch.functions.times import parse_cutoff, parse_iso_time, parse_time
 from cohortwatch.operators.columns import cast_columns, require_columns, with_exprs
 
 # Conditions on a row of `Logs.stacked()`, where the other kind's value is null. Never null.
@@ -38,11 +38,15 @@ def timed_before(cutoff: date | str, column: str = "timestamp") -> str:
     return f"{column} < {literal(parse_cutoff(cutoff))}"
 
 
-def typed_log(log: DataFrame, track: Track) -> DataFrame:
-    """Check a log's columns and give them their types. Times in text must be ISO, or become null."""
+def typed_log(log: DataFrame, track: Track, legacy: bool = False) -> DataFrame:
+    """Check a log's columns and give them their types.
+
+    A time in text may have a `T` or a space, and an unreadable one fails the job. `legacy` logs are known
+    to hold such text, so there anything but an ISO time becomes null.
+    """
     require_columns(log, track.log_types, f"{track.log_name} log")
     if dict(log.dtypes)["timestamp"] == "string":
-        log = with_exprs(log, {"timestamp": parse_iso_time("timestamp")})
+        log = with_exprs(log, {"timestamp": parse_iso_time("timestamp") if legacy else parse_time("timestamp")})
     return cast_columns(log, track.log_types)
 
 
@@ -52,6 +56,15 @@ class Logs(NamedTuple):
     sessions: DataFrame
     assignments: DataFrame
 
+    @classmethod
+    def unstacked(cls, rows: DataFrame) -> Logs:
+        """The pair of logs whose `stacked` rows these are."""
+        logs = cls(rows.where(IS_SESSION), rows.where(IS_SUBMISSION))
+        optional = [name for name in OPTIONAL_COLUMNS if name in rows.columns]
+        return logs.map(
+            lambda log, track: log.withColumnRenamed("item_num", track.item_column).select(*track.log_types, *optional)
+        )
+
     def of(self, track: Track) -> DataFrame:
         """The log of one track."""
         return self.sessions if track == SESSIONS else self.assignments
@@ -68,9 +81,9 @@ class Logs(NamedTuple):
         """Filter both logs."""
         return Logs(*(log.where(condition) for log in self))
 
-    def typed(self) -> Logs:
-        """Both logs with checked columns and declared types."""
-        return self.map(typed_log)
+    def typed(self, legacy: bool = False) -> Logs:
+        """Both logs with checked columns and declared types, as `typed_log` gives them."""
+        return self.map(lambda log, track: typed_log(log, track, legacy))
 
     def before(self, cutoff: date | str | None) -> Logs:
         """What had happened when the cutoff day began; everything if there is no cutoff."""

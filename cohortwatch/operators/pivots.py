@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.course import ABSENT, SESSIONS, Programme, Track
 from cohortwatch.functions.sql import quoted
+from cohortwatch.operators.sizes import Items
 from cohortwatch.operators.tallies import (
     TIME_ORDER,
     Measure,
@@ -52,9 +53,9 @@ def detail_columns(track: Track, items: Iterable[int]) -> dict[str, str]:
     }
 
 
-def pivot_cells(roster: DataFrame, log: DataFrame, track: Track, programme: Programme) -> DataFrame:
-    """One row per roster id with a cell for each of the programme's items of a track."""
-    tallied = attach_to_roster(roster.select("id"), tally(log, cell_measures(track, programme.items(track))))
+def pivot_cells(roster: DataFrame, log: DataFrame, track: Track, programme: Programme, items: Items) -> DataFrame:
+    """One row per roster id with a cell for each of the programme's items of a track, as sized by `size_base`."""
+    tallied = attach_to_roster(roster.select("id"), tally(log, cell_measures(track, items[track])))
     return tallied.selectExpr("id", *cell_columns(tallied, track, programme))
 
 

@@ -1,4 +1,4 @@
-"""Which items each student has done, as packed item sets (see `functions.itemsets`).
+"""Which items each student has done, as item sets (see `functions.itemsets`).
 
 The rules are those of the monitoring base. A session is done if the student's earliest row for it
 says exactly live or recorded, so a backdated absence voids it. An assignment is done with any row.
@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import ASSIGNMENTS, LIVE, RECORDED, SESSIONS, TRACKS, Programme, Track
-from cohortwatch.functions.itemsets import check_fits, only, set_of
+from cohortwatch.functions.itemsets import or_empty, set_where
 from cohortwatch.functions.scoring import completion_score
 from cohortwatch.functions.sql import exprs, listed
+from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.tallies import Measure, attach_to_roster, cell_measure, entry_for, first_entries
 
@@ -23,19 +24,15 @@ DONE_SETS = {SESSIONS: "attended", ASSIGNMENTS: "delivered"}
 
 def sessions_first_marked(statuses: Sequence[str], programme: Programme, among: str = "true") -> str:
     """An aggregate: the set of sessions whose earliest row, `among` those that count, has such a status."""
-    check_fits(programme.sessions)
-    members = [
-        f"IF(min({entry_for(SESSIONS, item, among=among)}).value IN ({listed(statuses)}), {set_of([item])}, 0L)"
-        for item in programme.items(SESSIONS)
-    ]
-    return " | ".join(members) or "0L"
+    return set_where(
+        programme.items(SESSIONS),
+        lambda item: f"min({entry_for(SESSIONS, item, among=among)}).value IN ({listed(statuses)})",
+    )
 
 
 def items_with_a_row(track: Track, programme: Programme, among: str = "true") -> str:
     """An aggregate: the set of the programme's items that have a row `among` those that count."""
-    item, total = track.item_column, programme.total(track)
-    check_fits(total)
-    return f"bit_or(IF({item} BETWEEN 1 AND {total} AND {among}, {only(item)}, 0L))"
+    return set_where(programme.items(track), lambda item: f"bool_or({track.item_column} = {item} AND {among})")
 
 
 def done_items(track: Track, programme: Programme, among: str = "true") -> str:
@@ -56,6 +53,11 @@ def item_sets(log: DataFrame, track: Track, programme: Programme, by: Sequence[s
     return in_programme(log, track, programme).groupBy("estudiante_id", *by).agg(*aggregates)
 
 
+def attach_sets(roster: DataFrame, sets: DataFrame) -> DataFrame:
+    """The roster with the sets of `item_sets`, which are empty for a student without rows."""
+    return with_exprs(attach_to_roster(roster, sets), {name: or_empty(name) for name in sets.columns[1:]})
+
+
 def with_attendance(roster: DataFrame, sessions: DataFrame, programme: Programme) -> DataFrame:
     """The roster with the session sets `live` and `recorded`, and their union `attended`."""
     sets = item_sets(
@@ -65,19 +67,19 @@ def with_attendance(roster: DataFrame, sessions: DataFrame, programme: Programme
         live=sessions_first_marked([LIVE], programme),
         recorded=sessions_first_marked([RECORDED], programme),
     )
-    return attach_to_roster(roster, sets).fillna(0, ["live", "recorded"]).selectExpr("*", "live | recorded AS attended")
+    return attach_sets(roster, sets).selectExpr("*", "sort_array(concat(live, recorded)) AS attended")
 
 
 def with_deliveries(roster: DataFrame, assignments: DataFrame, programme: Programme) -> DataFrame:
     """The roster with the assignment set `delivered`."""
     sets = item_sets(assignments, ASSIGNMENTS, programme, delivered=done_items(ASSIGNMENTS, programme))
-    return attach_to_roster(roster, sets).fillna(0, ["delivered"])
+    return attach_sets(roster, sets)
 
 
 def with_progress(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
     """The roster with all four item sets, `done_sessions` and `done_assignments`."""
     sets = with_deliveries(with_attendance(roster, logs.sessions, programme), logs.assignments, programme)
-    return sets.selectExpr("*", "bit_count(attended) AS done_sessions", "bit_count(delivered) AS done_assignments")
+    return sets.selectExpr("*", "size(attended) AS done_sessions", "size(delivered) AS done_assignments")
 
 
 def with_score(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
@@ -98,14 +100,13 @@ def with_views(roster: DataFrame, logs: Logs, programme: Programme, views: Mappi
     """
     for log, track in logs.by_track():
         sets = {f"{view}_{track.kind}": done_items(track, programme, among) for view, among in views.items()}
-        roster = attach_to_roster(roster, item_sets(log, track, programme, **sets)).fillna(0, list(sets))
+        roster = attach_sets(roster, item_sets(log, track, programme, **sets))
     return roster
 
 
 def all_done(programme: Programme, sessions: str = "attended", assignments: str = "delivered") -> str:
     """A row's done items of both tracks as one set, numbered as in `Programme.item_names()`."""
-    check_fits(programme.sessions + programme.assignments)
-    return f"({sessions} | shiftleft({assignments}, {programme.sessions}))"
+    return f"concat({sessions}, transform({assignments}, number -> number + {programme.sessions}))"
 
 
 def progress_patterns(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:

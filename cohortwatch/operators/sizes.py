@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from cohortwatch.course import TRACKS, Programme, Track
 from cohortwatch.operators.logs import Logs, union_all
-from cohortwatch.runtime import collect_at_most
 
-# Every item becomes a column, so one mistyped item number must not decide the width of a table.
-MAX_INFERRED_ITEMS = 1000
-WIDE_PROGRAMME = 40
+# The item numbers of each track, ascending. Each becomes a column, so a table's width bounds them.
+Items = Mapping[Track, Sequence[int]]
 
 
 def highest_item(log: DataFrame, track: Track) -> DataFrame:
@@ -25,32 +23,53 @@ def distinct_items(logs: Logs, by: Sequence[str] = ()) -> DataFrame:
     return logs.stacked().where("item_num IS NOT NULL").select(*by, "kind", "item_num").distinct()
 
 
-def infer_programme(
-    logs: Logs, sessions: int | None = None, assignments: int | None = None, limit: int | None = MAX_INFERRED_ITEMS
-) -> Programme:
-    """A programme whose undeclared totals are the highest item numbers in the logs.
-
-    A number above `limit` is refused. No job runs if both totals are declared.
-    """
+def infer_programme(logs: Logs, sessions: int | None = None, assignments: int | None = None) -> Programme:
+    """A programme whose undeclared totals are the highest item numbers in the logs. No job runs for a declared one."""
     totals = {track.kind: total for track, total in zip(TRACKS, (sessions, assignments))}
     unknown = [highest_item(log, track) for log, track in logs.by_track() if totals[track.kind] is None]
-    for kind, total in union_all(unknown).collect() if unknown else ():
-        if limit is not None and total > limit:
-            raise ValueError(f"The logs name {kind} {total}; clean them or declare the programme's size")
-        totals[kind] = total
+    totals.update(union_all(unknown).collect() if unknown else ())
     return Programme(*totals.values())
 
 
-def occurring_items(logs: Logs) -> dict[Track, list[int]]:
-    """The item numbers that occur in each log, in ascending order."""
-    found = collect_at_most(distinct_items(logs), len(TRACKS) * MAX_INFERRED_ITEMS, "distinct items")
-    return {track: sorted(item for kind, item in found if kind == track.kind) for track in TRACKS}
+def occurring_items(logs: Logs) -> Items:
+    """The item numbers that occur in each log."""
+    return _by_track(distinct_items(logs).collect())
+
+
+def occurring_items_by_label(logs: Logs, labels: Iterable[str]) -> dict[str, Items]:
+    """The item numbers that occur under each label, from one pass."""
+    found = distinct_items(logs, by=["escenario"]).collect()
+    return {label: _by_track([row for row in found if row.escenario == label]) for label in labels}
+
 
+def programme_up_to(items: Items) -> Programme:
+    """The programme that ends with the highest of the items."""
+    return Programme(*(max(items[track], default=0) for track in TRACKS))
 
-def items_worth_tallying(logs: Logs, programme: Programme) -> Mapping[Track, Sequence[int]]:
-    """The programme's items; of a very wide one, which a stray number may have made, only those that occur."""
-    if max(programme.totals.values()) <= WIDE_PROGRAMME:
-        return programme.all_items
-    return occurring_items(
-        logs.map(lambda log, track: log.where(f"{track.item_column} BETWEEN 1 AND {programme.total(track)}"))
-    )
+
+def numbered_from_one(logs: Logs) -> Logs:
+    """The rows whose item can be part of a programme."""
+    return logs.map(lambda log, track: log.where(f"{track.item_column} >= 1"))
+
+
+def size_base(
+    logs: Logs, sessions: int | None = None, assignments: int | None = None, max_items: int | None = None
+) -> tuple[Programme, Items]:
+    """A base's programme, as `infer_programme` gives it, and the items that are worth tallying.
+
+    Of an undeclared track those are only the ones that occur, so a stray high number costs constant
+    columns rather than aggregates. With `max_items`, a higher number is refused.
+    """
+    declared = {track: total for track, total in zip(TRACKS, (sessions, assignments)) if total is not None}
+    items = Programme(sessions or 0, assignments or 0).all_items
+    if len(declared) < len(TRACKS):
+        undeclared = numbered_from_one(logs).map(lambda log, track: log.limit(0) if track in declared else log)
+        for track, found in occurring_items(undeclared).items():
+            if found and max_items is not None and found[-1] > max_items:
+                raise ValueError(f"The logs name {track.kind} {found[-1]}; clean them or declare the programme's size")
+            items[track] = found or items[track]
+    return programme_up_to(items), items
+
+
+def _by_track(found: Sequence[Row]) -> Items:
+    return {track: sorted(row.item_num for row in found if row.kind == track.kind) for track in TRACKS}

@@ -1,24 +1,77 @@
-"""Cutting logs into the batches in which they reached the platform."""
+"""Finding what is new in logs that keep growing, as one batch per calendar month of `recibido`.
+
+No month is ever closed: a copy of an event can come at any time, and keeps its first time of receipt.
+So a batch is named after the month's content as well, `YYYY-MM_<rows>_<checksum>`, and a month that
+has changed is a new batch. A run reads the logs twice, however many months they cover: once for the
+names, and once to split the changed months into a folder each.
+"""
 
 from __future__ import annotations
 
-from datetime import timedelta
+import uuid
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.functions.sql import literal
-from cohortwatch.operators.logs import Logs
-from cohortwatch.runtime import collect_at_most
+from cohortwatch.functions.sql import exprs, is_among, looked_up
+from cohortwatch.operators.logs import Logs, union_all
+from cohortwatch.runtime import collect_at_most, materialize
+from cohortwatch.sources.stores import AppendTable
 
 MAX_MONTHS = 1200
+MONTH = "coalesce(left(CAST(CAST(recibido AS DATE) AS STRING), 7), 'undated')"
+JOURNAL_SCHEMA = """kind string, evento_id string, estudiante_id bigint, item_num int, tipo_asistencia string,
+                    entregado boolean, timestamp timestamp_ntz, recibido timestamp_ntz"""
+
+
+def changed_months(logs: Logs, is_known: Callable[[str], bool]) -> dict[str, str]:
+    """The name of each month as it stands now, oldest first, unless that name is known."""
+    content = exprs("concat_ws('_', count(*), hex(sum(hash(kind, evento_id))))")
+    months = collect_at_most(logs.stacked().groupBy(*exprs(MONTH)).agg(*content), MAX_MONTHS, "months of arrival")
+    return {month: name for month, figures in sorted(months) if not is_known(name := f"{month}_{figures}")}
+
+
+def monthly_batches(logs: Logs, is_known: Callable[[str], bool]) -> dict[str, Logs]:
+    """All the rows of each changed month, by name. This suits a table that recognises the events it has."""
+    names = changed_months(logs, is_known)
+    if not names:
+        return {}
+    rows = _of_months(logs, names).selectExpr("*", f"{looked_up(MONTH, names)} AS batch")
+    stored = materialize(rows, "arrivals", ["batch"])
+    return {name: Logs.unstacked(stored.where(f"batch = '{name}'")) for name in names.values()}
 
 
-def monthly_batches(logs: Logs) -> dict[str, Logs]:
-    """One pair of logs per calendar month of `recibido`, named `YYYY-MM`, oldest first.
+class Journal:
+    """The log rows that have been handed out as batches, for a table in which every copy counts.
 
-    Stored tables know a batch by its name, so apply a month only once all its rows are there.
+    A batch is recorded before it is applied, so a stopped job finds it unchanged however the logs have
+    grown since. Only a changed month's earlier batches are read again, to tell its new rows.
     """
-    months = logs.stacked().selectExpr("trunc(CAST(recibido AS DATE), 'MONTH') AS month").distinct()
-    batches = {}
-    for (month,) in sorted(collect_at_most(months, MAX_MONTHS, "months of arrival")):
-        following = (month + timedelta(days=31)).replace(day=1)
-        batches[f"{month:%Y-%m}"] = logs.where(f"recibido >= {literal(month)} AND recibido < {literal(following)}")
-    return batches
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = AppendTable(spark, folder, JOURNAL_SCHEMA)
+
+    def record(self, logs: Logs) -> None:
+        """Add a batch for each month of which the logs, as they stand, hold rows that no batch has."""
+        recorded = self.names()
+        names = changed_months(logs, set(recorded).__contains__)
+        if not names:
+            return
+        reopened = [name for name in recorded if name.partition("_")[0] in names]
+        rows = _of_months(logs, names).select(*self._table.schema.names)
+        if reopened:
+            seen = is_among(MONTH, [name.partition("_")[0] for name in reopened])
+            rows = union_all([rows.where(f"NOT {seen}"), rows.where(seen).exceptAll(self._table.read_parts(reopened))])
+        self._table.append_parts(uuid.uuid4().hex, rows, looked_up(MONTH, names))
+
+    def names(self) -> list[str]:
+        """The names of all batches, in the order of their recording."""
+        return self._table.parts()
+
+    def batch(self, name: str) -> Logs:
+        """One batch's rows."""
+        return Logs.unstacked(self._table.read_parts([name]))
+
+
+def _of_months(logs: Logs, names: Mapping[str, str]) -> DataFrame:
+    return logs.typed().stacked().where(is_among(MONTH, list(names)))

@@ -22,10 +22,10 @@ from cohortwatch.course import (
 )
 from cohortwatch.functions.sql import looked_up, quoted, unfused
 from cohortwatch.operators.columns import arrange_columns, require_columns
-from cohortwatch.operators.labels import attach_per_label, distinct_totals
+from cohortwatch.operators.labels import LabelledLogs, attach_per_label, distinct_totals, tally_labels
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import detail_columns
-from cohortwatch.operators.sizes import occurring_items
+from cohortwatch.operators.sizes import Items, occurring_items, occurring_items_by_label
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summary_columns, summary_measures
 from cohortwatch.operators.tallies import Measure, attach_to_roster, first_entries, tally
 
@@ -35,11 +35,20 @@ SUMMARY_COLUMNS = (*COUNTS_AND_RATES, "primera_actividad", "ultima_actividad")
 def build_detail_base(roster: DataFrame, logs: Logs) -> DataFrame:
     """The detailed base of one pair of dense logs, with a column pair for exactly the items that occur."""
     students = _detail_roster(roster)
-    logs = logs.typed()
+    logs = logs.typed(legacy=True)
     items = occurring_items(logs)
-    tallies = logs.map(lambda log, track: tally(log, _measures(track, items[track])))
-    totals = {track: len(items[track]) for track in TRACKS}
-    return _finish(attach_to_roster(students, *tallies), students.columns, items, totals)
+    return _own_base(students, logs.map(lambda log, track: tally(log, _measures(items)[track])), items)
+
+
+def build_details_by_label(roster: DataFrame, logs: LabelledLogs) -> dict[str, DataFrame]:
+    """What `build_detail_base` gives for each label. All labels are sized, and tallied, in one pass."""
+    students = _detail_roster(roster)
+    if not logs:
+        return {}
+    pooled = logs.pooled.typed(legacy=True)
+    items = occurring_items_by_label(pooled, logs)
+    tallies = tally_labels(pooled, items, _measures)
+    return {label: _own_base(students, tallies[label], items[label]) for label in logs}
 
 
 def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
@@ -48,12 +57,12 @@ def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> D
     Each label keeps its own totals, and all are tallied in the same pass over a log.
     """
     students = _detail_roster(roster)
-    logs = logs.typed()
+    logs = logs.typed(legacy=True)
     items = programme.all_items
     counts = distinct_totals(logs)
     labels = sorted(counts[SESSIONS].keys() & counts[ASSIGNMENTS].keys())
     totals = {track: looked_up("escenario", counts[track], default="0") for track in TRACKS}
-    tallies = logs.map(lambda log, track: tally(log, _measures(track, items[track]), by=["escenario"]))
+    tallies = logs.map(lambda log, track: tally(log, _measures(items)[track], by=["escenario"]))
     return _finish(attach_per_label(students, labels, *tallies), ["escenario", *students.columns], items, totals)
 
 
@@ -62,13 +71,16 @@ def _detail_roster(roster: DataFrame) -> DataFrame:
     return arrange_columns(roster.drop(*SURVEY_FLAGS), (*PERSONAL_COLUMNS, *ANSWER_COLUMNS))
 
 
-def _measures(track: Track, items: Sequence[int]) -> list[Measure]:
-    return [*first_entries(track, items), *summary_measures(track, dense=True)]
+def _measures(items: Items) -> dict[Track, list[Measure]]:
+    return {track: [*first_entries(track, items[track]), *summary_measures(track, dense=True)] for track in TRACKS}
+
+
+def _own_base(students: DataFrame, tallies: Sequence[DataFrame], items: Items) -> DataFrame:
+    totals = {track: len(items[track]) for track in TRACKS}
+    return _finish(attach_to_roster(students, *tallies), students.columns, items, totals)
 
 
-def _finish(
-    tallied: DataFrame, keep: Sequence[str], items: Mapping[Track, Sequence[int]], totals: Mapping[Track, str | int]
-) -> DataFrame:
+def _finish(tallied: DataFrame, keep: Sequence[str], items: Items, totals: Mapping[Track, str | int]) -> DataFrame:
     cells = {name: cell for track in TRACKS for name, cell in detail_columns(track, items[track]).items()}
     summaries = summary_columns(totals)
     summaries["ultima_actividad"] = unfused(summaries["ultima_actividad"])

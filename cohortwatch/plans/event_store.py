@@ -8,6 +8,8 @@ from cohortwatch.course import STANDARD_PROGRAMME, Programme
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.rules import STUDENT_FAULTS, content_faults, roster_marks
 from cohortwatch.operators.skew import lookup_join
+from cohortwatch.plans.arrivals import monthly_batches
+from cohortwatch.runtime import temporary_steps
 from cohortwatch.sources.stores import BatchName, EventTable
 
 SCHEMA = """kind string, evento_id string, estudiante_id bigint, item_num int, tipo_asistencia string,
@@ -25,6 +27,12 @@ class EventStore:
         self._table = EventTable(spark, folder, SCHEMA)
         self._programme = programme
 
+    def catch_up(self, logs: Logs, roster: DataFrame) -> None:
+        """Merge each month of the logs, as they stand, that has changed since it was last merged."""
+        with temporary_steps():
+            for name, batch in monthly_batches(logs, self._table.has_batch).items():
+                self.merge(name, batch, roster)
+
     def merge(self, batch: BatchName, logs: Logs, roster: DataFrame) -> None:
         """Judge a batch's events and store those that are new. A finished batch is skipped."""
         if self._table.has_batch(batch):

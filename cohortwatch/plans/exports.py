@@ -6,21 +6,20 @@ Labels are written side by side, and a rerun replaces only the folders that it w
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from cohortwatch.course import Track
-from cohortwatch.functions.sql import exprs, literal
+from cohortwatch.course import TRACKS, Track
+from cohortwatch.functions.sql import exprs
 from cohortwatch.functions.times import parse_cutoff
-from cohortwatch.operators.labels import MAX_LABELS
+from cohortwatch.operators.labels import MAX_LABELS, store_by_label
 from cohortwatch.operators.logs import Logs
-from cohortwatch.plans.detail import build_detail_base
-from cohortwatch.plans.monitoring import EXPORT_HEADERS, build_monitoring_base
+from cohortwatch.plans.detail import build_details_by_label
+from cohortwatch.plans.monitoring import EXPORT_HEADERS, build_bases_by_label
 from cohortwatch.reports.participation import COHORT_MEANS
-from cohortwatch.runtime import collect_at_most, in_parallel, literal_table
+from cohortwatch.runtime import collect_at_most, in_parallel, literal_table, temporary_steps
 from cohortwatch.sources.csv_files import infer_csv, write_csv
 from cohortwatch.sources.folders import safe_name, write_table
 from cohortwatch.sources.scenarios import SCENARIO_LABELS, STAGE_LABELS, Scenarios, resolve_scenarios
@@ -40,10 +39,9 @@ def export_monitoring_bases(
     The report has one row per label, with nulls for a label that was skipped.
     """
     suffix = "" if cutoff is None else f"_{parse_cutoff(cutoff)}"
-    roster = course.roster()
-    pairs = resolve_scenarios(course, labels).logs
-    build = partial(build_monitoring_base, roster, cutoff=cutoff)
-    return _export_each(course.spark, labels, pairs, build, out_dir, suffix)
+    with temporary_steps():
+        bases = build_bases_by_label(course.roster(), resolve_scenarios(course, labels).logs, cutoff)
+        return _export_each(course.spark, labels, bases, out_dir, suffix)
 
 
 def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str] = STAGE_LABELS) -> DataFrame:
@@ -53,16 +51,19 @@ def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str]
     for label in labels:
         if label not in pairs:
             logger.warning("Stage %s is skipped: it has no complete pair of logs", label)
-    return _export_each(course.spark, labels, pairs, partial(build_detail_base, roster), out_dir)
+    with temporary_steps():
+        return _export_each(course.spark, labels, build_details_by_label(roster, pairs), out_dir)
 
 
 def store_scenario_bases(roster: DataFrame, scenarios: Scenarios, out_dir: str) -> dict[str, DataFrame]:
     """Store each found scenario's base, with only its own item columns, as the Parquet table `bm_<label>`."""
 
     def store(label: str) -> DataFrame:
-        return write_table(build_monitoring_base(roster, scenarios.logs[label]), f"{out_dir}/bm_{safe_name(label)}")
+        return write_table(bases[label], f"{out_dir}/bm_{safe_name(label)}")
 
-    return dict(zip(scenarios.logs, in_parallel(roster.sparkSession, store, scenarios.logs)))
+    with temporary_steps():
+        bases = build_bases_by_label(roster, scenarios.logs)
+        return dict(zip(bases, in_parallel(roster.sparkSession, store, bases)))
 
 
 def export_base(base: DataFrame, folder: str) -> dict:
@@ -83,34 +84,27 @@ def open_exported_base(spark: SparkSession, path: str) -> DataFrame:
 def export_labelled_logs(logs: Logs, out_dir: str) -> dict[str, Track]:
     """Write each label's rows to `sesiones_<label>` and `trabajos_<label>`. Returns those folders' names."""
     found = collect_at_most(logs.stacked().select("kind", "escenario").distinct(), MAX_LABELS, "labelled logs")
-    parts = {
-        f"{track.log_name}_{safe_name(label)}": (log.where(f"escenario = {literal(label)}"), track)
-        for log, track in logs.by_track()
-        for kind, label in sorted(found)
-        if kind == track.kind
-    }
+    spark = logs.sessions.sparkSession
 
-    def export(name: str) -> None:
-        rows, track = parts[name]
-        write_csv(rows.selectExpr(*track.log_types), f"{out_dir}/{name}")
+    def export(track: Track) -> dict[str, Track]:
+        labels = sorted(label for kind, label in found if kind == track.kind)
+        tables = store_by_label(logs.of(track).selectExpr(*track.log_types, "escenario"), labels, "labelled-logs")
+        folders = {f"{track.log_name}_{safe_name(label)}": rows for label, rows in tables.items()}
+        in_parallel(spark, lambda name: write_csv(folders[name], f"{out_dir}/{name}"), folders)
+        return dict.fromkeys(folders, track)
 
-    in_parallel(logs.sessions.sparkSession, export, parts)
-    return {name: track for name, (_, track) in parts.items()}
+    with temporary_steps():
+        sessions, assignments = in_parallel(spark, export, TRACKS)
+    return sessions | assignments
 
 
 def _export_each(
-    spark: SparkSession,
-    labels: Sequence[str],
-    pairs: Mapping[str, Logs],
-    build: Callable[[Logs], DataFrame],
-    out_dir: str,
-    suffix: str = "",
+    spark: SparkSession, labels: Sequence[str], bases: Mapping[str, DataFrame], out_dir: str, suffix: str = ""
 ) -> DataFrame:
     def export(label: str) -> tuple:
-        if label not in pairs:
+        if label not in bases:
             return (label, None, None, None, None, None)
-        name = f"bm_{safe_name(label)}{suffix}"
-        base = build(pairs[label])
+        name, base = f"bm_{safe_name(label)}{suffix}", bases[label]
         figures = export_base(base, f"{out_dir}/{name}")
         means = figures["mean_pct_asistencia"], figures["mean_pct_entrega"]
         return (label, name, figures["n_rows"], len(base.columns), *means)

@@ -8,12 +8,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import ROSTER_TYPES, TRACKS
+from cohortwatch.course import ROSTER_TYPES, TRACKS, Track
 from cohortwatch.functions.csv_fields import field_text, narrowest_type, split_fields
 from cohortwatch.functions.sql import exprs
 from cohortwatch.functions.times import parse_cutoff
 from cohortwatch.operators.logs import Logs
-from cohortwatch.operators.sizes import infer_programme, items_worth_tallying
+from cohortwatch.operators.sizes import size_base
 from cohortwatch.operators.skew import heavy_keys, lookup_join, salted_join
 from cohortwatch.operators.tallies import FILE_ORDER, tally_together
 from cohortwatch.plans.exports import export_base
@@ -60,6 +60,24 @@ def ingest(lines: DataFrame, out_dir: str, families: Sequence[str] = tuple(FAMIL
     return dict(zip(families, in_parallel(lines.sparkSession, load, families)))
 
 
+def uploaded_course(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Logs]:
+    """Load uploaded files as a roster with unique ids and logs without copies, as reports and models expect.
+
+    The first line in file order stands for a student or an event. Uploaded event ids are not reliable,
+    so that place becomes the `evento_id`, and also breaks ties in time.
+    """
+    loaded = ingest(lines, out_dir)
+    students = loaded[ROSTER_FAMILY].accepted().where("id IS NOT NULL").groupBy("id")
+    first_lines = students.agg(*exprs(f"min(struct({', '.join([*FILE_ORDER, *ROSTER_TYPES])})) AS line"))
+
+    def events(track: Track) -> DataFrame:
+        place = "min(concat(archivo, char(0), format_string('%019d', linea))) AS place"
+        distinct = loaded[track.log_name].accepted().groupBy(*track.log_types).agg(*exprs(place))
+        return distinct.drop("evento_id").withColumnRenamed("place", "evento_id")
+
+    return first_lines.select("line.*").drop(*FILE_ORDER), Logs(*map(events, TRACKS))
+
+
 def build_base_from_uploads(
     lines: DataFrame,
     out_dir: str,
@@ -77,9 +95,9 @@ def build_base_from_uploads(
     loaded = ingest(lines, out_dir)
     students = base_roster(loaded[ROSTER_FAMILY].accepted().drop(*FILE_ORDER))
     logs = Logs(*(loaded[family].accepted() for family in LOG_FAMILIES)).before(cutoff)
-    programme = infer_programme(logs, sessions, assignments)
+    programme, items = size_base(logs, sessions, assignments)
 
-    measures = base_measures(items_worth_tallying(logs, programme), FILE_ORDER)
+    measures = base_measures(items, FILE_ORDER)
     tallies = tally_together(logs, measures).withColumnRenamed("estudiante_id", "id")
     tallied = salted_join(students, tallies, ["id"], "left", heavy_keys(students, "id"))
     base = write_table(finish_base(tallied, students.columns, programme), f"{out_dir}/base")

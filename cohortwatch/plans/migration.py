@@ -33,7 +33,7 @@ def migrate_dense_logs(dense: Logs, out_dir: str) -> Migration:
         log, track = source
         figures = Observation()
         sparse = (
-            typed_log(log.selectExpr("*", "timestamp AS time_text"), track)
+            typed_log(log.selectExpr("*", "timestamp AS time_text"), track, legacy=True)
             .where(track.positive)
             .observe(figures, *exprs("count_if(timestamp IS NULL AND time_text IS NOT NULL) AS unreadable"))
             .selectExpr(*track.log_types, "escenario")

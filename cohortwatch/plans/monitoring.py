@@ -16,9 +16,10 @@ from cohortwatch.course import ANSWER_PREFIX, PERSONAL_COLUMNS, SURVEY_FLAGS, TR
 from cohortwatch.functions.scoring import completion_score, done_cells, pending_items
 from cohortwatch.functions.sql import quoted
 from cohortwatch.operators.columns import arrange_columns, drop_prefixed, flatten_lists, require_columns
+from cohortwatch.operators.labels import LabelledLogs, tally_labels
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import cell_columns, cell_measures
-from cohortwatch.operators.sizes import infer_programme, items_worth_tallying
+from cohortwatch.operators.sizes import numbered_from_one, occurring_items_by_label, programme_up_to, size_base
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summary_columns, summary_measures
 from cohortwatch.operators.tallies import TIME_ORDER, Measure, attach_to_roster, tally
 
@@ -41,6 +42,7 @@ def build_monitoring_base(
     sessions: int | None = None,
     assignments: int | None = None,
     order: Sequence[str] = TIME_ORDER,
+    max_items: int | None = None,
 ) -> DataFrame:
     """Build the monitoring base from a roster and two sparse logs, in which no row means no activity.
 
@@ -48,12 +50,13 @@ def build_monitoring_base(
         roster: One row per student, with `id` and both survey flags. Sign-up answers are dropped;
             other columns pass through, after the personal ones.
         logs: The attendance and submission logs. They are trusted: any submission row counts as a
-            delivery. Apply `Logs.positive()` to dense logs first.
+            delivery. Apply `Logs.positive()` to dense logs first. Times in text are read as in `typed_log`.
         cutoff: Count only events from before this day.
         sessions: The number of sessions. By default it is the highest in the log after the cutoff,
             so declare it to compare bases of different dates.
         assignments: The number of assignments, likewise.
         order: Which of a student's rows for one session gives its status; by default the earliest.
+        max_items: Refuse an undeclared total above this, as one mistyped number would widen the whole base.
 
     Returns:
         The roster's columns, `sesion_1..N`, `trabajo_1..M` and `CLOSING_COLUMNS`.
@@ -63,12 +66,27 @@ def build_monitoring_base(
     """
     students = base_roster(roster)
     logs = logs.typed().before(cutoff)
-    programme = infer_programme(logs, sessions, assignments)
-    measures = base_measures(items_worth_tallying(logs, programme), order)
+    programme, items = size_base(logs, sessions, assignments, max_items)
+    measures = base_measures(items, order)
     tallies = logs.map(lambda log, track: tally(log, measures[track]))
     return finish_base(attach_to_roster(students, *tallies), students.columns, programme)
 
 
+def build_bases_by_label(
+    roster: DataFrame, logs: LabelledLogs, cutoff: date | str | None = None
+) -> dict[str, DataFrame]:
+    """The monitoring base of each label, sized by its own rows. All labels are sized, and tallied, in one pass."""
+    students = base_roster(roster)
+    if not logs:
+        return {}
+    pooled = logs.pooled.typed().before(cutoff)
+    items = occurring_items_by_label(numbered_from_one(pooled), logs)
+    return {
+        label: finish_base(attach_to_roster(students, *tallies), students.columns, programme_up_to(items[label]))
+        for label, tallies in tally_labels(pooled, items, base_measures).items()
+    }
+
+
 def base_roster(roster: DataFrame) -> DataFrame:
     """The roster's columns that go into a base, in their order there."""
     require_columns(roster, ("id", *SURVEY_FLAGS), "roster")

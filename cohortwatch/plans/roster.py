@@ -22,6 +22,12 @@ SURVEYS = dict(zip(("inicial", "final"), SURVEY_FLAGS))
 
 FORM_RANK_TYPE = "struct<enviado: timestamp_ntz, solicitud_id: bigint>"
 
+# What a `form` sets on a roster row, given whether the student was `_known` before.
+FORM_CHANGES = {
+    **{name: f"form.{name}" for name in ("name", *ANSWER_COLUMNS)},
+    **{flag: f"IF(_known, {flag}, 0)" for flag in SURVEY_FLAGS},
+}
+
 
 def derive_handles(forms: DataFrame, domains: Sequence[str] = EMAIL_DOMAINS, seed: int = DEFAULT_SEED) -> DataFrame:
     """A display name, username and email for every form that has both a given and a family name.
@@ -52,6 +58,13 @@ def latest_forms(forms: DataFrame) -> DataFrame:
     return forms.where("estudiante_id IS NOT NULL").groupBy(*exprs("estudiante_id AS id")).agg(*latest)
 
 
+def with_forms(roster: DataFrame, forms: DataFrame) -> DataFrame:
+    """The roster after each student's latest form has enrolled, corrected or withdrawn them."""
+    joined = roster.selectExpr("*", "true AS _known").join(latest_forms(forms), "id", "full")
+    changes = {name: f"IF(form IS NULL, {name}, {value})" for name, value in FORM_CHANGES.items()}
+    return with_exprs(joined.where("form.baja IS NOT TRUE"), changes).drop("form", "_known")
+
+
 def with_survey_flags(roster: DataFrame, submissions: DataFrame) -> DataFrame:
     """The roster with a flag set to 1 wherever that survey was submitted.
 
@@ -95,12 +108,7 @@ class StoredRoster:
         """
         known = self._table.read().selectExpr("*", "true AS _known")
         newer = latest_forms(forms).join(known, "id", "left").where("_form_rank IS NULL OR form.rank > _form_rank")
-        changes = {
-            **{name: f"form.{name}" for name in ("name", *ANSWER_COLUMNS)},
-            **{flag: f"IF(_known, {flag}, 0)" for flag in SURVEY_FLAGS},
-            "_form_rank": "form.rank",
-            "_withdrawn": "form.baja IS TRUE",
-        }
+        changes = FORM_CHANGES | {"_form_rank": "form.rank", "_withdrawn": "form.baja IS TRUE"}
         self._table.upsert(f"forms-{uuid.uuid4().hex}", with_exprs(newer, changes))
 
     def merge_surveys(self, submissions: DataFrame) -> DataFrame:

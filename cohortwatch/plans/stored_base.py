@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
-from cohortwatch.functions.sql import schema_of
+from cohortwatch.functions.sql import quoted, schema_of
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.tallies import merge_tallies, tally_together
+from cohortwatch.plans.arrivals import Journal
 from cohortwatch.plans.monitoring import base_measures, base_roster, finish_base
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import literal_table, materialize, measured, temporary_steps
 from cohortwatch.sources.stores import BatchName, KeyedTable
 
 
@@ -33,23 +36,41 @@ class StoredBase:
         """The tallies of a pair of logs or streams, in the form that this base stores."""
         return tally_together(logs.typed(), self._measures_by_track)
 
+    def catch_up(self, journal: Journal) -> None:
+        """Follow the roster, and fold in the journal's batches that are not finished."""
+        self.sync_roster()
+        for name in journal.names():
+            if not self._table.has_batch(name):
+                self.apply_batch(name, journal.batch(name))
+
     def apply_batch(self, batch: BatchName, logs: Logs) -> None:
         """Fold a batch of log rows into the students that it touches. A finished batch is skipped."""
         if self._table.has_batch(batch):
             return
-        tallies = self.tally(logs)
-        if not self._table.is_new:
-            touched = logs.stacked().select("estudiante_id").distinct()
-            tallies = merge_tallies([self._stored_tallies(touched), tallies], self._measures)
-        self.publish(batch, tallies)
+        with temporary_steps():
+            tallies = self.tally(logs)
+            if not self._table.is_new:
+                arrived = materialize(tallies, "batch-tallies")
+                tallies = merge_tallies([self._stored_tallies(arrived), arrived], self._measures)
+            self.publish(batch, tallies)
 
     def publish(self, batch: BatchName, tallies: DataFrame) -> None:
         """Store the complete tallies of some students. The first batch also lists everyone else."""
         self._table.upsert(batch, self._rows(tallies, "full" if self._table.is_new else "left"))
 
-    def sync_roster(self, batch: BatchName) -> None:
-        """Bring every row in line with the roster, after enrolments, withdrawals or new survey flags."""
-        self._table.replace(batch, self._rows(self._stored_tallies(), "full"))
+    def sync_roster(self) -> None:
+        """Store anew the rows of the students who have enrolled, withdrawn or changed on the roster."""
+        if self._table.is_new:
+            return
+        details = f"struct({', '.join(map(quoted, self._students.columns))})"
+        stored = self._table.read().where("_on_roster").selectExpr("id", f"{details} AS _old")
+        differing = stored.join(self._students.selectExpr("id", f"{details} AS _new"), "id", "full")
+        with temporary_steps():
+            changed, found = measured(differing.where("NOT _old <=> _new").select("id"), "roster-changes", n="count(*)")
+            if found["n"]:
+                students = changed.toDF("estudiante_id")
+                tallies = students.join(self._stored_tallies(students), "estudiante_id", "left")
+                self.publish(f"roster-{uuid.uuid4().hex}", tallies)
 
     def read(self) -> DataFrame:
         """The base, as `build_monitoring_base` would give it over all rows applied so far."""

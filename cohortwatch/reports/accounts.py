@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import STANDARD_PROGRAMME, Programme
-from cohortwatch.functions.sql import exprs
+from cohortwatch.course import ASSIGNMENTS, STANDARD_PROGRAMME, Programme
+from cohortwatch.functions.itemsets import has
+from cohortwatch.functions.sql import count_true, exprs
 from cohortwatch.operators.components import connected_components, relabel
 from cohortwatch.operators.logs import union_all
 from cohortwatch.operators.progress import with_deliveries
-from cohortwatch.operators.skew import lookup_join
-from cohortwatch.runtime import in_parallel, materialize
+from cohortwatch.operators.skew import Lookup
+from cohortwatch.runtime import in_parallel, materialize, temporary_steps
 
 HANDLES = ("email", "username")
 
@@ -23,30 +24,30 @@ def linked_accounts(roster: DataFrame, assignments: DataFrame, programme: Progra
     nodes and only the accounts that share both as edges, so a mailbox with millions of accounts
     is one node.
     """
-    accounts = materialize(with_deliveries(_with_shared_handles(roster), assignments, programme), "accounts")
-    components = connected_components(accounts.selectExpr("email_owner AS a", "username_owner AS b"))
-
-    placed = accounts.selectExpr("id", "delivered", "coalesce(email_owner, username_owner) AS node")
-    linked = relabel(placed.where("node IS NOT NULL"), "node", components)
-    figures = exprs(
-        "min(id) AS group_id", "count(*) AS group_size", "bit_count(bit_or(delivered)) AS group_assignments"
-    )
-    groups = materialize(linked.groupBy("node").agg(*figures), "account-groups")
+    with temporary_steps() as keep:
+        accounts = materialize(with_deliveries(_with_shared_handles(roster), assignments, programme), "accounts")
+        components = connected_components(accounts.selectExpr("email_owner AS a", "username_owner AS b"))
+        placed = keep(accounts).selectExpr("id", "delivered", "coalesce(email_owner, username_owner) AS node")
+        linked = relabel(placed.where("node IS NOT NULL"), "node", keep(components))
+        delivered = count_true(f"bool_or({has('delivered', item)})" for item in programme.items(ASSIGNMENTS))
+        figures = exprs("min(id) AS group_id", "count(*) AS group_size", f"{delivered} AS group_assignments")
+        groups = Lookup.of(linked.groupBy("node").agg(*figures), "account-groups")
+        keep(groups.rows)
     alone = placed.where("node IS NULL").selectExpr(
-        "id", "id AS group_id", "1L AS group_size", "bit_count(delivered) AS group_assignments"
+        "id", "id AS group_id", "1L AS group_size", "size(delivered) AS group_assignments"
     )
-    return union_all([alone, lookup_join(linked, groups, ["node"]).select(*alone.columns)])
+    return union_all([alone, groups.onto(linked, "node").select(*alone.columns)])
 
 
 def _with_shared_handles(roster: DataFrame) -> DataFrame:
     """Each `id` with `<handle>_owner`: the smallest id that has the same handle, or null if no other has it."""
     accounts = roster.selectExpr("id", *(f"nullif(lower(trim({handle})), '') AS {handle}" for handle in HANDLES))
 
-    def owners(handle: str) -> DataFrame:
+    def owners(handle: str) -> Lookup:
         figures = exprs(f"min(id) AS {handle}_owner", "count(*) AS n")
         users = accounts.where(f"{handle} IS NOT NULL").groupBy(handle).agg(*figures)
-        return materialize(users.where("n > 1").drop("n"), f"shared-{handle}")
+        return Lookup.of(users.where("n > 1").drop("n"), f"shared-{handle}")
 
     for handle, shared in zip(HANDLES, in_parallel(roster.sparkSession, owners, HANDLES)):
-        accounts = lookup_join(accounts, shared, [handle])
+        accounts = shared.onto(accounts, handle)
     return accounts.drop(*HANDLES)

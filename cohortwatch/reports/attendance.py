@@ -10,6 +10,8 @@ from cohortwatch.functions.itemsets import has, session_state
 from cohortwatch.functions.sql import exprs, numbers_to
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.progress import with_attendance, with_progress
+from cohortwatch.operators.skew import lookup_join
+from cohortwatch.runtime import materialize
 
 PATH_LETTERS = {LIVE: "V", RECORDED: "G", ABSENT: "S"}
 
@@ -17,17 +19,18 @@ PATH_LETTERS = {LIVE: "V", RECORDED: "G", ABSENT: "S"}
 def attendance_streaks(roster: DataFrame, sessions: DataFrame, programme: Programme = STANDARD_PROGRAMME) -> DataFrame:
     """Each student's longest runs of done and missed sessions, their current absence, and their comebacks."""
     # `path` has one digit per session, 1 if done. Among runs of one digit, the greatest is the longest.
+    digits = f"transform({numbers_to(programme.sessions)}, session -> IF({has('attended', 'session')}, '1', '0'))"
     return (
         with_attendance(roster.select("id"), sessions, programme)
-        .selectExpr("id", "attended", f"reverse(lpad(bin(attended), {programme.sessions}, '0')) AS path")
+        .selectExpr("id", "attended", f"array_join({digits}, '') AS path")
         .selectExpr("*", "array_max(split(path, '0')) AS best_run")
         .selectExpr(
             "id",
             "length(best_run) AS longest_done",
-            "IF(attended = 0, NULL, instr(path, best_run)) AS longest_done_start",
+            "IF(size(attended) = 0, NULL, instr(path, best_run)) AS longest_done_start",
             "length(array_max(split(path, '1'))) AS longest_missed",
             "length(substring_index(path, '1', -1)) AS trailing_missed",
-            "greatest(bit_count(attended & ~shiftleft(attended, 1)) - 1, 0) AS comebacks",
+            "greatest(regexp_count(path, '1+') - 1, 0) AS comebacks",
         )
     )
 
@@ -59,12 +62,12 @@ def attendance_patterns(roster: DataFrame, logs: Logs, programme: Programme = ST
         .groupBy("live", "recorded")
         .agg(*exprs("count(*) AS n_students", "avg(done_assignments) AS mean_assignments"))
     )
-    # The programme bounds the paths that are ranked: ten sessions allow 59,049.
-    return paths.selectExpr(
-        f"concat({', '.join(letters)}) AS attendance_path",
-        "n_students",
-        "mean_assignments",
-        "CAST(rank() OVER (ORDER BY n_students DESC) AS BIGINT) AS path_rank",
+    paths = materialize(paths, "attendance-paths")
+    # Only the distinct counts are ranked. They sum to the roster at most, so n students have under sqrt(2n).
+    ranks = paths.groupBy("n_students").count()
+    ranks = ranks.selectExpr("n_students", "sum(count) OVER (ORDER BY n_students DESC) - count + 1 AS path_rank")
+    return lookup_join(paths, ranks, ["n_students"]).selectExpr(
+        f"concat({', '.join(letters)}) AS attendance_path", "n_students", "mean_assignments", "path_rank"
     )
 
 

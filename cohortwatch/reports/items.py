@@ -6,19 +6,16 @@ number of those sets, so the work per item doesn't grow with the roster.
 
 from __future__ import annotations
 
-from itertools import combinations
-
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
-from cohortwatch.functions.itemsets import has, only, set_of, up_to
+from cohortwatch.functions.itemsets import has
 from cohortwatch.functions.sql import exprs, listed, numbers_to
 from cohortwatch.operators.columns import LIST_SEPARATOR, with_each_of
 from cohortwatch.operators.logs import Logs
-from cohortwatch.operators.progress import progress_patterns
-from cohortwatch.runtime import literal_table, materialize
-
-ITEMS_PER_PASS = 5
+from cohortwatch.operators.progress import all_done, progress_patterns, with_progress
+from cohortwatch.runtime import literal_table, measured
 
 
 def retention_funnel(roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> DataFrame:
@@ -33,17 +30,16 @@ def retention_funnel(roster: DataFrame, logs: Logs, programme: Programme = STAND
         for item in programme.items(track)
     ]
     # `own` is the part of a pattern that belongs to the item's track.
-    so_far = f"(own & {up_to('item_num')})"
     groups = {
         "n_done": has("own", "item_num"),
-        "n_unbroken": f"{so_far} = {up_to('item_num')}",
-        "n_first": f"{so_far} = {only('item_num')}",
-        "n_last": "shiftright(own, item_num - 1) = 1",
-        "n_before": f"(own & {up_to('item_num - 1')}) = {up_to('item_num - 1')}",
+        "n_unbroken": "get(own, item_num - 1) = item_num",
+        "n_first": "array_min(own) = item_num",
+        "n_last": "array_max(own) = item_num",
+        "n_before": "item_num = 1 OR get(own, item_num - 2) = item_num - 1",
     }
     return (
         with_each_of(_patterns(roster, logs, programme), items, "kind string, item_num int, skip int, total int")
-        .selectExpr("*", f"shiftright(done, skip) & {up_to('total')} AS own")
+        .selectExpr("*", "filter(transform(done, place -> place - skip), item -> item BETWEEN 1 AND total) AS own")
         .groupBy("kind", "item_num")
         .agg(*exprs(*(f"{_students(condition)} AS {name}" for name, condition in groups.items())))
         .selectExpr("* EXCEPT (n_before)", "try_divide(n_unbroken, n_before) AS step_rate")
@@ -87,37 +83,29 @@ def frequent_pending_sets(
 ) -> DataFrame:
     """Every set of items that is wholly pending for `min_percent` of the students with `min_done` items done.
 
-    A set's count is the sum over all pending patterns that contain it. That sum is built up five
-    items at a time: a pattern hands its count to the patterns that lack some of those five, and
-    equal patterns fold again. No pass holds more rows than there are sets of items.
+    FP-growth extends only sets that are frequent. Students are folded into prefix trees before the shuffle.
     """
     names = programme.item_names()
-    engaged = progress_patterns(roster, logs, programme).where(f"bit_count(done) >= {min_done}")
-    sets = materialize(engaged.selectExpr(f"{up_to(len(names))} & ~done AS items", "n_students"), "pending-patterns")
-    n_engaged = sets.selectExpr("coalesce(sum(n_students), 0)").first()[0]
-
-    for first in range(1, len(names) + 1, ITEMS_PER_PASS):
-        handled = range(first, min(first + ITEMS_PER_PASS, len(names) + 1))
-        choices = [set_of(choice) for size in range(len(handled) + 1) for choice in combinations(handled, size)]
-        sets = (
-            sets.selectExpr("*", f"explode(array({', '.join(choices)})) AS dropped")
-            .where("(items & dropped) = dropped")
-            .groupBy(*exprs("items - dropped AS items"))
-            .agg(*exprs("sum(n_students) AS n_students"))
-        )
-
-    members = ", ".join(f"IF({has('items', place)}, '{name}', NULL)" for place, name in enumerate(names, start=1))
-    return sets.where(f"items <> 0 AND 100 * n_students >= {min_percent * n_engaged}").selectExpr(
-        f"concat_ws('{LIST_SEPARATOR}', {members}) AS item_set",
-        "bit_count(items) AS set_size",
-        "n_students",
-        f"try_divide(n_students, {n_engaged}) AS support",
+    progress = with_progress(roster.select("id"), logs, programme)
+    engaged = progress.where(f"done_sessions + done_assignments >= {min_done}")
+    pending = engaged.selectExpr(f"array_except({numbers_to(len(names))}, {all_done(programme)}) AS items")
+    pending, students = measured(pending, "pending-items", n="count(*)")
+
+    # Spark rounds support × rows up, so aiming half a student low gives exactly the count that is needed.
+    needed = max(-(-min_percent * students["n"] // 100), 1)
+    frequent = FPGrowth(minSupport=(needed - 0.5) / max(students["n"], 1)).fit(pending).freqItemsets
+    members = f"transform(sort_array(items), place -> element_at(array({listed(names)}), place))"
+    return frequent.selectExpr(
+        f"array_join({members}, '{LIST_SEPARATOR}') AS item_set",
+        "size(items) AS set_size",
+        "freq AS n_students",
+        f"try_divide(freq, {students['n']}) AS support",
     )
 
 
 def _patterns(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
     """`progress_patterns` and a row of weight 0, which keeps every item listed if the roster is empty."""
-    nobody = literal_table(roster.sparkSession, [(0, 0)], "done bigint, n_students bigint")
+    nobody = literal_table(roster.sparkSession, [([], 0)], "done array<int>, n_students bigint")
     return progress_patterns(roster, logs, programme).unionByName(nobody)
 
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
-from cohortwatch.functions.itemsets import check_fits, only
+from cohortwatch.course import ROSTER_TYPES, STANDARD_PROGRAMME, TRACKS, Programme
 from cohortwatch.functions.rates import percent
-from cohortwatch.functions.sql import exprs, listed, literal, quoted
+from cohortwatch.functions.scoring import cell_is_done
+from cohortwatch.functions.sql import count_true, exprs, listed, literal, quoted
 from cohortwatch.operators.columns import flatten_lists
 from cohortwatch.operators.logs import IS_POSITIVE, IS_VALID, Logs, per_kind, union_all
 from cohortwatch.operators.rules import STUDENT_FAULTS, clock_faults, content_faults, roster_marks
 from cohortwatch.operators.tallies import TIME_ORDER, roster_ids
+from cohortwatch.plans.monitoring import CLOSING_COLUMNS
 from cohortwatch.runtime import literal_table
 
 CELL = ("kind", "estudiante_id", "item_num")
@@ -160,17 +162,18 @@ def rate_inflation(roster: DataFrame, logs: Logs, programme: Programme = STANDAR
     `n_repeats` further valid rows for those items, `n_invalid` rows with another value, and
     `n_outside` rows that name no item of the programme.
     """
-    check_fits(max(programme.totals.values()))
+    items = max(programme.all_items.values(), key=len)
     total = per_kind(programme.total)
     outside = content_faults(programme)["bad_item"]
     counts = exprs(
         "count(*) AS n_rows",
-        f"BIGINT(bit_count(bit_or(IF({outside} OR NOT {IS_VALID}, 0L, {only('item_num')})))) AS n_items",
+        f"BIGINT({count_true(f'bool_or(counted = {item})' for item in items)}) AS n_items",
         f"count_if(NOT ({outside} OR {IS_VALID})) AS n_invalid",
         f"count_if({outside}) AS n_outside",
     )
     return (
         logs.stacked()
+        .selectExpr("*", f"IF({outside} OR NOT {IS_VALID}, 0, item_num) AS counted")
         .groupBy("estudiante_id", "kind")
         .agg(*counts)
         .where("n_rows > n_items")
@@ -206,3 +209,24 @@ def reconcile_stages(dense: Logs, labels: Sequence[str]) -> DataFrame:
         .where("was IS NOT NULL AND NOT (was <=> became)")
         .selectExpr("from_label", "to_label", *CELL, f"{outcome} AS outcome")
     )
+
+
+def column_coverage(base: DataFrame) -> DataFrame:
+    """The type of each of a base's columns that depends on its input, and how many students it holds something for.
+
+    Those are the roster's extra columns, the cells, and `ultima_actividad`, which also gets its
+    `latest_time`. A cell counts if it is done, and any other value if it is not null.
+    """
+    fixed = {*ROSTER_TYPES, *CLOSING_COLUMNS} - {"ultima_actividad"}
+
+    def described(name: str, data_type: str) -> str:
+        tracks = [track for track in TRACKS if re.fullmatch(rf"{track.kind}_\d+", name)]
+        counts = cell_is_done(tracks[0], name) if tracks else f"{quoted(name)} IS NOT NULL"
+        return f"struct({literal(name)}, {literal(data_type)}, count_if({counts}))"
+
+    columns = ", ".join(described(name, data_type) for name, data_type in base.dtypes if name not in fixed)
+    return (
+        base.selectExpr(f"array({columns}) AS columns", "max(ultima_actividad) AS latest")
+        .selectExpr("inline(columns) AS (column_name, data_type, n_students)", "latest")
+        .selectExpr("* EXCEPT (latest)", "IF(column_name = 'ultima_actividad', latest, NULL) AS latest_time")
+    )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import LIVE, RECORDED, SESSIONS, STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
-from cohortwatch.functions.itemsets import count_only_in
+from cohortwatch.functions.itemsets import count_only_in, or_empty
 from cohortwatch.functions.scoring import completion_score
 from cohortwatch.functions.sql import exprs, is_among, literal
 from cohortwatch.functions.text import folded
@@ -96,12 +96,12 @@ def misspelt_status_impact(roster: DataFrame, logs: Logs, programme: Programme =
         exact=sessions_first_marked(["exact"], programme),
         misspelt=sessions_first_marked(["misspelt"], programme),
     )
-    affected = attach_to_roster(roster.select("id", *SURVEY_FLAGS), sets).where("misspelt <> 0")
+    affected = attach_to_roster(roster.select("id", *SURVEY_FLAGS), sets).where("size(misspelt) > 0")
     return with_deliveries(affected, logs.assignments, programme).selectExpr(
         "id",
-        "bit_count(misspelt) AS sessions_lost",
-        f"{completion_score('bit_count(exact)', 'bit_count(delivered)', programme)} AS score",
-        f"{completion_score('bit_count(exact | misspelt)', 'bit_count(delivered)', programme)} AS score_if_repaired",
+        "size(misspelt) AS sessions_lost",
+        f"{completion_score('size(exact)', 'size(delivered)', programme)} AS score",
+        f"{completion_score('size(exact) + size(misspelt)', 'size(delivered)', programme)} AS score_if_repaired",
     )
 
 
@@ -133,8 +133,8 @@ def _scored(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
 
 def _compare_views(students: DataFrame, views: Sequence[str], programme: Programme) -> DataFrame:
     """Add `<view>_score` for two views, and the items gained and lost from the first to the second."""
-    old, new = ([f"coalesce({done}, 0L)" for done in view_columns(view)] for view in views)
-    scores = [completion_score(*(f"bit_count({done})" for done in sets), programme) for sets in (old, new)]
+    old, new = ([or_empty(done) for done in view_columns(view)] for view in views)
+    scores = [completion_score(*(f"size({done})" for done in sets), programme) for sets in (old, new)]
     return students.selectExpr(
         "*",
         *(f"{score} AS {view}_score" for view, score in zip(views, scores)),

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from cohortwatch.course import SESSIONS
 from cohortwatch.functions.sql import exprs, listed
 from cohortwatch.functions.times import micros_between, week_of
-from cohortwatch.operators.columns import with_each_of
 from cohortwatch.operators.logs import Logs, union_all
-from cohortwatch.operators.sizes import MAX_INFERRED_ITEMS
 from cohortwatch.operators.skew import frequent_values
-from cohortwatch.runtime import collect_at_most, materialize
+from cohortwatch.runtime import materialize
 
 # Both sketches keep 2^14 entries, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -79,11 +77,13 @@ def session_overlap(sessions: DataFrame) -> DataFrame:
     attended = sessions.where(f"estudiante_id IS NOT NULL AND sesion_num IS NOT NULL AND {SESSIONS.valid}")
     sketches = attended.groupBy("sesion_num").agg(*exprs(f"theta_sketch_agg(estudiante_id, {SKETCH_BITS}) AS sketch"))
     audiences = materialize(sketches, "audiences")
-    numbers = collect_at_most(audiences.select("sesion_num"), MAX_INFERRED_ITEMS, "sessions")
+    numbers = audiences.selectExpr("collect_list(sesion_num)").scalar()
     either = f"theta_sketch_estimate(theta_union(audience_a, audience_b, {SKETCH_BITS}))"
     both = "theta_sketch_estimate(theta_intersection(audience_a, audience_b))"
     return (
-        with_each_of(audiences.toDF("session_a", "audience_a"), numbers, "session_b int")
+        audiences.toDF("session_a", "audience_a")
+        .withColumn("numbers", numbers)
+        .selectExpr("session_a", "audience_a", "explode(numbers) AS session_b")
         .where("session_a < session_b")
         .join(audiences.toDF("session_b", "audience_b"), "session_b")
         .selectExpr("session_a", "session_b", f"{either} AS n_either", f"least({both}, {either}) AS n_both")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.course import ASSIGNMENTS, LEGACY_PROGRAMME, SESSIONS, STANDARD_PROGRAMME, Programme
 from cohortwatch.functions.calendar import paired_session, scheduled_time, spread_session, window_reach
-from cohortwatch.functions.itemsets import has
+from cohortwatch.functions.itemsets import has, or_empty
 from cohortwatch.functions.sql import MICROSECOND, exprs, literal
 from cohortwatch.functions.times import micros_between
 from cohortwatch.operators.asof import latest_at_or_before
@@ -55,7 +55,7 @@ def assignment_slots(logs: Logs, programme: Programme = LEGACY_PROGRAMME) -> Dat
     return salted_join(events, attendance, ["estudiante_id", "escenario"], "left", heavy).selectExpr(
         *copied,
         *(f"{session} AS {rule}_session" for rule, session in rules.items()),
-        *(f"{has('coalesce(attended, 0L)', session)} AS attended_{rule}" for rule, session in rules.items()),
+        *(f"{has(or_empty('attended'), session)} AS attended_{rule}" for rule, session in rules.items()),
     )
 
 

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, TRACKS, Programme, Track
+from cohortwatch.course import POINTS_PER_SURVEY, SESSIONS, STANDARD_PROGRAMME, SURVEY_FLAGS, TRACKS, Programme, Track
 from cohortwatch.functions.calendar import scheduled_time
-from cohortwatch.functions.itemsets import count_only_in, has, set_of
+from cohortwatch.functions.itemsets import count_only_in, has, set_where
 from cohortwatch.functions.scoring import completion_score
-from cohortwatch.functions.sql import literal
+from cohortwatch.functions.sql import count_true, literal, numbers_to
 from cohortwatch.functions.times import parse_cutoff, whole_days_between
 from cohortwatch.operators.logs import Logs, timed_before
-from cohortwatch.operators.progress import DONE_SETS, all_done, with_progress, with_score
+from cohortwatch.operators.progress import (
+    all_done,
+    attach_sets,
+    done_items,
+    item_sets,
+    items_with_a_row,
+    with_deliveries,
+    with_progress,
+)
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
 
 QUIET_PERIOD = timedelta(weeks=2)
@@ -30,7 +39,7 @@ def pending_reminders(
     due = _due_by(cutoff, _schedule(programme, *TRACKS))
     return (
         with_progress(roster.select("id", "name", "email"), logs.before(cutoff), programme)
-        .selectExpr("id", "name", "email", f"{due} & ~{all_done(programme)} AS pending")
+        .selectExpr("id", "name", "email", f"array_except({due}, {all_done(programme)}) AS pending")
         .selectExpr("*", f"inline(array({', '.join(items)}))")
         .where(has("pending", "place"))
         .selectExpr(
@@ -40,7 +49,7 @@ def pending_reminders(
             "email",
             "scheduled_at",
             f"{whole_days_between('scheduled_at', literal(parse_cutoff(cutoff)))} AS days_overdue",
-            "bit_count(pending) AS n_pending",
+            "size(pending) AS n_pending",
         )
     )
 
@@ -67,29 +76,45 @@ def at_risk_students(roster: DataFrame, logs: Logs, cutoff: date | str, quiet: t
 
 
 def completion_outlook(
-    roster: DataFrame, logs: Logs, cutoff: date | str, pass_mark: float, programme: Programme = STANDARD_PROGRAMME
+    roster: DataFrame,
+    logs: Logs,
+    cutoff: date | str,
+    pass_mark: float,
+    programme: Programme = STANDARD_PROGRAMME,
+    open_surveys: Sequence[str] = ("encuesta_final",),
 ) -> DataFrame:
     """Whether each scored student can still reach the pass mark, and whether that takes catching up.
 
-    `score_if_keeping_up` adds every item that is not due yet, and `score_if_catching_up` the overdue
-    ones too. Surveys count as they stand. `outlook` names the first of the three scores that passes:
-    `passed`, `keep_up` or `catch_up`, or else `out_of_reach`.
+    `score_if_keeping_up` adds every item that is not due yet and the unanswered `open_surveys`;
+    `score_if_catching_up` adds the overdue items too. Neither adds a lost session: the earliest row
+    decides a session, so one that began with an absence or an unknown status cannot be made up.
+    `outlook` names the first of the three scores that passes: `passed`, `keep_up` or `catch_up`, or
+    else `out_of_reach`.
     """
-    kept_up = [
-        f"{programme.total(track)} - {count_only_in(_due_by(cutoff, _schedule(programme, track)), DONE_SETS[track])}"
-        for track in TRACKS
-    ]
+    logs = logs.before(cutoff)
+    sets = {"attended": done_items(SESSIONS, programme), "decided": items_with_a_row(SESSIONS, programme)}
+    students = roster.select("id", *SURVEY_FLAGS).dropna()
+    students = attach_sets(students, item_sets(logs.sessions, SESSIONS, programme, **sets))
+
+    def score_with(sessions: str, assignments: str) -> str:
+        done_sessions = f"size(attended) + {count_only_in(sessions, 'decided')}"
+        score = completion_score(done_sessions, f"size(array_union(delivered, {assignments}))", programme)
+        return f"{score} + {POINTS_PER_SURVEY} * {count_true(f'{flag} = 0' for flag in open_surveys)}"
+
+    every = [numbers_to(programme.total(track)) for track in TRACKS]
+    due = [_due_by(cutoff, _schedule(programme, track)) for track in TRACKS]
+    upcoming = [f"array_except({items}, {past})" for items, past in zip(every, due)]
     outlook = f"""CASE WHEN score >= {pass_mark} THEN 'passed'
                        WHEN score_if_keeping_up >= {pass_mark} THEN 'keep_up'
                        WHEN score_if_catching_up >= {pass_mark} THEN 'catch_up'
                        ELSE 'out_of_reach' END"""
     return (
-        with_score(roster.select("id", *SURVEY_FLAGS).dropna(), logs.before(cutoff), programme)
+        with_deliveries(students, logs.assignments, programme)
         .selectExpr(
             "id",
-            "score",
-            f"{completion_score(*kept_up, programme)} AS score_if_keeping_up",
-            f"{completion_score(*map(str, programme.totals.values()), programme)} AS score_if_catching_up",
+            f"{completion_score('size(attended)', 'size(delivered)', programme)} AS score",
+            f"{score_with(*upcoming)} AS score_if_keeping_up",
+            f"{score_with(*every)} AS score_if_catching_up",
         )
         .selectExpr("*", f"{outlook} AS outlook")
     )
@@ -102,5 +127,4 @@ def _schedule(programme: Programme, *tracks: Track) -> list[str]:
 
 def _due_by(cutoff: date | str, schedule: list[str]) -> str:
     """The set of a schedule's items that come before the cutoff."""
-    members = [f"IF({timed_before(cutoff, time)}, {set_of([place])}, 0L)" for place, time in enumerate(schedule, 1)]
-    return f"({' | '.join(members) or '0L'})"
+    return set_where(range(1, len(schedule) + 1), lambda place: timed_before(cutoff, schedule[place - 1]))

@@ -55,14 +55,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/cohortwatch/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, and go on from that table.
 
     The table outlives lost executors, and gives the optimizer a true size to plan joins with.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, f"steps/{purpose}")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(literal_path(folder))
     _open_steps.get({})[folder] = table
     return table

@@ -51,16 +51,20 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return _reader(spark, multiline=True).schema(schema).csv(literal_path(folder))
 
 
-def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file or folder, giving each column the type that all its values fit.
+def infer_csv(
+    spark: SparkSession, path: str, multiline: bool = True, declared: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a CSV file or folder, giving each column that is not `declared` the type that all its values fit.
 
     Spark's `inferSchema` would put times in the session's zone, and make an id column 32 or 64
     bits wide depending on the file.
     """
-    text = read_csv(spark, path, multiline=multiline)
-    narrowest = [narrowest_type(quoted(name), INFERRED_TYPES) for name in text.columns]
-    classes = text.selectExpr(*(f"collect_set({data_type})" for data_type in narrowest))
-    return cast_columns(text, {name: _common_type(set(found)) for name, found in zip(text.columns, classes.first())})
+    table = read_csv(spark, path, declared, multiline)
+    unknown = [name for name in table.columns if name not in (declared or ())]
+    if not unknown:
+        return table
+    classes = table.selectExpr(*(f"collect_set({narrowest_type(quoted(name), INFERRED_TYPES)})" for name in unknown))
+    return cast_columns(table, {name: _common_type(set(found)) for name, found in zip(unknown, classes.first())})
 
 
 def _common_type(found: set[str]) -> str:

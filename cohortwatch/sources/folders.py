@@ -54,6 +54,17 @@ def finished_outputs(spark: SparkSession, folder: str, pattern: str = "*") -> li
     return [marker.getPath().getParent().getName() for marker in _glob(spark, folder, f"{pattern}/_SUCCESS")]
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of a folder's matching entries."""
+    return sorted(entry.getPath().getName() for entry in _glob(spark, folder, pattern))
+
+
+def leave_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str, contents: str = TABLE_CONTENTS) -> Iterator[str]:
     """Yield an unused path to write to. When the block ends, what was written is in `folder`.

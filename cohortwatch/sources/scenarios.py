@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.functions.sql import literal
-from cohortwatch.operators.logs import Logs, union_all
+from cohortwatch.functions.sql import looked_up
+from cohortwatch.operators.columns import with_exprs
+from cohortwatch.operators.labels import LabelledLogs
 from cohortwatch.runtime import literal_table
 from cohortwatch.sources.tables import CourseData
 
@@ -39,22 +40,21 @@ def legacy_label(label: str) -> str:
 class Scenarios:
     """The sparse logs found per label, and which labels fell back to legacy logs or were skipped."""
 
-    logs: dict[str, Logs]
+    logs: LabelledLogs
     fell_back: list[str]
     skipped: list[str]
 
     def events(self, spark: SparkSession) -> DataFrame:
         """All found logs as one table, with the label asked for and the label read."""
-        labelled = [
-            logs.stacked().selectExpr(
-                f"{literal(label)} AS escenario",
-                f"{literal(legacy_label(label) if label in self.fell_back else label)} AS source_label",
-                *("kind", "evento_id", "estudiante_id", "item_num", "tipo_asistencia", "entregado"),
-                "timestamp AS event_time",
-            )
-            for label, logs in self.logs.items()
-        ]
-        return union_all(labelled) if labelled else literal_table(spark, [], EVENT_SCHEMA)
+        if not self.logs:
+            return literal_table(spark, [], EVENT_SCHEMA)
+        source_label = looked_up("escenario", {label: legacy_label(label) for label in self.fell_back}, "escenario")
+        return self.logs.pooled.stacked().selectExpr(
+            "escenario",
+            f"{source_label} AS source_label",
+            *("kind", "evento_id", "estudiante_id", "item_num", "tipo_asistencia", "entregado"),
+            "timestamp AS event_time",
+        )
 
 
 def resolve_scenarios(course: CourseData, labels: Sequence[str] = SCENARIO_LABELS) -> Scenarios:
@@ -65,13 +65,15 @@ def resolve_scenarios(course: CourseData, labels: Sequence[str] = SCENARIO_LABEL
     """
     current = course.sparse_pairs(labels)
     missing = [label for label in labels if label not in current]
-    dense = course.dense_pairs([legacy_label(label) for label in missing]) if missing else {}
-    legacy = {label: dense[legacy_label(label)].positive() for label in missing if legacy_label(label) in dense}
+    dense = course.dense_pairs([legacy_label(label) for label in missing]) if missing else LabelledLogs([], [])
+    legacy = [label for label in missing if legacy_label(label) in dense]
     skipped = [label for label in missing if label not in legacy]
 
     for label in legacy:
         logger.warning("Scenario %s lacks a log; using the legacy logs %s", label, legacy_label(label))
     for label in skipped:
         logger.warning("Scenario %s is skipped: it has no complete pair of logs", label)
-    found = current | legacy
-    return Scenarios({label: found[label] for label in labels if label in found}, list(legacy), skipped)
+    renamed = {"escenario": looked_up("escenario", {legacy_label(label): label for label in legacy}, "escenario")}
+    positive = [part.positive().map(lambda log, track: with_exprs(log, renamed)) for part in dense.parts]
+    found = [label for label in labels if label not in skipped]
+    return Scenarios(LabelledLogs(found, [*current.parts, *positive]), legacy, skipped)

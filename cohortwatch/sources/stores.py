@@ -8,18 +8,19 @@ is overwritten or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from cohortwatch.functions.sql import is_among, quoted
+from cohortwatch.functions.sql import exprs, is_among, quoted
 from cohortwatch.functions.times import time_slot
 from cohortwatch.operators.logs import union_all
 from cohortwatch.runtime import collect_at_most, literal_table
-from cohortwatch.sources.folders import finished_outputs, literal_path, safe_name, section
+from cohortwatch.sources.folders import finished_outputs, leave_marker, literal_path, names_in, safe_name, section
 
 BatchName = str | int
 
@@ -82,11 +83,18 @@ class _BatchFolders:
         if not self.has_batch(batch):
             raise RuntimeError(f"{self.folder} needs an output committer that leaves _SUCCESS markers")
 
-    def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
-        if not versions:
+    def _parts_of(self, version: _Version) -> list[str]:
+        return [name.removeprefix("part=") for name in names_in(self.spark, version.path, "part=*")]
+
+    def _scan(self, versions: Sequence[_Version], schema: StructType, parts: Collection | None = None) -> DataFrame:
+        """The rows of some versions. With `parts`, no other subfolders are opened."""
+        paths = [version.path for version in versions]
+        if parts is not None:
+            wanted = set(map(str, parts))
+            paths = [f"{each.path}/part={part}" for each in versions for part in self._parts_of(each) if part in wanted]
+        if not paths:
             return literal_table(self.spark, [], schema)
-        paths = [literal_path(version.path) for version in versions]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, paths), recursiveFileLookup=True)
 
     def _columns(self) -> list[str]:
         return [quoted(name) for name in self.schema.names]
@@ -111,29 +119,59 @@ class AppendTable(_BatchFolders):
         """The rows of all committed batches, or of one."""
         return self._scan(self._versions() if batch is None else self._versions_of(batch), self.schema)
 
+    def append_parts(self, batch: BatchName, rows: DataFrame, part: str) -> None:
+        """As `append`, with a subfolder for each value of the expression `part`, a plain name or number."""
+        if not self.has_batch(batch):
+            self._commit(batch, "rows", rows.selectExpr(*self._columns(), f"{part} AS part"), ["part"])
+
+    def parts(self) -> list[str]:
+        """The parts of all committed batches."""
+        return [part for version in self._versions() for part in self._parts_of(version)]
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts."""
+        return self._scan(self._versions(), self.schema, parts)
+
 
 class EventTable(AppendTable):
     """A table that takes each event once, however far apart its copies arrive.
 
     Rows with one `kind` and `evento_id` must be copies, and so share their time of receipt. Each
-    event is stored with that hour, and a batch reads only the stored events of its own hours.
+    event is stored with that hour, and each folder is marked with the range of its hours. A batch
+    opens only the folders that can hold one of its own hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         super().__init__(spark, folder, f"{schema}, _hour bigint")
+        self._markers: dict[_Version, list[str]] = {}
 
     def unseen(self, arrived: DataFrame) -> DataFrame:
         """One copy of each event that the table lacks."""
         events = arrived.distinct()
         if self.is_new:
             return events
-        hours = collect_at_most(arrived.selectExpr(HOUR_OF_RECEIPT).distinct(), MAX_HOURS, "hours of receipt")
-        stored = super().read().where(is_among("_hour", [hour for (hour,) in hours]))
-        return events.join(stored, ["kind", "evento_id"], "left_anti")
+        found = collect_at_most(arrived.selectExpr(HOUR_OF_RECEIPT).distinct(), MAX_HOURS, "hours of receipt")
+        hours = sorted(hour for (hour,) in found)
+        stored = self._scan([version for version in self._versions() if self._may_hold(version, hours)], self.schema)
+        return events.join(stored.where(is_among("_hour", hours)), ["kind", "evento_id"], "left_anti")
 
     def append(self, batch: BatchName, rows: DataFrame, quarantine_if: str | None = None) -> None:
         """Add events that `unseen` returned, with their `recibido` and any columns added since."""
-        super().append(batch, rows.selectExpr("*", HOUR_OF_RECEIPT), quarantine_if)
+        if self.has_batch(batch):
+            return
+        hours = Observation()
+        extremes = exprs("coalesce(min(_hour), 1) AS first", "coalesce(max(_hour), 0) AS last")
+        super().append(batch, rows.selectExpr("*", HOUR_OF_RECEIPT).observe(hours, *extremes), quarantine_if)
+        leave_marker(self.spark, f"{self._versions()[-1].path}/_hours_{hours.get['first']}_{hours.get['last']}")
+
+    def _may_hold(self, version: _Version, hours: Sequence[int]) -> bool:
+        """Whether a folder's range has any of the sorted hours. One that a stop left unmarked may hold any."""
+        if version not in self._markers:
+            self._markers[version] = names_in(self.spark, version.path, "_hours_*")
+        if not self._markers[version]:
+            return True
+        first, last = map(int, self._markers[version][0].split("_")[2:])
+        return bisect_left(hours, first) < bisect_right(hours, last)
 
     def read(self, batch: BatchName | None = None) -> DataFrame:
         """The events of all committed batches, or those that one batch was the first to bring."""
@@ -145,20 +183,25 @@ class KeyedTable(_BatchFolders):
 
     A batch stores only the rows that it changes, and reading lays them over the last full copy.
     Once `MAX_CHANGE_SETS` have piled up, the next batch writes a full copy again.
+
+    `part` may name an integer column of the key. Rows are then stored in a subfolder per value.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str], part: str | None = None
+    ):
         super().__init__(spark, folder, schema)
         self.key = list(key)
+        self._part = part
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, which holds some key columns, only those that it lists."""
-        return self._overlay(matching=matching)
+    def read(self, matching: DataFrame | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all, or those that `matching` lists by some key columns, within some `parts`."""
+        return self._overlay(matching=matching, parts=parts)
 
     def replace(self, batch: BatchName, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless that batch is there already."""
         if not self.has_batch(batch):
-            self._commit(batch, "full", rows.selectExpr(*self._columns()))
+            self._store(batch, "full", rows.selectExpr(*self._columns()))
 
     def upsert(self, batch: BatchName, rows: DataFrame, delete_if: str = "false") -> None:
         """Insert or update `rows` by key, or delete those that meet `delete_if`, unless that batch is there already."""
@@ -190,19 +233,27 @@ class KeyedTable(_BatchFolders):
         elif len(self._current()) > MAX_CHANGE_SETS:
             self.replace(batch, self._overlay(numbered))
         else:
-            self._commit(batch, "changes", numbered)
+            self._store(batch, "changes", numbered)
+
+    def _store(self, batch: BatchName, role: str, rows: DataFrame) -> None:
+        if self._part is None:
+            self._commit(batch, role, rows)
+        else:
+            self._commit(batch, role, rows.selectExpr("*", f"{self._part} AS part").hint("rebalance", "part"), ["part"])
 
-    def _overlay(self, *unstored: DataFrame, matching: DataFrame | None = None) -> DataFrame:
+    def _overlay(
+        self, *unstored: DataFrame, matching: DataFrame | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
         """The last full copy with the stored change sets, and any `unstored` ones, laid over it."""
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         current = self._current()
-        rows = wanted(self._scan(current[:1], self.schema))
+        rows = wanted(self._scan(current[:1], self.schema, parts))
         change_sets = list(unstored)
         if current[1:]:
-            change_sets.append(self._scan(current[1:], StructType([*self.schema, *CHANGE_MARKS])))
+            change_sets.append(self._scan(current[1:], StructType([*self.schema, *CHANGE_MARKS]), parts))
         if change_sets:
             changes = wanted(union_all(change_sets))
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"

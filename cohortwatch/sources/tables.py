@@ -8,17 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import ASSIGNMENTS, ROSTER_TYPES, SESSIONS, TRACKS, Track
-from cohortwatch.operators.labels import split_by_label
+from cohortwatch.functions.sql import literal
+from cohortwatch.operators.columns import with_exprs
+from cohortwatch.operators.labels import LabelledLogs, split_by_label
 from cohortwatch.operators.logs import Logs
-from cohortwatch.sources.csv_files import read_csv
+from cohortwatch.sources.csv_files import infer_csv, read_csv
 from cohortwatch.sources.folders import exists, literal_path, safe_name
 
 BYTES_PER_MICRO_BATCH = 64 * 1024**3
 
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A roster from a well-formed CSV file or folder; columns beyond the known ones stay text."""
-    return read_csv(spark, path, ROSTER_TYPES)
+    """A roster from a well-formed CSV file or folder; further columns get the type that all their values fit."""
+    return infer_csv(spark, path, declared=ROSTER_TYPES)
 
 
 def read_logs_csv(spark: SparkSession, sessions_path: str, assignments_path: str, legacy: bool = False) -> Logs:
@@ -28,10 +30,9 @@ def read_logs_csv(spark: SparkSession, sessions_path: str, assignments_path: str
     """
 
     def read(path: str, track: Track) -> DataFrame:
-        types = track.log_types | ({"timestamp": "string"} if legacy else {})
-        return read_csv(spark, path, types, multiline=False)
+        return read_csv(spark, path, track.log_types | {"timestamp": "string"}, multiline=False)
 
-    return Logs(read(sessions_path, SESSIONS), read(assignments_path, ASSIGNMENTS)).typed()
+    return Logs(read(sessions_path, SESSIONS), read(assignments_path, ASSIGNMENTS)).typed(legacy)
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,13 @@ class CourseTables:
         """Dense legacy logs of all progress stages, labelled in `escenario` and with times as text."""
         return self._pair("_momento")
 
-    def sparse_pairs(self, labels: Iterable[str]) -> dict[str, Logs]:
+    def sparse_pairs(self, labels: Iterable[str]) -> LabelledLogs:
         """The sparse logs of those labels that have both."""
         return split_by_label(self.scenario_logs(), labels)
 
-    def dense_pairs(self, labels: Iterable[str]) -> dict[str, Logs]:
+    def dense_pairs(self, labels: Iterable[str]) -> LabelledLogs:
         """The dense logs of those labels that have both; unreadable times are null."""
-        return split_by_label(self.stage_logs().typed(), labels)
+        return split_by_label(self.stage_logs().typed(legacy=True), labels)
 
     def log_streams(self, bytes_per_batch: int = BYTES_PER_MICRO_BATCH) -> Logs:
         """The course's logs as streams that pick up each of their files once."""
@@ -117,17 +118,23 @@ class CourseFiles:
         """One row per student, with a unique `id`."""
         return read_roster_csv(self.spark, self._find("estudiantes") or f"{self.folder}/estudiantes.csv")
 
-    def sparse_pairs(self, labels: Iterable[str]) -> dict[str, Logs]:
+    def sparse_pairs(self, labels: Iterable[str]) -> LabelledLogs:
         """The sparse logs of those labels that have both files."""
         return self._pairs(labels, legacy=False)
 
-    def dense_pairs(self, labels: Iterable[str]) -> dict[str, Logs]:
+    def dense_pairs(self, labels: Iterable[str]) -> LabelledLogs:
         """The dense logs of those labels that have both files; unreadable times are null."""
         return self._pairs(labels, legacy=True)
 
-    def _pairs(self, labels: Iterable[str], legacy: bool) -> dict[str, Logs]:
+    def _pairs(self, labels: Iterable[str], legacy: bool) -> LabelledLogs:
         paths = {label: [self._find(f"{track.log_name}_{safe_name(label)}") for track in TRACKS] for label in labels}
-        return {label: read_logs_csv(self.spark, *pair, legacy) for label, pair in paths.items() if all(pair)}
+        complete = [label for label, pair in paths.items() if all(pair)]
+
+        def labelled(label: str) -> Logs:
+            logs = read_logs_csv(self.spark, *paths[label], legacy)
+            return Logs(*(with_exprs(log, {"escenario": literal(label)}) for log in logs))
+
+        return LabelledLogs(complete, map(labelled, complete))
 
     def _find(self, name: str) -> str | None:
         candidates = (f"{self.folder}/{name}.csv", f"{self.folder}/{name}")

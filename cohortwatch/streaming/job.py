@@ -15,7 +15,7 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.runtime import is_local, session_settings
+from cohortwatch.runtime import session_settings, temporary_steps
 
 Source = TypeVar("Source")
 
@@ -77,7 +77,7 @@ class StreamJob(ABC, Generic[Source]):
             .foreachBatch(self._on_batch)
         )
         # A stream keeps a copy of the settings that it starts with.
-        with session_settings(self.spark, self._state_settings() if self.stateful else {}):
+        with session_settings(self.spark, self._unless_set(STATE_SETTINGS) if self.stateful else {}):
             return writer.start()
 
     def catch_up(self, source: Source) -> DataFrame:
@@ -89,18 +89,12 @@ class StreamJob(ABC, Generic[Source]):
     def _unless_set(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
-    def _state_settings(self) -> dict[str, str]:
-        settings = self._unless_set(STATE_SETTINGS)
-        if is_local(self.spark):
-            # State partitions are never coalesced, and on one machine more than one per core only add commits.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return settings
-
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        if not self.stateful:
-            self.store(rows, batch)
-            return
-        with cached(rows):
-            # State is committed by computing every partition, even if `store` then skips a replayed batch.
-            rows.count()
-            self.store(rows, batch)
+        with temporary_steps():
+            if not self.stateful:
+                self.store(rows, batch)
+                return
+            with cached(rows):
+                # State is committed by computing every partition, even if `store` then skips a replayed batch.
+                rows.count()
+                self.store(rows, batch)

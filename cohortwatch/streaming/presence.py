@@ -6,6 +6,7 @@ of the students it touches, so a late event can extend a span or join two.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from cohortwatch.functions.sql import literal
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_all
 from cohortwatch.operators.spans import merge_spans, slot_spans
 from cohortwatch.operators.tallies import roster_ids
+from cohortwatch.runtime import materialize, measured
 from cohortwatch.sources.stores import EventTable, KeyedTable
-from cohortwatch.streaming.job import StreamJob, cached
+from cohortwatch.streaming.job import StreamJob
 
 VISIT_SILENCE = timedelta(minutes=30)
 ALERT_SILENCE = timedelta(hours=168)
@@ -23,6 +25,10 @@ ALERT_SILENCE = timedelta(hours=168)
 SPAN_SCHEMA = "estudiante_id bigint, span_start timestamp_ntz, span_end timestamp_ntz"
 SPAN_KEY = ("estudiante_id", "span_start")
 
+# Visits are stored by the day of their start, and the rare ones of over a day under a number of their own.
+DAY = "unix_date(CAST(span_start AS DATE))"
+LONG_VISITS = -(2**31)
+
 
 class StudyVisits(StreamJob[Logs]):
     """Each account's distinct events, grouped into visits that a longer silence separates."""
@@ -34,20 +40,28 @@ class StudyVisits(StreamJob[Logs]):
         self._silence = silence
         event = "kind string, evento_id string, estudiante_id bigint, timestamp timestamp_ntz"
         self._seen = EventTable(spark, f"{folder}/events", event)
-        visit = f"{SPAN_SCHEMA}, n_sessions bigint, n_submissions bigint"
-        self._visits = KeyedTable(spark, f"{folder}/visits", visit, SPAN_KEY)
+        visit = f"{SPAN_SCHEMA}, n_sessions bigint, n_submissions bigint, day int"
+        self._visits = KeyedTable(spark, f"{folder}/visits", visit, (*SPAN_KEY, "day"), part="day")
 
     def changes(self, source: Logs) -> DataFrame:
         return source.activity().select("kind", "evento_id", "estudiante_id", "timestamp", "recibido")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._seen.append(batch, self._seen.unseen(rows))
-        events = self._seen.read(batch)
-        arrived = slot_spans(events, self._silence, {"n_sessions": IS_SESSION, "n_submissions": IS_SUBMISSION})
-        _add_spans(self._visits, batch, arrived, _students_in(events), self._silence)
+        counts = {"n_sessions": IS_SESSION, "n_submissions": IS_SUBMISSION}
+        spans = slot_spans(self._seen.read(batch), self._silence, counts)
+        arrived, found = measured(spans, "arrived-spans", days=f"collect_set({DAY})")
+
+        reach = 1 + math.ceil(2 * self._silence / timedelta(days=1))
+        nearby = {day + shift for day in found["days"] for shift in range(-reach, reach + 1)}
+        stored = self._visits.read(_students_in(arrived), parts={LONG_VISITS, *nearby})
+        merged = merge_spans(union_all([stored.drop("day"), arrived]), self._silence)
+        day = f"IF(span_end - span_start > INTERVAL 24 HOURS, {LONG_VISITS}, {DAY}) AS day"
+        self._visits.revise(batch, stored, merged.selectExpr("*", day))
 
     def read(self) -> DataFrame:
-        return self._visits.read().withColumnsRenamed({"span_start": "visit_start", "span_end": "visit_end"})
+        visits = self._visits.read().drop("day")
+        return visits.withColumnsRenamed({"span_start": "visit_start", "span_end": "visit_end"})
 
 
 class InactivityAlerts(StreamJob[Logs]):
@@ -67,29 +81,39 @@ class InactivityAlerts(StreamJob[Logs]):
         self._spells = KeyedTable(self.spark, f"{folder}/spells", SPAN_SCHEMA, SPAN_KEY)
         schema = "estudiante_id bigint, last_seen timestamp_ntz, alert_at timestamp_ntz, returned_at timestamp_ntz"
         self._alerts = KeyedTable(self.spark, f"{folder}/alerts", schema, key=["estudiante_id", "last_seen"])
+        self._clock = KeyedTable(self.spark, f"{folder}/clock", "clock timestamp_ntz", key=["clock"])
 
     def changes(self, source: Logs) -> DataFrame:
         return source.activity().select("estudiante_id", "timestamp")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(slot_spans(rows, self._silence)) as arrived:
-            touched = _students_in(arrived)
-            _add_spans(self._spells, batch, arrived, touched, self._silence)
-            (clock,) = self._spells.read().selectExpr("max(span_end)").first()
-            if clock is None:
-                return
-            affected = None if self._alerts.is_new else _students_in(union_all([touched, self._newly_overdue(clock)]))
-            self._alerts.revise(batch, self._alerts.read(affected), self._silences(self._spells.read(affected), clock))
+        """Commit the alerts, the spells and the clock in that order, as each is made from the old state of the next."""
+        arrived, found = measured(slot_spans(rows, self._silence), "arrived-spans", n="count(*)")
+        if not found["n"]:
+            return
+        times = union_all([self._clock.read().toDF("before"), arrived.select("span_end")])
+        before, clock = times.selectExpr("max(before)", "greatest(max(before), max(span_end))").first()
+
+        # Of the students without news, only the spells that the clock has just passed matter.
+        passed = f"{self._overdue_at(clock)} AND NOT {self._overdue_at(before or datetime.min)}"
+        touched = _students_in(arrived).selectExpr("*", "true AS touched")
+        relevant = self._spells.read().join(touched, "estudiante_id", "left").where(f"touched OR ({passed})")
+        relevant = materialize(relevant, "relevant-spells")
+        old = relevant.where("touched").drop("touched")
+        new = materialize(merge_spans(union_all([old, arrived]), self._silence), "merged-spells")
+
+        raised = self._silences(union_all([new, relevant.where("touched IS NULL")]), clock)
+        outlived = old.join(new, ["estudiante_id", "span_end"], "left_anti").where(self._overdue_at(clock))
+        withdrawn = outlived.selectExpr("estudiante_id", "span_end AS last_seen")
+        self._alerts.upsert(batch, union_all([raised, withdrawn]), delete_if="alert_at IS NULL")
+        self._spells.revise(batch, old, new)
+        self._clock.replace(batch, self.spark.sql(f"SELECT {literal(clock)} AS clock"))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _newly_overdue(self, clock: datetime) -> DataFrame:
-        """The spells that the clock may have passed since the newest open alert was raised."""
-        (settled,) = self._alerts.read().where("returned_at IS NULL").selectExpr("max(last_seen)").first()
-        return self._spells.read().where(
-            f"span_end >= {literal(settled or datetime.min)} AND {literal(clock)} - span_end > {literal(self._silence)}"
-        )
+    def _overdue_at(self, clock: datetime) -> str:
+        return f"(span_end + {literal(self._silence)} < {literal(clock)})"
 
     def _silences(self, spells: DataFrame, clock: datetime) -> DataFrame:
         return (
@@ -106,8 +130,3 @@ class InactivityAlerts(StreamJob[Logs]):
 
 def _students_in(rows: DataFrame) -> DataFrame:
     return rows.select("estudiante_id").distinct()
-
-
-def _add_spans(table: KeyedTable, batch: int, arrived: DataFrame, students: DataFrame, silence: timedelta) -> None:
-    stored = table.read(matching=students)
-    table.revise(batch, stored, merge_spans(union_all([stored, arrived]), silence))

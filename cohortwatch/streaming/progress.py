@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
 from cohortwatch.functions.scoring import earned_points
@@ -32,6 +33,11 @@ class LiveBase(StreamJob[Logs]):
         super().__init__(roster.sparkSession, folder)
         self.base = StoredBase(f"{folder}/base", roster, programme)
 
+    def start(self, source: Logs, every: str | None = None) -> StreamingQuery:
+        """Start as any job does, after taking over what has changed on the roster since the last run."""
+        self.base.sync_roster()
+        return super().start(source, every)
+
     def changes(self, source: Logs) -> DataFrame:
         return self.base.tally(source)
 

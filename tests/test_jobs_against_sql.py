@@ -14,7 +14,6 @@ from cohortwatch.jobs.catalogue import JOBS
 from tests.support import AS_IF_HUGE, assert_matches_sql, scale_dir, stated_result
 
 STATED = [name for name in JOBS if stated_result(name)]
-WHOLE_JOBS = [name for name in STATED if JOBS[name].__module__ != steps.__name__]
 # Jobs that promise rows, divide by a total or write files even when there is no data.
 SENSITIVE_TO_NO_DATA = [
     "monitoring_base",
@@ -31,10 +30,12 @@ SENSITIVE_TO_NO_DATA = [
     "submission_delay_percentiles",
     "stream_inactivity_alerts",
     "attendance_forecast",
+    "frequent_pending_sets",
+    "scenario_log_export",
 ]
 CASES = [
     *(("shared", name) for name in STATED),
-    *(("odd", name) for name in WHOLE_JOBS),
+    *(("odd", name) for name in STATED),
     *(("empty", name) for name in SENSITIVE_TO_NO_DATA),
 ]
 

@@ -167,12 +167,23 @@ def test_topics_recover_planted_themes_from_whole_texts(spark):
     draw = Random(2)
     answers = {n: "Porque la verdad quiero " * 200 + " ".join(draw.sample(themes[n % 3], 3)) for n in range(90)}
     roster = make_roster(spark, range(93), pregunta_2=answers | {90: None, 91: "", 92: "🙂"})
-    assigned = rows(topics.assign_topics(roster, 3, max_share=0.5).select("id", "topic"))
+    assigned = rows(topics.assign_topics(roster, 3).select("id", "topic"))
     assert [student for student, _ in assigned] == list(range(90))
     assert sorted(Counter((student % 3, topic) for student, topic in assigned).values()) == [30, 30, 30]
     assert {topic for _, topic in assigned} == {1, 2, 3}
 
 
+def test_every_answer_gets_its_theme_with_a_large_vocabulary_and_a_dominant_theme(spark):
+    # Made-up answers from 3,600 invented words. Half are on the first theme, and all those share one word.
+    draw = Random(3)
+    themes = [["".join(draw.choices("abcdefgh", k=9)) for _ in range(600)] for _ in range(6)]
+    planted = [n % 2 and 1 + n % 5 for n in range(9000)]
+    answers = {n: " ".join(draw.sample(themes[theme], 5)) + " curso" * (not theme) for n, theme in enumerate(planted)}
+    assigned = rows(topics.assign_topics(make_roster(spark, range(9000), pregunta_2=answers), 6).select("id", "topic"))
+    assert len(assigned) == 9000
+    assert len({(planted[student], topic) for student, topic in assigned}) == len({topic for _, topic in assigned}) == 6
+
+
 def test_a_pasted_answer_keeps_its_theme(spark, data_dir):
     roster = CourseTables(spark, data_dir).roster().select("id", "pregunta_2")
     pasted = spark.range(-700, 0).selectExpr("id", "'Pienso impulsar mi taller en el mercado.' AS pregunta_2")

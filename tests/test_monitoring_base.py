@@ -8,7 +8,6 @@ import pytest
 
 from cohortwatch import Logs, build_detail_base, build_monitoring_base
 from cohortwatch.course import ABSENT, LIVE, RECORDED
-from cohortwatch.operators.sizes import MAX_INFERRED_ITEMS
 from cohortwatch.plans.monitoring import CLOSING_COLUMNS, compact_base
 from cohortwatch.reports.participation import cohort_means, participation_report
 from tests.support import at, column, make_logs, make_roster, rows
@@ -109,11 +108,28 @@ def test_pending_items_keep_numeric_order_and_ties_round_up(spark):
     assert student.pct_asistencia == 6.3
 
 
-def test_the_widest_programme_that_is_inferred(spark):
-    logs = make_logs(spark, [("s", 1, MAX_INFERRED_ITEMS, LIVE, "02-05")])
+def test_a_very_high_item_number_sizes_the_base(spark):
+    logs = make_logs(spark, [("s", 1, 1001, LIVE, "02-05")])
     student = compact_base(build_monitoring_base(make_roster(spark, [1]), logs)).first()
-    assert student.celdas_sesion.split(", ") == [ABSENT] * (MAX_INFERRED_ITEMS - 1) + [LIVE]
-    assert student.complecion_min == pytest.approx(5 + 40 / MAX_INFERRED_ITEMS)
+    assert student.celdas_sesion.split(", ") == [ABSENT] * 1000 + [LIVE]
+    assert student.complecion_min == pytest.approx(5 + 40 / 1001)
+
+
+def test_declared_totals_read_no_row(roster, logs):
+    unreadable = logs.map(lambda log, track: log.repartition(1).where("assert_true(rand() > 1) IS NULL"))
+    assert "sesion_60" in build_monitoring_base(roster, unreadable, sessions=60, assignments=45).columns
+
+
+def test_times_in_text_are_read_or_refused(spark):
+    def base(text):
+        logs = make_logs(spark, [("s", 1, 1, LIVE, None)])
+        timed = logs.map(lambda log, track: log.selectExpr("* EXCEPT (timestamp)", f"'{text}' AS timestamp"))
+        return build_monitoring_base(make_roster(spark, [1]), timed, "2024-02-20", 1, 0).first()
+
+    for text in ("2024-02-05 09:00:00", "2024-02-05T09:00"):
+        assert (base(text).sesion_1, base(text).ultima_actividad) == (LIVE, at("02-05 09:00"))
+    with pytest.raises(Exception, match="Unreadable time: 05/02/2024"):
+        base("05/02/2024")
 
 
 def test_extra_roster_columns_follow_the_personal_ones(roster, logs):
@@ -141,7 +157,7 @@ def test_unusable_inputs_are_refused(spark, roster, logs):
     with pytest.raises(ValueError, match="sesion_1 would clash"):
         build_monitoring_base(roster.selectExpr("*", "1 AS sesion_1"), logs)
     with pytest.raises(ValueError, match="declare the programme's size"):
-        build_monitoring_base(roster, make_logs(spark, [("s", 1, 20240205, LIVE, "02-05")]))
+        build_monitoring_base(roster, make_logs(spark, [("s", 1, 20240205, LIVE, "02-05")]), max_items=100)
 
 
 def test_the_participation_report_counts_rows_in_order(roster, logs):

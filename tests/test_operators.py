@@ -42,7 +42,8 @@ def test_frequent_values_stay_within_their_error(spark):
 def test_only_measured_tables_are_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(1000).selectExpr("repeat(STRING(id), 50000) AS text"))
-    assert not fits_broadcast(spark.range(1).selectExpr("array(id) AS ids"))
+    assert fits_broadcast(spark.range(1).selectExpr("array(id) AS ids"))
+    assert not fits_broadcast(spark.range(1000).selectExpr("array_repeat(id, 5000) AS ids"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -10,7 +10,9 @@ import pytest
 from cohortwatch import CourseTables, build_monitoring_base
 from cohortwatch.functions.sql import literal
 from cohortwatch.jobs.catalogue import JOBS
-from cohortwatch.runtime import collect_at_most, materialize, shared_folder
+from cohortwatch.plans.monitoring import build_bases_by_label
+from cohortwatch.runtime import collect_at_most, materialize, shared_folder, temporary_steps
+from cohortwatch.sources.folders import exists
 from tests.support import scale_dir
 
 
@@ -57,6 +59,28 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_block_removes_only_its_own_steps(spark):
+    outside = materialize(spark.range(1), "outside")
+    with temporary_steps() as keep:
+        with temporary_steps() as keep_inner:
+            handed_on = keep_inner(materialize(spark.range(1), "inner"))
+        files = [table.inputFiles()[0] for table in (outside, handed_on, keep(materialize(handed_on, "result")))]
+    assert [exists(spark, file) for file in files] == [True, False, True]
+
+
+def test_more_labels_take_no_more_passes_over_the_logs(spark, odd_course):
+    tables = CourseTables(spark, odd_course)
+
+    def jobs_for(*labels):
+        spark.sparkContext.setJobGroup(str(labels), "bases by label")
+        bases = build_bases_by_label(tables.roster(), tables.sparse_pairs(labels))
+        assert len(bases) == len(labels)
+        assert not any("_escenario" in file for base in bases.values() for file in base.inputFiles())
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(labels)))
+
+    assert jobs_for("base") == jobs_for("base", "optimista", "intensivo")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

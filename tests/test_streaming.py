@@ -94,6 +94,14 @@ def test_an_alert_opens_closes_and_is_withdrawn(spark, tmp_path):
     ]
 
 
+def test_late_events_join_visits_across_midnight_and_over_days(spark, tmp_path):
+    job = StudyVisits(spark, str(tmp_path / "job"))
+    vigil = [(f"v{n}", 2, 1, LIVE, f"02-{10 + n // 48} {n // 2 % 24:02}:{n % 2 * 30:02}") for n in range(6 * 48)]
+    first = [("a", 1, 1, LIVE, "02-05 23:40"), ("b", 1, 1, LIVE, "02-06 00:40"), *vigil]
+    _, visits = follow(spark, tmp_path, job, first, [("c", 1, 1, LIVE, "02-06 00:10"), ("d", 2, 1, LIVE, "02-16")])
+    assert visits == [(1, at("02-05 23:40"), at("02-06 00:40"), 3, 0), (2, at("02-10"), at("02-16"), 289, 0)]
+
+
 def test_a_backdated_absence_takes_a_milestone_away(spark, tmp_path):
     job = ScoreMilestones(str(tmp_path / "job"), make_roster(spark, [1]), milestones=[4])
     results = follow(spark, tmp_path, job, [("a", 1, 1, LIVE, "02-06")], [("b", 1, 1, ABSENT, "02-05")])

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortwatch import CourseTables, Programme, build_monitoring_base
 from cohortwatch.course import ABSENT, LIVE
+from cohortwatch.jobs.catalogue import JOBS
 from cohortwatch.jobs.upkeep_sql import EVENT_STORE_MERGE, ROSTER_UPSERT
 from cohortwatch.plans import snapshots
+from cohortwatch.plans.arrivals import Journal
 from cohortwatch.plans.event_store import EventStore
 from cohortwatch.plans.roster import StoredRoster
 from cohortwatch.plans.stored_base import StoredBase
 from cohortwatch.runtime import literal_table
 from cohortwatch.sources import stores
-from cohortwatch.sources.stores import AppendTable, KeyedTable
-from tests.support import assert_matches_sql, column, make_logs, make_roster, rows
+from cohortwatch.sources.stores import AppendTable, EventTable, KeyedTable
+from tests.support import assert_matches_sql, at, column, duck, make_logs, make_roster, rows, stated_result
 
 SCHEMA = "key int, value string"
 SHORT = Programme(sessions=2, assignments=1)
@@ -102,10 +105,69 @@ def test_the_stored_base_equals_a_full_build_after_late_and_replayed_batches(spa
     assert rows(spark.read.parquet(f"{tmp_path}/*-mar").select("id")) == [(1,)]
 
     enrolled = make_roster(spark, [1, 3, 9], encuesta_final={3: 1})
-    reopened(enrolled).sync_roster("enrolment")
+    reopened(enrolled).sync_roster()
     assert rows(reopened(enrolled).read()) == rows(build_monitoring_base(enrolled, everything, None, 2, 1))
 
 
+@pytest.mark.parametrize("name", ["event_store_merge", "monitoring_incremental_refresh"])
+def test_a_job_run_in_mid_month_and_again_later_ends_in_the_single_build(spark, odd_course, tmp_path, name):
+    # The first run lacks half a month, and also some copies of events that it does see.
+    arrived = "SELECT * FROM (SELECT * FROM {} LIMIT 600) WHERE recibido < '2024-03-08'"
+    early = {"estudiantes": "SELECT * FROM {}", "sesiones": arrived, "trabajos": arrived}
+    for source, query in early.items():
+        pq.write_table(duck(odd_course).sql(query.format(source)).to_arrow_table(), tmp_path / f"{source}.parquet")
+    out_dir = tmp_path / "out"
+    JOBS[name](spark, str(tmp_path), str(out_dir))
+    assert_matches_sql(JOBS[name](spark, odd_course, str(out_dir)), stated_result(name), odd_course)
+
+    files = sorted(out_dir.rglob("*"))
+    assert_matches_sql(JOBS[name](spark, odd_course, str(out_dir)), stated_result(name), odd_course)
+    assert sorted(out_dir.rglob("*")) == files
+
+
+@pytest.mark.parametrize("name", ["monitoring_incremental_refresh", "stream_monitoring_base"])
+def test_a_resumed_base_follows_the_roster(spark, tmp_path, name):
+    logs = make_logs(spark, [("a", 1, 1, LIVE, "02-06"), ("b", 9, 1, LIVE, "02-06")])
+    for log, track in logs.by_track():
+        pq.write_table(log.toArrow(), tmp_path / f"{track.log_name}.parquet")
+
+    def scores(roster):
+        pq.write_table(roster.toArrow(), tmp_path / "estudiantes.parquet")
+        return rows(JOBS[name](spark, str(tmp_path), f"{tmp_path}/out").select("id", "complecion_min"))
+
+    assert scores(make_roster(spark, [1, 2, 3])) == [(1, 9), (2, 5), (3, 5)]
+    assert scores(make_roster(spark, [2, 3, 8, 9], encuesta_final={3: 1})) == [(2, 5), (3, 10), (8, 5), (9, 9)]
+
+
+def test_merged_survey_flags_are_reported_alike_on_a_rerun(spark, odd_course, tmp_path):
+    for _ in range(2):
+        merged = JOBS["survey_flags_merge"](spark, odd_course, str(tmp_path))
+        assert_matches_sql(merged, stated_result("survey_flags_merge"), odd_course)
+
+
+def test_a_batch_of_the_journal_holds_and_reads_only_its_own_rows(spark, tmp_path):
+    first = [("a", 1, 1, LIVE, "02-06"), ("b", 1, 2, LIVE, "03-06")]
+    journal = Journal(spark, str(tmp_path))
+    journal.record(make_logs(spark, first))
+    journal.record(make_logs(spark, [*first, first[1], ("c", 1, 3, LIVE, "04-06")]))
+    batches = {name: journal.batch(name).sessions for name in journal.names()}
+    assert [rows(batch.select("evento_id")) for batch in batches.values()] == [[(event,)] for event in "abbc"]
+    assert all(name in file for name, batch in batches.items() for file in batch.inputFiles())
+
+
+def test_a_batch_of_events_opens_only_the_folders_of_its_own_hours(spark, tmp_path):
+    schema = "kind string, evento_id string, recibido timestamp_ntz"
+
+    def events(*days):
+        return literal_table(spark, [("sesion", f"e{day}", at(f"02-0{day}")) for day in days], schema)
+
+    for day in range(1, 6):
+        EventTable(spark, str(tmp_path), schema).append(f"day{day}", events(day))
+    unseen = EventTable(spark, str(tmp_path), schema).unseen(events(2, 7))
+    assert rows(unseen.select("evento_id")) == [("e7",)]
+    assert {file.split("/")[-2].rpartition("-")[2] for file in unseen.inputFiles()} == {"day2"}
+
+
 def test_forms_give_one_roster_in_any_order_and_after_a_stop(spark, odd_course, tmp_path):
     tables = CourseTables(spark, odd_course)
     forms = tables.forms()
