@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +14,27 @@ from cohortwatch.llm.arrays import numpy_columns
 from cohortwatch.operators.components import connected_components, relabel
 from cohortwatch.operators.skew import Lookup
 
-LINKS_PER_TASK = 500_000
+BATCHES_AT_ONCE = 100
 
 
-def component_labels(links: DataFrame, n_links: int) -> Lookup:
+def component_labels(links: DataFrame) -> Lookup:
     """A `label` for each `node` of the links `a`-`b`, equal within a component and one of its nodes.
 
-    Each task contracts a bounded share of the links. Where tasks met the same node, their parts are
-    bridged, and the graph of bridges goes to the distributed algorithm.
+    Tasks contract their own share of the links. Where they met the same node, their parts are bridged,
+    and only the graph of bridges needs the passes of the distributed algorithm.
     """
-    tasks = max(1, math.ceil(n_links / LINKS_PER_TASK))
-    shares = links.selectExpr("a", "b", f"pmod(xxhash64(a, b), {tasks}) AS task").groupBy("task")
-    parts = shares.applyInArrow(_contract, "node long, root long").groupBy("node")
+    parts = links.hint("rebalance", "a").mapInArrow(_contract, "node long, root long").groupBy("node")
     parts = Lookup.of(parts.agg(*exprs("min(root) AS label", "collect_set(root) AS roots")), "parts")
-    if tasks == 1:
+    bridges = parts.rows.where("size(roots) > 1").selectExpr("label AS a", "explode(roots) AS b")
+    if bridges.isEmpty():
         return parts.select("node", "label")
-    bridges = parts.rows.selectExpr("label AS a", "explode(roots) AS b")
     return Lookup.of(relabel(parts.rows.select("node", "label"), "label", connected_components(bridges)), "labels")
 
 
-def _contract(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique(np.stack(numpy_columns(links, "a", "b")), return_inverse=True)
-    return pa.table({"node": nodes, "root": nodes[_roots(len(nodes), *ends)]})
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, BATCHES_AT_ONCE):
+        nodes, ends = np.unique(np.stack(numpy_columns(pa.Table.from_batches(some), "a", "b")), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "root": nodes[_roots(len(nodes), *ends)]})
 
 
 def _roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -85,10 +85,10 @@ def similarity_classes(docs: DataFrame, method: Method) -> DataFrame:
     members, n_members = _bucket_members(nodes)
 
     links = _confirmed(_candidates(_first_tiles(members), n_members, method, forest=True), keyed, method)
-    labels = component_labels(links.rows, links.count)
+    labels = component_labels(links.rows)
     late_links = _confirmed(_candidates(*_remaining_tiles(members, labels), method, forest=False), keyed, method)
     if late_links.count:
-        labels = component_labels(links.rows.union(late_links.rows), links.count + late_links.count)
+        labels = component_labels(late_links.rows.union(labels.rows.select("label", "node")))
 
     in_company = labels.onto(nodes.select("node", "doc_id", "copies"), "node").where("label IS NOT NULL OR copies > 1")
     leaders = in_company.groupBy(*exprs("coalesce(label, node) AS label")).agg(

@@ -36,6 +36,7 @@ from cohortwatch.llm.arrays import (
 )
 from cohortwatch.llm.corpus import texts, workspace
 from cohortwatch.llm.linking import similarity_classes
+from cohortwatch.runtime import materialize
 
 # Articles, auxiliaries and other very common words of English, German, French and Spanish.
 ANCHORS = tuple(
@@ -204,7 +205,10 @@ def _frequencies(docs: DataFrame, spots: SpotSigs) -> Broadcast:
             yield pa.record_batch({"signature": signatures.view(np.int64), "n": counts}).filter(counts > 1)
 
     counts = texts(docs).mapInArrow(recurring, "signature long, n long").groupBy("signature").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "signature").limit(RANKED_SIGNATURES).toArrow()
-    signatures, n = numpy_columns(top, "signature", "n")
+    counts = materialize(counts, "signature-counts")
+    # The cut comes from the distinct counts, which are few: they add up to the signatures of the corpus at most.
+    ranked = counts.groupBy("n").count().selectExpr("n", "sum(count) OVER (ORDER BY n DESC) AS so_far")
+    ((too_rare,),) = ranked.selectExpr(f"coalesce(max(IF(so_far > {RANKED_SIGNATURES}, n, 0)), 0)").collect()
+    signatures, n = numpy_columns(counts.where(f"n > {too_rare}").toArrow(), "signature", "n")
     order = np.argsort(signatures.view(np.uint64))
     return docs.sparkSession.sparkContext.broadcast((signatures.view(np.uint64)[order], n[order]))

@@ -11,7 +11,7 @@ from cohortwatch.llm import graphs, jobs, jobs_sql, linking
 from cohortwatch.llm.arrays import overlaps
 from cohortwatch.llm.bitmaps import overlap_bounds, parity_bitmaps
 from cohortwatch.llm.minhash import BATCH, BayesianMinHash, drop_near_duplicates, near_duplicates
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import literal_table, session_settings
 from tests.llm.corpora import (
     ODD_TEXTS,
     brute_force_classes,
@@ -101,10 +101,10 @@ def test_bitmaps_of_any_widths_never_understate_an_overlap():
     assert (bound >= shared).all() and (bound <= 1.02 * shared)[shared > 0.8 * union].all()
 
 
-def test_components_that_span_tasks(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 40)
-    links = [(node, node + 3) for node in range(90)]
-    labels = graphs.component_labels(literal_table(spark, links, "a long, b long"), len(links))
+def test_components_that_span_tasks(spark):
+    links = literal_table(spark, [(node, node + 3) for node in range(90)], "a long, b long")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = graphs.component_labels(links)
     found = records(labels.rows, "node")
     assert [row["node"] for row in found] == list(range(93))
     assert len({row["label"] for row in found}) == 3 and all(row["label"] % 3 == row["node"] % 3 for row in found)
