@@ -30,7 +30,8 @@ WORDS_PER_TOPIC = 8
 
 # Following a few more vectors than there are topics makes the leading ones settle in few passes.
 SPARE_VECTORS = 4
-PASSES = 10
+MAX_PASSES = 20
+SETTLED_WITHIN = 0.03
 
 # A single start of k-means can settle on splitting one theme and merging two others.
 K_MEANS_STARTS = 3
@@ -110,7 +111,8 @@ def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
         return f"array({', '.join(expression.format(axis) for axis in used)})"
 
     vectors, gram = first.rows, ", ".join(each_axis(f"sum(vector[{row}] * vector[{{}}])") for row in axes)
-    for _ in range(PASSES):
+    strengths = np.zeros(topics)
+    for _ in range(MAX_PASSES):
         product = (
             lookup_join(matrix, vectors, ["word"], small=first.small)
             .selectExpr("word", "value", f"{each_axis('sum(value * vector[{}]) OVER (PARTITION BY wording)')} AS point")
@@ -119,6 +121,9 @@ def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
         )
         product, found = measured(product, "word-vectors", gram=f"array({gram})")
         vectors = product.selectExpr("word", f"{_orthonormal('vector', np.array(found['gram']))} AS vector")
+        before, strengths = strengths, np.linalg.eigvalsh(found["gram"])[-topics:]
+        if np.allclose(before, strengths, rtol=SETTLED_WITHIN, atol=1e-9 * strengths[-1]):
+            break
 
     projected = array_to_vector(F.expr(each_axis("sum(value * vector[{}])", range(topics)))).alias("projected")
     points = lookup_join(matrix, vectors, ["word"], small=first.small).groupBy("wording", "weight").agg(projected)
