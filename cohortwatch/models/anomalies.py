@@ -49,7 +49,7 @@ def account_signals(logs: Logs, programme: Programme = STANDARD_PROGRAMME) -> Da
         .groupBy("estudiante_id", "slot")
         .agg(*exprs("count(*) AS n", "count_if(odd) AS n_odd", *touched))
     )
-    n_items = count_true(programme.item_names())
+    n_items = count_true(f"bool_or({name})" for name in programme.item_names())
     return slots.groupBy("estudiante_id").agg(
         *exprs(
             "sum(n) AS n_events",

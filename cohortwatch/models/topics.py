@@ -85,20 +85,22 @@ def assign_topics(roster: DataFrame, topics: int, seed: int = DEFAULT_SEED) -> D
 
 
 def _word_matrix(answers: DataFrame) -> DataFrame:
-    """The TF-IDF `value` of each `word` in each distinct `wording`.
+    """The `value` of each `word` in each distinct `wording`.
 
-    A wording's `weight` is the logarithm of its copies, so a pasted text is no theme of its own. Its
-    squared values add up to that weight.
+    A wording's `weight` grows with the logarithm of its copies, so a pasted text is no theme of its own.
+    Its words share that weight by rarity. Rows and columns are then scaled by their totals, as in spectral
+    co-clustering, so that a small theme stands out as much as a dominant one. Adding the mean to each
+    word's total keeps a few stray words from doing so too.
     """
     wordings = answers.groupBy("wording", "words").agg(*exprs("1 + ln(count(*)) AS weight"))
     wordings, total = measured(wordings, "wordings", weight="coalesce(sum(weight), 0)")
     uses = wordings.selectExpr("wording", "weight", "explode(words) AS word")
     rarity = uses.groupBy("word").agg(*exprs(f"ln({literal(1 + total['weight'])} / sum(weight)) AS idf"))
-    return (
-        Lookup.of(rarity, "word-rarity")
-        .onto(uses, "word")
-        .selectExpr("* EXCEPT (idf)", "idf * sqrt(weight / sum(idf * idf) OVER (PARTITION BY wording)) AS value")
-    )
+    shares = Lookup.of(rarity, "word-rarity").onto(uses, "word")
+    shares = shares.selectExpr("*", "weight * idf / sum(idf) OVER (PARTITION BY wording) AS share")
+    words = Lookup.of(shares.groupBy("word").agg(*exprs("sum(share) AS word_total")), "word-totals")
+    value = f"share / sqrt(weight * (word_total + {literal(total['weight'] / max(words.count, 1))})) AS value"
+    return words.onto(shares, "word").selectExpr("wording", "weight", "word", value)
 
 
 def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
@@ -128,9 +130,13 @@ def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
     projected = array_to_vector(F.expr(each_axis("sum(value * vector[{}])", range(topics)))).alias("projected")
     points = lookup_join(matrix, vectors, ["word"], small=first.small).groupBy("wording", "weight").agg(projected)
     points = materialize(Normalizer(inputCol="projected", outputCol="features").transform(points), "wording-points")
+    # Spark's k-means fails when asked for more clusters than there are distinct points.
+    clusters = points.select("features").distinct().limit(topics).count()
+    if clusters < 2:
+        return points.selectExpr("wording", "0 AS prediction")
 
     def fit(attempt: int) -> KMeansModel:
-        return KMeans(k=topics, weightCol="weight", seed=seed + attempt).fit(points)
+        return KMeans(k=clusters, weightCol="weight", seed=seed + attempt).fit(points)
 
     fits = in_parallel(matrix.sparkSession, fit, range(K_MEANS_STARTS))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).select("wording", "prediction")

@@ -14,10 +14,11 @@ from cohortwatch.course import LIVE
 from cohortwatch.jobs import common_sql, modelling
 from cohortwatch.jobs.catalogue import JOBS
 from cohortwatch.jobs.common import MID_COURSE
+from cohortwatch.jobs.files_sql import EVENT_CSV_INGEST, ROSTER_CSV_INGEST
 from cohortwatch.models import anomalies, outcomes, topics
 from cohortwatch.models.crossfit import FOLD, cross_fit
 from cohortwatch.models.segments import weighted_k_means
-from tests.support import duck, make_logs, make_roster, rows, scale_dir
+from tests.support import assert_matches_sql, duck, make_logs, make_roster, rows, scale_dir
 
 ITEMS = STANDARD_PROGRAMME.item_names()
 EARLY_EVENTS = common_sql.events_before(common_sql.MID_COURSE)
@@ -157,6 +158,36 @@ def test_k_means_uses_every_segment_that_it_can(size, used):
     assert len(set(weighted_k_means(points, np.arange(1, size + 1), np.zeros(size, int), 4))) == used
 
 
+INTAKE_OUTCOMES = f"""
+    WITH lines AS (SELECT *, event_time < '2024-03-04' AS early FROM ({EVENT_CSV_INGEST}) WHERE accepted),
+    firsts AS (
+        SELECT estudiante_id AS id, early,
+               if(kind = 'trabajo', 5, if(tipo_asistencia IN ('EN VIVO', 'GRABACIÓN'), 4, 0)) AS worth
+        FROM lines WHERE item_num BETWEEN 1 AND 10
+        QUALIFY row_number() OVER (PARTITION BY id, kind, item_num ORDER BY event_time NULLS LAST, archivo, linea) = 1
+    )
+    SELECT id, (SELECT coalesce(sum(worth), 0)::INT FROM firsts WHERE id = s.id AND early) AS points_now,
+           (SELECT coalesce(sum(worth), 0)::INT FROM firsts WHERE id = s.id) AS points_final,
+           (SELECT if(bool_or(early), bool_and(early), NULL) FROM lines WHERE estudiante_id = s.id) AS dropped
+    FROM (SELECT DISTINCT id FROM ({ROSTER_CSV_INGEST}) WHERE id IS NOT NULL) s"""
+
+
+def test_saved_models_beat_simple_rules_on_a_later_intake(spark, tmp_path):
+    scored = modelling.later_intake_scoring(spark, scale_dir("sf0.1"), str(tmp_path)).toArrow().to_pandas()
+    started = scored.dropna()
+    dropped = started.dropped.astype(bool)
+    assert started.risk.rank()[dropped].mean() >= (-started.points_now).rank()[dropped].mean()
+    doubled = (2 * scored.points_now).clip(upper=90)
+    assert ((scored.forecast - scored.points_final) ** 2).sum() <= ((doubled - scored.points_final) ** 2).sum()
+    assert spark.read.parquet(f"{tmp_path}/later-intake/dropout-quality").first().n_students == len(started)
+
+
+def test_a_later_intake_of_odd_lines(spark, odd_course):
+    scored = modelling.later_intake_scoring(spark, odd_course)
+    assert_matches_sql(scored.drop("risk", "forecast"), INTAKE_OUTCOMES, odd_course)
+    assert scored.where("(risk IS NULL) <> (dropped IS NULL) OR forecast NOT BETWEEN points_now AND 90").isEmpty()
+
+
 def test_topics_recover_planted_themes_from_whole_texts(spark):
     # Made-up answers. Each has a long opening, and only then three words of its theme.
     themes = [
