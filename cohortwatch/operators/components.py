@@ -16,18 +16,18 @@ from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.runtime import materialize, temporary_steps
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, expected_edges: int | None = None) -> DataFrame:
     """Label the nodes of an undirected graph, given as columns `a` and `b`.
 
     Returns each `node` that has an edge to another, with its `component`, which is one of the
     component's nodes. No step gathers a neighbourhood or a component in one task.
     """
     with temporary_steps() as keep:
-        remaining, merges = _simplified(edges), []
+        remaining, merges = _simplified(edges, expected_edges), []
         while remaining.count:
-            picks = Lookup.of(_picks(remaining.rows, seed=len(merges)), "component-picks")
+            picks = Lookup.of(_picks(remaining.rows, seed=len(merges)), "component-picks", 2 * remaining.count)
             half_merged = relabel(remaining.rows, "a", picks.rows, picks.small)
-            remaining = _simplified(relabel(half_merged, "b", picks.rows, picks.small))
+            remaining = _simplified(relabel(half_merged, "b", picks.rows, picks.small), remaining.count)
             merges.append(picks)
 
         labels, small = remaining.rows.toDF("node", "component").limit(0), True
@@ -43,10 +43,10 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame, small: bool | None
     return with_exprs(joined, {column: f"coalesce(_label, {column})"}).selectExpr(*rows.columns)
 
 
-def _simplified(edges: DataFrame) -> Lookup:
+def _simplified(edges: DataFrame, expected: int | None) -> Lookup:
     """The edges without loops and repeats, stored so that lineage doesn't grow with the passes."""
     ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return Lookup.of(ordered.distinct(), "component-edges")
+    return Lookup.of(ordered.distinct(), "component-edges", expected)
 
 
 def _picks(edges: DataFrame, seed: int) -> DataFrame:

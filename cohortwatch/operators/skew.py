@@ -22,6 +22,7 @@ HEAVY_KEY_ROWS = ("spark.cohortwatch.heavyKeyRows", 100_000)
 MAX_HEAVY_KEYS = 1000
 COUNTERS_PER_KEY = 5
 SKETCH_MERGERS = 512
+ROWS_PER_FILE = 100_000
 
 
 def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
@@ -129,8 +130,10 @@ class Lookup:
     small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, purpose: str) -> Lookup:
-        """Compute `rows` into the shared folder."""
+    def of(cls, rows: DataFrame, purpose: str, expected_rows: int | None = None) -> Lookup:
+        """Compute `rows` into the shared folder. `expected_rows` keeps a small table from becoming many tiny files."""
+        if expected_rows is not None:
+            rows = rows.coalesce(expected_rows // ROWS_PER_FILE + 1)
         stored, size = measured(rows, purpose, rows_written="count(*)", bytes_written=_total_bytes(rows))
         return cls(stored, size["rows_written"], size["bytes_written"] <= _setting(rows.sparkSession, BROADCAST_BYTES))
 
