@@ -17,18 +17,19 @@ from cohortwatch.operators.skew import Lookup
 BATCHES_AT_ONCE = 100
 
 
-def component_labels(links: DataFrame) -> Lookup:
+def component_labels(links: DataFrame, n_links: int) -> Lookup:
     """A `label` for each `node` of the links `a`-`b`, equal within a component and one of its nodes.
 
     Tasks contract their own share of the links. Where they met the same node, their parts are bridged,
     and only the graph of bridges needs the passes of the distributed algorithm.
     """
     parts = links.hint("rebalance", "a").mapInArrow(_contract, "node long, root long").groupBy("node")
-    parts = Lookup.of(parts.agg(*exprs("min(root) AS label", "collect_set(root) AS roots")), "parts")
+    parts = Lookup.of(parts.agg(*exprs("min(root) AS label", "collect_set(root) AS roots")), "parts", 2 * n_links)
     bridges = parts.rows.where("size(roots) > 1").selectExpr("label AS a", "explode(roots) AS b")
     if bridges.isEmpty():
         return parts.select("node", "label")
-    return Lookup.of(relabel(parts.rows.select("node", "label"), "label", connected_components(bridges)), "labels")
+    bridged = connected_components(bridges, n_links)
+    return Lookup.of(relabel(parts.rows.select("node", "label"), "label", bridged), "labels")
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,6 @@ Texts and set elements are identified by 64-bit hashes.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from typing import Protocol
@@ -37,13 +36,14 @@ from cohortwatch.llm.arrays import (
     small_batches,
 )
 from cohortwatch.llm.bitmaps import overlap_bounds, parity_bitmaps
-from cohortwatch.llm.corpus import TEXT_KEY, shuffle_partitions, texts
+from cohortwatch.llm.corpus import TEXT_KEY, texts
 from cohortwatch.llm.graphs import component_labels, spanning_forest
 from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.runtime import materialize, measured
 
 TILE = 256
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 2000
+VERIFIED_PER_TASK = 1000
 PAIRS_AT_ONCE = 200_000
 MEMBER = ("node", "size", "sketch", "bitmap")
 
@@ -85,10 +85,12 @@ def similarity_classes(docs: DataFrame, method: Method) -> DataFrame:
     members, n_members = _bucket_members(nodes)
 
     links = _confirmed(_candidates(_first_tiles(members), n_members, method, forest=True), keyed, method)
-    labels = component_labels(links.rows)
-    late_links = _confirmed(_candidates(*_remaining_tiles(members, labels), method, forest=False), keyed, method)
+    labels = component_labels(links.rows, links.count)
+    remaining, n_rows = _remaining_tiles(members, n_members, labels)
+    late_links = _confirmed(_candidates(remaining, n_rows, method, forest=False), keyed, method)
     if late_links.count:
-        labels = component_labels(late_links.rows.union(labels.rows.select("label", "node")))
+        all_links = late_links.rows.union(labels.rows.select("label", "node"))
+        labels = component_labels(all_links, late_links.count + labels.count)
 
     in_company = labels.onto(nodes.select("node", "doc_id", "copies"), "node").where("label IS NOT NULL OR copies > 1")
     leaders = in_company.groupBy(*exprs("coalesce(label, node) AS label")).agg(
@@ -139,7 +141,7 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return members.selectExpr(f"{tile} AS tile", "0 AS side", "node AS label", *MEMBER)
 
 
-def _remaining_tiles(members: DataFrame, labels: Lookup) -> tuple[DataFrame, int]:
+def _remaining_tiles(members: DataFrame, n_members: int, labels: Lookup) -> tuple[DataFrame, int]:
     """Tiles that cover every pair of a bucket's members in different components, and their number of rows.
 
     A bucket's outsiders fill its first chunks and its main component the rest. A tile pairs a chunk of
@@ -160,7 +162,7 @@ def _remaining_tiles(members: DataFrame, labels: Lookup) -> tuple[DataFrame, int
             "outsiders * (outer_chunks + main_chunks) + main.count * outer_chunks AS tile_rows",
         )
     )
-    mixed_buckets = Lookup.of(mixed_buckets, "mixed-buckets")
+    mixed_buckets = Lookup.of(mixed_buckets, "mixed-buckets", n_members)
     ((n_rows,),) = mixed_buckets.rows.selectExpr("coalesce(sum(tile_rows), 0)").collect()
     tiles = (
         mixed_buckets.onto(members, "bucket", "inner")
@@ -181,10 +183,10 @@ def _remaining_tiles(members: DataFrame, labels: Lookup) -> tuple[DataFrame, int
 
 def _candidates(tiles: DataFrame, n_rows: int, method: Method, forest: bool) -> Lookup:
     """The pairs `a < b` that survive screening in any tile, or only a spanning forest of each task's."""
-    tasks = max(shuffle_partitions(tiles.sparkSession), math.ceil(n_rows / ROWS_PER_TASK))
+    tasks = n_rows // ROWS_PER_TASK + 1
     by_task = tiles.selectExpr("*", f"pmod(tile, {tasks}) AS task").groupBy("task")
     pairs = by_task.applyInArrow(lambda rows: _screen_tiles(rows, method, forest), "a long, b long")
-    return Lookup.of(pairs.distinct(), "candidates")
+    return Lookup.of(pairs.distinct(), "candidates", n_rows)
 
 
 def _screen_tiles(rows: pa.Table, method: Method, forest: bool) -> pa.Table:
@@ -224,10 +226,11 @@ def _confirmed(pairs: Lookup, keyed: DataFrame, method: Method) -> Lookup:
     """The pairs whose full sets are similar enough. Only the texts of candidates are fetched."""
     if not pairs.count:
         return pairs
-    wanted = Lookup.of(pairs.rows.selectExpr("explode(array(a, b)) AS node").distinct(), "candidate-nodes")
+    ends = pairs.rows.selectExpr("explode(array(a, b)) AS node").distinct()
+    wanted = Lookup.of(ends, "candidate-nodes", 2 * pairs.count)
     fetched = wanted.onto(keyed.select("node", "text"), "node", "left_semi").dropDuplicates(["node"])
     fetched = Lookup.of(fetched, "candidate-texts")
-    with_texts = pairs.rows.repartition(shuffle_partitions(keyed.sparkSession), "a", "b")
+    with_texts = pairs.rows.repartition(pairs.count // VERIFIED_PER_TASK + 1)
     for end in "ab":
         side = fetched.rows.toDF(end, f"text_{end}")
         with_texts = lookup_join(with_texts, side, [end], "inner", small=fetched.small, origin=pairs.rows)

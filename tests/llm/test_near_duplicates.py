@@ -104,7 +104,7 @@ def test_bitmaps_of_any_widths_never_understate_an_overlap():
 def test_components_that_span_tasks(spark):
     links = literal_table(spark, [(node, node + 3) for node in range(90)], "a long, b long")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        labels = graphs.component_labels(links)
+        labels = graphs.component_labels(links, 90)
     found = records(labels.rows, "node")
     assert [row["node"] for row in found] == list(range(93))
     assert len({row["label"] for row in found}) == 3 and all(row["label"] % 3 == row["node"] % 3 for row in found)
