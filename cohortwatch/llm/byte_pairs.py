@@ -49,6 +49,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, decode: bool = False) -> Data
 
     Returns `doc_id` and the array `ids`, which is empty for an empty or null text. With `decode`, the
     same tasks also return the ids' bytes in `decoded`, as `decode_ids` would.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     ranks = _shared_ranks(docs.sparkSession, ranks_file)
 

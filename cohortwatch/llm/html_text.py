@@ -33,6 +33,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Any markup is accepted, however broken or deep. A null page, or one that shows nothing, has an empty
     text. Style sheets in the page count where a selector is a tag, class or id; scripts are not run.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
 
     def rendered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from cohortwatch.llm.vocabularies import tokenizer_file
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
-TRAINING_FOLDS = "crc32(CAST(doc_id AS STRING)) % 7 <> 2"
+TRAINING_FOLDS = "crc32(CAST(doc_id AS STRING)) % 7 IS DISTINCT FROM 2"
 LINK_SIMILARITY = 0.85
 
 

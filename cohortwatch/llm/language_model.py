@@ -59,6 +59,7 @@ def score_texts(docs: DataFrame, training: str = "true", order: int = 3, strengt
     Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (N),
     the log10 probabilities `base_score` under the unigram model and `score` under the full model, and
     the full model's `perplexity`.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     if order < 1 or strength <= 0:
         raise ValueError("order and strength must be positive")

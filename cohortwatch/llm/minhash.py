@@ -99,7 +99,7 @@ def near_duplicates(docs: DataFrame, method: BayesianMinHash | None = None) -> D
 
     Returns `doc_id`, `n_shingles`, `component_id` (the group's smallest id) and `kept` (the row has
     that id). Each row is placed by its own text, even if its id is repeated. A null id is the
-    `component_id` only of a group that has no other.
+    `component_id` only of a group that has no other. Other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as result:
         groups = similarity_classes(docs, method or BayesianMinHash()).selectExpr(

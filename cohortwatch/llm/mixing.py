@@ -48,6 +48,7 @@ def plan_mix(
     `copies`. A source's last undecided document is rounded to the nearer side, so the source misses
     its target by half that document at most. Rows equal in id, source and text count as one document
     and get the same copies. A text without words has size 0 and is not taken.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as result:
         plan = _plan(docs, weights, share, max_copies, seed)

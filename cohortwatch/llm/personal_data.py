@@ -74,6 +74,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     kind as in `SEEDS`. Seeds of different kinds may overlap, and all are kept; a learned span that adds
     nothing to the spans before it is not. An empty or null text has an empty array. Copies of a text
     count once towards a pattern.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     keyed = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT_KEY} AS key")
     found = lookup_join(keyed, _spans_by_text(docs, bootstrap), ["key"])

@@ -59,6 +59,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, model: QualityModel = Q
     shares of good documents), `posterior` and `kept`. A text without words has probability 0 and is
     rejected. Null labels are ignored, repeated ones vote, and unless both classes are labelled all
     texts with words are taken for good.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as result:
         return result(_judged(docs, labels, model).drop("key"), "quality")

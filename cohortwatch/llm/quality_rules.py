@@ -70,6 +70,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, control: RiskControl
         broken_rules: The names of the rules whose cutoff it exceeds.
 
     Null labels are ignored, repeated ones vote, and copies of a text count as one holdout document.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as result:
         measures = materialize(_measures(docs, control), "text-measures")

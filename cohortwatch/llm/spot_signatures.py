@@ -137,6 +137,7 @@ def fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
     """Each document's `signatures`, and a digest of them, its `fingerprint`.
 
     A fingerprint depends on nothing but the text. All texts without words share one, with no signatures.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +188,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: SpotSigs =
 
     Returns `doc_id`, the row's `key`, `n_signatures` and `class_id`, the smallest id of the group. A
     text without words is a group of its own.
+    Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie between 0 and 1")
