@@ -2,6 +2,10 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. It works on
 all that the stage before it kept, and all but the last return the columns of `documents`.
+
+Extra columns pass through those stages whatever their names, a null id, source or language is a value
+like any other, and an empty table stays empty. Texts without words go at the first stage, and repeated
+rows at the second.
 """
 
 from __future__ import annotations
