@@ -105,11 +105,16 @@ def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         marked = texts(docs, f"{TEXT_KEY} AS key").where(f"text RLIKE {literal(MARKERS)}")
         parsed = marked.selectExpr("key", f"{_seed_spans()} AS seeds", f"{_mentions()} AS mentions")
         parsed = materialize(parsed.dropDuplicates(["key"]), "mentions")
-        mentions = parsed.selectExpr("key", "inline(mentions)").selectExpr("*", "explode(patterns) AS pattern")
+        mentions = parsed.selectExpr("key", "inline(mentions)")
+        in_patterns = mentions.selectExpr("*", "explode(patterns) AS pattern")
+        # The strict rules miss a seed that runs into another number, but as an instance it is fully trusted.
+        of_seeds = mentions.where("seed_kind IS NOT NULL").selectExpr("key", "start", "end", "1D", "seed_kind")
 
         learned = (
-            _accepted_patterns(mentions, bootstrap)
-            .onto(mentions, "pattern", "inner")
+            _accepted_patterns(in_patterns, bootstrap)
+            .onto(in_patterns, "pattern", "inner")
+            .select("key", "start", "end", "confidence", "kind")
+            .union(of_seeds)
             .groupBy("key", "start", "end")
             .agg(*exprs("max(struct(confidence, kind)).kind AS kind"))
             .groupBy("key")

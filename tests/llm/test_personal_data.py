@@ -85,6 +85,8 @@ def test_trust_spreads_from_seeds_through_patterns_to_unseen_identifiers(spark,
 def test_redaction_marks_spans_and_leaves_other_rows_alone(spark):
     texts = [f"😀 ana@example.com, {CARD}\nat 10.0.0.1", "1.2.3.4@example.com 😀", "é 10.0.0.1" * 600, *ODD_TEXTS]
     expected = ["😀 <EMAIL>, <CARD>\nat <IP>", "<EMAIL> 😀", "é <IP>" * 600, *ODD_TEXTS]
+    texts.append("+1 202 555 0100 4111111111111111")
+    expected.append("<PHONE> <CARD>")
     redacted = redact_personal_data(with_clashes(documents(spark, texts)))
     assert records(redacted) == records(with_clashes(documents(spark, expected)))
 
