@@ -20,8 +20,7 @@ SESSIONS_HELD_BY_MID_COURSE = 5
 
 def roster_and_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Logs]:
     """The two inputs that most jobs start from."""
-    tables = CourseTables(spark, data_dir)
-    return tables.roster(), tables.logs()
+    return CourseTables(spark, data_dir).roster_and_logs()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:

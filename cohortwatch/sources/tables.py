@@ -12,9 +12,11 @@ from cohortwatch.functions.sql import literal
 from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.labels import LabelledLogs, split_by_label
 from cohortwatch.operators.logs import Logs
+from cohortwatch.runtime import in_parallel
 from cohortwatch.sources.csv_files import infer_csv, read_csv
 from cohortwatch.sources.folders import exists, literal_path, safe_name
 
+ROSTER = "estudiantes"
 BYTES_PER_MICRO_BATCH = 64 * 1024**3
 
 
@@ -46,9 +48,13 @@ class CourseTables:
         """Any table, as it is stored."""
         return self.spark.read.parquet(f"{literal_path(self.folder)}/{name}.parquet")
 
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables. Opening one lists its files and reads a footer, so they are opened side by side."""
+        return in_parallel(self.spark, self.table, names)
+
     def roster(self) -> DataFrame:
         """One row per student, with a unique `id`."""
-        return self.table("estudiantes")
+        return self.table(ROSTER)
 
     def sessions(self) -> DataFrame:
         """The course's sparse attendance log."""
@@ -60,7 +66,12 @@ class CourseTables:
 
     def logs(self) -> Logs:
         """Both of the course's own logs."""
-        return Logs(self.sessions(), self.assignments())
+        return self._pair("")
+
+    def roster_and_logs(self) -> tuple[DataFrame, Logs]:
+        """The roster together with the course's own logs."""
+        roster, *logs = self.tables(ROSTER, *(track.log_name for track in TRACKS))
+        return roster, Logs(*logs)
 
     def survey_submissions(self) -> DataFrame:
         """Answers to the first and the final survey, not yet merged into the roster's flags."""
@@ -101,7 +112,7 @@ class CourseTables:
         return self.logs().map(stream)
 
     def _pair(self, suffix: str) -> Logs:
-        return Logs(*(self.table(track.log_name + suffix) for track in TRACKS))
+        return Logs(*self.tables(*(track.log_name + suffix for track in TRACKS)))
 
 
 @dataclass(frozen=True)
@@ -116,7 +127,7 @@ class CourseFiles:
 
     def roster(self) -> DataFrame:
         """One row per student, with a unique `id`."""
-        return read_roster_csv(self.spark, self._find("estudiantes") or f"{self.folder}/estudiantes.csv")
+        return read_roster_csv(self.spark, self._find(ROSTER) or f"{self.folder}/{ROSTER}.csv")
 
     def sparse_pairs(self, labels: Iterable[str]) -> LabelledLogs:
         """The sparse logs of those labels that have both files."""
