@@ -70,6 +70,14 @@ def merge_tallies(tallies: Iterable[DataFrame], measures: Iterable[Measure]) ->
     return tally(union_all(tallies), [measure._replace(value=quoted(measure.name)) for measure in measures])
 
 
+def folded(measures: Iterable[Measure], first: str, second: str) -> str:
+    """Two structs of measures as one, like `merge_tallies` within a row. Either struct may be null."""
+    pairwise = {"min": "least({0}, {1})", "max": "greatest({0}, {1})", "sum": "coalesce({0} + {1}, {0}, {1})"}
+    folds = {quoted(measure.name): pairwise[measure.fold] for measure in measures}
+    fields = (f"{fold.format(f'{first}.{name}', f'{second}.{name}')} AS {name}" for name, fold in folds.items())
+    return f"struct({', '.join(fields)})"
+
+
 def tally_together(logs: Logs, measures: Mapping[Track, Sequence[Measure]]) -> DataFrame:
     """Tally both logs in a single aggregation, as a stream must."""
     single_rows = [

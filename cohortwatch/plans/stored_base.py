@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
 from cohortwatch.functions.sql import quoted, schema_of
 from cohortwatch.operators.logs import Logs
-from cohortwatch.operators.tallies import merge_tallies, tally_together
+from cohortwatch.operators.tallies import folded, tally_together
 from cohortwatch.plans.arrivals import Journal
 from cohortwatch.plans.monitoring import base_measures, base_roster, finish_base
-from cohortwatch.runtime import literal_table, materialize, measured, temporary_steps
+from cohortwatch.runtime import in_parallel, literal_table, materialize, measured, temporary_steps
 from cohortwatch.sources.stores import BatchName, KeyedTable
 
 
@@ -39,20 +40,14 @@ class StoredBase:
     def catch_up(self, journal: Journal) -> None:
         """Follow the roster, and fold in the journal's batches that are not finished."""
         self.sync_roster()
-        for name in journal.names():
-            if not self._table.has_batch(name):
-                self.apply_batch(name, journal.batch(name))
+        self._apply(journal.names(), journal.batch)
 
     def apply_batch(self, batch: BatchName, logs: Logs) -> None:
-        """Fold a batch of log rows into the students that it touches. A finished batch is skipped."""
-        if self._table.has_batch(batch):
-            return
-        with temporary_steps():
-            tallies = self.tally(logs)
-            if not self._table.is_new:
-                arrived = materialize(tallies, "batch-tallies")
-                tallies = merge_tallies([self._stored_tallies(arrived), arrived], self._measures)
-            self.publish(batch, tallies)
+        """Fold a batch of log rows into the students that it touches. A finished batch is skipped.
+
+        Only the first batch reads the roster. After that, students keep their stored details until `sync_roster`.
+        """
+        self._apply([batch], lambda name: logs)
 
     def publish(self, batch: BatchName, tallies: DataFrame) -> None:
         """Store the complete tallies of some students. The first batch also lists everyone else."""
@@ -77,11 +72,33 @@ class StoredBase:
         stored = self._rows(self._stored_tallies(), "full") if self._table.is_new else self._table.read()
         return stored.where("_on_roster").drop("_on_roster", "_tally")
 
+    def _apply(self, batches: Iterable[BatchName], logs_of: Callable[[BatchName], Logs]) -> None:
+        """Tally the unfinished batches side by side, and commit them one after the other."""
+
+        def tallied(batch: BatchName) -> DataFrame:
+            return materialize(self.tally(logs_of(batch)), "batch-tallies")
+
+        unfinished = [batch for batch in batches if not self._table.has_batch(batch)]
+        with temporary_steps():
+            for batch, arrived in zip(unfinished, in_parallel(self._table.spark, tallied, unfinished)):
+                self._table.upsert(batch, self._rows(arrived, "full") if self._table.is_new else self._updated(arrived))
+
+    def _updated(self, arrived: DataFrame) -> DataFrame:
+        news = _packed(arrived, "_arrived")
+        both = news.join(self._table.read(news.select("id")), "id", "left")
+        tally = folded(self._measures, "_tally", "_arrived")
+        return self._finished(both.selectExpr(*map(quoted, self._students.columns), f"{tally} AS _tally"))
+
     def _stored_tallies(self, students: DataFrame | None = None) -> DataFrame:
         matching = None if students is None else students.selectExpr("estudiante_id AS id")
         return self._table.read(matching).selectExpr("id AS estudiante_id", "_tally.*")
 
     def _rows(self, tallies: DataFrame, how: str) -> DataFrame:
-        packed = tallies.selectExpr("estudiante_id AS id", "struct(* EXCEPT (estudiante_id)) AS _tally")
-        tallied = packed.join(self._students, "id", how).selectExpr("*", "_tally.*")
-        return finish_base(tallied, [*self._students.columns, "_tally"], self._programme)
+        return self._finished(_packed(tallies, "_tally").join(self._students, "id", how))
+
+    def _finished(self, students: DataFrame) -> DataFrame:
+        return finish_base(students.selectExpr("*", "_tally.*"), [*self._students.columns, "_tally"], self._programme)
+
+
+def _packed(tallies: DataFrame, name: str) -> DataFrame:
+    return tallies.selectExpr("estudiante_id AS id", f"struct(* EXCEPT (estudiante_id)) AS {name}")

@@ -244,19 +244,24 @@ class KeyedTable(_BatchFolders):
     def _overlay(
         self, *unstored: DataFrame, matching: DataFrame | None = None, parts: Collection[int] | None = None
     ) -> DataFrame:
-        """The last full copy with the stored change sets, and any `unstored` ones, laid over it."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        """The last full copy with the stored change sets, and any `unstored` ones, laid over it.
 
+        The full copy is never sorted as a whole: only its `matching` rows are ranked among the changes.
+        """
         current = self._current()
-        rows = wanted(self._scan(current[:1], self.schema, parts))
+        rows = self._scan(current[:1], self.schema, parts)
         change_sets = list(unstored)
         if current[1:]:
             change_sets.append(self._scan(current[1:], StructType([*self.schema, *CHANGE_MARKS]), parts))
-        if change_sets:
-            changes = wanted(union_all(change_sets))
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-            latest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1 AND NOT _deleted")
-            rows = union_all([rows.join(changes, self.key, "left_anti"), latest])
+        if matching is not None:
+            history = union_all([rows.selectExpr("*", "false AS _deleted", "0 AS _version"), *change_sets])
+            history = history.join(matching, matching.columns, "left_semi")
+            rows = self._latest(history) if change_sets else history
+        elif change_sets:
+            changes = union_all(change_sets)
+            rows = union_all([rows.join(changes, self.key, "left_anti"), self._latest(changes)])
         return rows.selectExpr(*self._columns())
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1 AND NOT _deleted")

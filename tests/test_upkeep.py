@@ -109,6 +109,16 @@ def test_the_stored_base_equals_a_full_build_after_late_and_replayed_batches(spa
     assert rows(reopened(enrolled).read()) == rows(build_monitoring_base(enrolled, everything, None, 2, 1))
 
 
+def test_a_later_batch_does_not_read_the_roster(spark, tmp_path):
+    roster = make_roster(spark, [1, 2])
+    first = [("a", 1, 1, LIVE, "02-06")]
+    second = [*first, ("b", 2, 2, LIVE, None), ("c", 9, 1, LIVE, "02-07")]
+    StoredBase(str(tmp_path), roster, SHORT).apply_batch("first", make_logs(spark, first))
+    base = StoredBase(str(tmp_path), failing(roster), SHORT)
+    base.apply_batch("second", make_logs(spark, second))
+    assert rows(base.read()) == rows(build_monitoring_base(roster, make_logs(spark, first + second), None, 2, 1))
+
+
 @pytest.mark.parametrize("name", ["event_store_merge", "monitoring_incremental_refresh"])
 def test_a_job_run_in_mid_month_and_again_later_ends_in_the_single_build(spark, odd_course, tmp_path, name):
     # The first run lacks half a month, and also some copies of events that it does see.
