@@ -75,16 +75,27 @@ def store_by_label(rows: DataFrame, labels: Iterable[str], purpose: str) -> dict
 
 
 def tally_labels(
-    logs: Logs, items: Mapping[str, Items], measures: Callable[[Items], Mapping[Track, Sequence[Measure]]]
-) -> dict[str, list[DataFrame]]:
-    """Each label's two tallies, with the measures for all labels' `items`, from one pass over each log."""
+    roster: DataFrame,
+    logs: Logs,
+    items: Mapping[str, Items],
+    measures: Callable[[Items], Mapping[Track, Sequence[Measure]]],
+    finish: Callable[[DataFrame, Items], DataFrame],
+) -> dict[str, DataFrame]:
+    """What `finish` makes of each label's tallied roster and its own `items`.
+
+    The roster and both logs are read once for all labels, and a label's table is a projection of its own files.
+    """
     every = measures({track: sorted({item for own in items.values() for item in own[track]}) for track in TRACKS})
+    tallied = with_each_of(roster.selectExpr("id", "struct(*) AS student"), zip(items), "escenario string")
+    for log, track in logs.by_track():
+        tallies = tally(log, every[track], by=["escenario"]).withColumnRenamed("estudiante_id", "id")
+        tallied = tallied.join(tallies, ["id", "escenario"], "left")
+    stored = store_by_label(tallied, items, "tallies")
 
-    def stored(track: Track) -> dict[str, DataFrame]:
-        return store_by_label(tally(logs.of(track), every[track], by=["escenario"]), items, "tallies")
+    def finished(label: str) -> DataFrame:
+        return finish(stored[label].selectExpr("student.*", "* EXCEPT (id, student)"), items[label])
 
-    tallies = in_parallel(logs.sessions.sparkSession, stored, TRACKS)
-    return {label: [of_track[label] for of_track in tallies] for label in items}
+    return dict(zip(items, in_parallel(roster.sparkSession, finished, items)))
 
 
 def attach_per_label(roster: DataFrame, labels: Iterable[str], *tables: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ items, and a missing row is a gap in the data: its cells stay null.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -37,7 +38,8 @@ def build_detail_base(roster: DataFrame, logs: Logs) -> DataFrame:
     students = _detail_roster(roster)
     logs = logs.typed(legacy=True)
     items = occurring_items(logs)
-    return _own_base(students, logs.map(lambda log, track: tally(log, _measures(items)[track])), items)
+    tallies = logs.map(lambda log, track: tally(log, _measures(items)[track]))
+    return _own_base(students.columns, attach_to_roster(students, *tallies), items)
 
 
 def build_details_by_label(roster: DataFrame, logs: LabelledLogs) -> dict[str, DataFrame]:
@@ -47,8 +49,7 @@ def build_details_by_label(roster: DataFrame, logs: LabelledLogs) -> dict[str, D
         return {}
     pooled = logs.pooled.typed(legacy=True)
     items = occurring_items_by_label(pooled, logs)
-    tallies = tally_labels(pooled, items, _measures)
-    return {label: _own_base(students, tallies[label], items[label]) for label in logs}
+    return tally_labels(students, pooled, items, _measures, partial(_own_base, students.columns))
 
 
 def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:
@@ -75,9 +76,8 @@ def _measures(items: Items) -> dict[Track, list[Measure]]:
     return {track: [*first_entries(track, items[track]), *summary_measures(track, dense=True)] for track in TRACKS}
 
 
-def _own_base(students: DataFrame, tallies: Sequence[DataFrame], items: Items) -> DataFrame:
-    totals = {track: len(items[track]) for track in TRACKS}
-    return _finish(attach_to_roster(students, *tallies), students.columns, items, totals)
+def _own_base(keep: Sequence[str], tallied: DataFrame, items: Items) -> DataFrame:
+    return _finish(tallied, keep, items, {track: len(items[track]) for track in TRACKS})
 
 
 def _finish(tallied: DataFrame, keep: Sequence[str], items: Items, totals: Mapping[Track, str | int]) -> DataFrame:

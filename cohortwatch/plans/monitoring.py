@@ -19,7 +19,7 @@ from cohortwatch.operators.columns import arrange_columns, drop_prefixed, flatte
 from cohortwatch.operators.labels import LabelledLogs, tally_labels
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import cell_columns, cell_measures
-from cohortwatch.operators.sizes import numbered_from_one, occurring_items_by_label, programme_up_to, size_base
+from cohortwatch.operators.sizes import Items, numbered_from_one, occurring_items_by_label, programme_up_to, size_base
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summary_columns, summary_measures
 from cohortwatch.operators.tallies import TIME_ORDER, Measure, attach_to_roster, tally
 
@@ -79,12 +79,13 @@ def build_bases_by_label(
     students = base_roster(roster)
     if not logs:
         return {}
+
+    def finish(tallied: DataFrame, items: Items) -> DataFrame:
+        return finish_base(tallied, students.columns, programme_up_to(items))
+
     pooled = logs.pooled.typed().before(cutoff)
-    items = occurring_items_by_label(numbered_from_one(pooled), logs)
-    return {
-        label: finish_base(attach_to_roster(students, *tallies), students.columns, programme_up_to(items[label]))
-        for label, tallies in tally_labels(pooled, items, base_measures).items()
-    }
+    by_label = occurring_items_by_label(numbered_from_one(pooled), logs)
+    return tally_labels(students, pooled, by_label, base_measures, finish)
 
 
 def base_roster(roster: DataFrame) -> DataFrame:

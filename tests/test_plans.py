@@ -68,14 +68,14 @@ def test_a_block_removes_only_its_own_steps(spark):
     assert [exists(spark, file) for file in files] == [True, False, True]
 
 
-def test_more_labels_take_no_more_passes_over_the_logs(spark, odd_course):
+def test_more_labels_take_no_more_passes_over_the_logs_or_the_roster(spark, odd_course):
     tables = CourseTables(spark, odd_course)
 
     def jobs_for(*labels):
         spark.sparkContext.setJobGroup(str(labels), "bases by label")
         bases = build_bases_by_label(tables.roster(), tables.sparse_pairs(labels))
         assert len(bases) == len(labels)
-        assert not any("_escenario" in file for base in bases.values() for file in base.inputFiles())
+        assert not any(odd_course in file for base in bases.values() for file in base.inputFiles())
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(labels)))
 
     assert jobs_for("base") == jobs_for("base", "optimista", "intensivo")
