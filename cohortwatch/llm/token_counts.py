@@ -8,6 +8,8 @@ starts first wins. Scores add up in double precision, as in the `tokenizers` lib
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -26,6 +28,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 BATCH_BYTES = 16 << 20
 CHARACTERS_AT_ONCE = 100_000
+LONG_WORD = 1000
 # The first code points that take two, three and four bytes in UTF-8.
 WIDER_FROM = (0x80, 0x800, 0x10000)
 
@@ -53,9 +56,13 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 class PieceCounter:
-    """Counts the pieces of a batch of texts, with all its distinct words advancing side by side."""
+    """Counts the pieces of a batch of texts, with all its distinct words advancing side by side.
 
-    def __init__(self, model: bytes):
+    A word of over `long_word` characters would advance almost alone, so it is streamed instead.
+    """
+
+    def __init__(self, model: bytes, long_word: int = LONG_WORD):
+        self._long_word = long_word
         reader = SentencePieceProcessor(model_proto=model)
         ids = list(range(len(reader)))
         special = [kind(ids) for kind in (reader.is_control, reader.is_unknown, reader.is_unused, reader.is_byte)]
@@ -69,6 +76,7 @@ class PieceCounter:
         self._unknown, self._filler = len(pieces), len(pieces) + 1
         self._lengths = np.array([*map(len, pieces), 1, 1])
         self._scores = np.array([*scores, min(scores) - UNKNOWN_PENALTY, -np.inf])
+        self._pieces, self._longest = list(zip(self._lengths.tolist(), self._scores.tolist())), max(map(len, pieces))
 
         # The automaton tries a node's branches in the order of their making, so the word separator goes first.
         self._matcher = ahocorasick.Automaton()
@@ -81,8 +89,12 @@ class PieceCounter:
         words, in_texts = self._words(texts)
         lengths = pc.utf8_length(words).to_numpy()
         counts, scores = np.zeros(len(words), np.int64), np.zeros(len(words))
-        for start, end in even_cuts(lengths, CHARACTERS_AT_ONCE):
-            counts[start:end], scores[start:end] = self._best_paths(words[start:end], lengths[start:end])
+        short = np.flatnonzero(lengths <= self._long_word)
+        for start, end in even_cuts(lengths[short], CHARACTERS_AT_ONCE):
+            some = short[start:end]
+            counts[some], scores[some] = self._best_paths(words.take(some), lengths[some])
+        for long in np.flatnonzero(lengths > self._long_word):
+            counts[long], scores[long] = self._streamed_path(words[long].as_py())
         return in_texts.sums(counts[in_texts.values]), in_texts.sums(scores[in_texts.values], np.float64)
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -114,6 +126,26 @@ class PieceCounter:
             counts[at] = counts[before] + np.where(unknown[at], n_bytes[at] if self._has_bytes else ~unknown[before], 1)
         return counts[last], scores[last]
 
+    def _streamed_path(self, word: str) -> tuple[int, float]:
+        """The same pass over one word, which remembers only as many positions as the longest piece covers."""
+        recent, matches = deque([(0.0, 0, False)], self._longest), self._matcher.iter(word)
+        end, piece = next(matches, (None, None))
+        for place, character in enumerate(word):
+            best, length = (-math.inf, 0, False), 0
+            while end == place:
+                length, gain = self._pieces[piece]
+                score, count, _ = recent[-length]
+                if score + gain > best[0]:
+                    best = score + gain, count + 1, False
+                end, piece = next(matches, (None, None))
+            if length != 1:
+                (score, count, in_run), (_, gain) = recent[-1], self._pieces[self._unknown]
+                if score + gain > best[0]:
+                    best = score + gain, count + (len(character.encode()) if self._has_bytes else not in_run), True
+            recent.append(best)
+        score, count, _ = recent[-1]
+        return count, score
+
     def _lattice(self, line: str) -> tuple[np.ndarray, np.ndarray]:
         """For each character, a padded row of the pieces that end there, and their number."""
         ends, pieces = np.fromiter(chain.from_iterable(self._matcher.iter(line)), np.int64).reshape(-1, 2).T

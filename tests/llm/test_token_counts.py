@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from cohortwatch.llm import jobs
-from cohortwatch.llm.token_counts import PieceCounter, count_tokens
+from cohortwatch.llm.token_counts import LONG_WORD, PieceCounter, count_tokens
 from cohortwatch.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, shared_rows, with_clashes
 from tests.support import scale_dir
@@ -48,6 +48,15 @@ def test_odd_long_and_repeated_rows(spark, library_count):
     assert [row["n_tokens"] for row in counted] == list(map(library_count, texts))
 
 
+def test_long_texts_without_spaces(library_count):
+    unbroken = "".join(prose(2, 20_000).split())
+    texts = pa.array([unbroken, "語𠀋😀é" * 5000, f"short {'-' * 3000} words"])
+    model = Path(tokenizer_file(jobs.PIECE_MODEL)).read_bytes()
+    counts, scores = PieceCounter(model).count(texts)
+    assert counts.tolist() == list(map(library_count, texts.to_pylist()))
+    assert scores[1:].tolist() == pytest.approx(PieceCounter(model, long_word=10**6).count(texts[1:])[1].tolist())
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_count(spark, texts):
     counted = records(count_tokens(documents(spark, texts), tokenizer_file(jobs.PIECE_MODEL)))
@@ -67,5 +76,6 @@ def test_a_tie_goes_to_the_last_piece_that_starts_first_even_if_that_takes_more_
 @settings(deadline=None, database=None, max_examples=200)
 def test_vocabularies_full_of_ties_gaps_and_pieces_across_words(scores, texts):
     model = handmade_model(scores)
-    expected = map(len, SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1))
-    assert PieceCounter(model).count(pa.array(texts))[0].tolist() == list(expected)
+    expected = list(map(len, SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)))
+    for long_word in (0, 3, LONG_WORD):
+        assert PieceCounter(model, long_word).count(pa.array(texts))[0].tolist() == expected
