@@ -15,23 +15,19 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.llm.arrays import Ragged, bytes_of, distinct_parts, even_cuts, ranges, small_batches
 from cohortwatch.llm.corpus import DOC_ID, texts
+from cohortwatch.llm.splitting import split_words
 from cohortwatch.llm.vocabularies import read_vocabulary
 
-# The split pattern of the GPT-2 family: contractions, words, numbers, punctuation and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The bytes in which a white-space character can end, in UTF-8.
 SPACE_ENDINGS = bytes([*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
@@ -45,7 +41,7 @@ NO_TOKEN, NO_MERGE = -1, 2**31 - 1
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, decode: bool = False) -> DataFrame:
-    """Encode each match of `SPLIT_PATTERN` by the ranks of a `.tiktoken` file, without special tokens.
+    """Encode each match of `splitting.SPLIT_PATTERN` by the ranks of a `.tiktoken` file, without special tokens.
 
     Returns `doc_id` and the array `ids`, which is empty for an empty or null text. With `decode`, the
     same tasks also return the ids' bytes in `decoded`, as `decode_ids` would.
@@ -112,7 +108,6 @@ class TreeEncoder:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pairs, self._merges = pd.Index(list(merges), np.int64), np.array([*merges.values(), NO_MERGE], np.int32)
-        self._matches = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids. No match holds a space after anything but white space, so equal words are encoded once."""
@@ -122,8 +117,7 @@ class TreeEncoder:
         starts_word[spaces] = np.array([byte not in SPACE_ENDINGS for byte in range(256)])[raw.values[spaces - 1]]
         words, in_texts = distinct_parts(raw, starts_word)
 
-        matches = chain.from_iterable(map(self._matches, words.to_numpy(zero_copy_only=False)))
-        matches = pa.array(list(matches), pa.binary())
+        matches = pa.array(split_words(words.to_numpy(zero_copy_only=False)), pa.binary())
         # A match that is a token as a whole is taken as it is, whether or not merging would lead to it.
         pieces = bytes_of(matches)
         whole = self._token_ids.take(pc.index_in(matches, self._tokens)).fill_null(NO_TOKEN).to_numpy()

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortwatch.llm import jobs
-from cohortwatch.llm.byte_pairs import SPLIT_PATTERN, TreeEncoder, decode_ids, encode_texts, parse_ranks
+from cohortwatch.llm.byte_pairs import TreeEncoder, decode_ids, encode_texts, parse_ranks
+from cohortwatch.llm.splitting import SPLIT_PATTERN
 from cohortwatch.llm.vocabularies import tokenizer_file
 from cohortwatch.runtime import literal_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, shared_rows, with_clashes
@@ -51,6 +52,13 @@ def test_odd_long_and_repeated_rows_come_back_whole(spark, encoders):
     assert [row["decoded"].decode() for row in decoded] == [text or "" for text in texts]
 
 
+def test_characters_of_every_unicode_version_are_split_alike(encoders):
+    # A contraction stays whole after a letter or digit, and loses its apostrophe to anything else.
+    codes = [*range(0xD800), *range(0xE000, 0x34000), 0xE0001, 0x10FFFF]
+    texts = [" ".join(f"{chr(code)}'s" for code in codes[start::50]) for start in range(50)]
+    assert encoders[0].encode(pa.array(texts)).to_pylist() == list(map(encoders[1], texts))
+
+
 def test_an_empty_table(spark):
     encoded = encode_texts(documents(spark, []), tokenizer_file(jobs.BYTE_RANKS), decode=True)
     assert encoded.columns == ["doc_id", "ids", "decoded"] and not records(encoded)
