@@ -13,11 +13,12 @@ Each pass can carry trust one pattern further from the seeds. All steps are buil
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.functions.sql import exprs, listed, literal, quoted
+from cohortwatch.functions.sql import exprs, is_among, listed, literal, quoted
 from cohortwatch.llm.corpus import DOC_ID, TEXT_KEY, boxed, let, texts, workspace
 from cohortwatch.llm.spans import located, masked, reached
 from cohortwatch.operators.skew import Lookup, lookup_join
@@ -54,24 +55,32 @@ CONTEXT_CHARS = 48
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """How far trust spreads from the seeds.
+    """Where trust starts besides the strict rules, and how far it spreads.
 
     Attributes:
         passes: The most passes over the graph. They end sooner once one accepts no further pattern.
         confidence: What a pattern needs to be accepted.
         doubt: Imagined untrusted instances of every pattern, so that a few coincidences prove nothing.
+        examples: Known identifiers by kind, such as some customer numbers or revoked keys. They are fully
+            trusted wherever they occur as a whole instance, and their spans count as learned.
     """
 
     passes: int = 4
     confidence: float = 0.6
     doubt: float = 3.0
+    examples: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def kinds(self) -> list[str]:
+        """The kinds of the strict rules, and then the further ones of the examples."""
+        return list({**SEEDS, **self.examples})
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Each `doc_id` with its `spans`: structs of `kind`, `start`, `end` and whether the span was `learned`.
 
     Positions count code points from 0, with the end exclusive. Spans are in order of start, then of
-    kind as in `SEEDS`. Seeds of different kinds may overlap, and all are kept; a learned span that adds
+    `bootstrap.kinds`. Seeds of different kinds may overlap, and all are kept; a learned span that adds
     nothing to the spans before it is not. An empty or null text has an empty array. Copies of a text
     count once towards a pattern.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
@@ -103,7 +112,7 @@ def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         raise ValueError("Bootstrapping needs at least one pass")
     with workspace(docs.sparkSession) as result:
         marked = texts(docs, f"{TEXT_KEY} AS key").where(f"text RLIKE {literal(MARKERS)}")
-        parsed = marked.selectExpr("key", f"{_seed_spans()} AS seeds", f"{_mentions()} AS mentions")
+        parsed = marked.selectExpr("key", f"{_seed_spans()} AS seeds", f"{_mentions(bootstrap)} AS mentions")
         parsed = materialize(parsed.dropDuplicates(["key"]), "mentions")
         mentions = parsed.selectExpr("key", "inline(mentions)")
         in_patterns = mentions.selectExpr("*", "explode(patterns) AS pattern")
@@ -120,7 +129,8 @@ def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             .groupBy("key")
             .agg(*exprs("collect_list(struct(start, true AS learned, kind, end)) AS additions"))
         )
-        span = f"struct(array({listed(SEEDS)})[s.kind] AS kind, s.start AS start, s.end AS end, s.learned AS learned)"
+        kind = f"array({listed(bootstrap.kinds)})[s.kind]"
+        span = f"struct({kind} AS kind, s.start AS start, s.end AS end, s.learned AS learned)"
         spans = let(
             f"transform(in_order, s -> {span})",
             every="sort_array(concat(seeds, coalesce(additions, array())))",
@@ -142,16 +152,18 @@ def _seed_spans() -> str:
     return f"concat({', '.join(of_kinds)})"
 
 
-def _mentions() -> str:
+def _mentions(bootstrap: Bootstrap) -> str:
     """The instances in `text`, each with its place, its hashed patterns, and its `seed_kind` if it is a seed."""
 
     def context(side: str, pattern: str) -> str:
         return f"regexp_extract(regexp_replace(lower({side}), '[0-9]', '9'), {literal(pattern)}, 1)"
 
-    is_seed = (
+    is_seed = [
         f"WHEN IF(value RLIKE {literal(f'^(?:{pattern})$')}, {test}, false) THEN {kind}"
         for kind, (pattern, test) in enumerate(SEEDS.values())
-    )
+    ]
+    for name, values in bootstrap.examples.items():
+        is_seed.append(f"WHEN {is_among('value', values)} THEN {bootstrap.kinds.index(name)}")
     # Where a rule's own test has ruled on a number, looking alike is no evidence.
     ruled_on = literal(f"^(?:{SEEDS['ip'][0]}|{SEEDS['card'][0]})$")
     shape = r"regexp_replace(regexp_replace(value, '\\p{L}+', 'a'), '[0-9]', '9')"

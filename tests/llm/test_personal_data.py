@@ -1,6 +1,6 @@
 """Seeds against Python's own regular expressions, and discovery on planted contexts.
 
-Every address, number and card in this file is made up for the test.
+Every address, number, card and key in this file is made up for the test.
 """
 
 import random
@@ -82,6 +82,14 @@ def test_trust_spreads_from_seeds_through_patterns_to_unseen_identifiers(spark,
     assert [spans(row, True) for row in after_one_pass[:2]] == [[], [("phone", 8, 16)]]
 
 
+def test_known_keys_lead_to_unknown_ones(spark):
+    keys = [sha256(bytes([n])).hexdigest()[:40] for n in range(20)]
+    texts = [*(f'{prose(n, 4)} token = "{key}" {prose(-n, 4)}' for n, key in enumerate(keys)), "order 5550199 is late"]
+    bootstrap = Bootstrap(passes=1, examples={"key": keys[:15], "unused": []})
+    redacted = records(redact_personal_data(documents(spark, texts), bootstrap))
+    assert [row["text"] for row in redacted] == [re.sub("[0-9a-f]{40}", "<KEY>", text) for text in texts]
+
+
 def test_redaction_marks_spans_and_leaves_other_rows_alone(spark):
     texts = [f"😀 ana@example.com, {CARD}\nat 10.0.0.1", "1.2.3.4@example.com 😀", "é 10.0.0.1" * 600, *ODD_TEXTS]
     expected = ["😀 <EMAIL>, <CARD>\nat <IP>", "<EMAIL> 😀", "é <IP>" * 600, *ODD_TEXTS]
