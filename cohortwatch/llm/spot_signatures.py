@@ -2,7 +2,8 @@
 
 A spot signature is a common word, the anchor, with a chain of the content words that follow it.
 Anchors are dense in prose and rare in menus and banners, so the signatures describe a page's prose
-(Theobald, Siddharth and Paepcke, "SpotSigs", 2008).
+(Theobald, Siddharth and Paepcke, "SpotSigs", 2008). Tables, lists and unknown languages have long
+stretches without an anchor; these are described by their runs of words, beside the spot signatures.
 
 To find all similar documents, sets are partitioned by length and indexed under only their rarest
 signatures. A pair is dropped as soon as a bound on its Jaccard similarity is below the threshold.
@@ -30,7 +31,6 @@ from cohortwatch.llm.arrays import (
     hashed_words,
     numpy_columns,
     overlaps,
-    ranges,
     shingles,
     small_batches,
 )
@@ -49,8 +49,8 @@ ANCHORS = tuple(
 )
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-# A text with fewer signatures per word than this is not prose in a known language.
-MIN_DENSITY = 0.05
+# So many words in a row without an anchor are not prose in a known language.
+LONG_STRETCH = 20
 # The most frequent signatures are ranked, and the rest count as equally rare. This affects only speed.
 RANKED_SIGNATURES = 250_000
 COUNTING_BYTES = 32 << 20
@@ -61,8 +61,11 @@ class SpotSigs:
     """How signatures are made: each anchor with the next `chain` content words, taking every `distance`-th.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A chain may be
-    cut short by the end of the text. A text with too few anchors uses all its runs of `chain` words
-    instead, so only a text without words has no signature.
+    cut short by the end of the text, and an anchor left without any chain counts as a plain word.
+
+    Every spot signature is kept. A stretch without an anchor adds its runs of `chain` words if it has
+    `LONG_STRETCH` words, whatever surrounds it. So does a shorter one that is at least half of its text:
+    a short list still matches when it gains some prose, and only a text without words has no signature.
     """
 
     anchors: Sequence[str] = ANCHORS
@@ -72,14 +75,13 @@ class SpotSigs:
     def sets(self, texts: pa.Array) -> Ragged:
         """Each text's distinct signatures, as sorted hashes."""
         words = hashed_words(texts, SEPARATORS)
-        spots = self._spots(words)
-        prose = spots.lengths >= MIN_DENSITY * words.lengths
-        runs = shingles(words.where(words.spread(~prose)), self.chain)
-        starts = np.where(prose, spots.offsets[:-1], len(spots.values) + runs.offsets[:-1])
-        chosen = ranges(starts, np.where(prose, spots.lengths, runs.lengths))
-        return Ragged(np.append(spots.values, runs.values)[chosen.values], chosen.offsets).as_sets()
-
-    def _spots(self, words: Ragged) -> Ragged:
+        spots, is_spot = self._spots(words)
+        runs = self._runs(words, is_spot)
+        both = np.insert(spots.values, runs.spread(spots.offsets[1:]), runs.values)
+        return Ragged(both, spots.offsets + runs.offsets).as_sets()
+
+    def _spots(self, words: Ragged) -> tuple[Ragged, np.ndarray]:
+        """Each text's spot signatures, and whether each word starts one."""
         anchors = np.unique(hashed_words(pa.array(self.anchors, pa.string()), SEPARATORS).values)
         is_anchor = _ranks(words.values, anchors, np.ones(len(anchors), bool))
         spots, content = words.where(is_anchor), words.where(~is_anchor)
@@ -89,7 +91,18 @@ class SpotSigs:
         for link in range(1, self.chain + 1):
             place = content_before + link * self.distance - 1
             hashes = chained(hashes, padded[np.where(place < content_end, place, -1)])
-        return Ragged(hashes, spots.offsets).where(content_before + self.distance <= content_end)
+        has_chain, is_spot = content_before + self.distance <= content_end, is_anchor.copy()
+        is_spot[is_anchor] = has_chain
+        return Ragged(hashes, spots.offsets).where(has_chain), is_spot
+
+    def _runs(self, words: Ragged, is_spot: np.ndarray) -> Ragged:
+        """Each text's runs of words within its long stretches without an anchor."""
+        plain, spots = words.where(~is_spot), np.flatnonzero(is_spot)
+        stretches = Ragged(plain.values, np.union1d(plain.offsets, spots - np.arange(len(spots))))
+        sizes = Ragged(stretches.lengths, np.searchsorted(stretches.offsets, plain.offsets))
+        is_long = sizes.values >= sizes.spread(np.minimum(LONG_STRETCH, words.lengths / 2))
+        runs = shingles(stretches.where(stretches.spread(is_long)), self.chain)
+        return Ragged(runs.values, runs.offsets[sizes.offsets])
 
 
 def _ranks(values: np.ndarray, known: np.ndarray, ranks: np.ndarray) -> np.ndarray:

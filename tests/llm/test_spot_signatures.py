@@ -6,22 +6,32 @@ import re
 import pytest
 
 from cohortwatch.llm import linking
-from cohortwatch.llm.spot_signatures import MIN_DENSITY, SpotSigs, compare_texts, fingerprints, similar_documents
+from cohortwatch.llm.spot_signatures import LONG_STRETCH, SpotSigs, compare_texts, fingerprints, similar_documents
 from cohortwatch.runtime import literal_table
 from tests.llm.corpora import LOWER, ODD_TEXTS, brute_force_classes, documents, edited, prose, records, with_clashes
 
 
 def signatures(text, spots=SpotSigs()):
     words, anchors = re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").translate(LOWER)), set(spots.anchors)
-    found, content = [], []
+    found, content, stretches = [], [], [[]]
     for word in reversed(words):
         if word not in anchors:
             content = [word, *content][: spots.chain * spots.distance]
         elif chain := content[spots.distance - 1 :: spots.distance]:
             found.append((word, *chain))
-    if len(found) >= MIN_DENSITY * len(words):
-        return set(found)
-    return {" ".join(words[at : at + spots.chain]) for at in range(max(len(words) - spots.chain + 1, 1))}
+            stretches.append([])
+            continue
+        stretches[-1].append(word)
+    for stretch in filter(None, stretches):
+        if len(stretch) >= LONG_STRETCH or 2 * len(stretch) >= len(words):
+            stretch.reverse()
+            found += [" ".join(stretch[at : at + spots.chain]) for at in range(max(len(stretch) - spots.chain + 1, 1))]
+    return set(found)
+
+
+def listing(n_words):
+    """A made-up list without anchors."""
+    return "\n".join(f"item{number}" for number in range(n_words))
 
 
 def test_menus_and_punctuation_do_not_change_a_fingerprint(spark):
@@ -33,10 +43,33 @@ def test_menus_and_punctuation_do_not_change_a_fingerprint(spark):
     assert [len(row["signatures"]) for row in found] == [3, 3, 3, 0, 0]
 
 
+def test_a_list_stays_linked_as_its_anchors_pass_one_word_in_twenty(spark):
+    # Made-up texts: 5 anchors in 120 words, and 7 in 128.
+    sparse, dense = (listing(100) + "".join(f" the red{n} old{n} fox{n}" for n in range(count)) for count in (5, 7))
+    table = literal_table(spark, [(0, sparse, dense)], "n long, x string, y string")
+    assert compare_texts(table, ["x", "y"], ["n"]).first()["likeness"] == [1, (98 + 5) / (98 + 7)]
+    assert [row["class_id"] for row in records(similar_documents(documents(spark, [sparse, dense])))] == [0, 0]
+
+
+def test_a_passage_keeps_its_signatures_beside_text_of_another_kind(spark):
+    story, short, long = "The quick brown fox jumped at a lazy old dog today", listing(8), listing(LONG_STRETCH)
+    pairs = [
+        (story, f"{listing(500)} {story}"),
+        (long, f"{prose(1, 300)} {long} {prose(2, 300)}"),
+        (short, f"{short} is all that we have in stock"),
+        (short, f"This is the stock: {short}"),
+    ]
+    found = records(fingerprints(documents(spark, [text for pair in pairs for text in pair])))
+    sets = [set(row["signatures"]) for row in found]
+    assert [set() < part < whole for part, whole in zip(sets[::2], sets[1::2])] == [True] * len(pairs)
+
+
 @pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(chain=2, distance=2), SpotSigs(anchors=())])
 def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, spots):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), *zip(ODD_TEXTS, ODD_TEXTS), ("the of", "the of a")]
     pairs += [(prose(size, size), edited(prose(size, size), 1, size // 10)) for size in (5, 10, 40, 300, 30_000)]
+    lists = [listing(size) for size in (2, LONG_STRETCH - 1, LONG_STRETCH)]
+    pairs += [(items, f"{prose(1, size)} of {items} to {prose(2, size)}") for items in lists for size in (0, 8, 9, 50)]
     table = literal_table(spark, [(number, *pair) for number, pair in enumerate(pairs)], "n long, x string, y string")
     found = records(compare_texts(table, ["x", "y"], ["n"], spots).select("carried.n", "likeness"), "n")
     sets = [(signatures(one, spots), signatures(other, spots)) for one, other in pairs]
