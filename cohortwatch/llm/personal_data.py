@@ -18,9 +18,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cohortwatch.functions.sql import exprs, is_among, listed, literal, quoted
+from cohortwatch.functions.sql import exprs, is_among, listed, literal
 from cohortwatch.llm.corpus import DOC_ID, TEXT_KEY, boxed, let, texts, workspace
-from cohortwatch.llm.spans import located, masked, reached
+from cohortwatch.llm.spans import located, reached, redacted
 from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.runtime import materialize
 
@@ -95,15 +95,7 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
 
     Where a text changes, `n_chars` follows if there is such a column. Other rows stay exactly as they are.
     """
-    found = lookup_join(boxed(docs, TEXT_KEY), _spans_by_text(docs, bootstrap), ["key"])
-    rewritten = found.selectExpr("row", f"IF(spans IS NULL, NULL, {masked('row.text', 'spans')}) AS redacted")
-    changes = {"text": "redacted", "n_chars": "length(redacted)"}
-    return rewritten.selectExpr(
-        *(
-            f"coalesce({changes[name]}, row.{name}) AS {name}" if name in changes else f"row.{quoted(name)}"
-            for name in docs.columns
-        )
-    )
+    return redacted(lookup_join(boxed(docs, TEXT_KEY), _spans_by_text(docs, bootstrap), ["key"]))
 
 
 def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:

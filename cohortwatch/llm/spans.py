@@ -5,7 +5,9 @@ Positions count code points from 0, and a span's end is exclusive.
 
 from __future__ import annotations
 
-from cohortwatch.functions.sql import literal
+from pyspark.sql import DataFrame
+
+from cohortwatch.functions.sql import literal, quoted
 from cohortwatch.llm.corpus import let
 
 BLOCK = 256
@@ -62,3 +64,15 @@ def masked(text: str, spans: str) -> str:
     pieces = f"transform({spans}, (span, i) -> IF(span.start >= reach[i], {marked}, ''))"
     rest = "slice(letters, element_at(reach, -1) + 1, size(letters))"
     return let(f"array_join(concat({pieces}, {rest}), '')", letters=f"split({text}, '')", reach=reached(spans))
+
+
+def redacted(found: DataFrame) -> DataFrame:
+    """The columns of each boxed `row`, with its `spans` masked in `text` and counted in `n_chars` if there is one."""
+    rewritten = found.selectExpr("row", f"IF(size(spans) > 0, {masked('row.text', 'spans')}, NULL) AS redacted")
+    changes = {"text": "redacted", "n_chars": "length(redacted)"}
+    return rewritten.selectExpr(
+        *(
+            f"coalesce({changes[name]}, row.{name}) AS {name}" if name in changes else f"row.{quoted(name)}"
+            for name in found.schema["row"].dataType.names
+        )
+    )
