@@ -1,21 +1,26 @@
 """Ready-made corpus jobs: each operator with its production settings, over the tables of a data folder.
 
 The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`, `n_chars`), `labels.parquet`
-(`doc_id`, `quality`) and `pages.parquet` (`page_id`, `url`, `html`).
+(`doc_id`, `quality`), `pages.parquet` (`page_id`, `url`, `html`) and `benchmark.parquet` (`text`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.llm.byte_pairs import encode_texts
 from cohortwatch.llm.html_text import extract_text
+from cohortwatch.llm.importance import importance_ranks
 from cohortwatch.llm.language_model import score_texts
 from cohortwatch.llm.minhash import BayesianMinHash, near_duplicates
 from cohortwatch.llm.mixing import plan_mix
 from cohortwatch.llm.personal_data import SEEDS, find_personal_data
 from cohortwatch.llm.quality_classifier import classify_quality
 from cohortwatch.llm.quality_rules import apply_quality_rules
+from cohortwatch.llm.secret_examples import planted_examples
+from cohortwatch.llm.secret_scan import RULES, TAGGED, find_secrets, train_tagger
 from cohortwatch.llm.token_counts import count_tokens
 from cohortwatch.llm.vocabularies import tokenizer_file
 
@@ -59,18 +64,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data: counts and a digest of the seeds, and the list of all spans."""
-
-    def joined(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
-
     found = find_personal_data(read_table(spark, data_dir))
-    return found.selectExpr("*", "filter(spans, span -> NOT span.learned) AS seeds").selectExpr(
-        "doc_id",
-        *(f"CAST(size(filter(seeds, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in SEEDS),
-        f"sha2({joined('seeds')}, 256) AS base_sha256",
-        f"{joined('spans')} AS spans",
-        "CAST(size(spans) - size(seeds) AS BIGINT) AS n_learned",
-    )
+    return _span_report(found, SEEDS, "NOT span.learned", n_learned="span.learned")
 
 
 def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +86,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics and verdict, under cutoffs certified for its language."""
     return apply_quality_rules(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets: counts and a digest of the rules' spans, and the list of all spans."""
+    docs = read_table(spark, data_dir)
+    found = find_secrets(docs, train_tagger(planted_examples(docs)))
+    tagged = f"span.kind = '{TAGGED}'"
+    covered = "exists(strict, rule -> rule.start <= span.start AND span.end <= rule.end)"
+    return _span_report(found, RULES, f"NOT {tagged}", n_tagged=tagged, n_beyond_rules=f"{tagged} AND NOT {covered}")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark's texts, and the ranks of the 5% that are drawn."""
+    return importance_ranks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def _span_report(found: DataFrame, kinds: Iterable[str], is_strict: str, **counted: str) -> DataFrame:
+    """Counts per kind and a digest of the spans of strict rules, all spans as text, and further `counted` spans."""
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return found.selectExpr("*", f"filter(spans, span -> {is_strict}) AS strict").selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(strict, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in kinds),
+        f"sha2({joined('strict')}, 256) AS base_sha256",
+        f"{joined('spans')} AS spans",
+        *(f"CAST(size(filter(spans, span -> {which})) AS BIGINT) AS {name}" for name, which in counted.items()),
+    )
