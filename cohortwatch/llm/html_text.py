@@ -8,9 +8,11 @@ are text like any other.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Generator, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -22,23 +24,41 @@ from cohortwatch.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, PREFORMA
 
 INDENT = "  "
 COLUMN_GAP = 2
-# A longer cell overflows its column, so that it does not pad every other row to its own length.
-MAX_COLUMN_WIDTH = 80
+# The HTML standard's own limit.
 MAX_COLUMN_SPAN = 1000
 SPACES = re.compile("  +")
 
+# A piece of layout work. It yields the pieces that must be done before it goes on, so pages of any depth need no
+# recursion.
+Work = Generator["Work", None, None]
 
-def extract_text(pages: DataFrame) -> DataFrame:
+
+@dataclass(frozen=True)
+class Padding:
+    """How many spaces the layout may spend. Neither bound touches any text or marker, and `math.inf` lifts them.
+
+    Attributes:
+        column_width: A wider cell overflows its column, rather than padding every other row to its own width.
+        indent: Lists and quotations that begin further right are indented no more. Otherwise the text of a page
+            that never closes them grows with the square of its size.
+    """
+
+    column_width: float = 80
+    indent: float = 200
+
+
+def extract_text(pages: DataFrame, padding: Padding = Padding()) -> DataFrame:
     """Render each page's `html`. Returns `page_id`, `url`, `text` and its `n_chars`.
 
-    Any markup is accepted, however broken or deep. A null page, or one that shows nothing, has an empty
-    text. Style sheets in the page count where a selector is a tag, class or id; scripts are not run.
+    Any markup is accepted, however broken or deep; a page needs about 50 times its size in memory. A null page,
+    or one that shows nothing, has an empty text. The page's own style sheets count as on a desktop screen (see
+    `html_style`); other files are not fetched, and scripts are not run.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
 
     def rendered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text = pa.array(map(render, batch["html"].to_pylist()), pa.string())
+            text = pa.array([render(html, padding) for html in batch["html"].to_pylist()], pa.string())
             yield batch.select(["page_id", "url"]).append_column("text", text)
 
     typed = pages.selectExpr(
@@ -48,9 +68,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     return texts.selectExpr("*", "CAST(length(text) AS BIGINT) AS n_chars")
 
 
-def render(html: str) -> str:
+def render(html: str, padding: Padding = Padding()) -> str:
     """One page's visible text."""
-    return "\n".join(_lines(build_tree(html), _Inherited()))
+    flow = _Flow(padding)
+    stack = [_set_off(build_tree(html), _Inherited(), flow)]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    return "\n".join(flow.lines)
 
 
 class _Inherited(NamedTuple):
@@ -71,10 +98,30 @@ class _Inherited(NamedTuple):
 class _Flow:
     """Lines of text under construction. Margins between blocks collapse to the largest."""
 
-    def __init__(self):
+    def __init__(self, padding: Padding):
+        self.padding = padding
         self.lines: list[str] = []
         self._words: list[str] = []
         self._space = self._margin = False
+        # How far the open boxes are indented, and the markers of those among them that have no line yet.
+        self._indents, self._markers = [0], []
+
+    @contextmanager
+    def box(self, marker: str) -> Iterator[None]:
+        """Lines that hang from a marker, without blank lines around them."""
+        self.end_block()
+        has_room = self._indents[-1] < self.padding.indent
+        self._indents.append(self._indents[-1] + len(marker) * has_room)
+        self._markers.append(marker if has_room else marker.lstrip())
+        yield
+        self.end_block()
+        self._indents.pop()
+        if self._markers:
+            self._markers.pop()
+            return
+        self._margin = False
+        while not self.lines[-1]:
+            self.lines.pop()
 
     def write(self, text: str, preformatted: bool) -> None:
         if preformatted:
@@ -95,14 +142,17 @@ class _Flow:
     def end_block(self, margin: bool = False) -> None:
         if self._words:
             self.break_line()
-        self._margin |= margin
+        self._margin |= margin and not self._markers
 
     def add_lines(self, lines: list[str]) -> None:
-        if lines:
-            if self._margin and self.lines and self.lines[-1] and lines[0]:
-                self.lines.append("")
-            self._margin = False
-            self.lines += lines
+        if not lines or (self._markers and not lines[0]):
+            return
+        if self._margin and self.lines[-1] and lines[0]:
+            self.lines.append("")
+        lead, indent = " " * self._indents[-1 - len(self._markers)] + "".join(self._markers), " " * self._indents[-1]
+        self.lines.append(lines[0] and lead + lines[0])
+        self.lines += [line and indent + line for line in lines[1:]] if indent else lines[1:]
+        self._margin, self._markers = False, []
 
     def _append(self, text: str) -> None:
         if text:
@@ -110,16 +160,12 @@ class _Flow:
             self._space = False
 
 
-def _lines(element: Element, inherited: _Inherited) -> list[str]:
-    """An element's content laid out on its own, without blank lines around it."""
-    flow = _Flow()
-    _lay_out_children(element, inherited, flow)
-    flow.end_block()
-    filled = [number for number, line in enumerate(flow.lines) if line]
-    return flow.lines[filled[0] : filled[-1] + 1] if filled else []
+def _set_off(element: Element, inherited: _Inherited, flow: _Flow, marker: str = "") -> Work:
+    with flow.box(marker):
+        yield _lay_out_children(element, inherited, flow)
 
 
-def _lay_out_children(parent: Element, inherited: _Inherited, flow: _Flow) -> None:
+def _lay_out_children(parent: Element, inherited: _Inherited, flow: _Flow) -> Work:
     children = parent.children
     if parent.tag == "details" and "open" not in parent.attributes:
         children = _elements(parent, {"summary"})[:1]
@@ -128,39 +174,36 @@ def _lay_out_children(parent: Element, inherited: _Inherited, flow: _Flow) -> No
     for child in children:
         if isinstance(child, str):
             flow.write(child if inherited.visible else " ", inherited.preformatted)
+        elif child.tag == "br":
+            flow.break_line()
         elif child.tag == "li":
             number = _integer(child, "value", number)
             marker = f"{number}. " if parent.tag == "ol" else "- "
-            flow.end_block()
-            flow.add_lines(_hanging(marker, _lines(child, inherited.within(child)._replace(in_list=True))))
+            yield _set_off(child, inherited.within(child)._replace(in_list=True), flow, marker)
             number += step
         else:
-            _lay_out(child, inherited.within(child), flow)
+            yield (_lay_out_block if _is_block(child) else _lay_out_children)(child, inherited.within(child), flow)
 
 
-def _lay_out(element: Element, inherited: _Inherited, flow: _Flow) -> None:
+def _is_block(element: Element) -> bool:
     tag, display = element.tag, element.style.get("display", "")
-    if tag == "br":
-        return flow.break_line()
-    is_block = tag in BLOCKS or tag in ("option", "tr", "td", "th") or display in ("block", "flex", "grid", "list-item")
-    if not is_block or (display.startswith("inline") and tag != "table"):
-        return _lay_out_children(element, inherited, flow)
+    if display.startswith("inline"):
+        return tag == "table"
+    return tag in BLOCKS or tag in ("option", "tr", "td", "th") or display in ("block", "flex", "grid", "list-item")
 
-    margin = tag in PARAGRAPHS and not (tag in LISTS and inherited.in_list)
+
+def _lay_out_block(element: Element, inherited: _Inherited, flow: _Flow) -> Work:
+    margin = element.tag in PARAGRAPHS and not (element.tag in LISTS and inherited.in_list)
     flow.end_block(margin)
-    if tag == "table":
-        flow.add_lines(_table(element, inherited))
-    elif tag in ("blockquote", "dd"):
-        flow.add_lines(_hanging(INDENT, _lines(element, inherited)))
+    if element.tag == "table":
+        yield _lay_out_table(element, inherited, flow)
+    elif element.tag in ("blockquote", "dd"):
+        yield _set_off(element, inherited, flow, INDENT)
     else:
-        _lay_out_children(element, inherited, flow)
+        yield _lay_out_children(element, inherited, flow)
     flow.end_block(margin)
 
 
-def _hanging(marker: str, lines: list[str]) -> list[str]:
-    return [line and (" " * len(marker) if number else marker) + line for number, line in enumerate(lines)]
-
-
 def _elements(parent: Element, tags: set[str]) -> list[Element]:
     return [child for child in parent.children if getattr(child, "tag", "") in tags]
 
@@ -172,7 +215,7 @@ def _integer(element: Element, attribute: str, default: int) -> int:
 
 def _width(line: str) -> int:
     """The columns that a line takes in a fixed-width font."""
-    if line.isascii() or len(line) > 2 * MAX_COLUMN_WIDTH:
+    if line.isascii():
         return len(line)
     return sum(0 if combining(letter) else 1 + (east_asian_width(letter) in "WF") for letter in line)
 
@@ -184,25 +227,38 @@ class _Cell(NamedTuple):
     align: str
 
 
-def _table(table: Element, inherited: _Inherited) -> list[str]:
+def _lay_out_table(table: Element, inherited: _Inherited, flow: _Flow) -> Work:
     """Captions, then the rows with the head first and the foot last."""
-    lines = [line for part in _elements(table, {"caption"}) for line in _lines(part, inherited.within(part))]
+    for caption in _elements(table, {"caption"}):
+        yield _set_off(caption, inherited.within(caption), flow)
     rows = []
     parts = _elements(table, ROW_GROUPS | {"tr"})
     for part in sorted(parts, key=lambda part: (part.tag != "thead", part.tag == "tfoot")):
         of_part = inherited.within(part)
         rows += [(row, of_part.within(row)) for row in ([part] if part.tag == "tr" else _elements(part, {"tr"}))]
-    return lines + _aligned(_placed_cells(rows))
+
+    grid = [[] for _ in rows]
+    for number, cell, first, past in _placed_cells(row for row, _ in rows):
+        own = _Flow(flow.padding)
+        yield _set_off(cell, rows[number][1].within(cell), own)
+        if own.lines:
+            align = cell.style.get("text-align") or cell.attributes.get("align", "").lower()
+            grid[number].append(_Cell(first, past, own.lines, align))
+    flow.add_lines(_aligned(grid, flow.padding.column_width))
 
 
-def _aligned(grid: list[list[_Cell]]) -> list[str]:
+def _aligned(grid: list[list[_Cell]], column_width: float) -> list[str]:
     """The rows' lines, padded into columns. A spanning cell widens its last column if it must."""
-    cells = [cell for row in grid for cell in row if cell.lines]
-    widths = [0] * max((cell.past for cell in cells), default=0)
-    for cell in sorted(cells, key=lambda cell: cell.past - cell.first):
-        needed = min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
-        widths[cell.past - 1] += max(0, needed - sum(widths[cell.first : cell.past]))
-    edges = list(accumulate(widths, initial=0))
+    cells = [cell for row in grid for cell in row]
+    if len(cells) == 1:
+        return cells[0].lines
+    ending, edges, edge = defaultdict(list), {}, 0
+    for cell in cells:
+        ending[cell.past].append(cell)
+    for column in sorted({*ending, *(cell.first for cell in cells)}):
+        for cell in ending[column]:
+            edge = max(edge, edges[cell.first] + int(min(max(map(_width, cell.lines)), column_width)) + COLUMN_GAP)
+        edges[column] = edge
 
     lines = []
     for row in grid:
@@ -218,19 +274,33 @@ def _aligned(grid: list[list[_Cell]]) -> list[str]:
     return lines
 
 
-def _placed_cells(rows: list[tuple[Element, _Inherited]]) -> list[list[_Cell]]:
-    """Give each cell its columns, skipping those that a cell of an earlier row spans."""
-    grid, taken_until = [], {}
-    for number, (row, inherited) in enumerate(rows):
-        cells, column = [], 0
+def _placed_cells(rows: Iterable[Element]) -> Iterator[tuple[int, Element, int, int]]:
+    """Each cell with its row's number, its first column and the one past its last.
+
+    Cells skip the columns that a cell of an earlier row spans, and stop short of them. Those columns are kept as
+    the sorted bounds of their runs, so a column is taken if an odd number of bounds lie up to it.
+    """
+    bounds, released = [], defaultdict(list)
+
+    def toggle(columns: Iterable[int]) -> None:
+        for column in columns:
+            place = bisect_left(bounds, column)
+            if bounds[place : place + 1] == [column]:
+                del bounds[place]
+            else:
+                bounds.insert(place, column)
+
+    for number, row in enumerate(rows):
+        toggle(released.pop(number, ()))
+        column = 0
         for cell in _elements(row, CELLS):
-            while taken_until.get(column, 0) > number:
-                column += 1
-            past = column + min(max(_integer(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
+            place = bisect_right(bounds, column)
+            if place % 2:
+                column, place = bounds[place], place + 1
+            span = min(max(_integer(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
+            past = min([column + span, *bounds[place : place + 1]])
             if (height := _integer(cell, "rowspan", 1)) > 1:
-                taken_until.update(dict.fromkeys(range(column, past), number + height))
-            align = cell.style.get("text-align") or cell.attributes.get("align", "").lower()
-            cells.append(_Cell(column, past, _lines(cell, inherited.within(cell)), align))
+                toggle((column, past))
+                released[number + height] += (column, past)
+            yield number, cell, column, past
             column = past
-        grid.append(cells)
-    return grid

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 
+from cohortwatch.llm.html_style import Cascade, Matches
+
 # Groups of elements, after the parsing and rendering sections of the HTML standard.
+IMPLICIT = {"html", "head", "body", "colgroup"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
 NEVER_SHOWN = (RAW_TEXT - {"textarea", "xmp"}) | set("audio canvas datalist defs desc rp template video".split())
@@ -18,6 +22,7 @@ BLOCKS = PARAGRAPHS | set(
     """address article aside caption center dd details dialog div dt fieldset figcaption footer form header hgroup
     legend li main nav search section summary""".split()
 )
+FOREIGN = {"svg", "math"}
 CELLS = {"td", "th"}
 ROW_GROUPS = {"thead", "tbody", "tfoot"}
 TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
@@ -37,38 +42,39 @@ IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (TABLE_PARTS, {"table", "template"})),
 }
 
-# Deeper elements are flattened, as in browsers. Their text is kept.
-MAX_DEPTH = 128
-
 MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
     r"""|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
-CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 class Element:
     """A tag with its attributes, the style properties that affect its text, and its children and texts."""
 
-    def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str]):
-        self.tag, self.attributes, self.style = tag, attributes, style
+    def __init__(self, tag: str, attributes: dict[str, str], style: dict[str, str], matches: Matches | None = None):
+        self.tag, self.attributes, self.style, self.matches = tag, attributes, style, matches
         self.children: list[Element | str] = []
 
+    @property
+    def is_displayed(self) -> bool:
+        """Whether the element takes part in the layout, if its parent does."""
+        return self.tag not in NEVER_SHOWN and self.style.get("display") != "none"
+
 
 def build_tree(html: str) -> Element:
-    """Parse any text as a page. Elements that are not displayed are left out with all that they hold."""
+    """Parse any text as a page, in linear time. Elements that are not displayed are left out with all they hold."""
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tokens = list(_tokens(html))
-    sheet = _style_sheet("\n".join(text for closing, tag, _, text in tokens if tag == "style" and not closing))
-    builder = _Builder(sheet)
-    for closing, tag, attributes, text in tokens:
-        if closing:
+    builder = _Builder(Cascade(_style_sheets(tokens)))
+    for root in ("html", "body"):
+        builder.start(root, " ".join(markup for closing, tag, markup, _ in tokens if tag == root and not closing))
+    for closing, tag, markup, text in tokens:
+        if closing and tag not in IMPLICIT:
             builder.end(tag)
-        elif tag and tag not in ("html", "head", "body", "colgroup"):
-            builder.start(tag, attributes)
+        elif tag and tag not in IMPLICIT:
+            builder.start(tag, markup)
         if text:
             builder.attach(text)
     return builder.open[0]
@@ -95,27 +101,30 @@ def _unescaped(text: str) -> str:
     return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text) if "&#" in text else text)
 
 
-def _style_sheet(css: str) -> dict[str, dict[str, str]]:
-    """The relevant properties by selector. Rules nested in at-rules, such as those for print, do not apply."""
-    sheet, depth, selectors = {}, 0, ""
-    parts = re.split("([{}])", CSS_COMMENT.sub("", css))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{" and not depth:
-            selectors = text.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and (style := dict(DECLARATION.findall(text.lower()))):
-            for selector in selectors.split(","):
-                sheet.setdefault(selector.strip(), {}).update(style)
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return sheet
+def _attributes(markup: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(ATTRIBUTE.findall(markup))}
+
+
+def _style_sheets(tokens: Iterable[tuple[bool, str, str, str]]) -> Iterator[tuple[str, str]]:
+    """The text and media of each style element, except those inside a template."""
+    templates = 0
+    for closing, tag, markup, text in tokens:
+        if tag == "template":
+            templates = max(templates - 1, 0) if closing else templates + 1
+        elif tag == "style" and not closing and not templates:
+            yield text, _attributes(markup).get("media", "")
 
 
 class _Builder:
-    def __init__(self, sheet: dict[str, dict[str, str]]):
-        self.sheet = sheet
-        self.open = [Element("body", {}, {})]
+    """The open elements, with the depths of each tag among them, so that nothing has to search the stack."""
+
+    def __init__(self, cascade: Cascade):
+        self.cascade = cascade
+        self.open = [Element("", {}, {}, Matches())]
+        self.depths: dict[str, list[int]] = defaultdict(list)
 
     def start(self, tag: str, markup: str = "") -> None:
-        if tag in TABLE_PARTS and not any(element.tag == "table" for element in self.open):
+        if tag in TABLE_PARTS and "table" not in self.depths:
             return self.attach(" ")
         if tag in IMPLIED_ENDS:
             while self._close(*IMPLIED_ENDS[tag]):
@@ -124,20 +133,20 @@ class _Builder:
             self._close({"p"}, SCOPES)
         current = self.open[-1].tag
         if tag in HEADINGS and current in HEADINGS:
-            self.open.pop()
+            self._close(HEADINGS, set())
         elif tag == "table" and current in TABLE_FRAME:
             self.end("table")
         elif tag in CELLS and current != "tr":
             self.start("tr")
+        elif tag == "tr" and current == "table":
+            self.start("tbody")
 
-        element = self._element(tag, markup)
-        holds_content = tag not in VOID and not (markup.endswith("/") and self._is_foreign(tag))
-        shown = element.style.get("display") != "none"
-        if holds_content and len(self.open) >= (MAX_DEPTH if shown else 2 * MAX_DEPTH):
-            return self.attach(Element("div", {}, {}) if tag in BLOCKS or tag in TABLE_PARTS else "")
-        if shown:
+        attributes = _attributes(markup)
+        element = Element(tag, attributes, *self.cascade.style(tag, attributes, self.open[-1].matches))
+        if element.is_displayed:
             self.attach(element)
-        if holds_content:
+        if tag not in VOID and not (markup.endswith("/") and (tag in FOREIGN or self._innermost(FOREIGN))):
+            self.depths[tag].append(len(self.open))
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -151,47 +160,42 @@ class _Builder:
             closed = self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPES | LISTS if tag == "li" else SCOPES)
             if tag == "p" and not closed:
                 self.attach(Element("p", {}, {}))
-        else:
-            self._end_inline(tag)
+        elif (depth := self._innermost({tag})) > self._innermost(SCOPES):
+            # Blocks that were opened inside an inline element go on, and it leaves the stack when they do.
+            self._forget(depth)
+            self._shorten(max(depth, self._innermost(BLOCKS) + 1))
 
     def attach(self, node: Element | str) -> None:
         """Add to the current element. What strays between a table's cells goes before the table."""
         if self.open[-1].tag not in TABLE_FRAME or getattr(node, "tag", "") in TABLE_PARTS:
             return self.open[-1].children.append(node)
-        depth = max((depth for depth, element in enumerate(self.open) if element.tag == "table"), default=1)
+        depth = self._innermost({"table"})
         siblings = self.open[depth - 1].children
         siblings.insert(len(siblings) - (self.open[depth] in siblings[-1:]), node)
 
+    def _innermost(self, tags: set[str]) -> int:
+        """The depth of the innermost open element among `tags`, or 0."""
+        return max([self.depths[tag][-1] for tag in self.depths.keys() & tags], default=0)
+
     def _close(self, tags: set[str], barriers: set[str]) -> bool:
         """End the innermost open element among `tags`, and all inside it, unless a barrier comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return True
-            if self.open[depth].tag in barriers:
-                break
-        return False
-
-    def _end_inline(self, tag: str) -> None:
-        """End an inline element. Blocks that were opened inside it go on."""
-        before = self.open.copy()
-        if self._close({tag}, SCOPES):
-            self.open += [element for element in before[len(self.open) :] if element.tag in BLOCKS]
-
-    def _is_foreign(self, tag: str) -> bool:
-        return any(name in ("svg", "math") for name in (tag, *(element.tag for element in self.open)))
-
-    def _element(self, tag: str, markup: str) -> Element:
-        attributes = {name.lower(): "".join(value) for name, *value in reversed(ATTRIBUTE.findall(markup))}
-        style = {}
-        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
-            style["display"] = "none"
-        if self.sheet:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selector in (tag, *classes, *(tag + name for name in classes), f"#{attributes.get('id', '')}"):
-                style.update(self.sheet.get(selector, ()))
-        if "style" in attributes:
-            style.update(DECLARATION.findall(attributes["style"].lower()))
-        if tag in NEVER_SHOWN:
-            style["display"] = "none"
-        return Element(tag, attributes, style)
+        depth = self._innermost(tags)
+        if not depth or depth < self._innermost(barriers):
+            return False
+        self._shorten(depth)
+        return True
+
+    def _shorten(self, length: int) -> None:
+        while len(self.open) > length or not self._is_open(len(self.open) - 1):
+            self._forget(len(self.open) - 1)
+            self.open.pop()
+
+    def _is_open(self, depth: int) -> bool:
+        return self.depths.get(self.open[depth].tag, [0])[-1] == depth
+
+    def _forget(self, depth: int) -> None:
+        tag = self.open[depth].tag
+        if self._is_open(depth):
+            self.depths[tag].pop()
+            if not self.depths[tag]:
+                del self.depths[tag]

@@ -2,13 +2,15 @@
 
 import html
 import re
+import time
+from math import inf
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortwatch.llm import jobs
-from cohortwatch.llm.html_text import extract_text, render
+from cohortwatch.llm.html_text import Padding, extract_text, render
 from cohortwatch.runtime import literal_table
 from tests.llm.corpora import records, shared_rows, with_clashes
 from tests.support import scale_dir
@@ -39,7 +41,25 @@ LAYOUTS = {
     "<style>.ad,#x{display:none} @media print{p{display:none}}</style><p class='a ad'>no<p id=x>no<p>yes": "yes",
     "<details><summary>more</summary>no</details><details open><summary>s</summary>yes</details>": "more\ns\nyes",
     "<a title='a > b' href=x>link</a><svg><title>no</title><path/></svg><dialog>no</dialog><b": "link",
+    "<ul><li><p>a<p>b</p><li><br><li><ol><li><table><td>c<td>d<tr><td>ee</table>": "- a\n\n  b\n- 1. c   d\n     ee",
 }
+# Pages that show "yes" and nothing else.
+STYLED = [
+    '<style>.tab{display:none}.tab.active{display:block}</style><div class="tab active">yes</div><div class=tab>no',
+    "<style media=print>p{display:none}</style><p>yes",
+    '<style>.hide{display:none}.show{display:block}</style><p class="show hide">yes',
+    "<style>.nav{display:none} @media (min-width:600px){.nav{display:block}}</style><p class=nav>yes",
+    "<style>@media screen and (max-width:40em){p{display:none}} @media not print{b{display:none}}</style><p>yes<b>no",
+    "<template><style>p{display:none}</style></template><p>yes",
+    "<style>nav .menu, .a.b, div>p{display:none}</style><nav><b><i class=menu>no</nav><div><p>no</div><p class=a>yes",
+    "<style>p{display:none!important} #x{display:block}</style><p id=x style='display:block'>no</p>yes",
+    "<style>.js p, :root>body>[x^='a b']{display:none}</style><html class=js><p>no</p>yes<i x='a bc'>no",
+    "<style>p{display:none} p:nth-child(odd){display:block} b:last-child{display:none}</style><p><b>yes",
+    "<style>p{display:none} @supports (display:grid){p{display:grid}} a::after,a:hover{display:none}</style><p><a>yes",
+    "<style>b{content:'};'} .m\\:x, i:not(.on){display:none</style><b class=m:x>no</b><i class=on>yes</i><i>no",
+    "<style>table>tbody>tr+tr{display:none}</style><table><tr><td>yes<tr><td>no",
+    "<body style='visibility:hidden'>no<p style='visibility:visible'>yes",
+]
 TAGS = "p div b a li ul ol table tr td th caption tbody pre br h1 h2 dd dt select option button body".split()
 
 
@@ -55,9 +75,72 @@ def test_tag_soup_loses_and_repeats_no_text(tags, times):
     assert sorted(map(int, re.findall(r"\[(\d+)]", render(page)))) == list(range(len(tags) * times))
 
 
+@pytest.mark.parametrize("page", STYLED)
+def test_the_cascade_decides_what_shows(page):
+    assert render(page) == "yes"
+
+
+COMPOUNDS = st.tuples(st.sampled_from(["*", "div", "span"]), st.sets(st.sampled_from([".a", ".b", "#x"]), max_size=2))
+STEPS = st.lists(st.tuples(st.sampled_from(" >+~"), COMPOUNDS), min_size=1, max_size=3)
+
+
+@given(
+    st.lists(st.tuples(STEPS, st.sampled_from(["none", "block"]), st.booleans()), max_size=6),
+    st.lists(st.tuples(st.integers(0, 3), COMPOUNDS.filter(lambda compound: compound[0] != "*")), max_size=14),
+)
+@settings(deadline=None, database=None, max_examples=400)
+def test_the_cascade_equals_one_that_walks_up_from_every_element(rules, outline):
+    def matches(node, steps):
+        joint, (tag, marks) = steps[-1]
+        relatives = (node["ancestors"] if joint in " >" else node["elders"])[-1 if joint in ">+" else 0 :]
+        is_related = len(steps) == 1 or any(matches(relative, steps[:-1]) for relative in relatives)
+        return tag in ("*", node["tag"]) and marks <= node["marks"] and is_related
+
+    def priority(rule):
+        text = "".join("".join(marks) + "t" * (tag != "*") for _, (tag, marks) in rule[0])
+        return rule[2], *map(text.count, "#.t")
+
+    def is_hidden(node):
+        return [rule[1] for rule in sorted(rules, key=priority) if matches(node, rule[0])][-1:] == ["none"]
+
+    page, shown, stack = "", [], []
+    for number, (closings, (tag, marks)) in enumerate([(0, ("html", set())), (0, ("body", set())), *outline]):
+        page += "".join(f"</{stack.pop()['tag']}>" for _ in range(min(closings, len(stack) - 2)))
+        elders = stack[-1]["children"] if stack else []
+        stack.append({"tag": tag, "marks": marks, "ancestors": stack.copy(), "elders": elders.copy(), "children": []})
+        elders.append(stack[-1])
+        page += f"<{tag} class='{' '.join(mark[1] for mark in marks)}' {'id=x' * ('#x' in marks)}>"
+        page += f" {number} " * (number > 0)
+        shown += [str(number)] * (number > 0 and not any(map(is_hidden, stack)))
+    for steps, display, important in rules:
+        selector = "".join(joint + tag + "".join(marks) for joint, (tag, marks) in steps)[1:]
+        page += f"<style>{selector}{{display:{display}{' !important' * important}}}</style>"
+    assert render(page).split() == shown
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<ul><li>", "<table><td>", "<b><table><tbody><td>", "<blockquote>"])
 def test_very_deep_pages(opening):
-    assert render(f"{opening}x" * 1500).count("x") == 1500
+    assert render(f"{opening}x" * 5000).count("x") == 5000
+
+
+def test_depth_changes_no_layout():
+    pages = [page for page in LAYOUTS if "head>" not in page]
+    assert [render("<font>" * 5000 + page) for page in pages] == [LAYOUTS[page] for page in pages]
+
+
+@pytest.mark.parametrize(
+    "parts", [["<table>", "<tr><td colspan=1000 rowspan=99999>x"], ["<b>", "<div>x", "</b>"], ["<i>", "x</p></a>"]]
+)
+def test_hostile_pages_take_no_quadratic_time(parts):
+    started = time.process_time()
+    assert render("".join(part * 20_000 for part in parts)).count("x") == 20_000
+    assert time.process_time() - started < 10
+
+
+def test_the_bounds_on_padding_can_be_lifted():
+    table, quotes = f"<table><td>{'é' * 200}<td>a<tr><td>b<td>c", "<blockquote>" * 150 + "x"
+    assert [render(page).splitlines()[-1].count(" ") for page in (table, quotes)] == [81, 200]
+    assert [render(page, Padding(inf, inf)).splitlines()[-1].count(" ") for page in (table, quotes)] == [201, 300]
 
 
 def test_deep_content_of_a_hidden_element_stays_hidden():
