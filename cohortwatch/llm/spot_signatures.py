@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,9 @@ ANCHORS = tuple(
     """.split()
 )
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# A letter of a script that is written without spaces, or else a space or punctuation mark beyond ASCII.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]"
 
-# So many words in a row without an anchor are not prose in a known language.
-LONG_STRETCH = 20
 # The most frequent signatures are ranked, and the rest count as equally rare. This affects only speed.
 RANKED_SIGNATURES = 250_000
 COUNTING_BYTES = 32 << 20
@@ -60,21 +61,23 @@ COUNTING_BYTES = 32 << 20
 class SpotSigs:
     """How signatures are made: each anchor with the next `chain` content words, taking every `distance`-th.
 
-    Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A chain may be
-    cut short by the end of the text, and an anchor left without any chain counts as a plain word.
+    Spaces, punctuation and ASCII symbols separate words, and A-Z are lower-cased. In a script without spaces, each
+    letter is a word. A chain may be cut short by the end of the text, and an anchor left without any chain counts
+    as a plain word.
 
-    Every spot signature is kept. A stretch without an anchor adds its runs of `chain` words if it has
-    `LONG_STRETCH` words, whatever surrounds it. So does a shorter one that is at least half of its text:
-    a short list still matches when it gains some prose, and only a text without words has no signature.
+    Every spot signature is kept. A stretch without an anchor adds its runs of `chain` words, unless it adjoins an
+    anchor and has fewer than `stretch` words, as a menu beside prose has. The rest of the text plays no part in
+    that, and only a text without words has no signature.
     """
 
     anchors: Sequence[str] = ANCHORS
     chain: int = 3
     distance: int = 1
+    stretch: int = 8
 
     def sets(self, texts: pa.Array) -> Ragged:
         """Each text's distinct signatures, as sorted hashes."""
-        words = hashed_words(texts, SEPARATORS)
+        words = hashed_words(pc.replace_substring_regex(texts, UNSPACED, r" \1 "), SEPARATORS)
         spots, is_spot = self._spots(words)
         runs = self._runs(words, is_spot)
         both = np.insert(spots.values, runs.spread(spots.offsets[1:]), runs.values)
@@ -100,7 +103,7 @@ class SpotSigs:
         plain, spots = words.where(~is_spot), np.flatnonzero(is_spot)
         stretches = Ragged(plain.values, np.union1d(plain.offsets, spots - np.arange(len(spots))))
         sizes = Ragged(stretches.lengths, np.searchsorted(stretches.offsets, plain.offsets))
-        is_long = sizes.values >= sizes.spread(np.minimum(LONG_STRETCH, words.lengths / 2))
+        is_long = (sizes.values >= self.stretch) | sizes.spread(plain.lengths == words.lengths)
         runs = shingles(stretches.where(stretches.spread(is_long)), self.chain)
         return Ragged(runs.values, runs.offsets[sizes.offsets])
 
@@ -150,6 +153,7 @@ def fingerprints(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
     """Each document's `signatures`, and a digest of them, its `fingerprint`.
 
     A fingerprint depends on nothing but the text. All texts without words share one, with no signatures.
+    A text needs about 20 times its size in memory while it is signed.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
 
@@ -169,7 +173,7 @@ def compare_texts(
 
     Returns a struct `carried` of the `carry` columns, and the arrays `fingerprints` and `likeness`, in
     the order of `columns`. Likeness is the Jaccard similarity of the signatures, and 1 if neither text
-    has any. Null texts count as empty.
+    has any. Null texts count as empty, other columns are ignored whatever their names, and no rows give no rows.
     """
     names = [f"text_{number}" for number in range(len(columns))]
     filled = [f"coalesce({quoted(column)}, '') AS {name}" for column, name in zip(columns, names)]

@@ -1,18 +1,21 @@
 """Spot signatures and their pruned search, against plain Python over all pairs."""
 
 import random
-import re
 
 import pytest
+import regex
 
 from cohortwatch.llm import linking
-from cohortwatch.llm.spot_signatures import LONG_STRETCH, SpotSigs, compare_texts, fingerprints, similar_documents
+from cohortwatch.llm.spot_signatures import SpotSigs, compare_texts, fingerprints, similar_documents
 from cohortwatch.runtime import literal_table
 from tests.llm.corpora import LOWER, ODD_TEXTS, brute_force_classes, documents, edited, prose, records, with_clashes
 
+LONG_STRETCH = SpotSigs().stretch
+WORD = r"(?V1)[\p{Han}\p{Hiragana}]|[[0-9a-z\x80-\U0010ffff]--[\p{Han}\p{Hiragana}\p{P}\p{Z}]]+"
+
 
 def signatures(text, spots=SpotSigs()):
-    words, anchors = re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").translate(LOWER)), set(spots.anchors)
+    words, anchors = regex.findall(WORD, (text or "").translate(LOWER)), set(spots.anchors)
     found, content, stretches = [], [], [[]]
     for word in reversed(words):
         if word not in anchors:
@@ -23,7 +26,7 @@ def signatures(text, spots=SpotSigs()):
             continue
         stretches[-1].append(word)
     for stretch in filter(None, stretches):
-        if len(stretch) >= LONG_STRETCH or 2 * len(stretch) >= len(words):
+        if len(stretch) >= spots.stretch or len(stretch) == len(words):
             stretch.reverse()
             found += [" ".join(stretch[at : at + spots.chain]) for at in range(max(len(stretch) - spots.chain + 1, 1))]
     return set(found)
@@ -52,7 +55,7 @@ def test_a_list_stays_linked_as_its_anchors_pass_one_word_in_twenty(spark):
 
 
 def test_a_passage_keeps_its_signatures_beside_text_of_another_kind(spark):
-    story, short, long = "The quick brown fox jumped at a lazy old dog today", listing(8), listing(LONG_STRETCH)
+    story, short, long = "The quick brown fox jumped at a lazy old dog today", listing(8), listing(20)
     pairs = [
         (story, f"{listing(500)} {story}"),
         (long, f"{prose(1, 300)} {long} {prose(2, 300)}"),
@@ -64,7 +67,15 @@ def test_a_passage_keeps_its_signatures_beside_text_of_another_kind(spark):
     assert [set() < part < whole for part, whole in zip(sets[::2], sets[1::2])] == [True] * len(pairs)
 
 
-@pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(chain=2, distance=2), SpotSigs(anchors=())])
+def test_a_small_change_stays_small_at_any_length_and_in_scripts_without_spaces(spark):
+    texts = [f"{listing(19)} of {prose(size, size)}" for size in range(10, 30)]
+    chinese = "，".join("".join(chr(0x4E00 + 7 * (10 * line + at)) for at in range(10)) for line in range(100))
+    pairs = [*((text, f"{text} more") for text in texts), (chinese, chinese.replace(chinese[500], "好"))]
+    compared = compare_texts(literal_table(spark, pairs, "x string, y string"), ["x", "y"], ["x"])
+    assert min(row["likeness"][1] for row in compared.collect()) > 0.7
+
+
+@pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(chain=2, distance=2, stretch=3), SpotSigs(anchors=())])
 def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, spots):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), *zip(ODD_TEXTS, ODD_TEXTS), ("the of", "the of a")]
     pairs += [(prose(size, size), edited(prose(size, size), 1, size // 10)) for size in (5, 10, 40, 300, 30_000)]
