@@ -7,7 +7,9 @@ sizes and from their parity bitmaps. The search is the same for every method:
 1. Exact copies become one node, and buckets with the same members become one bucket.
 2. Buckets are cut into tiles. Tiles propose only a spanning forest of their most promising pairs, so
    a group of n near copies costs a multiple of n verifications, and mostly becomes one component.
-3. What is left is done exhaustively: in each bucket, the members outside its largest component are
+3. A bucket that still has many members outside its largest component is crowded, as by pages of one template.
+   Its members get finer buckets from their full sets (see `prefixes`), and each is tried against one hub.
+4. What is left is done exhaustively: in each bucket, the members outside its largest component are
    screened against the members of all other components, again tile by tile.
 
 Every link is confirmed on the full sets, and no candidate that could change a class is skipped.
@@ -36,12 +38,15 @@ from cohortwatch.llm.arrays import (
     small_batches,
 )
 from cohortwatch.llm.bitmaps import overlap_bounds, parity_bitmaps
-from cohortwatch.llm.corpus import TEXT_KEY, texts
+from cohortwatch.llm.corpus import TEXT_KEY, texts, workspace
 from cohortwatch.llm.graphs import component_labels, spanning_forest
+from cohortwatch.llm.prefixes import prefix_postings
 from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.runtime import materialize, measured
 
 TILE = 256
+# A bucket beyond one tile is at first only sampled, in tiles so many times smaller.
+SAMPLING = 4
 ROWS_PER_TASK = 2000
 VERIFIED_PER_TASK = 1000
 PAIRS_AT_ONCE = 200_000
@@ -66,10 +71,14 @@ class Method(Protocol):
 
 def reaches(shared: np.ndarray, total: np.ndarray, threshold: float) -> np.ndarray:
     """Whether `shared / total` is at least the threshold, in exact arithmetic."""
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    ratio = _exactly(threshold)
     return shared * ratio.denominator >= total * ratio.numerator
 
 
+def _exactly(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def similarity_classes(docs: DataFrame, method: Method) -> DataFrame:
     """Each row's `doc_id`, row `key`, set `size`, `class_id`, and whether it `leads` its class.
 
@@ -86,11 +95,13 @@ def similarity_classes(docs: DataFrame, method: Method) -> DataFrame:
 
     links = _confirmed(_candidates(_first_tiles(members), n_members, method, forest=True), keyed, method)
     labels = component_labels(links.rows, links.count)
-    remaining, n_rows = _remaining_tiles(members, n_members, labels)
-    late_links = _confirmed(_candidates(remaining, n_rows, method, forest=False), keyed, method)
-    if late_links.count:
-        all_links = late_links.rows.union(labels.rows.select("label", "node"))
-        labels = component_labels(all_links, late_links.count + labels.count)
+    mixed, n_rows, n_crowded = _mixed_buckets(members, n_members, labels)
+    if n_crowded:
+        members, labels = _thinned(mixed.onto(members, "bucket", "inner"), labels, nodes, keyed, method)
+        mixed, n_rows, _ = _mixed_buckets(members, n_members, labels)
+    if n_rows:
+        remaining = _remaining_tiles(mixed.onto(_labelled(members, labels), "bucket", "inner"))
+        labels = _with_links(labels, _confirmed(_candidates(remaining, n_rows, method, forest=False), keyed, method))
 
     in_company = labels.onto(nodes.select("node", "doc_id", "copies"), "node").where("label IS NOT NULL OR copies > 1")
     leaders = in_company.groupBy(*exprs("coalesce(label, node) AS label")).agg(
@@ -137,19 +148,22 @@ def _labelled(rows: DataFrame, labels: Lookup) -> DataFrame:
 
 def _first_tiles(members: DataFrame) -> DataFrame:
     """Every member in one tile of its bucket."""
-    tile = f"xxhash64(bucket, pmod(xxhash64(node, bucket), ceil(members / {TILE})))"
+    n_tiles = f"IF(members <= {TILE}, 1, ceil({SAMPLING} * members / {TILE}))"
+    tile = f"xxhash64(bucket, pmod(xxhash64(node, bucket), {n_tiles}))"
     return members.selectExpr(f"{tile} AS tile", "0 AS side", "node AS label", *MEMBER)
 
 
-def _remaining_tiles(members: DataFrame, n_members: int, labels: Lookup) -> tuple[DataFrame, int]:
-    """Tiles that cover every pair of a bucket's members in different components, and their number of rows.
+def _with_links(labels: Lookup, links: Lookup) -> Lookup:
+    if not links.count:
+        return labels
+    return component_labels(links.rows.union(labels.rows.select("label", "node")), links.count + labels.count)
 
-    A bucket's outsiders fill its first chunks and its main component the rest. A tile pairs a chunk of
-    outsiders with itself (side 0) or with a later chunk (sides -1 and 1).
-    """
-    members = _labelled(members, labels)
-    mixed_buckets = (
-        members.groupBy("bucket", "label")
+
+def _mixed_buckets(members: DataFrame, n_members: int, labels: Lookup) -> tuple[Lookup, int, int]:
+    """The buckets that hold several components, the rows that their tiles would take, and how many are `crowded`."""
+    mixed = (
+        _labelled(members, labels)
+        .groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
         .agg(*exprs("max(struct(count, label)) AS main", "sum(count) - max(count) AS outsiders"))
@@ -160,25 +174,52 @@ def _remaining_tiles(members: DataFrame, n_members: int, labels: Lookup) -> tupl
             f"ceil(outsiders / {TILE}) AS outer_chunks",
             f"ceil(main.count / {TILE}) AS main_chunks",
             "outsiders * (outer_chunks + main_chunks) + main.count * outer_chunks AS tile_rows",
+            "outer_chunks > 1 AS crowded",
         )
     )
-    mixed_buckets = Lookup.of(mixed_buckets, "mixed-buckets", n_members)
-    ((n_rows,),) = mixed_buckets.rows.selectExpr("coalesce(sum(tile_rows), 0)").collect()
-    tiles = (
-        mixed_buckets.onto(members, "bucket", "inner")
-        .selectExpr(
-            "*",
-            "IF(label = main_label, outer_chunks + pmod(node, main_chunks), pmod(node, outer_chunks)) AS chunk",
-            "explode(sequence(0, outer_chunks + IF(label = main_label, 0, main_chunks) - 1)) AS other",
-        )
-        .selectExpr(
-            "xxhash64(bucket, least(chunk, other), greatest(chunk, other)) AS tile",
-            "CAST(sign(chunk - other) AS INT) AS side",
-            "label",
-            *MEMBER,
-        )
+    mixed = Lookup.of(mixed, "mixed-buckets", n_members)
+    return mixed, *mixed.rows.selectExpr("coalesce(sum(tile_rows), 0)", "count_if(crowded)").first()
+
+
+def _thinned(
+    members: DataFrame, labels: Lookup, nodes: DataFrame, keyed: DataFrame, method: Method
+) -> tuple[DataFrame, Lookup]:
+    """The members with finer buckets in place of the crowded ones, and the labels once each has tried a hub."""
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield pa.record_batch({"node": batch["node"], "elements": method.sets(batch["text"]).to_lists()})
+
+    with workspace(members.sparkSession) as result:
+        crowd = Lookup.of(members.where("crowded").select("node").distinct(), "crowd")
+        full_sets = materialize(_texts_of(crowd, keyed).mapInArrow(sets, "node long, elements array<long>"), "sets")
+        postings = result(prefix_postings(full_sets, _exactly(method.threshold)), "prefix-postings")
+
+    # A short page can be linked with all the others of its template, which are linked with nothing else.
+    spokes = postings.groupBy("node").agg(*exprs("max(struct(members, hub)).hub AS hub"))
+    spokes = labels.select("node AS hub", "label AS hub_label").onto(_labelled(spokes, labels), "hub")
+    spokes = Lookup.of(spokes.where("label <> coalesce(hub_label, hub)").selectExpr("node AS a", "hub AS b"), "spokes")
+    finer = postings.join(nodes, "node").select("bucket", *MEMBER)
+    thinned = materialize(members.where("NOT crowded").select(*finer.columns).union(finer), "members")
+    return thinned, _with_links(labels, _confirmed(spokes, keyed, method))
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of a mixed bucket's members in different components.
+
+    A bucket's outsiders fill its first chunks and its main component the rest. A tile pairs a chunk of
+    outsiders with itself (side 0) or with a later chunk (sides -1 and 1).
+    """
+    return members.selectExpr(
+        "*",
+        "IF(label = main_label, outer_chunks + pmod(node, main_chunks), pmod(node, outer_chunks)) AS chunk",
+        "explode(sequence(0, outer_chunks + IF(label = main_label, 0, main_chunks) - 1)) AS other",
+    ).selectExpr(
+        "xxhash64(bucket, least(chunk, other), greatest(chunk, other)) AS tile",
+        "CAST(sign(chunk - other) AS INT) AS side",
+        "label",
+        *MEMBER,
     )
-    return tiles, n_rows
 
 
 def _candidates(tiles: DataFrame, n_rows: int, method: Method, forest: bool) -> Lookup:
@@ -228,8 +269,7 @@ def _confirmed(pairs: Lookup, keyed: DataFrame, method: Method) -> Lookup:
         return pairs
     ends = pairs.rows.selectExpr("explode(array(a, b)) AS node").distinct()
     wanted = Lookup.of(ends, "candidate-nodes", 2 * pairs.count)
-    fetched = wanted.onto(keyed.select("node", "text"), "node", "left_semi").dropDuplicates(["node"])
-    fetched = Lookup.of(fetched, "candidate-texts")
+    fetched = Lookup.of(_texts_of(wanted, keyed), "candidate-texts")
     with_texts = pairs.rows.repartition(pairs.count // VERIFIED_PER_TASK + 1)
     for end in "ab":
         side = fetched.rows.toDF(end, f"text_{end}")
@@ -237,6 +277,10 @@ def _confirmed(pairs: Lookup, keyed: DataFrame, method: Method) -> Lookup:
     return Lookup.of(with_texts.mapInArrow(lambda batches: _verify(batches, method), "a long, b long"), "links")
 
 
+def _texts_of(nodes: Lookup, keyed: DataFrame) -> DataFrame:
+    return nodes.onto(keyed.select("node", "text"), "node", "left_semi").dropDuplicates(["node"])
+
+
 def _verify(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         distinct, (left, right) = distinct_texts(batch["text_a"], batch["text_b"])

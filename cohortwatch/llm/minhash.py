@@ -100,6 +100,7 @@ def near_duplicates(docs: DataFrame, method: BayesianMinHash | None = None) -> D
     Returns `doc_id`, `n_shingles`, `component_id` (the group's smallest id) and `kept` (the row has
     that id). Each row is placed by its own text, even if its id is repeated. A null id is the
     `component_id` only of a group that has no other. Other columns are ignored, and no rows give no rows.
+    A text needs about 20 times its size in memory while it is sketched or verified.
     """
     with workspace(docs.sparkSession) as result:
         groups = similarity_classes(docs, method or BayesianMinHash()).selectExpr(
@@ -109,7 +110,10 @@ def near_duplicates(docs: DataFrame, method: BayesianMinHash | None = None) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, method: BayesianMinHash | None = None) -> DataFrame:
-    """Keep exactly one row of each group of `near_duplicates`, with its smallest id. Texts without words all stay."""
+    """Keep exactly one row of each group of `near_duplicates`, with its smallest id. Texts without words all stay.
+
+    All columns pass through, whatever their names, and no rows give no rows.
+    """
     with workspace(docs.sparkSession) as result:
         rows = similarity_classes(docs, method or BayesianMinHash()).where("size > 0").groupBy("key")
         rows = rows.agg(*exprs("bool_or(leads) AS leads", "count(*) AS repeats"))

@@ -60,6 +60,28 @@ def test_a_group_of_many_tiles_among_odd_rows_loses_no_link(spark, as_if_huge, m
     ]
 
 
+def templated(n, own_words):
+    """Pages that share 200 words and differ in the rest."""
+    return [f"{prose(4, 200)} {' '.join(f'p{page}w{at}' for at in range(own_words(page)))}" for page in range(n)]
+
+
+def test_pages_of_one_template_cost_a_fixed_number_of_tile_rows_each(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE", 16)
+    screened, candidates = [], linking._candidates
+
+    def counted(tiles, n_rows, method, forest):
+        screened.append(n_rows)
+        return candidates(tiles, n_rows, method, forest)
+
+    monkeypatch.setattr(linking, "_candidates", counted)
+    # One page is the bare template. It is linked with those that add 34 words or fewer, and they with nothing else.
+    texts, method = templated(500, lambda page: page and 25 + page % 20), BayesianMinHash(0.85)
+    found = records(near_duplicates(documents(spark, texts), method))
+    assert [row["component_id"] for row in found] == brute_force_classes(list(map(shingle_set, texts)), 85)
+    assert sum(row["kept"] for row in found) == 251
+    assert screened[0] < len(texts) * method.bands and sum(screened[1:]) < len(texts)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 200), prose(2, 200), prose(3, 200)
     texts = [first, first, edited(first, 1, 1), first, second, third, third, None, None]
