@@ -3,8 +3,11 @@
 The model keeps every n-gram of the training texts, so it grows with them and no machine holds it.
 The corpus is cut into blocks instead. Each block sends its distinct n-grams, with its own counts, to
 shards chosen by hash, and gets their corpus-wide counts back. From those it builds the part of the
-automaton that its texts can reach, and traverses it. However common an n-gram is, it costs its shard
-one entry per block. N-grams are identified by 64-bit hashes.
+automaton that its texts can reach, and traverses it. N-grams are identified by 64-bit hashes.
+
+No block talks to more than `FAN_OUT` shards. Where there are more, requests pass through levels of relays, each of
+which settles one digit of the shard's number and adds up equal n-grams. So a level's messages grow in proportion
+to the corpus, and the commonest n-gram costs any node only about `FAN_OUT` entries.
 
 Smoothing is hierarchical Dirichlet (MacKay and Peto, 1995). With h' for the history h without its
 first word, and a(h) = strength * sqrt(c(h)):
@@ -17,6 +20,7 @@ a(h) / (c(h) + a(h)). The end token also serves as the history of a text's first
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,14 +30,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from xxhash import xxh3_64_intdigest
 
 from cohortwatch.llm.arrays import Ragged, chained, hashed_words, small_batches
 from cohortwatch.llm.corpus import shuffle_partitions, texts, workspace
-from cohortwatch.runtime import measured
+from cohortwatch.runtime import materialize, measured
 
 BLOCK_BYTES = 4 << 20
 NGRAMS_PER_SHARD = 500_000
+FAN_OUT = 1024
+GROUPS_PER_TASK = 3
 LANE_TOKENS = 64
 
 END_HASH = 0x9E3779B97F4A7C15
@@ -44,6 +51,8 @@ BLOCK_SCHEMA = (
     "doc_ids array<long>, training array<boolean>, lengths array<long>, vocabulary binary, tokens binary, "
     "n_tokens long, train_tokens long"
 )
+REQUEST_SCHEMA = "node long, sender long, ngrams array<long>, counts array<{}>"
+REPLY_SCHEMA = "node long, sender long, counts array<long>"
 SCORE_SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -58,7 +67,8 @@ def score_texts(docs: DataFrame, training: str = "true", order: int = 3, strengt
 
     Returns `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (N),
     the log10 probabilities `base_score` under the unigram model and `score` under the full model, and
-    the full model's `perplexity`.
+    the full model's `perplexity`. A text longer than a block is a block of its own, and needs about 40 times its
+    size in memory.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     if order < 1 or strength <= 0:
@@ -69,26 +79,71 @@ def score_texts(docs: DataFrame, training: str = "true", order: int = 3, strengt
         blocks, totals = measured(
             packed.selectExpr("monotonically_increasing_id() AS block", "*"),
             "token-blocks",
+            blocks="count(*)",
             tokens="coalesce(sum(n_tokens), 0)",
             training="coalesce(sum(train_tokens), 0)",
         )
-        shards = max(shuffle_partitions(spark), math.ceil(totals["tokens"] / NGRAMS_PER_SHARD))
+        route = _Route.to(max(shuffle_partitions(spark), math.ceil(totals["tokens"] / NGRAMS_PER_SHARD)))
         # One order is counted at a time, so that only one order's shuffle is on disk.
-        counts, distinct = zip(*(_corpus_counts(blocks, n, shards) for n in range(1, order + 1)))
-        model = _Model(order, strength, totals["training"], distinct[0], shards)
+        counts, distinct = zip(*(_corpus_counts(blocks, n, route) for n in range(1, order + 1)))
+        model = _Model(order, strength, totals["training"], distinct[0], route)
 
-        together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, counts).groupBy("block"))
+        replies = reduce(DataFrame.union, counts)
+        together = _grouped(blocks, "block", totals["blocks"]).cogroup(_grouped(replies, "sender", totals["blocks"]))
         scores = together.applyInArrow(lambda block, replies: _score(block, replies, model), SCORE_SCHEMA)
         return result(scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity"), "text-scores")
 
 
+@dataclass(frozen=True)
+class _Route:
+    """Levels of `fan ** levels` nodes each. Those of the last level are the shards."""
+
+    fan: int
+    levels: int
+
+    @classmethod
+    def to(cls, shards: int) -> _Route:
+        levels = next(levels for levels in itertools.count(1) if FAN_OUT**levels >= shards)
+        return cls(next(fan for fan in itertools.count(1) if fan**levels >= shards), levels)
+
+    @property
+    def nodes(self) -> int:
+        return self.fan**self.levels
+
+    def by_digit(self, ngrams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which n-grams are sent to a level and answered, and their digits in that order."""
+        digits = (ngrams // self.fan**level % self.fan).astype(np.min_scalar_type(self.fan))
+        order = np.argsort(digits, kind="stable")
+        return order, digits[order]
+
+    def requests(self, sender: int, level: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A sender's distinct n-grams, for the nodes whose numbers differ from its own in this level's digit alone."""
+        own = sender if level else xxh3_64_intdigest(sender.to_bytes(8)) % self.nodes
+        order, digits = self.by_digit(ngrams, level)
+        digits, sizes = np.unique(digits.astype(np.int64), return_counts=True)
+        return pa.table(
+            {
+                "node": own + (digits - own // self.fan**level % self.fan) * self.fan**level,
+                "sender": np.full(len(digits), sender),
+                "ngrams": Ragged.of_lengths(ngrams[order], sizes).to_lists(),
+                "counts": Ragged.of_lengths(counts[order], sizes).to_lists(),
+            }
+        )
+
+    def answers(self, level: int, ngrams: np.ndarray, replies: pa.Table) -> np.ndarray:
+        """The count that the replies to a sender's `requests` give each of its n-grams."""
+        totals, answered = np.empty(len(ngrams), np.int64), replies.sort_by("node")["counts"]
+        totals[self.by_digit(ngrams, level)[0]] = answered.combine_chunks().flatten().to_numpy()
+        return totals
+
+
 @dataclass(frozen=True)
 class _Model:
     order: int
     strength: float
     train_tokens: int
     distinct_tokens: int
-    shards: int
+    route: _Route
 
 
 @dataclass(frozen=True)
@@ -138,15 +193,13 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _by_shard(ngrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block's n-grams are sent and answered, and their shards in that order."""
-    shard = (ngrams % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    return order, shard[order]
+def _grouped(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """Groups dealt out a few to a task, so that tasks don't grow with the corpus."""
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), n_groups // GROUPS_PER_TASK), key).groupBy(key)
 
 
-def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, int]:
-    """The training counts of each block's n-grams, by shard, and the number of distinct n-grams in training."""
+def _corpus_counts(blocks: DataFrame, n: int, route: _Route) -> tuple[DataFrame, int]:
+    """The replies that give each block's n-grams their training counts, and the number of distinct ones in training."""
 
     def requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,29 +207,52 @@ def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> tuple[DataFrame, i
                 block = _Block.read(batch, row)
                 ngrams, positions, which = block.ngrams(n)
                 counts = np.bincount(which[block.tokens.spread(block.training)[positions]], minlength=len(ngrams))
-                order, of_ngram = _by_shard(ngrams, shards)
-                shard, sizes = np.unique(of_ngram.astype(np.int64), return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "shard": shard,
-                        "block": np.full(len(shard), number),
-                        "ngrams": Ragged.of_lengths(ngrams[order], sizes).to_lists(),
-                        "counts": Ragged.of_lengths(counts[order].astype(np.int32), sizes).to_lists(),
-                    }
-                )
-
-    def replies(asked: pa.Table) -> pa.Table:
-        ngrams = asked["ngrams"].combine_chunks()
-        which, _ = pd.factorize(ngrams.flatten().to_numpy())
-        totals = np.bincount(which, asked["counts"].combine_chunks().flatten().to_numpy()).astype(np.int64)
-        counts = Ragged.of_lengths(totals[which], ngrams.value_lengths().to_numpy()).to_lists()
-        seen = np.count_nonzero(totals) * (np.arange(len(asked)) == 0)
-        return pa.table({"shard": asked["shard"], "block": asked["block"], "counts": counts, "seen": seen})
-
-    asked = blocks.mapInArrow(requests, "shard long, block long, ngrams array<long>, counts array<int>")
-    answered = asked.groupBy("shard").applyInArrow(replies, "shard long, block long, counts array<long>, seen long")
-    stored, figures = measured(answered, "ngram-counts", distinct="coalesce(sum(seen), 0)")
-    return stored.selectExpr("block", f"{n} AS n", "shard", "counts"), figures["distinct"]
+                yield from route.requests(number, 0, ngrams, counts.astype(np.int32)).to_batches()
+
+    replies, distinct = _answered(blocks.mapInArrow(requests, REQUEST_SCHEMA.format("int")), route, 0)
+    return replies.selectExpr("sender", f"{n} AS n", "node", "counts"), distinct
+
+
+class _Inbox:
+    """The requests that have reached one node: their distinct `ngrams`, and the `counts` that they add up to."""
+
+    def __init__(self, requests: pa.Table):
+        self._requests = requests.sort_by("sender")
+        asked, counts = (self._requests[name].combine_chunks() for name in ("ngrams", "counts"))
+        which, self.ngrams = pd.factorize(asked.flatten().to_numpy().view(np.uint64))
+        self._which = Ragged.of_lengths(which, asked.value_lengths().to_numpy())
+        self.counts = np.bincount(which, counts.flatten().to_numpy()).astype(np.int64)
+
+    def replies(self, totals: np.ndarray) -> pa.Table:
+        counts = Ragged(totals[self._which.values], self._which.offsets).to_lists()
+        return self._requests.select(["node", "sender"]).append_column("counts", counts)
+
+
+def _answered(requests: DataFrame, route: _Route, level: int) -> tuple[DataFrame, int]:
+    """The stored replies to the requests that go to a level, and the number of n-grams with a count."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        seen = np.count_nonzero(inbox.counts) * (np.arange(len(received)) == 0)
+        return inbox.replies(inbox.counts).append_column("seen", [seen])
+
+    def pass_on(node: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return route.requests(node[0].as_py(), level + 1, inbox.ngrams, inbox.counts)
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        inbox = _Inbox(received)
+        return inbox.replies(route.answers(level + 1, inbox.ngrams, replies))
+
+    if level + 1 == route.levels:
+        answered = _grouped(requests, "node", route.nodes).applyInArrow(answer, f"{REPLY_SCHEMA}, seen long")
+        stored, figures = measured(answered, "ngram-counts", distinct="coalesce(sum(seen), 0)")
+        return stored, figures["distinct"]
+    with workspace(requests.sparkSession) as result:
+        relays = _grouped(materialize(requests, "ngram-requests"), "node", route.nodes)
+        later, distinct = _answered(relays.applyInArrow(pass_on, REQUEST_SCHEMA.format("long")), route, level + 1)
+        relayed = relays.cogroup(_grouped(later, "sender", route.nodes)).applyInArrow(pass_back, REPLY_SCHEMA)
+        return result(relayed, "ngram-counts"), distinct
 
 
 class _Automaton:
@@ -195,9 +271,8 @@ class _Automaton:
 
         for n in range(1, model.order + 1):
             ngrams, positions, which = block.ngrams(n)
-            answers = replies.filter(replies["n"].to_numpy() == n).sort_by("shard")["counts"]
-            count, at = np.empty(len(ngrams), np.int64), np.empty(len(ngrams), np.int64)
-            count[_by_shard(ngrams, model.shards)[0]] = answers.combine_chunks().flatten().to_numpy()
+            count = model.route.answers(0, ngrams, replies.filter(replies["n"].to_numpy() == n))
+            at = np.empty(len(ngrams), np.int64)
             at[which] = positions
             history, suffix, seen = state_at[at - 1], state_at[at], count > 0
             if n == 1:

@@ -47,6 +47,25 @@ def test_scores_of_odd_long_and_repeated_rows_over_many_blocks(spark, monkeypatc
     assert [row["score"] for row in scored] == pytest.approx(brute_force(texts, training, order, 2), rel=1e-10)
 
 
+def test_relays_bound_the_messages_of_every_node_and_change_no_score(spark, monkeypatch):
+    for name, value in {"BLOCK_BYTES": 1000, "NGRAMS_PER_SHARD": 100, "FAN_OUT": 4, "GROUPS_PER_TASK": 20}.items():
+        monkeypatch.setattr(language_model, name, value)
+    messages, answered = [], language_model._answered
+
+    def counted(requests, route, level):
+        replies, distinct = answered(requests, route, level)
+        messages.append(replies.select("sender", "node").collect())
+        return replies, distinct
+
+    monkeypatch.setattr(language_model, "_answered", counted)
+    texts = [None, *(edited(prose(seed % 5, 100), seed, 20) for seed in range(60))]
+    scored = records(score_texts(documents(spark, texts), order=2, strength=2))
+    assert [row["score"] for row in scored] == pytest.approx(brute_force(texts, texts, 2, 2), rel=1e-10)
+    assert len(messages) == 2 * 3
+    for senders, nodes in (zip(*of_level) for of_level in messages):
+        assert max(Counter(senders).values()) <= 4 and max(Counter(nodes).values()) <= 12
+
+
 def test_the_model_beats_unigrams_on_held_out_documents(spark):
     scored = jobs.language_model_scores(spark, scale_dir("sf0.01"))
     assert_matches_sql(scored.drop("score", "perplexity"), jobs_sql.UNIGRAM_SCORES, scale_dir("sf0.01"))
