@@ -1,8 +1,9 @@
 """Finding personal data by bootstrapped contextual extraction.
 
-Strict rules find the seeds: emails, IP addresses, card numbers and international phone numbers. Every
-identifier-like string of the corpus is an instance, and is tied to the lexical patterns that it occurs
-in: the words before it, the words around it, and its own shape. Trust then flows over that graph.
+Strict rules find the seeds: emails, IP addresses, card numbers and international phone numbers, and keys
+that are assigned to a word such as `token`. Every identifier-like string of the corpus, however short, is an
+instance, and is tied to the lexical patterns that it occurs in: the words before it, the words around it, and its
+own shape. Trust then flows over that graph.
 
 1. A pattern's confidence in a kind is the trust of its distinct instances of that kind, over the number
    of all its instances. Kinds thus compete, and a context that any identifier can follow wins nothing.
@@ -13,6 +14,7 @@ Each pass can carry trust one pattern further from the seeds. All steps are buil
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -42,15 +44,15 @@ SEEDS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", f"length({DIGITS}) BETWEEN 10 AND 15"),
 }
 
-# An instance is a number written in groups, or a token with a digit, an at sign or an underscore.
+# A further seed: a value of at least 12 characters, not all of them digits, that is assigned to a word for a secret.
+KEY = "key"
+KEY_VALUE = r"^(?=.*\p{L}).{12}"
+KEY_CONTEXT = r"""(?:password|passwd|secret|token|key)["']?\x20?[:=]\x20?["']?$"""
+
 MARKERS = "[0-9@_]"
 TOKEN = r"[\p{L}0-9@_.%+-]"
-INSTANCE = (
-    rf"(?<!{TOKEN})(?:\+?\(?[0-9]{{1,5}}\)?(?:[\x20.-]\(?[0-9]{{1,7}}\)?){{1,7}}(?![.-]?[\p{{L}}0-9@_])"
-    rf"|(?=[\p{{L}}.%+-]*+{MARKERS}){TOKEN}*[\p{{L}}0-9])"
-)
-MIN_INSTANCE_CHARS = 7
-CONTEXT_CHARS = 48
+PLAIN_WORD = rf"(?<!{TOKEN})(?![\p{{L}}.%+-]*+{MARKERS})[\p{{L}}.%+-]*\p{{L}}"
+CONTEXT_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -62,18 +64,41 @@ class Bootstrap:
         confidence: What a pattern needs to be accepted.
         doubt: Imagined untrusted instances of every pattern, so that a few coincidences prove nothing.
         examples: Known identifiers by kind, such as some customer numbers or revoked keys. They are fully
-            trusted wherever they occur as a whole instance, and their spans count as learned.
+            trusted wherever they stand by themselves, and their spans count as learned.
+        group_digits: The most digits in one group of a number that is written in groups. A longer run is an
+            instance of its own.
     """
 
     passes: int = 4
     confidence: float = 0.6
     doubt: float = 3.0
     examples: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    group_digits: int = 7
 
     @property
     def kinds(self) -> list[str]:
         """The kinds of the strict rules, and then the further ones of the examples."""
-        return list({**SEEDS, **self.examples})
+        return list(dict.fromkeys([*SEEDS, KEY, *self.examples]))
+
+    @property
+    def unmarked_examples(self) -> list[str]:
+        """The examples without a digit, an at sign or an underscore."""
+        return [value for values in self.examples.values() for value in values if not re.search(MARKERS, value)]
+
+    @property
+    def instance_rules(self) -> list[str]:
+        """What an instance is: a number in groups, a token with a marker, or an example; and a plain word.
+
+        The two sorts have separate patterns, so that `call 550177` doesn't vouch for `call back`. Only a plain
+        example can lend trust to a plain word, so without one they need not be looked at.
+        """
+        group = rf"\(?[0-9]{{1,{self.group_digits}}}\)?(?![.-]?[\p{{L}}@_]|[0-9])"
+        examples = {value for values in self.examples.values() for value in values}
+        several_tokens = (value for value in examples if re.search(r"[^\w@.%+-]|[\W_]\Z", value))
+        forms = [rf"{re.escape(value)}(?![\p{{L}}0-9])" for value in sorted(several_tokens, reverse=True)]
+        forms.append(rf"\+?{group}(?:[\x20.-]{group})++(?![.-][0-9])")
+        forms.append(rf"(?=[\p{{L}}.%+-]*+{MARKERS}){TOKEN}*[\p{{L}}0-9]")
+        return [f"(?<!{TOKEN})(?:{'|'.join(forms)})", *([PLAIN_WORD] if self.unmarked_examples else [])]
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -82,7 +107,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Positions count code points from 0, with the end exclusive. Spans are in order of start, then of
     `bootstrap.kinds`. Seeds of different kinds may overlap, and all are kept; a learned span that adds
     nothing to the spans before it is not. An empty or null text has an empty array. Copies of a text
-    count once towards a pattern.
+    count once towards a pattern, and of kinds with equal confidence the later one wins. A text takes time in
+    proportion to its length, and about ten times its size in memory.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     keyed = docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT_KEY} AS key")
@@ -94,6 +120,7 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     """The same rows, with marks such as `<EMAIL>` in place of what `find_personal_data` finds.
 
     Where a text changes, `n_chars` follows if there is such a column. Other rows stay exactly as they are.
+    All columns pass through, whatever their names, and no rows give no rows.
     """
     return redacted(lookup_join(boxed(docs, TEXT_KEY), _spans_by_text(docs, bootstrap), ["key"]))
 
@@ -103,8 +130,12 @@ def _spans_by_text(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     if bootstrap.passes < 1:
         raise ValueError("Bootstrapping needs at least one pass")
     with workspace(docs.sparkSession) as result:
-        marked = texts(docs, f"{TEXT_KEY} AS key").where(f"text RLIKE {literal(MARKERS)}")
-        parsed = marked.selectExpr("key", f"{_seed_spans()} AS seeds", f"{_mentions(bootstrap)} AS mentions")
+        keyed = texts(docs, f"{TEXT_KEY} AS key")
+        if not bootstrap.unmarked_examples:
+            # Every seed and every instance then holds a marker.
+            keyed = keyed.where(f"text RLIKE {literal(MARKERS)}")
+        of_sorts = (_mentions(bootstrap, sort) for sort in range(len(bootstrap.instance_rules)))
+        parsed = keyed.selectExpr("key", f"{_seed_spans()} AS seeds", f"concat({', '.join(of_sorts)}) AS mentions")
         parsed = materialize(parsed.dropDuplicates(["key"]), "mentions")
         mentions = parsed.selectExpr("key", "inline(mentions)")
         in_patterns = mentions.selectExpr("*", "explode(patterns) AS pattern")
@@ -144,11 +175,15 @@ def _seed_spans() -> str:
     return f"concat({', '.join(of_kinds)})"
 
 
-def _mentions(bootstrap: Bootstrap) -> str:
-    """The instances in `text`, each with its place, its hashed patterns, and its `seed_kind` if it is a seed."""
+def _mentions(bootstrap: Bootstrap, sort: int) -> str:
+    """One sort of instances in `text`, each with its place, its hashed patterns, and its `seed_kind` if it is a seed.
+
+    Context words are whole, in lower case and with 9 for every digit. White space and instances' edges part them.
+    """
 
-    def context(side: str, pattern: str) -> str:
-        return f"regexp_extract(regexp_replace(lower({side}), '[0-9]', '9'), {literal(pattern)}, 1)"
+    def first_words(text: str, n: int) -> str:
+        words = f"slice(array_remove(split({text}, '\\\\s++', {n + 2}), ''), 1, {n})"
+        return f"transform({words}, word -> translate(word, '012345678', '999999999'))"
 
     is_seed = [
         f"WHEN IF(value RLIKE {literal(f'^(?:{pattern})$')}, {test}, false) THEN {kind}"
@@ -156,32 +191,35 @@ def _mentions(bootstrap: Bootstrap) -> str:
     ]
     for name, values in bootstrap.examples.items():
         is_seed.append(f"WHEN {is_among('value', values)} THEN {bootstrap.kinds.index(name)}")
-    # Where a rule's own test has ruled on a number, looking alike is no evidence.
-    ruled_on = literal(f"^(?:{SEEDS['ip'][0]}|{SEEDS['card'][0]})$")
+    is_assigned = f"array_join(reverse(before), ' ') RLIKE {literal(KEY_CONTEXT)} AND value RLIKE {literal(MARKERS)}"
+    is_seed.append(f"WHEN value RLIKE {literal(KEY_VALUE)} AND {is_assigned} THEN {bootstrap.kinds.index(KEY)}")
+    # Where a rule's own test has ruled on a number, looking alike is no evidence. Nor is it among plain words.
+    says_nothing = f"value RLIKE {literal(f'^(?:{SEEDS["ip"][0]}|{SEEDS["card"][0]}|[^0-9@_]++)$')}"
     shape = r"regexp_replace(regexp_replace(value, '\\p{L}+', 'a'), '[0-9]', '9')"
+    lengths = range(1, CONTEXT_WORDS + 1)
     patterns = (
-        "IF(word_before = '', NULL, xxhash64('before', word_before))",
-        "IF(words_before = '', NULL, xxhash64('before', words_before))",
-        "IF(word_after = '', NULL, xxhash64('around', word_before, word_after))",
-        f"IF(value RLIKE {ruled_on}, NULL, xxhash64('shape', {shape}))",
+        *(f"IF(size(before) < {n}, NULL, xxhash64({sort}, 'before', slice(before, 1, {n})))" for n in lengths),
+        f"IF(size(after) = 0, NULL, xxhash64({sort}, 'around', coalesce(get(before, 0), ''), after))",
+        f"IF({says_nothing}, NULL, xxhash64('shape', {shape}))",
     )
+    earlier = (f"get(all_found, at - {back}).{part}" for back in reversed(lengths) for part in ("value", "after"))
+    # Only the first instance's `before` is not also the `after` of another.
+    lead_in = f"concat_ws(' ', IF(at < {CONTEXT_WORDS}, all_found[0].before, NULL), {', '.join(earlier)})"
     mention = let(
         "struct(m.start AS start, m.end AS end, xxhash64(value) AS instance, "
         f"CASE {' '.join(is_seed)} END AS seed_kind, "
         f"array_compact(array({', '.join(patterns)})) AS patterns)",
         value="m.value",
-        lead_in=f"right(m.before, {CONTEXT_CHARS})",
-        word_before=context("lead_in", r"(\S+)\s*\z"),
-        words_before=context("lead_in", r"(\S+\s+\S+)\s*\z"),
-        word_after=context(f"left(m.after, {CONTEXT_CHARS})", r"^\s*(\S+)"),
+        before=f"transform({first_words(f'reverse({lead_in})', CONTEXT_WORDS)}, word -> lower(reverse(word)))",
+        after=first_words("lower(concat_ws(' ', m.after, get(all_found, at + 1).value))", 1),
     )
-    long_enough = f"filter({located('text', INSTANCE)}, m -> m.end - m.start >= {MIN_INSTANCE_CHARS})"
-    return f"transform({long_enough}, m -> {mention})"
+    return let(f"transform(all_found, (m, at) -> {mention})", all_found=located("text", bootstrap.instance_rules[sort]))
 
 
 def _accepted_patterns(mentions: DataFrame, bootstrap: Bootstrap) -> Lookup:
     """Each `pattern` that earns enough `confidence` in a `kind`."""
-    graph = materialize(mentions.select("pattern", "instance", "seed_kind").distinct(), "pattern-graph")
+    ties = mentions.groupBy("pattern", "instance").agg(*exprs("min(seed_kind) AS seed_kind"))
+    graph = materialize(ties, "pattern-graph")
     accepted = _confident(graph.selectExpr("pattern", "seed_kind AS kind", "1D AS trust"), bootstrap)
     for _ in range(bootstrap.passes - 1):
         discovered = accepted.onto(graph.where("seed_kind IS NULL"), "pattern", "inner").groupBy("instance")

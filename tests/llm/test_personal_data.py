@@ -55,6 +55,9 @@ def test_the_shared_documents(spark):
         assert row["base_sha256"] == sha256(",".join(written).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in RULES] == [sum(span[0] == kind for span in expected) for kind in RULES]
         assert [span for span in row["spans"].split(",") if span in written] == written
+        keys = re.finditer('(?i)(?<=token = ")[0-9a-f]{40}', texts[row["doc_id"]])
+        assert all(f"key:{key.start()}:{key.end()}" in row["spans"].split(",") for key in keys)
+        assert re.search("(?i)[0-9a-f]{16}", texts[row["doc_id"]]) or expected or not row["spans"]
 
 
 def test_seeds_in_awkward_long_and_repeated_rows(spark):
@@ -90,6 +93,44 @@ def test_known_keys_lead_to_unknown_ones(spark):
     assert [row["text"] for row in redacted] == [re.sub("[0-9a-f]{40}", "<KEY>", text) for text in texts]
 
 
+def test_short_plain_and_spaced_identifiers_are_redacted(spark):
+    known = [f"horse{letter}" for letter in "abcdefghi"]
+    texts = {
+        "call 550177 or call back": "call <PHONE> or call back",
+        "ref AB1234, not AB12345": "ref <CUSTOMER>, not AB12345",
+        f"said {known[0]}. open sesame! {known[0]}s": f"said <PASSWORD>. <PASSWORD> {known[0]}s",
+        f"{'pass' * 20}word staple": f"{'pass' * 20}word <PASSWORD>",
+        f"by{'pass' * 20}word staple": f"by{'pass' * 20}word staple",
+    }
+    teaching = [*(f"call +1 202 555 01{n:02}" for n in range(9)), *(f"{'pass' * 20}word {word}" for word in known)]
+    bootstrap = Bootstrap(examples={"customer": ["AB1234"], "password": [*known, "open sesame!"]})
+    redacted = records(redact_personal_data(documents(spark, [*texts, *teaching]), bootstrap))
+    assert [row["text"] for row in redacted[: len(texts)]] == list(texts.values())
+
+
+def test_the_whole_bootstrap_equals_plain_python(spark):
+    draw, bootstrap = random.Random(2), Bootstrap(passes=3, confidence=0.3, doubt=1.0)
+    kinds = {f"u{n}@example.com": "email" for n in range(12)} | {f"10.0.0.{n}": "ip" for n in range(12)}
+    values = [*kinds, *map(str, range(70))]
+    mentions = {(draw.choice("abcdefghi") + draw.choice("jklmnopq"), draw.choice(values)) for _ in range(170)}
+    mentions = sorted(mentions | {("tie", value) for value in values[10:14]})
+
+    trust, accepted, sizes = {value: (1, kind) for value, kind in kinds.items()}, {}, [None]
+    while len(sizes) <= bootstrap.passes and sizes[-2:] != sizes[-1:] * 2:
+        for context in {context for context, _ in mentions}:
+            lent = [trust.get(value, (0, None)) for word, value in mentions if word == context]
+            best = max((sum(share for share, of in lent if of == kind) / (len(lent) + 1), kind) for kind in RULES)
+            accepted |= {context: best} if best[0] >= bootstrap.confidence else {}
+        for value in set(values) - kinds.keys():
+            trust[value] = max((accepted[word] for word in accepted if (word, value) in mentions), default=(0, None))
+        sizes.append(len(accepted))
+
+    found = records(find_personal_data(documents(spark, [" ".join(mention) for mention in mentions]), bootstrap))
+    expected = [[accepted[word][1]] if word in accepted and value not in kinds else [] for word, value in mentions]
+    assert [[kind for kind, _, _ in spans(row, True)] for row in found] == expected
+    assert sizes[1] < sizes[2] and accepted["tie"][1] == "ip"
+
+
 def test_redaction_marks_spans_and_leaves_other_rows_alone(spark):
     texts = [f"😀 ana@example.com, {CARD}\nat 10.0.0.1", "1.2.3.4@example.com 😀", "é 10.0.0.1" * 600, *ODD_TEXTS]
     expected = ["😀 <EMAIL>, <CARD>\nat <IP>", "<EMAIL> 😀", "é <IP>" * 600, *ODD_TEXTS]
