@@ -1,6 +1,6 @@
 """A quality classifier whose prior comes from the document's site, by hierarchical empirical Bayes.
 
-A logistic model of a text's statistics gives each document's evidence, a log likelihood ratio. The
+A logistic model of a text's statistics and wording gives each document's evidence, a log likelihood ratio. The
 model's probabilities are then summed over all documents of each host, and of each path within it.
 Every level is a beta-binomial model whose strength is estimated from how much its sites differ, so a
 sparse path is shrunk towards its host, and a sparse host towards the corpus. A document's posterior
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwatch.functions.sql import exprs, literal
-from cohortwatch.llm.arrays import WHITESPACE, bytes_of, hashed_words, shingles, small_batches
-from cohortwatch.llm.corpus import ROW_KEY, boxed, texts, verdicts, workspace
+from cohortwatch.llm.arrays import WHITESPACE, Ragged, bytes_of, hashed_words, numpy_columns, shingles, small_batches
+from cohortwatch.llm.corpus import ROW_KEY, TEXT_KEY, boxed, texts, verdicts, workspace
 from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.runtime import materialize, measured
 
@@ -26,6 +26,11 @@ LEVELS = ("host", "path")
 RIDGE = 1.0
 # Bounds on a level's strength, in documents. The lower keeps a site's rate away from certainty.
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 1e6
+WORD_BUCKETS = 1 << 17
+WORD_FOLDS = 4
+WORD_FOLD = f"pmod({TEXT_KEY}, {WORD_FOLDS}) AS fold"
+# Imagined occurrences of every word, shared between the classes as all words are.
+WORD_SMOOTHING = 4.0
 PUNCTUATION = b".,;:?'\"()-"
 
 
@@ -36,8 +41,8 @@ class QualityModel:
     Attributes:
         host, path: SQL expressions for a document's site and its section of that site. Null is a value.
         threshold: The posterior probability of being good that keeps a document.
-        sample_rows: The most labelled documents on which the text model is fitted, chosen by hash. Site
-            rates always come from all documents.
+        sample_rows: The most labelled documents on which each of the text model's two parts is fitted, chosen by
+            hash. Site rates always come from all documents.
     """
 
     host: str = "source"
@@ -57,8 +62,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, model: QualityModel = Q
 
     Returns `doc_id`, `text_probability` (from the text alone), `host_rate` and `path_rate` (the shrunk
     shares of good documents), `posterior` and `kept`. A text without words has probability 0 and is
-    rejected. Null labels are ignored, repeated ones vote, and unless both classes are labelled all
-    texts with words are taken for good.
+    rejected. Null labels are ignored, repeated ones vote with a tie going to good, and unless both classes are
+    labelled all texts with words are taken for good. A text needs about 20 times its size in memory.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as result:
@@ -66,7 +71,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, model: QualityModel = Q
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, model: QualityModel = QualityModel()) -> DataFrame:
-    """The rows that `classify_quality` keeps."""
+    """The rows that `classify_quality` keeps, with all their columns whatever their names. No rows give no rows."""
     with workspace(docs.sparkSession) as result:
         rejected = result(_judged(docs, labels, model).where("NOT kept").select("key").distinct(), "rejected")
     return lookup_join(boxed(docs, _key(model)), rejected, ["key"], "left_anti").select("row.*")
@@ -84,7 +89,9 @@ def _key(model: QualityModel) -> str:
 def _judged(docs: DataFrame, labels: DataFrame, model: QualityModel) -> DataFrame:
     keyed = texts(docs, f"{_key(model)} AS key", *(f"{site} AS {level}" for site, level in zip(_sites(model), LEVELS)))
     schema = "doc_id long, key long, host long, path long, has_words boolean, features array<float>"
-    described = materialize(keyed.mapInArrow(_describe, schema), "text-features")
+    word_ratios = _word_ratios(docs, labels, model.sample_rows)
+    features = keyed.selectExpr("*", WORD_FOLD).mapInArrow(lambda batches: _describe(batches, word_ratios), schema)
+    described = materialize(features, "text-features")
     log_odds, prior_log_odds = _fit(_sample(described, labels, model.sample_rows))
 
     rows = described.selectExpr("doc_id", "key", *LEVELS, "has_words", f"{log_odds} AS log_odds")
@@ -135,8 +142,39 @@ def _strength(sites: DataFrame, level: str, parent_rate: str) -> float:
     return min(max(1 / correlation - 1, MIN_STRENGTH), MAX_STRENGTH)
 
 
-def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Statistics of each whole text that hardly depend on its language or length."""
+def _word_buckets(words: Ragged) -> Ragged:
+    return Ragged((words.values % WORD_BUCKETS).astype(np.int32), words.offsets).as_sets()
+
+
+def _word_ratios(docs: DataFrame, labels: DataFrame, limit: int) -> np.ndarray:
+    """For each fold of the texts, every hashed word's log ratio of good to bad among the other folds' labelled texts.
+
+    No text, nor any copy of it, is thus judged by ratios that its own label has shaped.
+    """
+    shape = (WORD_FOLDS, 2, WORD_BUCKETS)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape, np.int64)
+        for batch in small_batches(batches):
+            words = _word_buckets(hashed_words(batch["text"]))
+            np.add.at(totals, (*map(words.spread, numpy_columns(batch, "fold", "good")), words.values), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(totals), "n": totals[totals > 0]})
+
+    chosen = Lookup.of(_lowest_keys(verdicts(labels).selectExpr("*", "xxhash64(doc_id) AS key"), limit), "word-labels")
+    labelled = chosen.onto(texts(docs), "doc_id", "inner").selectExpr("text", "CAST(good AS INT) AS good", WORD_FOLD)
+    by_task = labelled.mapInArrow(count, "cell long, n long")
+    cells, totals = numpy_columns(by_task.groupBy("cell").agg(*exprs("sum(n) AS n")).toArrow(), "cell", "n")
+    counts = np.zeros(shape)
+    counts.flat[cells] = totals
+
+    others = counts.sum(axis=0) - counts
+    shares = (others.sum(axis=2, keepdims=True) + 1) / (others.sum(axis=(1, 2), keepdims=True) + 2)
+    bad, good = np.log(others / shares + WORD_SMOOTHING).swapaxes(0, 1)
+    return (good - bad).astype(np.float32)
+
+
+def _describe(batches: Iterable[pa.RecordBatch], word_ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Statistics of each whole text that hardly depend on its language or length, and the mean ratio of its words."""
     ascii_bytes = bytes(range(128))
     symbols = bytes(byte for byte in ascii_bytes.translate(None, WHITESPACE + PUNCTUATION) if not chr(byte).isalnum())
     classes = (symbols, PUNCTUATION, ascii_bytes[ord("A") : ord("Z") + 1], b"0123456789", WHITESPACE)
@@ -152,7 +190,11 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         echoes = (words.values == np.roll(words.values, 1)) & (words.places() > 0)
         shares.append(words.sums(echoes) / (words.lengths + 2))
 
-        features = np.column_stack([*shares, *np.sqrt(shares)]).astype(np.float32)
+        buckets = _word_buckets(words)
+        ratios = word_ratios[buckets.spread(batch["fold"].to_numpy()), buckets.values]
+        wording = buckets.sums(ratios, np.float64) / (buckets.lengths + 10)
+
+        features = np.column_stack([*shares, *np.sqrt(shares), wording]).astype(np.float32)
         listed = pa.FixedSizeListArray.from_arrays(features.ravel(), features.shape[1]).cast(pa.list_(pa.float32()))
         carried = {name: batch[name] for name in ("doc_id", "key", *LEVELS)}
         yield pa.record_batch(carried | {"has_words": words.lengths > 0, "features": listed})
@@ -162,11 +204,15 @@ def _sample(described: DataFrame, labels: DataFrame, limit: int) -> pa.Table:
     """The features and verdicts of at most `limit` labelled documents, those with the lowest keys."""
     usable = described.where("has_words AND doc_id IS NOT NULL").select("doc_id", "key", "features")
     labelled = usable.dropDuplicates(["key"]).join(verdicts(labels), "doc_id")
-    labelled, figures = measured(labelled, "labelled", n="count(*)")
+    return _lowest_keys(labelled, limit).select("features", "good").toArrow()
+
+
+def _lowest_keys(rows: DataFrame, limit: int) -> DataFrame:
+    rows, figures = measured(rows, "labelled", n="count(*)")
     if figures["n"] > 2 * limit:
         # Keys are uniform, so this spares the final merge all but about twice the rows that it needs.
-        labelled = labelled.where(f"key < {int(2**64 * 2 * limit / figures['n']) - 2**63}")
-    return labelled.orderBy("key").limit(limit).select("features", "good").toArrow()
+        rows = rows.where(f"key < {int(2**64 * 2 * limit / figures['n']) - 2**63}")
+    return rows.orderBy("key").limit(limit)
 
 
 def _fit(sample: pa.Table) -> tuple[str, float]:

@@ -9,7 +9,7 @@ from cohortwatch.llm.byte_pairs import decode_ids
 from cohortwatch.llm.jobs import BYTE_RANKS, read_table
 from cohortwatch.llm.vocabularies import tokenizer_file
 from cohortwatch.runtime import materialize
-from tests.llm.corpora import edited, prose, records
+from tests.llm.corpora import documents, edited, label_table, prose, records, with_clashes
 from tests.support import scale_dir
 
 PLANTED = {
@@ -56,3 +56,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_corpus):
 
 def test_an_empty_corpus(spark, write_corpus):
     assert not records(corpus_pipeline.run(spark, write_corpus(lambda name, table: table.slice(0, 0))))
+
+
+def test_null_ids_clashing_columns_and_a_very_long_text(spark, tmp_path):
+    texts = [prose(1, 60_000), f"{prose(2, 90)} 10.0.0.1", prose(3, 90), prose(3, 90), None, ""]
+    docs = with_clashes(documents(spark, texts, [1, None, 2, 2, 3, None], [None] * 6, [None] * 6))
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(label_table(spark, [(None, 1), (1, None)]).toArrow(), tmp_path / "labels.parquet")
+    decoded = records(decode_ids(corpus_pipeline.run(spark, str(tmp_path)), tokenizer_file(BYTE_RANKS)))
+    expected = [(1, texts[0]), (2, texts[2]), (None, texts[1].replace("10.0.0.1", "<IP>"))]
+    assert [(row["doc_id"], row["decoded"].decode()) for row in decoded] == expected

@@ -1,5 +1,7 @@
 """Held-out accuracy, and how sites shift the verdict on a doubtful text."""
 
+import random
+
 import pytest
 
 from cohortwatch.llm.jobs import read_table
@@ -7,6 +9,8 @@ from cohortwatch.llm.quality_classifier import QualityModel, classify_quality, k
 from tests.llm.corpora import ODD_TEXTS, documents, label_table, prose, records, shared_rows, with_clashes, words_of
 from tests.support import scale_dir
 
+WORDINGS = ["cheap pills bonus prize offer click", "river stone light field music bread"]
+
 
 def junk(seed):
     """Prose that is deliberately corrupted for the test."""
@@ -41,6 +45,50 @@ def test_sites_shift_equal_texts_and_sparse_sites_stay_near_their_parents(spark)
     assert probes[2]["path_rate"] == pytest.approx(probes[2]["host_rate"])
 
 
+def worded(seed, good):
+    """Prose with some words of one of two lists, which are alike in every statistic."""
+    words = words_of(prose(seed, 50)) + random.Random(seed).choices(WORDINGS[good].split(), k=8)
+    return " ".join(random.Random(-seed).sample(words, len(words)))
+
+
+def test_classes_that_differ_only_in_wording_are_told_apart(spark):
+    docs = documents(spark, [worded(seed, seed % 2) for seed in range(400)])
+    judged = records(classify_quality(docs, label_table(spark, [(seed, seed % 2) for seed in range(200)])))
+    assert sum(row["kept"] == row["doc_id"] % 2 for row in judged[200:]) >= 195
+
+
+def test_rates_and_posteriors_equal_plain_python(spark):
+    draw = random.Random(4)
+    sites = [(draw.choice("abcdef"), draw.choice("xyz")) for _ in range(400)]
+    good = [draw.random() < 0.1 + 0.1 * "abcdef".index(host) + 0.3 * (path == "x") for host, path in sites]
+    docs = documents(spark, [worded(*each) for each in enumerate(good)], None, *zip(*sites))
+    judged = records(classify_quality(docs, label_table(spark, enumerate(map(int, good[:60])))))
+    chances = [row["text_probability"] for row in judged]
+
+    def totals(depth):
+        members = {}
+        for site, chance in zip(sites, chances):
+            members.setdefault(site[:depth], []).append(chance)
+        return {site: (sum(own), len(own)) for site, own in members.items()}
+
+    def strength(level, parent):
+        spreads = {site: parent(site) * (1 - parent(site)) for site in level}
+        excess = sum((total - n * parent(site)) ** 2 / n - spreads[site] for site, (total, n) in level.items())
+        return sum((n - 1) * spreads[site] for site, (_, n) in level.items()) / excess - 1
+
+    def shrunk(site_totals, parent, weight, without=None):
+        return (site_totals[0] - (without or 0) + weight * parent) / (site_totals[1] - (without is not None) + weight)
+
+    hosts, paths, overall = totals(1), totals(2), (sum(chances) + 1) / (len(chances) + 2)
+    host_weight = strength(hosts, lambda site: overall)
+    path_weight = strength(paths, lambda site: shrunk(hosts[site[:1]], overall, host_weight))
+    assert min(host_weight, path_weight) > 2
+    for row, site, chance in zip(judged, sites, chances):
+        rate = shrunk(paths[site], shrunk(hosts[site[:1]], overall, host_weight, chance), path_weight, chance)
+        odds = chance / (1 - chance) * rate / (1 - rate) * good[:60].count(False) / good[:60].count(True)
+        assert (row["path_rate"], row["posterior"]) == pytest.approx((rate, odds / (1 + odds)))
+
+
 def test_the_filter_on_odd_long_and_repeated_rows(spark, as_if_huge):
     texts = [*(junk(seed) if seed % 2 else prose(seed, 60) for seed in range(60)), None, " ", prose(1, 5000)]
     texts += [prose(2, 50), prose(2, 50), junk(3), prose(4, 50), junk(5)]
