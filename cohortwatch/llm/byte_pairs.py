@@ -44,7 +44,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, decode: bool = False) -> Data
     """Encode each match of `splitting.SPLIT_PATTERN` by the ranks of a `.tiktoken` file, without special tokens.
 
     Returns `doc_id` and the array `ids`, which is empty for an empty or null text. With `decode`, the
-    same tasks also return the ids' bytes in `decoded`, as `decode_ids` would.
+    same tasks also return the ids' bytes in `decoded`, as `decode_ids` would. A long text is held whole in one task,
+    with memory in proportion to its length.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     ranks = _shared_ranks(docs.sparkSession, ranks_file)
@@ -62,6 +63,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Turn arrays of `ids` back into bytes: `doc_id` and `decoded`.
 
     A null array gives no bytes. A null id, or one outside the vocabulary, gives U+FFFD.
+    Other columns are ignored, and no rows give no rows.
     """
     ranks = _shared_ranks(encoded.sparkSession, ranks_file)
 

@@ -45,9 +45,9 @@ def plan_mix(
         seed: Draws depend only on this and on the rows, not on their order or partitioning.
 
     Returns `doc_id`, `size` (words), its source's `source_size` and `target`, `taken` (words) and
-    `copies`. A source's last undecided document is rounded to the nearer side, so the source misses
-    its target by half that document at most. Rows equal in id, source and text count as one document
-    and get the same copies. A text without words has size 0 and is not taken.
+    `copies`. A source's last undecided document is rounded to the nearer side, and up from one half, so the
+    source misses its target by half that document at most. Rows equal in id, source and text count as one document
+    and get the same copies. A text without words has size 0 and is not taken; a long one is only counted.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as result:
@@ -59,7 +59,7 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The mixed corpus: every row as many times as `plan_mix` says."""
+    """The mixed corpus: every row as often as `plan_mix` says, with all its columns. No rows give no rows."""
     with workspace(docs.sparkSession) as result:
         plan = _plan(docs, weights, share, max_copies, seed)
         copies = result(plan.where("copies > 0").select("key", "copies").distinct(), "mix-copies")

@@ -68,7 +68,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, control: RiskControl
         base_failed: There are under 20 words, or over 30% are repeated. A null text has no words.
         kept: The document passes the base rules, and no signal is above its stratum's cutoff.
         broken_rules: The names of the rules whose cutoff it exceeds.
+        cutoffs: Whether its stratum's are its `own`, `pooled`, or `uncertified`, so that only the base rules apply.
 
+    Of rungs with equally many errors, the most lenient is chosen. A text's words are held and sorted in memory.
     Null labels are ignored, repeated ones vote, and copies of a text count as one holdout document.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
@@ -79,7 +81,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, control: RiskControl
         judged = cutoffs.select("pool", "rung").onto(_pooled(measures, strata), "pool")
         judged = judged.selectExpr("*", f"array_compact(array({', '.join(broken)})) AS broken_rules")
         verdict = "NOT base_failed AND size(broken_rules) = 0 AS kept"
-        return result(judged.selectExpr("doc_id", *COUNTS, "base_failed", verdict, "broken_rules"), "quality-rules")
+        origin = "CASE WHEN rung IS NULL THEN 'uncertified' WHEN pool = 0 THEN 'pooled' ELSE 'own' END AS cutoffs"
+        columns = ("doc_id", *COUNTS, "base_failed", verdict, "broken_rules", origin)
+        return result(judged.selectExpr(*columns), "quality-rules")
 
 
 def certified_cutoffs(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:

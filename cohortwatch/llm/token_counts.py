@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     A character outside the vocabulary counts once per UTF-8 byte if the model has byte pieces, and
     otherwise a run of such characters counts once. An empty or null text has no tokens, and no start or
-    end token is added. Returns `doc_id`, `n_tokens` and the segmentation's `score`.
+    end token is added. Returns `doc_id`, `n_tokens` and the segmentation's `score`. Time and memory are linear in a
+    text's length.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(docs.sparkSession, model_file))

@@ -1,7 +1,9 @@
 """Targets worked out by hand, and the guarantees of pivotal rounding."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from functools import partial, reduce
 
 import pytest
 
@@ -48,6 +50,35 @@ def test_a_deep_tree_is_unbiased_for_short_and_long_documents_and_ignores_partit
     assert records(plan_mix(docs.repartition(5), {"hot": 1, "cold": 1}, share=0.5)) == plan
 
 
+def test_every_duel_of_a_deep_tree_equals_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "FAN_IN", 4)
+    sizes = random.Random(2).choices(range(1, 50), k=150)
+    docs = documents(spark, ["w " * size for size in sizes])
+    # Only the random numbers are taken from Spark: each document's key, and its draw at each level.
+    draws = "transform(sequence(0, 3), level -> shiftrightunsigned(xxhash64(level, key), 11) / pow(2, 53)) AS draws"
+    chances = records(docs.selectExpr("doc_id", f"{mixing._key(7)} AS key").selectExpr("*", draws))
+    mass = [size * (math.pi / 2 - 1) for size in sizes]
+
+    def duel(one, other, level):
+        gain, loss = min(sizes[one] - mass[one], mass[other]), min(sizes[other] - mass[other], mass[one])
+        moved = gain if chances[other]["draws"][level] < loss / (gain + loss) else -loss
+        mass[one], mass[other] = mass[one] + moved, mass[other] - moved
+        return one if 1e-9 < mass[one] < sizes[one] - 1e-9 else other
+
+    undecided = {number: chances[number]["key"] % math.ceil(150 / 4) for number in range(150)}
+    for level in range(4):
+        fields = defaultdict(list)
+        for number in sorted(undecided, key=lambda number: (sizes[number], chances[number]["key"]), reverse=True):
+            fields[undecided[number]].append(number)
+        undecided = {reduce(partial(duel, level=level), field): branch // 4 for branch, field in fields.items()}
+    plan = records(plan_mix(docs, [1], share=math.pi / 2, seed=7))
+    assert [row["copies"] for row in plan] == [1 + round(held / size) for held, size in zip(mass, sizes)]
+
+
+def test_a_last_document_at_exactly_one_half_is_taken(spark):
+    assert [row["copies"] for row in records(plan_mix(documents(spark, ["two words"]), [1], share=0.5))] == [1]
+
+
 def test_the_mix_holds_odd_long_and_repeated_rows_as_often_as_planned(spark):
     texts = [*ODD_TEXTS, "long " * 50_000, "twice over", "twice over", "no id"]
     sources = [None, "a"] * 5 + ["b", "a", "a", None]

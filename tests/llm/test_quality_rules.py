@@ -46,7 +46,7 @@ def test_odd_long_and_repeated_rows_without_labels(spark):
 def test_the_shared_documents_and_the_risk_on_unseen_labels(spark):
     data_dir = scale_dir("sf0.01")
     judged = jobs.quality_rule_verdicts(spark, data_dir)
-    assert_matches_sql(judged.drop("kept", "broken_rules"), jobs_sql.RULE_STATISTICS, data_dir)
+    assert_matches_sql(judged.drop("kept", "broken_rules", "cutoffs"), jobs_sql.RULE_STATISTICS, data_dir)
 
     docs, labels = (jobs.read_table(spark, scale_dir("sf0.1"), name) for name in ("documents", "labels"))
     judged = {row["doc_id"]: row for row in records(apply_quality_rules(docs, labels.where("doc_id % 2 = 0")))}
@@ -78,6 +78,29 @@ def test_each_stratum_gets_the_best_cutoff_that_its_holdout_can_certify(spark, a
     assert kept == [bool(quality) or (stratum, symbols) == ("code", 30) for stratum, symbols, quality in rows]
 
 
+def test_cutoffs_equal_a_plain_search_of_the_whole_ladder(spark):
+    draw = random.Random(6)
+    strata = draw.choices(["en", "de", "es", "fr"], [10, 5, 1, 1], k=1400)
+    good = [draw.random() < 0.8 for _ in strata]
+    symbols = [1 + 2 * int(draw.expovariate(1 / (3 if label else 15))) for label in good]
+    texts = [f"n{number}{'#' * count} " + " ".join(map(str, range(96))) for number, count in enumerate(symbols)]
+    docs, labels = documents(spark, texts, langs=strata), label_table(spark, enumerate(map(int, good)))
+
+    pools, limits = [stratum if stratum in ("en", "de") else "small" for stratum in strata], {}
+    for pool in set(pools):
+        holdout = [(count / 97, label) for count, label, own in zip(symbols, good, pools) if own == pool]
+        certified = []
+        for limit in (0.1 * 2 ** (rung / 4) for rung in range(-8, 25)):
+            rejected = [share > limit for share, label in holdout if label]
+            if exact_tail(sum(rejected), len(rejected)) <= 0.05 / 3:
+                certified.append((sum((share <= limit) != label for share, label in holdout), -limit))
+        limits[pool] = -min(certified)[1]
+    judged = records(apply_quality_rules(docs, labels))
+    assert [row["kept"] for row in judged] == [count / 97 <= limits[pool] for count, pool in zip(symbols, pools)]
+    assert [row["cutoffs"] for row in judged] == ["pooled" if pool == "small" else "own" for pool in pools]
+    assert {row["cutoffs"] for row in records(apply_quality_rules(docs, labels.limit(20)))} == {"uncertified"}
+
+
 def test_binomial_tails_are_exact_where_single_terms_underflow(spark):
     cases = [(0, 1), (0, 59), (3, 200), (700, 16_000)]
     tails = literal_table(spark, cases, "k long, n long").selectExpr("n", f"{binomial_tail('k', 'n', 0.05)} AS tail")

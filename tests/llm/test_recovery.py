@@ -5,13 +5,20 @@ from concurrent.futures import ThreadPoolExecutor, wait
 import pytest
 
 from cohortwatch.llm import jobs
+from cohortwatch.llm.conversations import repair_conversations, transcript_digests
 from tests.llm.corpora import records
 from tests.support import scale_dir
 
 LOSSES = 8
+JOBS = [jobs.language_model_scores, jobs.near_duplicate_groups, jobs.source_mix, jobs.importance_sample]
 
 
-@pytest.mark.parametrize("job", [jobs.language_model_scores, jobs.near_duplicate_groups, jobs.source_mix])
+def repaired_transcripts(spark, data_dir):
+    repair = repair_conversations(jobs.read_table(spark, data_dir, "conversations"))
+    return transcript_digests(repair.turns).withColumnRenamed("conv_id", "doc_id")
+
+
+@pytest.mark.parametrize("job", [*JOBS, repaired_transcripts])
 def test_lost_shuffle_output_changes_nothing(spark, job):
     def result():
         return records(job(spark, scale_dir("sf0.001")))
