@@ -57,10 +57,10 @@ class Logs(NamedTuple):
     assignments: DataFrame
 
     @classmethod
-    def unstacked(cls, rows: DataFrame) -> Logs:
-        """The pair of logs whose `stacked` rows these are."""
+    def unstacked(cls, rows: DataFrame, *extra: str) -> Logs:
+        """The pair of logs whose `stacked` rows these are, with any `extra` columns."""
         logs = cls(rows.where(IS_SESSION), rows.where(IS_SUBMISSION))
-        optional = [name for name in OPTIONAL_COLUMNS if name in rows.columns]
+        optional = [*(name for name in OPTIONAL_COLUMNS if name in rows.columns), *extra]
         return logs.map(
             lambda log, track: log.withColumnRenamed("item_num", track.item_column).select(*track.log_types, *optional)
         )
@@ -93,8 +93,8 @@ class Logs(NamedTuple):
         """Without absences and undelivered work, which turns dense logs into sparse ones."""
         return self.map(lambda log, track: log.where(track.positive))
 
-    def stacked(self) -> DataFrame:
-        """Both logs as one table, with `kind` and `item_num` in place of the two item columns."""
+    def stacked(self, *extra: str) -> DataFrame:
+        """Both logs as one table, with `kind` and `item_num` in place of the item columns, and any `extra` ones."""
         return union_all(
             log.selectExpr(
                 f"'{track.kind}' AS kind",
@@ -104,6 +104,7 @@ class Logs(NamedTuple):
                 track.value_column,
                 "timestamp",
                 *(name for name in OPTIONAL_COLUMNS if name in log.columns),
+                *extra,
             )
             for log, track in self.by_track()
         )

@@ -65,9 +65,9 @@ def tally(log: DataFrame, measures: Iterable[Measure], by: Sequence[str] = ()) -
     return known.groupBy("estudiante_id", *by).agg(*exprs(*folds))
 
 
-def merge_tallies(tallies: Iterable[DataFrame], measures: Iterable[Measure]) -> DataFrame:
-    """Fold tallies of different rows into one row per student. A tally may lack some measures."""
-    return tally(union_all(tallies), [measure._replace(value=quoted(measure.name)) for measure in measures])
+def merge_tallies(tallies: Iterable[DataFrame], measures: Iterable[Measure], by: Sequence[str] = ()) -> DataFrame:
+    """Fold tallies of different rows into one row per student and `by` columns. A tally may lack some measures."""
+    return tally(union_all(tallies), [measure._replace(value=quoted(measure.name)) for measure in measures], by)
 
 
 def folded(measures: Iterable[Measure], first: str, second: str) -> str:
@@ -78,13 +78,13 @@ def folded(measures: Iterable[Measure], first: str, second: str) -> str:
     return f"struct({', '.join(fields)})"
 
 
-def tally_together(logs: Logs, measures: Mapping[Track, Sequence[Measure]]) -> DataFrame:
-    """Tally both logs in a single aggregation, as a stream must."""
+def tally_together(logs: Logs, measures: Mapping[Track, Sequence[Measure]], by: Sequence[str] = ()) -> DataFrame:
+    """Tally both logs in a single aggregation, as a stream must. A measure that both tracks have covers both logs."""
     single_rows = [
-        log.selectExpr("estudiante_id", *(f"{m.value} AS {quoted(m.name)}" for m in measures[track]))
+        log.selectExpr("estudiante_id", *by, *(f"{m.value} AS {quoted(m.name)}" for m in measures[track]))
         for log, track in logs.by_track()
     ]
-    return merge_tallies(single_rows, [measure for group in measures.values() for measure in group])
+    return merge_tallies(single_rows, dict.fromkeys(measure for group in measures.values() for measure in group), by)
 
 
 def attach_to_roster(roster: DataFrame, *per_student: DataFrame) -> DataFrame:

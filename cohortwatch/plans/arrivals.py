@@ -1,77 +1,119 @@
 """Finding what is new in logs that keep growing, as one batch per calendar month of `recibido`.
 
-No month is ever closed: a copy of an event can come at any time, and keeps its first time of receipt.
-So a batch is named after the month's content as well, `YYYY-MM_<rows>_<checksum>`, and a month that
-has changed is a new batch. A run reads the logs twice, however many months they cover: once for the
-names, and once to split the changed months into a folder each.
+A manifest tells which log files are new or rewritten, and only those are read. No month is ever closed: a copy
+of an event can come at any time, and keeps its first time of receipt.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortwatch.functions.sql import exprs, is_among, looked_up
+from cohortwatch.course import SESSIONS
+from cohortwatch.functions.sql import exprs, is_among
 from cohortwatch.operators.logs import Logs, union_all
-from cohortwatch.runtime import collect_at_most, materialize
-from cohortwatch.sources.stores import AppendTable
+from cohortwatch.operators.skew import Lookup
+from cohortwatch.runtime import collect_at_most, in_parallel, materialize, measured, temporary_steps
+from cohortwatch.sources.folders import literal_path, names_in
+from cohortwatch.sources.manifest import Entry, FileChange, FileManifest, new_run, of_files
+from cohortwatch.sources.tables import LOGS, ROSTER, CourseTables, is_file_of
 
-MAX_MONTHS = 1200
-MONTH = "coalesce(left(CAST(CAST(recibido AS DATE) AS STRING), 7), 'undated')"
-JOURNAL_SCHEMA = """kind string, evento_id string, estudiante_id bigint, item_num int, tipo_asistencia string,
-                    entregado boolean, timestamp timestamp_ntz, recibido timestamp_ntz"""
+MAX_MONTHS = 12 * 10_000
+MONTH = "coalesce(left(CAST(CAST(recibido AS DATE) AS STRING), 7), 'undated') AS month"
+RESTATED = "restated"
+MARK = "xxhash64(kind, evento_id, estudiante_id, 0, item_num, tipo_asistencia, 0, entregado, timestamp) AS mark"
+MARK_SCHEMA = "file string, estudiante_id bigint, mark bigint"
 
 
-def changed_months(logs: Logs, is_known: Callable[[str], bool]) -> dict[str, str]:
-    """The name of each month as it stands now, oldest first, unless that name is known."""
-    content = exprs("concat_ws('_', count(*), hex(sum(hash(kind, evento_id))))")
-    months = collect_at_most(logs.stacked().groupBy(*exprs(MONTH)).agg(*content), MAX_MONTHS, "months of arrival")
-    return {month: name for month, figures in sorted(months) if not is_known(name := f"{month}_{figures}")}
+def monthly_batches(logs: Logs) -> dict[str, Logs]:
+    """The rows of each month, oldest first, from one pass. A batch is named after its month and its content."""
+    stored = materialize(logs.typed().stacked().selectExpr("*", MONTH), "arrivals", ["month"])
+    content = stored.groupBy("month").agg(*exprs("concat_ws('_', count(*), hex(sum(hash(kind, evento_id))))"))
+    months = sorted(collect_at_most(content, MAX_MONTHS, "months of arrival"))
+    return {f"{month}_{figures}": Logs.unstacked(stored.where(f"month = '{month}'")) for month, figures in months}
 
 
-def monthly_batches(logs: Logs, is_known: Callable[[str], bool]) -> dict[str, Logs]:
-    """All the rows of each changed month, by name. This suits a table that recognises the events it has."""
-    names = changed_months(logs, is_known)
-    if not names:
-        return {}
-    rows = _of_months(logs, names).selectExpr("*", f"{looked_up(MONTH, names)} AS batch")
-    stored = materialize(rows, "arrivals", ["batch"])
-    return {name: Logs.unstacked(stored.where(f"batch = '{name}'")) for name in names.values()}
+class Batch(NamedTuple):
+    """Tallies of some students: of their new rows, or of all their rows if the batch is `complete`."""
+
+    name: str
+    tallies: DataFrame
+    n_students: int
+    complete: bool = False
 
 
 class Journal:
-    """The log rows that have been handed out as batches, for a table in which every copy counts.
+    """Batches of tallies that add up to the logs as they stand, for a table in which every copy of a row counts.
+
+    A batch is recorded before it is applied, so a stopped job finds it unchanged however the logs have grown. Of
+    the rows themselves only a hash is kept. It is read when their file is rewritten or gone, so that logs can be
+    extended in place, compacted or moved without any row counting twice.
 
-    A batch is recorded before it is applied, so a stopped job finds it unchanged however the logs have
-    grown since. Only a changed month's earlier batches are read again, to tell its new rows.
+    A minimum cannot be taken back. So if rows vanish from the logs altogether, their students are tallied afresh
+    from all files; nothing else makes the journal read a file twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = AppendTable(spark, folder, JOURNAL_SCHEMA)
-
-    def record(self, logs: Logs) -> None:
-        """Add a batch for each month of which the logs, as they stand, hold rows that no batch has."""
-        recorded = self.names()
-        names = changed_months(logs, set(recorded).__contains__)
-        if not names:
-            return
-        reopened = [name for name in recorded if name.partition("_")[0] in names]
-        rows = _of_months(logs, names).select(*self._table.schema.names)
-        if reopened:
-            seen = is_among(MONTH, [name.partition("_")[0] for name in reopened])
-            rows = union_all([rows.where(f"NOT {seen}"), rows.where(seen).exceptAll(self._table.read_parts(reopened))])
-        self._table.append_parts(uuid.uuid4().hex, rows, looked_up(MONTH, names))
+        self._spark, self._folder = spark, folder
+        self._manifest = FileManifest(spark, f"{folder}/files")
 
-    def names(self) -> list[str]:
-        """The names of all batches, in the order of their recording."""
-        return self._table.parts()
+    def changes(self, tables: CourseTables) -> list[FileChange]:
+        """The files of the logs and of the roster that have changed since they were recorded."""
+        return self._manifest.changes(tables.files(ROSTER, *LOGS))
 
-    def batch(self, name: str) -> Logs:
-        """One batch's rows."""
-        return Logs.unstacked(self._table.read_parts([name]))
-
-
-def _of_months(logs: Logs, names: Mapping[str, str]) -> DataFrame:
-    return logs.typed().stacked().where(is_among(MONTH, list(names)))
+    def record(self, changes: Sequence[FileChange], tables: CourseTables, tally: Callable[[Logs], DataFrame]) -> None:
+        """Add batches for the changed files. `tally` folds rows per student and `month`, each `copies` times."""
+        if not changes:
+            return
+        run, earlier = new_run(), [each.before for each in changes if each.before and not is_file_of(ROSTER, each)]
+        rows = tables.logs_in(changes).stacked(f"concat('{run}', file) AS file").selectExpr("*", MARK)
+        with temporary_steps():
+            arrived = self._net_of(earlier, rows, tables) if earlier else rows.selectExpr("*", "1 AS copies", MONTH)
+            writers = {
+                "marks": rows.select("file", "estudiante_id", "mark").write,
+                "tallies": tally(Logs.unstacked(arrived, "copies", "month")).write.partitionBy("month"),
+            }
+            in_parallel(self._spark, lambda name: writers[name].parquet(f"{self._folder}/{name}/{run}"), writers)
+        self._manifest.commit(run, [change.consumed_by(run) for change in changes])
+
+    def after(self, is_applied: Callable[[str], bool], schema: StructType) -> list[Batch]:
+        """The batches that follow the last applied one, in order. Earlier ones are not opened."""
+        pending, with_month = [], StructType([*schema, StructField("month", StringType())])
+        for run in reversed(self._manifest.runs()):
+            folder = f"{self._folder}/tallies/{run}"
+            months = [name.removeprefix("month=") for name in names_in(self._spark, folder, "month=*")]
+            unapplied = [month for month in months if not is_applied(f"{month}_{run}")]
+            if unapplied:
+                tallies = self._spark.read.schema(with_month).parquet(literal_path(folder))
+                sizes = tallies.where(is_among("month", unapplied)).groupBy("month").count().collect()
+                pending[:0] = [
+                    Batch(f"{month}_{run}", tallies.where(f"month = '{month}'").drop("month"), size, month == RESTATED)
+                    for month, size in sorted(sizes)
+                ]
+            if unapplied != months:
+                break
+        return pending
+
+    def _net_of(self, earlier: Sequence[Entry], rows: DataFrame, tables: CourseTables) -> DataFrame:
+        """What `rows` hold beyond the earlier content of some files, and all rows of students who have lost any."""
+        folders = {literal_path(f"{self._folder}/marks/{entry.run}") for entry in earlier}
+        # A file's name comes after its run's, as another of these runs may hold a still earlier content of it.
+        files = [entry.run + entry.name for entry in earlier]
+        marks = of_files(self._spark.read.schema(MARK_SCHEMA).parquet(*folders), "file", files)
+        before = marks.groupBy("mark").agg(*exprs("min(estudiante_id) AS owner", "count(*) AS n_before"))
+        now = rows.groupBy(*rows.drop("file").columns).agg(*exprs("count(*) AS n_now"))
+        net = now.join(before, "mark", "full").selectExpr("*", "coalesce(n_now, 0) - coalesce(n_before, 0) AS copies")
+        net, found = measured(net.where("copies <> 0"), "net-rows", lost="count_if(copies < 0 AND owner IS NOT NULL)")
+        gained = net.where("copies > 0").selectExpr("*", MONTH)
+        if not found["lost"]:
+            return gained
+
+        losers = Lookup.of(net.where("copies < 0").selectExpr("owner AS estudiante_id").distinct(), "restated-students")
+        history = losers.onto(tables.logs().typed().stacked(), "estudiante_id", "left_semi")
+        # A row without values or copies gives an empty tally to a student who has no other row left.
+        blanks = losers.rows.selectExpr("*", f"'{SESSIONS.kind}' AS kind")
+        restated = union_all([history.selectExpr("*", "1 AS copies"), blanks]).selectExpr("*", f"'{RESTATED}' AS month")
+        return union_all([losers.onto(gained, "estudiante_id", "left_anti"), restated])

@@ -5,48 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import STANDARD_PROGRAMME, Programme
+from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.rules import STUDENT_FAULTS, content_faults, roster_marks
 from cohortwatch.operators.skew import lookup_join
 from cohortwatch.plans.arrivals import monthly_batches
-from cohortwatch.runtime import temporary_steps
-from cohortwatch.sources.stores import BatchName, EventTable
+from cohortwatch.runtime import measured, temporary_steps
+from cohortwatch.sources.manifest import FileManifest, new_run
+from cohortwatch.sources.stores import BatchName, EventTable, KeyedTable
+from cohortwatch.sources.tables import LOGS, CourseTables
 
 SCHEMA = """kind string, evento_id string, estudiante_id bigint, item_num int, tipo_asistencia string,
-            event_time timestamp_ntz, recibido timestamp_ntz, verdict string"""
+            event_time timestamp_ntz, recibido timestamp_ntz, verdict string, _if_enrolled string"""
+STANDING_SCHEMA = "estudiante_id bigint, on_roster boolean, revised boolean"
 
 
 class EventStore:
     """Holds each event once, with the verdict `ok` or else the first fault that it has.
 
     Rows with one `evento_id` must be copies of each other. Clean and rejected events of a batch are
-    committed together, in separate folders.
+    committed together, in separate folders. When a student enrols or withdraws later, the store notes their new
+    standing, which overrules the verdicts on their earlier events without any event being read or moved.
     """
 
     def __init__(self, spark: SparkSession, folder: str, programme: Programme = STANDARD_PROGRAMME):
         self._table = EventTable(spark, folder, SCHEMA)
+        self._files = FileManifest(spark, f"{folder}/files")
+        self._standing = KeyedTable(spark, f"{folder}/standing", STANDING_SCHEMA, key=["estudiante_id"])
         self._programme = programme
 
-    def catch_up(self, logs: Logs, roster: DataFrame) -> None:
-        """Merge each month of the logs, as they stand, that has changed since it was last merged."""
-        with temporary_steps():
-            for name, batch in monthly_batches(logs, self._table.has_batch).items():
-                self.merge(name, batch, roster)
+    def catch_up(self, tables: CourseTables) -> None:
+        """Follow the roster, and merge month by month the log files that are new or rewritten. No other is opened."""
+        roster, changes = tables.roster(), self._files.changes(tables.files(*LOGS))
+        self._follow(roster)
+        if changes:
+            with temporary_steps():
+                for name, batch in monthly_batches(tables.logs_in(changes)).items():
+                    self._merge(name, batch, roster)
+            run = new_run()
+            self._files.commit(run, [change.consumed_by(run) for change in changes])
 
     def merge(self, batch: BatchName, logs: Logs, roster: DataFrame) -> None:
-        """Judge a batch's events and store those that are new. A finished batch is skipped."""
-        if self._table.has_batch(batch):
-            return
-        faults = STUDENT_FAULTS | content_faults(self._programme)
-        verdict = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
-        arrived = logs.typed().stacked()
-        marked = lookup_join(self._table.unseen(arrived), roster_marks(roster), ["estudiante_id"], origin=arrived)
-        judged = marked.selectExpr("*", "timestamp AS event_time", f"CASE {verdict} ELSE 'ok' END AS verdict")
-        self._table.append(batch, judged, quarantine_if="verdict <> 'ok'")
+        """Follow the roster, judge a batch's events and store those that are new. A finished batch is skipped."""
+        self._follow(roster)
+        self._merge(batch, logs, roster)
 
     def read(self) -> DataFrame:
-        """All events, clean or not."""
-        return self._table.read()
+        """All events, clean or not, as judged by the last roster given."""
+        events = self._table.read()
+        if len(self._standing.batches()) > 1:
+            marked = lookup_join(events, self._standing.read().where("revised"), ["estudiante_id"])
+            verdict = "CASE on_roster WHEN true THEN _if_enrolled WHEN false THEN 'unknown_student' ELSE verdict END"
+            events = with_exprs(marked, {"verdict": verdict}).select(*events.columns)
+        return events.drop("_if_enrolled")
 
     def clean(self) -> DataFrame:
         """The events that are fit for use."""
@@ -55,3 +66,34 @@ class EventStore:
     def quarantine(self) -> DataFrame:
         """The rejected events, with their verdict."""
         return self.read().where("verdict <> 'ok'")
+
+    def _merge(self, batch: BatchName, logs: Logs, roster: DataFrame) -> None:
+        if self._table.has_batch(batch):
+            return
+        arrived = logs.typed().stacked()
+        marked = lookup_join(self._table.unseen(arrived), roster_marks(roster), ["estudiante_id"], origin=arrived)
+        if_enrolled = _first_fault(content_faults(self._programme), "'ok'")
+        judged = marked.selectExpr(
+            "*",
+            "timestamp AS event_time",
+            f"{if_enrolled} AS _if_enrolled",
+            f"{_first_fault(STUDENT_FAULTS, '_if_enrolled')} AS verdict",
+        )
+        self._table.append(batch, judged, quarantine_if="verdict <> 'ok'")
+
+    def _follow(self, roster: DataFrame) -> None:
+        if self._standing.is_new:
+            self._standing.replace(new_run(), roster_marks(roster, "false AS revised"))
+            return
+        before = self._standing.read().where("on_roster").selectExpr("estudiante_id", "true AS was_enrolled")
+        differing = before.join(roster_marks(roster), "estudiante_id", "full").where("NOT was_enrolled <=> on_roster")
+        revised = differing.selectExpr("estudiante_id", "on_roster IS TRUE AS on_roster", "true AS revised")
+        with temporary_steps():
+            revised, found = measured(revised, "standing", n="count(*)")
+            if found["n"]:
+                self._standing.upsert(new_run(), revised)
+
+
+def _first_fault(faults: dict[str, str], otherwise: str) -> str:
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+    return f"CASE {cases} ELSE {otherwise} END"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.course import ANSWER_COLUMNS, ROSTER_TYPES, SURVEY_FLAGS
 from cohortwatch.functions.draws import DEFAULT_SEED, integer_between
-from cohortwatch.functions.sql import exprs, listed
+from cohortwatch.functions.sql import exprs, listed, quoted
 from cohortwatch.operators.columns import cast_columns, require_columns, with_exprs
 from cohortwatch.operators.tallies import attach_to_roster
+from cohortwatch.runtime import measured, temporary_steps
 from cohortwatch.sources.stores import KeyedTable
 
 EMAIL_DOMAINS = ("correo.example", "buzon.example", "aula.example", "campus.example", "red.example")
@@ -20,7 +21,13 @@ USERNAME_NUMBERS = (10, 999)
 # How submissions name the survey that sets each flag.
 SURVEYS = dict(zip(("inicial", "final"), SURVEY_FLAGS))
 
-FORM_RANK_TYPE = "struct<enviado: timestamp_ntz, solicitud_id: bigint>"
+# What a stored row remembers of forms and surveys, before it has had any.
+FIRST_MARKS = {
+    "_form_rank": "CAST(NULL AS STRUCT<enviado: timestamp_ntz, solicitud_id: bigint>)",
+    "_withdrawn": "false",
+    **{f"_sent_{survey}": "false" for survey in SURVEYS},
+    **{f"_sent_{survey}_at": "CAST(NULL AS TIMESTAMP_NTZ)" for survey in SURVEYS},
+}
 
 # What a `form` sets on a roster row, given whether the student was `_known` before.
 FORM_CHANGES = {
@@ -70,14 +77,25 @@ def with_survey_flags(roster: DataFrame, submissions: DataFrame) -> DataFrame:
 
     It also gets `inicial_at` and `final_at`, the times of the first submissions, and `changed`.
     """
+    return _with_submissions(roster, submissions).drop(*(f"_{survey}" for survey in SURVEYS))
+
+
+def _with_submissions(roster: DataFrame, submissions: DataFrame) -> DataFrame:
     answered = submissions.where(f"encuesta IN ({listed(SURVEYS)})").groupBy("estudiante_id").agg(
         *exprs(*(f"bool_or(encuesta = '{survey}') AS _{survey}" for survey in SURVEYS)),
         *exprs(*(f"min(IF(encuesta = '{survey}', timestamp, NULL)) AS {survey}_at" for survey in SURVEYS)),
     )
     flags = {flag: f"IF(_{survey}, 1, {flag})" for survey, flag in SURVEYS.items()}
     changed = " OR ".join(f"NOT ({merged} <=> {flag})" for flag, merged in flags.items())
-    merged = with_exprs(attach_to_roster(roster, answered), flags | {"changed": changed})
-    return merged.drop(*(f"_{survey}" for survey in SURVEYS))
+    return with_exprs(attach_to_roster(roster, answered), flags | {"changed": changed})
+
+
+def _as_given(roster: DataFrame) -> DataFrame:
+    """A typed roster with each row's `_given`: its survey flags and a digest of all its values."""
+    require_columns(roster, ROSTER_TYPES, "roster")
+    values = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, roster.columns))
+    given = f"struct(xxhash64({values}) AS digest, {', '.join(SURVEY_FLAGS)}) AS _given"
+    return cast_columns(roster, ROSTER_TYPES).selectExpr("*", given)
 
 
 class StoredRoster:
@@ -85,20 +103,32 @@ class StoredRoster:
 
     A row remembers the last form applied to it, and a withdrawal hides the row instead of
     forgetting it. So batches of forms give the same roster in any order and however often they come.
+    It also remembers its surveys and how it was given, so that the store can follow the roster it was copied from.
     """
 
-    def __init__(self, folder: str, initial: DataFrame):
-        """Open the roster in `folder`. If there is none yet, it starts as a copy of `initial`."""
-        require_columns(initial, ROSTER_TYPES, "roster")
-        marks = [f"CAST(NULL AS {FORM_RANK_TYPE}) AS _form_rank", "false AS _withdrawn"]
-        first_copy = cast_columns(initial, ROSTER_TYPES).selectExpr("*", *marks)
+    def __init__(self, folder: str, initial: DataFrame, follow: bool = False):
+        """Open the roster in `folder`. If there is none yet, it starts as a copy of `initial`.
+
+        With `follow`, an existing one takes over who has since joined, left or changed in `initial`, and keeps
+        what forms and surveys have done to them.
+        """
+        given = _as_given(initial)
+        first_copy = with_exprs(given, FIRST_MARKS)
         self._table = KeyedTable(initial.sparkSession, folder, first_copy.schema, key=["id"])
         if self._table.is_new:
             self._table.replace("start", first_copy)
+        elif follow:
+            self._follow(given)
 
     def read(self) -> DataFrame:
         """The current roster."""
-        return self._table.read().where("NOT _withdrawn").drop("_form_rank", "_withdrawn")
+        return self._enrolled().drop("_given", *FIRST_MARKS)
+
+    def survey_flags(self) -> DataFrame:
+        """Each student's stored flags, the times of their first submissions, and whether a given flag has `changed`."""
+        changed = " OR ".join(f"NOT {flag} <=> IF(_given IS NULL, 0, _given.{flag})" for flag in SURVEY_FLAGS)
+        times = (f"_sent_{survey}_at AS {survey}_at" for survey in SURVEYS)
+        return self._enrolled().selectExpr("id", *SURVEY_FLAGS, *times, f"{changed} AS changed")
 
     def apply_forms(self, forms: DataFrame) -> None:
         """Enrol, correct or withdraw each student as their latest form says.
@@ -113,6 +143,24 @@ class StoredRoster:
 
     def merge_surveys(self, submissions: DataFrame) -> DataFrame:
         """Set the flags of the surveys submitted. Returns the roster as `with_survey_flags` describes it."""
-        merged = with_survey_flags(self._table.read().where("NOT _withdrawn"), submissions)
-        self._table.upsert(f"surveys-{uuid.uuid4().hex}", merged.where("changed"))
-        return merged.drop("_form_rank", "_withdrawn")
+        merged = _with_submissions(self._enrolled(), submissions)
+        marks = {f"_sent_{survey}": f"greatest(_sent_{survey}, _{survey})" for survey in SURVEYS}
+        marks |= {f"_sent_{survey}_at": f"least(_sent_{survey}_at, {survey}_at)" for survey in SURVEYS}
+        is_news = " OR ".join(["changed", *(f"NOT {mark} <=> {value}" for mark, value in marks.items())])
+        self._table.upsert(f"surveys-{uuid.uuid4().hex}", with_exprs(merged.where(is_news), marks))
+        return merged.drop("_given", *FIRST_MARKS, *(f"_{survey}" for survey in SURVEYS))
+
+    def _enrolled(self) -> DataFrame:
+        return self._table.read().where("NOT _withdrawn")
+
+    def _follow(self, given: DataFrame) -> None:
+        both = self._table.read().join(given.selectExpr("id", "struct(*) AS _now"), "id", "full")
+        values = {name: f"_now.{quoted(name)}" for name in given.columns if name != "id"}
+        values |= {name: f"IF(_form_rank IS NULL, _now.{name}, {name})" for name in ("name", *ANSWER_COLUMNS)}
+        values |= {flag: f"IF(_sent_{survey}, 1, IF(_now IS NULL, 0, _now.{flag}))" for survey, flag in SURVEYS.items()}
+        values["_withdrawn"] = "_withdrawn IS TRUE"
+        changed = with_exprs(both.where("NOT _given <=> _now._given"), values).drop("_now")
+        with temporary_steps():
+            changed, found = measured(changed, "roster-changes", n="count(*)")
+            if found["n"]:
+                self._table.upsert(f"roster-{uuid.uuid4().hex}", changed, "_given IS NULL AND _form_rank IS NULL")

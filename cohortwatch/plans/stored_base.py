@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +10,11 @@ from cohortwatch.course import STANDARD_PROGRAMME, TRACKS, Programme
 from cohortwatch.functions.sql import quoted, schema_of
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.tallies import folded, tally_together
-from cohortwatch.plans.arrivals import Journal
+from cohortwatch.plans.arrivals import Batch, Journal
 from cohortwatch.plans.monitoring import base_measures, base_roster, finish_base
-from cohortwatch.runtime import in_parallel, literal_table, materialize, measured, temporary_steps
+from cohortwatch.runtime import literal_table, measured, temporary_steps
 from cohortwatch.sources.stores import BatchName, KeyedTable
+from cohortwatch.sources.tables import ROSTER, CourseTables, is_file_of
 
 
 class StoredBase:
@@ -22,6 +22,9 @@ class StoredBase:
 
     New rows fold into those tallies in any order, so a late event can still undo a session. Accounts
     that are not on the roster are tallied but hidden, and show up whole if they are enrolled later.
+
+    A large base is stored in buckets by student, of which a batch opens only its own. Only the first batch reads
+    the roster; after that, students keep their stored details until `sync_roster`.
     """
 
     def __init__(self, folder: str, roster: DataFrame, programme: Programme = STANDARD_PROGRAMME):
@@ -31,27 +34,44 @@ class StoredBase:
         self._measures_by_track = base_measures(programme.all_items)
         self._measures = [measure for group in self._measures_by_track.values() for measure in group]
         no_events = Logs(*(literal_table(spark, [], schema_of(track.log_types)) for track in TRACKS))
-        self._table = KeyedTable(spark, folder, self._rows(self.tally(no_events), "full").schema, key=["id"])
+        self._no_tallies = self.tally(no_events)
+        self._table = KeyedTable(spark, folder, self._rows(self._no_tallies, "full").schema, key=["id"])
 
     def tally(self, logs: Logs) -> DataFrame:
         """The tallies of a pair of logs or streams, in the form that this base stores."""
         return tally_together(logs.typed(), self._measures_by_track)
 
-    def catch_up(self, journal: Journal) -> None:
-        """Follow the roster, and fold in the journal's batches that are not finished."""
-        self.sync_roster()
-        self._apply(journal.names(), journal.batch)
+    def catch_up(self, tables: CourseTables, journal: Journal) -> None:
+        """Take in what has changed in the files of the course whose roster this base was given, month by month."""
+        weighted = {
+            track: [each._replace(value=f"copies * {each.value}") if each.fold == "sum" else each for each in measures]
+            for track, measures in self._measures_by_track.items()
+        }
+        changes = journal.changes(tables)
+        if any(is_file_of(ROSTER, change) for change in changes):
+            self.sync_roster()
+        journal.record(changes, tables, lambda logs: tally_together(logs, weighted, by=["month"]))
+        for batch in journal.after(self._table.has_batch, self._no_tallies.schema):
+            self.apply(batch)
 
     def apply_batch(self, batch: BatchName, logs: Logs) -> None:
-        """Fold a batch of log rows into the students that it touches. A finished batch is skipped.
-
-        Only the first batch reads the roster. After that, students keep their stored details until `sync_roster`.
-        """
-        self._apply([batch], lambda name: logs)
-
-    def publish(self, batch: BatchName, tallies: DataFrame) -> None:
-        """Store the complete tallies of some students. The first batch also lists everyone else."""
-        self._table.upsert(batch, self._rows(tallies, "full" if self._table.is_new else "left"))
+        """Fold a batch of log rows into the students that it touches. A finished batch is skipped."""
+        if not self._table.has_batch(batch):
+            with temporary_steps():
+                tallies, found = measured(self.tally(logs), "batch-tallies", n="count(*)")
+                self.apply(Batch(str(batch), tallies, found["n"]))
+
+    def apply(self, batch: Batch) -> None:
+        """Upsert the students of a batch of tallies. The first batch also lists everyone else."""
+        if self._table.is_new:
+            n_rows = max(batch.n_students, self._students.count())
+            self._table.replace(batch.name, self._rows(batch.tallies, "full"), n_rows)
+            return
+        news = _packed(batch.tallies, "_arrived")
+        both = news.join(self._table.read(news.select("id")), "id", "left")
+        tally = "_arrived" if batch.complete else folded(self._measures, "_tally", "_arrived")
+        updated = self._finished(both.selectExpr(*map(quoted, self._students.columns), f"{tally} AS _tally"))
+        self._table.upsert(batch.name, updated, n_rows=batch.n_students)
 
     def sync_roster(self) -> None:
         """Store anew the rows of the students who have enrolled, withdrawn or changed on the roster."""
@@ -63,35 +83,22 @@ class StoredBase:
         with temporary_steps():
             changed, found = measured(differing.where("NOT _old <=> _new").select("id"), "roster-changes", n="count(*)")
             if found["n"]:
-                students = changed.toDF("estudiante_id")
-                tallies = students.join(self._stored_tallies(students), "estudiante_id", "left")
-                self.publish(f"roster-{uuid.uuid4().hex}", tallies)
-
-    def read(self) -> DataFrame:
-        """The base, as `build_monitoring_base` would give it over all rows applied so far."""
-        stored = self._rows(self._stored_tallies(), "full") if self._table.is_new else self._table.read()
-        return stored.where("_on_roster").drop("_on_roster", "_tally")
+                stored_tallies = self._table.read(changed).selectExpr("id", "_tally.*")
+                tallies = changed.join(stored_tallies, "id", "left").withColumnRenamed("id", "estudiante_id")
+                self._table.upsert(f"roster-{uuid.uuid4().hex}", self._rows(tallies, "left"), n_rows=found["n"])
 
-    def _apply(self, batches: Iterable[BatchName], logs_of: Callable[[BatchName], Logs]) -> None:
-        """Tally the unfinished batches side by side, and commit them one after the other."""
+    def read(self, students: DataFrame | None = None) -> DataFrame:
+        """The base, as `build_monitoring_base` would give it over all rows applied so far.
 
-        def tallied(batch: BatchName) -> DataFrame:
-            return materialize(self.tally(logs_of(batch)), "batch-tallies")
-
-        unfinished = [batch for batch in batches if not self._table.has_batch(batch)]
-        with temporary_steps():
-            for batch, arrived in zip(unfinished, in_parallel(self._table.spark, tallied, unfinished)):
-                self._table.upsert(batch, self._rows(arrived, "full") if self._table.is_new else self._updated(arrived))
-
-    def _updated(self, arrived: DataFrame) -> DataFrame:
-        news = _packed(arrived, "_arrived")
-        both = news.join(self._table.read(news.select("id")), "id", "left")
-        tally = folded(self._measures, "_tally", "_arrived")
-        return self._finished(both.selectExpr(*map(quoted, self._students.columns), f"{tally} AS _tally"))
-
-    def _stored_tallies(self, students: DataFrame | None = None) -> DataFrame:
-        matching = None if students is None else students.selectExpr("estudiante_id AS id")
-        return self._table.read(matching).selectExpr("id AS estudiante_id", "_tally.*")
+        With `students`, only the rows of their `id`s are returned, and only their buckets are opened.
+        """
+        ids = None if students is None else students.select("id")
+        if self._table.is_new:
+            stored = self._rows(self._no_tallies, "full")
+            stored = stored if ids is None else stored.join(ids, "id", "left_semi")
+        else:
+            stored = self._table.read(ids)
+        return stored.where("_on_roster").drop("_on_roster", "_tally")
 
     def _rows(self, tallies: DataFrame, how: str) -> DataFrame:
         return self._finished(_packed(tallies, "_tally").join(self._students, "id", how))

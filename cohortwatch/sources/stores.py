@@ -12,6 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from datetime import timedelta
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
@@ -20,6 +21,7 @@ from cohortwatch.functions.sql import exprs, is_among, quoted
 from cohortwatch.functions.times import time_slot
 from cohortwatch.operators.logs import union_all
 from cohortwatch.runtime import collect_at_most, literal_table
+from cohortwatch.sources.buckets import bucket_count, bucket_name, buckets_holding
 from cohortwatch.sources.folders import finished_outputs, leave_marker, literal_path, names_in, safe_name, section
 
 BatchName = str | int
@@ -48,6 +50,7 @@ class _BatchFolders:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._known = sorted(map(self._describe, finished_outputs(spark, folder)))
+        self._parts: dict[_Version, list[str]] = {}
 
     @property
     def is_new(self) -> bool:
@@ -58,6 +61,10 @@ class _BatchFolders:
         """Whether a batch of this name has been committed."""
         return bool(self._versions_of(batch))
 
+    def batches(self) -> list[str]:
+        """The names of the committed batches, oldest first."""
+        return [unquote(version.batch) for version in self._versions()]
+
     def _versions(self) -> list[_Version]:
         """All committed versions. Numbers have no gaps, so only the next one has to be looked for."""
         versions = self._known
@@ -84,14 +91,18 @@ class _BatchFolders:
             raise RuntimeError(f"{self.folder} needs an output committer that leaves _SUCCESS markers")
 
     def _parts_of(self, version: _Version) -> list[str]:
-        return [name.removeprefix("part=") for name in names_in(self.spark, version.path, "part=*")]
+        if version not in self._parts:
+            self._parts[version] = [name.removeprefix("part=") for name in names_in(self.spark, version.path, "part=*")]
+        return self._parts[version]
 
     def _scan(self, versions: Sequence[_Version], schema: StructType, parts: Collection | None = None) -> DataFrame:
-        """The rows of some versions. With `parts`, no other subfolders are opened."""
-        paths = [version.path for version in versions]
-        if parts is not None:
-            wanted = set(map(str, parts))
-            paths = [f"{each.path}/part={part}" for each in versions for part in self._parts_of(each) if part in wanted]
+        """The rows of some versions. With `parts`, no other subfolders are opened of a version that has any."""
+        paths, wanted = [], set(map(str, parts or ()))
+        for version in versions:
+            if parts is None or not self._parts_of(version):
+                paths.append(version.path)
+            else:
+                paths += [f"{version.path}/part={part}" for part in self._parts_of(version) if part in wanted]
         if not paths:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(literal_path, paths), recursiveFileLookup=True)
@@ -115,22 +126,10 @@ class AppendTable(_BatchFolders):
         else:
             self._commit(batch, "rows", rows.selectExpr(*self._columns(), section(quarantine_if)), ["section"])
 
-    def read(self, batch: BatchName | None = None) -> DataFrame:
-        """The rows of all committed batches, or of one."""
-        return self._scan(self._versions() if batch is None else self._versions_of(batch), self.schema)
-
-    def append_parts(self, batch: BatchName, rows: DataFrame, part: str) -> None:
-        """As `append`, with a subfolder for each value of the expression `part`, a plain name or number."""
-        if not self.has_batch(batch):
-            self._commit(batch, "rows", rows.selectExpr(*self._columns(), f"{part} AS part"), ["part"])
-
-    def parts(self) -> list[str]:
-        """The parts of all committed batches."""
-        return [part for version in self._versions() for part in self._parts_of(version)]
-
-    def read_parts(self, parts: Collection[str]) -> DataFrame:
-        """The rows of some parts."""
-        return self._scan(self._versions(), self.schema, parts)
+    def read(self, *batches: BatchName) -> DataFrame:
+        """The rows of the named batches, or else of all that are committed."""
+        names = {safe_name(str(batch)) for batch in batches}
+        return self._scan([each for each in self._versions() if not names or each.batch in names], self.schema)
 
 
 class EventTable(AppendTable):
@@ -173,9 +172,9 @@ class EventTable(AppendTable):
         first, last = map(int, self._markers[version][0].split("_")[2:])
         return bisect_left(hours, first) < bisect_right(hours, last)
 
-    def read(self, batch: BatchName | None = None) -> DataFrame:
-        """The events of all committed batches, or those that one batch was the first to bring."""
-        return super().read(batch).drop("_hour")
+    def read(self, *batches: BatchName) -> DataFrame:
+        """The events of all committed batches, or those that the named ones were the first to bring."""
+        return super().read(*batches).drop("_hour")
 
 
 class KeyedTable(_BatchFolders):
@@ -184,7 +183,8 @@ class KeyedTable(_BatchFolders):
     A batch stores only the rows that it changes, and reading lays them over the last full copy.
     Once `MAX_CHANGE_SETS` have piled up, the next batch writes a full copy again.
 
-    `part` may name an integer column of the key. Rows are then stored in a subfolder per value.
+    `part` may name a column of the key that holds numbers or plain names. Rows are then stored in a subfolder per
+    value. Otherwise a write that announces many rows, as `n_rows`, is hashed into `buckets` by the key's first column.
     """
 
     def __init__(
@@ -195,28 +195,31 @@ class KeyedTable(_BatchFolders):
         self._part = part
 
     def read(self, matching: DataFrame | None = None, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows: all, or those that `matching` lists by some key columns, within some `parts`."""
+        """The current rows: all, or those that `matching` lists by leading key columns, within some `parts`."""
+        if matching is not None and self._part is None:
+            stored = (part for version in self._current() for part in self._parts_of(version))
+            parts = buckets_holding(matching, self.key[0], stored)
         return self._overlay(matching=matching, parts=parts)
 
-    def replace(self, batch: BatchName, rows: DataFrame) -> None:
+    def replace(self, batch: BatchName, rows: DataFrame, n_rows: int = 0) -> None:
         """Make `rows` the whole table, unless that batch is there already."""
         if not self.has_batch(batch):
-            self._store(batch, "full", rows.selectExpr(*self._columns()))
+            self._store(batch, "full", rows.selectExpr(*self._columns()), n_rows)
 
-    def upsert(self, batch: BatchName, rows: DataFrame, delete_if: str = "false") -> None:
+    def upsert(self, batch: BatchName, rows: DataFrame, delete_if: str = "false", n_rows: int = 0) -> None:
         """Insert or update `rows` by key, or delete those that meet `delete_if`, unless that batch is there already."""
-        self._apply(batch, rows.selectExpr(*self._columns(), f"{delete_if} AS _deleted"))
+        self._apply(batch, rows.selectExpr(*self._columns(), f"{delete_if} AS _deleted"), n_rows)
 
-    def revise(self, batch: BatchName, old: DataFrame, new: DataFrame) -> None:
+    def revise(self, batch: BatchName, old: DataFrame, new: DataFrame, n_rows: int = 0) -> None:
         """Put `new` in place of the stored rows `old`, storing only where the two differ."""
         if self.is_new:
-            self.replace(batch, new)
+            self.replace(batch, new, n_rows)
             return
         values = [quoted(name) for name in self.schema.names if name not in self.key]
         before = old.selectExpr(*self.key, f"struct({', '.join(values)}) AS _old")
         after = new.selectExpr(*self.key, f"struct({', '.join(values)}) AS _new")
         differing = before.join(after, self.key, "full").where("NOT (_old <=> _new)")
-        self._apply(batch, differing.selectExpr(*self.key, "_new.*", "_new IS NULL AS _deleted"))
+        self._apply(batch, differing.selectExpr(*self.key, "_new.*", "_new IS NULL AS _deleted"), n_rows)
 
     def _current(self) -> list[_Version]:
         """The last full copy and the change sets after it."""
@@ -224,22 +227,24 @@ class KeyedTable(_BatchFolders):
         starts = [index for index, version in enumerate(versions) if version.role == "full"]
         return versions[starts[-1] :] if starts else []
 
-    def _apply(self, batch: BatchName, changes: DataFrame) -> None:
+    def _apply(self, batch: BatchName, changes: DataFrame, n_rows: int) -> None:
         if self.has_batch(batch):
             return
         numbered = changes.selectExpr("*", f"{self._next_number()} AS _version")
         if self.is_new:
-            self.replace(batch, changes.where("NOT _deleted"))
+            self.replace(batch, changes.where("NOT _deleted"), n_rows)
         elif len(self._current()) > MAX_CHANGE_SETS:
-            self.replace(batch, self._overlay(numbered))
+            self.replace(batch, self._overlay(numbered), self.read().count() + n_rows)
         else:
-            self._store(batch, "changes", numbered)
+            self._store(batch, "changes", numbered, n_rows)
 
-    def _store(self, batch: BatchName, role: str, rows: DataFrame) -> None:
-        if self._part is None:
+    def _store(self, batch: BatchName, role: str, rows: DataFrame, n_rows: int) -> None:
+        n_buckets = bucket_count(self.spark, n_rows)
+        if self._part is None and n_buckets == 1:
             self._commit(batch, role, rows)
         else:
-            self._commit(batch, role, rows.selectExpr("*", f"{self._part} AS part").hint("rebalance", "part"), ["part"])
+            part = self._part or bucket_name(self.key[0], n_buckets)
+            self._commit(batch, role, rows.selectExpr("*", f"{part} AS part").hint("rebalance", "part"), ["part"])
 
     def _overlay(
         self, *unstored: DataFrame, matching: DataFrame | None = None, parts: Collection[int] | None = None

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import ASSIGNMENTS, ROSTER_TYPES, SESSIONS, TRACKS, Track
-from cohortwatch.functions.sql import literal
+from cohortwatch.functions.sql import literal, schema_of
 from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.labels import LabelledLogs, split_by_label
 from cohortwatch.operators.logs import Logs
-from cohortwatch.runtime import in_parallel
+from cohortwatch.runtime import in_parallel, literal_table
 from cohortwatch.sources.csv_files import infer_csv, read_csv
-from cohortwatch.sources.folders import exists, literal_path, safe_name
+from cohortwatch.sources.folders import exists, literal_path, locate, safe_name
+from cohortwatch.sources.manifest import FileChange, list_files
 
 ROSTER = "estudiantes"
+LOGS = tuple(track.log_name for track in TRACKS)
 BYTES_PER_MICRO_BATCH = 64 * 1024**3
 
 
@@ -37,6 +39,11 @@ def read_logs_csv(spark: SparkSession, sessions_path: str, assignments_path: str
     return Logs(read(sessions_path, SESSIONS), read(assignments_path, ASSIGNMENTS)).typed(legacy)
 
 
+def is_file_of(table: str, file: FileChange) -> bool:
+    """Whether one of `CourseTables.files` belongs to a table."""
+    return f"/{table}.parquet/" in f"{file.name}/"
+
+
 @dataclass(frozen=True)
 class CourseTables:
     """A folder of Parquet tables, each a file or folder named `<table>.parquet`."""
@@ -73,6 +80,25 @@ class CourseTables:
         roster, *logs = self.tables(ROSTER, *(track.log_name for track in TRACKS))
         return roster, Logs(*logs)
 
+    def files(self, *names: str) -> DataFrame:
+        """The files of some tables, as `list_files` describes them."""
+        return list_files(self.spark, [f"{self.folder}/{name}.parquet" for name in names], nested=True)
+
+    def logs_in(self, files: Sequence[FileChange]) -> Logs:
+        """The typed log rows in those of some `files` that are still there, each with the name of its `file`."""
+
+        def read(track: Track) -> DataFrame:
+            paths = [literal_path(file.path) for file in files if file.path and is_file_of(track.log_name, file)]
+            if not paths:
+                types = track.log_types | {"recibido": "timestamp_ntz", "file": "string"}
+                return literal_table(self.spark, [], schema_of(types))
+            # Columns by which a folder is partitioned are found relative to it.
+            file_system, location = locate(self.spark, f"{self.folder}/{track.log_name}.parquet")
+            base = {"basePath": location.toString()} if file_system.isDirectory(location) else {}
+            return self.spark.read.options(**base).parquet(*paths).selectExpr("*", "_metadata.file_path AS file")
+
+        return Logs(*in_parallel(self.spark, read, TRACKS)).typed()
+
     def survey_submissions(self) -> DataFrame:
         """Answers to the first and the final survey, not yet merged into the roster's flags."""
         return self.table("encuestas")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortwatch.course import LIVE, RECORDED
 from cohortwatch.functions.rates import percent
@@ -12,8 +15,8 @@ from cohortwatch.operators.logs import IS_POSITIVE, IS_SESSION, IS_SUBMISSION, L
 from cohortwatch.operators.rules import roster_marks
 from cohortwatch.operators.skew import lookup_join
 from cohortwatch.operators.tallies import roster_ids
-from cohortwatch.sources.stores import EventTable, KeyedTable
-from cohortwatch.streaming.job import StreamJob
+from cohortwatch.sources.stores import AppendTable, EventTable, KeyedTable
+from cohortwatch.streaming.job import StreamJob, cached
 
 ITEM_KEY = ("kind", "item_num")
 WINDOW_COUNTS = {
@@ -25,7 +28,7 @@ WINDOW_COUNTS = {
 
 
 class EventFeed(StreamJob[Logs]):
-    """Both streams as one stored feed that holds each event once, with the student's username."""
+    """Both streams as one stored feed that holds each event once. It is read with the current roster's usernames."""
 
     stateful = False
 
@@ -33,25 +36,27 @@ class EventFeed(StreamJob[Logs]):
         super().__init__(roster.sparkSession, folder)
         self._students = roster_marks(roster, "username")
         schema = """kind string, evento_id string, estudiante_id bigint, item_num int, event_time timestamp_ntz,
-                    recibido timestamp_ntz, on_roster boolean, username string"""
+                    recibido timestamp_ntz"""
         self._table = EventTable(self.spark, f"{folder}/feed", schema)
 
     def changes(self, source: Logs) -> DataFrame:
         return source.stacked().withColumnRenamed("timestamp", "event_time").drop("tipo_asistencia", "entregado")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        enriched = lookup_join(self._table.unseen(rows), self._students, ["estudiante_id"], origin=rows)
-        self._table.append(batch, enriched.fillna({"on_roster": False}))
+        self._table.append(batch, self._table.unseen(rows))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        events = self._table.read()
+        enriched = lookup_join(events, self._students, ["estudiante_id"])
+        return enriched.selectExpr(*events.columns, "on_roster IS TRUE AS on_roster", "username")
 
 
 class ParticipationBoard(StreamJob[Logs]):
     """Per item: its positive rows, their percentage of the roster, and the distinct roster students among them.
 
     A stream cannot count distinct values. So the state counts rows per item and remembers each
-    student per item, and the board adds up the students who are seen for the first time.
+    student per item, and the board adds up the students who are seen for the first time. Those are
+    stored too, on the roster or not, so that a run can start by counting them against the roster that it is given.
     """
 
     def __init__(self, folder: str, roster: DataFrame):
@@ -59,6 +64,17 @@ class ParticipationBoard(StreamJob[Logs]):
         self._students = roster_ids(roster)
         schema = "kind string, item_num int, cnt bigint, pct double, n_students bigint"
         self._table = KeyedTable(self.spark, f"{folder}/board", schema, key=ITEM_KEY)
+        self._members = AppendTable(self.spark, f"{folder}/members", "kind string, item_num int, estudiante_id bigint")
+
+    def start(self, source: Logs, every: str | None = None) -> StreamingQuery:
+        """Start as any job does, after taking over what has changed on the roster since the last run."""
+        if not self._table.is_new:
+            # A micro-batch that stopped after storing its members will be replayed, and counts them then.
+            board = self._board(self.read().drop("n_students"), self._members.read(*self._table.batches()))
+            with cached(board):
+                if not board.exceptAll(self.read()).isEmpty():
+                    self._table.replace(f"roster-{uuid.uuid4().hex}", board)
+        return super().start(source, every)
 
     def changes(self, source: Logs) -> DataFrame:
         per_student = [*ITEM_KEY, "estudiante_id"]
@@ -74,18 +90,24 @@ class ParticipationBoard(StreamJob[Logs]):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        totals = rows.where("is_total").select(*ITEM_KEY, "cnt")
-        newcomers = rows.where("is_new").join(self._students, "estudiante_id", "left_semi")
-        board = (
-            union_all([self._table.read(), totals, newcomers.selectExpr(*ITEM_KEY, "1L AS n_students")])
-            .groupBy(*ITEM_KEY)
-            .agg(*exprs("max(cnt) AS cnt", "coalesce(sum(n_students), 0) AS n_students"))
-        )
-        self._table.replace(batch, board.selectExpr("*", f"{percent('cnt', self._students.count())} AS pct"))
+        newcomers = rows.where("is_new AND estudiante_id IS NOT NULL")
+        self._members.append(batch, newcomers)
+        figures = union_all([self.read(), rows.where("is_total").select(*ITEM_KEY, "cnt")])
+        self._table.replace(batch, self._board(figures, newcomers))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _board(self, figures: DataFrame, uncounted: DataFrame) -> DataFrame:
+        """Each item's highest `cnt` so far, and its `n_students` with the roster's among the `uncounted` members."""
+        enrolled = uncounted.join(self._students, "estudiante_id", "left_semi")
+        return (
+            union_all([figures, enrolled.selectExpr(*ITEM_KEY, "1L AS n_students")])
+            .groupBy(*ITEM_KEY)
+            .agg(*exprs("max(cnt) AS cnt", "coalesce(sum(n_students), 0) AS n_students"))
+            .selectExpr(*ITEM_KEY, "cnt", f"{percent('cnt', self._students.count())} AS pct", "n_students")
+        )
+
 
 class SlidingActivity(StreamJob[Logs]):
     """Distinct attendance and submission events per sliding window of event time.

@@ -1,6 +1,6 @@
 """What the streaming jobs share: how they start, resume, and store each micro-batch exactly once.
 
-Events can arrive weeks late and must still count, so no job uses a watermark. State therefore
+Events can arrive weeks late and must still count, so only `daily_close` uses a watermark. Other state
 lasts for the whole course, on disk in RocksDB, and holds only aggregates per student and item.
 What grows with the events themselves, such as which of them have been seen, is in stored tables.
 """
@@ -26,6 +26,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # A backlog can hold thousands of files, and Spark would look each one up in a task of its own.
 BACKLOG_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
@@ -49,6 +50,7 @@ class StreamJob(ABC, Generic[Source]):
     """
 
     stateful = True
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -71,7 +73,7 @@ class StreamJob(ABC, Generic[Source]):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(source)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)

@@ -7,19 +7,18 @@ of the students it touches, so a late event can extend a span or join two.
 from __future__ import annotations
 
 import math
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.functions.sql import literal
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_all
-from cohortwatch.operators.spans import merge_spans, slot_spans
+from cohortwatch.operators.spans import VISIT_SILENCE, merge_spans, slot_spans
 from cohortwatch.operators.tallies import roster_ids
 from cohortwatch.runtime import materialize, measured
 from cohortwatch.sources.stores import EventTable, KeyedTable
 from cohortwatch.streaming.job import StreamJob
 
-VISIT_SILENCE = timedelta(minutes=30)
 ALERT_SILENCE = timedelta(hours=168)
 
 SPAN_SCHEMA = "estudiante_id bigint, span_start timestamp_ntz, span_end timestamp_ntz"
@@ -70,6 +69,9 @@ class InactivityAlerts(StreamJob[Logs]):
     The clock is the latest event time seen in either stream. An alert opens when the clock passes
     it, closes when the student returns, and is withdrawn if a late event fills the silence. Repeated
     events cannot change a spell of activity, so the stream itself needs no state.
+
+    Every account's spells are stored with the alert that follows each, whether it is due yet or not. The clock and
+    the roster decide which are read, so a micro-batch opens only the buckets of its own students' spells.
     """
 
     stateful = False
@@ -87,45 +89,30 @@ class InactivityAlerts(StreamJob[Logs]):
         return source.activity().select("estudiante_id", "timestamp")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Commit the alerts, the spells and the clock in that order, as each is made from the old state of the next."""
+        """Commit the alerts before the spells, as they are made from the spells' old state."""
         arrived, found = measured(slot_spans(rows, self._silence), "arrived-spans", n="count(*)")
         if not found["n"]:
             return
-        times = union_all([self._clock.read().toDF("before"), arrived.select("span_end")])
-        before, clock = times.selectExpr("max(before)", "greatest(max(before), max(span_end))").first()
-
-        # Of the students without news, only the spells that the clock has just passed matter.
-        passed = f"{self._overdue_at(clock)} AND NOT {self._overdue_at(before or datetime.min)}"
-        touched = _students_in(arrived).selectExpr("*", "true AS touched")
-        relevant = self._spells.read().join(touched, "estudiante_id", "left").where(f"touched OR ({passed})")
-        relevant = materialize(relevant, "relevant-spells")
-        old = relevant.where("touched").drop("touched")
+        old = materialize(self._spells.read(_students_in(arrived)), "touched-spells")
         new = materialize(merge_spans(union_all([old, arrived]), self._silence), "merged-spells")
 
-        raised = self._silences(union_all([new, relevant.where("touched IS NULL")]), clock)
-        outlived = old.join(new, ["estudiante_id", "span_end"], "left_anti").where(self._overdue_at(clock))
+        silences = new.selectExpr(
+            "estudiante_id",
+            "span_end AS last_seen",
+            f"span_end + {literal(self._silence)} AS alert_at",
+            "lead(span_start) OVER (PARTITION BY estudiante_id ORDER BY span_start) AS returned_at",
+        )
+        outlived = old.join(new, ["estudiante_id", "span_end"], "left_anti")
         withdrawn = outlived.selectExpr("estudiante_id", "span_end AS last_seen")
-        self._alerts.upsert(batch, union_all([raised, withdrawn]), delete_if="alert_at IS NULL")
-        self._spells.revise(batch, old, new)
-        self._clock.replace(batch, self.spark.sql(f"SELECT {literal(clock)} AS clock"))
+        self._alerts.upsert(batch, union_all([silences, withdrawn]), delete_if="alert_at IS NULL")
+        self._spells.revise(batch, old, new, found["n"])
+        times = self._clock.read().union(arrived.select("span_end"))
+        self._clock.replace(batch, times.selectExpr("max(clock) AS clock"))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _overdue_at(self, clock: datetime) -> str:
-        return f"(span_end + {literal(self._silence)} < {literal(clock)})"
-
-    def _silences(self, spells: DataFrame, clock: datetime) -> DataFrame:
-        return (
-            spells.join(self._students, "estudiante_id", "left_semi")
-            .selectExpr(
-                "estudiante_id",
-                "span_end AS last_seen",
-                f"span_end + {literal(self._silence)} AS alert_at",
-                "lead(span_start) OVER (PARTITION BY estudiante_id ORDER BY span_start) AS returned_at",
-            )
-            .where(f"alert_at < {literal(clock)}")
-        )
+        clock = self._clock.read().first()
+        due = self._alerts.read().where(f"alert_at < {literal(clock.clock)}" if clock else "false")
+        return due.join(self._students, "estudiante_id", "left_semi")
 
 
 def _students_in(rows: DataFrame) -> DataFrame:

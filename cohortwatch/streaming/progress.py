@@ -18,6 +18,7 @@ from cohortwatch.functions.sql import exprs, literal
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, IS_VALID, Logs
 from cohortwatch.operators.progress import completion_measures, completion_times, in_programme
 from cohortwatch.operators.tallies import roster_ids, tally_together
+from cohortwatch.plans.arrivals import Batch
 from cohortwatch.plans.stored_base import StoredBase
 from cohortwatch.sources.stores import KeyedTable
 from cohortwatch.streaming.job import StreamJob
@@ -42,7 +43,7 @@ class LiveBase(StreamJob[Logs]):
         return self.base.tally(source)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.base.publish(batch, rows)
+        self.base.apply(Batch(str(batch), rows, rows.count(), complete=True))
 
     def read(self) -> DataFrame:
         return self.base.read()
@@ -52,7 +53,8 @@ class ScoreMilestones(StreamJob[Logs]):
     """When each roster student's earned points first reached each milestone, and their points then.
 
     An item earns its points at the time of its earliest row. A late event can move a milestone
-    earlier, and a late backdated absence can move it later or take it away.
+    earlier, and a late backdated absence can move it later or take it away. Milestones are stored for
+    every account, and the roster decides whose are read, so a student who enrols later has all of theirs.
     """
 
     def __init__(
@@ -80,7 +82,7 @@ class ScoreMilestones(StreamJob[Logs]):
             for milestone in self._milestones
         ]
         outcomes = (
-            self._running_points(rows.join(self._students, "estudiante_id", "left_semi"))
+            self._running_points(rows)
             .groupBy("estudiante_id")
             .agg(*exprs(f"array({', '.join(reached)}) AS outcomes"))
             .selectExpr("estudiante_id", "inline(outcomes)")
@@ -88,7 +90,7 @@ class ScoreMilestones(StreamJob[Logs]):
         self._table.upsert(batch, outcomes, delete_if="reached_at IS NULL")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().join(self._students, "estudiante_id", "left_semi")
 
     def _running_points(self, tallies: DataFrame) -> DataFrame:
         """A row per student and done item with their `points` by then, and one with 0 that lists everyone."""

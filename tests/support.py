@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -11,6 +13,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import ASSIGNMENTS, ROSTER_TYPES, SESSIONS, Track
@@ -19,8 +22,9 @@ from cohortwatch.jobs.catalogue import JOBS
 from cohortwatch.operators.logs import Logs
 from cohortwatch.runtime import literal_table
 
-# Settings under which nothing fits a broadcast, and a few rows make a key heavy.
+# Settings under which nothing fits a broadcast, and a few rows make a key heavy or fill a bucket.
 AS_IF_HUGE = {
+    "spark.cohortwatch.bucketRows": "8",
     "spark.cohortwatch.broadcastBytes": "-1",
     "spark.cohortwatch.heavyKeyRows": "12",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -104,3 +108,35 @@ def make_log(spark: SparkSession, track: Track, events) -> DataFrame:
 def make_logs(spark: SparkSession, sessions=(), assignments=()) -> Logs:
     """A pair of logs from the tuples that `make_log` takes."""
     return Logs(make_log(spark, SESSIONS, sessions), make_log(spark, ASSIGNMENTS, assignments))
+
+
+def put_table(folder: Path, name: str, table: DataFrame, file: str = "all") -> Path:
+    """Write one file of a course's table, in place of any earlier file of that name."""
+    path = folder / f"{name}.parquet" / f"{file}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table.toArrow(), path)
+    return path
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt some files for a while, keeping their sizes and times, to show that nothing reads them."""
+    originals = {file: (file.read_bytes(), file.stat()) for file in files}
+    assert originals
+
+    def rewrite(corrupt: bool) -> None:
+        for file, (content, status) in originals.items():
+            file.write_bytes(b"?" * len(content) if corrupt else content)
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    rewrite(corrupt=True)
+    try:
+        yield
+    finally:
+        rewrite(corrupt=False)
+
+
+def files_without(folder: Path, key: str, value: int) -> list[Path]:
+    """The files of a stored table's buckets that lack a key."""
+    files = folder.glob("*/part=*/*.parquet")
+    return [file for file in files if value not in pq.ParquetFile(file).read([key])[key].to_pylist()]

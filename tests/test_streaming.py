@@ -17,7 +17,7 @@ from cohortwatch.streaming.job import STATE_SETTINGS
 from cohortwatch.streaming.landing import CsvLanding
 from cohortwatch.streaming.presence import InactivityAlerts, StudyVisits
 from cohortwatch.streaming.progress import AttendanceToSubmission, LiveBase, ScoreMilestones
-from tests.support import assert_matches_sql, at, make_logs, make_roster, rows
+from tests.support import assert_matches_sql, at, files_without, make_logs, make_roster, rows, unreadable
 
 FINAL_RESULTS = {
     LiveBase: live_sql.STREAM_MONITORING_BASE,
@@ -94,6 +94,16 @@ def test_an_alert_opens_closes_and_is_withdrawn(spark, tmp_path):
     ]
 
 
+def test_a_micro_batch_of_alerts_opens_only_its_own_students_spells(spark, as_if_huge, tmp_path):
+    job = InactivityAlerts(str(tmp_path / "job"), make_roster(spark, range(40)))
+    everyone = [(f"e{student}", student, 1, LIVE, "02-05") for student in range(40)]
+    results = follow(spark, tmp_path, job, everyone, [("back", 3, 2, LIVE, "02-20")])
+    assert next(results) == []
+    with unreadable(files_without(tmp_path / "job/spells", "estudiante_id", 3)):
+        alerts = next(results)
+    assert alerts == [(n, at("02-05"), at("02-12"), at("02-20") if n == 3 else None) for n in range(40)]
+
+
 def test_late_events_join_visits_across_midnight_and_over_days(spark, tmp_path):
     job = StudyVisits(spark, str(tmp_path / "job"))
     vigil = [(f"v{n}", 2, 1, LIVE, f"02-{10 + n // 48} {n // 2 % 24:02}:{n % 2 * 30:02}") for n in range(6 * 48)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -12,7 +13,6 @@ from cohortwatch.course import ABSENT, LIVE
 from cohortwatch.jobs.catalogue import JOBS
 from cohortwatch.jobs.upkeep_sql import EVENT_STORE_MERGE, ROSTER_UPSERT
 from cohortwatch.plans import snapshots
-from cohortwatch.plans.arrivals import Journal
 from cohortwatch.plans.event_store import EventStore
 from cohortwatch.plans.roster import StoredRoster
 from cohortwatch.plans.stored_base import StoredBase
@@ -149,22 +149,36 @@ def test_a_resumed_base_follows_the_roster(spark, tmp_path, name):
     assert scores(make_roster(spark, [2, 3, 8, 9], encuesta_final={3: 1})) == [(2, 5), (3, 10), (8, 5), (9, 9)]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_score_milestones",
+        "stream_inactivity_alerts",
+        "stream_item_participation",
+        "stream_event_dedup",
+        "event_store_merge",
+        "survey_flags_merge",
+        "roster_upsert",
+        "outreach_audiences",
+    ],
+)
+def test_a_job_resumed_after_enrolments_and_withdrawals_gives_a_fresh_result(spark, odd_course, tmp_path, name):
+    # The earlier roster lacks a third of the students, has one who then leaves, and differs in names and flags.
+    earlier = """SELECT * REPLACE ('old' AS name, 'old' AS username, (id % 2)::INT AS encuesta_final) FROM estudiantes
+                 WHERE id % 3 <> 1 UNION ALL BY NAME SELECT 900::BIGINT AS id"""
+    shutil.copytree(odd_course, tmp_path / "course")
+    for roster in (earlier, "FROM estudiantes"):
+        pq.write_table(duck(odd_course).sql(roster).to_arrow_table(), tmp_path / "course/estudiantes.parquet")
+        result = JOBS[name](spark, f"{tmp_path}/course", f"{tmp_path}/out")
+    assert_matches_sql(result, stated_result(name), odd_course)
+
+
 def test_merged_survey_flags_are_reported_alike_on_a_rerun(spark, odd_course, tmp_path):
     for _ in range(2):
         merged = JOBS["survey_flags_merge"](spark, odd_course, str(tmp_path))
         assert_matches_sql(merged, stated_result("survey_flags_merge"), odd_course)
 
 
-def test_a_batch_of_the_journal_holds_and_reads_only_its_own_rows(spark, tmp_path):
-    first = [("a", 1, 1, LIVE, "02-06"), ("b", 1, 2, LIVE, "03-06")]
-    journal = Journal(spark, str(tmp_path))
-    journal.record(make_logs(spark, first))
-    journal.record(make_logs(spark, [*first, first[1], ("c", 1, 3, LIVE, "04-06")]))
-    batches = {name: journal.batch(name).sessions for name in journal.names()}
-    assert [rows(batch.select("evento_id")) for batch in batches.values()] == [[(event,)] for event in "abbc"]
-    assert all(name in file for name, batch in batches.items() for file in batch.inputFiles())
-
-
 def test_a_batch_of_events_opens_only_the_folders_of_its_own_hours(spark, tmp_path):
     schema = "kind string, evento_id string, recibido timestamp_ntz"
 
