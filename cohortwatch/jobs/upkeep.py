@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS
+from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
 from cohortwatch.functions.sql import looked_up
 from cohortwatch.functions.times import parse_cutoff
 from cohortwatch.jobs.common import base_overview, output_folder, roster_and_logs, whole_points
@@ -14,30 +14,41 @@ from cohortwatch.operators.columns import arrange_columns, flatten_lists
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
 from cohortwatch.plans import ledger, snapshots
 from cohortwatch.plans.arrivals import Journal
+from cohortwatch.plans.audiences import ParticipantSets, standard_audiences
 from cohortwatch.plans.closeout import close_course
 from cohortwatch.plans.event_store import EventStore
-from cohortwatch.plans.roster import StoredRoster, derive_handles, with_survey_flags
+from cohortwatch.plans.roster import StoredRoster, derive_handles, latest_forms
 from cohortwatch.plans.stored_base import StoredBase
+from cohortwatch.runtime import materialize
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.tables import CourseTables
 
 
-def event_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def event_store_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
     """Merge each month's arrivals into the clean event table or its quarantine, and return both."""
-    roster, logs = roster_and_logs(spark, data_dir)
-    store = EventStore(spark, output_folder(spark, out_dir, "events"))
-    store.catch_up(logs, roster)
+    store = EventStore(spark, output_folder(spark, out_dir, "events"), programme)
+    store.catch_up(CourseTables(spark, data_dir))
     return store.read()
 
 
-def monitoring_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monitoring_incremental_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
     """Fold each month's arrivals into the stored monitoring base, and return its main figures."""
-    roster, logs = roster_and_logs(spark, data_dir)
-    folder = output_folder(spark, out_dir, "stored-base")
-    journal, base = Journal(spark, f"{folder}/journal"), StoredBase(f"{folder}/base", roster)
-    journal.record(logs)
-    base.catch_up(journal)
-    return base_overview(base.read())
+    return base_overview(_refreshed_base(CourseTables(spark, data_dir), out_dir, programme).read())
+
+
+def withdrawal_review(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
+    """Look up in the stored base how far each student who asks to withdraw has come, so that a tutor can call first."""
+    tables = CourseTables(spark, data_dir)
+    leaving = latest_forms(tables.forms()).where("form.baja").selectExpr("id", "form.rank.enviado AS withdrew_at")
+    leaving = materialize(leaving, "withdrawals")
+    progress = base_overview(_refreshed_base(tables, out_dir, programme).read(leaving))
+    return leaving.join(progress, "id").selectExpr("*", "(ultima_actividad > withdrew_at) IS TRUE AS active_since")
 
 
 def account_handles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +59,7 @@ def account_handles(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the sign-up, correction and withdrawal forms to a stored roster, and return it."""
     tables = CourseTables(spark, data_dir)
-    roster = StoredRoster(output_folder(spark, out_dir, "roster"), tables.roster())
+    roster = StoredRoster(output_folder(spark, out_dir, "roster"), tables.roster(), follow=True)
     roster.apply_forms(tables.forms())
     return roster.read()
 
@@ -56,11 +67,9 @@ def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def survey_flags_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set a stored roster's survey flags from the submissions, and return each student's flags and what changed."""
     tables = CourseTables(spark, data_dir)
-    roster = StoredRoster(output_folder(spark, out_dir, "roster"), tables.roster())
+    roster = StoredRoster(output_folder(spark, out_dir, "roster"), tables.roster(), follow=True)
     roster.merge_surveys(tables.survey_submissions())
-    # `changed` compares with the given roster, so a rerun reports the same although it stores nothing new.
-    merged = with_survey_flags(tables.roster(), tables.survey_submissions())
-    return merged.selectExpr("id", *SURVEY_FLAGS, "inicial_at", "final_at", "changed")
+    return roster.survey_flags()
 
 
 def weekly_monitoring_snapshots(
@@ -105,3 +114,21 @@ def course_closeout(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "concat(sesiones_no_vistas, trabajos_no_avalados) AS pending_items",
     )
     return flatten_lists(figures)
+
+
+def outreach_audiences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
+    """Merge the logs into stored sets of each item's participants, and draw the tutors' mailing audiences from them."""
+    tables = CourseTables(spark, data_dir)
+    participants = ParticipantSets(spark, output_folder(spark, out_dir, "participants"), programme)
+    participants.catch_up(tables)
+    return participants.draw(standard_audiences(programme), tables.roster())
+
+
+def _refreshed_base(tables: CourseTables, out_dir: str | None, programme: Programme) -> StoredBase:
+    size = "x".join(map(str, programme.totals.values()))
+    folder = output_folder(tables.spark, out_dir, f"stored-base-{size}")
+    base = StoredBase(f"{folder}/base", tables.roster(), programme)
+    base.catch_up(tables, Journal(tables.spark, f"{folder}/journal"))
+    return base

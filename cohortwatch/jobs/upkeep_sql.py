@@ -110,3 +110,23 @@ COURSE_CLOSEOUT = f"""
            (90 - coalesce(missed, 0) + 5 * encuesta_inicial + 5 * encuesta_final)::DOUBLE AS complecion_min,
            coalesce(names, '') AS pending_items
     FROM final_roster LEFT JOIN activity USING (id) LEFT JOIN pending USING (id)"""
+
+WITHDRAWAL_REVIEW = f"""
+    SELECT id, enviado AS withdrew_at, base.* EXCLUDE (id), coalesce(ultima_actividad > enviado, false) AS active_since
+    FROM ({BASE_OVERVIEW}) base JOIN inscripciones ON id = estudiante_id
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY enviado DESC NULLS LAST, solicitud_id DESC) = 1 AND baja"""
+
+OUTREACH_AUDIENCES = f"""
+    WITH sets AS (
+        SELECT id, coalesce(list(DISTINCT item_num) FILTER (kind = 'sesion' AND valid), []) AS s,
+               coalesce(list(DISTINCT item_num) FILTER (kind = 'trabajo'), []) AS t
+        FROM estudiantes LEFT JOIN {EVENTS} ON id = estudiante_id AND item_num BETWEEN 1 AND 10 GROUP BY id
+    ), audiences AS (
+        SELECT 'never_started' AS audience, id FROM sets WHERE s = [] AND t = []
+        UNION ALL SELECT 'lapsed', id FROM sets WHERE list_max(s || t) <= 3
+        UNION ALL SELECT 'watches_only', id FROM sets WHERE s <> [] AND t = []
+        UNION ALL SELECT 'submits_only', id FROM sets WHERE s = [] AND t <> []
+        UNION ALL SELECT 'all_delivered', id FROM sets WHERE len(t) = 10
+        UNION ALL SELECT 'last_step', id FROM sets WHERE 10 IN s AND 9 IN t AND 10 NOT IN t
+    )
+    SELECT *, count(*) OVER (PARTITION BY audience) AS audience_size FROM audiences"""
