@@ -97,3 +97,8 @@ def rolling_active_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekdays and hours at which students attend, watch and submit."""
     return activity.activity_heatmap(CourseTables(spark, data_dir).logs())
+
+
+def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other visits each study visit overlaps, and how many at once, to plan capacity and tutor cover."""
+    return activity.concurrent_visits(CourseTables(spark, data_dir).logs())

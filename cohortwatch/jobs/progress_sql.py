@@ -11,6 +11,7 @@ from cohortwatch.jobs.common_sql import (
     scheduled,
     scores,
 )
+from cohortwatch.jobs.live_sql import STREAM_STUDY_VISITS
 
 
 def _days_to_mid_course(moment: str) -> str:
@@ -187,3 +188,15 @@ ACTIVITY_HEATMAP = f"""
                hour(timestamp)::INT AS hour_of_day, count(DISTINCT evento_id) AS n_events,
                count(DISTINCT estudiante_id) AS n_students
         FROM {EVENTS} WHERE timestamp IS NOT NULL AND (valid OR kind = 'trabajo') GROUP BY ALL)"""
+
+CONCURRENT_VISITS = f"""
+    WITH visits AS MATERIALIZED (SELECT estudiante_id, visit_start, visit_end FROM ({STREAM_STUDY_VISITS})),
+    levels AS (
+        SELECT instant, count(*) AS level FROM (SELECT DISTINCT visit_start AS instant FROM visits)
+        JOIN visits ON instant BETWEEN visit_start AND visit_end GROUP BY instant
+    )
+    SELECT *,
+           (SELECT count(*) - 1 FROM visits o WHERE o.visit_start <= v.visit_end AND v.visit_start <= o.visit_end)
+               AS n_overlapping,
+           (SELECT max(level) FROM levels WHERE instant BETWEEN v.visit_start AND v.visit_end) AS peak_visits
+    FROM visits v"""

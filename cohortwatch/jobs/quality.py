@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.jobs.common import EARLY_REVIEW, roster_and_logs, whole_points
 from cohortwatch.operators.logs import union_all
-from cohortwatch.reports import accounts, quality, scores
+from cohortwatch.reports import accounts, quality, scores, signups
 from cohortwatch.sources.scenarios import STAGE_LABELS
 from cohortwatch.sources.tables import CourseTables
 
@@ -70,3 +70,9 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by shared emails and usernames, with the assignments that each group delivered."""
     tables = CourseTables(spark, data_dir)
     return accounts.linked_accounts(tables.roster(), tables.assignments())
+
+
+def signup_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster account whose name is nearest to each sign-up form's, to spot people who sign up again."""
+    tables = CourseTables(spark, data_dir)
+    return signups.match_signup_names(tables.roster(), tables.forms())

@@ -6,11 +6,15 @@ here, whatever the size of the logs or of one account.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 
-from cohortwatch.functions.sql import exprs
-from cohortwatch.functions.times import week_of
+from cohortwatch.functions.sql import exprs, literal
+from cohortwatch.functions.times import micros_between, week_of
 from cohortwatch.operators.logs import IS_SUBMISSION, IS_VALID, Logs
+from cohortwatch.operators.overlaps import with_concurrency
+from cohortwatch.operators.spans import VISIT_SILENCE, merge_spans, slot_spans
 from cohortwatch.operators.tallies import roster_ids
 
 DAYS_PER_WEEK = 7
@@ -75,3 +79,14 @@ def activity_heatmap(logs: Logs) -> DataFrame:
         .agg(*exprs("count(DISTINCT evento_id) AS n_events", "count(DISTINCT estudiante_id) AS n_students"))
         .selectExpr("*", "n_events / sum(n_events) OVER (PARTITION BY channel) AS channel_share")
     )
+
+
+def concurrent_visits(logs: Logs, silence: timedelta = VISIT_SILENCE) -> DataFrame:
+    """Each account's study visits, with the other visits that they overlap and the most in progress at once.
+
+    A visit lasts from its first event to its last, both included, and more than `silence` without one ends it.
+    """
+    visits = merge_spans(slot_spans(logs.activity(), silence), silence)
+    ends = (micros_between(literal(datetime.min), end) for end in ("span_start", "span_end"))
+    names = {"span_start": "visit_start", "span_end": "visit_end", "peak": "peak_visits"}
+    return with_concurrency(visits, *ends).withColumnsRenamed(names)
