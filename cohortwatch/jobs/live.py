@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwatch.course import STANDARD_PROGRAMME, Programme
 from cohortwatch.jobs.common import base_overview, output_folder, whole_points
 from cohortwatch.sources.tables import CourseTables
+from cohortwatch.streaming.daily_close import WAITING_TIME, DailyClose
 from cohortwatch.streaming.feeds import EventFeed, ParticipationBoard, SlidingActivity
 from cohortwatch.streaming.presence import InactivityAlerts, StudyVisits
 from cohortwatch.streaming.progress import AttendanceToSubmission, LiveBase, ScoreMilestones
 
 
-def stream_monitoring_base(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_monitoring_base(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
     """The main figures of the monitoring base, kept live."""
     tables = CourseTables(spark, data_dir)
-    job = LiveBase(output_folder(spark, out_dir, "live-base"), tables.roster())
+    job = LiveBase(output_folder(spark, out_dir, "live-base"), tables.roster(), programme)
     return base_overview(job.catch_up(tables.log_streams()))
 
 
@@ -44,9 +50,11 @@ def stream_study_visits(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.catch_up(CourseTables(spark, data_dir).log_streams())
 
 
-def stream_attendance_to_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_attendance_to_submission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
     """Who followed each session with its assignment, and how soon."""
-    job = AttendanceToSubmission(spark, output_folder(spark, out_dir, "matches"))
+    job = AttendanceToSubmission(spark, output_folder(spark, out_dir, "matches"), programme)
     return job.catch_up(CourseTables(spark, data_dir).log_streams())
 
 
@@ -57,8 +65,19 @@ def stream_inactivity_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     return job.catch_up(tables.log_streams())
 
 
-def stream_score_milestones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_milestones(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, programme: Programme = STANDARD_PROGRAMME
+) -> DataFrame:
     """When each student's earned points first reached 25, 50 and 75."""
     tables = CourseTables(spark, data_dir)
-    job = ScoreMilestones(output_folder(spark, out_dir, "milestones"), tables.roster())
-    return whole_points(job.catch_up(tables.log_streams()), "points", data_type="int")
+    job = ScoreMilestones(output_folder(spark, out_dir, "milestones"), tables.roster(), programme)
+    reached = job.catch_up(tables.log_streams())
+    return whole_points(reached, "points", data_type="int") if programme == STANDARD_PROGRAMME else reached
+
+
+def stream_daily_close(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, wait: timedelta = WAITING_TIME
+) -> DataFrame:
+    """Each day's final participation figures, published a week after it ends, with the events that came too late."""
+    job = DailyClose(spark, output_folder(spark, out_dir, "daily-close"), wait)
+    return job.catch_up(CourseTables(spark, data_dir).log_streams())

@@ -66,3 +66,13 @@ STREAM_SCORE_MILESTONES = f"""
         FROM {cells(f"(SELECT * FROM {EVENTS} WHERE timestamp IS NOT NULL)")} WHERE done
     ) JOIN (VALUES (25), (50), (75)) m(milestone) ON total >= milestone
     GROUP BY id, milestone"""
+
+STREAM_DAILY_CLOSE = f"""
+    SELECT kind, event_date, closed_at, count(*) FILTER (on_time) AS n_events,
+           count(*) FILTER (on_time AND valid) AS n_positive,
+           count(DISTINCT estudiante_id) FILTER (on_time) AS n_students, count(*) FILTER (NOT on_time) AS n_late
+    FROM (
+        SELECT DISTINCT *, timestamp::DATE AS event_date, event_date + INTERVAL 8 DAY AS closed_at,
+               recibido < closed_at AS on_time
+        FROM {EVENTS})
+    WHERE closed_at <= (SELECT max(recibido) FROM {EVENTS}) GROUP BY kind, event_date, closed_at"""

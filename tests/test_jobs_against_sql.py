@@ -32,6 +32,11 @@ SENSITIVE_TO_NO_DATA = [
     "attendance_forecast",
     "frequent_pending_sets",
     "scenario_log_export",
+    "stream_daily_close",
+    "concurrent_visits",
+    "outreach_audiences",
+    "withdrawal_review",
+    "event_store_merge",
 ]
 CASES = [
     *(("shared", name) for name in STATED),

@@ -28,12 +28,16 @@ def losing_executors(spark):
     thread.join()
 
 
-@pytest.mark.parametrize("name", ["monitoring_export", "event_store_merge", "stream_item_participation"])
+@pytest.mark.parametrize(
+    "name", ["monitoring_export", "event_store_merge", "stream_item_participation", "concurrent_visits"]
+)
 def test_lost_shuffle_output_is_recomputed(spark, odd_course, as_if_huge, losing_executors, name):
     assert_matches_sql(JOBS[name](spark, odd_course), stated_result(name), odd_course)
 
 
-@pytest.mark.parametrize("name", ["roster_csv_ingest", "roster_upsert", "stream_sliding_activity"])
+@pytest.mark.parametrize(
+    "name", ["roster_csv_ingest", "roster_upsert", "stream_sliding_activity", "stream_daily_close"]
+)
 def test_a_second_run_in_the_same_folder_changes_nothing(spark, odd_course, tmp_path, name):
     JOBS[name](spark, odd_course, str(tmp_path))
     assert_matches_sql(JOBS[name](spark, odd_course, str(tmp_path)), stated_result(name), odd_course)
