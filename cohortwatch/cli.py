@@ -10,10 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwatch.course import STANDARD_PROGRAMME, Programme
 from cohortwatch.functions.times import parse_cutoff
 from cohortwatch.jobs.catalogue import JOBS
 from cohortwatch.plans.exports import export_detail_bases, export_monitoring_bases, open_exported_base
+from cohortwatch.plans.feed_intake import build_base_from_feed
 from cohortwatch.plans.intake import build_base_from_uploads
+from cohortwatch.plans.upload_sync import UploadSync
 from cohortwatch.reports.participation import cohort_means, participation_report
 from cohortwatch.reports.quality import preview
 from cohortwatch.sources.csv_lines import read_lines
@@ -60,6 +63,20 @@ def from_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return cohort_means(build_base_from_uploads(lines, args.out_dir, args.cutoff, args.sessions, args.assignments))
 
 
+def sync_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring stored logs and progress in step with a delivery of event CSV files, loading only what has changed."""
+    sync = UploadSync(spark, args.out_dir, Programme(args.sessions, args.assignments))
+    changes = sync.sync_folder(args.folder, args.verify)
+    print("Files:", ", ".join(f"{len(names)} {change}" for change, names in changes._asdict().items()))
+    return sync.progress()
+
+
+def from_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build a base from the saved pages of the platform's JSON event feed, setting bad records aside."""
+    _, base = build_base_from_feed(open_course(spark, args.data_dir).roster(), args.folder, args.out_dir, args.cutoff)
+    return cohort_means(base)
+
+
 def land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the event CSV files that have landed in a folder since the last run."""
     job = CsvLanding(spark, args.out_dir)
@@ -107,6 +124,19 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--assignments", type=int, help="by default the highest in the files")
     add_cutoff(sub)
 
+    sub = command("sync-uploads", sync_uploads)
+    sub.add_argument("folder")
+    sub.add_argument("--out-dir", required=True)
+    sub.add_argument("--sessions", type=int, default=STANDARD_PROGRAMME.sessions)
+    sub.add_argument("--assignments", type=int, default=STANDARD_PROGRAMME.assignments)
+    sub.add_argument("--verify", action="store_true", help="also read the files whose size and time are unchanged")
+
+    sub = command("from-feed", from_feed)
+    sub.add_argument("folder")
+    sub.add_argument("data_dir", help="folder with the course's roster")
+    sub.add_argument("--out-dir", required=True)
+    add_cutoff(sub)
+
     sub = command("land", land)
     sub.add_argument("folder")
     sub.add_argument("--out-dir", required=True)
