@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from cohortwatch.course import TRACKS, Track
-from cohortwatch.functions.sql import exprs, is_among, literal, looked_up
-from cohortwatch.operators.columns import with_each_of
+from cohortwatch.functions.sql import exprs, is_among, literal, looked_up, quoted
+from cohortwatch.operators.columns import with_each_of, with_exprs
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_all
-from cohortwatch.operators.sizes import Items
-from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
-from cohortwatch.runtime import collect_at_most, in_parallel, materialize
+from cohortwatch.operators.sizes import Items, occurring_items_by_label
+from cohortwatch.operators.tallies import Measure, attach_to_roster, cell_measure, tally_together
+from cohortwatch.runtime import collect_at_most, held, in_parallel, materialize
 
 MAX_LABELS = 10_000
+# The number under which any one item is tallied, and one that no item can have.
+ANY_ITEM, NO_ITEM = 0, 2**32
+ARRAY_FOLDS = {
+    "min": "array_min({})",
+    "max": "array_max({})",
+    "sum": "aggregate({}, CAST(NULL AS BIGINT), (total, n) -> coalesce(total + n, total, n))",
+}
 
 
 class LabelledLogs(Mapping[str, Logs]):
@@ -77,25 +85,51 @@ def store_by_label(rows: DataFrame, labels: Iterable[str], purpose: str) -> dict
 def tally_labels(
     roster: DataFrame,
     logs: Logs,
-    items: Mapping[str, Items],
+    labels: Iterable[str],
+    sizing: Logs,
     measures: Callable[[Items], Mapping[Track, Sequence[Measure]]],
     finish: Callable[[DataFrame, Items], DataFrame],
 ) -> dict[str, DataFrame]:
-    """What `finish` makes of each label's tallied roster and its own `items`.
+    """What `finish` makes of each label's tallied roster and of the items that it has among the `sizing` rows.
 
-    The roster and both logs are read once for all labels, and a label's table is a projection of its own files.
+    All labels are tallied in one pass, with a row per cell, which needs no list of items and so runs beside the
+    sizing. A student's cells are gathered into a column per label before they meet the roster, which is thus read
+    and shuffled once and never copied. The outcome is `held`, and a label's table reads only its own column of it.
     """
-    every = measures({track: sorted({item for own in items.values() for item in own[track]}) for track in TRACKS})
-    tallied = with_each_of(roster.selectExpr("id", "struct(*) AS student"), zip(items), "escenario string")
-    for log, track in logs.by_track():
-        tallies = tally(log, every[track], by=["escenario"]).withColumnRenamed("estudiante_id", "id")
-        tallied = tallied.join(tallies, ["id", "escenario"], "left")
-    stored = store_by_label(tallied, items, "tallies")
-
-    def finished(label: str) -> DataFrame:
-        return finish(stored[label].selectExpr("student.*", "* EXCEPT (id, student)"), items[label])
-
-    return dict(zip(items, in_parallel(roster.sparkSession, finished, items)))
+    columns = {label: f"_label_{number}" for number, label in enumerate(labels)}
+    per_cell = measures(dict.fromkeys(TRACKS, [ANY_ITEM]))
+
+    def as_any_item(log: DataFrame, track: Track) -> DataFrame:
+        return with_exprs(log, {"item": f"coalesce({track.item_column}, {NO_ITEM})", track.item_column: str(ANY_ITEM)})
+
+    cells = tally_together(logs.map(as_any_item), per_cell, by=["escenario", "item"])
+    cell = f"struct({', '.join(cells.columns[1:])})"
+    by_label = (f"collect_list(IF(escenario = {literal(each)}, {cell}, NULL)) AS {columns[each]}" for each in columns)
+    tallied = held(attach_to_roster(roster, cells.groupBy("estudiante_id").agg(*exprs(*by_label))))
+
+    def finished(label: str, items: Items) -> DataFrame:
+        own = _from_cells(columns[label], per_cell, items)
+        return finish(tallied.selectExpr(*map(quoted, roster.columns), *own), items)
+
+    def plan() -> list[DataFrame]:
+        by_size = occurring_items_by_label(sizing, columns).items()
+        return in_parallel(roster.sparkSession, lambda sized: finished(*sized), by_size)
+
+    fill = tallied.select().write.format("noop").mode("append").save
+    tables, _ = in_parallel(roster.sparkSession, operator.call, (plan, fill))
+    return dict(zip(columns, tables))
+
+
+def _from_cells(cells: str, per_cell: Mapping[Track, Sequence[Measure]], items: Items) -> Iterator[str]:
+    """A student's measures, from an array of their cells' measures."""
+    for track, measures in per_cell.items():
+        for name, fold, _ in measures:
+            if name != cell_measure(track, ANY_ITEM):
+                yield f"{ARRAY_FOLDS[fold].format(f'{cells}.{name}')} AS {name}"
+                continue
+            for item in items[track]:
+                place = f"CAST(array_position({cells}.item, {item}) AS INT) - 1"
+                yield f"get({cells}, {place}).{name} AS {quoted(cell_measure(track, item))}"
 
 
 def attach_per_label(roster: DataFrame, labels: Iterable[str], *tables: DataFrame) -> DataFrame:

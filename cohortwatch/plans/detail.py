@@ -26,7 +26,7 @@ from cohortwatch.operators.columns import arrange_columns, require_columns
 from cohortwatch.operators.labels import LabelledLogs, attach_per_label, distinct_totals, tally_labels
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import detail_columns
-from cohortwatch.operators.sizes import Items, occurring_items, occurring_items_by_label
+from cohortwatch.operators.sizes import Items, occurring_items
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summary_columns, summary_measures
 from cohortwatch.operators.tallies import Measure, attach_to_roster, first_entries, tally
 
@@ -48,8 +48,7 @@ def build_details_by_label(roster: DataFrame, logs: LabelledLogs) -> dict[str, D
     if not logs:
         return {}
     pooled = logs.pooled.typed(legacy=True)
-    items = occurring_items_by_label(pooled, logs)
-    return tally_labels(students, pooled, items, _measures, partial(_own_base, students.columns))
+    return tally_labels(students, pooled, logs, pooled, _measures, partial(_own_base, students.columns))
 
 
 def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:

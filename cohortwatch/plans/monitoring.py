@@ -19,7 +19,7 @@ from cohortwatch.operators.columns import arrange_columns, drop_prefixed, flatte
 from cohortwatch.operators.labels import LabelledLogs, tally_labels
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.pivots import cell_columns, cell_measures
-from cohortwatch.operators.sizes import Items, numbered_from_one, occurring_items_by_label, programme_up_to, size_base
+from cohortwatch.operators.sizes import Items, numbered_from_one, programme_up_to, size_base
 from cohortwatch.operators.summaries import COUNTS_AND_RATES, summary_columns, summary_measures
 from cohortwatch.operators.tallies import TIME_ORDER, Measure, attach_to_roster, tally
 
@@ -84,8 +84,7 @@ def build_bases_by_label(
         return finish_base(tallied, students.columns, programme_up_to(items))
 
     pooled = logs.pooled.typed().before(cutoff)
-    by_label = occurring_items_by_label(numbered_from_one(pooled), logs)
-    return tally_labels(students, pooled, by_label, base_measures, finish)
+    return tally_labels(students, pooled, logs, numbered_from_one(pooled), base_measures, finish)
 
 
 def base_roster(roster: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ Result = TypeVar("Result")
 MAX_PARALLEL_ACTIONS = 8
 MAX_MATRIX_ROWS = 200_000
 
-# The tables written inside the innermost `temporary_steps` block, by folder.
+# The tables written inside the innermost `temporary_steps` block, by folder, and those held, by a plain name.
 _open_steps: ContextVar[dict[str, DataFrame]] = ContextVar("open_steps")
 
 
@@ -75,6 +75,15 @@ def measured(rows: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFram
     return materialize(rows.observe(observation, *figures), purpose), observation.get
 
 
+def held(rows: DataFrame) -> DataFrame:
+    """Keep `rows` in the executors' caches from their first use until the enclosing `temporary_steps` block ends.
+
+    Nothing is written to the shared folder; what a lost executor held is computed again.
+    """
+    _open_steps.get({})[uuid.uuid4().hex] = rows
+    return rows.persist()
+
+
 @contextmanager
 def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that `materialize` writes inside the block, once the block ends.
@@ -95,8 +104,11 @@ def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _open_steps.reset(token)
         for folder, step in steps.items():
-            file_system, location = locate(step.sparkSession, folder)
-            file_system.delete(location, True)
+            if "/" in folder:
+                file_system, location = locate(step.sparkSession, folder)
+                file_system.delete(location, True)
+            else:
+                step.unpersist()
 
 
 @contextmanager

@@ -81,6 +81,16 @@ def test_more_labels_take_no_more_passes_over_the_logs_or_the_roster(spark, odd_
     assert jobs_for("base") == jobs_for("base", "optimista", "intensivo")
 
 
+def test_the_roster_is_shuffled_once_for_all_labels_and_released_afterwards(spark, odd_course, as_if_huge, capsys):
+    tables, cached = CourseTables(spark, odd_course), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    with temporary_steps():
+        bases = build_bases_by_label(tables.roster(), tables.sparse_pairs(["base", "optimista"]))
+        plan = plan_of(bases["base"], capsys)
+    assert len(set(re.findall(r"\(\d+\) Scan parquet.*\n.*username", plan))) == 1 and not nodes(plan, "Generate")
+    assert set(cached()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
