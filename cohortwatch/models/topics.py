@@ -8,6 +8,8 @@ per word, found by subspace iteration, so the vocabulary may have any size.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
@@ -25,6 +27,8 @@ from cohortwatch.operators.progress import with_score
 from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.runtime import in_parallel, materialize, measured, temporary_steps
 
+logger = logging.getLogger(__name__)
+
 WORD = r"\p{L}++"
 WORDS_PER_TOPIC = 8
 
@@ -39,14 +43,18 @@ NO_TOPIC = 0
 
 
 def answer_topics(
-    roster: DataFrame, logs: Logs, programme: Programme = STANDARD_PROGRAMME, topics: int = 6
+    roster: DataFrame,
+    logs: Logs,
+    programme: Programme = STANDARD_PROGRAMME,
+    topics: int = 6,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Per theme of `pregunta_2`: its most telling words, its students, and their mean completion.
 
     Topic 0 holds the students whose answer is missing or has no word. `score_gap` is a topic's mean
     score minus the whole roster's.
     """
-    assigned = assign_topics(roster, topics)
+    assigned = assign_topics(roster, topics, max_passes=max_passes)
     scored = with_score(roster.select("id", *SURVEY_FLAGS), logs, programme)
     students = scored.join(assigned.select("id", "topic"), "id", "left")
     figures = exprs(
@@ -70,15 +78,18 @@ def answer_topics(
     )
 
 
-def assign_topics(roster: DataFrame, topics: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The `id`, distinct `words` and `topic` (from 1) of every student whose answer has a word."""
+def assign_topics(roster: DataFrame, topics: int, seed: int = DEFAULT_SEED, max_passes: int = MAX_PASSES) -> DataFrame:
+    """The `id`, distinct `words` and `topic` (from 1) of every student whose answer has a word.
+
+    If the word vectors have not settled within `max_passes`, a warning is logged and the last ones are used.
+    """
     words = f"sort_array(array_distinct(regexp_extract_all({folded('pregunta_2')}, {literal(WORD)}, 0)))"
     with temporary_steps() as keep:
         answers = materialize(roster.selectExpr("id", f"{words} AS words"), "answers").where("size(words) > 0")
         answers = answers.selectExpr("*", "xxhash64(words) AS wording")
         matrix, found = measured(_word_matrix(answers), "word-matrix", entries="count(*)")
         if found["entries"] and topics > 1:
-            answers = Lookup.of(_clusters(matrix, topics, seed), "clusters").onto(answers, "wording")
+            answers = Lookup.of(_clusters(matrix, topics, seed, max_passes), "clusters").onto(answers, "wording")
         else:
             answers = answers.selectExpr("*", "0 AS prediction")
         return keep(materialize(answers.selectExpr("id", "words", "prediction + 1 AS topic"), "topics"))
@@ -103,7 +114,7 @@ def _word_matrix(answers: DataFrame) -> DataFrame:
     return words.onto(shares, "word").selectExpr("wording", "weight", "word", value)
 
 
-def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
+def _clusters(matrix: DataFrame, topics: int, seed: int, max_passes: int) -> DataFrame:
     """Each `wording` with its cluster, as `prediction`."""
     axes = range(topics + SPARE_VECTORS)
     start = f"transform(array({listed(axes)}), axis -> xxhash64({seed}, axis, word) / {2**63}D) AS vector"
@@ -114,7 +125,7 @@ def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
 
     vectors, gram = first.rows, ", ".join(each_axis(f"sum(vector[{row}] * vector[{{}}])") for row in axes)
     strengths = np.zeros(topics)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         product = (
             lookup_join(matrix, vectors, ["word"], small=first.small)
             .selectExpr("word", "value", f"{each_axis('sum(value * vector[{}]) OVER (PARTITION BY wording)')} AS point")
@@ -126,6 +137,8 @@ def _clusters(matrix: DataFrame, topics: int, seed: int) -> DataFrame:
         before, strengths = strengths, np.linalg.eigvalsh(found["gram"])[-topics:]
         if np.allclose(before, strengths, rtol=SETTLED_WITHIN, atol=1e-9 * strengths[-1]):
             break
+    else:
+        logger.warning("The word vectors have not settled after %d passes, so the topics may be blurred", max_passes)
 
     projected = array_to_vector(F.expr(each_axis("sum(value * vector[{}])", range(topics)))).alias("projected")
     points = lookup_join(matrix, vectors, ["word"], small=first.small).groupBy("wording", "weight").agg(projected)
