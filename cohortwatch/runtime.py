@@ -80,8 +80,10 @@ def held(rows: DataFrame) -> DataFrame:
 
     Nothing is written to the shared folder; what a lost executor held is computed again.
     """
-    _open_steps.get({})[uuid.uuid4().hex] = rows
-    return rows.persist()
+    name = uuid.uuid4().hex
+    # Spark would serve any equal plan from this cache, even once its files have changed. The name keeps them apart.
+    table = _open_steps.get({})[name] = rows.where(f"'{name}' IS NOT NULL").persist()
+    return table
 
 
 @contextmanager

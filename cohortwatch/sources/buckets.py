@@ -25,7 +25,7 @@ def bucket_name(column: str, n_buckets: int) -> str:
 
 
 def buckets_holding(keys: DataFrame, column: str, stored: Iterable[str]) -> set[str]:
-    """Those of the `stored` buckets in which any of the keys can lie. Only bucket numbers reach the driver."""
+    """Those of the `stored` buckets in which any of the keys can lie. Only bucket numbers are collected."""
     stored = set(stored)
     counts = {int(name.partition("of")[2]) for name in stored}
     numbers = keys.selectExpr(_number(column, max(counts))).distinct().collect() if counts else []

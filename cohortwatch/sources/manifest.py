@@ -19,7 +19,7 @@ from cohortwatch.runtime import collect_at_most, literal_table
 from cohortwatch.sources.folders import literal_path
 from cohortwatch.sources.stores import KeyedTable
 
-# Spark's driver lists the files of any scan, so it can hold as many as one scan can.
+# Spark lists the files of any scan in one process, which can therefore hold as many as one scan can.
 MAX_CHANGED_FILES = 5_000_000
 MAX_PUSHED_NAMES = 1000
 
