@@ -27,7 +27,7 @@ from cohortwatch.reports.quality import describe_columns, preview
 from cohortwatch.runtime import literal_table
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.scenarios import resolve_scenarios
-from cohortwatch.sources.tables import CourseTables
+from cohortwatch.sources.tables import CourseTables, beside_roster
 
 SCENARIO_FIGURES = {
     "id": "bigint",
@@ -84,7 +84,7 @@ def monitoring_by_scenario(spark: SparkSession, data_dir: str, out_dir: str | No
     """Store each scenario's wide base, and return their rates, scores and pending items together."""
     tables = CourseTables(spark, data_dir)
     folder = output_folder(spark, out_dir, "scenario-bases")
-    bases = store_scenario_bases(tables.roster(), resolve_scenarios(tables), folder)
+    bases = store_scenario_bases(*beside_roster(tables, lambda: resolve_scenarios(tables)), folder)
     figures = [base.selectExpr(f"{literal(label)} AS escenario", *SCENARIO_FIGURES) for label, base in bases.items()]
     no_scenario = literal_table(spark, [], schema_of({"escenario": "string"} | SCENARIO_FIGURES))
     return flatten_lists(union_all([no_scenario, *figures]))

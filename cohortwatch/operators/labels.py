@@ -39,6 +39,11 @@ class LabelledLogs(Mapping[str, Logs]):
         """The rows of all labels, of which there must be at least one."""
         return Logs(*map(union_all, zip(*self.parts)))
 
+    def only(self, labels: Iterable[str]) -> LabelledLogs:
+        """The logs of those of some labels that are here."""
+        kept = [label for label in labels if label in self]
+        return LabelledLogs(kept, [part.where(is_among("escenario", kept)) for part in self.parts])
+
     def __getitem__(self, label: str) -> Logs:
         if label not in self._labels:
             raise KeyError(label)

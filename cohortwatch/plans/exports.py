@@ -23,7 +23,7 @@ from cohortwatch.runtime import collect_at_most, in_parallel, literal_table, tem
 from cohortwatch.sources.csv_files import infer_csv, write_csv
 from cohortwatch.sources.folders import safe_name, write_table
 from cohortwatch.sources.scenarios import SCENARIO_LABELS, STAGE_LABELS, Scenarios, resolve_scenarios
-from cohortwatch.sources.tables import CourseData
+from cohortwatch.sources.tables import CourseData, beside_roster
 
 logger = logging.getLogger(__name__)
 
@@ -39,15 +39,15 @@ def export_monitoring_bases(
     The report has one row per label, with nulls for a label that was skipped.
     """
     suffix = "" if cutoff is None else f"_{parse_cutoff(cutoff)}"
+    roster, scenarios = beside_roster(course, lambda: resolve_scenarios(course, labels))
     with temporary_steps():
-        bases = build_bases_by_label(course.roster(), resolve_scenarios(course, labels).logs, cutoff)
+        bases = build_bases_by_label(roster, scenarios.logs, cutoff)
         return _export_each(course.spark, labels, bases, out_dir, suffix)
 
 
 def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str] = STAGE_LABELS) -> DataFrame:
     """Write each progress stage's detailed base to `bm_<label>`, and report as `export_monitoring_bases` does."""
-    roster = course.roster()
-    pairs = course.dense_pairs(labels)
+    roster, pairs = beside_roster(course, lambda: course.dense_pairs(labels))
     for label in labels:
         if label not in pairs:
             logger.warning("Stage %s is skipped: it has no complete pair of logs", label)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.functions.sql import looked_up
 from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.labels import LabelledLogs
-from cohortwatch.runtime import literal_table
-from cohortwatch.sources.tables import CourseData
+from cohortwatch.runtime import in_parallel, literal_table
+from cohortwatch.sources.tables import CourseData, CourseTables
 
 logger = logging.getLogger(__name__)
 
@@ -63,9 +65,8 @@ def resolve_scenarios(course: CourseData, labels: Sequence[str] = SCENARIO_LABEL
     Legacy logs are dense, so only their positive rows are kept: the monitoring base would count
     every logged absence as attendance.
     """
-    current = course.sparse_pairs(labels)
+    current, dense = _both_layouts(course, labels)
     missing = [label for label in labels if label not in current]
-    dense = course.dense_pairs([legacy_label(label) for label in missing]) if missing else LabelledLogs([], [])
     legacy = [label for label in missing if legacy_label(label) in dense]
     skipped = [label for label in missing if label not in legacy]
 
@@ -77,3 +78,16 @@ def resolve_scenarios(course: CourseData, labels: Sequence[str] = SCENARIO_LABEL
     positive = [part.positive().map(lambda log, track: with_exprs(log, renamed)) for part in dense.parts]
     found = [label for label in labels if label not in skipped]
     return Scenarios(LabelledLogs(found, [*current.parts, *positive]), legacy, skipped)
+
+
+def _both_layouts(course: CourseData, labels: Sequence[str]) -> tuple[LabelledLogs, LabelledLogs]:
+    """The labels' current logs, and the legacy logs of those that have none."""
+    if isinstance(course, CourseTables) and course.has_stage_logs():
+        # Only a scan tells which labels a table holds, so both layouts are searched side by side.
+        searches = partial(course.sparse_pairs, labels), partial(course.dense_pairs, map(legacy_label, labels))
+        current, every_legacy = in_parallel(course.spark, operator.call, searches)
+        legacy_of = every_legacy.only
+    else:
+        current, legacy_of = course.sparse_pairs(labels), course.dense_pairs
+    wanted = [legacy_label(label) for label in labels if label not in current]
+    return current, legacy_of(wanted) if wanted else LabelledLogs([], [])

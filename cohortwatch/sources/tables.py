@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from cohortwatch.functions.sql import literal, schema_of
 from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.labels import LabelledLogs, split_by_label
 from cohortwatch.operators.logs import Logs
-from cohortwatch.runtime import in_parallel, literal_table
+from cohortwatch.runtime import Result, in_parallel, literal_table
 from cohortwatch.sources.csv_files import infer_csv, read_csv
 from cohortwatch.sources.folders import exists, literal_path, locate, safe_name
 from cohortwatch.sources.manifest import FileChange, list_files
@@ -119,6 +120,10 @@ class CourseTables:
         """Dense legacy logs of all progress stages, labelled in `escenario` and with times as text."""
         return self._pair("_momento")
 
+    def has_stage_logs(self) -> bool:
+        """Whether the folder holds the legacy logs, which a newer course does not."""
+        return all(exists(self.spark, f"{self.folder}/{log}_momento.parquet") for log in LOGS)
+
     def sparse_pairs(self, labels: Iterable[str]) -> LabelledLogs:
         """The sparse logs of those labels that have both."""
         return split_by_label(self.scenario_logs(), labels)
@@ -181,6 +186,11 @@ class CourseFiles:
 CourseData = CourseTables | CourseFiles
 
 
+def beside_roster(course: CourseData, search: Callable[[], Result]) -> tuple[DataFrame, Result]:
+    """The course's roster, opened while a search of its logs runs, and what that search finds."""
+    return tuple(in_parallel(course.spark, operator.call, (course.roster, search)))
+
+
 def open_course(spark: SparkSession, folder: str) -> CourseData:
     """The course in a folder: as Parquet tables if its roster is one, otherwise as CSV files."""
     is_parquet = exists(spark, f"{folder}/estudiantes.parquet")
