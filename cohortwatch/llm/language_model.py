@@ -31,10 +31,11 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
-from xxhash import xxh3_64_intdigest
 
+from cohortwatch.functions.sql import exprs, listed
 from cohortwatch.llm.arrays import Ragged, chained, hashed_words, small_batches
 from cohortwatch.llm.corpus import shuffle_partitions, texts, workspace
+from cohortwatch.operators.columns import with_exprs
 from cohortwatch.runtime import materialize, measured
 
 BLOCK_BYTES = 4 << 20
@@ -83,6 +84,7 @@ def score_texts(docs: DataFrame, training: str = "true", order: int = 3, strengt
             tokens="coalesce(sum(n_tokens), 0)",
             training="coalesce(sum(train_tokens), 0)",
         )
+        blocks = _numbered(blocks)
         route = _Route.to(max(shuffle_partitions(spark), math.ceil(totals["tokens"] / NGRAMS_PER_SHARD)))
         # One order is counted at a time, so that only one order's shuffle is on disk.
         counts, distinct = zip(*(_corpus_counts(blocks, n, route) for n in range(1, order + 1)))
@@ -118,7 +120,7 @@ class _Route:
 
     def requests(self, sender: int, level: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
         """A sender's distinct n-grams, for the nodes whose numbers differ from its own in this level's digit alone."""
-        own = sender if level else xxh3_64_intdigest(sender.to_bytes(8)) % self.nodes
+        own = sender % self.nodes
         order, digits = self.by_digit(ngrams, level)
         digits, sizes = np.unique(digits.astype(np.int64), return_counts=True)
         return pa.table(
@@ -193,9 +195,18 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """The blocks numbered from 0 without gaps. The upper bits of a stored number name the task that packed it."""
+    task = "CAST(shiftright(block, 33) AS INT)"
+    sizes = dict(blocks.groupBy(*exprs(task)).count().collect())
+    before = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return with_exprs(blocks, {"block": f"array({listed(before)})[{task}] + block % {2**33}"})
+
+
 def _grouped(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
-    """Groups dealt out a few to a task, so that tasks don't grow with the corpus."""
-    return rows.repartition(max(shuffle_partitions(rows.sparkSession), n_groups // GROUPS_PER_TASK), key).groupBy(key)
+    """Groups that are numbered from 0, dealt out in turn so that every task gets the same few."""
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(n_groups / GROUPS_PER_TASK))
+    return rows.selectExpr("*", f"CAST({key} AS INT) AS turn").repartitionById(tasks, "turn").groupBy("turn")
 
 
 def _corpus_counts(blocks: DataFrame, n: int, route: _Route) -> tuple[DataFrame, int]:
