@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.sql import exprs, quoted
-from cohortwatch.llm.corpus import workspace
+from cohortwatch.llm.corpus import shuffle_partitions, workspace
 from cohortwatch.runtime import measured
 
 SIGN_BIT = "shiftleft(1L, 63)"
@@ -31,7 +31,7 @@ class RadixSort:
 
     Attributes:
         digit_bits: The most bits that one pass sorts on. A pass broadcasts one offset per value of its digit.
-        block_rows: The most rows that are numbered together.
+        block_rows: The most rows that are numbered together; fewer if that leaves a task without a block.
     """
 
     digit_bits: int = 14
@@ -53,18 +53,19 @@ def radix_ranks(rows: DataFrame, keys: Sequence[str], name: str = "rank", sort:
         *(f"CAST({key} AS BIGINT) AS {column}" for key, column in zip(keys, names)),
         "monotonically_increasing_id() AS position",
     )
-    extents = {column: f"array(min({column}), max({column}), count_if({column} IS NULL))" for column in names}
-    figures = {f"{column}_{place}": f"{extent}[{place}]" for column, extent in extents.items() for place in range(3)}
+    extents = {"lowest": "min({})", "highest": "max({})", "nulls": "count_if({} IS NULL)"}
+    figures = {f"{column}_{figure}": extent.format(column) for column in names for figure, extent in extents.items()}
     with workspace(rows.sparkSession) as result:
         # Positions are stored before anything reads them, so a task that runs again finds the same ones.
-        stored, found = measured(keyed, "unsorted", **figures)
+        stored, found = measured(keyed, "unsorted", n_rows="count(*)", **figures)
+        block_rows = min(sort.block_rows, found["n_rows"] // shuffle_partitions(rows.sparkSession) + 1)
         digits = [
             digit
             for column in reversed(names)
-            for digit in _digits(column, *(found[f"{column}_{place}"] or 0 for place in range(3)), sort.digit_bits)
+            for digit in _digits(column, *(found[f"{column}_{figure}"] or 0 for figure in extents), sort.digit_bits)
         ]
         passes = _with_starts(stored, digits or ["0L"])
-        ranked = _sorted(stored, passes, sort.block_rows).selectExpr("row.*", f"position + 1 AS {quoted(name)}")
+        ranked = _sorted(stored, passes, block_rows).selectExpr("row.*", f"position + 1 AS {quoted(name)}")
         return result(ranked, "ranks")
 
 
