@@ -25,6 +25,8 @@ from cohortwatch.runtime import materialize, session_settings, temporary_steps
 
 SEGMENT_TURNS = 512
 REMEMBERED_SEGMENTS = 4096
+# The numbered turns are a full copy of the texts, which stays while the result is in use.
+SMALL_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 FIGURES = ("conv_id", "gaps", *FAULTS, "illegal")
 
@@ -62,7 +64,7 @@ def repair_conversations(
     along. A conversation's audit is a single value, which takes about ten bytes a turn to choose; all other work on
     it is split every `segment_turns` turns, which changes no result.
     """
-    with session_settings(turns.sparkSession, RELEASE_SHUFFLES), temporary_steps() as keep:
+    with session_settings(turns.sparkSession, RELEASE_SHUFFLES | SMALL_TABLES), temporary_steps() as keep:
         ordered = keep(materialize(_in_order(turns), "ordered-turns"))
         plans = keep(materialize(_planned(_aligned(_segments(ordered, segment_turns), costs), costs), "repair-plans"))
     report = plans.selectExpr(*FIGURES, "cost", "array_join(pieces.audit, '') AS audit")
