@@ -42,7 +42,7 @@ SCHEMA = pa.schema({"page": pa.string(), "log": pa.string(), "first_time": pa.ti
 
 
 def read_pages(spark: SparkSession, folder: str, cutoff: date | str | None = None) -> DataFrame:
-    """Every `record` of a folder's pages as text, with its `page` and that page's `log` and `first_time`.
+    """Every `record` of a folder's pages as text, with its `page` and that page's `log`.
 
     With a cutoff, pages that hold nothing from before that day are left out. This turns on the session's filter
     pushdown for Python sources, without which Spark refuses a source that takes filters.
@@ -52,11 +52,17 @@ def read_pages(spark: SparkSession, folder: str, cutoff: date | str | None = Non
     file_system, location = locate(spark, folder)
     reader = spark.read.format(PagedFeed.name()).option("tasks", spark.sparkContext.defaultParallelism)
     records = reader.load(file_system.makeQualified(location).toString())
-    return records if cutoff is None else records.where(timed_before(cutoff, "first_time"))
+    wanted = records if cutoff is None else records.where(timed_before(cutoff, "first_time"))
+    # No query of the result can filter on a column that it lacks, so all of them skip the same pages.
+    return wanted.drop("first_time")
 
 
 class PagedFeed(DataSource):
-    """The format `paged_feed`, whose path is a folder's URI on any file system that PyArrow reaches."""
+    """The format `paged_feed`, whose path is a folder's URI on any file system that PyArrow reaches.
+
+    Use it through `read_pages`. Spark keeps one reader per loaded table, so a filter on `first_time` that one query
+    pushes down would also skip pages for the table's other queries.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -130,11 +136,12 @@ def _envelope(head: bytes) -> tuple[str | None, datetime | None, int]:
 def _records(text: str) -> Iterator[str]:
     """The text of each record up to the array's end. A broken one is taken to end with its line.
 
-    A page that breaks off between two records yields an empty one, so that the loss is noticed.
+    A page that breaks off between two records yields an empty one, so that the loss is noticed. A bracket ends the
+    array only if the envelope closes after it; any other is part of a broken record.
     """
     decoder, start, is_whole = json.JSONDecoder(), 0, True
     while (start := BETWEEN_RECORDS.match(text, start).end()) < len(text):
-        if text[start] == "]":
+        if text[start] == "]" and _closes_page(text[start:]):
             return
         try:
             (_, end), is_whole = decoder.raw_decode(text, start), True
@@ -144,3 +151,11 @@ def _records(text: str) -> Iterator[str]:
         start = end
     if is_whole:
         yield ""
+
+
+def _closes_page(rest: str) -> bool:
+    try:
+        json.loads('{"events": [' + rest)
+    except (ValueError, RecursionError):
+        return False
+    return True

@@ -82,6 +82,32 @@ def test_unreadable_records_are_set_aside_without_costing_their_page(spark, tmp_
     assert rows(feed.quarantine())[0] == ("cut.json", '{"evento_id": "c', "not_an_object")
 
 
+def test_a_bracket_in_a_broken_record_does_not_end_its_page(spark, tmp_path):
+    sprawling = '{"evento_id": "x", "tags": [\n"late"\n], oops}'
+    feed_dir = write_feed(
+        tmp_path,
+        inner=page("sesiones", sprawling, {"evento_id": "a"}),
+        linked=page("sesiones", {"evento_id": "b"})[:-1] + ', "next": ["page-2"]}\n',
+        trailed=page("sesiones", {"evento_id": "c"}) + "\nGateway timeout",
+    )
+    feed = load_feed(spark, feed_dir, f"{tmp_path}/out")
+    assert rows(feed.logs().sessions.select("evento_id")) == [("a",), ("b",), ("c",)]
+    assert rows(feed.quarantine().select("page", "record")) == [
+        *(("inner.json", line) for line in sorted(f"{sprawling},".splitlines())),
+        ("trailed.json", "Gateway timeout"),
+        ("trailed.json", "]}"),
+    ]
+
+
+def test_one_query_of_the_pages_skips_none_for_another(spark, tmp_path):
+    months = {f"m{n}": page("sesiones", {"evento_id": "a"}, first_time=f"2024-0{n}-05T09:00:00") for n in (2, 3, 4)}
+    feed_dir = write_feed(tmp_path, **months)
+    whole, early = read_pages(spark, feed_dir), read_pages(spark, feed_dir, "2024-04-01")
+    assert whole.columns == early.columns == ["page", "log", "record"]
+    together = early.where("page = 'm2.json'").union(early).union(whole)
+    assert rows(together.groupBy("page").count()) == [("m2.json", 3), ("m3.json", 2), ("m4.json", 1)]
+
+
 def test_a_cutoff_skips_pages_and_gives_the_base_of_the_tables(spark, tmp_path, capsys):
     events = [("a", 1, 1, LIVE, "02-19 23:59:59"), ("b", 1, 2, LIVE, "02-20"), ("c", 2, 1, RECORDED, "02-06")]
     logs, roster = make_logs(spark, events), make_roster(spark, [1, 2, 3])
