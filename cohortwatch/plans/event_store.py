@@ -8,12 +8,12 @@ from cohortwatch.course import STANDARD_PROGRAMME, Programme
 from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.logs import Logs
 from cohortwatch.operators.rules import STUDENT_FAULTS, content_faults, roster_marks
-from cohortwatch.operators.skew import lookup_join
+from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.plans.arrivals import monthly_batches
 from cohortwatch.runtime import measured, temporary_steps
 from cohortwatch.sources.manifest import FileManifest, new_run
 from cohortwatch.sources.stores import BatchName, EventTable, KeyedTable
-from cohortwatch.sources.tables import LOGS, CourseTables
+from cohortwatch.sources.tables import LOGS, ROSTER, CourseTables, is_file_of
 
 SCHEMA = """kind string, evento_id string, estudiante_id bigint, item_num int, tipo_asistencia string,
             event_time timestamp_ntz, recibido timestamp_ntz, verdict string, _if_enrolled string"""
@@ -25,7 +25,8 @@ class EventStore:
 
     Rows with one `evento_id` must be copies of each other. Clean and rejected events of a batch are
     committed together, in separate folders. When a student enrols or withdraws later, the store notes their new
-    standing, which overrules the verdicts on their earlier events without any event being read or moved.
+    standing, which overrules the verdicts on their earlier events without any event being read or moved. A batch is
+    judged by that standing too, and opens only its own students' buckets of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, programme: Programme = STANDARD_PROGRAMME):
@@ -35,20 +36,24 @@ class EventStore:
         self._programme = programme
 
     def catch_up(self, tables: CourseTables) -> None:
-        """Follow the roster, and merge month by month the log files that are new or rewritten. No other is opened."""
-        roster, changes = tables.roster(), self._files.changes(tables.files(*LOGS))
-        self._follow(roster)
-        if changes:
-            with temporary_steps():
-                for name, batch in monthly_batches(tables.logs_in(changes)).items():
-                    self._merge(name, batch, roster)
-            run = new_run()
-            self._files.commit(run, [change.consumed_by(run) for change in changes])
+        """Follow the roster if its files have changed, and merge month by month the new or rewritten log files."""
+        changes, run = self._files.changes(tables.files(ROSTER, *LOGS)), new_run()
+        # A stopped run, or `merge`, may have left the standing of another roster than the one on record.
+        on_record = not set(self._files.runs()).isdisjoint(self._standing.batches()[-1:])
+        if on_record and not changes:
+            return
+        if not on_record or any(is_file_of(ROSTER, change) for change in changes):
+            self._follow(tables.roster(), run, confirm=not on_record)
+        with temporary_steps():
+            for name, batch in monthly_batches(tables.logs_in(changes)).items():
+                self._merge(name, batch)
+        self._files.commit(run, [change.consumed_by(run) for change in changes])
 
     def merge(self, batch: BatchName, logs: Logs, roster: DataFrame) -> None:
         """Follow the roster, judge a batch's events and store those that are new. A finished batch is skipped."""
-        self._follow(roster)
-        self._merge(batch, logs, roster)
+        self._follow(roster, new_run())
+        with temporary_steps():
+            self._merge(batch, logs)
 
     def read(self) -> DataFrame:
         """All events, clean or not, as judged by the last roster given."""
@@ -67,11 +72,14 @@ class EventStore:
         """The rejected events, with their verdict."""
         return self.read().where("verdict <> 'ok'")
 
-    def _merge(self, batch: BatchName, logs: Logs, roster: DataFrame) -> None:
+    def _merge(self, batch: BatchName, logs: Logs) -> None:
         if self._table.has_batch(batch):
             return
         arrived = logs.typed().stacked()
-        marked = lookup_join(self._table.unseen(arrived), roster_marks(roster), ["estudiante_id"], origin=arrived)
+        standing = self._standing.read(arrived.select("estudiante_id").distinct())
+        enrolled = Lookup.of(standing.where("on_roster").drop("revised"), "enrolled")
+        unseen = self._table.unseen(arrived)
+        marked = lookup_join(unseen, enrolled.rows, ["estudiante_id"], small=enrolled.small, origin=arrived)
         if_enrolled = _first_fault(content_faults(self._programme), "'ok'")
         judged = marked.selectExpr(
             "*",
@@ -81,17 +89,18 @@ class EventStore:
         )
         self._table.append(batch, judged, quarantine_if="verdict <> 'ok'")
 
-    def _follow(self, roster: DataFrame) -> None:
+    def _follow(self, roster: DataFrame, run: str, confirm: bool = False) -> None:
+        """Store who has enrolled or withdrawn. With `confirm`, the run leaves a batch even if nobody has."""
         if self._standing.is_new:
-            self._standing.replace(new_run(), roster_marks(roster, "false AS revised"))
+            self._standing.replace(run, roster_marks(roster, "false AS revised"), roster.count())
             return
         before = self._standing.read().where("on_roster").selectExpr("estudiante_id", "true AS was_enrolled")
         differing = before.join(roster_marks(roster), "estudiante_id", "full").where("NOT was_enrolled <=> on_roster")
         revised = differing.selectExpr("estudiante_id", "on_roster IS TRUE AS on_roster", "true AS revised")
         with temporary_steps():
             revised, found = measured(revised, "standing", n="count(*)")
-            if found["n"]:
-                self._standing.upsert(new_run(), revised)
+            if found["n"] or confirm:
+                self._standing.upsert(run, revised, n_rows=found["n"])
 
 
 def _first_fault(faults: dict[str, str], otherwise: str) -> str:

@@ -59,6 +59,12 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _glob(spark, folder, pattern))
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder. They are listed, not opened."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def leave_marker(spark: SparkSession, path: str) -> None:
     """Make an empty file."""
     file_system, location = locate(spark, path)

@@ -22,11 +22,23 @@ from cohortwatch.functions.times import time_slot
 from cohortwatch.operators.logs import union_all
 from cohortwatch.runtime import collect_at_most, literal_table
 from cohortwatch.sources.buckets import bucket_count, bucket_name, buckets_holding
-from cohortwatch.sources.folders import finished_outputs, leave_marker, literal_path, names_in, safe_name, section
+from cohortwatch.sources.folders import (
+    bytes_in,
+    finished_outputs,
+    leave_marker,
+    literal_path,
+    names_in,
+    safe_name,
+    section,
+)
 
 BatchName = str | int
 
 MAX_CHANGE_SETS = 16
+# A version is written again only once it is at most this many times as large as all later ones together.
+FOLD_RATIO = 4
+# The role of a change set that stands for all from some version on, followed by that version's number.
+FOLDED_SINCE = "since"
 CHANGE_MARKS = (StructField("_deleted", BooleanType()), StructField("_version", IntegerType()))
 
 MAX_HOURS = 100 * 366 * 24
@@ -180,8 +192,9 @@ class EventTable(AppendTable):
 class KeyedTable(_BatchFolders):
     """A table with one row per non-null key, in which each batch inserts, updates and deletes rows.
 
-    A batch stores only the rows that it changes, and reading lays them over the last full copy.
-    Once `MAX_CHANGE_SETS` have piled up, the next batch writes a full copy again.
+    A batch stores only the rows that it changes, and reading lays them over the last full copy. Once
+    `MAX_CHANGE_SETS` have piled up, the next batch folds the latest into one. It leaves alone every version that far
+    outweighs those after it, so small batches don't rewrite a large table, however many of them come.
 
     `part` may name a column of the key that holds numbers or plain names. Rows are then stored in a subfolder per
     value. Otherwise a write that announces many rows, as `n_rows`, is hashed into `buckets` by the key's first column.
@@ -222,10 +235,14 @@ class KeyedTable(_BatchFolders):
         self._apply(batch, differing.selectExpr(*self.key, "_new.*", "_new IS NULL AS _deleted"), n_rows)
 
     def _current(self) -> list[_Version]:
-        """The last full copy and the change sets after it."""
-        versions = self._versions()
-        starts = [index for index, version in enumerate(versions) if version.role == "full"]
-        return versions[starts[-1] :] if starts else []
+        """The last full copy, and the change sets after it that have not been folded into another."""
+        current = []
+        for version in self._versions():
+            if version.role != "changes":
+                since = 0 if version.role == "full" else int(version.role.removeprefix(FOLDED_SINCE))
+                current = [earlier for earlier in current if earlier.number < since]
+            current.append(version)
+        return current
 
     def _apply(self, batch: BatchName, changes: DataFrame, n_rows: int) -> None:
         if self.has_batch(batch):
@@ -234,10 +251,22 @@ class KeyedTable(_BatchFolders):
         if self.is_new:
             self.replace(batch, changes.where("NOT _deleted"), n_rows)
         elif len(self._current()) > MAX_CHANGE_SETS:
-            self.replace(batch, self._overlay(numbered), self.read().count() + n_rows)
+            self._fold(batch, numbered, n_rows)
         else:
             self._store(batch, "changes", numbered, n_rows)
 
+    def _fold(self, batch: BatchName, changes: DataFrame, n_rows: int) -> None:
+        """Store some changes together with all versions from the first that the later ones have caught up with."""
+        current = self._current()
+        sizes = [bytes_in(self.spark, version.path) for version in current]
+        first = next((at for at, size in enumerate(sizes) if size <= FOLD_RATIO * sum(sizes[at + 1 :])), len(sizes) - 1)
+        if first == 0:
+            self.replace(batch, self._overlay(changes), self.read().count() + n_rows)
+        else:
+            stored = self._changes_in(current[first:])
+            role = f"{FOLDED_SINCE}{current[first].number}"
+            self._store(batch, role, self._newest(union_all([stored, changes])), stored.count() + n_rows)
+
     def _store(self, batch: BatchName, role: str, rows: DataFrame, n_rows: int) -> None:
         n_buckets = bucket_count(self.spark, n_rows)
         if self._part is None and n_buckets == 1:
@@ -257,16 +286,20 @@ class KeyedTable(_BatchFolders):
         rows = self._scan(current[:1], self.schema, parts)
         change_sets = list(unstored)
         if current[1:]:
-            change_sets.append(self._scan(current[1:], StructType([*self.schema, *CHANGE_MARKS]), parts))
+            change_sets.append(self._changes_in(current[1:], parts))
         if matching is not None:
             history = union_all([rows.selectExpr("*", "false AS _deleted", "0 AS _version"), *change_sets])
             history = history.join(matching, matching.columns, "left_semi")
-            rows = self._latest(history) if change_sets else history
+            rows = self._newest(history).where("NOT _deleted") if change_sets else history
         elif change_sets:
             changes = union_all(change_sets)
-            rows = union_all([rows.join(changes, self.key, "left_anti"), self._latest(changes)])
+            rows = union_all([rows.join(changes, self.key, "left_anti"), self._newest(changes).where("NOT _deleted")])
         return rows.selectExpr(*self._columns())
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
+    def _changes_in(self, versions: Sequence[_Version], parts: Collection[int] | None = None) -> DataFrame:
+        return self._scan(versions, StructType([*self.schema, *CHANGE_MARKS]), parts)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The last change of each key, which may be its deletion."""
         age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1 AND NOT _deleted")
+        return changes.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")

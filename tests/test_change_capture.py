@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from cohortwatch.plans.upload_sync import UploadSync
 from cohortwatch.runtime import literal_table
 from cohortwatch.sources import manifest, stores
 from cohortwatch.sources.stores import KeyedTable
-from tests.support import at, files_without, make_log, make_roster, put_table, rows, unreadable
+from tests.support import at, files_without, make_log, make_logs, make_roster, put_table, rows, unreadable
 
 SHORT = Programme(sessions=2, assignments=1)
 HEADERS = {track.log_name: ",".join(track.log_types) for track in (SESSIONS, ASSIGNMENTS)}
@@ -70,6 +71,35 @@ def test_a_keyed_table_opens_only_the_buckets_of_the_keys_asked_for(spark, as_if
     assert cuts == [{"8"}, {"4"}, set(), {"16"}]
 
 
+def test_small_batches_are_folded_without_opening_larger_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_CHANGE_SETS", 3)
+    draw, schema, expected = random.Random(1), "id bigint, note string", {}
+
+    def upsert(ids, deleted=()) -> KeyedTable:
+        table = KeyedTable(spark, str(tmp_path), schema, ["id"])
+        changes = {key: draw.randbytes(40).hex() for key in ids} | dict.fromkeys(deleted)
+        table.upsert(len(table.batches()), literal_table(spark, changes.items(), schema).coalesce(1), "note IS NULL")
+        expected.update(changes)
+        return table
+
+    def remaining() -> list[tuple]:
+        return sorted((key, note) for key, note in expected.items() if note)
+
+    upsert(range(5000))
+    upsert(range(500))
+    with unreadable(tmp_path.glob("*/*.parquet")):
+        for step in range(6):
+            table = upsert([step, 7], deleted=[step + 1, 4000 + step])
+    assert rows(table.read()) == remaining() and table.has_batch(3)
+    assert rows(table.read(spark.range(5, 8))) == [(5, expected[5]), (7, expected[7])]
+
+    for ids in ([8], range(3000, 6000), [9]):
+        table = upsert(ids)
+    roles = [version.name.split("-")[1] for version in sorted(tmp_path.iterdir())]
+    assert [role for role in roles if role != "changes"] == ["full", "since3", "since5", "since7", "full"]
+    assert rows(table.read()) == remaining()
+
+
 def test_a_new_file_costs_neither_the_old_files_nor_other_students_buckets(spark, as_if_huge, tmp_path):
     course = Course(spark, tmp_path, range(40))
     history = course.put("february", *((f"e{student}", student, 1, LIVE, "02-06") for student in range(40)))
@@ -80,15 +110,31 @@ def test_a_new_file_costs_neither_the_old_files_nor_other_students_buckets(spark
     course.put("march", ("void", 7, 1, ABSENT, "02-05", "03-20"), ("next", 7, 2, LIVE, "03-21"))
     other_buckets = files_without(course.out / "base", "id", 7)
     earlier_runs = [*course.out.glob("journal/[mt]*/**/*.parquet"), *course.out.glob("events/0*/*/*.parquet")]
+    roster = [*course.folder.glob("estudiantes*/*"), *files_without(course.out / "events/standing", "estudiante_id", 7)]
     with unreadable([history, course.submissions, *other_buckets, *earlier_runs]):
         base = course.refresh()
-        store.catch_up(course.tables)
+        with unreadable(roster):
+            store.catch_up(course.tables)
         looked_up = rows(base.read(literal_table(spark, [(7,)], "id bigint")))
-    assert len(other_buckets) == 7 and looked_up == course.single_build()[7:8]
+    assert (len(other_buckets), len(roster)) == (7, 8) and looked_up == course.single_build()[7:8]
     assert rows(base.read()) == course.single_build()
     assert (store.clean().count(), rows(store.quarantine().select("evento_id"))) == (42, [("void",)])
 
 
+def test_the_event_store_returns_to_the_recorded_roster_after_being_given_another(spark, tmp_path):
+    course = Course(spark, tmp_path, [1, 2])
+    course.put("log", ("a", 2, 1, LIVE, "02-06"))
+    store = EventStore(spark, str(course.out), SHORT)
+    store.catch_up(course.tables)
+    store.merge("by hand", make_logs(spark, [("b", 3, 1, LIVE, "02-07")]), make_roster(spark, [1, 3]))
+    assert rows(store.quarantine().select("evento_id")) == [("a",)]
+
+    store.catch_up(course.tables)
+    with unreadable(course.folder.glob("*/*.parquet")):
+        store.catch_up(course.tables)
+    assert rows(store.quarantine().select("evento_id")) == [("b",)]
+
+
 def test_the_base_follows_files_that_are_extended_compacted_and_cut(spark, tmp_path):
     course = Course(spark, tmp_path, [1, 2, 3])
     first, second, third = ("a", 1, 1, LIVE, "02-06"), ("b", 2, 1, LIVE, "03-06"), ("c", 3, 2, LIVE, "03-07")
