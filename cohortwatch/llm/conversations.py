@@ -25,6 +25,8 @@ from cohortwatch.runtime import materialize, session_settings, temporary_steps
 
 SEGMENT_TURNS = 512
 REMEMBERED_SEGMENTS = 4096
+# Spark gathers a sample of a sort's keys in one place, so no key holds more of a text than this and its hash.
+SORTED_CHARS = 64
 # The numbered turns are a full copy of the texts, which stays while the result is in use.
 SMALL_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
@@ -58,11 +60,12 @@ def repair_conversations(
     doesn't end in `.`, `!` or `?`. The first two kinds are always deleted. Only a role's initial counts, and an
     inserted turn is empty. Among equally cheap audits the alphabetically first wins.
 
-    Null turn numbers come first, and rows with one number go by role, then text. A null role or text is empty, so
-    such a turn is reroled or deleted; repeated rows are duplicates, and a null `conv_id` is a conversation like any
-    other. Other columns are ignored, and no rows give no rows. Texts of any length are only hashed and carried
-    along. A conversation's audit is a single value, which takes about ten bytes a turn to choose; all other work on
-    it is split every `segment_turns` turns, which changes no result.
+    Null turn numbers come first. Rows with one number go by role, then text, and by the whole text's hash where the
+    first `SORTED_CHARS` characters are the same. A null role or text is empty, so such a turn is reroled or deleted;
+    repeated rows are duplicates, and a null `conv_id` is a conversation like any other. Other columns are ignored,
+    and no rows give no rows. Texts of any length are only hashed and carried along. A conversation's audit is a
+    single value, which takes about ten bytes a turn to choose; all other work on it is split every `segment_turns`
+    turns, which changes no result.
     """
     with session_settings(turns.sparkSession, RELEASE_SHUFFLES | SMALL_TABLES), temporary_steps() as keep:
         ordered = keep(materialize(_in_order(turns), "ordered-turns"))
@@ -109,11 +112,12 @@ def _in_order(turns: DataFrame) -> DataFrame:
         "spark_partition_id() AS salt",
     )
     last = f"right(rtrim({literal(WHITESPACE.decode())}, text), 1)"
-    return typed.orderBy(*order, "text", "salt").selectExpr(
+    keyed = typed.selectExpr("*", f"left(text, {SORTED_CHARS}) AS opening", "xxhash64(conv_id, role, text) AS content")
+    return keyed.orderBy(*order, "opening", "content", "salt").selectExpr(
         *order,
         "text",
         "monotonically_increasing_id() AS place",
-        "xxhash64(conv_id, role, text) AS content",
+        "content",
         f"CASE WHEN {last} = '' THEN '{BLANK}' WHEN {last} IN ('.', '!', '?') THEN '{SOUND}' "
         f"ELSE '{TRUNCATED}' END AS fault",
     )

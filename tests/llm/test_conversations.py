@@ -104,6 +104,13 @@ def test_odd_and_huge_conversations_equal_plain_python(spark, as_if_huge, segmen
         assert digests.get(conv_id) == (hashlib.sha256(transcript.encode()).hexdigest() if expected else None)
 
 
+def test_tied_turns_that_open_alike_are_told_apart_and_keep_one_order(spark):
+    turns = [(1, 0, "user", f"{'Well, ' * 50}{number}.") for number in [*range(6), 3]]
+    one, other = (repair_conversations(literal_table(spark, listed, SCHEMA)) for listed in (turns, turns[::-1]))
+    assert rows(one.turns) == rows(other.turns) and rows(one.report.select("duplicate")) == [(1,)]
+    assert {text for (text,) in rows(one.turns.select("text"))} - {""} == {text for *_, text in turns}
+
+
 def test_no_rows_give_no_rows(spark):
     repair = repair_conversations(literal_table(spark, [], SCHEMA))
     assert rows(repair.report) == rows(repair.turns) == rows(transcript_digests(repair.turns)) == []
