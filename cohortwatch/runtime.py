@@ -25,6 +25,8 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 MAX_MATRIX_ROWS = 200_000
+# Without this, a cached table has one partition per shuffle partition however little it holds.
+SIZED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 # The tables written inside the innermost `temporary_steps` block, by folder, and those held, by a plain name.
 _open_steps: ContextVar[dict[str, DataFrame]] = ContextVar("open_steps")
@@ -82,8 +84,9 @@ def held(rows: DataFrame) -> DataFrame:
     """
     name = uuid.uuid4().hex
     # Spark would serve any equal plan from this cache, even once its files have changed. The name keeps them apart.
-    table = _open_steps.get({})[name] = rows.where(f"'{name}' IS NOT NULL").persist()
-    return table
+    table = _open_steps.get({})[name] = rows.where(f"'{name}' IS NOT NULL")
+    with session_settings(rows.sparkSession, SIZED_CACHES):
+        return table.persist()
 
 
 @contextmanager

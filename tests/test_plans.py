@@ -11,7 +11,7 @@ from cohortwatch import CourseTables, build_monitoring_base
 from cohortwatch.functions.sql import literal
 from cohortwatch.jobs.catalogue import JOBS
 from cohortwatch.plans.monitoring import build_bases_by_label
-from cohortwatch.runtime import collect_at_most, materialize, shared_folder, temporary_steps
+from cohortwatch.runtime import SIZED_CACHES, collect_at_most, held, materialize, shared_folder, temporary_steps
 from cohortwatch.sources.folders import exists
 from tests.support import scale_dir
 
@@ -91,6 +91,13 @@ def test_the_roster_is_shuffled_once_for_all_labels_and_released_afterwards(spar
     assert set(cached()) == before
 
 
+def test_a_held_table_has_as_many_partitions_as_its_size_calls_for(spark):
+    with temporary_steps():
+        counts = held(spark.range(1000).selectExpr("id % 100 AS key").groupBy("key").count())
+        assert counts.selectExpr("spark_partition_id()").distinct().count() == 1
+    assert all(spark.conf.get(name, None) is None for name in SIZED_CACHES)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
