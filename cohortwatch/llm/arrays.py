@@ -14,6 +14,11 @@ from xxhash import xxh3_64_intdigest
 WHITESPACE = b" \t\n\v\f\r"
 BATCH_BYTES = 1 << 20
 LONG_WORD_BYTES = 32
+# About how much of a long text is worked on at once.
+WINDOW = 1 << 18
+# Patterns for finding a window's edges: ASCII's letters and digits with all beyond ASCII, and the next run of them.
+LETTERS = r"0-9A-Za-z\x80-\U0010ffff"
+NEXT_WORD = f"[^{LETTERS}]*+[{LETTERS}]++"
 
 
 @dataclass(frozen=True)
@@ -109,6 +114,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
             yield batch.slice(start, end - start)
 
 
+def set_aside_long(texts: pa.Array, window: int) -> tuple[pa.Array, list[int]]:
+    """The texts with an empty one in place of each that has more bytes than a window, and the rows of those."""
+    long = pc.greater(pc.binary_length(texts), window)
+    return pc.if_else(long, pa.scalar("", texts.type), texts), pc.indices_nonzero(long).to_pylist()
+
+
 def distinct_texts(*columns: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct texts of some columns, and for each column where its rows' texts are among them."""
     encoded = pa.concat_arrays(columns).dictionary_encode()

@@ -10,7 +10,7 @@ operations grows with the logarithm of the chain's length and a long text costs
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,11 +39,7 @@ class Chain:
 
         Integer weights add up exactly, so a text's tags then don't depend on the texts beside it.
         """
-        transitions = weights[: weights.shape[1]]
-        best = _forward(self.emissions(weights), transitions, np.maximum)
-        pointers = (best[:, None, :-1] + transitions[:, :, None]).argmax(axis=0).astype(np.int8)
-        last = np.zeros((1, 1), np.int8)
-        return _scan(last, pointers[:, ::-1], lambda tags, earlier: np.take_along_axis(earlier, tags, 0))[0, ::-1]
+        return viterbi_in_pieces([self], weights)
 
     def loss(self, weights: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log likelihood of the `tags`, and its gradient, by the forward-backward algorithm."""
@@ -74,6 +70,21 @@ class Chain:
         return rows, _minimised(penalised, np.zeros(len(rows) * n_tags), steps).reshape(-1, n_tags)
 
 
+def viterbi_in_pieces(pieces: Iterable[Chain], weights: np.ndarray) -> np.ndarray:
+    """The best tags of the chain that some pieces form. Only a byte per token and tag is kept of a finished piece."""
+    n_tags = weights.shape[1]
+    transitions, reached, pointers = weights[:n_tags], np.empty((n_tags, 0), np.int64), []
+    for piece in pieces:
+        best = _forward(np.hstack([reached, piece.emissions(weights)]), transitions, np.maximum)
+        pointers.append((best[:, None, :-1] + transitions[:, :, None]).argmax(axis=0).astype(np.int8))
+        reached = best[:, -1:]
+    backwards = [np.zeros((1, 1), np.int8)]
+    for steps in reversed(pointers):
+        traced = _scan(backwards[-1][:, -1:], steps[:, ::-1], lambda tag, earlier: np.take_along_axis(earlier, tag, 0))
+        backwards.append(traced[:, 1:])
+    return np.hstack(backwards)[0, ::-1]
+
+
 def _forward(emissions: np.ndarray, transitions: np.ndarray, either: np.ufunc) -> np.ndarray:
     """For each tag and token, the scores of all paths that end there, combined by `either`."""
 

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.sql import exprs, literal
-from cohortwatch.llm.arrays import numpy_columns, small_batches
+from cohortwatch.llm.arrays import WINDOW, numpy_columns, set_aside_long, small_batches
 from cohortwatch.llm.corpus import DOC_ID, TEXT
-from cohortwatch.llm.secret_tokens import TAGS, WEIGHT_ROWS, tokenize
+from cohortwatch.llm.secret_tokens import TAGS, WEIGHT_ROWS, spans_across, tokenize, tokenize_in_windows
 from cohortwatch.llm.spans import redacted
 from cohortwatch.runtime import measured, temporary_steps
 from cohortwatch.sources.folders import literal_path, write_table
@@ -116,7 +116,8 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger, path: str = NO_PATH) ->
     `path` is an SQL expression for the document's file name, whose extension is a feature. Positions count code
     points from 0, with the end exclusive. Spans are in order of start, then of `KINDS`; those of different kinds may
     overlap, and all are kept. Where tags tie, outside wins. A null or empty text has an empty array. A text is tagged
-    whole, in linear time and about 80 times its size in memory.
+    whole and in linear time. A long one passes through in windows, which change no tag, and takes about 25 bytes a
+    token beyond its own size; only a stretch without spaces and delimiters, or without words, is never cut.
     Null and repeated ids are carried along, other columns are ignored, and no rows give no rows.
     """
     return docs.select(F.expr(f"{DOC_ID} AS doc_id"), _spans(tagger, path))
@@ -144,14 +145,20 @@ def _spans(tagger: SecretTagger, path: str) -> Column:
         for rank, (kind, (pattern, _)) in enumerate(RULES.items()):
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
                 found[row] += [(match.start(), rank, match.end()) for match in rule_matches(kind, texts[row].as_py())]
-        tokens = tokenize(texts, batch["file_type"].to_numpy())
+        short_texts, long_rows = set_aside_long(texts, WINDOW)
+        file_types = batch["file_type"].to_numpy()
+        tokens = tokenize(short_texts, file_types)
         for row, start, end in zip(*tokens.spans_of(tokens.chain.viterbi(tagger.weights))):
             found[row].append((start, KINDS.index(TAGGED), end))
+        for row in long_rows:
+            windows = tokenize_in_windows(texts[row].as_py(), file_types[row], WINDOW)
+            for start, end in zip(*spans_across(windows, tagger.weights)):
+                found[row].append((start, KINDS.index(TAGGED), end))
         return pa.array([[(KINDS[rank], start, end) for start, rank, end in sorted(spans)] for spans in found], SPANS)
 
     @F.arrow_udf("array<struct<kind string, start int, end int>>")
     def scan(text: pa.Array, file_type: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": text, "file_type": file_type})], 1 << 18)
+        batches = small_batches([pa.record_batch({"text": text, "file_type": file_type})], WINDOW)
         return pa.concat_arrays([pa.array([], SPANS), *map(of_batch, batches)])
 
     return scan(*exprs(TEXT, _file_type(path))).alias("spans")

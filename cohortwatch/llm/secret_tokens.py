@@ -6,14 +6,17 @@ string, unless a delimiter such as a quote parts them, so `key-1f/Zq` is one str
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from cohortwatch.llm.arrays import bytes_of, ranges
-from cohortwatch.llm.chains import Chain
+from cohortwatch.llm.arrays import LETTERS, NEXT_WORD, bytes_of, ranges
+from cohortwatch.llm.chains import Chain, viterbi_in_pieces
 
 TAGS = OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURE_BITS = 18
@@ -38,6 +41,10 @@ LENGTH_GRADES = np.searchsorted([2, 3, 5, 8, 12, 16, 20, 24, 32, 40, 64], np.ara
 FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64).view(np.int64)
 ODD_FACTOR = 0x2545F4914F6CDD1D
 
+# Features see three words back and one ahead. Two windows share that much, and meet where the group ends.
+REST_OF_STRING = f"[{LETTERS}{re.escape((MEMBERS[JOINER] + MEMBERS[SYMBOL]).decode())}]*+"
+SEAM = re.compile(f"{REST_OF_STRING}({NEXT_WORD * 3}{REST_OF_STRING}){NEXT_WORD}")
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -70,10 +77,11 @@ class Tokens:
         return rows, self.starts[first] - self._origins[rows], self.ends[last] - self._origins[rows]
 
 
-def tokenize(texts: pa.Array, file_types: np.ndarray) -> Tokens:
+def tokenize(texts: pa.Array, file_types: np.ndarray, density: float | None = None) -> Tokens:
     """Tokens with features of their shape, of the words and marks around them, and of their file.
 
-    No feature reaches beyond its own text. `file_types` holds a hash of each text's file extension.
+    No feature reaches beyond its own text. `file_types` holds a hash of each text's file extension. For a window of
+    a longer text, `density` is the share of delimiters among the tokens of the whole.
     """
     raw = bytes_of(texts)
     data = np.insert(raw.values, raw.offsets, ord("\n")).tobytes()
@@ -97,11 +105,55 @@ def tokenize(texts: pa.Array, file_types: np.ndarray) -> Tokens:
         touches=starts == np.roll(ends, 1),
         boundaries=boundaries,
         file_types=file_types,
+        density=density,
     )
     trailing_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 2)
     return Tokens(Chain(features, boundaries), *(at - np.searchsorted(trailing_bytes, at) for at in (starts, ends)))
 
 
+def tokenize_in_windows(text: str, file_type: int, window: int) -> Iterator[Tokens]:
+    """The tokens and features that `tokenize` gives one text, for about `window` characters at a time."""
+    seams, cuts = [], []
+    while seam := SEAM.match(text, (cuts[-1] if cuts else 0) + window):
+        seams.append(seam)
+        cuts.append(seam.end(1))
+    density = _density(text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+    with_context = zip([0, *(seam.start(1) for seam in seams)], [*(seam.end() for seam in seams), len(text)])
+    # The text's two boundary tokens lie just outside it, and move all others on by one.
+    own = pairwise([0, *(cut + 1 for cut in cuts), len(text) + 2])
+    for (start, end), limits in zip(with_context, own):
+        tokens = tokenize(pa.array([text[start:end]]), np.array([file_type]), density)
+        first, past = np.searchsorted(tokens.starts + start, limits)
+        boundaries = np.array([at - first for at in tokens.chain.boundaries if first <= at < past], np.intp)
+        chain = Chain(tokens.chain.features[:, first:past], boundaries)
+        yield Tokens(chain, tokens.starts[first:past] + start, tokens.ends[first:past] + start)
+
+
+def spans_across(windows: Iterable[Tokens], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of one text's best spans. The features of one window are dropped before the next."""
+    places = []
+
+    def chains() -> Iterator[Chain]:
+        for tokens in windows:
+            places.append(np.array([tokens.starts, tokens.ends], np.int32))
+            yield tokens.chain
+
+    tags = viterbi_in_pieces(chains(), weights)
+    featureless = Chain(np.empty((0, len(tags))), np.array([0, len(tags) - 1]))
+    return Tokens(featureless, *np.hstack(places)).spans_of(tags)[1:]
+
+
+def _density(parts: Iterable[str]) -> float:
+    """The share of delimiters among the tokens of a text that comes in parts, its first boundary included."""
+    n_delimiters = n_tokens = 1
+    for part in parts:
+        classes = np.frombuffer(part.encode().translate(CLASSES), np.uint8)
+        in_word = classes & ALPHANUMERIC > 0
+        n_delimiters += np.count_nonzero(classes == DELIMITER)
+        n_tokens += np.count_nonzero(classes) - np.count_nonzero(in_word[1:] & in_word[:-1])
+    return n_delimiters / n_tokens
+
+
 def _features(
     spelling: np.ndarray,
     classes: np.ndarray,
@@ -110,6 +162,7 @@ def _features(
     touches: np.ndarray,
     boundaries: np.ndarray,
     file_types: np.ndarray,
+    density: float | None,
 ) -> np.ndarray:
     """A row of the weights for each template and token. `switches` counts changes between cases and digits."""
     is_word, delimits = classes & ALPHANUMERIC > 0, classes == DELIMITER
@@ -133,8 +186,10 @@ def _features(
     lead_in = [outline[np.maximum(first - back, boundaries[text])] for back in (1, 2)]
 
     # Code and settings are dense in delimiters, and prose is not.
-    density = np.add.reduceat(delimits, boundaries, dtype=np.int64) / np.diff(boundaries, append=len(classes))
-    layout = np.searchsorted([0.1, 0.2, 0.35], density)[text]
+    densities = np.add.reduceat(delimits, boundaries, dtype=np.int64) / np.diff(boundaries, append=len(classes))
+    if density is not None:
+        densities[:-1] = density
+    layout = np.searchsorted([0.1, 0.2, 0.35], densities)[text]
 
     of_strings = (
         (shape,),

@@ -6,20 +6,27 @@ import hashlib
 import random
 import re
 import string
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cohortwatch.llm.chains import Chain
 from cohortwatch.llm.jobs import read_table, secret_spans
 from cohortwatch.llm.secret_examples import planted_examples
 from cohortwatch.llm.secret_scan import SecretTagger, Training, find_secrets, redact_secrets, train_tagger
+from cohortwatch.llm.secret_tokens import WEIGHT_ROWS, spans_across, tokenize, tokenize_in_windows
 from cohortwatch.runtime import literal_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, shared_rows, with_clashes
 from tests.support import rows, scale_dir
 
 EXAMPLES = "text string, path string, spans array<struct<start int, end int>>"
+# Small weights make many paths tie.
+ANY_WEIGHTS = np.random.default_rng(0).integers(-2, 3, (WEIGHT_ROWS, 3), np.int32)
 
 
 def noise(seed: int, size: int, alphabet: str = string.ascii_letters + string.digits) -> str:
@@ -66,6 +73,23 @@ def test_the_recurrences_equal_a_search_of_all_paths(seed):
     assert chain.loss(weights + nudge, tags)[0] - loss == pytest.approx((gradient * nudge).sum(), abs=1e-10)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("aZ7é😀  \n\0-_!=\"(", min_size=40, max_size=300), st.integers(1, 40))
+def test_windows_change_no_feature_and_no_span(text, window):
+    whole, windows = tokenize(pa.array([text]), np.array([5])), list(tokenize_in_windows(text, 5, window))
+    assert np.array_equal(np.hstack([tokens.chain.features for tokens in windows]), whole.chain.features)
+    assert np.array_equal(spans_across(windows, ANY_WEIGHTS), whole.spans_of(whole.chain.viterbi(ANY_WEIGHTS))[1:])
+
+
+def test_a_long_text_is_tagged_in_a_few_times_its_size():
+    text, finding_nothing = "an ordinary sentence, repeated throughout " * 50_000, np.zeros_like(ANY_WEIGHTS)
+    tracemalloc.start()
+    spans_across(tokenize_in_windows(text, 0, 1 << 14), finding_nothing)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 * len(text)
+
+
 def test_the_job_keeps_the_rules_spans_and_leaves_clean_documents_alone(spark):
     texts = {row["doc_id"]: row["text"] for row in shared_rows("documents")}
     found = records(secret_spans(spark, scale_dir("sf0.01")))
