@@ -9,17 +9,28 @@ whole thousandths, so they add up exactly and `radix_sort` can rank them.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwatch.functions.sql import exprs
-from cohortwatch.llm.arrays import Ragged, bytes_of, numpy_columns, small_batches
+from cohortwatch.llm.arrays import (
+    LETTERS,
+    NEXT_WORD,
+    WINDOW,
+    Ragged,
+    bytes_of,
+    numpy_columns,
+    set_aside_long,
+    small_batches,
+)
 from cohortwatch.llm.corpus import ROW_KEY, TEXT, boxed, texts, workspace
 from cohortwatch.llm.radix_sort import RadixSort, radix_ranks
 from cohortwatch.operators.skew import lookup_join
@@ -41,6 +52,7 @@ class Resampling:
         longest_run: Features are all runs of one to this many words, repeats included.
         buckets: A feature's bucket is the CRC-32 of its words, joined by spaces, modulo this.
         seed: A document's noise follows from this and its id alone.
+        window: About how many characters of a long text are worked on at once. No result depends on it.
     """
 
     share: float = 0.05
@@ -49,10 +61,11 @@ class Resampling:
     buckets: int = 10_000
     seed: int = 42
     sort: RadixSort = RadixSort()
+    window: int = WINDOW
 
     def __post_init__(self) -> None:
-        if not 0 <= self.share <= 1 or self.longest_run < 1 or self.buckets < 1:
-            raise ValueError("Resampling needs a share from 0 to 1, and at least one word per run and one bucket")
+        if not 0 <= self.share <= 1 or min(self.longest_run, self.buckets, self.window) < 1:
+            raise ValueError("Resampling needs a share from 0 to 1, and runs, buckets and a window of at least 1")
 
 
 def importance_ranks(docs: DataFrame, target: DataFrame, resampling: Resampling = Resampling()) -> DataFrame:
@@ -61,7 +74,7 @@ def importance_ranks(docs: DataFrame, target: DataFrame, resampling: Resampling
     Returns `doc_id`, `n_features`, `weight`, `score` and `rank`, which is null unless the document is drawn.
     Equal scores go to the smaller id. A null id comes last and takes its noise from the seed alone, and repeated
     rows count each time and take consecutive ranks. A null or empty text has no features and weight 0, and an
-    empty target stands for even buckets. A text needs about 30 times its size in memory while it is read.
+    empty target stands for even buckets. A long text is weighed whole, with the features of one window in memory.
     Other columns are ignored, and no rows give no rows.
     """
     with workspace(docs.sparkSession) as result:
@@ -86,8 +99,9 @@ def bucket_gains(docs: DataFrame, target: DataFrame, resampling: Resampling = Re
 def _bucket_counts(table: DataFrame, resampling: Resampling) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(resampling.buckets, np.int64)
-        for _, runs in _featured(batches, resampling):
-            totals += sum(np.bincount(buckets.values, minlength=resampling.buckets) for buckets in runs)
+        for batch in small_batches(batches):
+            for runs in _featured(batch["text"], resampling):
+                totals += sum(np.bincount(buckets.values, minlength=resampling.buckets) for buckets in runs)
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     by_task = table.selectExpr(f"{TEXT} AS text").mapInArrow(count, "bucket long, n long")
@@ -101,12 +115,13 @@ def _ranked(docs: DataFrame, target: DataFrame, resampling: Resampling) -> DataF
     gains = bucket_gains(docs, target, resampling)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, runs in _featured(batches, resampling):
-            figures = {
-                "eligible": runs[0].lengths >= resampling.min_words,
-                "n_features": sum(buckets.lengths for buckets in runs),
-                "weight": sum(buckets.sums(gains[buckets.values]) for buckets in runs),
-            }
+        for batch in small_batches(batches):
+            n_words, n_features, weight = np.zeros((3, len(batch)), np.int64)
+            for runs in _featured(batch["text"], resampling):
+                n_words += runs[0].lengths
+                n_features += sum(buckets.lengths for buckets in runs)
+                weight += sum(buckets.sums(gains[buckets.values]) for buckets in runs)
+            figures = {"eligible": n_words >= resampling.min_words, "n_features": n_features, "weight": weight}
             yield pa.record_batch({"doc_id": batch["doc_id"], "key": batch["key"]} | figures)
 
     digest = f"sha2(concat('{resampling.seed}:', coalesce(CAST(doc_id AS STRING), '')), 256)"
@@ -123,19 +138,17 @@ def _ranked(docs: DataFrame, target: DataFrame, resampling: Resampling) -> DataF
     )
 
 
-def _featured(
-    batches: Iterable[pa.RecordBatch], resampling: Resampling
-) -> Iterator[tuple[pa.RecordBatch, list[Ragged]]]:
-    """Small batches, each with its texts' buckets for runs of one word, of two words, and so on."""
+def _featured(column: pa.Array, resampling: Resampling) -> Iterator[list[Ragged]]:
+    """Window by window, each text's buckets for the runs of one word that end there, of two words, and so on."""
     shifts = _shift_tables()
-    for batch in small_batches(batches):
-        vocabulary, words = _words(batch["text"])
+    for window, n_repeated in _windows(column, resampling):
+        vocabulary, words = _words(window)
         sizes = np.fromiter(map(len, vocabulary), np.int64)[words.values] + 1
         checksums = np.fromiter(map(zlib.crc32, vocabulary), np.uint32)[words.values]
         spaced = np.fromiter((zlib.crc32(b" " + word) for word in vocabulary), np.uint32)[words.values]
         tables, places = np.minimum(sizes, TABULATED_BYTES) * 256, words.places()
 
-        runs = [Ragged(checksums % resampling.buckets, words.offsets)]
+        runs = [Ragged(checksums % resampling.buckets, words.offsets).where(places >= n_repeated)]
         for earlier_words in range(1, resampling.longest_run):
             # CRC-32 is linear: that of a run is its start's, shifted by the bytes that follow, plus theirs.
             before = np.roll(checksums, 1)
@@ -144,8 +157,24 @@ def _featured(
                 checksums ^= shift[tables + (before >> 8 * byte & 255)]
             for long in np.flatnonzero(sizes > TABULATED_BYTES):
                 checksums[long] = zlib.crc32(b" " + vocabulary[words.values[long]], before[long])
-            runs.append(Ragged(checksums % resampling.buckets, words.offsets).where(places >= earlier_words))
-        yield batch, runs
+            ends_run = places >= max(earlier_words, n_repeated)
+            runs.append(Ragged(checksums % resampling.buckets, words.offsets).where(ends_run))
+        yield runs
+
+
+def _windows(column: pa.Array, resampling: Resampling) -> Iterator[tuple[pa.Array, int]]:
+    """The short texts, then each window of a long one alone in its row, with the words it repeats from the last."""
+    short_texts, long_rows = set_aside_long(column, resampling.window)
+    yield short_texts, 0
+    overlap = resampling.longest_run - 1
+    seams = re.compile(f"[{LETTERS}]*+({NEXT_WORD * overlap})")
+    for row in long_rows:
+        text, start, end, n_repeated = column[row].as_py(), 0, 0, 0
+        while end < len(text):
+            seam = seams.match(text, end + resampling.window)
+            following, end = seam.span(1) if seam else (len(text), len(text))
+            yield pa.array([text[start:end] if at == row else "" for at in range(len(column))]), n_repeated
+            start, n_repeated = following, overlap
 
 
 def _words(column: pa.Array) -> tuple[list[bytes], Ragged]:
@@ -159,6 +188,7 @@ def _words(column: pa.Array) -> tuple[list[bytes], Ragged]:
     return numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), Ragged(numbered.indices.to_numpy(), offsets)
 
 
+@cache
 def _shift_tables() -> np.ndarray:
     """For each of a checksum's four bytes, at `256 * n + value`: what that value adds to it `n` bytes later."""
     one_byte = np.array([zlib.crc32(b"\0", value) ^ zlib.crc32(b"\0") for value in range(256)], np.uint32)

@@ -61,6 +61,13 @@ def test_odd_rows_equal_brute_force(spark, as_if_huge):
     assert rows(ranked) == brute_force(list(zip(ids, texts)), targets, 100)
 
 
+def test_windows_change_no_weight(spark):
+    draw = random.Random(2)
+    texts = [" " * 50, "x" * 50, *("".join(draw.choices("aB7é😀  ,\n", k=size)) for size in range(0, 400, 7))]
+    ranked = importance_ranks(documents(spark, texts), documents(spark, texts[-3:]), Resampling(share=1.0, window=9))
+    assert rows(ranked) == brute_force(list(enumerate(texts)), texts[-3:], 100)
+
+
 def test_documents_like_the_target_are_drawn_with_their_columns(spark):
     recipes = [f"stir {n} eggs into the flour and bake the dough until it is golden " * 3 for n in range(5)]
     docs = with_clashes(documents(spark, [*(prose(seed, 40) for seed in range(45)), *recipes]))
