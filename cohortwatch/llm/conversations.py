@@ -27,7 +27,7 @@ SEGMENT_TURNS = 512
 REMEMBERED_SEGMENTS = 4096
 # Spark gathers a sample of a sort's keys in one place, so no key holds more of a text than this and its hash.
 SORTED_CHARS = 64
-# The numbered turns are a full copy of the texts, which stays while the result is in use.
+# The numbered turns and the repaired ones are each a full copy of the texts.
 SMALL_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 FIGURES = ("conv_id", "gaps", *FAULTS, "illegal")
@@ -68,10 +68,11 @@ def repair_conversations(
     turns, which changes no result.
     """
     with session_settings(turns.sparkSession, RELEASE_SHUFFLES | SMALL_TABLES), temporary_steps() as keep:
-        ordered = keep(materialize(_in_order(turns), "ordered-turns"))
+        ordered = materialize(_in_order(turns), "ordered-turns")
         plans = keep(materialize(_planned(_aligned(_segments(ordered, segment_turns), costs), costs), "repair-plans"))
+        repaired = keep(materialize(_edited(ordered, plans), "repaired-turns"))
     report = plans.selectExpr(*FIGURES, "cost", "array_join(pieces.audit, '') AS audit")
-    return Repair(report, _edited(ordered, plans))
+    return Repair(report, repaired)
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
