@@ -11,6 +11,7 @@ from cohortwatch.operators.rules import STUDENT_FAULTS, content_faults, roster_m
 from cohortwatch.operators.skew import Lookup, lookup_join
 from cohortwatch.plans.arrivals import monthly_batches
 from cohortwatch.runtime import measured, temporary_steps
+from cohortwatch.sources.folders import pin_settings
 from cohortwatch.sources.manifest import FileManifest, new_run
 from cohortwatch.sources.stores import BatchName, EventTable, KeyedTable
 from cohortwatch.sources.tables import LOGS, ROSTER, CourseTables, is_file_of
@@ -30,6 +31,7 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, programme: Programme = STANDARD_PROGRAMME):
+        pin_settings(spark, folder, sessions=programme.sessions, assignments=programme.assignments)
         self._table = EventTable(spark, folder, SCHEMA)
         self._files = FileManifest(spark, f"{folder}/files")
         self._standing = KeyedTable(spark, f"{folder}/standing", STANDING_SCHEMA, key=["estudiante_id"])

@@ -13,6 +13,7 @@ from cohortwatch.operators.tallies import folded, tally_together
 from cohortwatch.plans.arrivals import Batch, Journal
 from cohortwatch.plans.monitoring import base_measures, base_roster, finish_base
 from cohortwatch.runtime import literal_table, measured, temporary_steps
+from cohortwatch.sources.folders import pin_settings
 from cohortwatch.sources.stores import BatchName, KeyedTable
 from cohortwatch.sources.tables import ROSTER, CourseTables, is_file_of
 
@@ -29,6 +30,7 @@ class StoredBase:
 
     def __init__(self, folder: str, roster: DataFrame, programme: Programme = STANDARD_PROGRAMME):
         spark = roster.sparkSession
+        pin_settings(spark, folder, sessions=programme.sessions, assignments=programme.assignments)
         self._students = base_roster(roster).selectExpr("*", "true AS _on_roster")
         self._programme = programme
         self._measures_by_track = base_measures(programme.all_items)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ MODEL_CONTENTS = "{metadata,data}"
 
 STAGING = "_staging"
 EARLIER = "_earlier"
+SETTINGS = "_settings"
 
 
 def safe_name(label: str) -> str:
@@ -71,6 +72,25 @@ def leave_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Note the settings that a resumable job's stored rows depend on.
+
+    Raises:
+        ValueError: If the folder was begun with other ones, as old and new rows would then not agree.
+    """
+    path, given = f"{folder}/{SETTINGS}", ", ".join(f"{name}={value}" for name, value in sorted(settings.items()))
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        staged = _beside(spark, path, STAGING)
+        with closing(file_system.create(locate(spark, staged)[1])) as stream:
+            stream.write(given.encode())
+        _rename(spark, staged, path)
+    with closing(file_system.open(location)) as stream:
+        pinned = stream.readAllBytes().decode()
+    if pinned != given:
+        raise ValueError(f"{folder} was begun with {pinned}; use another folder for {given}")
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str, contents: str = TABLE_CONTENTS) -> Iterator[str]:
     """Yield an unused path to write to. When the block ends, what was written is in `folder`.

@@ -18,7 +18,7 @@ from cohortwatch.functions.sql import exprs, literal
 from cohortwatch.functions.times import micros_between
 from cohortwatch.operators.logs import IS_VALID, Logs, union_all
 from cohortwatch.runtime import literal_table
-from cohortwatch.sources.folders import literal_path
+from cohortwatch.sources.folders import literal_path, pin_settings
 from cohortwatch.sources.stores import AppendTable, EventTable, KeyedTable
 from cohortwatch.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ class DailyClose(StreamJob[Logs]):
 
     A day closes `wait` after it ends, and an event received from then on is late. Each log must come in order of
     receipt, but one may run ahead of the other: a day closes when both have passed its closing time, or when one has
-    and the job has caught up. A folder must always be resumed with the same `wait`.
+    and the job has caught up. A folder that was begun with another `wait` is refused.
     """
 
     output_mode = "append"
@@ -54,6 +54,7 @@ class DailyClose(StreamJob[Logs]):
         if wait < timedelta(0) or wait.microseconds:
             raise ValueError("The waiting time must be whole seconds, and not negative")
         super().__init__(spark, folder)
+        pin_settings(spark, folder, wait=wait)
         self._wait = wait
         figures = ", ".join(f"{name} bigint" for name in ON_TIME_FIGURES)
         self._days = AppendTable(spark, f"{folder}/days", f"{DAY_SCHEMA}, {figures}")

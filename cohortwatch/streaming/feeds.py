@@ -15,6 +15,7 @@ from cohortwatch.operators.logs import IS_POSITIVE, IS_SESSION, IS_SUBMISSION, L
 from cohortwatch.operators.rules import roster_marks
 from cohortwatch.operators.skew import lookup_join
 from cohortwatch.operators.tallies import roster_ids
+from cohortwatch.sources.folders import pin_settings
 from cohortwatch.sources.stores import AppendTable, EventTable, KeyedTable
 from cohortwatch.streaming.job import StreamJob, cached
 
@@ -119,6 +120,7 @@ class SlidingActivity(StreamJob[Logs]):
 
     def __init__(self, spark: SparkSession, folder: str, length: str = "24 hours", slide: str = "6 hours"):
         super().__init__(spark, folder)
+        pin_settings(spark, folder, length=length, slide=slide)
         self._window = F.window("timestamp", length, slide)
         event = "kind string, evento_id string, tipo_asistencia string, timestamp timestamp_ntz"
         self._seen = EventTable(spark, f"{folder}/events", event)

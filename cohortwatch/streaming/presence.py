@@ -16,6 +16,7 @@ from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_al
 from cohortwatch.operators.spans import VISIT_SILENCE, merge_spans, slot_spans
 from cohortwatch.operators.tallies import roster_ids
 from cohortwatch.runtime import materialize, measured
+from cohortwatch.sources.folders import pin_settings
 from cohortwatch.sources.stores import EventTable, KeyedTable
 from cohortwatch.streaming.job import StreamJob
 
@@ -36,6 +37,7 @@ class StudyVisits(StreamJob[Logs]):
 
     def __init__(self, spark: SparkSession, folder: str, silence: timedelta = VISIT_SILENCE):
         super().__init__(spark, folder)
+        pin_settings(spark, folder, silence=silence)
         self._silence = silence
         event = "kind string, evento_id string, estudiante_id bigint, timestamp timestamp_ntz"
         self._seen = EventTable(spark, f"{folder}/events", event)
@@ -78,6 +80,7 @@ class InactivityAlerts(StreamJob[Logs]):
 
     def __init__(self, folder: str, roster: DataFrame, silence: timedelta = ALERT_SILENCE):
         super().__init__(roster.sparkSession, folder)
+        pin_settings(self.spark, folder, silence=silence)
         self._students = roster_ids(roster)
         self._silence = silence
         self._spells = KeyedTable(self.spark, f"{folder}/spells", SPAN_SCHEMA, SPAN_KEY)

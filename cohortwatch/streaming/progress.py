@@ -20,6 +20,7 @@ from cohortwatch.operators.progress import completion_measures, completion_times
 from cohortwatch.operators.tallies import roster_ids, tally_together
 from cohortwatch.plans.arrivals import Batch
 from cohortwatch.plans.stored_base import StoredBase
+from cohortwatch.sources.folders import pin_settings
 from cohortwatch.sources.stores import KeyedTable
 from cohortwatch.streaming.job import StreamJob
 
@@ -65,6 +66,8 @@ class ScoreMilestones(StreamJob[Logs]):
         milestones: Sequence[int] = MILESTONES,
     ):
         super().__init__(roster.sparkSession, folder)
+        size = {"sessions": programme.sessions, "assignments": programme.assignments}
+        pin_settings(self.spark, folder, milestones=sorted(milestones), **size)
         self._students = roster_ids(roster)
         self._programme = programme
         self._milestones = milestones
@@ -123,6 +126,7 @@ class AttendanceToSubmission(StreamJob[Logs]):
         prompt: timedelta = PROMPT_WITHIN,
     ):
         super().__init__(spark, folder)
+        pin_settings(spark, folder, sessions=programme.sessions, assignments=programme.assignments, prompt=prompt)
         self._programme = programme
         self._prompt = prompt
         schema = """estudiante_id bigint, item_num int, attended_at timestamp_ntz, submitted_at timestamp_ntz,
