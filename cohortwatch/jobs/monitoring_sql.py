@@ -42,7 +42,8 @@ def _compact_base(events: str, sessions: str, assignments: str) -> str:
         LEFT JOIN {summaries(events, sessions, assignments)} ON estudiante_id = id"""
 
 
-def _inferred_base(events: str) -> str:
+def inferred_base(events: str) -> str:
+    """The base whose size is that of the events, with its cells packed as text."""
     return _compact_base(events, *highest_items(events))
 
 
@@ -70,9 +71,9 @@ def detail_cells(kind: str, total: int) -> str:
     )
 
 
-MONITORING_BASE = _inferred_base(EVENTS)
+MONITORING_BASE = inferred_base(EVENTS)
 
-MONITORING_BASE_CUTOFF = _inferred_base(events_before(EARLY_REVIEW))
+MONITORING_BASE_CUTOFF = inferred_base(events_before(EARLY_REVIEW))
 
 MONITORING_BASE_FIXED_TOTALS = wide_base(EVENTS)
 
@@ -109,7 +110,7 @@ MONITORING_BASE_DETAIL = f"""
 MONITORING_BY_SCENARIO = f"WITH resolved AS MATERIALIZED {RESOLVED_EVENTS} " + " UNION ALL ".join(
     f"""SELECT '{label}' AS escenario, id, pct_asistencia, pct_entrega, complecion_min,
                sesiones_no_vistas, trabajos_no_avalados
-        FROM ({_inferred_base(f"(SELECT * FROM resolved WHERE label = '{label}')")})
+        FROM ({inferred_base(f"(SELECT * FROM resolved WHERE label = '{label}')")})
         WHERE '{label}' IN (SELECT label FROM {SCENARIO_SOURCES} WHERE source_label IS NOT NULL)"""
     for label in ("base", "optimista", "pesimista", "ordenado")
 )

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.course import STANDARD_PROGRAMME, SURVEY_FLAGS, Programme
-from cohortwatch.functions.sql import looked_up
+from cohortwatch.functions.sql import literal, looked_up
 from cohortwatch.functions.times import parse_cutoff
-from cohortwatch.jobs.common import base_overview, output_folder, roster_and_logs, whole_points
+from cohortwatch.jobs.common import (
+    EARLY_REVIEW,
+    MID_COURSE,
+    base_overview,
+    output_folder,
+    roster_and_logs,
+    whole_points,
+)
 from cohortwatch.operators.columns import arrange_columns, flatten_lists
+from cohortwatch.operators.logs import union_all
 from cohortwatch.operators.tallies import Measure, attach_to_roster, tally
 from cohortwatch.plans import ledger, snapshots
 from cohortwatch.plans.arrivals import Journal
 from cohortwatch.plans.audiences import ParticipantSets, standard_audiences
 from cohortwatch.plans.closeout import close_course
 from cohortwatch.plans.event_store import EventStore
+from cohortwatch.plans.history import CourseHistory
+from cohortwatch.plans.monitoring import compact_base
 from cohortwatch.plans.roster import StoredRoster, derive_handles, latest_forms
 from cohortwatch.plans.stored_base import StoredBase
-from cohortwatch.runtime import materialize
+from cohortwatch.runtime import in_parallel, materialize
 from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.tables import CourseTables
 
@@ -51,6 +62,23 @@ def withdrawal_review(
     return leaving.join(progress, "id").selectExpr("*", "(ultima_actividad > withdrew_at) IS TRUE AS active_since")
 
 
+def review_date_bases(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[date | str | None] = (EARLY_REVIEW, MID_COURSE, None),
+) -> DataFrame:
+    """Keep the course's history in buckets by student, and return the base of each review date and the present one."""
+    history = CourseHistory(spark, output_folder(spark, out_dir, "history"))
+    history.catch_up(CourseTables(spark, data_dir))
+
+    def dated_base(cutoff: date | str | None) -> DataFrame:
+        day = "NULL" if cutoff is None else literal(parse_cutoff(cutoff))
+        return compact_base(history.base(cutoff)).selectExpr(f"CAST({day} AS DATE) AS cutoff", "*")
+
+    return union_all(in_parallel(spark, dated_base, cutoffs))
+
+
 def account_handles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A display name, username and email for every sign-up form."""
     return derive_handles(CourseTables(spark, data_dir).forms())

@@ -1,7 +1,7 @@
 """The results of `jobs.upkeep` in DuckDB SQL."""
 
-from cohortwatch.jobs.common_sql import EVENTS, STANDARD_ITEMS, events_before, scores, uniform
-from cohortwatch.jobs.monitoring_sql import BASE_OVERVIEW
+from cohortwatch.jobs.common_sql import EARLY_REVIEW, EVENTS, MID_COURSE, STANDARD_ITEMS, events_before, scores, uniform
+from cohortwatch.jobs.monitoring_sql import BASE_OVERVIEW, inferred_base
 
 EVENT_STORE_MERGE = f"""
     SELECT DISTINCT kind, evento_id, estudiante_id, item_num, tipo_asistencia, timestamp AS event_time, recibido,
@@ -15,6 +15,11 @@ EVENT_STORE_MERGE = f"""
 
 MONITORING_INCREMENTAL_REFRESH = BASE_OVERVIEW
 
+REVIEW_DATE_BASES = f"""
+    SELECT {EARLY_REVIEW}::DATE AS cutoff, * FROM ({inferred_base(events_before(EARLY_REVIEW))})
+    UNION ALL SELECT {MID_COURSE}::DATE, * FROM ({inferred_base(events_before(MID_COURSE))})
+    UNION ALL SELECT NULL, * FROM ({inferred_base(EVENTS)})"""
+
 ACCOUNT_HANDLES = f"""
     SELECT solicitud_id, estudiante_id, given || ' ' || family AS name,
            replace(lower(given[1] || family), ' ', '') AS stem,

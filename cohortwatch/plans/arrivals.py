@@ -53,25 +53,25 @@ class Journal:
     extended in place, compacted or moved without any row counting twice.
 
     A minimum cannot be taken back. So if rows vanish from the logs altogether, their students are tallied afresh
-    from all files; nothing else makes the journal read a file twice.
+    from the files that hold any of their rows; nothing else makes the journal read a file twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._manifest = FileManifest(spark, f"{folder}/files")
 
-    def changes(self, tables: CourseTables) -> list[FileChange]:
-        """The files of the logs and of the roster that have changed since they were recorded."""
-        return self._manifest.changes(tables.files(ROSTER, *LOGS))
+    def changes(self, tables: CourseTables, doubt_all: bool = False) -> list[FileChange]:
+        """The files of the logs and of the roster that have changed since they were recorded, or else all."""
+        return self._manifest.changes(tables.files(ROSTER, *LOGS), doubt_all)
 
     def record(self, changes: Sequence[FileChange], tables: CourseTables, tally: Callable[[Logs], DataFrame]) -> None:
         """Add batches for the changed files. `tally` folds rows per student and `month`, each `copies` times."""
         if not changes:
             return
-        run, earlier = new_run(), [each.before for each in changes if each.before and not is_file_of(ROSTER, each)]
+        run, revises = new_run(), any(map(_is_recorded_log, changes))
         rows = tables.logs_in(changes).stacked(f"concat('{run}', file) AS file").selectExpr("*", MARK)
         with temporary_steps():
-            arrived = self._net_of(earlier, rows, tables) if earlier else rows.selectExpr("*", "1 AS copies", MONTH)
+            arrived = self._net_of(changes, rows, tables) if revises else rows.selectExpr("*", "1 AS copies", MONTH)
             writers = {
                 "marks": rows.select("file", "estudiante_id", "mark").write,
                 "tallies": tally(Logs.unstacked(arrived, "copies", "month")).write.partitionBy("month"),
@@ -97,12 +97,32 @@ class Journal:
                 break
         return pending
 
-    def _net_of(self, earlier: Sequence[Entry], rows: DataFrame, tables: CourseTables) -> DataFrame:
-        """What `rows` hold beyond the earlier content of some files, and all rows of students who have lost any."""
-        folders = {literal_path(f"{self._folder}/marks/{entry.run}") for entry in earlier}
+    def _marks(self, entries: Sequence[Entry]) -> DataFrame:
+        """A mark for each row that some files held when they were recorded."""
+        folders = {literal_path(f"{self._folder}/marks/{entry.run}") for entry in entries}
         # A file's name comes after its run's, as another of these runs may hold a still earlier content of it.
-        files = [entry.run + entry.name for entry in earlier]
-        marks = of_files(self._spark.read.schema(MARK_SCHEMA).parquet(*folders), "file", files)
+        files = [entry.run + entry.name for entry in entries]
+        return of_files(self._spark.read.schema(MARK_SCHEMA).parquet(*folders), "file", files)
+
+    def _files_holding(self, students: Lookup, changes: Sequence[FileChange], tables: CourseTables) -> list[FileChange]:
+        """The recorded files, beside the `changes`, with a row of any of some students.
+
+        A file that has landed since the run began is not among them, as the next run will count it.
+        """
+        changed = {change.name for change in changes}
+        recorded = filter(_is_recorded_log, self.changes(tables, doubt_all=True))
+        others = {file.before.run + file.name: file for file in recorded if file.name not in changed}
+        if not others:
+            return []
+        marks = students.onto(self._marks([file.before for file in others.values()]), "estudiante_id", "left_semi")
+        holding = [others[name] for (name,) in collect_at_most(marks.select("file").distinct(), len(others), "files")]
+        if moving := [file.name for file in holding if file.stamp != file.before.stamp]:
+            raise RuntimeError(f"{moving[0]} changed during the run. Nothing was recorded; run the job again")
+        return holding
+
+    def _net_of(self, changes: Sequence[FileChange], rows: DataFrame, tables: CourseTables) -> DataFrame:
+        """What `rows` hold beyond the earlier content of their files, and all rows of students who have lost any."""
+        marks = self._marks([change.before for change in filter(_is_recorded_log, changes)])
         before = marks.groupBy("mark").agg(*exprs("min(estudiante_id) AS owner", "count(*) AS n_before"))
         now = rows.groupBy(*rows.drop("file").columns).agg(*exprs("count(*) AS n_now"))
         net = now.join(before, "mark", "full").selectExpr("*", "coalesce(n_now, 0) - coalesce(n_before, 0) AS copies")
@@ -112,8 +132,13 @@ class Journal:
             return gained
 
         losers = Lookup.of(net.where("copies < 0").selectExpr("owner AS estudiante_id").distinct(), "restated-students")
-        history = losers.onto(tables.logs().typed().stacked(), "estudiante_id", "left_semi")
+        their_files = tables.logs_in([*changes, *self._files_holding(losers, changes, tables)])
+        history = losers.onto(their_files.stacked(), "estudiante_id", "left_semi")
         # A row without values or copies gives an empty tally to a student who has no other row left.
         blanks = losers.rows.selectExpr("*", f"'{SESSIONS.kind}' AS kind")
         restated = union_all([history.selectExpr("*", "1 AS copies"), blanks]).selectExpr("*", f"'{RESTATED}' AS month")
         return union_all([losers.onto(gained, "estudiante_id", "left_anti"), restated])
+
+
+def _is_recorded_log(file: FileChange) -> bool:
+    return file.before is not None and not is_file_of(ROSTER, file)

@@ -43,13 +43,17 @@ class StoredBase:
         """The tallies of a pair of logs or streams, in the form that this base stores."""
         return tally_together(logs.typed(), self._measures_by_track)
 
-    def catch_up(self, tables: CourseTables, journal: Journal) -> None:
-        """Take in what has changed in the files of the course whose roster this base was given, month by month."""
+    def catch_up(self, tables: CourseTables, journal: Journal, verify: bool = False) -> None:
+        """Take in what has changed in the files of the course whose roster this base was given, month by month.
+
+        With `verify`, every file is read, which finds a rewrite that kept its size and time. Only rows that differ
+        from the record are applied.
+        """
         weighted = {
             track: [each._replace(value=f"copies * {each.value}") if each.fold == "sum" else each for each in measures]
             for track, measures in self._measures_by_track.items()
         }
-        changes = journal.changes(tables)
+        changes = journal.changes(tables, doubt_all=verify)
         if any(is_file_of(ROSTER, change) for change in changes):
             self.sync_roster()
         journal.record(changes, tables, lambda logs: tally_together(logs, weighted, by=["month"]))

@@ -44,6 +44,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its parents."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = locate(spark, path)
@@ -72,6 +78,20 @@ def leave_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that `write_note` wrote."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
     """Note the settings that a resumable job's stored rows depend on.
 
@@ -79,14 +99,11 @@ def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
         ValueError: If the folder was begun with other ones, as old and new rows would then not agree.
     """
     path, given = f"{folder}/{SETTINGS}", ", ".join(f"{name}={value}" for name, value in sorted(settings.items()))
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         staged = _beside(spark, path, STAGING)
-        with closing(file_system.create(locate(spark, staged)[1])) as stream:
-            stream.write(given.encode())
+        write_note(spark, staged, given)
         _rename(spark, staged, path)
-    with closing(file_system.open(location)) as stream:
-        pinned = stream.readAllBytes().decode()
+    pinned = read_note(spark, path)
     if pinned != given:
         raise ValueError(f"{folder} was begun with {pinned}; use another folder for {given}")
 

@@ -80,13 +80,14 @@ class FileManifest:
         """The committed runs, oldest first."""
         return self._table.batches()
 
-    def changes(self, listing: DataFrame, doubt_all: bool = False) -> list[FileChange]:
-        """How a complete listing differs from the record. With `doubt_all`, an unchanged stamp counts too."""
+    def changes(self, listing: DataFrame, doubt_all: bool = False, doubt_runs: Sequence[str] = ()) -> list[FileChange]:
+        """How a complete listing differs from the record. A doubted file counts even if its stamp is unchanged."""
         if self._table.is_new:
             compared = listing.selectExpr("*", "NULL AS before")
         else:
             compared = listing.join(self.read().selectExpr("name", "struct(*) AS before"), "name", "full")
-            compared = compared.where(f"{doubt_all} OR NOT stamp <=> before.stamp")
+            doubted = doubt_all or is_among("before.run", doubt_runs)
+            compared = compared.where(f"{doubted} OR NOT stamp <=> before.stamp")
         found = collect_at_most(compared.select(*FileChange._fields), MAX_CHANGED_FILES, "changed files")
         return [FileChange(*row[:-1], row.before and Entry(*row.before)) for row in found]
 

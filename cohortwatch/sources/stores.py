@@ -45,6 +45,11 @@ MAX_HOURS = 100 * 366 * 24
 HOUR_OF_RECEIPT = f"coalesce({time_slot('recibido', timedelta(hours=1))}, -1) AS _hour"
 
 
+def first_to_fold(sizes: Sequence[int]) -> int:
+    """Of versions with these sizes, oldest first, the first that the later ones have caught up with, or the last."""
+    return next((at for at, size in enumerate(sizes) if size <= FOLD_RATIO * sum(sizes[at + 1 :])), len(sizes) - 1)
+
+
 class _Version(NamedTuple):
     """A committed folder, named `<number>-<role>-<attempt>-<batch>`."""
 
@@ -258,8 +263,7 @@ class KeyedTable(_BatchFolders):
     def _fold(self, batch: BatchName, changes: DataFrame, n_rows: int) -> None:
         """Store some changes together with all versions from the first that the later ones have caught up with."""
         current = self._current()
-        sizes = [bytes_in(self.spark, version.path) for version in current]
-        first = next((at for at, size in enumerate(sizes) if size <= FOLD_RATIO * sum(sizes[at + 1 :])), len(sizes) - 1)
+        first = first_to_fold([bytes_in(self.spark, version.path) for version in current])
         if first == 0:
             self.replace(batch, self._overlay(changes), self.read().count() + n_rows)
         else:

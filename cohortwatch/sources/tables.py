@@ -12,7 +12,7 @@ from cohortwatch.course import ASSIGNMENTS, ROSTER_TYPES, SESSIONS, TRACKS, Trac
 from cohortwatch.functions.sql import literal, schema_of
 from cohortwatch.operators.columns import with_exprs
 from cohortwatch.operators.labels import LabelledLogs, split_by_label
-from cohortwatch.operators.logs import Logs
+from cohortwatch.operators.logs import Logs, typed_log
 from cohortwatch.runtime import Result, in_parallel, literal_table
 from cohortwatch.sources.csv_files import infer_csv, read_csv
 from cohortwatch.sources.folders import exists, literal_path, locate, safe_name
@@ -85,20 +85,24 @@ class CourseTables:
         """The files of some tables, as `list_files` describes them."""
         return list_files(self.spark, [f"{self.folder}/{name}.parquet" for name in names], nested=True)
 
+    def rows_in(self, name: str, files: Sequence[FileChange]) -> DataFrame:
+        """The rows in some of a table's `files`."""
+        # Columns by which a folder is partitioned are found relative to it.
+        file_system, location = locate(self.spark, f"{self.folder}/{name}.parquet")
+        base = {"basePath": location.toString()} if file_system.isDirectory(location) else {}
+        return self.spark.read.options(**base).parquet(*(literal_path(file.path) for file in files))
+
+    def log_in(self, track: Track, files: Sequence[FileChange]) -> DataFrame:
+        """A log's typed rows in those of some `files` that are still there, each with the name of its `file`."""
+        own = [file for file in files if file.path and is_file_of(track.log_name, file)]
+        if not own:
+            types = track.log_types | {"recibido": "timestamp_ntz", "file": "string"}
+            return literal_table(self.spark, [], schema_of(types))
+        return typed_log(self.rows_in(track.log_name, own).selectExpr("*", "_metadata.file_path AS file"), track)
+
     def logs_in(self, files: Sequence[FileChange]) -> Logs:
-        """The typed log rows in those of some `files` that are still there, each with the name of its `file`."""
-
-        def read(track: Track) -> DataFrame:
-            paths = [literal_path(file.path) for file in files if file.path and is_file_of(track.log_name, file)]
-            if not paths:
-                types = track.log_types | {"recibido": "timestamp_ntz", "file": "string"}
-                return literal_table(self.spark, [], schema_of(types))
-            # Columns by which a folder is partitioned are found relative to it.
-            file_system, location = locate(self.spark, f"{self.folder}/{track.log_name}.parquet")
-            base = {"basePath": location.toString()} if file_system.isDirectory(location) else {}
-            return self.spark.read.options(**base).parquet(*paths).selectExpr("*", "_metadata.file_path AS file")
-
-        return Logs(*in_parallel(self.spark, read, TRACKS)).typed()
+        """Both logs as `log_in` gives them."""
+        return Logs(*in_parallel(self.spark, lambda track: self.log_in(track, files), TRACKS))
 
     def survey_submissions(self) -> DataFrame:
         """Answers to the first and the final survey, not yet merged into the roster's flags."""

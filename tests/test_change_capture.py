@@ -37,9 +37,9 @@ class Course:
     def put(self, file: str, *events) -> Path:
         return put_table(self.folder, "sesiones", make_log(self.spark, SESSIONS, events), file)
 
-    def refresh(self) -> StoredBase:
+    def refresh(self, verify: bool = False) -> StoredBase:
         base = StoredBase(f"{self.out}/base", self.tables.roster(), SHORT)
-        base.catch_up(self.tables, Journal(self.spark, f"{self.out}/journal"))
+        base.catch_up(self.tables, Journal(self.spark, f"{self.out}/journal"), verify)
         return base
 
     def single_build(self) -> list[tuple]:
@@ -158,6 +158,35 @@ def test_the_base_follows_files_that_are_extended_compacted_and_cut(spark, tmp_p
     assert rows(course.refresh().read()) == course.single_build()
 
 
+def test_a_lost_row_costs_only_the_files_of_its_student(spark, tmp_path, monkeypatch):
+    course, record = Course(spark, tmp_path, [1, 2, 3]), Journal.record
+    course.put("own", ("a", 2, 1, LIVE, "02-06"))
+    foreign = course.put("foreign", ("b", 3, 1, LIVE, "02-06"))
+    course.put("cut", ("void", 2, 1, ABSENT, "02-05"), ("c", 3, 2, LIVE, "02-07"))
+    course.refresh()
+
+    def while_a_file_lands(*arguments) -> None:
+        course.put("landed", ("d", 2, 2, LIVE, "02-08"))
+        record(*arguments)
+
+    course.put("cut", ("c", 3, 2, LIVE, "02-07"))
+    with monkeypatch.context() as patch, unreadable([foreign, course.submissions]):
+        patch.setattr(Journal, "record", while_a_file_lands)
+        restated = course.refresh().read().where("id = 2")
+        assert rows(restated.select("sesion_1", "sesion_2", "sesiones_asistidas")) == [(LIVE, ABSENT, 1)]
+    assert rows(course.refresh().read()) == course.single_build()
+
+
+def test_verifying_finds_a_rewrite_that_kept_its_size_and_time(spark, tmp_path):
+    course = Course(spark, tmp_path, [1, 2])
+    status = course.put("log", ("a", 1, 1, LIVE, "02-06")).stat()
+    before = rows(course.refresh().read())
+    rewritten = course.put("log", ("a", 2, 1, LIVE, "02-06"))
+    os.utime(rewritten, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert rows(course.refresh().read()) == before
+    assert rows(course.refresh(verify=True).read()) == course.single_build() != before
+
+
 def test_a_stopped_refresh_goes_on_from_its_last_batch_however_the_logs_have_grown(spark, tmp_path, monkeypatch):
     course = Course(spark, tmp_path, [1, 2])
     events = [("a", 1, 1, LIVE, "02-06"), ("b", 2, 2, LIVE, "03-06")]
