@@ -41,7 +41,12 @@ ASSIGNMENTS = {
     "py": ('{name} = "{value}"', "{name}='{value}',", "connect({name}=\"{value}\")"),
     "env": ("{NAME}={value}", 'export {NAME}="{value}"'),
     "json": ('"{name}": "{value}",', '{{"{name}":"{value}"}}'),
-    "yml": ("{name}: {value}", "{name}: '{value}'"),
+    "yml": ("{name}: {value}", "{name}: '{value}'", "- name: {NAME}\n  value: {value}"),
+    "conf": ("{name} = {value}", "{name} {value};", "Server={word};{Name}={value};"),
+    "js": ("const {name} = '{value}';", "{name}: `{value}`,"),
+    "java": ('String {name} = "{value}";', '{word}.set{Name}("{value}");'),
+    "go": ('{name} := "{value}"', '{Name}: "{value}",'),
+    "php": ("'{name}' => '{value}',", "define('{NAME}', '{value}');"),
     "xml": ("<{name}>{value}</{name}>", '<add name="{name}" value="{value}"/>'),
     "sh": ("--{name} {value}", "--{name}={value}", "https://{word}.example/{word}?{name}={value}&page=2"),
     "txt": ("the {name} is {value}", "my {name} is {value}.", "use {name} {value},", "{Name}: {value}"),
@@ -49,6 +54,7 @@ ASSIGNMENTS = {
 # Places that make a value a secret, and places that say nothing about it.
 TELLING = ("Authorization: Bearer {value}", "Authorization: Basic {value}", "postgres://{word}:{value}@{word}:5432/db")
 NEUTRAL = ("{value}", "{value}.", '"{value}"', "({value})")
+EXPRESSIONS = ("{name} = {value}", "{value} = {word}", "{name}={value}({word})", "return {value}", "# {value}")
 
 
 def planted_examples(docs: DataFrame, sample_rows: int = 4000, passage_chars: int = 200, seed: int = 0) -> DataFrame:
@@ -105,18 +111,22 @@ class _Planter(Random):
         armoured = ("-----BEGIN {NAME}-----\n{value}\n-----END {NAME}-----",)
         weight, settings = zip(
             (30, (assignments, SECRET_NAMES, self._credential, True)),
+            (14, (assignments + TELLING[2:], SECRET_NAMES, self._short_password, True)),
             (6, (TELLING, SECRET_NAMES, self._credential, True)),
             (8, (NEUTRAL + assignments, PLAIN_NAMES, self._marked_key, True)),
             (2, (armoured, ("private key", "rsa private key", "ec private key"), self._key_lines, True)),
             (24, (assignments, PLAIN_NAMES, self._look_alike, False)),
             (16, (NEUTRAL, PLAIN_NAMES, self._look_alike, False)),
+            (24, (NEUTRAL + EXPRESSIONS, PLAIN_NAMES + SECRET_NAMES, self._piece_of_code, False)),
+            (6, (NEUTRAL + assignments, PLAIN_NAMES, self._format, False)),
             (14, (assignments + TELLING[:2], SECRET_NAMES, self._placeholder, False)),
         )
         forms, names, make_value, is_secret = self.choices(settings, weight)[0]
         name = self.choice(names)
         if forms is not armoured and self.random() < 0.4:
             name = self.choice([*QUALIFIERS, self._word()]) + self.choice("__-.") + name
-        spellings = {"name": name, "Name": name.capitalize(), "NAME": name.upper()}
+        spelt = self.choice([name, name, re.sub(r"[_.-](.)", lambda part: part[1].upper(), name)])
+        spellings = {"name": spelt, "Name": spelt[0].upper() + spelt[1:], "NAME": name.upper()}
         return self.choice(forms).format(value="\0", word=self._word(), **spellings), make_value(), is_secret
 
     def _word(self) -> str:
@@ -138,6 +148,9 @@ class _Planter(Random):
         prefixed = self.choice(KEY_PREFIXES) + self._letters(ALPHANUMERIC, 20, 48)
         return self.choice([web_token, access_key, prefixed, prefixed, prefixed])
 
+    def _short_password(self) -> str:
+        return self._letters(ALPHANUMERIC, 8, 16)
+
     def _credential(self) -> str:
         return self.choice(
             [
@@ -170,6 +183,24 @@ class _Planter(Random):
             ]
         )
 
+    def _identifier(self) -> str:
+        words = [self.choice([self._word(), self.choice(QUALIFIERS + PLAIN_NAMES)]) for _ in range(self.randint(1, 4))]
+        capitalised, joined = "".join(map(str.capitalize, words)), "_".join(words)
+        acronym = self._letters(string.ascii_uppercase, 2, 4)
+        spellings = [capitalised, self._word() + capitalised, acronym + capitalised, joined, joined.upper()]
+        return self.choice(["", "", "", "_", "__", self._word().capitalize() + "_"]) + self.choice(spellings)
+
+    def _piece_of_code(self) -> str:
+        """A name, a number or a ruled line: long strings that are at home in source files."""
+        attribute = ".".join(self._identifier() for _ in range(self.randint(2, 3)))
+        number = "0x" + self._letters(self.choice(["0123456789abcdef", "0123456789ABCDEF"]), 2, 16)
+        line = self.choice("====-*#~^_") * self.randint(3, 60)
+        return self.choice([self._identifier(), self._identifier(), attribute, attribute, number, line])
+
+    def _format(self) -> str:
+        widths = self.choices(["", "", "2", "02", "04", "08"], k=self.randint(2, 5))
+        return self.choice(["", "-", ":", "."]).join(f"%{width}{self.choice('ddsxfYH')}" for width in widths)
+
     def _placeholder(self) -> str:
         name = self.choice(SECRET_NAMES)
         stand_ins = [f"${{{name.upper()}}}", f"${name.upper()}", f"<your-{name}>", f"settings.{name}", "x" * 12]

@@ -90,15 +90,19 @@ def tokenize(texts: pa.Array, file_types: np.ndarray, density: float | None = No
     classes[breaks] = DELIMITER
 
     cases = classes & ALPHANUMERIC
-    runs_on = (cases > 0) & (np.roll(cases, 1) > 0)
-    switches = runs_on & (cases != np.roll(cases, 1)) & (cases | np.roll(cases, 1) < FOREIGN)
+    previous = np.roll(cases, 1)
+    runs_on = (cases > 0) & (previous > 0)
+    switches = runs_on & (cases != previous) & (cases | previous < FOREIGN)
     starts = np.flatnonzero((classes > 0) & ~runs_on)
     ends = np.flatnonzero((classes > 0) & ~np.roll(runs_on, -1)) + 1
     boundaries = np.searchsorted(starts, breaks)
+    humps, last_parts = np.flatnonzero((cases == UPPER) & (previous == LOWER)), starts.copy()
+    np.maximum.at(last_parts, np.searchsorted(starts, humps) - 1, humps)
 
     eight_bytes_at = np.ndarray(len(data), "<i8", data.lower() + bytes(7), strides=1)
     features = _features(
         spelling=eight_bytes_at[starts] & FIRST_BYTES[np.minimum(ends - starts, 8)],
+        last_part=eight_bytes_at[last_parts] & FIRST_BYTES[np.minimum(ends - last_parts, 8)],
         classes=np.bitwise_or.reduceat(classes, starts),
         lengths=ends - starts,
         switches=np.add.reduceat(switches, starts, dtype=np.int32),
@@ -156,6 +160,7 @@ def _density(parts: Iterable[str]) -> float:
 
 def _features(
     spelling: np.ndarray,
+    last_part: np.ndarray,
     classes: np.ndarray,
     lengths: np.ndarray,
     switches: np.ndarray,
@@ -164,7 +169,10 @@ def _features(
     file_types: np.ndarray,
     density: float | None,
 ) -> np.ndarray:
-    """A row of the weights for each template and token. `switches` counts changes between cases and digits."""
+    """A row of the weights for each template and token. `switches` counts changes between cases and digits.
+
+    To its neighbours, a word in camel case is its `last_part`, so `dbPassword` announces what `db_password` does.
+    """
     is_word, delimits = classes & ALPHANUMERIC > 0, classes == DELIMITER
     begins = ~touches | delimits | np.roll(delimits, 1)
     place = begins + 2 * np.roll(begins, -1)
@@ -178,10 +186,11 @@ def _features(
     shape = _shape(*whole)
     # Whether a string is short, middling or long, and whether it switches more than words do.
     looks = np.where(delimits[first], -1, 2 * np.searchsorted([6, 16], whole[1], "right") + (whole[2] > 1))
+    jumbled = (looks > 1) & (3 * whole[2] > whole[1])
 
     named = is_word.copy()
     named[boundaries] = True
-    words, words_before = spelling[named], np.cumsum(named) - named
+    words, words_before = last_part[named], np.cumsum(named) - named
     earlier = [words[np.maximum(words_before[first] - back, words_before[boundaries][text])] for back in (1, 2, 3)]
     lead_in = [outline[np.maximum(first - back, boundaries[text])] for back in (1, 2)]
 
@@ -197,6 +206,7 @@ def _features(
         *((looks, word) for word in earlier),
         (looks, *lead_in),
         (looks > 1, earlier[0], lead_in[0]),
+        (jumbled, earlier[0]),
         (looks, words[words_before[after]]),
         (looks, outline[after]),
         (np.roll(shape, 1), outline[first], looks, outline[after]),

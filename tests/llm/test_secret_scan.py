@@ -131,6 +131,29 @@ def test_the_tagger_finds_what_no_rule_does(spark, tagger):
     assert seen == [[secret] for secret in secrets.values()] + [[]] * len(harmless)
 
 
+def test_camel_case_names_announce_secrets_and_ordinary_code_is_left_alone(spark, tagger):
+    forms = [
+        'mailPassword := "{}"',
+        "const options = {{ refreshToken: `{}`, retries: 3 }};",
+        'pool.setPassword("{}");',
+        '"Server=db;Database=shop;Pwd={};"',
+        "- name: CACHE_PASSWORD\n  value: {}\n- name: PORT",
+    ]
+    secrets = [(form, noise(seed, 12 + seed)) for form in forms for seed in range(20)]
+    code = [
+        "Usage notes\n========================\n\nSee below.",
+        "flags &= Py_ALLOW_PARTIAL_INPUT | 0x0000FF00",
+        "return ConnectionPoolManager._drain_idle_workers",
+        'stamp = "%04d-%02d-%02d" % parts',
+        "accessToken = requestContext.currentSession",
+    ]
+    texts = [form.format(secret) for form, secret in secrets] + code
+    found = records(find_secrets(documents(spark, texts), tagger))
+    seen = [[text[start:end] for start, end in tagged(row)] for text, row in zip(texts, found)]
+    assert sum(spans == [secret] for spans, (_, secret) in zip(seen, secrets)) > 0.9 * len(secrets)
+    assert seen[len(secrets) :] == [[]] * len(code)
+
+
 def test_odd_rows_get_the_same_spans_alone_and_together(spark, tagger):
     key = noise(8, 40, "0123456789abcdef")
     edges = [f"😀é PassWord' : '{'x' * 12} toKen={'y' * 11} toKen={'z' * 12}", f"AKIA{'Q' * 13} xAKIA{'7' * 14}f"]
