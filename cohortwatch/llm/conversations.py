@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 
 from cohortwatch.functions.sql import exprs, literal
 from cohortwatch.llm.arrays import WHITESPACE
-from cohortwatch.llm.corpus import RELEASE_SHUFFLES, TEXT
+from cohortwatch.llm.corpus import TEXT
 from cohortwatch.llm.turn_alignment import BLANK, DUPLICATE, SOUND, TRUNCATED, EditCosts, align_segment, cheapest_chain
 from cohortwatch.operators.skew import Lookup
-from cohortwatch.runtime import materialize, session_settings, temporary_steps
+from cohortwatch.runtime import RELEASE_SHUFFLES, materialize, session_settings, temporary_steps
 
 SEGMENT_TURNS = 512
 REMEMBERED_SEGMENTS = 4096

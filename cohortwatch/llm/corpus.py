@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.functions.sql import exprs, literal
-from cohortwatch.runtime import materialize, session_settings, temporary_steps
+from cohortwatch.runtime import RELEASE_SHUFFLES, materialize, session_settings, temporary_steps
 
 WORD = literal(r"[^\x20\x09-\x0D]+")
 TEXT = "coalesce(CAST(text AS STRING), '')"
@@ -18,8 +18,6 @@ DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT_KEY = f"xxhash64({TEXT})"
 ROW_KEY = f"xxhash64({DOC_ID}, {TEXT_KEY})"
 
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """`doc_id`, a `text` that is never null, and `more` expressions over the input's columns."""

@@ -7,20 +7,25 @@ which holds most of their letters, and have the same number of signatures howeve
 
 Only distinct texts take part, so a common one weighs no more than a rare one. Distances are searched one after
 the other, and a query leaves the search at the first that has a match.
+
+Signatures far outnumber texts, so they are neither stored nor broadcast. Those with different gaps never meet, which
+lets a large search take a few choices of gaps at a time, and free each pass's shuffle before the next.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, combinations, product
+import math
+from itertools import accumulate, combinations, combinations_with_replacement, product
 
 from pyspark.sql import DataFrame
 
 from cohortwatch.operators.columns import with_each_of
 from cohortwatch.operators.logs import union_all
 from cohortwatch.operators.skew import Lookup
-from cohortwatch.runtime import materialize, temporary_steps
+from cohortwatch.runtime import RELEASE_SHUFFLES, materialize, session_settings, temporary_steps
 
 INTACT_GRAMS = 5
+SIGNATURES_PER_PASS = 10_000_000
 
 
 def nearest_texts(queries: DataFrame, known: DataFrame, limit: int, intact_grams: int = INTACT_GRAMS) -> DataFrame:
@@ -32,32 +37,59 @@ def nearest_texts(queries: DataFrame, known: DataFrame, limit: int, intact_grams
     """
     if limit < 0 or intact_grams < 1:
         raise ValueError("The limit cannot be negative, and at least one gram must stay intact")
-    with temporary_steps() as keep:
-        known = materialize(known.toDF("nearest").where("nearest <> ''").distinct(), "known-texts")
-        waiting = materialize(queries.toDF("query").where("query <> ''").distinct(), "query-texts")
-        same = waiting.join(known, waiting["query"] == known["nearest"])
+    with session_settings(queries.sparkSession, RELEASE_SHUFFLES), temporary_steps() as keep:
+        targets = Lookup.of(known.toDF("nearest").where("nearest <> ''").distinct(), "known-texts")
+        waiting = Lookup.of(queries.toDF("query").where("query <> ''").distinct(), "query-texts")
+        same = waiting.rows.join(targets.rows.hint("merge"), waiting.rows["query"] == targets.rows["nearest"])
         found = [keep(materialize(same.selectExpr("*", "0 AS distance"), "nearest-texts"))]
         for distance in range(1, limit + 1):
-            waiting = waiting.join(found[-1], "query", "left_anti")
-            probes = Lookup.of(_signed(waiting, distance + intact_grams, distance, distance), "probes")
-            if not probes.count:
+            waiting = Lookup.of(waiting.rows.join(found[-1].hint("merge"), "query", "left_anti"), "query-texts")
+            if not waiting.count:
                 break
-            candidates = probes.onto(_signed(known, distance + intact_grams, distance, 0), "signature", "inner")
-            matches = candidates.where(f"levenshtein(query, nearest, {distance}) >= 0").select("query", "nearest")
-            found.append(keep(materialize(matches.distinct().selectExpr("*", f"{distance} AS distance"), "nearest")))
+            found.append(keep(_matches(waiting, targets, distance + intact_grams, distance)))
     return union_all(found)
 
 
-def _signed(texts: DataFrame, n_grams: int, n_gaps: int, slack: int) -> DataFrame:
-    """Each text with the `signature`s of any text that it may stem from by `slack` insertions and deletions."""
+def _matches(queries: Lookup, known: Lookup, n_grams: int, distance: int) -> DataFrame:
+    """The stored pairs at a distance, for queries that have no nearer text."""
+    asked, offered = _layouts(n_grams, distance, (-1, 0, 1)), _layouts(n_grams, distance, (0,))
+    n_signatures = queries.count * len(asked) + known.count * len(offered)
+    n_passes = min(math.ceil(n_signatures / SIGNATURES_PER_PASS), len(offered))
+
+    def pairs(turn: int) -> DataFrame:
+        probes, signatures = (
+            _signed(texts.rows, n_grams, distance, [layout for layout in layouts if layout[0] % n_passes == turn])
+            for texts, layouts in ((queries, asked), (known, offered))
+        )
+        # Spark takes the signatures for no larger than their texts' files, and would broadcast them without the hint.
+        candidates = probes.join(signatures.hint("merge"), "signature")
+        near = candidates.where(f"levenshtein(query, nearest, {distance}) >= 0")
+        return materialize(near.selectExpr("query", "nearest", f"{distance} AS distance").distinct(), "nearest")
+
+    with temporary_steps() as keep:
+        parts = [pairs(turn) for turn in range(n_passes)]
+        return keep(parts[0] if n_passes == 1 else materialize(union_all(parts).distinct(), "nearest"))
+
+
+def _layouts(n_grams: int, n_edits: int, changes: tuple[int, ...]) -> list[tuple[int, ...]]:
+    """Where the intact grams can lie after some edits, each of which changes the length by one of `changes`.
+
+    A layout has the number of its choice of gaps, the text's growth, and each run's first gram, end and shift.
+    """
+    choices, layouts = list(combinations(range(n_grams), n_edits)), set()
+    for edits in combinations_with_replacement(product(range(n_grams), changes), n_edits):
+        # Edits within one gram leave gaps to spare, and any one place for those will do.
+        gaps = next(gaps for gaps in choices if all(gram in gaps for gram, _ in edits))
+        growth = [sum(change for gram, change in edits if gram == gap) for gap in gaps]
+        runs = zip((0, *(gap + 1 for gap in gaps)), (*gaps, n_grams), accumulate(growth, initial=0))
+        places = (place for first, past, shift in runs for place in (first, past, shift * (first < past)))
+        layouts.add((choices.index(gaps), sum(growth), *places))
+    return sorted(layouts)
+
+
+def _signed(texts: DataFrame, n_grams: int, n_gaps: int, layouts: list[tuple[int, ...]]) -> DataFrame:
+    """Each text with the `signature` of any text that it may stem from by one of the layouts."""
     (text,) = texts.columns
-    layouts = set()
-    for number, gaps in enumerate(combinations(range(n_grams), n_gaps)):
-        for growth in product(range(-slack, slack + 1), repeat=n_gaps):
-            if sum(map(abs, growth)) <= slack:
-                runs = zip((0, *(gap + 1 for gap in gaps)), (*gaps, n_grams), accumulate(growth, initial=0))
-                places = (place for first, past, shift in runs for place in (first, past, shift * (first < past)))
-                layouts.add((number, sum(growth), *places))
 
     def between_gaps(run: int) -> str:
         first, past = (f"CAST({gram}_{run} * size DIV {n_grams} AS INT)" for gram in ("first", "past"))
@@ -66,7 +98,7 @@ def _signed(texts: DataFrame, n_grams: int, n_gaps: int, slack: int) -> DataFram
     runs = range(n_gaps + 1)
     schema = "gaps int, growth int, " + ", ".join(f"first_{run} long, past_{run} long, shift_{run} int" for run in runs)
     return (
-        with_each_of(texts.selectExpr(text, f"length({text}) AS own_size"), sorted(layouts), schema)
+        with_each_of(texts.selectExpr(text, f"length({text}) AS own_size"), layouts, schema)
         .selectExpr("*", "own_size - growth AS size")
         .where("size > 0")
         .selectExpr(text, f"xxhash64(gaps, size, {', '.join(map(between_gaps, runs))}) AS signature")

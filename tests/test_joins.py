@@ -11,6 +11,7 @@ import pytest
 
 from cohortwatch.course import LIVE
 from cohortwatch.jobs.quality import signup_name_match
+from cohortwatch.operators import similarity
 from cohortwatch.operators.overlaps import with_concurrency
 from cohortwatch.operators.similarity import nearest_texts
 from cohortwatch.reports.activity import concurrent_visits
@@ -88,6 +89,35 @@ def test_nearest_texts_equal_all_pairs(spark, as_if_huge, limit, intact_grams):
     assert {edits for _, _, edits in expected} == set(range(limit + 1))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000000"])
+def test_signatures_are_never_broadcast(spark, monkeypatch, broadcast_bytes):
+    plans, materialize = [], similarity.materialize
+
+    def planned(table, purpose):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return materialize(table, purpose)
+
+    monkeypatch.setattr(similarity, "materialize", planned)
+    tables = (literal_table(spark, zip(texts), "text string") for texts in (["eva nunez"], ["ana nunez", "bo"]))
+    with session_settings(spark, {"spark.cohortwatch.broadcastBytes": broadcast_bytes}):
+        assert rows(nearest_texts(*tables, 2)) == [("eva nunez", "ana nunez", 2)]
+    searches = [plan for plan in plans if "levenshtein" in plan]
+    assert len(searches) == 2 and not any("BroadcastExchange" in plan for plan in searches)
+
+
+def test_a_search_in_passes_finds_any_two_edits_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SIGNATURES_PER_PASS", 100_000)
+
+    def edited(texts: set[str]) -> set[str]:
+        cuts = [(text[:at], text[at + gone :]) for text in texts for at in range(len(text) + 1) for gone in (0, 1)]
+        return {start + letter + end for start, end in cuts for letter in ("", "x")}
+
+    known = {"q", "rst", "uvwyz01", "abcdefghijklmnop"}
+    queries = edited(edited(known))
+    tables = (literal_table(spark, zip(texts), "text string") for texts in (queries, known))
+    assert rows(nearest_texts(*tables, 2)) == sorted(pair for query in queries for pair in nearest(query, known, 2))
+
+
 def test_namesakes_ties_and_own_accounts(spark, as_if_huge):
     names = {1: "Ana  Núñez ", 2: "ANA NÚÑEZ", 3: "Eva Núñez", 4: None, 5: " ", 6: "Bo", 7: "김 민"}
     forms = [
