@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -114,6 +117,22 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
             yield batch.slice(start, end - start)
 
 
+def releasing_memory(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Make a task hand its working memory back to the system when it ends.
+
+    Spark reuses Python workers, whose allocators would otherwise hold one stage's peak through all later ones.
+    """
+
+    @wraps(task)
+    def run(*args: object) -> Iterator[pa.RecordBatch]:
+        yield from task(*args)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def set_aside_long(texts: pa.Array, window: int) -> tuple[pa.Array, list[int]]:
     """The texts with an empty one in place of each that has more bytes than a window, and the rows of those."""
     long = pc.greater(pc.binary_length(texts), window)

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.llm.arrays import Ragged, bytes_of, distinct_parts, even_cuts, ranges, small_batches
+from cohortwatch.llm.arrays import Ragged, bytes_of, distinct_parts, even_cuts, ranges, releasing_memory, small_batches
 from cohortwatch.llm.corpus import DOC_ID, texts
 from cohortwatch.llm.splitting import split_words
 from cohortwatch.llm.vocabularies import read_vocabulary
@@ -50,6 +50,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, decode: bool = False) -> Data
     """
     ranks = _shared_ranks(docs.sparkSession, ranks_file)
 
+    @releasing_memory
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = TreeEncoder(ranks.value), TreeDecoder(ranks.value)
         for batch in small_batches(batches, BATCH_BYTES):

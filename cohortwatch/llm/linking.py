@@ -7,6 +7,7 @@ sizes and from their parity bitmaps. The search is the same for every method:
 1. Exact copies become one node, and buckets with the same members become one bucket.
 2. Buckets are cut into tiles. Tiles propose only a spanning forest of their most promising pairs, so
    a group of n near copies costs a multiple of n verifications, and mostly becomes one component.
+   That settles a bucket within one tile, but for components that a refuted proposal leads out of.
 3. A bucket that still has many members outside its largest component is crowded, as by pages of one template.
    Its members get finer buckets from their full sets (see `prefixes`), and each is tried against one hub.
 4. What is left is done exhaustively: in each bucket, the members outside its largest component are
@@ -35,6 +36,7 @@ from cohortwatch.llm.arrays import (
     numpy_columns,
     overlaps,
     ranges,
+    releasing_memory,
     small_batches,
 )
 from cohortwatch.llm.bitmaps import overlap_bounds, parity_bitmaps
@@ -93,14 +95,17 @@ def similarity_classes(docs: DataFrame, method: Method) -> DataFrame:
     nodes = materialize(distinct.agg(*exprs("min(doc_id) AS doc_id", "count(*) AS copies", *same_for_copies)), "nodes")
     members, n_members = _bucket_members(nodes)
 
-    links = _confirmed(_candidates(_first_tiles(members), n_members, method, forest=True), keyed, method)
+    proposed = _candidates(_first_tiles(members), n_members, method, forest=True)
+    links = _confirmed(proposed, keyed, method)
     labels = component_labels(links.rows, links.count)
-    mixed, n_rows, n_crowded = _mixed_buckets(members, n_members, labels)
+    members = _unsettled(members, proposed, labels)
+    mixed, n_rows, n_crowded = _mixed_buckets(members, n_members)
     if n_crowded:
         members, labels = _thinned(mixed.onto(members, "bucket", "inner"), labels, nodes, keyed, method)
-        mixed, n_rows, _ = _mixed_buckets(members, n_members, labels)
+        members = _labelled(members, labels)
+        mixed, n_rows, _ = _mixed_buckets(members, n_members)
     if n_rows:
-        remaining = _remaining_tiles(mixed.onto(_labelled(members, labels), "bucket", "inner"))
+        remaining = _remaining_tiles(mixed.onto(members, "bucket", "inner"))
         labels = _with_links(labels, _confirmed(_candidates(remaining, n_rows, method, forest=False), keyed, method))
 
     in_company = labels.onto(nodes.select("node", "doc_id", "copies"), "node").where("label IS NOT NULL OR copies > 1")
@@ -117,6 +122,7 @@ def similarity_classes(docs: DataFrame, method: Method) -> DataFrame:
     )
 
 
+@releasing_memory
 def _sketch(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sets = method.sets(batch["text"])
@@ -159,11 +165,23 @@ def _with_links(labels: Lookup, links: Lookup) -> Lookup:
     return component_labels(links.rows.union(labels.rows.select("label", "node")), links.count + labels.count)
 
 
-def _mixed_buckets(members: DataFrame, n_members: int, labels: Lookup) -> tuple[Lookup, int, int]:
+def _unsettled(members: DataFrame, proposed: Lookup, labels: Lookup) -> DataFrame:
+    """The labelled members that may still be linked with another component in their bucket.
+
+    A bucket within one tile was screened in full, so a path of proposals joins each of its plausible pairs.
+    If such a pair is still apart, that path has a refuted proposal out of either one's component.
+    """
+    ends = _labelled(proposed.rows.selectExpr("a", "b", "explode(array(a, b)) AS node"), labels)
+    apart = ends.groupBy("a", "b").agg(*exprs("min(label) AS one", "max(label) AS other")).where("one <> other")
+    doubted = apart.selectExpr("explode(array(one, other)) AS label", "true AS doubted").distinct()
+    marked = Lookup.of(doubted, "doubted", proposed.count).onto(_labelled(members, labels), "label")
+    return marked.where(f"members > {TILE} OR doubted").drop("doubted")
+
+
+def _mixed_buckets(members: DataFrame, n_members: int) -> tuple[Lookup, int, int]:
     """The buckets that hold several components, the rows that their tiles would take, and how many are `crowded`."""
     mixed = (
-        _labelled(members, labels)
-        .groupBy("bucket", "label")
+        members.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
         .agg(*exprs("max(struct(count, label)) AS main", "sum(count) - max(count) AS outsiders"))
@@ -281,6 +299,7 @@ def _texts_of(nodes: Lookup, keyed: DataFrame) -> DataFrame:
     return nodes.onto(keyed.select("node", "text"), "node", "left_semi").dropDuplicates(["node"])
 
 
+@releasing_memory
 def _verify(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         distinct, (left, right) = distinct_texts(batch["text_a"], batch["text_b"])

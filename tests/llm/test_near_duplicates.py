@@ -82,6 +82,31 @@ def test_pages_of_one_template_cost_a_fixed_number_of_tile_rows_each(spark, monk
     assert screened[0] < len(texts) * method.bands and sum(screened[1:]) < len(texts)
 
 
+def test_buckets_that_were_screened_in_full_are_not_fetched_again(spark, monkeypatch):
+    passes, candidates = [], linking._candidates
+
+    def counted(tiles, n_rows, method, forest):
+        passes.append(n_rows)
+        return candidates(tiles, n_rows, method, forest)
+
+    monkeypatch.setattr(linking, "_candidates", counted)
+    # Near copies of the template share buckets with pages that are linked with nothing.
+    texts = templated(120, lambda page: 1 if page < 60 else 70)
+    found = records(near_duplicates(documents(spark, texts), BayesianMinHash(0.85)))
+    assert [row["component_id"] for row in found] == [0] * 60 + [*range(60, 120)]
+    assert len(passes) == 1
+
+
+def test_a_link_behind_a_refuted_proposal_is_found(spark, monkeypatch):
+    forest = graphs.spanning_forest
+    monkeypatch.setattr(linking, "spanning_forest", lambda n, left, right, promise: forest(n, left, right, -promise))
+    # The narrowest bitmaps let false pairs through, and the least promising ones are proposed.
+    texts, method = drifting_copies(150), BayesianMinHash(0.85)
+    method.bitmap_bits = 1
+    found = records(near_duplicates(documents(spark, texts), method))
+    assert [row["component_id"] for row in found] == brute_force_classes(list(map(shingle_set, texts)), 85)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = prose(1, 200), prose(2, 200), prose(3, 200)
     texts = [first, first, edited(first, 1, 1), first, second, third, third, None, None]
