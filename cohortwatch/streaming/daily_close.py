@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.course import TRACKS, Track
 from cohortwatch.functions.sql import exprs, literal
 from cohortwatch.functions.times import micros_between
 from cohortwatch.operators.logs import IS_VALID, Logs, union_all
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import literal_table, temporary_steps
 from cohortwatch.sources.folders import literal_path, pin_settings
 from cohortwatch.sources.stores import AppendTable, EventTable, KeyedTable
-from cohortwatch.streaming.job import StreamJob
+from cohortwatch.streaming.job import StreamJob, cached
 
 WAITING_TIME = timedelta(days=7)
 DAY = timedelta(days=1)
@@ -61,6 +61,8 @@ class DailyClose(StreamJob[Logs]):
         self._aside = EventTable(spark, f"{folder}/set-aside", ASIDE_SCHEMA)
         clocks = ", ".join(f"{name} timestamp_ntz" for name in CLOCKS)
         self._clocks = KeyedTable(spark, f"{folder}/clocks", clocks, key=["closed_through"])
+        # The clocks as this job last stored or read them, after the name of the batch that they belong to.
+        self._last_clocks = (None, Row(**dict.fromkeys(CLOCKS, EPOCH)))
 
     def changes(self, source: Logs) -> DataFrame:
         """The `closing` days' distinct events, beside every row that has just arrived."""
@@ -80,29 +82,41 @@ class DailyClose(StreamJob[Logs]):
         time_left = "make_interval(0, 0, 0, 0, 0, 0, coalesce(CAST(closed_at - recibido AS DECIMAL(18, 6)), 0))"
         events = dated(source.map(clocked).stacked("clock"))
         closing = events.groupBy(*EVENT, F.session_window("clock", F.expr(time_left))).count()
+        closing = closing.selectExpr(*DAY_KEY, "estudiante_id", "positive", "true AS closing")
+        # The windows drop what is behind the watermark, so events to set aside need a branch of their own.
         arrived = dated(source.map(lambda log, track: union_all([log, heartbeats])).stacked())
-        return union_all([closing.selectExpr(*EVENT, "true AS closing"), arrived.selectExpr("*", "false AS closing")])
+        return union_all([closing, arrived.selectExpr("*", "false AS closing")])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Commit the clocks last, as the reasons for setting events aside come from their old state."""
+        """Commit the clocks last, as the reasons for setting events aside come from their old state.
+
+        One pass over the micro-batch commits the stream's state, takes the clocks and keeps only the rows to store.
+        """
         if self._clocks.has_batch(batch):
+            # A replayed batch must still commit its state, by computing every partition.
+            rows.count()
             return
         before = self._now()
         reason = f"""CASE WHEN timestamp IS NULL THEN 'untimed'
                           WHEN recibido >= closed_at THEN 'late'
                           WHEN closed_at <= {literal(before.closed_through)} THEN 'out_of_order' END"""
         judged = rows.selectExpr("*", f"IF(closing OR evento_id IS NULL, NULL, {reason}) AS reason")
-        latest = (f"max(IF(kind = '{track.kind}', recibido, NULL))" for track in TRACKS)
-        any_closing, n_aside, *received = judged.selectExpr("bool_or(closing)", "count(reason)", *latest).first()
-
-        if any_closing:
-            figures = exprs(*(f"{figure} AS {name}" for name, figure in ON_TIME_FIGURES.items()))
-            self._days.append(batch, rows.where("closing").groupBy(*DAY_KEY).agg(*figures))
-        if n_aside:
-            self._aside.append(batch, self._aside.unseen(judged.where("reason IS NOT NULL")))
+        latest = (f"max(IF(kind = '{track.kind}', recibido, NULL)) AS {track.kind}" for track in TRACKS)
+        seen = Observation()
+        observed = judged.observe(seen, *exprs("bool_or(closing) AS any_closing", "count(reason) AS n_aside", *latest))
+
+        with cached(observed.where("closing OR reason IS NOT NULL")) as kept:
+            kept.select().write.format("noop").mode("append").save()
+            any_closing, n_aside, *received = seen.get.values()
+            if any_closing:
+                figures = exprs(*(f"{figure} AS {name}" for name, figure in ON_TIME_FIGURES.items()))
+                self._days.append(batch, kept.where("closing").groupBy(*DAY_KEY).agg(*figures))
+            if n_aside:
+                self._aside.append(batch, self._aside.unseen(kept.where("reason IS NOT NULL")))
         # A micro-batch's watermark is the slower log's clock as the micro-batch before left it.
         clocks = [*(max(old, new or old) for old, new in zip(before, received)), min(before[: len(TRACKS)])]
         self._clocks.replace(batch, literal_table(self.spark, [clocks], self._clocks.schema))
+        self._last_clocks = (str(batch), Row(**dict(zip(CLOCKS, clocks))))
 
     def catch_up(self, source: Logs) -> DataFrame:
         """Process all that has arrived. The quieter log then holds nothing more, so a heartbeat moves its clock on."""
@@ -131,5 +145,14 @@ class DailyClose(StreamJob[Logs]):
         sums = exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in (*ON_TIME_FIGURES, "n_late")))
         return union_all([self.published(), late.selectExpr(*DAY_KEY, "1L AS n_late")]).groupBy(*DAY_KEY).agg(*sums)
 
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        """`store` computes the whole micro-batch itself, so it is not cached and counted first."""
+        with temporary_steps():
+            self.store(rows, batch)
+
     def _now(self) -> Row:
-        return self._clocks.read().first() or Row(**dict.fromkeys(CLOCKS, EPOCH))
+        """The stored clocks, which are read only if another job on this folder has moved them."""
+        batches = self._clocks.batches()
+        if batches and batches[-1] != self._last_clocks[0]:
+            self._last_clocks = (batches[-1], self._clocks.read().first())
+        return self._last_clocks[1]

@@ -136,6 +136,17 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
         rewrite(corrupt=False)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that, once the block ends, holds Spark's figures for each stage that was completed inside it."""
+    context, found = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield found
+    context.listenerBus().waitUntilEmpty()
+    stages = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    found += [stage for stage in stages if stage.status().toString() == "COMPLETE"]
+
+
 def files_without(folder: Path, key: str, value: int) -> list[Path]:
     """The files of a stored table's buckets that lack a key."""
     files = folder.glob("*/part=*/*.parquet")

@@ -11,7 +11,7 @@ from cohortwatch import CourseTables
 from cohortwatch.course import ABSENT, LIVE, TRACKS
 from cohortwatch.jobs.live_sql import STREAM_DAILY_CLOSE
 from cohortwatch.streaming.daily_close import DailyClose
-from tests.support import assert_matches_sql, at, make_logs, rows
+from tests.support import assert_matches_sql, at, make_logs, rows, stages_run, unreadable
 from tests.test_streaming import break_down_after_storing, deliver
 
 
@@ -52,6 +52,47 @@ def test_a_day_closes_on_the_dot_is_never_revised_and_leaves_no_state(spark, tmp
     assert rows(state.select("key.evento_id")) == [("c",)]
 
 
+def test_a_micro_batch_is_computed_once_and_only_the_rows_to_store_are_kept(spark, tmp_path):
+    on_time = [(f"a{number}", number, 1, LIVE, "03-09 10:00") for number in range(20_000)]
+    logs = make_logs(spark, [*on_time, ("b", 1, 1, LIVE, None, "03-09 11:00")], [("c", 1, 1, True, "03-09 12:00")])
+    deliver(tmp_path, 0, [log.toArrow() for log in logs])
+    job, streams = DailyClose(spark, f"{tmp_path}/job"), CourseTables(spark, str(tmp_path)).log_streams()
+    with stages_run(spark) as stages:
+        job.catch_up(streams)
+
+    # Two stages read the logs, and one reads the cached event that is set aside.
+    *from_logs, from_cache = [stage for stage in stages if stage.inputRecords()]
+    assert len(from_logs) == 2 and from_cache.inputRecords() == 1
+    assert rows(job.set_aside().select("evento_id", "reason")) == [("b", "untimed")]
+
+
+def test_the_clocks_are_read_again_only_after_another_job_has_moved_them(spark, tmp_path):
+    writer, reader = (DailyClose(spark, f"{tmp_path}/job") for _ in range(2))
+    assert rows(reader.read()) == []
+    logs = make_logs(spark, [("a", 1, 1, LIVE, "03-01 10:00", "03-20")], [("b", 1, 1, True, "03-20")])
+    deliver(tmp_path, 0, [log.toArrow() for log in logs])
+    writer.catch_up(CourseTables(spark, str(tmp_path)).log_streams())
+
+    only_late = [("sesion", date(2024, 3, 1), at("03-09"), 0, 0, 0, 1)]
+    assert rows(reader.read()) == only_late
+    with unreadable(tmp_path.glob("job/clocks/*/*.parquet")):
+        assert rows(writer.read()) == rows(reader.read()) == only_late
+
+
+def test_copies_count_once_and_null_students_items_and_values_still_count(spark, tmp_path):
+    blank = ("a", None, None, None, "03-01 10:00")
+    late = ("b", None, None, None, "03-01 11:00", "03-09")
+    untimed = ("c", None, None, None, None, "03-09")
+    sessions = [blank, blank, ("d", 1, 1, LIVE, "03-01 12:00"), ("e", 1, 2, LIVE, "03-01 13:00"), late, late]
+    deliver(tmp_path, 0, [log.toArrow() for log in make_logs(spark, sessions, [blank, untimed, untimed])])
+    job = DailyClose(spark, f"{tmp_path}/job")
+
+    day = (date(2024, 3, 1), at("03-09"))
+    closed = job.catch_up(CourseTables(spark, str(tmp_path)).log_streams())
+    assert rows(closed) == [("sesion", *day, 3, 2, 1, 1), ("trabajo", *day, 1, 0, 0, 0)]
+    assert rows(job.set_aside().select("evento_id", "reason")) == [("b", "late"), ("c", "untimed")]
+
+
 def test_a_negative_waiting_time_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="waiting time"):
         DailyClose(spark, str(tmp_path), timedelta(days=-1))
