@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -59,6 +60,18 @@ class LabelledLogs(Mapping[str, Logs]):
         return len(self._labels)
 
 
+@dataclass(frozen=True)
+class LabelSearch:
+    """The labels to look for in a course's logs, accepted wherever a list of them is. None stands for all."""
+
+    labels: Sequence[str] | None
+
+    def __iter__(self) -> Iterator[str]:
+        if self.labels is None:
+            raise ValueError("Only labelled tables can be searched for all labels; name the labels to look for")
+        return iter(self.labels)
+
+
 def paired_labels(logs: Logs) -> list[str]:
     """The labels that occur in both logs."""
     in_both = exprs(f"bool_or({IS_SESSION}) AND bool_or({IS_SUBMISSION}) AS paired")
@@ -75,7 +88,9 @@ def distinct_totals(logs: Logs) -> dict[Track, dict[str, int]]:
 
 def split_by_label(logs: Logs, labels: Iterable[str]) -> LabelledLogs:
     """The pair of logs of each wanted label that has rows in both."""
-    paired = paired_labels(logs.where(is_among("escenario", list(labels))))
+    search = labels if isinstance(labels, LabelSearch) else LabelSearch(list(labels))
+    searched = logs if search.labels is None else logs.where(is_among("escenario", search.labels))
+    paired = paired_labels(searched)
     return LabelledLogs(paired, [logs.where(is_among("escenario", paired))])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from cohortwatch.course import TRACKS, Track
 from cohortwatch.functions.sql import exprs
 from cohortwatch.functions.times import parse_cutoff
-from cohortwatch.operators.labels import MAX_LABELS, store_by_label
+from cohortwatch.operators.labels import MAX_LABELS, LabelSearch, store_by_label
 from cohortwatch.operators.logs import Logs
 from cohortwatch.plans.detail import build_details_by_label
 from cohortwatch.plans.monitoring import EXPORT_HEADERS, build_bases_by_label
@@ -45,9 +45,13 @@ def export_monitoring_bases(
         return _export_each(course.spark, labels, bases, out_dir, suffix)
 
 
-def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str] = STAGE_LABELS) -> DataFrame:
-    """Write each progress stage's detailed base to `bm_<label>`, and report as `export_monitoring_bases` does."""
-    roster, pairs = beside_roster(course, lambda: course.dense_pairs(labels))
+def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str] | None = STAGE_LABELS) -> DataFrame:
+    """Write each progress stage's detailed base to `bm_<label>`, and report as `export_monitoring_bases` does.
+
+    With `labels=None`, the stages are all those that both of a course's Parquet logs hold.
+    """
+    roster, pairs = beside_roster(course, lambda: course.dense_pairs(LabelSearch(labels)))
+    labels = list(pairs) if labels is None else labels
     for label in labels:
         if label not in pairs:
             logger.warning("Stage %s is skipped: it has no complete pair of logs", label)

@@ -7,13 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from cohortwatch import CourseFiles, CourseTables, Logs, export_monitoring_bases
+from cohortwatch import CourseFiles, CourseTables, Logs, export_detail_bases, export_monitoring_bases
 from cohortwatch.cli import main
-from cohortwatch.course import ABSENT, LIVE
+from cohortwatch.course import ABSENT, LIVE, TRACKS
+from cohortwatch.functions.sql import schema_of
+from cohortwatch.jobs.monitoring import exported_base_reimport
 from cohortwatch.plans.exports import export_labelled_logs
 from cohortwatch.plans.migration import migrate_dense_logs
+from cohortwatch.runtime import literal_table
 from cohortwatch.sources.scenarios import resolve_scenarios
-from tests.support import duck, make_logs, rows
+from tests.support import at, duck, make_logs, make_roster, put_table, rows, stages_run
 
 SESSIONS = "evento_id,estudiante_id,sesion_num,tipo_asistencia,timestamp"
 ASSIGNMENTS = "evento_id,estudiante_id,trabajo_num,entregado,timestamp"
@@ -44,6 +47,31 @@ def data_dir(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def stage_tables(spark, tmp_path) -> CourseTables:
+    """Made-up stages: one with copies and nulls, one whose submissions name no item, and one without submissions."""
+    copied = ("a", 1, 1, LIVE, "2024-02-05T09:00:00", "odd")
+    sessions = [
+        *[copied] * 1000,
+        ("b", None, 2, LIVE, None, "odd"),
+        ("c", 99, -3, ABSENT, "sin fecha", "odd"),
+        ("d", 2, 1, None, None, "odd"),
+        ("e", 2, 4, ABSENT, None, "unnumbered"),
+        ("f", 1, 5, LIVE, None, "unpaired"),
+    ]
+    assignments = [("g", 2, 1, False, None, "odd"), ("h", 1, None, True, None, "unnumbered")]
+    for track, events in zip(TRACKS, (sessions, assignments)):
+        types = track.log_types | {"timestamp": "string", "escenario": "string"}
+        put_table(tmp_path, f"{track.log_name}_momento", literal_table(spark, events, schema_of(types)))
+    put_table(tmp_path, "estudiantes", make_roster(spark, [1, 2]))
+    return CourseTables(spark, str(tmp_path))
+
+
+def passes_over_the_logs(stages: list) -> int:
+    """Of `stage_tables`, only the attendance log has a thousand rows."""
+    return sum(stage.inputRecords() for stage in stages) // 1000
+
+
 def exported(folder: Path) -> list[dict]:
     found = [row for part in folder.glob("part-*") for row in csv.DictReader(part.read_text().splitlines(True))]
     return sorted(found, key=lambda row: row["id"])
@@ -110,6 +138,27 @@ def test_detailed_bases_are_exported_and_inspected(spark, data_dir, tmp_path, ca
     assert "ultima_actividad: timestamp_ntz" in capsys.readouterr().out
 
 
+def test_the_reimport_reads_the_logs_no_more_often_than_an_export_of_named_stages(spark, stage_tables, tmp_path):
+    with stages_run(spark) as exporting:
+        export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd", "unnumbered"])
+    with stages_run(spark) as reimporting:
+        exported_base_reimport(spark, stage_tables.folder)
+    assert passes_over_the_logs(reimporting) == passes_over_the_logs(exporting)
+
+
+def test_the_reimport_takes_every_paired_stage_despite_copies_and_nulls(spark, stage_tables):
+    assert rows(exported_base_reimport(spark, stage_tables.folder)) == [
+        ("odd", 1, "sesion", 1, LIVE, at("02-05 09:00"), 3),
+        ("odd", 2, "trabajo", 1, "false", None, 1),
+        ("unnumbered", 2, "sesion", 4, ABSENT, None, 1),
+    ]
+
+
+def test_the_stages_of_csv_files_must_be_named(spark, data_dir, tmp_path):
+    with pytest.raises(ValueError, match="name the labels"):
+        export_detail_bases(CourseFiles(spark, data_dir), f"{tmp_path}/out", labels=None)
+
+
 def test_reports_and_jobs_run_from_the_command_line(spark, data_dir, odd_course, tmp_path, capsys):
     main(["report", data_dir])
     assert " 50.0%" in capsys.readouterr().out
