@@ -14,7 +14,7 @@ from cohortwatch.operators.columns import with_each_of, with_exprs
 from cohortwatch.operators.logs import IS_SESSION, IS_SUBMISSION, Logs, union_all
 from cohortwatch.operators.sizes import Items, occurring_items_by_label
 from cohortwatch.operators.tallies import Measure, attach_to_roster, cell_measure, tally_together
-from cohortwatch.runtime import collect_at_most, held, in_parallel, materialize
+from cohortwatch.runtime import collect_at_most, held, in_parallel, literal_table, materialize
 
 MAX_LABELS = 10_000
 # The number under which any one item is tallied, and one that no item can have.
@@ -29,11 +29,12 @@ ARRAY_FOLDS = {
 class LabelledLogs(Mapping[str, Logs]):
     """Pairs of logs by label, which can also be read all at once.
 
-    Each of the `parts` is a pair of logs with an `escenario` column that holds only these labels.
+    Each of the `parts` is a pair of logs with an `escenario` column that holds only these labels. If the search that
+    found them left an `outline`, they can be sized from that instead of being read again.
     """
 
-    def __init__(self, labels: Iterable[str], parts: Iterable[Logs]):
-        self._labels, self.parts = dict.fromkeys(labels), list(parts)
+    def __init__(self, labels: Iterable[str], parts: Iterable[Logs], outline: Logs | None = None):
+        self._labels, self.parts, self.outline = dict.fromkeys(labels), list(parts), outline
 
     @property
     def pooled(self) -> Logs:
@@ -62,9 +63,13 @@ class LabelledLogs(Mapping[str, Logs]):
 
 @dataclass(frozen=True)
 class LabelSearch:
-    """The labels to look for in a course's logs, accepted wherever a list of them is. None stands for all."""
+    """The labels to look for in a course's logs, accepted wherever a list of them is. None stands for all.
+
+    With `outlined`, the pass that finds a table's labels also notes their items, for a caller that needs both.
+    """
 
     labels: Sequence[str] | None
+    outlined: bool = False
 
     def __iter__(self) -> Iterator[str]:
         if self.labels is None:
@@ -72,6 +77,17 @@ class LabelSearch:
         return iter(self.labels)
 
 
+def outline_of(logs: Logs) -> Logs:
+    """One row per label and item of each log, null items too, with the other columns null.
+
+    It has the labels and items of the logs, but the programme bounds its size, and using it reads no file.
+    """
+    rows = logs.stacked()
+    occurring = rows.select("escenario", "kind", "item_num").distinct()
+    known = literal_table(rows.sparkSession, occurring.collect(), occurring.schema)
+    return Logs.unstacked(union_all([rows.limit(0), known]).coalesce(1))
+
+
 def paired_labels(logs: Logs) -> list[str]:
     """The labels that occur in both logs."""
     in_both = exprs(f"bool_or({IS_SESSION}) AND bool_or({IS_SUBMISSION}) AS paired")
@@ -90,8 +106,9 @@ def split_by_label(logs: Logs, labels: Iterable[str]) -> LabelledLogs:
     """The pair of logs of each wanted label that has rows in both."""
     search = labels if isinstance(labels, LabelSearch) else LabelSearch(list(labels))
     searched = logs if search.labels is None else logs.where(is_among("escenario", search.labels))
-    paired = paired_labels(searched)
-    return LabelledLogs(paired, [logs.where(is_among("escenario", paired))])
+    outline = outline_of(searched) if search.outlined else None
+    paired = paired_labels(outline or searched)
+    return LabelledLogs(paired, [logs.where(is_among("escenario", paired))], outline)
 
 
 def store_by_label(rows: DataFrame, labels: Iterable[str], purpose: str) -> dict[str, DataFrame]:

@@ -48,7 +48,7 @@ def build_details_by_label(roster: DataFrame, logs: LabelledLogs) -> dict[str, D
     if not logs:
         return {}
     pooled = logs.pooled.typed(legacy=True)
-    return tally_labels(students, pooled, logs, pooled, _measures, partial(_own_base, students.columns))
+    return tally_labels(students, pooled, logs, logs.outline or pooled, _measures, partial(_own_base, students.columns))
 
 
 def build_detail_bases(roster: DataFrame, logs: Logs, programme: Programme) -> DataFrame:

@@ -50,7 +50,7 @@ def export_detail_bases(course: CourseData, out_dir: str, labels: Sequence[str]
 
     With `labels=None`, the stages are all those that both of a course's Parquet logs hold.
     """
-    roster, pairs = beside_roster(course, lambda: course.dense_pairs(LabelSearch(labels)))
+    roster, pairs = beside_roster(course, lambda: course.dense_pairs(LabelSearch(labels, outlined=True)))
     labels = list(pairs) if labels is None else labels
     for label in labels:
         if label not in pairs:

@@ -138,6 +138,29 @@ def test_detailed_bases_are_exported_and_inspected(spark, data_dir, tmp_path, ca
     assert "ultima_actividad: timestamp_ntz" in capsys.readouterr().out
 
 
+def test_the_detail_export_reads_the_logs_once_to_pair_and_size_and_once_to_tally(spark, stage_tables, tmp_path):
+    with stages_run(spark) as stages:
+        export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd", "unnumbered", "unpaired", "absent"])
+    assert passes_over_the_logs(stages) == 2
+
+
+def test_stages_are_paired_by_any_row_and_sized_by_any_students_items(spark, stage_tables, tmp_path):
+    report = export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd", "unnumbered", "unpaired", "absent"])
+    assert [tuple(row) for row in report.collect()] == [
+        ("odd", "bm_odd", 2, 23, 33333.3 / 2, 0.0),
+        ("unnumbered", "bm_unnumbered", 2, 17, 0.0, None),
+        ("unpaired", None, None, None, None, None),
+        ("absent", None, None, None, None, None),
+    ]
+    first, _ = exported(tmp_path / "out" / "bm_odd")
+    assert [name for name in first if name.endswith("_tipo")] == ["sesion_-3_tipo", "sesion_1_tipo", "sesion_2_tipo"]
+
+
+def test_an_empty_roster_still_gets_each_stages_columns(spark, stage_tables, tmp_path):
+    put_table(tmp_path, "estudiantes", make_roster(spark, []))
+    assert rows(export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd"])) == [("odd", "bm_odd", 0, 23, None, None)]
+
+
 def test_the_reimport_reads_the_logs_no_more_often_than_an_export_of_named_stages(spark, stage_tables, tmp_path):
     with stages_run(spark) as exporting:
         export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd", "unnumbered"])
