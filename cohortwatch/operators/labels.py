monitoring_detail_export: pair and size stages in one bounded pass

Symptom: The export read both stage logs three times: to find the stages that they share, to list each stage's items, and to tally.
Evidence: With separate passes, 715,573 log rows and 141,000 students came to 2,287,947 rows read in 7 file scans.
Fix: One pass lists each log's labels and items, and both pairing and sizing use that list. This completes the previous commit by bounding what reaches Spark's driver: logs full of stray labels are scanned for each use, as before. Results are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 354 -> 412 s, shuffle 1.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 6.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1106 -> 1134 s, shuffle 8.08 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 54.47 -> 36.85 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 424 -> 448 s, shuffle 1.14 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -17,6 +17,7 @@ from cohortwatch.operators.tallies import Measure, attach_to_roster, cell_measur
 from cohortwatch.runtime import collect_at_most, held, in_parallel, literal_table, materialize
 
 MAX_LABELS = 10_000
+MAX_OUTLINE_ROWS = 10_000
 # The number under which any one item is tallied, and one that no item can have.
 ANY_ITEM, NO_ITEM = 0, 2**32
 ARRAY_FOLDS = {
@@ -77,14 +78,18 @@ class LabelSearch:
         return iter(self.labels)
 
 
-def outline_of(logs: Logs) -> Logs:
+def outline_of(logs: Logs) -> Logs | None:
     """One row per label and item of each log, null items too, with the other columns null.
 
-    It has the labels and items of the logs, but the programme bounds its size, and using it reads no file.
+    It has the labels and items of the logs, and using it reads no file. It lives on the driver, so logs that are full
+    of stray labels or item numbers get none, and must be read for each use.
     """
     rows = logs.stacked()
     occurring = rows.select("escenario", "kind", "item_num").distinct()
-    known = literal_table(rows.sparkSession, occurring.collect(), occurring.schema)
+    found = occurring.take(MAX_OUTLINE_ROWS + 1)
+    if len(found) > MAX_OUTLINE_ROWS:
+        return None
+    known = literal_table(rows.sparkSession, found, occurring.schema)
     return Logs.unstacked(union_all([rows.limit(0), known]).coalesce(1))
 
 

@@ -12,6 +12,7 @@ from cohortwatch.cli import main
 from cohortwatch.course import ABSENT, LIVE, TRACKS
 from cohortwatch.functions.sql import schema_of
 from cohortwatch.jobs.monitoring import exported_base_reimport
+from cohortwatch.operators.labels import MAX_OUTLINE_ROWS, outline_of
 from cohortwatch.plans.exports import export_labelled_logs
 from cohortwatch.plans.migration import migrate_dense_logs
 from cohortwatch.runtime import literal_table
@@ -161,6 +162,16 @@ def test_an_empty_roster_still_gets_each_stages_columns(spark, stage_tables, tmp
     assert rows(export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd"])) == [("odd", "bm_odd", 0, 23, None, None)]
 
 
+def test_stray_labels_stay_out_of_the_driver_and_every_stage_is_still_exported(spark, stage_tables, tmp_path):
+    clean = rows(export_detail_bases(stage_tables, f"{tmp_path}/clean", labels=None))
+    stray = [(f"s{number}", 1, 1, LIVE, None, f"stray {number}") for number in range(MAX_OUTLINE_ROWS)]
+    schema = stage_tables.stage_logs().sessions.schema
+    put_table(tmp_path, "sesiones_momento", literal_table(spark, stray, schema), file="stray")
+
+    assert outline_of(stage_tables.stage_logs()) is None
+    assert rows(export_detail_bases(stage_tables, f"{tmp_path}/out", labels=None)) == clean
+
+
 def test_the_reimport_reads_the_logs_no_more_often_than_an_export_of_named_stages(spark, stage_tables, tmp_path):
     with stages_run(spark) as exporting:
         export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd", "unnumbered"])
