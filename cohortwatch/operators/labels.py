monitoring_detail_export: hold only the cell fields that bases use

Symptom: Every stage's export scans the held table of students' cells, and each cell still carried its label and the fields that had chosen its first row.
Evidence: On 715,573 log rows the held table took 146 MB and was scanned 6 times (876 MB), after 130 MB of shuffle.
Fix: The label, event id and untimed flag are dropped once a cell is tallied, before cells are gathered per student. The other per-label bases share this step. Results are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 354 -> 412 s, shuffle 1.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 6.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1106 -> 1134 s, shuffle 8.08 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 54.47 -> 36.85 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 424 -> 448 s, shuffle 1.14 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -144,8 +144,8 @@ def tally_labels(
     def as_any_item(log: DataFrame, track: Track) -> DataFrame:
         return with_exprs(log, {"item": f"coalesce({track.item_column}, {NO_ITEM})", track.item_column: str(ANY_ITEM)})
 
-    cells = tally_together(logs.map(as_any_item), per_cell, by=["escenario", "item"])
-    cell = f"struct({', '.join(cells.columns[1:])})"
+    cells = _without_tie_breakers(tally_together(logs.map(as_any_item), per_cell, by=["escenario", "item"]))
+    cell = f"struct({', '.join(cells.drop('estudiante_id', 'escenario').columns)})"
     by_label = (f"collect_list(IF(escenario = {literal(each)}, {cell}, NULL)) AS {columns[each]}" for each in columns)
     tallied = held(attach_to_roster(roster, cells.groupBy("estudiante_id").agg(*exprs(*by_label))))
 
@@ -162,6 +162,12 @@ def tally_labels(
     return dict(zip(columns, tables))
 
 
+def _without_tie_breakers(cells: DataFrame) -> DataFrame:
+    """Keep only the time and value of each cell's first row. Its other fields have served to choose it."""
+    entries = [name for name, data_type in cells.dtypes if data_type.startswith("struct")]
+    return cells.withColumns({name: cells[name].dropFields("untimed", "evento_id") for name in entries})
+
+
 def _from_cells(cells: str, per_cell: Mapping[Track, Sequence[Measure]], items: Items) -> Iterator[str]:
     """A student's measures, from an array of their cells' measures."""
     for track, measures in per_cell.items():

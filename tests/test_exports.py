@@ -12,10 +12,11 @@ from cohortwatch.cli import main
 from cohortwatch.course import ABSENT, LIVE, TRACKS
 from cohortwatch.functions.sql import schema_of
 from cohortwatch.jobs.monitoring import exported_base_reimport
-from cohortwatch.operators.labels import MAX_OUTLINE_ROWS, outline_of
+from cohortwatch.operators.labels import MAX_OUTLINE_ROWS, LabelledLogs, outline_of
+from cohortwatch.plans.detail import build_detail_base, build_details_by_label
 from cohortwatch.plans.exports import export_labelled_logs
 from cohortwatch.plans.migration import migrate_dense_logs
-from cohortwatch.runtime import literal_table
+from cohortwatch.runtime import literal_table, temporary_steps
 from cohortwatch.sources.scenarios import resolve_scenarios
 from tests.support import at, duck, make_logs, make_roster, put_table, rows, stages_run
 
@@ -172,6 +173,24 @@ def test_stray_labels_stay_out_of_the_driver_and_every_stage_is_still_exported(s
     assert rows(export_detail_bases(stage_tables, f"{tmp_path}/out", labels=None)) == clean
 
 
+def test_event_ids_break_ties_but_neither_they_nor_labels_are_held_with_the_cells(spark):
+    # Made-up ids and a made-up label, each long enough to show in the size of the held table.
+    lower, higher, label = (letter * 50_000 for letter in "bcd")
+    tied = [(higher, 1, 1, ABSENT, "02-05"), *[(lower, 1, 1, LIVE, "02-05")] * 2]
+    with_nulls = [("a", 1, 1, ABSENT, None), (None, 2, 1, None, None), ("e", 2, None, LIVE, "02-06")]
+    plain = make_logs(spark, [*tied, *with_nulls], [("f", None, 1, True, None), ("g", 2, 2, None, "02-07")])
+    logs = Logs(*(log.selectExpr("*", f"'{label}' AS escenario") for log in plain))
+    roster = make_roster(spark, [1, 2, 3])
+
+    with temporary_steps():
+        base = build_details_by_label(roster, LabelledLogs([label], [logs]))[label]
+        with stages_run(spark) as stages:
+            found = rows(base)
+        assert rows(base.select("id", "sesion_1_tipo")) == [(1, LIVE), (2, None), (3, None)]
+    assert found == rows(build_detail_base(roster, plain))
+    assert 0 < sum(stage.inputBytes() for stage in stages) < 50_000
+
+
 def test_the_reimport_reads_the_logs_no_more_often_than_an_export_of_named_stages(spark, stage_tables, tmp_path):
     with stages_run(spark) as exporting:
         export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd", "unnumbered"])
