monitoring_detail_export: keep the search for stages small in memory

Symptom: Since one pass lists both labels and items, a log row without an item number made its task claim a whole page of memory.
Evidence: The largest task of that pass peaked at 17 MB, against 0.3 MB in the two passes that it replaced, for at most a few dozen groups.
Fix: A missing item is grouped under the number that the tally already uses for it, and turned back into null afterwards. Results are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 354 -> 412 s, shuffle 1.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 6.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1106 -> 1134 s, shuffle 8.08 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 54.47 -> 36.85 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 424 -> 448 s, shuffle 1.14 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -85,7 +85,9 @@ def outline_of(logs: Logs) -> Logs | None:
     of stray labels or item numbers get none, and must be read for each use.
     """
     rows = logs.stacked()
-    occurring = rows.select("escenario", "kind", "item_num").distinct()
+    # A null key would make each task of the aggregation claim a whole page of memory for these few groups.
+    keys = rows.selectExpr("escenario", "kind", f"coalesce(item_num, {NO_ITEM}) AS item").distinct()
+    occurring = keys.selectExpr("escenario", "kind", f"nullif(item, {NO_ITEM}) AS item_num")
     found = occurring.take(MAX_OUTLINE_ROWS + 1)
     if len(found) > MAX_OUTLINE_ROWS:
         return None

@@ -163,6 +163,17 @@ def test_an_empty_roster_still_gets_each_stages_columns(spark, stage_tables, tmp
     assert rows(export_detail_bases(stage_tables, f"{tmp_path}/out", ["odd"])) == [("odd", "bm_odd", 0, 23, None, None)]
 
 
+def test_null_items_are_outlined_without_more_memory(spark, stage_tables):
+    def outlined(label: str) -> tuple[list, int]:
+        logs = stage_tables.stage_logs().where(f"escenario = '{label}'")
+        with stages_run(spark) as stages:
+            outline = outline_of(logs)
+        return rows(outline.stacked().select("kind", "item_num")), max(stage.peakExecutionMemory() for stage in stages)
+
+    _, usual_memory = outlined("odd")
+    assert outlined("unnumbered") == ([("sesion", 4), ("trabajo", None)], usual_memory)
+
+
 def test_stray_labels_stay_out_of_the_driver_and_every_stage_is_still_exported(spark, stage_tables, tmp_path):
     clean = rows(export_detail_bases(stage_tables, f"{tmp_path}/clean", labels=None))
     stray = [(f"s{number}", 1, 1, LIVE, None, f"stray {number}") for number in range(MAX_OUTLINE_ROWS)]
